@@ -45,8 +45,9 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_matches_sql(rows: DataFrame, folder: str, statement: str) -> None:
+def assert_matches_sql(rows: DataFrame, folder: str, statement: str, at_least: int = 0) -> None:
     found, expected = rows.toArrow(), run_sql(folder, statement)
+    assert expected.num_rows >= at_least
     assert found.column_names == expected.column_names
     assert [_kind(column.type) for column in found.schema] == [_kind(column.type) for column in expected.schema]
     surplus, missing = bag(found) - bag(expected), bag(expected) - bag(found)

@@ -20,7 +20,7 @@ from twinsift.plans.lineage import materialize, spool
 from twinsift.plans.skew import skew_join, suffixed, union_all
 
 # Clusters with up to this many memberships are cut link by link, in a task; larger ones by joins.
-MAX_TASK_CLUSTER = 1_000
+MAX_TASK_CLUSTER = 500
 MEMBERSHIPS_PER_TASK = 20_000
 
 

@@ -79,26 +79,47 @@ def _matrix(pairs: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndar
 def cut_cluster(links: np.ndarray, apart: np.ndarray) -> np.ndarray:
     """Give each node a part such that no two nodes that are ``apart`` share one and few links are cut.
 
-    The two parts with the most weight between them are joined as long as that is allowed (greedy
-    additive edge contraction, Keuper et al., 2015); then single nodes move while that cuts less.
+    Parts are joined greedily as long as that is allowed (Keuper et al., 2015). Then the border between
+    each two linked parts is redrawn as a minimum cut (Boykov, Veksler and Zabih, 2001).
     """
     part = np.arange(len(links))
-    between = np.where(apart | np.eye(len(links), dtype=bool), -np.inf, links)
+    # Joining two nodes forfeits the links of each to the nodes that the other must stay apart from.
+    merit = links / (1 + (links @ apart + apart @ links) / len(links))
+    between = np.where(apart | np.eye(len(links), dtype=bool), -np.inf, merit)
     while between.max() > 0:
         kept, joined = np.unravel_index(between.argmax(), between.shape)
         between[kept] = between[:, kept] = between[kept] + between[joined]
         between[joined] = between[:, joined] = -np.inf
         part[part == joined] = kept
 
-    moved = True
-    while moved:
-        moved = False
-        for node in range(len(links)):
-            pull = np.bincount(part, links[node], len(links))
-            pull[part[apart[node]]] = -1
-            if pull.max() > pull[part[node]] + 1e-9:
-                part[node], moved = pull.argmax(), True
+    borders = np.unique(np.sort(part[np.argwhere((links > 0) & (part[:, None] < part))]), axis=0)
+    for first, second in borders:
+        nodes = np.flatnonzero((part == first) | (part == second))
+        bound = apart[np.ix_(nodes, nodes)].any(axis=1)
+        if not bound.all():
+            # The nodes that must stay in either part act as one source and one sink.
+            roles = np.vstack([bound & (part[nodes] == first), bound & (part[nodes] == second), np.eye(len(nodes))[~bound]])
+            part[nodes[~bound]] = np.where(_source_side(roles @ links[np.ix_(nodes, nodes)] @ roles.T)[2:], first, second)
     return part
 
 
+def _source_side(capacity: np.ndarray) -> np.ndarray:
+    """Which nodes stay with node 0 in a minimum cut between nodes 0 and 1, by shortest augmenting paths."""
+    while True:
+        came_from, frontier = np.full(len(capacity), -1), np.array([0])
+        came_from[0] = 0
+        while len(frontier) and came_from[1] < 0:
+            open_steps = (capacity[frontier] > 1e-12) & (came_from < 0)
+            reached = np.flatnonzero(open_steps.any(axis=0))
+            came_from[reached], frontier = frontier[open_steps.argmax(axis=0)[reached]], reached
+        if came_from[1] < 0:
+            return came_from >= 0
+        path = [1]
+        while path[-1]:
+            path.append(came_from[path[-1]])
+        flow = capacity[path[1:], path[:-1]].min()
+        capacity[path[1:], path[:-1]] -= flow
+        capacity[path[:-1], path[1:]] += flow
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -45,8 +45,10 @@ def hops_from_roots(members: DataFrame, adjacent: DataFrame) -> DataFrame:
 
 def _walk_in_tasks(members: DataFrame, steps: DataFrame, rows: int) -> DataFrame:
     hands = max(members.sparkSession.sparkContext.defaultParallelism, rows // TASK_ROWS + 1)
-    dealt = [frame.groupBy(F.pmod(F.xxhash64("root"), F.lit(hands)).alias("_hand")) for frame in (members, steps)]
-    return dealt[0].cogroup(dealt[1]).applyInPandas(walk_groups, "node bigint, root bigint, hops bigint, via bigint")
+    hand = F.pmod(F.xxhash64("root"), F.lit(hands))
+    # Renaming gives the two sides columns of their own, although they derive from the same rows.
+    first, second = (frame.toDF(*frame.columns).withColumn("hand", hand).groupBy("hand") for frame in (members, steps))
+    return first.cogroup(second).applyInPandas(walk_groups, "node bigint, root bigint, hops bigint, via bigint")
 
 
 def _walk_by_levels(members: DataFrame, steps: DataFrame) -> DataFrame:
