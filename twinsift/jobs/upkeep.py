@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from twinsift.functions.fields import NAME_FIELDS, RECORD_FIELDS, present
 from twinsift.jobs.tallies import add_to
 from twinsift.operators.clusters import passport_clusters
-from twinsift.operators.pairs import one_field_pairs, reassembled, singled_out, variant_columns, variant_names
+from twinsift.operators.pairs import one_field_pairs, variant_columns, variant_names
 from twinsift.operators.variants import usable_passports
-from twinsift.plans.edit_join import pairs_with_new
+from twinsift.plans.edit_join import pairs_with_new, reassembled, singled_out
 from twinsift.plans.lineage import materialize, spool
 from twinsift.plans.skew import skew_join
 from twinsift.sources.schemas import BIGINT, BOOLEAN, FULL_NAME, PASSENGERS, STRING, TIMESTAMP, schema_of
@@ -112,8 +112,8 @@ class NamePairStore:
 
         new, version = self.names.changes_unseen_by(self.pairs), self.pairs.version()
         if new.since:
-            known = singled_out(self.names.read(version=new.since))
-            pairs = reassembled(pairs_with_new(singled_out(new.after), known, ["differing_field", *NAME_FIELDS], "value"))
+            sides = (singled_out(rows, NAME_FIELDS) for rows in (new.after, self.names.read(version=new.since)))
+            pairs = reassembled(pairs_with_new(*sides, ["differing_field", *NAME_FIELDS], "value"), NAME_FIELDS)
         else:
             pairs = one_field_pairs(new.after.withColumn("is_new", F.lit(True)))
         flags = (F.col(f"is_new_{side}").alias(f"variant_{side}_is_new") for side in (1, 2))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.edits import distance_up_to, first_difference, letter_at
 from twinsift.functions.fields import NAME_FIELDS, NAME_ORDER, known, present, sum_of
-from twinsift.operators.pairs import one_field_pairs
+from twinsift.functions.measures import rows_of
+from twinsift.operators.pairs import total_edit_pairs
 from twinsift.operators.variants import document_groups, holders, usable_passports
 from twinsift.plans.lineage import materialize
 from twinsift.plans.skew import skew_join
@@ -56,7 +57,9 @@ def passport_conflicts(passengers: DataFrame, documents: DataFrame, typo_distanc
 def typo_counts(passengers: DataFrame, documents: DataFrame) -> DataFrame:
     """Which characters get confused, dropped or added, from names one typo apart on one real passport."""
     names = materialize(holders(passengers, usable_passports(documents)).select("doc_number", *NAME_FIELDS).distinct())
-    pairs = one_field_pairs(names, ["doc_number"]).drop("doc_number").distinct()
+    pairs = total_edit_pairs(names, ["doc_number"]).drop("doc_number").distinct()
+    fields = ({"differing_field": it, "value_1": F.col(f"{it}_1"), "value_2": F.col(f"{it}_2")} for it in NAME_FIELDS)
+    pairs = pairs.select(rows_of(fields)).where("value_1 <> value_2")
 
     first, second = F.col("value_1"), F.col("value_2")
     ours, theirs = (letter_at(value, F.col("position")) for value in (first, second))

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from twinsift.functions.fields import NAME_FIELDS, PASSPORT, present
 from twinsift.operators.variants import document_groups, holders, passports
 from twinsift.plans.lineage import materialize
-from twinsift.plans.skew import skew_join
+from twinsift.plans.skew import in_order, skew_join
 
 
 def exact_duplicates(passengers: DataFrame, fields: Sequence[str] = NAME_FIELDS) -> DataFrame:
     """Values of ``fields`` that more than one record carries, the most repeated first."""
     groups = passengers.where(present(fields)).groupBy(*fields).agg(F.count("*").alias("duplicates_count"))
-    return groups.where(F.col("duplicates_count") > 1).orderBy(F.desc("duplicates_count"), *fields)
+    return in_order(groups.where("duplicates_count > 1"), F.desc("duplicates_count"), *fields)
 
 
 def shared_documents(held: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -26,13 +26,14 @@ def shared_documents(held: DataFrame, fields: Sequence[str]) -> DataFrame:
     passports. One passenger who shows a document twice is no duplicate.
     """
     groups = document_groups(held).where(F.col("passengers_count") > 1)
-    return groups.select(
+    report = groups.select(
         *fields,
         "doc_type" if "doc_type" in held.columns else F.lit(PASSPORT).alias("doc_type"),
         "doc_number",
         F.col("passengers_count").alias("duplicate_passengers_count"),
         F.col("records_count").alias("matched_rows_count"),
-    ).orderBy(F.desc("duplicate_passengers_count"), *fields, "doc_type", "doc_number")
+    )
+    return in_order(report, F.desc("duplicate_passengers_count"), *fields, "doc_type", "doc_number")
 
 
 def with_passport_number(report: DataFrame) -> DataFrame:

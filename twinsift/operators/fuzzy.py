@@ -18,21 +18,22 @@ from twinsift.operators.pairs import (
     FAMILY,
     each_field_pairs,
     firstname_pairs,
-    one_field_pairs,
     pair_rows,
     repeat_rows,
+    total_edit_pairs,
     variant_names,
 )
 from twinsift.operators.variants import document_groups, holders, name_counts, passports, usable_passports
 from twinsift.plans.edit_join import near_pairs
 from twinsift.plans.lineage import materialize
+from twinsift.plans.skew import in_order
 
 FIELD_DISTANCES = tuple(f"{field}_distance" for field in NAME_FIELDS)
 SAME_PASSPORT = ("doc_number",)
 _FIRSTNAME = ("firstname",)
 _TOTAL = "total_possible_duplicates"
 # How many typos two full names may differ by: one in all, or up to one in each field.
-_RULES = {"total": one_field_pairs, "each": each_field_pairs}
+_RULES = {"total": total_edit_pairs, "each": each_field_pairs}
 
 
 def fuzzy_firstnames(passengers: DataFrame, max_distance: int) -> DataFrame:
@@ -53,9 +54,8 @@ def firstname_matches_by_limit(passengers: DataFrame, limits: Sequence[int]) ->
     names = materialize(name_counts(passengers))
     rows = _firstname_rows(names, firstname_pairs(names, max(limits))).drop("variant_1_count", "variant_2_count")
     per_limit = rows.select(F.explode(F.lit(limits).cast("array<bigint>")).alias("max_distance"), "*")
-    return per_limit.where(F.col("name_distance") <= F.col("max_distance")).orderBy(
-        "max_distance", F.desc(_TOTAL), "name_distance", *FAMILY, *variant_names(_FIRSTNAME)
-    )
+    per_limit = per_limit.where("name_distance <= max_distance")
+    return in_order(per_limit, "max_distance", F.desc(_TOTAL), "name_distance", *FAMILY, *variant_names(_FIRSTNAME))
 
 
 def fuzzy_names(passengers: DataFrame, rule: str) -> DataFrame:
@@ -63,7 +63,7 @@ def fuzzy_names(passengers: DataFrame, rule: str) -> DataFrame:
     find_pairs = _rule(rule)
     pairs = find_pairs(materialize(name_counts(passengers)))
     rows = pair_rows(pairs, (), NAME_FIELDS, [*FIELD_DISTANCES, "total_distance"])
-    return rows.orderBy(F.desc(_TOTAL), "total_distance", *variant_names(NAME_ORDER))
+    return in_order(rows, F.desc(_TOTAL), "total_distance", *variant_names(NAME_ORDER))
 
 
 def fuzzy_names_on_passport(passengers: DataFrame, documents: DataFrame, rule: str) -> DataFrame:
@@ -88,10 +88,7 @@ def fuzzy_names_on_birth_date(passengers: DataFrame) -> DataFrame:
     """Full names one or two typos apart in all that share a birth date other than the default."""
     block = ["birth_date"]
     names = materialize(name_counts(passengers.where(known("birth_date").isNotNull()), also=block))
-    in_one_field = one_field_pairs(names, block, max_distance=2)
-    in_two_fields = each_field_pairs(names, block).where(F.col("total_distance") == 2)
-    first, second = (pair_rows(pairs, block, NAME_FIELDS, ["total_distance"]) for pairs in (in_one_field, in_two_fields))
-    return first.union(second)
+    return pair_rows(total_edit_pairs(names, block, max_total=2), block, NAME_FIELDS, ["total_distance"])
 
 
 def fuzzy_passport_numbers(passengers: DataFrame, documents: DataFrame) -> DataFrame:
@@ -113,24 +110,24 @@ def passport_spellings(held: DataFrame) -> DataFrame:
 
 
 def firstname_report(names: DataFrame, pairs: DataFrame) -> DataFrame:
-    return _firstname_rows(names, pairs).orderBy(F.desc(_TOTAL), *FAMILY, *variant_names(_FIRSTNAME))
+    return in_order(_firstname_rows(names, pairs), F.desc(_TOTAL), *FAMILY, *variant_names(_FIRSTNAME))
 
 
 def passport_firstname_report(held: DataFrame) -> DataFrame:
     pairs = near_pairs(passport_spellings(held), SAME_PASSPORT, _FIRSTNAME)
     rows = _on_passport(pair_rows(pairs, SAME_PASSPORT, _FIRSTNAME, ["firstname_distance"]))
-    return rows.orderBy(F.desc(_TOTAL), "doc_number", *variant_names(_FIRSTNAME))
+    return in_order(rows, F.desc(_TOTAL), "doc_number", *variant_names(_FIRSTNAME))
 
 
 def passport_name_report(pairs: DataFrame) -> DataFrame:
     rows = _on_passport(pair_rows(pairs, SAME_PASSPORT, NAME_FIELDS, [*FIELD_DISTANCES, "total_distance"]))
-    return rows.orderBy(F.desc(_TOTAL), "total_distance", "doc_number", *variant_names(NAME_ORDER))
+    return in_order(rows, F.desc(_TOTAL), "total_distance", "doc_number", *variant_names(NAME_ORDER))
 
 
 def passport_repeat_report(names: DataFrame, pairs: DataFrame) -> DataFrame:
     layout = (SAME_PASSPORT, NAME_FIELDS, FIELD_DISTANCES)
     rows = _on_passport(repeat_rows(names, *layout).union(pair_rows(pairs, *layout)))
-    return rows.orderBy(F.desc(_TOTAL), "doc_number", *variant_names(NAME_ORDER))
+    return in_order(rows, F.desc(_TOTAL), "doc_number", *variant_names(NAME_ORDER))
 
 
 def _firstname_rows(names: DataFrame, pairs: DataFrame) -> DataFrame:

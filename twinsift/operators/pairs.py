@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.fields import NAME_FIELDS, NAME_ORDER
 from twinsift.functions.measures import rows_of
-from twinsift.plans.edit_join import near_pairs
+from twinsift.plans.edit_join import near_pairs, pairs_in_one_field, pairs_within_total
 
 # First names are compared among people with the same surname and patronymic.
 FAMILY = ("lastname", "patronymic")
@@ -28,30 +28,16 @@ def each_field_pairs(names: DataFrame, block: Sequence[str] = ()) -> DataFrame:
     return near_pairs(names, block, NAME_ORDER)
 
 
-def one_field_pairs(names: DataFrame, block: Sequence[str] = (), max_distance: int = 1) -> DataFrame:
-    """Pairs of names in one block that are equal in two fields and close in the ``differing_field``."""
-    return reassembled(near_pairs(singled_out(names), [*block, "differing_field", *NAME_FIELDS], ["value"], max_distance))
+def total_edit_pairs(names: DataFrame, block: Sequence[str] = (), max_total: int = 1) -> DataFrame:
+    """Pairs of different names in one block with at most ``max_total`` edits in all fields together."""
+    if max_total == 1 and not block:
+        return one_field_pairs(names)
+    return pairs_within_total(names, block, NAME_ORDER, max_total)
 
 
-def singled_out(names: DataFrame) -> DataFrame:
-    """Three rows per name. In each, the ``differing_field`` is blank and its text has moved to ``value``."""
-    choices = (
-        {"differing_field": chosen, "value": F.col(chosen)}
-        | {field: "" if field == chosen else F.col(field) for field in NAME_FIELDS}
-        for chosen in NAME_FIELDS
-    )
-    return names.select(*(column for column in names.columns if column not in NAME_FIELDS), rows_of(choices))
-
-
-def reassembled(pairs: DataFrame) -> DataFrame:
-    """Turn pairs of :func:`singled_out` rows back into pairs of full names."""
-    columns = {}
-    for field in NAME_FIELDS:
-        differs = F.col("differing_field") == field
-        columns[f"{field}_distance"] = F.when(differs, F.col("value_distance")).otherwise(0)
-        for side in (1, 2):
-            columns[f"{field}_{side}"] = F.when(differs, F.col(f"value_{side}")).otherwise(F.col(field))
-    return pairs.withColumns(columns).drop(*NAME_FIELDS, "value_distance")
+def one_field_pairs(names: DataFrame, max_distance: int = 1) -> DataFrame:
+    """Pairs of names that are equal in two fields and close in the ``differing_field``."""
+    return pairs_in_one_field(names, (), NAME_ORDER, max_distance)
 
 
 def both_sides(columns: Sequence[str] = NAME_FIELDS) -> Column:

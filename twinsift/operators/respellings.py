@@ -9,9 +9,9 @@ from twinsift.functions.edits import exchange_at, first_difference, letters
 from twinsift.functions.fields import NAME_FIELDS, digits, is_real_number, known, present
 from twinsift.functions.measures import rows_of
 from twinsift.functions.text import latin_form, normalized
-from twinsift.operators.pairs import name_key, pair_rows, reassembled, singled_out, variant_columns
+from twinsift.operators.pairs import name_key, pair_rows, variant_columns
 from twinsift.operators.variants import name_counts
-from twinsift.plans.edit_join import near_join, near_pairs
+from twinsift.plans.edit_join import near_join, near_pairs, reassembled, singled_out
 from twinsift.plans.lineage import materialize
 from twinsift.plans.skew import suffixed, tiled_pairs
 
@@ -67,12 +67,12 @@ def transposed_letters(passengers: DataFrame) -> DataFrame:
 
     Such values are anagrams two edits apart, so their sorted letters narrow the block.
     """
-    values = singled_out(name_counts(passengers))
+    values = singled_out(name_counts(passengers), NAME_FIELDS)
     values = materialize(values.withColumn("anagram", F.xxhash64(F.sort_array(letters("value")))))
     pairs = near_pairs(values, ["differing_field", *NAME_FIELDS, "anagram"], ["value"], max_distance=2)
     first, second = F.col("value_1"), F.col("value_2")
     exchanged = pairs.where(exchange_at(first, first_difference(first, second)) == second)
-    return pair_rows(reassembled(exchanged), (), NAME_FIELDS, ["differing_field"])
+    return pair_rows(reassembled(exchanged, NAME_FIELDS), (), NAME_FIELDS, ["differing_field"])
 
 
 def changed_lastnames(passengers: DataFrame, typo_distance: int = 3) -> DataFrame:

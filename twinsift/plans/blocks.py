@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.plans.lineage import spool
-from twinsift.plans.skew import skew_join
+from twinsift.plans.skew import hash_of, skew_join
 
 # Up to this many crowded blocks are named in a filter, by 8-byte hash. More are joined as a table.
 MAX_LISTED_BLOCKS = 2_000
@@ -18,36 +18,37 @@ class CrowdedBlocks:
     """The blocks in which pairing ``left`` with ``right`` would take over ``size * size`` comparisons.
 
     Blocks are counted by a hash of their columns, which keeps the shuffle narrow. A collision can
-    only make a block count as crowded, and both ways of comparing find the same pairs.
+    only make a block count as crowded, and both ways of comparing find the same pairs. The same pass
+    finds the ``peak`` of the SQL expression ``measure`` within the crowded blocks.
     """
 
-    def __init__(self, left: DataFrame, right: DataFrame, block: Sequence[str], size: int):
-        self._hash = f"xxhash64({', '.join(['0', *(f'`{column}`' for column in block)])})"
-        hashes = F.expr(self._hash).alias("_block")
-        if left is right:
-            crowded = left.groupBy(hashes).count().where(F.col("count") > size)
-        else:
-            sides = left.select(hashes, F.lit(True).alias("_left")).union(right.select(hashes, F.lit(False)))
-            comparisons = F.count_if("_left").cast("double") * F.count_if(~F.col("_left"))
-            crowded = sides.groupBy("_block").agg(comparisons.alias("_work")).where(F.col("_work") > size * size)
-        crowded = crowded.select("_block")
-        self._listed = [row["_block"] for row in crowded.orderBy("_block").take(MAX_LISTED_BLOCKS + 1)]
-        self._table = spool(crowded) if len(self._listed) > MAX_LISTED_BLOCKS else None
+    def __init__(self, left: DataFrame, right: DataFrame, block: Sequence[str], size: int, measure: str = "0"):
+        self._hash = hash_of(block)
+        columns = [f"{self._hash} AS _block", f"{measure} AS measure"]
+        rows, work = left.selectExpr(*columns, "true AS is_left"), "power(count(*), 2)"
+        if right is not left:
+            rows = rows.union(right.selectExpr(*columns, "false"))
+            work = "double(count_if(is_left)) * count_if(NOT is_left)"
+        blocks = rows.groupBy("_block").agg(F.expr(f"{work} AS work"), F.expr("max(measure) AS peak"))
+        crowded = blocks.where(f"work > {size * size}")
+
+        listed = crowded.orderBy(F.desc("peak")).take(MAX_LISTED_BLOCKS + 1)
+        self.peak = listed[0]["peak"] if listed else None
+        self._listed = ", ".join(f"{row['_block']}L" for row in listed)
+        self._table = spool(crowded.select("_block")) if len(listed) > MAX_LISTED_BLOCKS else None
 
     def __bool__(self) -> bool:
         return bool(self._listed)
 
     def inside(self, rows: DataFrame) -> DataFrame:
         """The rows that lie in crowded blocks."""
-        return self._select(rows, crowded=True)
+        return self._select(rows, "left_semi", "IN") if self else rows.limit(0)
 
     def outside(self, rows: DataFrame) -> DataFrame:
         """The rows of all other blocks."""
-        return self._select(rows, crowded=False)
-
-    def _select(self, rows: DataFrame, crowded: bool) -> DataFrame:
-        if self._table is not None:
-            hashed = rows.withColumn("_block", F.expr(self._hash))
-            return skew_join(hashed, self._table, ["_block"], "left_semi" if crowded else "left_anti").drop("_block")
-        listed = F.expr(f"{self._hash} IN ({', '.join(f'{it}L' for it in self._listed)})" if self else "false")
-        return rows.where(listed if crowded else ~listed)
+        return self._select(rows, "left_anti", "NOT IN") if self else rows
+
+    def _select(self, rows: DataFrame, join: str, test: str) -> DataFrame:
+        if self._table is None:
+            return rows.where(f"{self._hash} {test} ({self._listed})")
+        return skew_join(rows.selectExpr("*", f"{self._hash} AS _block"), self._table, ["_block"], join).drop("_block")

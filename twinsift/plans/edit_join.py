@@ -15,18 +15,17 @@ with no null there. Results hold the block columns, every other column as ``_1``
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.edits import distance_up_to, within
-from twinsift.functions.fields import all_of, sum_of
-from twinsift.functions.measures import rows_of
 from twinsift.plans import signatures
 from twinsift.plans.blocks import CrowdedBlocks
 from twinsift.plans.lineage import materialize, spool
-from twinsift.plans.skew import spread, suffixed, union_all
+from twinsift.plans.skew import hash_of, spread, suffixed, union_all
 
 # The largest block that is compared directly at one, two, and three or more edits. At about these
 # sizes a row's comparisons cost as much as shuffling its signatures.
@@ -35,95 +34,170 @@ DIRECT_BLOCK_SIZES = (100, 400, 1_000)
 
 def near_pairs(rows: DataFrame, block: Sequence[str], fields: Sequence[str], max_distance: int = 1) -> DataFrame:
     """Each pair of close rows with different ``fields`` once; side 1 is the smaller in those fields."""
-    first, second = (F.struct(*(F.col(f"{field}_{side}").alias(field) for field in fields)) for side in (1, 2))
-    return _join(rows, rows, block, fields, max_distance, first < second)
+    return _EditJoin(block, fields, max_distance, one_table=True).pairs(_Sides(rows, rows))
 
 
 def near_join(
     left: DataFrame, right: DataFrame, block: Sequence[str], fields: Sequence[str], max_distance: int = 1
 ) -> DataFrame:
     """Each row of ``left`` (side 1) with each close or equal row of ``right`` (side 2)."""
-    return _join(left, right, block, fields, max_distance, F.lit(True))
+    return _EditJoin(block, fields, max_distance, one_table=False).pairs(_Sides(left, right))
 
 
 def pairs_with_new(new: DataFrame, known: DataFrame, block: Sequence[str], field: str) -> DataFrame:
     """The :func:`near_pairs` at one edit that ``new`` rows add to ``known`` ones, with ``is_new`` for each side.
 
-    Only the blocks that gain a row are read, and known rows are not compared with each other again.
+    Only the blocks that gain a row are shuffled, and known rows are not compared with each other again.
     """
     neighbours = known.join(new.select(*block), list(block), "left_semi")
-    rows = materialize(new.withColumn("is_new", F.lit(True)).unionByName(neighbours.withColumn("is_new", F.lit(False))))
-    in_order = F.col(f"{field}_1") < F.col(f"{field}_2")
-    pairs = _join(rows.where("is_new"), rows, block, [field], 1, in_order | ~F.col("is_new_2"))
-    return pairs.withColumns(
-        {
-            f"{column}_{side}": F.when(in_order, F.col(f"{column}_{side}")).otherwise(F.col(f"{column}_{other}"))
-            for column in rows.drop(*block).columns
-            for side, other in ((1, 2), (2, 1))
-        }
-    )
+    rows = materialize(union_all([new.selectExpr("*", "true AS is_new"), neighbours.selectExpr("*", "false AS is_new")]))
+    pairs = near_join(rows.where("is_new"), rows, block, [field]).where(f"{field}_1 < {field}_2 OR NOT is_new_2")
+    return _smaller_first(pairs, [field])
 
 
-def _join(
-    left: DataFrame, right: DataFrame, block: Sequence[str], fields: Sequence[str], max_distance: int, wanted: Column
-) -> DataFrame:
-    sides = {field: (F.col(f"{field}_1"), F.col(f"{field}_2")) for field in fields}
-    close = all_of([wanted, *(within(*values, max_distance) for values in sides.values())])
-    direct_size = DIRECT_BLOCK_SIZES[min(max(max_distance, 1), len(DIRECT_BLOCK_SIZES)) - 1]
-    crowded = CrowdedBlocks(left, right, block, direct_size)
+def pairs_within_total(rows: DataFrame, block: Sequence[str], fields: Sequence[str], max_total: int = 1) -> DataFrame:
+    """The :func:`near_pairs` whose distances add up to at most ``max_total``.
 
-    signed = [[crowded.outside(side).withColumn("_signature", F.lit(0)) for side in (left, right)]]
+    In a crowded block, such a pair either differs in one field, so that the others narrow the block,
+    or stays below the limit in every field.
+    """
+    join = _EditJoin(block, fields, max_total, one_table=True)
+    crowded = join.crowded_blocks(_Sides(rows, rows))
+    parts = [join.measured(join.direct(_Sides(rows, rows).map(crowded.outside)))]
     if crowded:
-        crowded_left = crowded.inside(left)
-        signed += _indexed(crowded_left, crowded_left if left is right else crowded.inside(right), fields, max_distance)
-    pairs = union_all(_meet(first, second, block, close) for first, second in signed).distinct()
+        inside = crowded.inside(rows)
+        parts.append(pairs_in_one_field(inside, block, fields, max_total).drop("differing_field", "value_1", "value_2"))
+        if max_total > 1:
+            in_several = f"total_distance > greatest(0, {', '.join(f'{field}_distance' for field in fields)})"
+            parts.append(near_pairs(inside, block, fields, max_total - 1).where(in_several))
+    return union_all(parts).where(f"total_distance <= {max_total}")
 
-    distances = {f"{field}_distance": distance_up_to(*values, max_distance) for field, values in sides.items()}
-    return pairs.withColumns(distances).withColumn("total_distance", sum_of(map(F.col, distances)))
 
+def pairs_in_one_field(rows: DataFrame, block: Sequence[str], fields: Sequence[str], max_distance: int = 1) -> DataFrame:
+    """The :func:`near_pairs` that differ only in the ``differing_field``, from ``value_1`` to ``value_2``."""
+    pairs = near_pairs(singled_out(rows, fields), [*block, "differing_field", *fields], ["value"], max_distance)
+    return reassembled(pairs, fields)
 
-def _meet(left: DataFrame, right: DataFrame, block: Sequence[str], close: Column) -> DataFrame:
-    """Join rows of one block and signature. Size estimates miss the signatures, so never broadcast."""
-    key = F.xxhash64("_signature", *block)
-    first, second = (
-        suffixed(spread(rows.withColumn("_signature", key), "_signature"), side) for side, rows in ((1, left), (2, right))
+
+def singled_out(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One row per row and field. In each, the ``differing_field`` is blank and its text has moved to ``value``."""
+    choices = (
+        ", ".join([f"'{chosen}'", chosen, *("''" if field == chosen else field for field in fields)]) for chosen in fields
     )
-    # Written as a range, the test of the block stays out of the join keys, and rows sort by one number.
-    same_block = all_of(F.col(f"{column}_1").between(F.col(f"{column}_2"), F.col(f"{column}_2")) for column in block)
-    pairs = first.join(second.hint("merge"), (F.col("_signature_1") == F.col("_signature_2")) & close & same_block)
-    pairs = pairs.drop("_signature_1", "_signature_2", *(f"{column}_2" for column in block))
-    return pairs.withColumnsRenamed({f"{column}_1": column for column in block})
+    stacked = f"stack({len(fields)}, {', '.join(choices)}) AS (differing_field, value, {', '.join(fields)})"
+    return rows.selectExpr(*(column for column in rows.columns if column not in fields), stacked)
 
 
-def _indexed(left: DataFrame, right: DataFrame, fields: Sequence[str], max_distance: int) -> Iterator[list[DataFrame]]:
-    """Signed copies of both sides whose joins together hold every close pair."""
-    both = left if left is right else left.select(*fields).union(right.select(*fields))
-    if len(fields) > 1:
-        commoner = _commoner_neighbours(both, fields, max_distance)
-        yield [signatures.anchors(left, fields, commoner, 1), signatures.anchors(right, fields, commoner, 2)]
-        return
+def reassembled(pairs: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Turn pairs of :func:`singled_out` rows back into pairs of whole rows."""
+    restored = (
+        f"if(differing_field = '{field}', value_{suffix}, {otherwise}) AS {field}_{suffix}"
+        for field in fields
+        for suffix, otherwise in ((1, field), (2, field), ("distance", 0))
+    )
+    return pairs.selectExpr(*(column for column in pairs.columns if column not in (*fields, "value_distance")), *restored)
 
-    (field,) = fields
-    length, longest = F.length(field), signatures.longest_for_deletions(max_distance)
-    yield [signatures.deletions(spread(rows.where(length <= longest), field), field, max_distance) for rows in (left, right)]
-    if not both.where(length > longest).isEmpty():
-        left, right = (rows.where(length > longest - max_distance) for rows in (left, right))
-        yield [signatures.segment_probes(left, field, max_distance), signatures.segments(right, field, max_distance)]
 
+class _Sides(NamedTuple):
+    """The two inputs of a join. If they are the same rows they stay so, and Spark shuffles them once."""
 
-def _commoner_neighbours(rows: DataFrame, fields: Sequence[str], max_distance: int) -> DataFrame:
-    """For each value of each field, the close values that more rows have; ties go by the value.
+    left: DataFrame
+    right: DataFrame
 
-    This is a one-field join over distinct values, which are far fewer than the rows.
-    """
-    values = rows.select(rows_of({"field": field, "value": F.col(field)} for field in fields))
-    pairs = near_pairs(materialize(values.groupBy("field", "value").count()), ["field"], ["value"], max_distance)
-    first, second = (signatures.value_code(F.col("field"), F.col(f"value_{side}")) for side in (1, 2))
-    first_is_rarer = F.col("count_1") <= F.col("count_2")
-    rarer, commoner = F.when(first_is_rarer, first).otherwise(second), F.when(first_is_rarer, second).otherwise(first)
-    return spool(
-        pairs.groupBy(rarer.alias("_code")).agg(
-            F.collect_list(commoner).alias("_anchors"),
-            F.collect_list(F.bitwise_not(commoner)).alias("_inverted_anchors"),
+    def map(self, step: Callable[[DataFrame], DataFrame]) -> _Sides:
+        left = step(self.left)
+        return _Sides(left, left if self.right is self.left else step(self.right))
+
+
+@dataclass(frozen=True)
+class _EditJoin:
+    block: Sequence[str]
+    fields: Sequence[str]
+    limit: int
+    one_table: bool
+
+    def pairs(self, sides: _Sides) -> DataFrame:
+        crowded = self.crowded_blocks(sides)
+        parts = [self.direct(sides.map(crowded.outside))] if self.block or not crowded else []
+        if crowded and len(self.fields) == 1:
+            parts += self._by_deletions(sides.map(crowded.inside), longest_text=crowded.peak)
+        elif crowded:
+            parts.append(self._by_anchors(sides.map(crowded.inside)))
+        return self.measured(union_all(parts))
+
+    def crowded_blocks(self, sides: _Sides) -> CrowdedBlocks:
+        size = DIRECT_BLOCK_SIZES[min(max(self.limit, 1), len(DIRECT_BLOCK_SIZES)) - 1]
+        return CrowdedBlocks(*sides, self.block, size, measure=f"length({self.fields[0]})")
+
+    def measured(self, pairs: DataFrame) -> DataFrame:
+        distances = (
+            f"bigint(if({field}_1 = {field}_2, 0, levenshtein({field}_1, {field}_2, {self.limit}))) AS {field}_distance"
+            for field in self.fields
+        )
+        total = " + ".join(f"{field}_distance" for field in self.fields)
+        return pairs.selectExpr("*", *distances).selectExpr("*", f"{total} AS total_distance")
+
+    def direct(self, sides: _Sides) -> DataFrame:
+        return self._meet(sides.map(lambda rows: rows.selectExpr("*", "0 AS _signature")), in_order=self.one_table)
+
+    def _by_deletions(self, sides: _Sides, longest_text: int) -> Iterator[DataFrame]:
+        """Index one field by deletions, and by segments the texts that would have too many of those."""
+        (field,), longest = self.fields, signatures.longest_for_deletions(self.limit)
+        short = sides.map(lambda rows: spread(rows.where(f"length({field}) <= {longest}"), field, *self.block))
+        pairs = self._meet(short.map(lambda rows: signatures.deletions(rows, field, self.limit)), self.one_table)
+        yield pairs if self.one_table and self.limit <= 1 else pairs.distinct()
+
+        if longest_text > longest:
+            left, right = sides.map(lambda rows: rows.where(f"length({field}) > {longest - self.limit}"))
+            signed = _Sides(signatures.segment_probes(left, field, self.limit), signatures.segments(right, field, self.limit))
+            pairs = self._meet(signed, self.one_table)
+            yield pairs.where(f"greatest(length({field}_1), length({field}_2)) > {longest}").distinct()
+
+    def _by_anchors(self, sides: _Sides) -> DataFrame:
+        """Index several fields, by way of a one-field join over their distinct values, which are far fewer."""
+        stacked = ", ".join(f"'{field}', {field}" for field in self.fields)
+        left, right = sides.map(lambda rows: rows.selectExpr(f"stack({len(self.fields)}, {stacked}) AS (field, value)"))
+        values = materialize((left if right is left else left.union(right)).groupBy("field", "value").count())
+        close = near_pairs(values, ["field"], ["value"], self.limit).selectExpr(
+            "xxhash64(field, if(count_1 <= count_2, value_1, value_2)) AS _code",
+            "xxhash64(field, if(count_1 <= count_2, value_2, value_1)) AS _anchor",
         )
+        anchors = spool(close.groupBy("_code").agg(F.expr("collect_list(_anchor) AS _anchors")))
+
+        left, right = sides.map(lambda rows: signatures.with_anchors(rows, self.fields, anchors))
+        hosts = signatures.anchor_hosts(left, self.fields, one_way=self.one_table)
+        guests = signatures.anchor_guests(right, self.fields, one_way=self.one_table)
+        pairs = self._meet(_Sides(hosts, guests), in_order=False)
+        return _smaller_first(pairs, self.fields) if self.one_table else pairs
+
+    def _meet(self, signed: _Sides, in_order: bool) -> DataFrame:
+        """The close rows of one block and signature. Size estimates miss the signatures, so never broadcast."""
+        key = F.expr(hash_of(["_signature", *self.block]))
+        left, right = signed.map(lambda rows: spread(rows.withColumn("_signature", key), "_signature"))
+        # Given a limit, levenshtein first rules out too different lengths and then takes linear time.
+        # As a range, the test of the block stays out of the join keys, so that rows sort by one number.
+        tests = [
+            "_signature_1 = _signature_2",
+            _is_in_order(self.fields) if in_order else "true",
+            *(f"({it}_1 = {it}_2 OR levenshtein({it}_1, {it}_2, {self.limit}) >= 0)" for it in self.fields),
+            *(f"{it}_1 <= {it}_2 AND {it}_1 >= {it}_2" for it in self.block),
+        ]
+        pairs = suffixed(left, 1).join(suffixed(right, 2).hint("merge"), F.expr(" AND ".join(tests)))
+        shared = {f"{column}_{side}" for column in ("_signature", *self.block) for side in (1, 2)}
+        own = (column for column in pairs.columns if column not in shared)
+        return pairs.selectExpr(*(f"{column}_1 AS {column}" for column in self.block), *own)
+
+
+def _is_in_order(fields: Sequence[str]) -> str:
+    first_difference = " ".join(f"WHEN {field}_1 <> {field}_2 THEN {field}_1 < {field}_2" for field in fields)
+    return f"CASE {first_difference} ELSE false END"
+
+
+def _smaller_first(pairs: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Exchange the two sides of the pairs in which side 1 is the greater in ``fields``."""
+    opposite = {"_1": "_2", "_2": "_1"}
+    columns = (
+        f"if(_in_order, {column}, {column[:-2]}{opposite[column[-2:]]}) AS {column}" if column[-2:] in opposite else column
+        for column in pairs.columns
     )
+    return pairs.selectExpr("*", f"{_is_in_order(fields)} AS _in_order").selectExpr(*columns)

@@ -7,13 +7,12 @@ candidates; the caller measures their distance.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 from math import comb
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from twinsift.functions.edits import letter_at
-from twinsift.plans.skew import skew_join
+from twinsift.plans.skew import hash_of, skew_join
 
 # Deletion signatures are used while those of one text hold no more code points than this in all.
 DELETION_BUDGET = 60_000
@@ -23,10 +22,11 @@ SEGMENT_SALTS = 16
 
 def longest_for_deletions(max_distance: int) -> int:
     """The greatest text length whose deletion signatures fit the budget."""
-    length = 1
-    while (length + 1) * sum(comb(length + 1, cuts) for cuts in range(min(max_distance, length) + 1)) <= DELETION_BUDGET:
-        length += 1
-    return length
+
+    def cost(length: int) -> int:
+        return length * sum(comb(length, cuts) for cuts in range(min(max_distance, length) + 1))
+
+    return next(length for length in count() if cost(length + 1) > DELETION_BUDGET)
 
 
 def deletions(rows: DataFrame, field: str, max_distance: int) -> DataFrame:
@@ -34,71 +34,101 @@ def deletions(rows: DataFrame, field: str, max_distance: int) -> DataFrame:
 
     Texts within that distance have such a remainder in common (Bocek, Hunt and Stiller, 2007), and
     texts that have one in common are within twice the distance, so there are few false candidates.
+    Texts one edit apart have exactly one remainder of up to one deletion in common.
     """
-    rest, at, start = F.col("_rest"), F.col("_at"), F.col("_start")
-    signed = rows.withColumns({"_rest": F.col(field), "_start": F.lit(1)})
+    own = rows.columns
+    signed = rows.selectExpr("*", f"{field} AS _rest", "1 AS _start")
     for _ in range(min(max_distance, longest_for_deletions(max_distance))):
-        # Deletions go from left to right; the position past the end deletes nothing.
-        signed = signed.withColumn("_at", F.explode(F.sequence(start, F.length(rest) + 1)))
-        opens_a_run = (at == start) | (letter_at(rest, at) != letter_at(rest, at - 1))
-        signed = signed.where(opens_a_run).withColumns({"_rest": F.overlay(rest, F.lit(""), at, 1), "_start": at})
-    return signed.select(*rows.columns, F.xxhash64(rest).alias("_signature"))
+        # Deletions go from left to right and take the first letter of a run; past the end they take nothing.
+        signed = (
+            signed.selectExpr("*", "explode(sequence(_start, length(_rest) + 1)) AS _at")
+            .where("_at = _start OR substr(_rest, _at, 1) <> substr(_rest, _at - 1, 1)")
+            .selectExpr(*own, "overlay(_rest PLACING '' FROM _at FOR 1) AS _rest", "_at AS _start")
+        )
+    return signed.selectExpr(*own, "xxhash64(_rest) AS _signature")
 
 
 def segments(rows: DataFrame, field: str, max_distance: int) -> DataFrame:
-    """Sign each text with its ``max_distance + 1`` segments, of which edits must leave one whole.
+    """Sign each text with its ``max_distance + 1`` segments, of which the edits must leave one whole.
 
     These meet the signatures of :func:`segment_probes` (Li, Deng, Wang and Feng, 2011). Their number
     does not grow with the length of the text.
     """
-    signed = rows.withColumn("_length", F.length(field)).withColumn("_segment", _each(0, max_distance))
-    signed = signed.withColumn("_salt", _each(0, SEGMENT_SALTS - 1))
-    return signed.select(*rows.columns, _segment_signature(field, max_distance, F.lit(0), F.col("_salt")))
+    return (
+        rows.selectExpr("*", f"length({field}) AS _length", f"explode(sequence(0, {max_distance})) AS _segment")
+        .selectExpr("*", "0 AS _shift", f"explode(sequence(0, {SEGMENT_SALTS - 1})) AS _salt")
+        .selectExpr(*rows.columns, _segment_signature(field, max_distance))
+    )
 
 
 def segment_probes(rows: DataFrame, field: str, max_distance: int) -> DataFrame:
-    """Sign each text with the stretches of it that could be a whole segment of a close text."""
-    length, segment = F.length(field), F.col("_segment")
-    signed = rows.withColumn("_length", _each(F.greatest(length - max_distance, F.lit(0)), length + max_distance))
-    # Some whole segment has as many edits before it as segments before it, and the rest after it.
-    signed = signed.withColumn("_segment", _each(0, max_distance)).withColumn("_shift", _each(-segment, segment))
-    signed = signed.where(F.abs(length - F.col("_length") - F.col("_shift")) <= max_distance - segment)
-    salt = F.pmod(F.hash(field), F.lit(SEGMENT_SALTS))
-    return signed.select(*rows.columns, _segment_signature(field, max_distance, F.col("_shift"), salt))
+    """Sign each text with the stretches of it that could be a whole segment of a close text.
 
+    Some whole segment has as many edits before it as segments before it, which limits its shift.
+    """
+    lengths = f"sequence(greatest(length({field}) - {max_distance}, 0), length({field}) + {max_distance})"
+    return (
+        rows.selectExpr("*", f"pmod(hash({field}), {SEGMENT_SALTS}) AS _salt", f"explode({lengths}) AS _length")
+        .selectExpr("*", f"explode(sequence(0, {max_distance})) AS _segment")
+        .selectExpr("*", "explode(sequence(-_segment, _segment)) AS _shift")
+        .where(f"abs(length({field}) - _length - _shift) <= {max_distance} - _segment")
+        .selectExpr(*rows.columns, _segment_signature(field, max_distance))
+    )
+
+
+def with_anchors(rows: DataFrame, fields: Sequence[str], anchors: DataFrame) -> DataFrame:
+    """Look up each field's anchors, for :func:`anchor_hosts` and :func:`anchor_guests`.
+
+    A value's anchors are the close values that are more frequent, and two close values meet at the
+    more frequent of them. So a common value, which most rows have, needs hardly any signatures, and
+    each of its many rare misspellings needs few. ``anchors`` lists them (``_anchors``) by the hash
+    of a field's name and value (``_code``).
+    """
+    for field in fields:
+        coded = rows.selectExpr("*", f"xxhash64('{field}', {field}) AS _own_{field}")
+        rows = skew_join(coded, anchors.toDF(f"_own_{field}", f"_anchors_{field}"), [f"_own_{field}"], "left")
+    return rows
 
-def value_code(field: Column, value: Column) -> Column:
-    """The number that stands for a value of a named field in a table of anchors."""
-    return F.xxhash64(field, value)
 
+def anchor_hosts(rows: DataFrame, fields: Sequence[str], one_way: bool) -> DataFrame:
+    """Sign one side of a join with every way in which it can meet a row of :func:`anchor_guests`.
 
-def anchors(rows: DataFrame, fields: Sequence[str], commoner: DataFrame, side: int) -> DataFrame:
-    """Sign one side of a join so that rows meet exactly when they are close in every field.
+    In each field a host stays at its own value or leaves for an anchor, which is marked by inverting
+    the anchor's code. So two misspellings that merely have an anchor in common do not meet.
+    """
+    places = [f"CASE _way_{field} WHEN 0 THEN _own_{field} ELSE ~_anchors_{field}[_way_{field} - 1] END" for field in fields]
+    signed = _each_way(rows, fields, first_way=0)
+    return _signed_by(signed.where(f"_way_{fields[0]} = 0") if one_way else signed, fields, places)
 
-    ``commoner`` lists for a value (``_code``) the close values that outrank it in frequency
-    (``_anchors``). Two close values meet at the commoner of them. So a frequent value, which most rows
-    have, needs hardly any signatures, and its many rare misspellings each need few. A signature also
-    records which side moved, which keeps apart two misspellings that merely have an anchor in common.
+
+def anchor_guests(rows: DataFrame, fields: Sequence[str], one_way: bool) -> DataFrame:
+    """Sign the other side: in each field a guest stays, goes to an anchor, or awaits a host that has left.
+
+    Two close rows meet exactly once as host and guest. With ``one_way`` they do not meet again in
+    the opposite roles: the guest is the row that is rarer in the first field in which they differ.
     """
-    signed = rows
-    for field in fields:
-        own = F.col("_code")
-        signed = skew_join(signed.withColumn("_code", value_code(F.lit(field), F.col(field))), commoner, ["_code"], "left")
-        if side == 1:
-            meeting_points = F.concat(F.array(own), F.coalesce("_inverted_anchors", F.array()))
-        else:
-            meeting_points = F.concat(F.array(own, F.bitwise_not(own)), F.coalesce("_anchors", F.array()))
-        signed = signed.withColumn(f"_at_{field}", meeting_points).drop(*commoner.columns)
+    places = [
+        f"CASE _way_{field} WHEN -1 THEN ~_own_{field} WHEN 0 THEN _own_{field} ELSE _anchors_{field}[_way_{field} - 1] END"
+        for field in fields
+    ]
+    signed = _each_way(rows, fields, first_way=-1)
+    moves_first = f"coalesce({', '.join(f'nullif(_way_{field}, 0)' for field in fields)}) > 0"
+    return _signed_by(signed.where(moves_first) if one_way else signed, fields, places)
+
+
+def _each_way(rows: DataFrame, fields: Sequence[str], first_way: int) -> DataFrame:
     for field in fields:
-        signed = signed.withColumn(f"_at_{field}", F.explode(f"_at_{field}"))
-    return signed.select(*rows.columns, F.xxhash64(*(f"_at_{field}" for field in fields)).alias("_signature"))
+        ways = f"sequence({first_way}, coalesce(array_size(_anchors_{field}), 0))"
+        rows = rows.selectExpr("*", f"explode({ways}) AS _way_{field}")
+    return rows
 
 
-def _each(low: int | Column, high: int | Column) -> Column:
-    return F.explode(F.sequence(F.lit(low), F.lit(high)))
+def _signed_by(rows: DataFrame, fields: Sequence[str], places: Sequence[str]) -> DataFrame:
+    helpers = (f"{prefix}_{field}" for prefix in ("_own", "_anchors", "_way") for field in fields)
+    return rows.selectExpr("*", f"{hash_of(places)} AS _signature").drop(*helpers)
 
 
-def _segment_signature(field: str, max_distance: int, shift: Column, salt: Column) -> Column:
-    length, segment = F.col("_length"), F.col("_segment")
-    start, end = ((cut.cast("bigint") * length / (max_distance + 1)).cast("int") for cut in (segment, segment + 1))
-    return F.xxhash64(length, segment, salt, F.col(field).substr(start + shift + 1, end - start)).alias("_signature")
+def _segment_signature(field: str, max_distance: int) -> str:
+    start, end = (f"(bigint({cut}) * _length DIV {max_distance + 1})" for cut in ("_segment", "_segment + 1"))
+    text = f"substr({field}, int({start} + _shift + 1), int({end} - {start}))"
+    return f"xxhash64(_length, _segment, _salt, {text}) AS _signature"

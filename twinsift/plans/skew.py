@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.fields import all_of
@@ -14,6 +14,11 @@ from twinsift.functions.fields import all_of
 TILE_ROWS = 500
 
 
+def hash_of(expressions: Sequence[str]) -> str:
+    """SQL for a 64-bit hash of any number of columns or SQL expressions."""
+    return f"xxhash64({', '.join(expressions) or 0})"
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
@@ -33,6 +38,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort a report across the cluster.
+
+    A global sort reads its input twice, first to sample the range bounds. With a shuffle in between,
+    the joins that produce the rows run only once.
+    """
+    return rows.repartition(F.expr(hash_of(rows.columns))).orderBy(*order)
+
+
 def skew_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: bool = False
 ) -> DataFrame:
@@ -42,8 +56,7 @@ def skew_join(
     does not rely on the join's partitioning. Neither holds in the usual "join rows to their group's
     totals". A hash of the keys as an extra join key gives the join shuffles of its own.
     """
-    route = F.xxhash64(*keys)
-    rows, lookup = rows.withColumn("_route", route), lookup.withColumn("_route", route)
+    rows, lookup = (side.selectExpr("*", f"hash({', '.join(keys)}) AS _route") for side in (rows, lookup))
     if not null_safe:
         return rows.join(lookup, ["_route", *keys], how).drop("_route")
     theirs = {key: f"_their_{key}" for key in ["_route", *keys]}

@@ -36,6 +36,6 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
     sizing = {
         "spark.sql.shuffle.partitions": str(cores),
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
     }
     return build_session(f"local[{cores}]", {**sizing, **(settings or {})})
