@@ -52,7 +52,7 @@ def messy_tables(seed: int = 7, people: int = 130) -> dict[str, list[tuple]]:
         "passenger_changes": _with_copies(draw, _changes(draw, persons, [*draw.sample(ids, people // 2), 1, 10**12, 10**13])),
         "reviewed_pairs": _reviews(draw, owners),
         "name_dictionary": [
-            (spelling, kind, "unisex")
+            (spelling, kind, "female" if spelling.endswith("а") else draw.choice(["male", "male", "unisex"]))
             for kind, spellings in zip(NAME_FIELDS, (FIRSTNAMES, LASTNAMES, PATRONYMICS), strict=True)
             for spelling in [*spellings, "Ким Ли"]
         ],
@@ -83,7 +83,7 @@ def _record(draw: random.Random, person: tuple) -> tuple:
     *name, born, phone, _ = person
     field, at = draw.randrange(3), draw.randrange(3)
     text = name[field]
-    match draw.randrange(14):
+    match draw.randrange(15):
         case 0 | 1 | 2:
             name[0] = mistype(draw, name[0], draw.randint(1, 3))
         case 3:
@@ -100,7 +100,10 @@ def _record(draw: random.Random, person: tuple) -> tuple:
             name = ["".join(LETTER_MAP.get(letter, letter) for letter in value).title() for value in name]
         case 10:
             name[1] = draw.choice(LASTNAMES)
-    born = draw.choice([*[born] * 10, datetime.date(1990, 1, 1), datetime.date(1201, 1, 1)])
+        case 11:
+            name[0], name[2] = (draw.choice([value, value[:1], f"{value[:1]}."]) for value in (name[0], name[2]))
+    slips = [born + _DAY, datetime.date(born.year, min(born.day, 12), born.month)]
+    born = draw.choice([*[born] * 12, *slips, datetime.date(1990, 1, 1), datetime.date(1201, 1, 1)])
     phone = draw.choice([*[phone] * 6, f"+{phone[:3]} ({phone[3:]})", "00000000000", ""])
     return tuple(None if draw.random() < 0.03 else value for value in (*name, born, phone))
 

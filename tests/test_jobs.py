@@ -75,8 +75,10 @@ def test_derived_tables_follow_changes_that_come_in_parts_and_again(spark, messy
     restarted = PassengerStore(spark, tmp_path)
     restarted.start_from(passengers)
     restarted.refresh_name_counts()
+    version = restarted.name_counts.version()
     restarted.apply(changes)
-    assert restarted.refresh_name_counts().isEmpty()
+    restarted.refresh_name_counts()
+    assert restarted.groups_changed_since(version).isEmpty()
     restarted.refresh_clusters(documents)
     assert_matches_sql(restarted.read(), messy_dir, upkeep_sql.APPLY_PASSENGER_CHANGES)
     assert bag(restarted.name_counts.read()) == bag(name_counts(restarted.read()))

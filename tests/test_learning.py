@@ -60,6 +60,15 @@ def test_resolved_persons_agree_with_held_out_verdicts(spark, sample):
     assert found >= 0.88 * (found + judged[True, False]) and found >= 0.88 * (found + judged[False, True])
 
 
+def test_the_clerks_queue_holds_unreviewed_pairs_by_rising_certainty(spark, sample):
+    folder, ids, reviews = sample
+    queue = tuples(learned.learned_clerk_queue(spark, folder, pairs=20))
+    reviewed = {frozenset((review.id_1, review.id_2)) for review in reviews}
+    assert len({frozenset(row[:2]) for row in queue if row[0] < row[1] and set(row[:2]) <= ids} - reviewed) == 20
+    certainty = [abs(probability - 0.5) for *_, probability in queue]
+    assert certainty == sorted(certainty) and certainty[-1] < 0.2
+
+
 @pytest.mark.parametrize("verdict", [None, True, False])
 def test_reviews_are_scored_even_with_one_kind_of_verdict_or_none(spark, verdict):
     passengers, documents = table(spark, "passengers", [(1, "Ян"), (2,)]), table(spark, "passenger_documents", [])

@@ -26,7 +26,7 @@ DEFAULT_PHONE = "00000000000"
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds; they are tested in the given order."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    return reduce(operator.and_, conditions)
 
 
 def sum_of(terms: Iterable[Column]) -> Column:
@@ -36,7 +36,7 @@ def sum_of(terms: Iterable[Column]) -> Column:
 
 def present(columns: Sequence[str]) -> Column:
     """True where none of the columns is null. Parquet scans can apply this filter themselves."""
-    return all_of(F.col(column).isNotNull() for column in columns)
+    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns) or "true")
 
 
 def is_real_number(number: Column | str) -> Column:

@@ -5,6 +5,8 @@ Only the ids, names and clusters that a change touches are recomputed and writte
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,27 +56,24 @@ class PassengerStore:
         newer = latest.join(applied, "id", "left").where(F.col("applied").isNull() | (F.col("applied") < moment))
         self.passengers.merge(newer, step)
 
-    def refresh_name_counts(self) -> DataFrame:
-        """Bring the counts per full name up to date, and return the duplicate groups that this changed.
-
-        The ``outcome`` of a group is ``new``, ``resolved``, ``grown`` or ``shrunk``.
-        """
-        changes, version = self.passengers.changes_unseen_by(self.name_counts), self.name_counts.version()
-        gone, come = (rows.withColumn("duplicates_count", F.lit(sign)) for rows, sign in ((changes.before, -1), (changes.after, 1)))
+    def refresh_name_counts(self) -> None:
+        """Bring the counts per full name up to date; a name that no record carries any more goes."""
+        changes = self.passengers.changes_unseen_by(self.name_counts)
+        gone = changes.before.withColumn("duplicates_count", F.lit(-1))
+        come = changes.after.withColumn("duplicates_count", F.lit(1))
         add_to(self.name_counts, gone.union(come).where(present(NAME_FIELDS) & ~F.col("is_deleted")), changes.step)
 
+    def groups_changed_since(self, version: int) -> DataFrame:
+        """The duplicate groups that are ``new``, ``resolved``, ``grown`` or ``shrunk`` since a version of the counts."""
         counts = self.name_counts.changes_since(version)
         moved = _side_by_side(counts.before, counts.after, NAME_FIELDS, "count").fillna(0)
         before, after = F.col("count_before"), F.col("count_after")
-        outcome = F.when(before < 2, "new").when(after < 2, "resolved").when(after > before, "grown").otherwise("shrunk")
-        return moved.where(F.greatest(before, after) > 1).withColumn("outcome", outcome)
+        outcome = F.when(before < 2, "new").when(after < 2, "resolved").when(after > before, "grown")
+        return moved.where(F.greatest(before, after) > 1).withColumn("outcome", outcome.otherwise("shrunk"))
 
-    def refresh_clusters(self, documents: DataFrame) -> DataFrame:
-        """Bring the cluster of every id up to date, and return the ids that moved, came or went.
-
-        ``documents`` must be the same in every call.
-        """
-        changes, version = self.passengers.changes_unseen_by(self.clusters), self.clusters.version()
+    def refresh_clusters(self, documents: DataFrame) -> None:
+        """Bring the cluster of every id up to date. ``documents`` must be the same in every call."""
+        changes = self.passengers.changes_unseen_by(self.clusters)
         if not changes.since:
             self.clusters.overwrite(passport_clusters(self.read(), documents), changes.step)
         elif not self.clusters.has_taken(changes.step):
@@ -84,8 +83,11 @@ class PassengerStore:
             moved = _side_by_side(self.clusters.read(only=ids), fresh, ["id"], "cluster")
             moved = moved.select("id", F.col("cluster_after").alias("cluster_id"))
             self.clusters.merge(moved, changes.step, remove=F.col("cluster_id").isNull())
-        stored = self.clusters.changes_since(version)
-        return _side_by_side(stored.before, stored.after, ["id"], "cluster")
+
+    def ids_moved_since(self, version: int) -> DataFrame:
+        """The ids that have come, gone or changed cluster since a version of the clusters."""
+        clusters = self.clusters.changes_since(version)
+        return _side_by_side(clusters.before, clusters.after, ["id"], "cluster")
 
     def _reach_of(self, changed: DataFrame, documents: DataFrame) -> DataFrame:
         """The changed ids, and all ids in a cluster with one of them or with a holder of their passports."""
@@ -121,7 +123,7 @@ class NamePairStore:
         return self.pairs.changes_since(version).after
 
 
-def _side_by_side(before: DataFrame, after: DataFrame, key: list[str] | tuple[str, ...], label: str) -> DataFrame:
+def _side_by_side(before: DataFrame, after: DataFrame, key: Sequence[str], label: str) -> DataFrame:
     """The keys whose one value differs between two tables, with ``<label>_before`` and ``<label>_after``."""
     both = before.toDF(*key, f"{label}_before").join(after.toDF(*key, f"{label}_after"), list(key), "full")
     return both.where(~F.col(f"{label}_before").eqNullSafe(F.col(f"{label}_after")))

@@ -11,7 +11,7 @@ from twinsift.functions.fields import RECORD_FIELDS, known, present
 from twinsift.functions.measures import rows_of
 from twinsift.operators.verdicts import PAIR, known_reviews, pairs_judged
 from twinsift.plans.lineage import materialize
-from twinsift.plans.skew import common_members, skew_join
+from twinsift.plans.skew import common_members, of_paired
 from twinsift.sources.literal import literal_rows
 
 KEYS = tuple(combinations(sorted(RECORD_FIELDS), 2))
@@ -24,9 +24,8 @@ def choose_blocking_keys(reviews: DataFrame, passengers: DataFrame, picks: int =
     counts the pairs by the set of keys that cover them, of which there are at most ``2 ** len(KEYS)``.
     """
     pairs = materialize(known_reviews(pairs_judged(reviews, same_person=True), passengers))
-    involved = skew_join(passengers, pairs.select(F.explode(F.array(*PAIR)).alias("id")).distinct(), ["id"], "left_semi")
     keys = ({"key": 1 << bit, "first": known(a).cast("string"), "second": known(b)} for bit, (a, b) in enumerate(KEYS))
-    values = materialize(involved.select("id", rows_of(keys)).where(present(["first", "second"])).distinct())
+    values = of_paired(passengers, pairs, "id").select("id", rows_of(keys)).where(present(["first", "second"]))
     covers = common_members(pairs, values, "id").select(*PAIR, "key").union(pairs.select(*PAIR, F.lit(0)))
     left = dict(covers.groupBy(PAIR).agg(F.bit_or("key").alias("keys")).groupBy("keys").count().take(2 ** len(KEYS)))
 

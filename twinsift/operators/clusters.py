@@ -12,6 +12,7 @@ from twinsift.functions.fields import NAME_FIELDS, NAME_ORDER, digits, is_real_n
 from twinsift.operators.pairs import each_field_pairs, one_field_pairs
 from twinsift.operators.variants import holders, name_counts, usable_passports
 from twinsift.plans.components import connected_components
+from twinsift.plans.edit_join import near_join
 from twinsift.plans.lineage import materialize
 from twinsift.plans.skew import skew_join
 from twinsift.plans.traversal import hops_from_roots
@@ -25,18 +26,26 @@ class MatchGraph:
     they are in the same group or in adjacent ones, whose names are within one edit in each field.
     """
 
+    groups: DataFrame
     members: DataFrame
     adjacent: DataFrame
 
     @classmethod
-    def of(cls, held: DataFrame, block: Sequence[str]) -> MatchGraph:
-        """Build the graph from distinct rows of ``id``, the block columns and a full name."""
+    def of(cls, held: DataFrame, block: Sequence[str], earlier: MatchGraph | None = None) -> MatchGraph:
+        """Build the graph from distinct rows of ``id``, the block columns and a full name.
+
+        Groups that were both in an ``earlier`` graph are not compared again.
+        """
         key = [*block, *NAME_FIELDS]
         held = materialize(held.select("id", *key))
         groups = held.groupBy(key).agg(F.min("id").alias("first_id"))
         groups = materialize(groups.withColumn("group", F.monotonically_increasing_id()))
+        if earlier is None:
+            adjacent = each_field_pairs(groups, block)
+        else:
+            adjacent = near_join(materialize(groups.join(earlier.groups, key, "left_anti")), groups, block, NAME_ORDER)
         members = skew_join(held, groups, key).select("id", "group", "first_id")
-        return cls(members, each_field_pairs(groups, block).select("group_1", "group_2", "first_id_1", "first_id_2"))
+        return cls(groups, members, adjacent.select("group_1", "group_2", "first_id_1", "first_id_2"))
 
     @classmethod
     def by_passport(cls, passengers: DataFrame, documents: DataFrame) -> MatchGraph:
@@ -44,7 +53,7 @@ class MatchGraph:
         return cls.of(holders(passengers, usable_passports(documents)), ["doc_number"])
 
     def materialized(self) -> MatchGraph:
-        return MatchGraph(materialize(self.members), materialize(self.adjacent))
+        return MatchGraph(self.groups, materialize(self.members), materialize(self.adjacent))
 
     def clusters(self) -> DataFrame:
         """``id``, ``cluster_id`` (the smallest id) and ``cluster_size`` of every id that has a link."""

@@ -93,17 +93,21 @@ def merge_until_stable(passengers: DataFrame, documents: DataFrame) -> DataFrame
     papers = documents.where(is_real_number("doc_number")).select("passenger_id", "doc_type", "doc_number")
     by_document = holders(passengers, papers, fields=()).select("id", F.lit(True), "doc_type", "doc_number")
     by_birth_date = passengers.select("id", F.lit(False), F.lit(""), known("birth_date").cast("string"))
-    clues = spool(by_document.union(by_birth_date).toDF("id", *clue).where(present(clue)).distinct())
-    names = spool(passengers.where(present(NAME_FIELDS)).select("id", *NAME_FIELDS).distinct())
+    clues = by_document.union(by_birth_date).toDF("id", *clue).where(present(clue)).withColumn("has_grown", F.lit(True))
+    names = passengers.where(present(NAME_FIELDS)).select("id", *NAME_FIELDS)
 
-    merges: list[DataFrame] = []
+    graph, merges = None, []
     while True:
-        contested = _contested(clues, clue, merges[-1] if merges else None)
-        merged = spool(MatchGraph.of(skew_join(contested, names, ["id"]), clue).clusters().select("id", "cluster_id"))
+        clues = spool(_contested(clues, clue))
+        open_clues = clues.where("is_open")
+        their_names = skew_join(names, open_clues.select("id").distinct(), ["id"], "left_semi").distinct()
+        graph = MatchGraph.of(skew_join(open_clues, their_names, ["id"]), clue, earlier=graph)
+        merged = spool(graph.clusters().select("id", "cluster_id"))
         if merged.isEmpty():
             break
         merges.append(merged)
-        clues, names = (spool(_renamed(rows, merged, "id").drop("cluster_id").distinct()) for rows in (clues, names))
+        clues = _renamed(clues, merged, "id").select("id", *clue, F.isnotnull("cluster_id").alias("has_grown"))
+        names = spool(_renamed(names, merged, "id").drop("cluster_id"))
 
     persons = passengers.select("id", F.col("id").alias("person_id"), F.lit(0).cast("bigint").alias("merge_passes")).distinct()
     for number, merged in enumerate(merges, start=1):
@@ -114,11 +118,10 @@ def merge_until_stable(passengers: DataFrame, documents: DataFrame) -> DataFrame
     return skew_join(persons, sizes, ["person_id"]).select("id", "person_id", "person_size", "merge_passes")
 
 
-def _contested(clues: DataFrame, clue: list[str], last_merge: DataFrame | None) -> DataFrame:
-    """The clues that could bring a new match: several persons have them, and one of those has just grown."""
-    marked = clues.withColumn("cluster_id", F.col("id")) if last_merge is None else skew_join(clues, last_merge, ["id"], "left")
-    shared = marked.groupBy(clue).agg(F.count("*").alias("persons"), F.count("cluster_id").alias("grown"))
-    return skew_join(clues, shared.where("persons > 1 AND grown > 0").select(clue), clue, "left_semi")
+def _contested(clues: DataFrame, clue: list[str]) -> DataFrame:
+    """The clues of several persons; the others can never link again. One ``is_open`` if a holder has just grown."""
+    holdings = clues.groupBy(clue).agg((F.min("id") < F.max("id")).alias("shared"), F.max("has_grown").alias("is_open"))
+    return skew_join(clues, holdings.where("shared"), clue).select("id", *clue, "is_open").distinct()
 
 
 def _renamed(rows: DataFrame, merged: DataFrame, column: str) -> DataFrame:

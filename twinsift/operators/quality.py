@@ -7,9 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.fields import RECORD_FIELDS, is_usable_passport
+from twinsift.functions.fields import NAME_FIELDS, RECORD_FIELDS, is_usable_passport
 from twinsift.functions.measures import rows_of, total
-from twinsift.plans.skew import union_all
+from twinsift.operators.variants import name_counts
+from twinsift.plans.skew import skew_join, union_all
 
 
 def counts_and_samples(tables: Mapping[str, DataFrame], sample_rows: int = 5) -> DataFrame:
@@ -77,3 +78,17 @@ def key_faults(passengers: DataFrame, documents: DataFrame) -> DataFrame:
     }
     found = per_id.select("passenger_id", rows_of({"issue": issue, "issue_count": count} for issue, count in faults.items()))
     return found.where(F.col("issue_count").isNotNull())
+
+
+def mixed_gender_names(passengers: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Full names of which the dictionary lists one field as male and another as female.
+
+    A lost or added ending does that, and leaves the record one edit from a relative's.
+    """
+    names = name_counts(passengers)
+    for field in NAME_FIELDS:
+        entries = dictionary.where(F.col("name_kind") == field).select("spelling", "gender")
+        names = skew_join(names, entries.toDF(field, f"{field}_gender"), [field], "left")
+    genders = [f"{field}_gender" for field in NAME_FIELDS]
+    is_mixed = F.array_contains(F.array(*genders), "male") & F.array_contains(F.array(*genders), "female")
+    return names.where(is_mixed).select(*NAME_FIELDS, *genders, "records_count")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.edits import exchange_at, first_difference, letters
@@ -13,7 +13,7 @@ from twinsift.operators.pairs import name_key, pair_rows, variant_columns
 from twinsift.operators.variants import name_counts
 from twinsift.plans.edit_join import near_join, near_pairs, reassembled, singled_out
 from twinsift.plans.lineage import materialize
-from twinsift.plans.skew import suffixed, tiled_pairs
+from twinsift.plans.skew import suffixed, tiled_pairs, union_all
 
 # A letter map becomes part of the query plan, so it must be no longer than an alphabet.
 MAX_MAPPED_LETTERS = 1_000
@@ -90,6 +90,47 @@ def changed_lastnames(passengers: DataFrame, typo_distance: int = 3) -> DataFram
     ).where(F.col("lastname_distance") > typo_distance)
 
 
+def expanded_initials(passengers: DataFrame) -> DataFrame:
+    """For names with an initial as first name or patronymic, the full name that they most likely stand for.
+
+    A candidate has the same surname and real birth date, no initials, and fits letter by letter. The
+    one with the most records is suggested; ``candidates_count`` above 1 means that it is a guess.
+    """
+    given = ("firstname", "patronymic")
+    names = materialize(name_counts(passengers.where(known("birth_date").isNotNull()), also=["birth_date"]))
+    is_initial = {field: F.col(field).rlike(r"\A\p{L}\.?\z") for field in given}
+    has_initial = is_initial["firstname"] | is_initial["patronymic"]
+
+    def short_form(field: str, shortened: Column) -> Column:
+        return F.when(shortened, F.left(field, F.lit(1))).otherwise(F.col(field))
+
+    ways = (["firstname"], ["patronymic"], given)
+    forms = (F.struct(*(short_form(it, F.lit(it in way)).alias(f"short_{it}") for it in given)) for way in ways)
+    key = ["lastname", "birth_date", *(f"short_{field}" for field in given)]
+    rank = F.struct((-F.col("records_count")).alias("rarity"), *given)
+    full_names = names.where(~has_initial).select("*", F.inline(F.array_distinct(F.array(*forms))))
+    candidates = full_names.groupBy(key).agg(F.min(rank).alias("best"), F.count("*").alias("candidates_count"))
+
+    shortened = names.where(has_initial).withColumns({f"short_{it}": short_form(it, is_initial[it]) for it in given})
+    suggestion = (F.col("best")[field].alias(f"full_{field}") for field in given)
+    matched = shortened.join(candidates, key)
+    return matched.select(*NAME_FIELDS, "birth_date", "records_count", *suggestion, "candidates_count")
+
+
+def slipped_birth_dates(passengers: DataFrame) -> DataFrame:
+    """Two real birth dates under one full name that differ in ``one_digit`` or by ``day_and_month`` exchanged."""
+    counts = name_counts(passengers.where(known("birth_date").isNotNull()), also=["birth_date"])
+    dates = materialize(counts.withColumn("text", F.col("birth_date").cast("string")))
+    mistyped = near_pairs(dates, NAME_FIELDS, ["text"]).withColumn("slip", F.lit("one_digit"))
+
+    month, day, key = F.month("birth_date"), F.day("birth_date"), [*NAME_FIELDS, "birth_date_2"]
+    earlier = dates.where((month < day) & (day <= 12))
+    earlier = earlier.withColumn("birth_date_2", F.when(day <= 12, F.make_date(F.year("birth_date"), day, month)))
+    exchanged = suffixed(earlier, 1, key).join(suffixed(dates, 2, NAME_FIELDS), key)
+    slips = union_all([mistyped, exchanged.withColumn("slip", F.lit("day_and_month"))])
+    return slips.select(*NAME_FIELDS, "birth_date_1", "birth_date_2", "slip", "records_count_1", "records_count_2")
+
+
 def field_values(passengers: DataFrame) -> DataFrame:
     """Each non-empty ``spelling`` of each name field (``name_kind``), with its ``records_count``."""
     values = passengers.select(rows_of({"name_kind": field, "spelling": F.col(field)} for field in NAME_FIELDS))

@@ -18,6 +18,7 @@ from twinsift.operators.verdicts import PAIR, pairs_judged
 from twinsift.plans.kernels import cut_clusters
 from twinsift.plans.lineage import materialize, spool
 from twinsift.plans.skew import skew_join, suffixed, union_all
+from twinsift.session import task_count
 
 # Clusters with up to this many memberships are cut link by link, in a task; larger ones by joins.
 MAX_TASK_CLUSTER = 500
@@ -68,7 +69,7 @@ def _cut_in_tasks(members: DataFrame, denied: DataFrame, adjacent: DataFrame, me
         denied.select("cluster_id", *PAIR),
     ]
     facts = union_all(rows.toDF("cluster_id", "subject", "object").withColumn("fact", F.lit(fact)) for fact, rows in enumerate(kinds))
-    hands = max(members.sparkSession.sparkContext.defaultParallelism, memberships // MEMBERSHIPS_PER_TASK + 1)
+    hands = max(task_count(members.sparkSession), memberships // MEMBERSHIPS_PER_TASK + 1)
     dealt = facts.groupBy(F.pmod(F.xxhash64("cluster_id"), F.lit(hands)).alias("hand"))
     return dealt.applyInPandas(cut_clusters, "node bigint, leader bigint").toDF("id", "part")
 

@@ -104,24 +104,25 @@ def threshold_sweep(passengers: DataFrame, limits: Sequence[int] = (1, 2, 3)) ->
 
 def rule_scores(reviews: DataFrame, passengers: DataFrame, documents: DataFrame) -> DataFrame:
     """Precision and recall of each name rule, with and without a shared passport, against verdicts."""
-    decided = materialize(known_reviews(reviews.where(F.col("same_person").isNotNull()), passengers))
-    pairs = decided.select(PAIR).distinct()
+    decided = known_reviews(reviews.where(F.col("same_person").isNotNull()), passengers).groupBy(PAIR)
+    verdicts = materialize(decided.agg(F.count_if("same_person").alias("confirmed"), F.count_if(~F.col("same_person")).alias("denied")))
+    pairs = verdicts.select(PAIR)
     first, second = rows_of_each_side(pairs, passengers.where(present(NAME_FIELDS)).select("id", *NAME_FIELDS))
-    numbers = passports(documents).where(present(["passenger_id", "doc_number"])).toDF("id", "doc_number").distinct()
+    numbers = passports(documents).where(present(["passenger_id", "doc_number"])).toDF("id", "doc_number")
     findings = union_all(
         [
             near_join(first, second, [*PAIR, *FAMILY], ["firstname"], 3).select(*PAIR, "firstname_distance"),
             near_join(first, second, PAIR, NAME_FIELDS).select(*PAIR, "total_distance"),
             common_members(pairs, numbers, "id"),
-            decided.select(*PAIR, "same_person"),
+            verdicts,
         ]
     )
     per_pair = findings.groupBy(PAIR).agg(
         F.min("firstname_distance").alias("firstname_only"),
         F.min("total_distance").alias("each_within_1"),
         (F.count("doc_number") > 0).alias("shares_passport"),
-        F.count_if("same_person").alias("confirmed"),
-        F.count_if(~F.col("same_person")).alias("denied"),
+        F.max("confirmed").alias("confirmed"),
+        F.max("denied").alias("denied"),
     )
     rules = {
         "exact": F.col("firstname_only") == 0,
@@ -155,7 +156,7 @@ def sample_for_clerks(passengers: DataFrame, per_distance: int = 100, max_distan
     whole_number(per_distance, "per_distance", least=1)
     pairs = firstname_pairs(materialize(name_counts(passengers).select(*NAME_FIELDS)), max_distance)
     pairs = pairs.select(F.col("firstname_distance").alias("name_distance"), *FAMILY, *variant_columns(["firstname"]))
-    pair = pairs.columns[1:]
+    pairs, pair = materialize(pairs), pairs.columns[1:]
     draw_order = Window.partitionBy("name_distance").orderBy(Draws(seed, pair).bits("sample"), *pair)
     drawn = pairs.withColumn("sample_no", F.row_number().over(draw_order)).where(F.col("sample_no") <= per_distance)
     strata = pairs.groupBy("name_distance").agg(F.count("*").alias("stratum_pairs"))

@@ -40,7 +40,7 @@ def near_pairs(rows: DataFrame, block: Sequence[str], fields: Sequence[str], max
 def near_join(
     left: DataFrame, right: DataFrame, block: Sequence[str], fields: Sequence[str], max_distance: int = 1
 ) -> DataFrame:
-    """Each row of ``left`` (side 1) with each close or equal row of ``right`` (side 2)."""
+    """Each row of ``left`` (side 1) with each close or equal row of ``right`` (side 2), best the larger."""
     return _EditJoin(block, fields, max_distance, one_table=False).pairs(_Sides(left, right))
 
 
@@ -154,26 +154,34 @@ class _EditJoin:
             yield pairs.where(f"greatest(length({field}_1), length({field}_2)) > {longest}").distinct()
 
     def _by_anchors(self, sides: _Sides) -> DataFrame:
-        """Index several fields, by way of a one-field join over their distinct values, which are far fewer."""
-        stacked = ", ".join(f"'{field}', {field}" for field in self.fields)
-        left, right = sides.map(lambda rows: rows.selectExpr(f"stack({len(self.fields)}, {stacked}) AS (field, value)"))
-        values = materialize((left if right is left else left.union(right)).groupBy("field", "value").count())
-        close = near_pairs(values, ["field"], ["value"], self.limit).selectExpr(
-            "xxhash64(field, if(count_1 <= count_2, value_1, value_2)) AS _code",
-            "xxhash64(field, if(count_1 <= count_2, value_2, value_1)) AS _anchor",
-        )
-        anchors = spool(close.groupBy("_code").agg(F.expr("collect_list(_anchor) AS _anchors")))
-
-        left, right = sides.map(lambda rows: signatures.with_anchors(rows, self.fields, anchors))
-        hosts = signatures.anchor_hosts(left, self.fields, one_way=self.one_table)
-        guests = signatures.anchor_guests(right, self.fields, one_way=self.one_table)
-        pairs = self._meet(_Sides(hosts, guests), in_order=False)
+        """Index several fields. Between two tables, a row goes at once if one of its values has no partner."""
+        anchors, how = self._anchors(sides), "left" if self.one_table else "inner"
+        left, right = sides.map(lambda rows: signatures.with_anchors(rows, self.fields, anchors, how))
+        guests = signatures.anchor_guests(left, self.fields, one_way=self.one_table)
+        hosts = signatures.anchor_hosts(right, self.fields, one_way=self.one_table)
+        pairs = self._meet(_Sides(guests, hosts), in_order=False)
         return _smaller_first(pairs, self.fields) if self.one_table else pairs
 
+    def _anchors(self, sides: _Sides) -> DataFrame:
+        """Each value's anchors, from a one-field join over the distinct values, which are far fewer than the rows."""
+        stacked = f"stack({len(self.fields)}, {', '.join(f'{it!r}, {it}' for it in self.fields)}) AS (field, value)"
+        if self.one_table:
+            values = materialize(sides.left.selectExpr(stacked).groupBy("field", "value").count())
+            close = near_pairs(values, ["field"], ["value"], self.limit)
+        else:
+            both = sides.left.selectExpr(stacked, "1 AS side").union(sides.right.selectExpr(stacked, "2"))
+            values = materialize(both.groupBy("field", "value").agg(F.expr("count(*) AS count"), F.expr("bit_or(side) AS sides")))
+            close = near_join(values.where("sides <> 2"), values.where("sides <> 1"), ["field"], ["value"], self.limit)
+        ends = close.selectExpr(
+            "field", "stack(2, value_1, value_2, count_2 - count_1, value_2, value_1, count_1 - count_2) AS (value, other, lead)"
+        )
+        commoner = "collect_set(xxhash64(field, other)) FILTER (WHERE lead > 0 OR (lead = 0 AND other > value))"
+        return spool(ends.groupBy(F.expr("xxhash64(field, value) AS _code")).agg(F.expr(f"{commoner} AS _anchors")))
+
     def _meet(self, signed: _Sides, in_order: bool) -> DataFrame:
         """The close rows of one block and signature. Size estimates miss the signatures, so never broadcast."""
         key = F.expr(hash_of(["_signature", *self.block]))
-        left, right = signed.map(lambda rows: spread(rows.withColumn("_signature", key), "_signature"))
+        left, right = signed.map(lambda rows: rows.withColumn("_signature", key))
         # Given a limit, levenshtein first rules out too different lengths and then takes linear time.
         # As a range, the test of the block stays out of the join keys, so that rows sort by one number.
         tests = [

@@ -41,16 +41,18 @@ def similar_sets(sets: DataFrame, threshold: float, recall: float = 0.97) -> Dat
     tokens = tokens.withColumn("token", F.xxhash64("token"))
     minima = [[f"min(xxhash64(token, {band * hashes + place}))" for place in range(hashes)] for band in range(bands)]
     band_keys = F.expr(f"array({', '.join('xxhash64(' + ', '.join(band) + ')' for band in minima)})")
-    signed = materialize(tokens.groupBy("set_id").agg(F.count("*").alias("size"), band_keys.alias("bands")))
-    buckets = signed.select("set_id", "size", F.explode("bands").alias("bucket"))
+    parity = F.expr("bit_xor(shiftleft(1L, int(token & 63))) AS parity")
+    signed = materialize(tokens.groupBy("set_id").agg(F.count("*").alias("size"), parity, band_keys.alias("bands")))
+    buckets = signed.select("set_id", "size", "parity", F.explode("bands").alias("bucket"))
 
     crowded = CrowdedBlocks(buckets, buckets, ["bucket"], DIRECT_BUCKET_SIZE)
     if crowded:
         buckets = crowded.outside(buckets).unionByName(_by_rare_token(crowded.inside(buckets), sets, threshold))
-    buckets = spread(buckets, "bucket")
     met = suffixed(buckets, 1, ["bucket"]).join(suffixed(buckets, 2, ["bucket"]).hint("merge"), "bucket")
-    sizes_fit = F.least("size_1", "size_2") >= (threshold - _SLACK) * F.greatest("size_1", "size_2")
-    pairs = met.where((F.col("set_id_1") < F.col("set_id_2")) & sizes_fit).select("set_id_1", "set_id_2").distinct()
+    # Each token flips one bit of the parity, so two sets differ in at least as many tokens as bits.
+    may_differ = f"(size_1 + size_2) * {(1 - threshold) / (1 + threshold) + _SLACK}D"
+    plausible = met.where(f"set_id_1 < set_id_2 AND bit_count(parity_1 ^ parity_2) <= {may_differ}")
+    pairs = plausible.select("set_id_1", "set_id_2").distinct()
 
     for side in (1, 2):
         pairs = skew_join(pairs, suffixed(sets, side), [f"set_id_{side}"])
@@ -70,4 +72,4 @@ def _by_rare_token(buckets: DataFrame, sets: DataFrame, threshold: float) -> Dat
     may_differ = F.count("*") - F.ceil(F.count("*") * (threshold - _SLACK))
     rarest = ranked.groupBy("set_id").agg(F.slice(rarest_first, 1, may_differ.cast("int") + 1).alias("rarest"))
     split = buckets.join(rarest, "set_id").withColumn("token", F.explode("rarest"))
-    return split.select("set_id", "size", F.xxhash64("bucket", "token").alias("bucket"))
+    return split.withColumn("bucket", F.xxhash64("bucket", "token")).drop("token", "rarest")

@@ -76,7 +76,7 @@ def segment_probes(rows: DataFrame, field: str, max_distance: int) -> DataFrame:
     )
 
 
-def with_anchors(rows: DataFrame, fields: Sequence[str], anchors: DataFrame) -> DataFrame:
+def with_anchors(rows: DataFrame, fields: Sequence[str], anchors: DataFrame, how: str) -> DataFrame:
     """Look up each field's anchors, for :func:`anchor_hosts` and :func:`anchor_guests`.
 
     A value's anchors are the close values that are more frequent, and two close values meet at the
@@ -86,7 +86,7 @@ def with_anchors(rows: DataFrame, fields: Sequence[str], anchors: DataFrame) ->
     """
     for field in fields:
         coded = rows.selectExpr("*", f"xxhash64('{field}', {field}) AS _own_{field}")
-        rows = skew_join(coded, anchors.toDF(f"_own_{field}", f"_anchors_{field}"), [f"_own_{field}"], "left")
+        rows = skew_join(coded, anchors.toDF(f"_own_{field}", f"_anchors_{field}"), [f"_own_{field}"], how)
     return rows
 
 

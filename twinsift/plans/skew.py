@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.fields import all_of
+from twinsift.plans.lineage import materialize
+from twinsift.session import task_count
 
 # Rows on each side of one tile when a group must be compared with itself in full.
 TILE_ROWS = 500
@@ -30,12 +32,12 @@ def suffixed(rows: DataFrame, side: int, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows over the session's full number of shuffle partitions.
+    """Hash rows over enough partitions for every core.
 
     Adaptive execution sizes partitions by their bytes. Ahead of a step that turns each row into
     many, that would leave a few tasks with all of the work.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -81,15 +83,22 @@ def tiled_pairs(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame
     return pairs.where(F.col(f"{member}_1") < F.col(f"{member}_2")).drop("_row", "_column")
 
 
+def of_paired(rows: DataFrame, pairs: DataFrame, owner: str) -> DataFrame:
+    """The rows whose ``owner`` is ``<owner>_1`` or ``<owner>_2`` of some pair."""
+    owners = pairs.selectExpr(f"stack(2, {owner}_1, {owner}_2) AS {owner}").distinct()
+    return skew_join(rows, owners, [owner], "left_semi")
+
+
 def common_members(pairs: DataFrame, members: DataFrame, owner: str) -> DataFrame:
     """For pairs of sets, find the members that both have, without multiplying the two sets.
 
-    ``members`` has distinct rows of ``owner`` and member columns; ``pairs`` has distinct rows of
+    ``members`` has rows of ``owner`` and member columns; ``pairs`` has distinct rows of
     ``<owner>_1`` and ``<owner>_2``. Each pair walks through its smaller set and looks its members
     up in the larger one, so a huge set costs nothing extra however many pairs it is in.
     """
     member = [column for column in members.columns if column != owner]
     first, second = f"{owner}_1", f"{owner}_2"
+    members = materialize(of_paired(members, pairs, owner).distinct())
     sizes = members.groupBy(owner).agg(F.count("*").alias("_size"))
     sized = skew_join(skew_join(pairs, suffixed(sizes, 1), [first]), suffixed(sizes, 2), [second])
     first_is_smaller = F.col("_size_1") <= F.col("_size_2")

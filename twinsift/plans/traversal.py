@@ -11,6 +11,7 @@ from twinsift.functions.measures import rows_of, total
 from twinsift.plans.kernels import walk_groups
 from twinsift.plans.lineage import materialize, spool
 from twinsift.plans.skew import skew_join, union_all
+from twinsift.session import task_count
 
 # Components with up to this many memberships and adjacencies are walked inside a task.
 TASK_ROWS = 500_000
@@ -44,7 +45,7 @@ def hops_from_roots(members: DataFrame, adjacent: DataFrame) -> DataFrame:
 
 
 def _walk_in_tasks(members: DataFrame, steps: DataFrame, rows: int) -> DataFrame:
-    hands = max(members.sparkSession.sparkContext.defaultParallelism, rows // TASK_ROWS + 1)
+    hands = max(task_count(members.sparkSession), rows // TASK_ROWS + 1)
     hand = F.pmod(F.xxhash64("root"), F.lit(hands))
     # Renaming gives the two sides columns of their own, although they derive from the same rows.
     first, second = (frame.toDF(*frame.columns).withColumn("hand", hand).groupBy("hand") for frame in (members, steps))

@@ -61,3 +61,13 @@ def dictionary_name_corrections(spark: SparkSession, data_dir: str) -> DataFrame
 def link_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best stored passenger for each registration, by passport first and birth date second."""
     return linkage.best_matches(read_table(spark, data_dir, "registrations"), *read_registry(spark, data_dir))
+
+
+def initials_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full name behind each name given with initials, by surname and birth date."""
+    return respellings.expanded_initials(read_passengers(spark, data_dir))
+
+
+def birth_date_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Birth dates under one full name that differ by one digit or by day and month exchanged."""
+    return respellings.slipped_birth_dates(read_passengers(spark, data_dir))

@@ -19,6 +19,8 @@ from twinsift.queries.shared_sql import (
 )
 
 _FIELDS = NAME.split(", ")
+_DATED_NAMES = f"""(
+    SELECT birth_date, {NAME}, count(*) AS n FROM passengers WHERE {NAMED} AND {REAL_BIRTH_DATE} GROUP BY ALL)"""
 
 
 def _normalized(field: str) -> str:
@@ -70,9 +72,8 @@ SELECT {VARIANTS}, {COUNTS} FROM sorted a JOIN sorted b USING (contents) WHERE {
 FIO_TRANSPOSED_LETTERS = "\nUNION ALL ".join(map(_transposed, _FIELDS))
 
 FUZZY_FIO_SAME_BIRTH_DATE = f"""
-WITH dated AS (SELECT birth_date, {NAME}, count(*) AS n FROM passengers WHERE {NAMED} AND {REAL_BIRTH_DATE} GROUP BY ALL)
 SELECT birth_date, {VARIANTS}, {TOTAL_DISTANCE} AS total_distance, {COUNTS}
-FROM dated a JOIN dated b USING (birth_date) WHERE {IN_ORDER} AND total_distance <= 2"""
+FROM {_DATED_NAMES} a JOIN {_DATED_NAMES} b USING (birth_date) WHERE {IN_ORDER} AND total_distance <= 2"""
 
 FUZZY_PASSPORT_NUMBER_SAME_FIO = f"""
 WITH numbers AS (
@@ -121,3 +122,23 @@ SELECT registration_id, id AS passenger_id, matched_by, total_distance,
     count(DISTINCT id) OVER (PARTITION BY registration_id) AS candidates_count
 FROM (SELECT DISTINCT registration_id FROM registrations) LEFT JOIN matches USING (registration_id)
 QUALIFY row_number() OVER (PARTITION BY registration_id ORDER BY matched_by DESC, total_distance, id) = 1"""
+
+INITIALS_MATCHES = f"""
+WITH marked AS (
+    SELECT *, regexp_full_match(firstname, '\\pL[.]?') AS short_1, regexp_full_match(patronymic, '\\pL[.]?') AS short_2
+    FROM {_DATED_NAMES})
+SELECT a.firstname, lastname, a.patronymic, birth_date, a.n AS records_count,
+    first(b.firstname ORDER BY b.n DESC, b.firstname, b.patronymic) AS full_firstname,
+    first(b.patronymic ORDER BY b.n DESC, b.firstname, b.patronymic) AS full_patronymic, count(*) AS candidates_count
+FROM marked a JOIN marked b USING (lastname, birth_date)
+WHERE (a.short_1 OR a.short_2) AND NOT (b.short_1 OR b.short_2)
+    AND if(a.short_1, a.firstname[1] = b.firstname[1], a.firstname = b.firstname)
+    AND if(a.short_2, a.patronymic[1] = b.patronymic[1], a.patronymic = b.patronymic)
+GROUP BY ALL"""
+
+BIRTH_DATE_SLIPS = f"""
+SELECT {NAME}, a.birth_date AS birth_date_1, b.birth_date AS birth_date_2,
+    CASE WHEN levenshtein(a.birth_date::VARCHAR, b.birth_date::VARCHAR) = 1 THEN 'one_digit'
+        WHEN strftime(a.birth_date, '%Y-%d-%m') = b.birth_date::VARCHAR THEN 'day_and_month' END AS slip,
+    a.n AS records_count_1, b.n AS records_count_2
+FROM {_DATED_NAMES} a JOIN {_DATED_NAMES} b USING ({NAME}) WHERE a.birth_date < b.birth_date AND slip IS NOT NULL"""

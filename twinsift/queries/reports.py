@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinsift.operators import evidence, flags, quality, tuning
+from twinsift.operators import evidence, flags, quality, tuning, verdicts
 from twinsift.sources.tables import read_passengers, read_registry, read_table
 
 
@@ -66,3 +66,13 @@ def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faults in the keys between passengers and their documents."""
     return quality.key_faults(*read_registry(spark, data_dir))
+
+
+def gender_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full names that mix male and female forms."""
+    return quality.mixed_gender_names(read_passengers(spark, data_dir), read_table(spark, data_dir, "name_dictionary"))
+
+
+def verdict_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clerks' denials that other verdicts contradict, directly or through a chain."""
+    return verdicts.contradicted_denials(read_table(spark, data_dir, "reviewed_pairs"))

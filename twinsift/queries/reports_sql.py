@@ -14,6 +14,7 @@ from twinsift.queries.shared_sql import (
     REAL_BIRTH_DATE,
     REAL_NUMBER,
     TOTAL_DISTANCE,
+    components,
 )
 
 _BOTH_NAMES = ", ".join(f"unnest([{field}_variant_1, {field}_variant_2]) AS {field}" for field in NAME.split(", "))
@@ -169,3 +170,21 @@ UNION ALL SELECT id, 'conflicting_passenger', kinds FROM people WHERE kinds > 1
 UNION ALL SELECT id, 'repeated_document', n - kinds FROM papers SEMI JOIN people USING (id) WHERE n > kinds
 UNION ALL SELECT id, 'no_passport', coalesce(papers.n, 0) FROM people LEFT JOIN papers USING (id) WHERE coalesce(passports, 0) = 0
 UNION ALL SELECT id, 'several_passports', passports FROM papers SEMI JOIN people USING (id) WHERE passports > 1"""
+
+GENDER_MISMATCHES = f"""
+SELECT {NAME}, f.gender AS firstname_gender, l.gender AS lastname_gender, p.gender AS patronymic_gender,
+    n AS records_count
+FROM {NAMES}
+LEFT JOIN name_dictionary f ON f.name_kind = 'firstname' AND f.spelling = firstname
+LEFT JOIN name_dictionary l ON l.name_kind = 'lastname' AND l.spelling = lastname
+LEFT JOIN name_dictionary p ON p.name_kind = 'patronymic' AND p.spelling = patronymic
+WHERE 'male' IN (f.gender, l.gender, p.gender) AND 'female' IN (f.gender, l.gender, p.gender)"""
+
+VERDICT_CONFLICTS = f"""
+WITH confirmed AS (
+    SELECT unnest([id_1, id_2]) AS id, unnest([id_2, id_1]) AS other FROM reviewed_pairs WHERE same_person),
+joined AS (SELECT *, count(*) OVER (PARTITION BY cluster_id) AS size FROM {components("confirmed", "confirmed")})
+SELECT review_id, least(a.id, b.id) AS id_1, greatest(a.id, b.id) AS id_2, a.cluster_id AS group_id,
+    a.size AS group_size, EXISTS (FROM confirmed c WHERE c.id = a.id AND c.other = b.id) AS also_confirmed
+FROM reviewed_pairs r JOIN joined a ON a.id = r.id_1 JOIN joined b ON b.id = r.id_2
+WHERE NOT same_person AND a.id <> b.id AND a.cluster_id = b.cluster_id"""

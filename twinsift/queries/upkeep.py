@@ -20,16 +20,20 @@ def refresh_duplicate_counts(spark: SparkSession, data_dir: str, output: str | N
     """The groups of one full name that the changes create, resolve, grow or shrink."""
     passengers = _stored_passengers(spark, data_dir, output)
     passengers.refresh_name_counts()
+    version = passengers.name_counts.version()
     passengers.apply(read_table(spark, data_dir, "passenger_changes"))
-    return passengers.refresh_name_counts()
+    passengers.refresh_name_counts()
+    return passengers.groups_changed_since(version)
 
 
 def update_person_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The ids whose stored cluster the changes alter."""
     passengers, documents = _stored_passengers(spark, data_dir, output), read_table(spark, data_dir, "passenger_documents")
     passengers.refresh_clusters(documents)
+    version = passengers.clusters.version()
     passengers.apply(read_table(spark, data_dir, "passenger_changes"))
-    return passengers.refresh_clusters(documents)
+    passengers.refresh_clusters(documents)
+    return passengers.ids_moved_since(version)
 
 
 def new_fuzzy_pairs_after_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -39,3 +40,14 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
     }
     return build_session(f"local[{cores}]", {**sizing, **(settings or {})})
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep the session busy. A cluster may grow, so there it is at least the shuffle partitions."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))

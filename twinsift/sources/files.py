@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,12 +15,14 @@ class Location:
     """A path on a Hadoop file system. ``location / "name"`` is a path below it."""
 
     def __init__(self, spark: SparkSession, path: object):
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self}/{name}")
+        child = copy.copy(self)
+        child._path = self._new_path(self._path, name)
+        return child
 
     def __str__(self) -> str:
         return self._path.toString()
@@ -36,20 +40,14 @@ class Location:
             raise OSError(f"cannot move {self} to {target}")
 
     def read_json(self) -> Any:
-        stream = self._files.open(self._path)
-        try:
+        with closing(self._files.open(self._path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def write_json(self, content: Any) -> None:
         """Create the file in one step, so that a reader sees all of it or nothing."""
-        draft = Location(self._spark, f"{self._path.getParent().toString()}/_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft._path, False)
-        try:
+        draft = self / f"../_draft-{uuid.uuid4().hex}"
+        with closing(self._files.create(draft._path, False)) as stream:
             stream.write(bytearray(json.dumps(content).encode()))
-        finally:
-            stream.close()
         draft.move_to(self)
 
 
@@ -57,17 +55,17 @@ class Journal:
     """A folder of JSON entries numbered from 1 without gaps. Entries are never changed."""
 
     def __init__(self, folder: Location):
-        self._folder = folder
+        self._folder, self._seen = folder, 0
 
     def last_number(self) -> int:
-        """The number of the newest entry, 0 if there is none; found without listing the folder."""
-        found, missing = 0, 1
-        while self._entry(missing).exists():
-            found, missing = missing, 2 * missing
-        while missing - found > 1:
-            middle = (found + missing) // 2
-            found, missing = (middle, missing) if self._entry(middle).exists() else (found, middle)
-        return found
+        """The number of the newest entry, 0 if there is none. It is searched for, as the folder may be huge."""
+        stride = 1
+        while stride:
+            if self._entry(self._seen + stride).exists():
+                self._seen, stride = self._seen + stride, 2 * stride
+            else:
+                stride //= 2
+        return self._seen
 
     def read(self, number: int) -> Any:
         return self._entry(number).read_json()
@@ -75,6 +73,7 @@ class Journal:
     def write(self, number: int, content: Any) -> None:
         """Add an entry. Fails if another writer has taken the number."""
         self._entry(number).write_json(content)
+        self._seen = number
 
     def _entry(self, number: int) -> Location:
         return self._folder / f"{number:010d}.json"

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from twinsift.plans.skew import skew_join, union_all
 from twinsift.sources.files import Journal, Location
 from twinsift.sources.schemas import BIGINT, BOOLEAN, schema_of
 
@@ -89,10 +90,11 @@ class StoredTable:
         if not old.patches and not new.patches and list(new.parts[: len(old.parts)]) == list(old.parts):
             before, after = self._scan([], self.schema), self._scan(new.parts[len(old.parts) :], self.schema)
         elif list(old.parts) == list(new.parts):
-            keys = self._scan_patches([patch for patch in new.patches if patch not in old.patches]).select(self.key)
-            before, after = self._rows(old, keys), self._rows(new, keys)
+            added = [patch for patch in new.patches if patch not in old.patches]
+            before = self._rows(old, only=self._scan_patches(added).select(self.key))
+            after = self._rows(_Version(patches=added))
         else:
-            before, after = self._rows(old, None), self._rows(new, None)
+            before, after = self._rows(old), self._rows(new)
         return Changes(before, after, version, Step(_SOURCE, new.number))
 
     def changes_unseen_by(self, follower: StoredTable) -> Changes:
@@ -124,13 +126,13 @@ class StoredTable:
         current = self._for_writing()
         if current.patches:
             raise ValueError(f"{self.path} holds merged rows; merge into it, or compact it before appending")
-        self._commit(replace(current, parts=[*current.parts, self._write(rows.select(self._columns()))]), step)
+        self._commit(replace(current, parts=[*current.parts, self._write(self._conformed(rows))]), step)
 
     def overwrite(self, rows: DataFrame, step: Step | None = None) -> None:
         """Put these rows in place of all stored ones. They may be derived from the table itself."""
         if not self.has_taken(step):
             current = self._for_writing()
-            self._commit(replace(current, parts=[self._write(rows.select(self._columns()))], patches=[]), step)
+            self._commit(replace(current, parts=[self._write(self._conformed(rows))], patches=[]), step)
 
     def merge(self, rows: DataFrame, step: Step | None = None, remove: Column | None = None) -> None:
         """Let each row replace all stored rows of its key, or take them out where ``remove`` holds.
@@ -147,8 +149,7 @@ class StoredTable:
         if not current.parts:
             self.overwrite(rows.where(~removed), step)
             return
-        written_in = F.lit(current.number + 1).cast("bigint")
-        patch = rows.select(*self._columns(), removed.alias("_removed"), written_in.alias("_version"))
+        patch = self._conformed(rows.withColumn("_removed", removed), "_removed", f"{current.number + 1}L AS _version")
         kept = current.patches
         if len(kept) >= MAX_PATCHES:
             patch, kept = self._newest(patch.unionByName(self._scan_patches(kept))), []
@@ -158,17 +159,17 @@ class StoredTable:
         """Rewrite the table as one folder, which makes reads cheaper after many small writes."""
         self.overwrite(self.read())
 
-    def _rows(self, version: _Version, only: DataFrame | None) -> DataFrame:
+    def _rows(self, version: _Version, only: DataFrame | None = None) -> DataFrame:
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if only is None else rows.join(only, only.columns, "left_semi")
+            return rows if only is None else skew_join(rows, only, only.columns, "left_semi")
 
-        rows = wanted(self._scan(version.parts, self.schema))
-        if version.patches:
-            patches = wanted(self._scan_patches(version.patches))
-            newest = self._newest(patches) if len(version.patches) > 1 else patches
-            merged = newest.where(~F.col("_removed")).drop("_removed", "_version")
-            rows = rows.join(patches, self.key, "left_anti").unionByName(merged)
-        return rows.select(self.schema.names)
+        if not version.patches:
+            return wanted(self._scan(version.parts, self.schema)).selectExpr(self.schema.names)
+        patches = wanted(self._scan_patches(version.patches))
+        rows = (self._newest(patches) if len(version.patches) > 1 else patches).where("NOT _removed")
+        if version.parts:
+            rows = union_all([wanted(self._scan(version.parts, self.schema)).join(patches, self.key, "left_anti"), rows])
+        return rows.selectExpr(self.schema.names)
 
     def _newest(self, patches: DataFrame) -> DataFrame:
         values = F.struct(*(column for column in patches.columns if column not in self.key))
@@ -186,8 +187,9 @@ class StoredTable:
     def _paths(self, folders: Sequence[str]) -> list[str]:
         return [f"{self.path}/data/{folder}" for folder in folders]
 
-    def _columns(self) -> list[Column]:
-        return [F.col(column.name).cast(column.dataType).alias(column.name) for column in self.schema]
+    def _conformed(self, rows: DataFrame, *more: str) -> DataFrame:
+        columns = (f"CAST(`{it.name}` AS {it.dataType.simpleString()}) AS `{it.name}`" for it in self.schema)
+        return rows.selectExpr(*columns, *more)
 
     def _write(self, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex

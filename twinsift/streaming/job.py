@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from twinsift.plans.lineage import spool, temporary_spools
+from twinsift.session import task_count
 from twinsift.sources.stored_table import Step, StoredTable
 
 # Used where the session has no setting of its own. State that no watermark bounds belongs on disk.
@@ -47,7 +48,8 @@ class StreamJob(ABC):
 
     def start(self, *feeds: DataFrame, **trigger: object) -> list[StreamingQuery]:
         """Start or resume the job. Keyword arguments are those of ``DataStreamWriter.trigger``."""
-        with _defaults(self.spark, STREAM_SETTINGS):
+        state_partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
+        with _defaults(self.spark, STREAM_SETTINGS | state_partitions):
             return [self._start_flow(flow, trigger) for flow in self.flows(*feeds)]
 
     def catch_up(self, *feeds: DataFrame) -> None:
