@@ -41,7 +41,9 @@ def messy_tables(seed: int = 7, people: int = 130) -> dict[str, list[tuple]]:
     passengers += [(draw.choice(ids), *_record(draw, draw.choice(persons))) for _ in range(people // 3)]
     documents = [(id_, *_document(draw, person)) for id_, person in owners.items() for _ in range(draw.randint(0, 4))]
     documents += [(draw.choice([None, 1, 10**12]), *_document(draw, draw.choice(persons))) for _ in range(people // 2)]
-    arrivals = sorted(_START + draw.randrange(8) * _DAY + draw.randrange(-6, 6) * 20 * _MINUTE for _ in range(5 * people))
+    arrivals = sorted(
+        _START + draw.randrange(8) * _DAY + draw.randrange(-6, 6) * 20 * _MINUTE for _ in range(5 * people)
+    )
 
     return {
         "passengers": _with_copies(draw, passengers),
@@ -49,7 +51,9 @@ def messy_tables(seed: int = 7, people: int = 130) -> dict[str, list[tuple]]:
         "passenger_lines": _lines(draw, ["id", *NAME_FIELDS, "birthDate", "phoneNumber"], passengers, arrivals),
         "document_lines": _lines(draw, ["passengerId", "docType", "docNumber"], documents, arrivals),
         "registrations": _with_copies(draw, _registrations(draw, persons[: people // 6], arrivals)),
-        "passenger_changes": _with_copies(draw, _changes(draw, persons, [*draw.sample(ids, people // 2), 1, 10**12, 10**13])),
+        "passenger_changes": _with_copies(
+            draw, _changes(draw, persons, [*draw.sample(ids, people // 2), 1, 10**12, 10**13])
+        ),
         "reviewed_pairs": _reviews(draw, owners),
         "name_dictionary": [
             (spelling, kind, "female" if spelling.endswith("а") else draw.choice(["male", "male", "unisex"]))
@@ -95,7 +99,9 @@ def _record(draw: random.Random, person: tuple) -> tuple:
         case 7:
             draw.shuffle(name)
         case 8:
-            name[field] = draw.choice([text.upper(), f"\xa0{text}\t ", unicodedata.normalize("NFD", text), text.replace("о", "o")])
+            name[field] = draw.choice(
+                [text.upper(), f"\xa0{text}\t ", unicodedata.normalize("NFD", text), text.replace("о", "o")]
+            )
         case 9:
             name = ["".join(LETTER_MAP.get(letter, letter) for letter in value).title() for value in name]
         case 10:
@@ -125,15 +131,26 @@ def _with_copies(draw: random.Random, rows: list[tuple]) -> list[tuple]:
 def _lines(draw: random.Random, keys: list[str], rows: list[tuple], arrivals: list[datetime.datetime]) -> list[tuple]:
     lines = []
     for number, row in enumerate(_with_copies(draw, rows)):
-        content = {key: draw.choice([*[value] * 60, 1.5, "x", [value], 2**63]) for key, value in zip(keys, row, strict=True)}
+        content = {
+            key: draw.choice([*[value] * 60, 1.5, "x", [value], 2**63]) for key, value in zip(keys, row, strict=True)
+        }
         line = json.dumps(content, default=str, ensure_ascii=draw.random() < 0.5)
         # Some lines are corrupted on purpose.
-        lines.append((number, draw.choice(arrivals), draw.choice([*[line] * 60, None, "", line[:-3], line * 2, f"[{line}]"])))
+        lines.append(
+            (number, draw.choice(arrivals), draw.choice([*[line] * 60, None, "", line[:-3], line * 2, f"[{line}]"]))
+        )
     return lines
 
 
 def _registrations(draw: random.Random, persons: list[tuple], arrivals: list[datetime.datetime]) -> list[tuple]:
-    delays = [*(minutes * _MINUTE for minutes in (0, 0, 0, 20, 20, 60, 60, 200)), _TICK, _DAY, -_DAY, _DAY + _TICK, -90 * _DAY]
+    delays = [
+        *(minutes * _MINUTE for minutes in (0, 0, 0, 20, 20, 60, 60, 200)),
+        _TICK,
+        _DAY,
+        -_DAY,
+        _DAY + _TICK,
+        -90 * _DAY,
+    ]
     rows = []
     for number, received in zip(draw.sample(range(-50, 10**6), len(arrivals)), arrivals, strict=True):
         person, registered = draw.choice(persons), None if draw.random() < 0.03 else received - draw.choice(delays)

@@ -39,7 +39,12 @@ def test_a_pair_is_reported_once_with_the_smaller_name_first(spark):
 
 
 def test_first_names_pair_only_within_a_family(spark):
-    rows = [(1, "Глеб", "Орлов", "Ильич"), (2, "Глеп", "Орлов", "Ильич"), (3, "Глеб", "Орлова", "Ильич"), (4, "Хлеб", "Орлова", "Ильич")]
+    rows = [
+        (1, "Глеб", "Орлов", "Ильич"),
+        (2, "Глеп", "Орлов", "Ильич"),
+        (3, "Глеб", "Орлова", "Ильич"),
+        (4, "Хлеб", "Орлова", "Ильич"),
+    ]
     assert matches(table(spark, "passengers", rows), 1) == [("Глеб", "Глеп", 1, 2), ("Глеб", "Хлеб", 1, 2)]
 
 
@@ -73,7 +78,8 @@ def test_a_bad_distance_limit_is_refused(spark, limit):
 def test_one_passenger_showing_a_passport_twice_repeats_a_name_but_is_not_two_passengers(spark):
     passengers, documents = family(spark, "Глеб"), one_passport(spark, 1, 1)
     assert tuples(exact.passport_duplicates(passengers, documents)) == []
-    assert [row[-3:] for row in tuples(fuzzy.repeated_and_fuzzy_names_on_passport(passengers, documents))] == [(2, 2, 2)]
+    repeated = fuzzy.repeated_and_fuzzy_names_on_passport(passengers, documents)
+    assert [row[-3:] for row in tuples(repeated)] == [(2, 2, 2)]
 
 
 def test_a_typo_in_each_of_two_fields_passes_the_rule_per_field_only(spark):
@@ -87,7 +93,9 @@ def test_a_typo_in_each_of_two_fields_passes_the_rule_per_field_only(spark):
 def test_other_document_types_count_only_in_the_check_of_all_documents(spark):
     passengers, cards = family(spark, "Глеб", "Глеб"), one_passport(spark, 1, 2, doc_type="id_card")
     assert tuples(exact.passport_duplicates(passengers, cards)) == []
-    assert tuples(exact.document_duplicates(passengers, cards)) == [("Глеб", "Орлов", "Ильич", "id_card", "00042", 2, 2)]
+    assert tuples(exact.document_duplicates(passengers, cards)) == [
+        ("Глеб", "Орлов", "Ильич", "id_card", "00042", 2, 2)
+    ]
 
 
 _FIRST_VARIANT = "lastname_variant_1 firstname_variant_1 patronymic_variant_1"
@@ -97,15 +105,33 @@ _FIRST_VARIANT = "lastname_variant_1 firstname_variant_1 patronymic_variant_1"
     ("query", "descending", "ascending"),
     [
         (checks.exact_fio_duplicates, "duplicates_count", "firstname lastname patronymic"),
-        (checks.exact_fio_passport_duplicates, "duplicate_passengers_count", "firstname lastname patronymic passport_number"),
+        (
+            checks.exact_fio_passport_duplicates,
+            "duplicate_passengers_count",
+            "firstname lastname patronymic passport_number",
+        ),
         (checks.exact_first_last_passport_duplicates, "duplicate_passengers_count", "firstname lastname doc_number"),
-        (checks.fuzzy_firstname_within_2, "total_possible_duplicates", "lastname patronymic firstname_variant_1 firstname_variant_2"),
+        (
+            checks.fuzzy_firstname_within_2,
+            "total_possible_duplicates",
+            "lastname patronymic firstname_variant_1 firstname_variant_2",
+        ),
         (checks.fio_one_edit_each, "total_possible_duplicates", f"total_distance {_FIRST_VARIANT}"),
-        (checks.fuzzy_firstname_same_passport, "total_possible_duplicates", "doc_number firstname_variant_1 firstname_variant_2"),
+        (
+            checks.fuzzy_firstname_same_passport,
+            "total_possible_duplicates",
+            "doc_number firstname_variant_1 firstname_variant_2",
+        ),
         (checks.exact_and_fuzzy_fio_same_passport, "total_possible_duplicates", f"doc_number {_FIRST_VARIANT}"),
-        (checks.fio_one_edit_each_same_passport, "total_possible_duplicates", f"total_distance doc_number {_FIRST_VARIANT}"),
+        (
+            checks.fio_one_edit_each_same_passport,
+            "total_possible_duplicates",
+            f"total_distance doc_number {_FIRST_VARIANT}",
+        ),
     ],
 )
 def test_reports_come_sorted(spark, messy_dir, query, descending, ascending):
-    keys = [(-row[descending], *(row[column] for column in ascending.split())) for row in query(spark, messy_dir).collect()]
+    keys = [
+        (-row[descending], *(row[column] for column in ascending.split())) for row in query(spark, messy_dir).collect()
+    ]
     assert len(keys) > 1 and keys == sorted(keys)

@@ -21,7 +21,8 @@ def exported(folder) -> list[dict]:
 
 def test_generate_then_check(spark, messy_dir, tmp_path, capsys):
     tables, results = tmp_path / "tables", tmp_path / "results"
-    assert run("generate", "--dictionary", f"{messy_dir}/name_dictionary.parquet", "--rows", "1_000", "--drop", "--output", tables) == 0
+    dictionary = f"{messy_dir}/name_dictionary.parquet"
+    assert run("generate", "--dictionary", dictionary, "--rows", "1_000", "--drop", "--output", tables) == 0
     inputs = ["--passengers", tables / "passengers", "--documents", tables / "passenger_documents"]
     assert run("check", *inputs, "--cases", "8,1", "--output", results) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == ["case", "1", "8"]
@@ -37,11 +38,14 @@ def test_a_repeated_load_in_batches_adds_nothing(spark, messy_dir, tmp_path):
 
 def test_ingest_then_check_first_names(spark, tmp_path):
     # Made-up people, and one line that is broken on purpose.
-    people = [{"id": id_, "firstname": name, "lastname": "Ли", "patronymic": ""} for id_, name in enumerate(["Ян", "Яна"])]
+    people = [
+        {"id": id_, "firstname": name, "lastname": "Ли", "patronymic": ""} for id_, name in enumerate(["Ян", "Яна"])
+    ]
     (tmp_path / "lines.jsonl").write_text("\n".join([*map(json.dumps, people), "{"]))
-    assert run("ingest", "passengers", "--lines", tmp_path / "lines.jsonl", "--table", tmp_path / "people") == 0
-    assert run("firstnames", "--passengers", tmp_path / "people", "--max-distance", 1, "--output", tmp_path / "pairs") == 0
-    assert [list(row.values()) for row in exported(tmp_path / "pairs")] == [["Ли", "", "Ян", "Яна", 1, 2]]
+    stored, pairs = tmp_path / "people", tmp_path / "pairs"
+    assert run("ingest", "passengers", "--lines", tmp_path / "lines.jsonl", "--table", stored) == 0
+    assert run("firstnames", "--passengers", stored, "--max-distance", 1, "--output", pairs) == 0
+    assert [list(row.values()) for row in exported(pairs)] == [["Ли", "", "Ян", "Яна", 1, 2]]
 
 
 def test_mistakes_end_in_a_message(spark, messy_dir, tmp_path, capsys):

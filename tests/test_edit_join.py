@@ -22,8 +22,19 @@ def small_blocks_count_as_crowded(monkeypatch):
 def texts(seed: int, max_distance: int) -> list[tuple[int, str]]:
     """Made-up texts in two crowded blocks and some small ones: empty, short, repetitive, borderline and long."""
     draw, border = random.Random(seed), signatures.longest_for_deletions(max_distance)
-    stems = ["", "аб", "аааааа", "абвабвгд", *("".join(random.Random(n).choices("абв", k=n)) for n in (border, border + 9))]
-    return sorted({(draw.choice([0, 0, 1, draw.randint(2, 5)]), mistype(draw, stem, draw.randint(0, max_distance))) for stem in stems * 14})
+    stems = [
+        "",
+        "аб",
+        "аааааа",
+        "абвабвгд",
+        *("".join(random.Random(n).choices("абв", k=n)) for n in (border, border + 9)),
+    ]
+    return sorted(
+        {
+            (draw.choice([0, 0, 1, draw.randint(2, 5)]), mistype(draw, stem, draw.randint(0, max_distance)))
+            for stem in stems * 14
+        }
+    )
 
 
 def close(first: str, second: str, limit: int) -> bool:
@@ -34,7 +45,11 @@ def close(first: str, second: str, limit: int) -> bool:
 def test_pairs_in_one_field(spark, max_distance):
     rows = texts(1, max_distance)
     found = near_pairs(literal_rows(spark, rows, "block int, text string"), ["block"], ["text"], max_distance)
-    expected = [(x, a, b, levenshtein(a, b)) for (x, a), (y, b) in product(rows, rows) if x == y and a < b and close(a, b, max_distance)]
+    expected = [
+        (x, a, b, levenshtein(a, b))
+        for (x, a), (y, b) in product(rows, rows)
+        if x == y and a < b and close(a, b, max_distance)
+    ]
     assert sorted(tuples(found.select("block", "text_1", "text_2", "text_distance"))) == expected
 
 
@@ -43,13 +58,20 @@ def test_two_tables_in_one_field(spark, max_distance):
     left, right = texts(2, max(max_distance, 2)), texts(3, max(max_distance, 2))
     frames = (literal_rows(spark, rows, "block int, text string") for rows in (left, right))
     found = near_join(*frames, ["block"], ["text"], max_distance).select("block", "text_1", "text_2")
-    assert sorted(tuples(found)) == [(x, a, b) for (x, a), (y, b) in product(left, right) if x == y and close(a, b, max_distance)]
+    assert sorted(tuples(found)) == [
+        (x, a, b) for (x, a), (y, b) in product(left, right) if x == y and close(a, b, max_distance)
+    ]
 
 
 def names(seed: int) -> list[tuple]:
     draw = random.Random(seed)
     stems = [("ан", "ли", ""), ("анна", "лиан", "ич"), ("а" * 300, "ли", "ич")]
-    return sorted({(draw.choice([0, 0, draw.randint(1, 9)]), *(mistype(draw, part, draw.randint(0, 1), "ан") for part in stem)) for stem in stems[:2] * 60 + stems * 6})
+    return sorted(
+        {
+            (draw.choice([0, 0, draw.randint(1, 9)]), *(mistype(draw, part, draw.randint(0, 1), "ан") for part in stem))
+            for stem in stems[:2] * 60 + stems * 6
+        }
+    )
 
 
 @pytest.mark.parametrize("one_table", [True, False])
@@ -60,7 +82,9 @@ def test_pairs_in_three_fields(spark, one_table):
     expected = [
         (*a, *b[1:])
         for a, b in product(left, right)
-        if a[0] == b[0] and (a < b or not one_table) and all(close(*sides, 1) for sides in zip(a[1:], b[1:], strict=True))
+        if a[0] == b[0]
+        and (a < b or not one_table)
+        and all(close(*sides, 1) for sides in zip(a[1:], b[1:], strict=True))
     ]
     assert sorted(tuples(found.select("block", "x_1", "y_1", "z_1", "x_2", "y_2", "z_2"))) == expected
 
@@ -78,7 +102,9 @@ def test_new_rows_add_exactly_the_missing_pairs(spark):
     frames = (literal_rows(spark, part, "block int, text string") for part in (new, set(rows) - new))
     found = pairs_with_new(*frames, ["block"], "text").select("block", "text_1", "text_2", "is_new_1", "is_new_2")
     expected = [
-        (*a, b[1], a in new, b in new) for a, b in product(rows, rows) if a[0] == b[0] and a < b and new & {a, b} and close(a[1], b[1], 1)
+        (*a, b[1], a in new, b in new)
+        for a, b in product(rows, rows)
+        if a[0] == b[0] and a < b and new & {a, b} and close(a[1], b[1], 1)
     ]
     assert sorted(tuples(found)) == expected
 

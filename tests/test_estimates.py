@@ -34,13 +34,19 @@ def test_distinct_keys_are_within_three_percent(spark):
     for case, rows, estimate, surplus in found:
         filled = " AND ".join(f"{column} IS NOT NULL" for column in keys[case].split(", "))
         source = "passengers" if case == 1 else PASSPORT_ROWS
-        ((true_rows, true_keys),) = rows_of(folder, f"SELECT count(*), count(DISTINCT ({keys[case]})) FROM {source} WHERE {filled}")
-        assert rows == true_rows == estimate + surplus and surplus >= 0 and abs(estimate - true_keys) <= 0.03 * true_keys
+        ((true_rows, true_keys),) = rows_of(
+            folder, f"SELECT count(*), count(DISTINCT ({keys[case]})) FROM {source} WHERE {filled}"
+        )
+        assert rows == true_rows == estimate + surplus
+        assert surplus >= 0
+        assert abs(estimate - true_keys) <= 0.03 * true_keys
 
 
 def test_checks_without_rows_are_estimated_at_zero(spark, empty_dir):
-    assert sorted(tuples(estimates.approx_duplicate_volume(spark, empty_dir))) == [(case, 0, 0, 0) for case in (1, 2, 8, 9)]
-    assert sorted(tuples(estimates.approx_fuzzy_pair_counts(spark, empty_dir))) == [(case, 0, 0) for case in range(3, 8)]
+    volumes = estimates.approx_duplicate_volume(spark, empty_dir)
+    assert sorted(tuples(volumes)) == [(case, 0, 0, 0) for case in (1, 2, 8, 9)]
+    pair_counts = estimates.approx_fuzzy_pair_counts(spark, empty_dir)
+    assert sorted(tuples(pair_counts)) == [(case, 0, 0) for case in range(3, 8)]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
@@ -86,8 +92,13 @@ def test_pair_counts_are_within_a_fifth(spark, monkeypatch, first_probes):
 def test_nearly_all_similar_names_are_found_and_no_others(spark, messy_dir, monkeypatch, direct_bucket_size):
     monkeypatch.setattr(set_join, "DIRECT_BUCKET_SIZE", direct_bucket_size)
     passengers = read_passengers(spark, messy_dir).union(read_passengers(spark, data_dir("sf0.001")))
-    names = sorted({row[1:4] for row in tuples(passengers) if None not in row[1:4]}, key=lambda name: (name[1], name[0], name[2]))
-    runs = {name: {text[at : at + 3] for text in (f" {field.lower()} " for field in name) for at in range(len(text) - 2)} for name in names}
+    names = sorted(
+        {row[1:4] for row in tuples(passengers) if None not in row[1:4]}, key=lambda name: (name[1], name[0], name[2])
+    )
+    runs = {
+        name: {text[at : at + 3] for text in (f" {field.lower()} " for field in name) for at in range(len(text) - 2)}
+        for name in names
+    }
     scored = ((*a, *b, len(runs[a] & runs[b]) / len(runs[a] | runs[b])) for a, b in combinations(names, 2))
     expected = Counter(pair for pair in scored if pair[-1] >= 0.8)
     found = Counter(tuples(operators.similar_names(passengers)))
@@ -105,4 +116,6 @@ def test_the_sample_for_clerks_is_drawn_from_each_stratum(spark, folder):
 
 def test_the_sample_depends_on_the_seed_and_not_on_the_split(spark, messy_dir):
     passengers = read_passengers(spark, messy_dir)
-    assert bag(sample_for_clerks(passengers.repartition(5), 9)) == bag(sample_for_clerks(passengers, 9)) != bag(sample_for_clerks(passengers, 9, seed=1))
+    sample = bag(sample_for_clerks(passengers, 9))
+    assert sample == bag(sample_for_clerks(passengers.repartition(5), 9))
+    assert sample != bag(sample_for_clerks(passengers, 9, seed=1))

@@ -25,7 +25,9 @@ def written(folder: str) -> list[dict]:
     return [json.loads(line) for file in sorted(Path(folder).glob("part-*")) for line in file.read_bytes().splitlines()]
 
 
-@pytest.mark.parametrize(("selection", "cases"), [("13, 2,6,10,99,2", [2, 10, 13]), ("7,x,", []), (None, sorted(CHECKS))])
+@pytest.mark.parametrize(
+    ("selection", "cases"), [("13, 2,6,10,99,2", [2, 10, 13]), ("7,x,", []), (None, sorted(CHECKS))]
+)
 def test_case_selection(selection, cases):
     assert selected_cases(selection) == cases
 
@@ -39,11 +41,16 @@ def test_a_stopped_suite_keeps_complete_cases_and_rewrites_half_written_ones(spa
     Path(result_folder(tmp_path, 2), "part-00000.json").write_text('{"firstname": "cut o')
 
     outcomes = list(run_checks(*registry, tmp_path))
-    assert [(it.case_no, it.completed_in_run) for it in outcomes] == [(case, 1 if case == 1 else 2) for case in sorted(CHECKS)]
+    assert [(it.case_no, it.completed_in_run) for it in outcomes] == [
+        (case, 1 if case == 1 else 2) for case in sorted(CHECKS)
+    ]
     assert sorted(Path(result_folder(tmp_path, 1)).iterdir()) == first_files
     for case, check in CHECKS.items():
-        rows, expected = written(result_folder(tmp_path, case)), run_sql(messy_dir, getattr(checks_sql, check.name.upper()))
-        assert Counter(tuple(row.items()) for row in rows) == Counter(tuple(row.items()) for row in expected.to_pylist())
+        rows = written(result_folder(tmp_path, case))
+        expected = run_sql(messy_dir, getattr(checks_sql, check.name.upper()))
+        assert Counter(tuple(row.items()) for row in rows) == Counter(
+            tuple(row.items()) for row in expected.to_pylist()
+        )
         assert [row[check.counted] for row in rows] == sorted((row[check.counted] for row in rows), reverse=True)
 
 
@@ -51,7 +58,9 @@ def test_kept_and_removed_rows_add_up_to_the_input(spark, messy_dir):
     passengers = read_passengers(spark, messy_dir)
     kept, removed = merging.without_exact_duplicates(passengers)
     assert bag(kept.drop("removed_count")) + bag(removed.drop("kept_id")) == bag(passengers)
-    assert bag(removed.groupBy("kept_id").count()) == bag(kept.where("removed_count > 0").groupBy("id").sum("removed_count"))
+    assert bag(removed.groupBy("kept_id").count()) == bag(
+        kept.where("removed_count > 0").groupBy("id").sum("removed_count")
+    )
     assert merging.without_exact_duplicates(kept).set_aside.isEmpty()
 
 
@@ -63,7 +72,8 @@ def test_merged_and_set_aside_documents_add_up_to_the_input(spark, messy_dir):
 
 
 def test_derived_tables_follow_changes_that_come_in_parts_and_again(spark, messy_dir, tmp_path):
-    (passengers, documents), changes = read_registry(spark, messy_dir), read_table(spark, messy_dir, "passenger_changes")
+    passengers, documents = read_registry(spark, messy_dir)
+    changes = read_table(spark, messy_dir, "passenger_changes")
     store = PassengerStore(spark, tmp_path)
     store.start_from(passengers)
     store.refresh_name_counts()
@@ -90,5 +100,8 @@ def test_stored_name_pairs_are_complete_and_a_repeated_batch_adds_nothing(spark,
     store.add(read_passengers(spark, messy_dir))
     store.add(registrations)
     assert store.add(registrations).isEmpty()
-    old, new = (run_sql(messy_dir, sql).select(variant_names()) for sql in (checks_sql.FIO_ONE_EDIT_TOTAL, upkeep_sql.NEW_FUZZY_PAIRS_AFTER_LOAD))
+    old, new = (
+        run_sql(messy_dir, sql).select(variant_names())
+        for sql in (checks_sql.FIO_ONE_EDIT_TOTAL, upkeep_sql.NEW_FUZZY_PAIRS_AFTER_LOAD)
+    )
     assert bag(store.pairs.read().select(variant_names())) == bag(old) + bag(new)

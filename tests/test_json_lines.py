@@ -41,11 +41,15 @@ REASONS = {
     "{}": "id",
     passenger().replace('"id"', '"Id"'): "id",
     **dict.fromkeys((passenger(id_=value) for value in ("1.0", "1e3", '"1"', "null", "true", str(2**63))), "id"),
-    **dict.fromkeys((passenger(firstname=value) for value in ("1", "null", "false", '["a"]', '{"v":"a"}')), "firstname"),
+    **dict.fromkeys(
+        (passenger(firstname=value) for value in ("1", "null", "false", '["a"]', '{"v":"a"}')), "firstname"
+    ),
     **dict.fromkeys(
         (
             passenger(more=f',"birthDate":{value},"phoneNumber":5')
-            for value in ('"2023-02-29"', '"2023-2-1"', '"0000-01-01"', '"2023-02-01\\n"', '"01.02.2023"', '""', "20230201")
+            for value in (
+                '"2023-02-29"', '"2023-2-1"', '"0000-01-01"', '"2023-02-01\\n"', '"01.02.2023"', '""', "20230201"
+            )
         ),
         "birthDate",
     ),

@@ -29,7 +29,8 @@ def sample(spark):
     """The sample tables' folder, passenger ids, and the reviews of those ids."""
     folder = data_dir("sf0.01")
     ids = {row.id for row in read_passengers(spark, folder).select("id").collect()}
-    return folder, ids, [row for row in read_table(spark, folder, "reviewed_pairs").collect() if {row.id_1, row.id_2} <= ids]
+    reviews = read_table(spark, folder, "reviewed_pairs").collect()
+    return folder, ids, [row for row in reviews if {row.id_1, row.id_2} <= ids]
 
 
 def is_held_out(review) -> bool:
@@ -39,14 +40,27 @@ def is_held_out(review) -> bool:
 def test_the_classifier_is_accurate_and_blind_to_held_out_verdicts_and_to_the_order_of_ids(spark, sample):
     folder, _, reviews = sample
     scores = {row.review_id: row for row in learned.learned_pair_classifier(spark, folder).collect()}
-    assert {id_: row.held_out for id_, row in scores.items()} == {review.review_id: is_held_out(review) for review in reviews}
-    assert all(0 <= row.match_probability <= 1 and row.predicted_same == (row.match_probability >= 0.5) for row in scores.values())
-    right = [scores[it.review_id].predicted_same == it.same_person for it in reviews if is_held_out(it) and it.same_person is not None]
+    assert {id_: row.held_out for id_, row in scores.items()} == {
+        review.review_id: is_held_out(review) for review in reviews
+    }
+    assert all(
+        0 <= row.match_probability <= 1 and row.predicted_same == (row.match_probability >= 0.5)
+        for row in scores.values()
+    )
+    right = [
+        scores[it.review_id].predicted_same == it.same_person
+        for it in reviews
+        if is_held_out(it) and it.same_person is not None
+    ]
     assert len(right) >= 200 and sum(right) >= 0.92 * len(right)
 
-    altered = [(it.review_id, it.id_2, it.id_1, not it.same_person if is_held_out(it) else it.same_person) for it in reviews]
+    altered = [
+        (it.review_id, it.id_2, it.id_1, not it.same_person if is_held_out(it) else it.same_person) for it in reviews
+    ]
     again = score_reviews(table(spark, "reviewed_pairs", altered), *read_registry(spark, folder)).collect()
-    assert all(row.match_probability == pytest.approx(scores[row.review_id].match_probability, abs=1e-6) for row in again)
+    assert all(
+        row.match_probability == pytest.approx(scores[row.review_id].match_probability, abs=1e-6) for row in again
+    )
 
 
 def test_resolved_persons_agree_with_held_out_verdicts(spark, sample):
@@ -84,16 +98,21 @@ def test_field_weights_equal_a_fit_over_all_pairs(spark, messy_dir, messy_rows):
         return math.prod(chance if agrees else 1 - chance for agrees, chance in zip(pattern, chances, strict=True))
 
     def rates(weights):
-        return [sum(weight for pattern, weight in weights.items() if pattern[at]) / sum(weights.values()) for at in range(4)]
+        return [
+            sum(weight for pattern, weight in weights.items() if pattern[at]) / sum(weights.values()) for at in range(4)
+        ]
 
     share, m, u = 0.1, [0.9] * 4, [0.1] * 4
     for _ in range(20):
         odds = {it: share * likelihood(it, m) / ((1 - share) * likelihood(it, u)) for it in patterns}
         matches = {it: count * odds[it] / (1 + odds[it]) for it, count in patterns.items()}
-        share, m, u = sum(matches.values()) / len(pairs), rates(matches), rates({it: patterns[it] - matches[it] for it in patterns})
+        others = {it: count - matches[it] for it, count in patterns.items()}
+        share, m, u = sum(matches.values()) / len(pairs), rates(matches), rates(others)
 
     found = tuples(learned.learned_field_weights(spark, messy_dir))
-    assert [row[:3] for row in found] == [(field, len(pairs), sum(agree(a, b, field) for a, b in pairs)) for field in COMPARED_FIELDS]
+    assert [row[:3] for row in found] == [
+        (field, len(pairs), sum(agree(a, b, field) for a, b in pairs)) for field in COMPARED_FIELDS
+    ]
     assert [row[3:] for row in found] == [pytest.approx((m[at], u[at], share)) for at in range(4)]
 
 
@@ -101,10 +120,16 @@ def test_blocking_keys_equal_a_greedy_choice_over_all_pairs(spark, messy_dir, me
     records = defaultdict(set)
     for row in messy_rows["passengers"]:
         records[row[0]].add(row)
-    pairs = {frozenset((a, b)) for _, a, b, verdict in messy_rows["reviewed_pairs"] if verdict and a != b and {a, b} <= records.keys()}
+    pairs = {
+        frozenset((a, b))
+        for _, a, b, verdict in messy_rows["reviewed_pairs"]
+        if verdict and a != b and {a, b} <= records.keys()
+    }
     covers = {
         "+".join(key): {
-            frozenset((a, b)) for a, b in pairs if any(all(agree(x, y, field) for field in key) for x in records[a] for y in records[b])
+            frozenset((a, b))
+            for a, b in pairs
+            if any(all(agree(x, y, field) for field in key) for x in records[a] for y in records[b])
         }
         for key in combinations(sorted(RECORD_FIELDS), 2)
     }
@@ -119,7 +144,9 @@ def test_blocking_keys_equal_a_greedy_choice_over_all_pairs(spark, messy_dir, me
 def test_nothing_to_learn_from(spark, empty_dir):
     assert tuples(learned.learned_field_weights(spark, empty_dir)) == []
     keys = ["birth_date+firstname", "birth_date+lastname", "birth_date+patronymic"]
-    assert tuples(learned.learned_blocking_keys(spark, empty_dir)) == [(number, key, 0, None) for number, key in enumerate(keys, 1)]
+    assert tuples(learned.learned_blocking_keys(spark, empty_dir)) == [
+        (number, key, 0, None) for number, key in enumerate(keys, 1)
+    ]
 
 
 def test_kinds_of_names_are_recognised_whatever_their_case(spark):
@@ -153,10 +180,14 @@ def test_edit_scripts_are_the_shortest_ones(spark):
 
 def test_two_familiar_slips_cost_less_than_one_unseen_edit(spark):
     # Made-up people: clerks confirm thirty pairs that differ only in е and ё.
-    confirmed = [(2 * n + side, name, "Ли" + "ф" * 3 * n, "") for n in range(1, 31) for side, name in enumerate(["Петр", "Пётр"])]
+    confirmed = [
+        (2 * n + side, name, "Ли" + "ф" * 3 * n, "") for n in range(1, 31) for side, name in enumerate(["Петр", "Пётр"])
+    ]
     unjudged = [(100 + n, name, "Орлов", "") for n, name in enumerate(["Селена", "Сёлёна", "Марина", "Карина"])]
     passengers = table(spark, "passengers", confirmed + unjudged)
-    costs = EditCosts.learn(table(spark, "reviewed_pairs", [(n, 2 * n, 2 * n + 1, True) for n in range(1, 31)]), passengers)
+    costs = EditCosts.learn(
+        table(spark, "reviewed_pairs", [(n, 2 * n, 2 * n + 1, True) for n in range(1, 31)]), passengers
+    )
     ranked = rank_name_pairs(passengers.where(F.col("id") >= 100), costs).orderBy("pair_rank")
     assert tuples(ranked.select("pair_rank", "total_distance", "edits")) == [(1, 2, "е/ё, е/ё"), (2, 1, "К/М")]
 
@@ -164,8 +195,13 @@ def test_two_familiar_slips_cost_less_than_one_unseen_edit(spark):
 def test_every_close_pair_is_ranked_once(spark, messy_dir, messy_rows):
     names = sorted({row[1:4] for row in messy_rows["passengers"] if None not in row[1:4]})
     one_field = ((a, b) for a, b in combinations(names, 2) if sum(x != y for x, y in zip(a, b, strict=True)) == 1)
-    expected = [(*a, *b) for a, b in one_field if all(x == y or (abs(len(x) - len(y)) < 3 and levenshtein(x, y) < 3) for x, y in zip(a, b, strict=True))]
+    expected = [
+        (*a, *b)
+        for a, b in one_field
+        if all(x == y or (abs(len(x) - len(y)) < 3 and levenshtein(x, y) < 3) for x, y in zip(a, b, strict=True))
+    ]
     ranked = learned.learned_edit_costs(spark, messy_dir).orderBy("pair_rank").collect()
     assert sorted(row[:6] for row in ranked) == expected
     assert [row.pair_rank for row in ranked] == list(range(1, len(ranked) + 1))
-    assert [row.learned_distance for row in ranked] == sorted(row.learned_distance for row in ranked) and ranked[0].learned_distance > 0
+    assert [row.learned_distance for row in ranked] == sorted(row.learned_distance for row in ranked)
+    assert ranked[0].learned_distance > 0

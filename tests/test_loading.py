@@ -40,7 +40,8 @@ def test_a_generated_registry_has_the_right_shape(spark, messy_dir, messy_rows):
     for field in NAME_FIELDS:
         spellings = {spelling for spelling, kind, _ in messy_rows["name_dictionary"] if kind == field}
         drawn = Counter(row[field] for row in people)
-        assert drawn.keys() == spellings and all(near_expectation(count, size, 1 / len(spellings)) for count in drawn.values())
+        assert drawn.keys() == spellings
+        assert all(near_expectation(count, size, 1 / len(spellings)) for count in drawn.values())
     papers = [paper for row in people for paper in row.documents]
     kinds = Counter(paper.doc_type for paper in papers)
     assert len(papers) == 2 * size and all(near_expectation(kinds[kind], 2 * size, 0.2) for kind in DOCUMENT_TYPES)
@@ -50,7 +51,9 @@ def test_a_generated_registry_has_the_right_shape(spark, messy_dir, messy_rows):
 
 def test_the_seed_decides_the_tables_and_the_batch_size_does_not(spark, messy_dir, tmp_path):
     def generated(**options):
-        tables = loading.generate(read_table(spark, messy_dir, "name_dictionary"), tmp_path, "1_00", mode="drop", **options)
+        tables = loading.generate(
+            read_table(spark, messy_dir, "name_dictionary"), tmp_path, "1_00", mode="drop", **options
+        )
         return [bag(stored.read()) for stored in tables.values()]
 
     assert generated(seed=1, batch_size=70) == generated(seed=1) != generated(seed=2)
@@ -74,7 +77,8 @@ def test_typos_are_single_edits_at_the_given_rate(spark, messy_dir, rate):
 
 def test_typos_do_not_depend_on_how_rows_are_split(spark, messy_dir):
     shuffled = read_passengers(spark, messy_dir).select("id", *NAME_FIELDS).repartition(7)
-    assert bag(loads.inject_name_typos(spark, messy_dir)) == bag(with_typos(shuffled, 0.05)) != bag(with_typos(shuffled, 0.05, seed=1))
+    assert bag(loads.inject_name_typos(spark, messy_dir)) == bag(with_typos(shuffled, 0.05))
+    assert bag(with_typos(shuffled, 0.05, seed=1)) != bag(with_typos(shuffled, 0.05))
 
 
 def test_a_resumed_load_stores_every_row_exactly_as_often_as_the_input(spark, messy_dir, tmp_path):
@@ -94,6 +98,8 @@ def test_samples_are_rows_of_their_table(spark, messy_dir, messy_rows):
     samples = loads.table_counts_and_samples(spark, messy_dir).collect()
     for name in loading.ID_COLUMNS:
         own = [row for row in samples if row.table_name == name]
-        assert sorted((row.sample_no, row.row_count) for row in own) == [(number, len(messy_rows[name])) for number in range(1, 6)]
+        assert sorted((row.sample_no, row.row_count) for row in own) == [
+            (number, len(messy_rows[name])) for number in range(1, 6)
+        ]
         shown = Counter(json.dumps(list(json.loads(row.row_json).values())) for row in own)
         assert shown <= Counter(json.dumps(row, default=str) for row in messy_rows[name])

@@ -14,8 +14,7 @@ import pytest
 
 from tests.support import levenshtein, run_sql, smallest_connected, table, tuples
 from twinsift.functions.fields import DEFAULT_BIRTH_DATE
-from twinsift.operators import splitting
-from twinsift.operators.merging import merge_until_stable
+from twinsift.operators import pooling, splitting
 from twinsift.plans.kernels import cut_cluster
 from twinsift.queries import persons
 from twinsift.queries.shared_sql import passport_links
@@ -34,9 +33,13 @@ def test_parts_are_connected_and_free_of_contradictions(spark, messy_dir, messy_
     assert len(rows) == len(ids) and before == smallest_connected(links)
     assert after == smallest_connected((a, b) for a, b in links if after[a] == after[b])
 
-    dates = {id_: {row[4] for row in messy_rows["passengers"] if row[0] == id_} - {None, DEFAULT_BIRTH_DATE} for id_ in ids}
+    dates = {
+        id_: {row[4] for row in messy_rows["passengers"] if row[0] == id_} - {None, DEFAULT_BIRTH_DATE} for id_ in ids
+    }
     apart = [(a, b) for a, b in combinations(ids, 2) if len(dates[a]) == len(dates[b]) == 1 and dates[a] != dates[b]]
-    apart += [(a, b) for _, a, b, verdict in messy_rows["reviewed_pairs"] if verdict is False and a != b and {a, b} <= ids]
+    apart += [
+        (a, b) for _, a, b, verdict in messy_rows["reviewed_pairs"] if verdict is False and a != b and {a, b} <= ids
+    ]
     torn = {before[a] for a, b in apart if before[a] == before[b]}
     assert torn and not any(after[a] == after[b] for a, b in apart)
     assert all(after[id_] == before[id_] for id_ in ids if before[id_] not in torn)
@@ -45,7 +48,9 @@ def test_parts_are_connected_and_free_of_contradictions(spark, messy_dir, messy_
 def test_the_cut_goes_through_the_thinnest_place(spark):
     firstnames = ["Ян", "Ян", "Ян", "Яна", "Яна", "Янаа", "Янааа", "Янаааа", "Янаааа"]
     dates = {1: OLD, 9: YOUNG}
-    passengers = table(spark, "passengers", [(id_, name, "Ли", "", dates.get(id_)) for id_, name in enumerate(firstnames, 1)])
+    passengers = table(
+        spark, "passengers", [(id_, name, "Ли", "", dates.get(id_)) for id_, name in enumerate(firstnames, 1)]
+    )
     documents = table(spark, "passenger_documents", [(id_, "passport", "42") for id_ in range(1, 10)])
     parts = splitting.split_clusters(passengers, documents, table(spark, "reviewed_pairs", []))
     assert [row.cluster_id for row in parts.orderBy("id").collect()] == [1, 1, 1, 1, 1, 1, 7, 7, 7]
@@ -69,12 +74,19 @@ def test_cuts_of_small_graphs_are_close_to_the_least():
 
 def test_pooled_values_link_records_that_no_two_records_link(spark):
     # Record 3 has a name near record 2's and the birth date of record 1.
-    passengers = table(spark, "passengers", [(1, "Ян", "Ли", "", OLD), (2, "Яна", "Ли", ""), (3, "Янаа", "Ли", "", OLD), (4, "Ян", "Ли", "", YOUNG)])
+    passengers = table(
+        spark,
+        "passengers",
+        [(1, "Ян", "Ли", "", OLD), (2, "Яна", "Ли", ""), (3, "Янаа", "Ли", "", OLD), (4, "Ян", "Ли", "", YOUNG)],
+    )
     documents = table(spark, "passenger_documents", [(1, "id_card", "42"), (2, "id_card", "42")])
-    assert sorted(tuples(merge_until_stable(passengers, documents))) == [(1, 1, 3, 2), (2, 1, 3, 2), (3, 1, 3, 2), (4, 4, 1, 0)]
+    merged = pooling.merge_until_stable(passengers, documents)
+    assert sorted(tuples(merged)) == [(1, 1, 3, 2), (2, 1, 3, 2), (3, 1, 3, 2), (4, 4, 1, 0)]
 
 
-def test_merging_until_stable_reaches_the_same_persons_as_one_merge_at_a_time(spark, messy_dir, messy_rows):
+def test_merging_until_stable_equals_one_merge_at_a_time(spark, messy_dir, messy_rows, monkeypatch):
+    # With this limit the large persons take one way of matching and the small ones the other.
+    monkeypatch.setattr(pooling, "MAX_NAMES_PER_CLUE", 8)
     names, clues = defaultdict(set), defaultdict(set)
     for id_, *name, born, _ in messy_rows["passengers"]:
         names[id_] |= {tuple(name)} if None not in name else set()
@@ -91,7 +103,8 @@ def test_merging_until_stable_reaches_the_same_persons_as_one_merge_at_a_time(sp
     while merged:
         merged = False
         for a, b in combinations(list(names), 2):
-            if a in names and b in names and clues[a] & clues[b] and any(all(map(near, x, y)) for x in names[a] for y in names[b]):
+            share_a_clue = a in names and b in names and clues[a] & clues[b]
+            if share_a_clue and any(all(map(near, x, y)) for x in names[a] for y in names[b]):
                 names[a], clues[a], merged = names[a] | names.pop(b), clues[a] | clues[b], True
                 links.append((a, b))
     found = persons.match_and_merge_until_stable(spark, messy_dir).select("id", "person_id")

@@ -26,13 +26,19 @@ def large(spark):
     session.conf.set("spark.sql.shuffle.partitions", "24")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
-    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"):
+    for size in (
+        "skewJoin.skewedPartitionThresholdInBytes",
+        "advisoryPartitionSizeInBytes",
+        "coalescePartitions.minPartitionSize",
+    ):
         session.conf.set(f"spark.sql.adaptive.{size}", "1kb")
     return session
 
 
 def test_a_hot_key_is_split_when_rows_join_their_own_totals(large):
-    rows = large.range(60_000, numPartitions=12).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
+    rows = large.range(60_000, numPartitions=12).withColumn(
+        "key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    )
     joined = skew.skew_join(rows, rows.groupBy("key").count(), ["key"]).withColumn("task", F.spark_partition_id())
     per_task = joined.toArrow().group_by("task").aggregate([("id", "count")])["id_count"].to_pylist()
     assert sum(per_task) == 60_000 and max(per_task) < 5_000
@@ -47,7 +53,9 @@ def test_null_keys_match_only_on_request(spark):
 def test_tiles_cover_every_pair_once(spark, monkeypatch):
     monkeypatch.setattr(skew, "TILE_ROWS", 4)
     sizes = {"hot": 23, "two": 2, "one": 1}
-    rows = literal_rows(spark, [(group, member) for group, size in sizes.items() for member in range(size)], "group string, member int")
+    rows = literal_rows(
+        spark, [(group, member) for group, size in sizes.items() for member in range(size)], "group string, member int"
+    )
     expected = sorted((group, *pair) for group, size in sizes.items() for pair in combinations(range(size), 2))
     assert sorted(tuples(skew.tiled_pairs(rows, ["group"], "member"))) == expected
 
@@ -55,7 +63,9 @@ def test_tiles_cover_every_pair_once(spark, monkeypatch):
 def test_common_members_of_pairs_of_sets(spark):
     sets = {1: set(range(100)), 2: {3, 200}, 3: {3, 4, 200}, 4: {300}, 5: set()}
     pairs = [(1, 2), (3, 1), (2, 3), (2, 2), (1, 4), (1, 5)]
-    members = literal_rows(spark, [(owner, item) for owner, items in sets.items() for item in items], "owner int, item int")
+    members = literal_rows(
+        spark, [(owner, item) for owner, items in sets.items() for item in items], "owner int, item int"
+    )
     found = skew.common_members(literal_rows(spark, pairs, "owner_1 int, owner_2 int"), members, "owner")
     assert sorted(tuples(found)) == sorted((a, b, item) for a, b in pairs for item in sets[a] & sets[b])
 
@@ -64,21 +74,29 @@ def test_sorted_rows_are_numbered_and_cut_across_many_ranges(large):
     values = [*random.Random(1).choices(range(500), k=600), *[77] * 300]
     ordered = SortedRows(literal_rows(large, [(value,) for value in values], "value int"), ["value"])
     assert len(ordered) == 900
-    assert sorted(tuples(ordered.numbered("number"))) == [(value, number) for number, value in enumerate(sorted(values), 1)]
+    assert sorted(tuples(ordered.numbered("number"))) == [
+        (value, number) for number, value in enumerate(sorted(values), 1)
+    ]
     for skip, length in [(0, 1), (0, 900), (123, 456), (880, 100), (900, 5)]:
-        assert sorted(value for (value,) in ordered.stretch(skip, length).collect()) == sorted(values)[skip : skip + length]
+        assert sorted(
+            value for (value,) in ordered.stretch(skip, length).collect()
+        ) == sorted(values)[skip : skip + length]
 
 
 def test_running_aggregates_carry_over_from_range_to_range(large):
     amounts = random.Random(2).choices(range(-50, 50), k=700)
-    rows = literal_rows(large, [(place, amount, amount) for place, amount in enumerate(amounts)], "place int, total bigint, peak bigint")
+    rows = literal_rows(
+        large, [(place, amount, amount) for place, amount in enumerate(amounts)], "place int, total bigint, peak bigint"
+    )
     found = with_running(rows.repartition(5), ["place"], {"total": F.sum, "peak": F.max})
     assert sorted(tuples(found)) == list(zip(range(700), accumulate(amounts), accumulate(amounts, max), strict=True))
 
 
 def test_filters_and_columns_reach_the_scans(spark):
     result = checks.exact_firstname_passport_duplicates(spark, data_dir("sf0.001"))
-    plan = result._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    plan = result._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
     assert "EqualTo(doc_type,passport)" in plan and "ReadSchema: struct<id:bigint,firstname:string>" in plan
 
 

@@ -27,7 +27,9 @@ def test_on_messy_rows(spark, messy_dir, name):
     assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
 
 
-@pytest.mark.parametrize("name", ["duplicate_check_suite", "fio_one_edit_total", "fio_one_edit_each", "ingest_reject_report"])
+@pytest.mark.parametrize(
+    "name", ["duplicate_check_suite", "fio_one_edit_total", "fio_one_edit_each", "ingest_reject_report"]
+)
 def test_on_the_sample_tables(spark, name):
     assert_matches_sql(QUERIES[name](spark, data_dir("sf0.01")), data_dir("sf0.01"), STATEMENTS[name], at_least=1)
 

@@ -35,7 +35,9 @@ def test_a_step_is_taken_once(stored, rows):
 def test_a_failed_write_leaves_the_table_as_it_was(stored, rows):
     stored.append(rows((1, "a")))
     with pytest.raises(Exception, match="lost on purpose"):
-        stored.append(rows((2, "b")).repartition(2).withColumn("value", F.raise_error("lost on purpose")), Step("feed", 1))
+        stored.append(
+            rows((2, "b")).repartition(2).withColumn("value", F.raise_error("lost on purpose")), Step("feed", 1)
+        )
     assert tuples(stored.read()) == [(1, "a")] and not stored.has_taken(Step("feed", 1))
 
 

@@ -49,9 +49,12 @@ def crashing(job: StreamJob, victim: StoredTable, monkeypatch) -> StreamJob:
 
 def test_a_crash_neither_loses_nor_doubles_lines(spark, messy_dir, tmp_path, monkeypatch):
     job = PassengerLineIngest(spark, tmp_path)
-    stored = replay(crashing(job, job.passengers, monkeypatch), read_table(spark, messy_dir, "passenger_lines"), batches=2)
+    stored = replay(
+        crashing(job, job.passengers, monkeypatch), read_table(spark, messy_dir, "passenger_lines"), batches=2
+    )
     assert_matches_sql(stored, messy_dir, streams_sql.STREAM_INGEST_PASSENGER_LINES)
-    rejects = f"SELECT line_id, json_line, reason FROM ({loads_sql.INGEST_REJECT_REPORT}) WHERE source_table = 'passenger_lines'"
+    rejects = f"""SELECT line_id, json_line, reason FROM ({loads_sql.INGEST_REJECT_REPORT})
+        WHERE source_table = 'passenger_lines'"""
     assert_matches_sql(job.quarantine.read(), messy_dir, rejects, at_least=1)
 
 
@@ -82,11 +85,20 @@ def test_the_watermark_loses_nothing_in_many_batches(spark, messy_dir, tmp_path)
     figures = replay(job, read_table(spark, messy_dir, "registrations"), batches=6)
     assert_matches_sql(figures, messy_dir, streams_sql.STREAM_DAILY_DUPLICATE_RATE)
     off_time = "registered_at IS NULL OR abs(epoch_us(registered_at) - epoch_us(received_at)) > 86400000000"
-    assert_matches_sql(job.set_aside.read(), messy_dir, f"SELECT DISTINCT * FROM registrations WHERE {off_time}", at_least=1)
+    assert_matches_sql(
+        job.set_aside.read(), messy_dir, f"SELECT DISTINCT * FROM registrations WHERE {off_time}", at_least=1
+    )
 
 
 def test_a_late_form_adds_to_the_flags_of_earlier_batches(spark, tmp_path):
-    forms = [form(1, 0, 0), form(2, 60, 60, "Глеп"), form(3, 121, 121), form(4, 30, 900, "Глеб"), form(5, 200, 901, "Лев"), form(4, 30, 900, "Глеб")]
+    forms = [
+        form(1, 0, 0),
+        form(2, 60, 60, "Глеп"),
+        form(3, 121, 121),
+        form(4, 30, 900, "Глеб"),
+        form(5, 200, 901, "Лев"),
+        form(4, 30, 900, "Глеб"),
+    ]
     flags = replay(RepeatRegistrations(spark, tmp_path), table(spark, "registrations", forms), batches=2)
     assert sorted(tuples(flags)) == [(2, "42", 4, 2), (4, "42", 1, 1)]
 
@@ -94,10 +106,12 @@ def test_a_late_form_adds_to_the_flags_of_earlier_batches(spark, tmp_path):
 def test_a_running_job_stops_a_redelivery_in_a_later_batch(spark, tmp_path):
     landing, settings = tmp_path / "landing", spark.conf.getAll
     landing.mkdir()
+    first_batch = [form(9, 0, 0), form(8, 0, 0), form(7, 0, 1), form(1, 0, 1, None)]
+    second_batch = [form(8, 0, 0), form(1, 0, 1, None), form(2, 0, 5, None)]
     job = FirstRegistrations(spark, tmp_path / "job")
     (query,) = job.start(read_feed(spark, landing, REGISTRATIONS))
     try:
-        for forms in ([form(9, 0, 0), form(8, 0, 0), form(7, 0, 1), form(1, 0, 1, None)], [form(8, 0, 0), form(1, 0, 1, None), form(2, 0, 5, None)]):
+        for forms in (first_batch, second_batch):
             table(spark, "registrations", forms).coalesce(1).write.mode("append").parquet(str(landing))
             query.processAllAvailable()
     finally:

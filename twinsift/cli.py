@@ -61,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
 
     generate = command("generate", _generate)
     generate.add_argument("--dictionary", required=True, help="table of known names")
-    generate.add_argument("-r", "--rows", type=positive_count, default=loading.DEFAULT_ROWS, help="number of passengers")
+    generate.add_argument("-r", "--rows", type=positive_count, default=loading.DEFAULT_ROWS, help="passengers")
     generate.add_argument("--seed", type=int, default=0)
     generate.add_argument("--typo-rate", type=float, default=0.0, help="share of name values that get a typo")
     load = command("load", _load)
@@ -71,7 +71,7 @@ def _parser() -> argparse.ArgumentParser:
         writer.add_argument("-b", "--batch", type=positive_count, help="rows per batch")
         modes = writer.add_mutually_exclusive_group()
         for mode in (LoadMode.DROP, LoadMode.TRUNCATE):
-            modes.add_argument(f"--{mode.value}", dest="mode", action="store_const", const=mode, help=f"{mode.value} the tables first")
+            modes.add_argument(f"--{mode}", dest="mode", action="store_const", const=mode, help=f"{mode} tables first")
         writer.set_defaults(mode=LoadMode.APPEND)
 
     ingest = command("ingest", _ingest)
@@ -92,7 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     query.add_argument("--data", required=True, help="folder of the registry's tables")
     for reporter in (firstnames, query):
-        reporter.add_argument("--output", help="new folder for the result as JSON lines; without it, show the first rows")
+        reporter.add_argument("--output", help="new folder for JSON lines; without it, the first rows are shown")
 
     command("list", _list)
     return parser
@@ -101,7 +101,9 @@ def _parser() -> argparse.ArgumentParser:
 def _generate(options: argparse.Namespace) -> None:
     """Fill the passengers and documents tables with synthetic people."""
     dictionary = read_path(build_session(), options.dictionary, TABLE_SCHEMAS["name_dictionary"])
-    loading.generate(dictionary, options.output, options.rows, options.batch, options.mode, options.seed, options.typo_rate)
+    loading.generate(
+        dictionary, options.output, options.rows, options.batch, options.mode, options.seed, options.typo_rate
+    )
 
 
 def _load(options: argparse.Namespace) -> None:
@@ -122,7 +124,8 @@ def _load(options: argparse.Namespace) -> None:
 
 def _ingest(options: argparse.Namespace) -> None:
     """Append the valid JSON lines to a table and quarantine the others."""
-    table, quarantine = loading.ingest(read_lines(build_session(), options.lines), _LINE_FORMATS[options.kind], options.table)
+    lines = read_lines(build_session(), options.lines)
+    table, quarantine = loading.ingest(lines, _LINE_FORMATS[options.kind], options.table)
     loading.log_contents({table.path: table, quarantine.path: quarantine})
 
 
@@ -131,14 +134,16 @@ def _check(options: argparse.Namespace) -> None:
     spark = build_session()
     tables = read_path(spark, options.passengers, PASSENGERS), read_path(spark, options.documents, PASSENGER_DOCUMENTS)
     outcomes = list(run_checks(*tables, options.output, options.cases))
-    print(f"{'case':>4}  {'rows':>12}  {'records':>12}  {'seconds':>8}  {'run':>3}  check")
-    for it in outcomes:
-        print(f"{it.case_no:4}  {it.rows_out:12}  {it.count_sum:12}  {it.seconds:8.1f}  {it.completed_in_run:3}  {it.check_name}")
+    layout = "{:>4}  {:38}{:>14}{:>14}{:>5}{:>10}"
+    print(layout.format("case", "check", "rows", "records", "run", "seconds"))
+    for *figures, seconds in outcomes:
+        print(layout.format(*figures, f"{seconds:.1f}"))
 
 
 def _firstnames(options: argparse.Namespace) -> None:
     """Run the first-name check on any passengers table with any distance limit."""
-    _deliver(firstname_matches(read_path(build_session(), options.passengers, PASSENGERS), options.max_distance), options.output)
+    passengers = read_path(build_session(), options.passengers, PASSENGERS)
+    _deliver(firstname_matches(passengers, options.max_distance), options.output)
 
 
 def _query(options: argparse.Namespace) -> None:

@@ -54,7 +54,12 @@ def is_usable_passport() -> Column:
     return (F.col("doc_type") == PASSPORT) & is_real_number("doc_number")
 
 
-def known(field: str) -> Column:
-    """A record field's value, or null where it is empty or the default that a load fills in."""
+def is_known(field: str) -> Column:
+    """Whether a record field has a real value: not null, not empty and not the default that a load fills in."""
     blanks = {"birth_date": [DEFAULT_BIRTH_DATE], "phone_number": ["", DEFAULT_PHONE]}.get(field, [""])
-    return F.when(~F.col(field).isin(blanks), F.col(field))
+    return F.col(field).isNotNull() & ~F.col(field).isin(blanks)
+
+
+def known(field: str) -> Column:
+    """A record field's value where it :func:`is_known`, and null elsewhere."""
+    return F.when(is_known(field), F.col(field))

@@ -1,8 +1,8 @@
-"""Small pieces of arithmetic and reshaping that reports have in common."""
+"""Small pieces of arithmetic, aggregation and reshaping that reports have in common."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
+def bigint(value: int | Column | None) -> Column:
+    """A number or a column as a 64-bit integer, the type of every count and distance in a report."""
+    return F.lit(value).cast("bigint")
+
+
 def floor_divide(dividend: Column, divisor: int) -> Column:
     """Integer division towards minus infinity, exact over the whole 64-bit range."""
     return F.call_function("div", dividend - F.pmod(dividend, F.lit(divisor)), F.lit(divisor))
@@ -24,7 +29,16 @@ def pairs_among(members: Column) -> Column:
 
 def total(values: Column | str) -> Column:
     """The aggregate sum as a bigint, 0 where there is nothing to add."""
-    return F.coalesce(F.sum(values), F.lit(0)).cast("bigint")
+    return bigint(F.coalesce(F.sum(values), F.lit(0)))
+
+
+def commonest(columns: Sequence[str], by: str, among: Column | None = None) -> Column:
+    """An aggregate: a struct of ``columns`` from the row with the greatest count ``by``, the least among ties.
+
+    Unlike a ranking window it combines before the shuffle, so a huge group never gathers in one task.
+    """
+    standing = F.struct((-F.col(by)).alias("_rarity"), *columns)
+    return F.min(standing if among is None else F.when(among, standing))
 
 
 def utc_date(instant: Column | str) -> Column:
@@ -33,6 +47,6 @@ def utc_date(instant: Column | str) -> Column:
 
 
 def rows_of(records: Iterable[Mapping[str, object]]) -> Column:
-    """Turn each input row into one row per record; a record maps column names to values."""
+    """Turn each input row into one row per record; a record maps column names to columns or constants."""
     structs = (F.struct(*(F.lit(value).alias(name) for name, value in record.items())) for record in records)
     return F.inline(F.array(*structs))

@@ -66,6 +66,11 @@ def comparable(text: Column | str) -> Column:
     return F.regexp_replace(latin_form(levelled, STANDARD_LETTER_MAP), r"\P{L}", "")
 
 
+def is_initial(text: Column | str) -> Column:
+    """Whether a text is a single letter, with or without a full stop."""
+    return F.rlike(text, F.lit(r"\A\p{L}\.?\z"))
+
+
 def letter_runs(text: Column, size: int) -> Column:
     """Every run of ``size`` code points in a text, overlapping, in order."""
     return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))."), 1)

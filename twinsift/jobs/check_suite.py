@@ -4,22 +4,25 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.functions.fields import NAME_FIELDS
 from twinsift.functions.measures import total
 from twinsift.operators import exact, fuzzy
 from twinsift.operators.pairs import each_field_pairs, firstname_pairs
+from twinsift.operators.tuning import PASSPORT_CASES
 from twinsift.operators.variants import holders, name_counts, narrowed, passports
 from twinsift.plans.lineage import materialize
 from twinsift.sources.files import Journal, Location
 from twinsift.sources.json_lines import write_json_lines
+from twinsift.sources.literal import literal_rows
+from twinsift.sources.schemas import BIGINT, DOUBLE, STRING, schema_of
 
 log = logging.getLogger(__name__)
 
@@ -54,11 +57,10 @@ class SharedWork:
     def exact_names(self) -> DataFrame:
         return exact.exact_duplicates(self.passengers)
 
-    def exact_on_passport(self, *fields: str) -> DataFrame:
-        return exact.shared_documents(narrowed(self.passport_holders, fields), fields)
-
-    def exact_names_on_passport(self) -> DataFrame:
-        return exact.with_passport_number(self.exact_on_passport(*NAME_FIELDS))
+    def exact_on_passport(self, case_no: int) -> DataFrame:
+        fields = PASSPORT_CASES[case_no]
+        report = exact.shared_documents(narrowed(self.passport_holders, fields), fields)
+        return exact.with_passport_number(report) if fields == NAME_FIELDS else report
 
     def firstnames_within(self, limit: int) -> DataFrame:
         return fuzzy.firstname_report(self.names, self.firstname_pairs.where(F.col("total_distance") <= limit))
@@ -97,12 +99,12 @@ _PASSENGERS = "duplicate_passengers_count"
 # By case number. Cases 6 and 7, which need no equal field at all, are run on their own.
 CHECKS = {
     1: Check("exact_fio_duplicates", SharedWork.exact_names, "duplicates_count"),
-    2: Check("exact_fio_passport_duplicates", SharedWork.exact_names_on_passport, _PASSENGERS),
+    2: Check("exact_fio_passport_duplicates", lambda work: work.exact_on_passport(2), _PASSENGERS),
     3: Check("fuzzy_firstname_within_1", lambda work: work.firstnames_within(1)),
     4: Check("fuzzy_firstname_within_2", lambda work: work.firstnames_within(2)),
     5: Check("fuzzy_firstname_within_3", lambda work: work.firstnames_within(3)),
-    8: Check("exact_firstname_passport_duplicates", lambda work: work.exact_on_passport("firstname"), _PASSENGERS),
-    9: Check("exact_first_last_passport_duplicates", lambda work: work.exact_on_passport("firstname", "lastname"), _PASSENGERS),
+    8: Check("exact_firstname_passport_duplicates", lambda work: work.exact_on_passport(8), _PASSENGERS),
+    9: Check("exact_first_last_passport_duplicates", lambda work: work.exact_on_passport(9), _PASSENGERS),
     10: Check("fuzzy_firstname_same_passport", SharedWork.firstnames_on_passport),
     11: Check("exact_and_fuzzy_fio_same_passport", SharedWork.repeats_on_passport),
     12: Check("fuzzy_firstname_length_bounded", lambda work: work.firstnames_within(3)),
@@ -124,7 +126,9 @@ def result_folder(output: str, case_no: int) -> str:
     return f"{output}/case_{case_no:02d}_{CHECKS[case_no].name}"
 
 
-def run_checks(passengers: DataFrame, documents: DataFrame, output: str, selection: str | None = None) -> Iterator[Outcome]:
+def run_checks(
+    passengers: DataFrame, documents: DataFrame, output: str, selection: str | None = None
+) -> Iterator[Outcome]:
     """Run the selected checks in ascending order, yielding each one's outcome once it is written.
 
     A case is complete when its folder has an ``_outcome.json``. A later run into the same ``output``
@@ -150,3 +154,9 @@ def run_checks(passengers: DataFrame, documents: DataFrame, output: str, selecti
         outcome = Outcome(**record.read_json())
         log.info("case %d, %s: %d rows in %.1f s", case_no, outcome.check_name, outcome.rows_out, outcome.seconds)
         yield outcome
+
+
+def summary(spark: SparkSession, outcomes: Iterable[Outcome]) -> DataFrame:
+    """The outcomes as a table."""
+    kinds = (BIGINT, STRING, BIGINT, BIGINT, BIGINT, DOUBLE)
+    return literal_rows(spark, outcomes, schema_of(**dict(zip(Outcome._fields, kinds, strict=True))))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Iterator, Sequence
-from enum import Enum
+from enum import StrEnum
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ DEFAULT_ROWS = 100_000
 ID_COLUMNS = {"passengers": "id", "passenger_documents": "passenger_id"}
 
 
-class LoadMode(str, Enum):
+class LoadMode(StrEnum):
     """What happens to a table's stored rows before a load."""
 
     APPEND = "append"
@@ -72,17 +73,22 @@ def load_in_batches(table: StoredTable, rows: DataFrame, order_by: str, batch_si
     by all other columns, so every run cuts the input at the same rows.
     """
     size = positive_count(batch_size, "batch size")
-    ordered = SortedRows(rows, [F.asc_nulls_last(order_by), *(column for column in rows.columns if column != order_by)])
-    writer = f"{len(ordered)} rows in batches of {size}"
+    count = rows.count()
+    writer = f"{count} rows in batches of {size}"
     if others := set(table.progress()) - {writer}:
         raise ValueError(f"{table.path} holds a load of {others.pop()}; truncate it to load {writer}")
-    return _append_batches(table, ordered.stretch, len(ordered), size, writer)
+
+    @cache
+    def ordered() -> SortedRows:
+        return SortedRows(rows, [F.asc_nulls_last(order_by), *rows.drop(order_by).columns])
+
+    return _append_batches(table, lambda skip, length: ordered().stretch(skip, length), count, size, writer)
 
 
 def batch_summary(table: StoredTable, id_column: str) -> DataFrame:
     """Per stored batch: ``batch_no``, ``rows_stored`` and the least and greatest id."""
     parts = table.read_parts() or [table.read()]
-    numbered = (part.select(F.lit(number).cast("bigint").alias("batch_no"), id_column) for number, part in enumerate(parts, 1))
+    numbered = (part.selectExpr(f"{number}L AS batch_no", id_column) for number, part in enumerate(parts, start=1))
     return union_all(numbered).groupBy("batch_no").agg(
         F.count("*").alias("rows_stored"), F.min(id_column).alias("min_id"), F.max(id_column).alias("max_id")
     )

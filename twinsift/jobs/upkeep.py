@@ -64,7 +64,7 @@ class PassengerStore:
         add_to(self.name_counts, gone.union(come).where(present(NAME_FIELDS) & ~F.col("is_deleted")), changes.step)
 
     def groups_changed_since(self, version: int) -> DataFrame:
-        """The duplicate groups that are ``new``, ``resolved``, ``grown`` or ``shrunk`` since a version of the counts."""
+        """The groups that are ``new``, ``resolved``, ``grown`` or ``shrunk`` since a version of the counts."""
         counts = self.name_counts.changes_since(version)
         moved = _side_by_side(counts.before, counts.after, NAME_FIELDS, "count").fillna(0)
         before, after = F.col("count_before"), F.col("count_after")

@@ -16,6 +16,8 @@ from twinsift.sources.literal import literal_rows
 
 KEYS = tuple(combinations(sorted(RECORD_FIELDS), 2))
 
+_COLUMNS = "round_no bigint, blocking_key string, newly_covered bigint, covered_share double"
+
 
 def choose_blocking_keys(reviews: DataFrame, passengers: DataFrame, picks: int = 3) -> DataFrame:
     """Pick keys one by one, each covering the most confirmed pairs that the earlier ones leave (greedy set cover).
@@ -37,4 +39,4 @@ def choose_blocking_keys(reviews: DataFrame, passengers: DataFrame, picks: int =
         left = {keys: count for keys, count in left.items() if not keys >> best & 1}
         share = (all_pairs - sum(left.values())) / all_pairs if all_pairs else None
         rows.append((number, "+".join(KEYS[best]), gains[best], share))
-    return literal_rows(passengers.sparkSession, rows, "round_no bigint, blocking_key string, newly_covered bigint, covered_share double")
+    return literal_rows(passengers.sparkSession, rows, _COLUMNS)

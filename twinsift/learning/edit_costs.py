@@ -13,18 +13,20 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.edits import distance_up_to, first_difference, letter_at, letters
 from twinsift.functions.fields import NAME_FIELDS, NAME_ORDER
-from twinsift.functions.measures import rows_of, total
-from twinsift.operators.pairs import both_sides, one_field_pairs, pair_rows, variant_names
+from twinsift.functions.measures import total
+from twinsift.operators.pairs import one_field_pairs, pair_rows, variant_names
 from twinsift.operators.variants import name_counts
 from twinsift.operators.verdicts import PAIR, pairs_judged, rows_of_each_side
 from twinsift.plans.edit_join import near_join
 from twinsift.plans.lineage import materialize, spool
 from twinsift.plans.running import SortedRows
-from twinsift.plans.skew import skew_join, suffixed
+from twinsift.plans.skew import skew_join, spread, suffixed
 
 MAX_EDITS = 2
 # Every letter counts as seen this many more times without a slip, so that one sighting proves little.
 _CAUTION = 10
+# Weights and costs are added as decimals, whose sums do not depend on the order of the terms.
+_EXACT = "decimal(24,6)"
 
 _VALUES = ["value_1", "value_2"]
 _EDIT = ["letter_1", "letter_2"]
@@ -44,60 +46,84 @@ class EditCosts:
         An edit costs minus the log of the share of its rarer letter's occurrences that it accounts for.
         Where a pair has several shortest alignments, they share its weight.
         """
-        fields = passengers.select("id", rows_of({"field": field, "value": F.col(field)} for field in NAME_FIELDS))
-        sides = rows_of_each_side(pairs_judged(reviews, same_person=True), fields.where(F.col("value") != ""))
+        fields = passengers.unpivot("id", list(NAME_FIELDS), "field", "value").where("value <> ''")
+        sides = rows_of_each_side(pairs_judged(reviews, same_person=True), fields)
         aligned = materialize(near_join(*sides, [*PAIR, "field"], ["value"], MAX_EDITS).groupBy(_VALUES).count())
-        seen = aligned.select("count", both_sides(["value"])).select("count", F.explode(letters("value")).alias("letter"))
-        seen = materialize(seen.groupBy("letter").agg(F.sum("count").alias("seen")))
-
-        scripts = edit_scripts(aligned.where(F.col("value_1") != F.col("value_2")))
-        weighed = scripts.withColumn("weight", (F.col("count") / F.count("*").over(Window.partitionBy(_VALUES))).cast("decimal(28,6)"))
-        slips = weighed.select("weight", F.inline("edits")).groupBy(_EDIT).agg(F.sum("weight").cast("double").alias("slips"))
-        for side in (1, 2):
-            slips = slips.join(suffixed(seen, side), f"letter_{side}", "left")
+        seen = materialize(
+            aligned.withColumn("letter", F.explode(letters(F.concat(*_VALUES))))
+            .groupBy("letter")
+            .agg(F.sum("count").alias("seen"))
+        )
         unseen = math.log(seen.agg(total("seen")).first()[0] + _CAUTION)
-        cost = F.least(F.log((F.least("seen_1", "seen_2") + _CAUTION) / F.col("slips")), F.lit(unseen))
-        return cls(spool(slips.select(*_EDIT, "slips", cost.alias("cost"))), unseen)
+
+        weight = F.col("count") / F.count("*").over(Window.partitionBy(_VALUES))
+        cost = F.log((F.least("seen_1", "seen_2") + _CAUTION) / F.col("slips"))
+        table = (
+            edit_scripts(aligned.where("value_1 <> value_2"))
+            .withColumn("weight", weight.cast(_EXACT))
+            .select("weight", F.inline("edits"))
+            .groupBy(_EDIT)
+            .agg(F.sum("weight").cast("double").alias("slips"))
+            .join(suffixed(seen, 1), "letter_1", "left")
+            .join(suffixed(seen, 2), "letter_2", "left")
+            .select(*_EDIT, "slips", F.least(cost, F.lit(unseen)).alias("cost"))
+        )
+        return cls(spool(table), unseen)
 
     def distances(self, values: DataFrame) -> DataFrame:
         """For distinct pairs of close values, the cheapest shortest alignment: ``edits`` and ``learned_distance``."""
-        steps = edit_scripts(values).select(*_VALUES, "edits").distinct().select("*", F.inline("edits"))
-        cost = F.coalesce("cost", F.lit(self.unseen)).cast("decimal(8,4)")
-        scripts = skew_join(steps, self.table, _EDIT, "left").groupBy(*_VALUES, "edits").agg(F.sum(cost).alias("cost"))
-        best = scripts.groupBy(_VALUES).agg(F.min(F.struct("cost", "edits")).alias("best"))
-        shown = F.array_join(F.transform("best.edits", lambda edit: F.concat_ws("/", edit["letter_1"], edit["letter_2"])), ", ")
-        return best.select(*_VALUES, shown.alias("edits"), F.col("best.cost").cast("double").alias("learned_distance"))
+        shown = F.transform("edits", lambda edit: F.concat_ws("/", edit["letter_1"], edit["letter_2"]))
+        steps = (
+            edit_scripts(spread(values, *_VALUES))
+            .distinct()
+            .select(*_VALUES, F.array_join(shown, ", ").alias("script"), F.inline("edits"))
+        )
+        return (
+            skew_join(steps, self.table, _EDIT, "left")
+            .groupBy(*_VALUES, "script")
+            .agg(F.sum(F.coalesce("cost", F.lit(self.unseen)).cast(_EXACT)).cast("double").alias("cost"))
+            .groupBy(_VALUES)
+            .agg(F.min(F.struct("cost", "script")).alias("best"))
+            .selectExpr(*_VALUES, "best.script AS edits", "best.cost AS learned_distance")
+        )
+
+
+def rank_name_pairs(passengers: DataFrame, costs: EditCosts) -> DataFrame:
+    """All pairs of full names that differ in one field by one or two edits, the likeliest slips first."""
+    pairs = materialize(one_field_pairs(materialize(name_counts(passengers)), max_distance=MAX_EDITS))
+    priced = skew_join(pairs, costs.distances(pairs.select(_VALUES).distinct()), _VALUES)
+    rows = pair_rows(priced, (), NAME_FIELDS, ["differing_field", "total_distance", "edits", "learned_distance"])
+    return SortedRows(rows, ["learned_distance", *variant_names(NAME_ORDER)]).numbered("pair_rank")
 
 
 def edit_scripts(values: DataFrame) -> DataFrame:
     """One row per shortest way of turning ``value_1`` into ``value_2``, with its ``edits``.
 
-    At the first difference a letter is taken off the one text, the other or both. Choices that do not
-    bring the texts one edit closer are dropped, so a pair yields at most ``3 ** MAX_EDITS`` rows.
+    A pair yields at most ``3 ** MAX_EDITS`` rows.
     """
-    first, second, at, left = F.col("_rest_1"), F.col("_rest_2"), F.col("_at"), F.col("_left")
-    no_edits = F.array().cast("array<struct<letter_1:string,letter_2:string>>")
-    rows = values.withColumns({"_rest_1": F.col("value_1"), "_rest_2": F.col("value_2"), "edits": no_edits})
+    no_edits = "CAST(array() AS array<struct<letter_1: string, letter_2: string>>) AS edits"
+    rows = values.selectExpr("*", "value_1 AS _rest_1", "value_2 AS _rest_2", no_edits)
     for _ in range(MAX_EDITS):
-        rows = rows.withColumns({"_at": first_difference(first, second), "_left": distance_up_to(first, second, MAX_EDITS)})
-        ours, theirs = letter_at(first, at), letter_at(second, at)
-        choices = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in ((ours, theirs), (ours, ""), ("", theirs))]
-        rows = rows.withColumn("_taken", F.explode_outer(F.when(left > 0, F.array_distinct(F.array(*choices)))))
-        a, b = F.col("_taken.a"), F.col("_taken.b")
-        edit = F.struct(F.least(a, b).alias("letter_1"), F.greatest(a, b).alias("letter_2"))
-        advanced = {
-            "_rest_1": F.substr(first, at + F.length(a)),
-            "_rest_2": F.substr(second, at + F.length(b)),
-            "edits": F.array_append("edits", edit),
-        }
-        rows = rows.withColumns({name: F.when(left > 0, value).otherwise(F.col(name)) for name, value in advanced.items()})
-        rows = rows.where((left == 0) | (distance_up_to(first, second, MAX_EDITS) == left - 1))
+        rows = _one_edit_further(rows)
     return rows.select(*values.columns, "edits")
 
 
-def rank_name_pairs(passengers: DataFrame, costs: EditCosts) -> DataFrame:
-    """All pairs of full names that differ in one field by one or two edits, the likeliest slips first."""
-    pairs = materialize(one_field_pairs(materialize(name_counts(passengers)), max_distance=MAX_EDITS))
-    priced = skew_join(pairs, costs.distances(pairs.select(_VALUES).distinct()), _VALUES)
-    rows = pair_rows(priced, (), NAME_FIELDS, ["differing_field", "total_distance", "edits", "learned_distance"])
-    return SortedRows(rows, ["learned_distance", *variant_names(NAME_ORDER)]).numbered("pair_rank")
+def _one_edit_further(rows: DataFrame) -> DataFrame:
+    """At the first difference take a letter off one text, the other or both, if that brings them closer."""
+    first, second, at, distance = F.col("_rest_1"), F.col("_rest_2"), F.col("_at"), F.col("_distance")
+    ours, theirs, nothing = letter_at(first, at), letter_at(second, at), F.lit("")
+    choices = F.array_distinct(F.array(F.array(ours, theirs), F.array(ours, nothing), F.array(nothing, theirs)))
+    taken = [F.get("_taken", side) for side in (0, 1)]
+    edit = F.struct(F.least(*taken).alias("letter_1"), F.greatest(*taken).alias("letter_2"))
+    after = {
+        "_rest_1": F.substr(first, at + F.length(taken[0])),
+        "_rest_2": F.substr(second, at + F.length(taken[1])),
+        "edits": F.array_append("edits", edit),
+    }
+    present_distance = distance_up_to(first, second, MAX_EDITS)
+    return (
+        rows.withColumns({"_at": first_difference(first, second), "_distance": present_distance})
+        .withColumn("_taken", F.explode_outer(F.when(distance > 0, choices)))
+        .withColumns({name: F.when(distance > 0, value).otherwise(F.col(name)) for name, value in after.items()})
+        .where((distance == 0) | (present_distance == distance - 1))
+    )

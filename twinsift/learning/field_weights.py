@@ -53,7 +53,8 @@ def agreement_patterns(records: DataFrame, block: str, fields: Sequence[str]) ->
     keyed = keyed.withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(subsets - 1))))
     keyed = keyed.where(all_of(~chosen[field] | F.col(field).isNotNull() for field in fields))
     groups = keyed.groupBy("subset", block, *(F.when(chosen[field], F.col(field)) for field in fields)).count()
-    at_least = dict(groups.where(F.col("count") > 1).groupBy("subset").agg(F.sum(pairs_among(F.col("count")))).take(subsets))
+    per_subset = groups.where("count > 1").groupBy("subset").agg(F.sum(pairs_among(F.col("count"))))
+    at_least = dict(per_subset.take(subsets))
 
     pairs = [int(at_least.get(subset, 0)) for subset in range(subsets)]
     for bit in range(len(fields)):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.fields import NAME_FIELDS, sum_of
 from twinsift.functions.text import comparable, letter_runs
-from twinsift.operators.respellings import field_values
+from twinsift.operators.dictionary import field_values
 from twinsift.plans.lineage import spool
 from twinsift.plans.skew import skew_join, spread
 
@@ -38,7 +38,7 @@ def misplaced_values(passengers: DataFrame, model: DataFrame) -> DataFrame:
     value = ["name_kind", "spelling", "records_count"]
     evidence = skew_join(_features(spread(field_values(passengers), "spelling")), model, ["feature"], "left")
     # Decimal sums do not depend on the order of the terms, so equal values always get equal scores.
-    scores = (F.struct(F.sum(F.col(kind).cast("decimal(8,4)")).alias("score"), F.lit(kind).alias("kind")) for kind in NAME_FIELDS)
+    scores = (F.expr(f"struct(sum(CAST({kind} AS decimal(8,4))) AS score, '{kind}' AS kind)") for kind in NAME_FIELDS)
     predicted = evidence.groupBy(value).agg(F.greatest(*scores)["kind"].alias("predicted_kind"))
     return predicted.select(
         F.col("name_kind").alias("field_name"),
@@ -54,4 +54,5 @@ def _features(spellings: DataFrame) -> DataFrame:
     marked = spellings.withColumn("_text", F.concat(F.lit("^"), comparable("spelling"), F.lit("$")))
     text = F.col("_text")
     endings = F.array(text, *(F.right(text, F.lit(length + 1)) for length in ENDING_LENGTHS))
-    return marked.select(*spellings.columns, F.explode(F.array_union(endings, letter_runs(text, RUN_LENGTH))).alias("feature"))
+    features = F.array_union(endings, letter_runs(text, RUN_LENGTH))
+    return marked.select(*spellings.columns, F.explode(features).alias("feature"))

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.fields import NAME_FIELDS, NAME_ORDER, digits, is_real_number
+from twinsift.functions.measures import commonest
 from twinsift.operators.pairs import each_field_pairs, one_field_pairs
-from twinsift.operators.variants import holders, name_counts, usable_passports
+from twinsift.operators.variants import document_identifiers, holders, name_counts, usable_passports
 from twinsift.plans.components import connected_components
 from twinsift.plans.edit_join import near_join
 from twinsift.plans.lineage import materialize
@@ -23,7 +24,8 @@ class MatchGraph:
     """Who is linked to whom, without listing pairs of ids.
 
     A group is one spelling of a name in one block, such as a passport number. Two ids are linked if
-    they are in the same group or in adjacent ones, whose names are within one edit in each field.
+    they are ``members`` of the same group or of ``adjacent`` ones, whose names are within one edit in
+    each field. Every group has a number, ``group``, and a smallest member, ``first_id``.
     """
 
     groups: DataFrame
@@ -53,12 +55,16 @@ class MatchGraph:
         return cls.of(holders(passengers, usable_passports(documents)), ["doc_number"])
 
     def materialized(self) -> MatchGraph:
+        """The same graph, ready to be read several times."""
         return MatchGraph(self.groups, materialize(self.members), materialize(self.adjacent))
 
+    def links(self) -> DataFrame:
+        """Enough pairs of ids to connect whatever the graph connects: one per membership and adjacency."""
+        return self.members.select("id", "first_id").union(self.adjacent.select("first_id_1", "first_id_2"))
+
     def clusters(self) -> DataFrame:
         """``id``, ``cluster_id`` (the smallest id) and ``cluster_size`` of every id that has a link."""
-        edges = self.members.select("id", "first_id").union(self.adjacent.select("first_id_1", "first_id_2"))
-        return clusters_of(edges)
+        return clusters_of(self.links())
 
 
 def clusters_of(links: DataFrame) -> DataFrame:
@@ -68,9 +74,15 @@ def clusters_of(links: DataFrame) -> DataFrame:
 
 def with_lone_ids(clusters: DataFrame, passengers: DataFrame) -> DataFrame:
     """Add every passenger id that is in no cluster, as a cluster of its own."""
-    return passengers.select("id").distinct().join(clusters, "id", "left").select(
-        "id", F.coalesce("cluster_id", "id").alias("cluster_id"), F.coalesce("cluster_size", F.lit(1)).alias("cluster_size")
-    )
+    placed = passengers.select("id").distinct().join(clusters, "id", "left")
+    return placed.selectExpr("id", "nvl(cluster_id, id) AS cluster_id", "nvl(cluster_size, 1) AS cluster_size")
+
+
+def links_to_first_holder(held: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Link each ``id`` to the ``first_id`` with the same key, so that links grow with the rows and no faster."""
+    held = materialize(held)
+    spans = held.groupBy(*key).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    return skew_join(held, spans.where("first_id < last_id"), key).where("first_id < id").select("first_id", "id")
 
 
 def passport_clusters(passengers: DataFrame, documents: DataFrame) -> DataFrame:
@@ -85,39 +97,30 @@ def chain_depths(passengers: DataFrame, documents: DataFrame) -> DataFrame:
     """
     graph = MatchGraph.by_passport(passengers, documents).materialized()
     members = skew_join(graph.members, graph.clusters(), ["id"]).select("id", "group", "cluster_id")
-    paths = hops_from_roots(materialize(members.toDF("node", "group", "root")), graph.adjacent.select("group_1", "group_2"))
-    return paths.select("node", "root", "hops", "via").toDF("id", "cluster_id", "hops", "via_id")
+    paths = hops_from_roots(materialize(members.toDF("node", "group", "root")), graph.adjacent)
+    return paths.selectExpr("node AS id", "root AS cluster_id", "hops", "via AS via_id")
 
 
 def identifier_groups(passengers: DataFrame, documents: DataFrame) -> DataFrame:
-    """The group of every passenger id, through chains of shared documents and phones, whatever the names.
-
-    Each holder of an identifier is linked to its first holder only, so the links grow with the rows.
-    """
-    papers = documents.where(is_real_number("doc_number")).select("passenger_id", "doc_type", "doc_number")
-    by_document = holders(passengers, papers, fields=()).select("id", F.lit(False), "doc_type", "doc_number")
-    by_phone = passengers.where(is_real_number("phone_number")).select("id", F.lit(True), F.lit(""), digits("phone_number"))
-    key = ["is_phone", "doc_type", "number"]
-    links = links_to_first_holder(materialize(by_document.union(by_phone).toDF("id", *key)), key)
+    """The group of every passenger id, through chains of shared documents and phones, whatever the names."""
+    phones = passengers.where(is_real_number("phone_number")).select(
+        "id", F.lit("phone").alias("kind"), digits("phone_number").alias("value")
+    )
+    links = links_to_first_holder(document_identifiers(passengers, documents).unionByName(phones), ["kind", "value"])
     return with_lone_ids(clusters_of(links), passengers).toDF("id", "group_id", "group_size")
 
 
-def links_to_first_holder(held: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``first_id`` and ``id`` for each row whose ``key`` a smaller id also has; the first is the smallest."""
-    shared = held.groupBy(*key).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
-    return skew_join(held, shared, key).where("first_id < id").select("first_id", "id")
-
-
 def spelling_families(passengers: DataFrame) -> DataFrame:
     """Full names connected by chains of single typos, each with its family's most frequent spelling."""
     names = materialize(name_counts(passengers).withColumn("node", F.monotonically_increasing_id()))
-    members = materialize(names.join(connected_components(one_field_pairs(names.drop("records_count"))), "node"))
-    rank = F.struct((-F.col("records_count")).alias("rarity"), *NAME_ORDER)
-    families = members.groupBy("component").agg(F.min(rank).alias("main"), F.sum("records_count").alias("family_records"))
-    return skew_join(members, families, ["component"]).select(
+    members = materialize(names.join(connected_components(one_field_pairs(names)), "node"))
+    families = members.groupBy("component").agg(
+        commonest(NAME_ORDER, by="records_count").alias("main"), F.sum("records_count").alias("family_records")
+    )
+    return skew_join(members, families, ["component"]).selectExpr(
         *NAME_FIELDS,
         "records_count",
-        *(F.col(f"main.{field}").alias(f"main_{field}") for field in NAME_FIELDS),
-        F.col("component_size").alias("family_names"),
+        *(f"main.{field} AS main_{field}" for field in NAME_FIELDS),
+        "component_size AS family_names",
         "family_records",
     )

@@ -10,69 +10,82 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.draws import Draws
 from twinsift.functions.fields import NAME_FIELDS, NAME_ORDER, present
-from twinsift.functions.measures import rows_of, total
+from twinsift.functions.measures import bigint, rows_of, total
 from twinsift.functions.text import trigrams
-from twinsift.operators.pairs import FAMILY, name_key
+from twinsift.operators.pairs import FAMILY, variant_columns
 from twinsift.operators.tuning import FULL_NAME_CASE, PASSPORT_CASES, block_sizes, passport_case_keys
 from twinsift.operators.variants import name_counts, passports
-from twinsift.plans.edit_join import near_join
+from twinsift.plans.edit_join import near_join, smaller_first
 from twinsift.plans.lineage import materialize
 from twinsift.plans.set_join import similar_sets
 from twinsift.plans.skew import spread, union_all
-from twinsift.sources.literal import literal_rows
+from twinsift.sources.literal import literal_rows, with_every
 
 # A HyperLogLog sketch with 2**16 buckets has a standard error of 0.4%.
 HLL_BUCKET_BITS = 16
 # The sketches of the input partitions are merged in this many groups first, not all in one task.
 SKETCH_GROUPS = 512
+
 # How many names are asked for their partners at first, and when their answers are enough.
 FIRST_PROBES = 50_000
 MIN_PROBES_WITH_PARTNERS = 1_000
 MAX_RELATIVE_ERROR = 0.04
 
+# Which partners of a name count for each fuzzy check, by case number.
+_FUZZY_CASES = {
+    3: "firstname_only = 1",
+    4: "firstname_only BETWEEN 1 AND 2",
+    5: "firstname_only BETWEEN 1 AND 3",
+    6: "all_fields = 1",
+    7: "all_fields > 0",
+}
+
 
 def duplicate_volume(passengers: DataFrame, documents: DataFrame) -> DataFrame:
-    """For each exact check, its rows and a sketch's estimate of its distinct keys; no key is shuffled."""
-    by_name = passengers.where(present(NAME_FIELDS)).select(F.lit(FULL_NAME_CASE), F.lit(1), F.xxhash64(*NAME_FIELDS))
-    by_passport = passport_case_keys(passengers, documents).select(
-        "case_no", "matches_count", F.xxhash64("doc_number", *NAME_FIELDS).alias("key")
+    """For each exact check, its rows and a sketch's estimate of its distinct keys, which are never grouped."""
+    by_name = passengers.where(present(NAME_FIELDS)).selectExpr(
+        f"{FULL_NAME_CASE}L AS case_no", *NAME_FIELDS, "1L AS matches_count"
     )
-    # One blank row per check keeps a check without rows in the report.
-    cases = passengers.sparkSession.range(1).select(F.explode(F.lit([FULL_NAME_CASE, *PASSPORT_CASES])).alias("case_no"))
-    rows, estimate = total("matches_count"), F.hll_sketch_estimate(F.hll_sketch_agg("key", HLL_BUCKET_BITS))
-    return union_all([by_passport.union(by_name), cases]).groupBy("case_no").agg(
-        rows.alias("rows_count"),
-        F.least(estimate, rows).alias("distinct_keys_estimate"),
-        (rows - F.least(estimate, rows)).alias("surplus_estimate"),
+    keys = union_all([by_name, passport_case_keys(passengers, documents)])
+    keys = keys.withColumn("key", F.xxhash64("doc_number", *NAME_FIELDS))
+    estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), total("rows"))
+    return (
+        with_every(keys, "case_no", [FULL_NAME_CASE, *PASSPORT_CASES])
+        .withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
+        .groupBy("case_no", "group")
+        .agg(F.sum("matches_count").alias("rows"), F.hll_sketch_agg("key", HLL_BUCKET_BITS).alias("sketch"))
+        .groupBy("case_no")
+        .agg(total("rows").alias("rows_count"), estimate.alias("distinct_keys_estimate"))
+        .selectExpr("*", "rows_count - distinct_keys_estimate AS surplus_estimate")
     )
 
 
 def frequent_values(values: DataFrame, share: float) -> DataFrame:
     """Per ``key_kind``, every ``key_value`` with ``share`` of the rows or more, and none with under half that.
 
-    One pass fills a frequent-items sketch whose counts are off by less than an eighth of ``share``.
+    One pass fills a frequent-items sketch whose counts are off by less than a sixth of ``share``.
     """
     if not 1e-4 <= share <= 1:
         raise ValueError(f"share must lie between 0.0001 and 1, not {share!r}")
     tracked, reported = math.ceil(24 / share), math.ceil(2 / share)
-    grouped = values.where(F.col("key_value").isNotNull()).withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
-    partial = grouped.groupBy("key_kind", "group").agg(
-        F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(key_value, {tracked})").alias("sketch")
-    )
-    merged = partial.groupBy("key_kind").agg(
-        F.sum("rows").alias("rows_count"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
-    )
-    top = merged.select("key_kind", "rows_count", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")))
-    return top.where(F.col("count") >= 0.75 * share * F.col("rows_count")).select(
-        "key_kind", F.col("item").alias("key_value"), F.col("count").alias("count_estimate"), "rows_count"
+    return (
+        values.where("key_value IS NOT NULL")
+        .withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
+        .groupBy("key_kind", "group")
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(key_value, {tracked}) AS sketch"))
+        .groupBy("key_kind")
+        .agg(F.sum("rows").alias("rows_count"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .selectExpr("key_kind", "rows_count", f"inline(approx_top_k_estimate(sketch, {reported}))")
+        .where(F.col("count") >= 0.75 * share * F.col("rows_count"))
+        .selectExpr("key_kind", "item AS key_value", "count AS count_estimate", "rows_count")
     )
 
 
 def hot_keys(passengers: DataFrame, documents: DataFrame, share: float = 0.002) -> DataFrame:
     """Placeholders and very common passport numbers, phones and surnames."""
-    kinds = ({"key_kind": column, "key_value": F.col(column)} for column in ("phone_number", "lastname"))
-    numbers = passports(documents).select(F.lit("passport_number"), "doc_number")
-    return frequent_values(passengers.select(rows_of(kinds)).union(numbers), share)
+    of_passengers = passengers.unpivot([], ["phone_number", "lastname"], "key_kind", "key_value")
+    of_documents = passports(documents).selectExpr("'passport_number' AS key_kind", "doc_number AS key_value")
+    return frequent_values(of_passengers.unionByName(of_documents), share)
 
 
 def block_size_quantiles(
@@ -80,13 +93,14 @@ def block_size_quantiles(
 ) -> DataFrame:
     """Quantiles of the sizes of the blocks that the fuzzy checks compare, from a sketch."""
     quantiles = F.percentile_approx("size", [permille / 1000 for permille in permilles], accuracy=20_000)
-    sizes = block_sizes(passengers, documents, ["lastname_patronymic"])
-    schemes = sizes.groupBy("scheme").agg(F.count("*").alias("blocks"), quantiles.alias("sizes"))
-    points = (
-        {"permille": F.lit(permille).cast("bigint"), "blocks_count": F.col("blocks"), "block_size": F.col("sizes")[place]}
-        for place, permille in enumerate(permilles)
+    points = ({"permille": bigint(it), "block_size": F.col("sizes")[place]} for place, it in enumerate(permilles))
+    return (
+        block_sizes(passengers, documents, [FAMILY])
+        .groupBy("scheme")
+        .agg(F.count("*").alias("blocks_count"), quantiles.alias("sizes"))
+        .select("scheme", "blocks_count", rows_of(points))
+        .select("scheme", "permille", "blocks_count", "block_size")
     )
-    return schemes.select("scheme", rows_of(points))
 
 
 def fuzzy_pair_counts(passengers: DataFrame, seed: int = 0) -> DataFrame:
@@ -109,25 +123,21 @@ def fuzzy_pair_counts(passengers: DataFrame, seed: int = 0) -> DataFrame:
 
 def similar_names(passengers: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Nearly all pairs of full names that share most of their trigrams, whatever the case or field order."""
-    names = spread(name_counts(passengers), *NAME_FIELDS)
-    sets = names.select(*NAME_FIELDS, trigrams(*NAME_FIELDS).alias("tokens"), F.monotonically_increasing_id().alias("set_id"))
-    pairs = similar_sets(materialize(sets), threshold)
-    ordered = pairs.select(F.least(name_key(1), name_key(2)).alias("1"), F.greatest(name_key(1), name_key(2)).alias("2"), "similarity")
-    variants = (F.col(str(side))[field].alias(f"{field}_variant_{side}") for side in (1, 2) for field in NAME_FIELDS)
-    return ordered.select(*variants, "similarity")
+    names = spread(name_counts(passengers).select(*NAME_FIELDS), *NAME_FIELDS)
+    sets = materialize(names.withColumns({"tokens": trigrams(*NAME_FIELDS), "set_id": F.monotonically_increasing_id()}))
+    return smaller_first(similar_sets(sets, threshold), NAME_ORDER).select(*variant_columns(), "similarity")
 
 
 def _partner_tallies(probes: DataFrame, names: DataFrame) -> list[Row]:
     """One row per check: the probes' partners, the sum of squares of their numbers, and probes with any."""
-    by_firstname = near_join(probes, names, FAMILY, ["firstname"], 3).select("firstname_1", *FAMILY, "total_distance", F.lit(0))
-    by_each_field = near_join(probes, names, (), NAME_ORDER).select(
-        *(f"{field}_1" for field in NAME_FIELDS), F.lit(0), "total_distance"
+    by_firstname = near_join(probes, names, FAMILY, ["firstname"], max_distance=3).selectExpr(
+        "firstname_1 AS firstname", *FAMILY, "total_distance AS firstname_only"
     )
-    found = by_firstname.union(by_each_field).toDF(*NAME_FIELDS, "firstname_only", "each_within_1")
-    limits = {3: ("firstname_only", 1), 4: ("firstname_only", 2), 5: ("firstname_only", 3), 6: ("each_within_1", 1), 7: ("each_within_1", 3)}
-    per_probe = found.groupBy(*NAME_FIELDS).agg(
-        *(F.count_if(F.col(distance).between(1, limit)).alias(f"case_{case}") for case, (distance, limit) in limits.items())
+    by_all_fields = near_join(probes, names, (), NAME_ORDER).selectExpr(
+        *(f"{field}_1 AS {field}" for field in NAME_FIELDS), "total_distance AS all_fields"
     )
+    partners = (F.expr(f"count_if({counts}) AS case_{case}") for case, counts in _FUZZY_CASES.items())
+    per_probe = union_all([by_firstname, by_all_fields]).groupBy(*NAME_FIELDS).agg(*partners)
     tallies = (
         {
             "case_no": case,
@@ -135,11 +145,12 @@ def _partner_tallies(probes: DataFrame, names: DataFrame) -> list[Row]:
             "squares": F.sum(F.pow(f"case_{case}", 2)),
             "probes": F.count_if(F.col(f"case_{case}") > 0),
         }
-        for case in limits
+        for case in _FUZZY_CASES
     )
-    return per_probe.select(rows_of(tallies)).take(len(limits))
+    return per_probe.select(rows_of(tallies)).take(len(_FUZZY_CASES))
 
 
 def _is_precise(tally: Row, share: float) -> bool:
-    enough = tally.probes >= MIN_PROBES_WITH_PARTNERS
-    return enough and math.sqrt((1 - share) * tally.squares) <= MAX_RELATIVE_ERROR * tally.partners
+    if tally.probes < MIN_PROBES_WITH_PARTNERS:
+        return False
+    return math.sqrt((1 - share) * tally.squares) <= MAX_RELATIVE_ERROR * tally.partners

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.edits import distance_up_to, first_difference, letter_at
 from twinsift.functions.fields import NAME_FIELDS, NAME_ORDER, known, present, sum_of
-from twinsift.functions.measures import rows_of
+from twinsift.functions.measures import commonest, rows_of
 from twinsift.operators.pairs import total_edit_pairs
 from twinsift.operators.variants import document_groups, holders, usable_passports
 from twinsift.plans.lineage import materialize
@@ -21,12 +21,14 @@ def namesakes(passengers: DataFrame, documents: DataFrame) -> DataFrame:
     """
     name = list(NAME_FIELDS)
     records = passengers.where(present(name)).select(*name, "id", known("birth_date").alias("birth_date"))
-    shared = records.groupBy(name).agg(F.count_distinct("id").alias("passengers_count"))
-    records = materialize(skew_join(records, shared.where(F.col("passengers_count") > 1), name).distinct())
+    shared = records.groupBy(name).agg(F.count_distinct("id").alias("passengers_count")).where("passengers_count > 1")
+    records = materialize(skew_join(records, shared, name).distinct())
 
-    per_date = records.groupBy(*name, "passengers_count", "birth_date").agg(F.count("birth_date").alias("ids"))
-    dates = per_date.groupBy(*name, "passengers_count").agg(
-        F.count("birth_date").alias("birth_dates_count"), F.max("ids").alias("largest_birth_date_group")
+    dates = (
+        records.groupBy(*name, "passengers_count", "birth_date")
+        .agg(F.count("birth_date").alias("ids"))
+        .groupBy(*name, "passengers_count")
+        .agg(F.count("birth_date").alias("birth_dates_count"), F.max("ids").alias("largest_birth_date_group"))
     )
     held = holders(records, usable_passports(documents))
     numbers = held.groupBy(name).agg(F.count_distinct("doc_number").alias("passports_count"))
@@ -39,36 +41,42 @@ def passport_conflicts(passengers: DataFrame, documents: DataFrame, typo_distanc
     Each name on a number is compared with the number's leading name, the one with most passengers.
     """
     held = materialize(holders(passengers, usable_passports(documents)))
-    shared = held.groupBy("doc_number").agg(F.count_distinct("id").alias("holders")).where(F.col("holders") > 1)
+    shared = held.groupBy("doc_number").agg(F.count_distinct("id").alias("holders")).where("holders > 1")
     names = materialize(document_groups(skew_join(held, shared, ["doc_number"])))
-    rank = F.struct((-F.col("passengers_count")).alias("rarity"), *NAME_ORDER)
-    compared = skew_join(names, names.groupBy("doc_number").agg(F.min(rank).alias("leading")), ["doc_number"])
+    leaders = names.groupBy("doc_number").agg(commonest(NAME_ORDER, by="passengers_count").alias("leader"))
 
-    distances = [distance_up_to(F.col(field), F.col(f"leading.{field}"), typo_distance) for field in NAME_FIELDS]
+    distances = [distance_up_to(F.col(field), F.col("leader")[field], typo_distance) for field in NAME_FIELDS]
     conflicts = (F.least(*distances) < 0) | (sum_of(distances) > typo_distance)
-    numbers = compared.groupBy(
-        F.col("doc_number").alias("passport_number"),
-        *(F.col(f"leading.{field}").alias(field) for field in NAME_FIELDS),
-        F.col("holders").alias("passengers_count"),
-    ).agg(F.count("*").alias("names_count"), F.count_if(conflicts).alias("conflicting_names_count"))
-    return numbers.where(F.col("conflicting_names_count") > 0)
+    return (
+        skew_join(names, leaders, ["doc_number"])
+        .groupBy(
+            F.col("doc_number").alias("passport_number"),
+            *(F.col("leader")[field].alias(field) for field in NAME_FIELDS),
+            F.col("holders").alias("passengers_count"),
+        )
+        .agg(F.count("*").alias("names_count"), F.count_if(conflicts).alias("conflicting_names_count"))
+        .where("conflicting_names_count > 0")
+    )
 
 
 def typo_counts(passengers: DataFrame, documents: DataFrame) -> DataFrame:
     """Which characters get confused, dropped or added, from names one typo apart on one real passport."""
     names = materialize(holders(passengers, usable_passports(documents)).select("doc_number", *NAME_FIELDS).distinct())
-    pairs = total_edit_pairs(names, ["doc_number"]).drop("doc_number").distinct()
-    fields = ({"differing_field": it, "value_1": F.col(f"{it}_1"), "value_2": F.col(f"{it}_2")} for it in NAME_FIELDS)
-    pairs = pairs.select(rows_of(fields)).where("value_1 <> value_2")
+    fields = ({"differing_field": it, "first": F.col(f"{it}_1"), "second": F.col(f"{it}_2")} for it in NAME_FIELDS)
+    values = total_edit_pairs(names, ["doc_number"]).drop("doc_number").distinct().select(rows_of(fields))
 
-    first, second = F.col("value_1"), F.col("value_2")
-    ours, theirs = (letter_at(value, F.col("position")) for value in (first, second))
-    substituted = F.length(first) == F.length(second)
-    # Side 1 is the smaller text, so in a substitution it has the smaller character.
-    edits = pairs.withColumn("position", first_difference(first, second)).select(
-        "differing_field",
-        F.when(substituted, "substitution").otherwise("insert_or_delete").alias("edit_kind"),
-        F.when(substituted, ours).otherwise("").alias("character_1"),
-        F.when(F.length(first) > F.length(second), ours).otherwise(theirs).alias("character_2"),
+    first, second = F.col("first"), F.col("second")
+    in_first, in_second = letter_at(first, F.col("position")), letter_at(second, F.col("position"))
+    is_substitution = F.length(first) == F.length(second)
+    # The first text is the smaller, so in a substitution it has the smaller character.
+    return (
+        values.where(first != second)
+        .withColumn("position", first_difference(first, second))
+        .groupBy(
+            "differing_field",
+            F.when(is_substitution, "substitution").otherwise("insert_or_delete").alias("edit_kind"),
+            F.when(is_substitution, in_first).otherwise("").alias("character_1"),
+            F.when(F.length(first) > F.length(second), in_first).otherwise(in_second).alias("character_2"),
+        )
+        .agg(F.count("*").alias("pairs_count"))
     )
-    return edits.groupBy(edits.columns).agg(F.count("*").alias("pairs_count"))

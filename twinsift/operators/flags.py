@@ -69,9 +69,10 @@ def _passport_flags(passengers: DataFrame, documents: DataFrame) -> DataFrame:
     key = ["doc_number", *NAME_FIELDS]
     held = materialize(holders(passengers, passports(documents)))
     groups = materialize(document_groups(held).select(*key, "passengers_count"))
+    near = each_field_pairs(groups.select(key), ["doc_number"])
     flagged = [
         groups.where(F.col("passengers_count") > 1).select(*key, _bit("exact_name_passport")),
-        each_field_pairs(groups.select(key), ["doc_number"]).select("doc_number", both_sides(), _bit("near_name_passport")),
+        near.select("doc_number", both_sides(), _bit("near_name_passport")),
     ]
     return skew_join(held, _combined(union_all(flagged)), key).select("id", "flags")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.arguments import whole_number
-from twinsift.functions.fields import NAME_FIELDS, NAME_ORDER, PASSPORT, known
+from twinsift.functions.fields import NAME_FIELDS, NAME_ORDER, PASSPORT, is_known
 from twinsift.operators.pairs import (
     FAMILY,
     each_field_pairs,
@@ -87,7 +87,7 @@ def fuzzy_firstnames_on_passport(passengers: DataFrame, documents: DataFrame) ->
 def fuzzy_names_on_birth_date(passengers: DataFrame) -> DataFrame:
     """Full names one or two typos apart in all that share a birth date other than the default."""
     block = ["birth_date"]
-    names = materialize(name_counts(passengers.where(known("birth_date").isNotNull()), also=block))
+    names = materialize(name_counts(passengers.where(is_known("birth_date")), also=block))
     return pair_rows(total_edit_pairs(names, block, max_total=2), block, NAME_FIELDS, ["total_distance"])
 
 

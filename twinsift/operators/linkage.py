@@ -10,10 +10,12 @@ from twinsift.functions.measures import rows_of
 from twinsift.operators.variants import holders, usable_passports
 from twinsift.plans.edit_join import near_join
 from twinsift.plans.lineage import materialize
-from twinsift.plans.skew import common_members, skew_join
+from twinsift.plans.skew import common_members, skew_join, union_all
 
-# What a registration and a passenger with near names can have in common, the stronger first.
-EVIDENCE = ("passport", "birth_date")
+# What a registration and a passenger with near names can have in common; the smaller number is the stronger.
+_BY_PASSPORT, _BY_BIRTH_DATE = 1, 2
+_EVIDENCE = ["evidence", "value"]
+_QUESTION = [*_EVIDENCE, *NAME_FIELDS]
 
 
 def near_holders(wanted: DataFrame, held: DataFrame, block: list[str]) -> DataFrame:
@@ -24,11 +26,12 @@ def near_holders(wanted: DataFrame, held: DataFrame, block: list[str]) -> DataFr
     Only spellings are compared, however many ids carry each.
     """
     spelling = [*block, *NAME_FIELDS]
-    relevant = materialize(skew_join(held.select(*spelling, "id"), wanted.select(block).distinct(), block, "left_semi"))
+    relevant = skew_join(held.select(*spelling, "id"), wanted.select(block).distinct(), block, "left_semi")
+    relevant = materialize(relevant.distinct())
     pairs = near_join(wanted, materialize(relevant.select(spelling).distinct()), block, NAME_ORDER)
-    pairs = pairs.withColumnsRenamed({f"{field}_2": field for field in NAME_FIELDS})
-    own = [F.col(column if column in block else f"{column}_1").alias(column) for column in wanted.columns]
-    return skew_join(relevant, pairs, spelling).groupBy(*own, "id").agg(F.min("total_distance").alias("total_distance"))
+    hits = skew_join(relevant, pairs.withColumnsRenamed({f"{field}_2": field for field in NAME_FIELDS}), spelling)
+    wanted_row = (F.col(column if column in block else f"{column}_1").alias(column) for column in wanted.columns)
+    return hits.groupBy(*wanted_row, "id").agg(F.min("total_distance").alias("total_distance"))
 
 
 def passport_hits(registrations: DataFrame, passport_holders: DataFrame) -> DataFrame:
@@ -39,8 +42,8 @@ def passport_hits(registrations: DataFrame, passport_holders: DataFrame) -> Data
     spelling = ["doc_number", *NAME_FIELDS]
     usable = registrations.where(is_usable_passport() & present(NAME_FIELDS)).select("registration_id", *spelling)
     hits = near_holders(materialize(usable.select(spelling).distinct()), passport_holders, ["doc_number"])
-    return skew_join(usable, hits, spelling).select(
-        "registration_id", F.col("id").alias("passenger_id"), F.col("doc_number").alias("passport_number"), "total_distance"
+    return skew_join(usable, hits, spelling).selectExpr(
+        "registration_id", "id AS passenger_id", "doc_number AS passport_number", "total_distance"
     )
 
 
@@ -54,35 +57,49 @@ def best_matches(registrations: DataFrame, passengers: DataFrame, documents: Dat
     birth date? Each distinct question is answered once, and candidates are counted as the two
     answers less their overlap, so many registrations are never multiplied by many passengers.
     """
-    question = ["evidence", "shared", *NAME_FIELDS]
-    forms = registrations.select("registration_id", *NAME_FIELDS, "birth_date", "doc_type", "doc_number")
-    shared = (F.when(is_usable_passport(), F.col("doc_number")), known("birth_date").cast("string"))
-    asked = forms.select("*", rows_of({"evidence": rank, "shared": value} for rank, value in enumerate(shared)))
-    questions = asked.where(present(question)).select(question).distinct()
-    questions = materialize(questions.withColumn("question", F.monotonically_increasing_id()))
-
-    by_passport = holders(passengers, usable_passports(documents)).select(F.lit(0), "doc_number", *NAME_FIELDS, "id")
-    by_birth_date = passengers.select(F.lit(1), shared[1], *NAME_FIELDS, "id")
-    held = by_passport.union(by_birth_date).toDF(*question, "id").where(present(question))
-    answers = materialize(near_holders(questions, held, question[:2]).select("question", "evidence", "total_distance", "id"))
-
-    merit = F.struct("evidence", "total_distance", "id")
-    summary = answers.groupBy("question").agg(F.min(merit).alias("best"), F.count("*").alias("answers"))
-    answered = skew_join(asked, questions.join(summary, "question"), question, "left")
-    slots = [
-        F.max(F.when(F.col("evidence") == rank, F.col(column))).alias(f"{column}_{rank + 1}")
-        for column in ("question", "answers")
-        for rank in range(len(EVIDENCE))
+    evidence = [
+        {"evidence": _BY_PASSPORT, "value": F.when(is_usable_passport(), F.col("doc_number"))},
+        {"evidence": _BY_BIRTH_DATE, "value": known("birth_date").cast("string")},
     ]
-    linked = materialize(answered.groupBy("registration_id").agg(F.min("best").alias("best"), *slots))
+    asked = registrations.select("registration_id", *NAME_FIELDS, rows_of(evidence))
+    questions = asked.where(present(_QUESTION)).select(_QUESTION).distinct()
+    questions = materialize(questions.withColumn("question", F.monotonically_increasing_id()))
+    answers = near_holders(questions, _stored_evidence(passengers, documents), _EVIDENCE)
+    answers = materialize(answers.select("question", "evidence", "total_distance", "id"))
+    linked = materialize(_per_registration(asked, questions, answers))
 
     both = ["question_1", "question_2"]
-    overlap = common_members(linked.where(present(both)).select(both).distinct(), answers.select("question", "id"), "question")
-    counted = skew_join(linked, overlap.groupBy(both).count(), both, "left").fillna(0, ["answers_1", "answers_2", "count"])
-    return counted.select(
+    asked_together = linked.where(present(both)).select(both).distinct()
+    overlaps = common_members(asked_together, answers.select("question", "id"), "question").groupBy(both).count()
+    return skew_join(linked, overlaps, both, "left").selectExpr(
         "registration_id",
-        F.col("best.id").alias("passenger_id"),
-        F.get(F.lit(list(EVIDENCE)), F.col("best.evidence")).alias("matched_by"),
+        "best.id AS passenger_id",
+        f"decode(best.evidence, {_BY_PASSPORT}, 'passport', {_BY_BIRTH_DATE}, 'birth_date') AS matched_by",
         "best.total_distance",
-        (F.col("answers_1") + F.col("answers_2") - F.col("count")).alias("candidates_count"),
+        "nvl(answers_1, 0) + nvl(answers_2, 0) - nvl(count, 0) AS candidates_count",
+    )
+
+
+def _stored_evidence(passengers: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each full name of each id, once with each of its usable passports and once with its real birth date."""
+    by_passport = holders(passengers, usable_passports(documents)).withColumns(
+        {"evidence": F.lit(_BY_PASSPORT), "value": F.col("doc_number")}
+    )
+    by_birth_date = passengers.withColumns(
+        {"evidence": F.lit(_BY_BIRTH_DATE), "value": known("birth_date").cast("string")}
+    )
+    return union_all([by_passport, by_birth_date.where(present(_QUESTION))])
+
+
+def _per_registration(asked: DataFrame, questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each registration's ``best`` answer and, for each evidence with any, its question and number of answers."""
+    per_question = answers.groupBy("question").agg(
+        F.min(F.struct("evidence", "total_distance", "id")).alias("best"), F.count("*").alias("answers")
+    )
+    per_evidence = (
+        F.expr(f"max({column}) FILTER (WHERE evidence = {evidence}) AS {column}_{evidence}")
+        for column in ("question", "answers")
+        for evidence in (_BY_PASSPORT, _BY_BIRTH_DATE)
     )
+    answered = skew_join(asked, questions.join(per_question, "question"), _QUESTION, "left")
+    return answered.groupBy("registration_id").agg(F.min("best").alias("best"), *per_evidence)

@@ -7,11 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.fields import NAME_FIELDS, RECORD_FIELDS, is_real_number, known, present
-from twinsift.functions.measures import rows_of
-from twinsift.operators.clusters import MatchGraph
-from twinsift.operators.variants import holders
-from twinsift.plans.lineage import materialize, spool
+from twinsift.functions.fields import NAME_FIELDS, RECORD_FIELDS, is_known, known, present
+from twinsift.functions.measures import commonest
+from twinsift.plans.lineage import materialize
 from twinsift.plans.skew import skew_join
 
 
@@ -28,18 +26,21 @@ def without_exact_duplicates(passengers: DataFrame) -> Sifted:
     A row that lacks a name or a real birth date is a duplicate of its identical copies only. Kept
     rows get a ``removed_count``, and each removed row the ``kept_id`` that stands for it.
     """
-    columns = ["id", *RECORD_FIELDS]
-    incomplete = ~(present(NAME_FIELDS) & known("birth_date").isNotNull())
-    rows = materialize(passengers.select(*columns, F.monotonically_increasing_id().alias("row")))
-    rows = rows.withColumns({f"own_{column}": F.when(incomplete, F.col(column)) for column in ("id", "phone_number")})
-    key = [*NAME_FIELDS, "birth_date", "own_id", "own_phone_number"]
-    rank = F.struct("id", F.isnull("phone_number").alias("no_phone"), "phone_number", "row")
-    groups = rows.groupBy(key).agg(F.min(rank).alias("kept"), (F.count("*") - 1).alias("removed_count"))
+    is_incomplete = ~(present(NAME_FIELDS) & is_known("birth_date"))
+    own_values = {f"own_{column}": F.when(is_incomplete, F.col(column)) for column in ("id", "phone_number")}
+    key = [*NAME_FIELDS, "birth_date", *own_values]
+    # A number tells identical copies apart, so that exactly one of them is kept.
+    numbered = passengers.select("id", *RECORD_FIELDS, F.monotonically_increasing_id().alias("number"))
+    rows = materialize(numbered).withColumns(own_values)
+
+    standing = F.struct("id", F.isnull("phone_number").alias("has_no_phone"), "phone_number", "number")
+    groups = rows.groupBy(key).agg(F.min(standing).alias("kept"), (F.count("*") - 1).alias("removed_count"))
     groups = materialize(groups)
-
-    kept = groups.select("kept.id", *NAME_FIELDS, "birth_date", "kept.phone_number", "removed_count")
-    grouped = skew_join(rows, groups.where(F.col("removed_count") > 0), key, null_safe=True)
-    return Sifted(kept, grouped.where(F.col("row") != F.col("kept.row")).select(*columns, F.col("kept.id").alias("kept_id")))
+    grouped = skew_join(rows, groups.where("removed_count > 0"), key, null_safe=True)
+    return Sifted(
+        kept=groups.select("kept.id", *NAME_FIELDS, "birth_date", "kept.phone_number", "removed_count"),
+        set_aside=grouped.where("number <> kept.number").selectExpr("id", *RECORD_FIELDS, "kept.id AS kept_id"),
+    )
 
 
 def golden(passengers: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -47,84 +48,26 @@ def golden(passengers: DataFrame, clusters: DataFrame) -> DataFrame:
 
     ``clusters`` gives every passenger ``id`` its ``cluster_id`` and ``cluster_size``.
     """
-    no_text, no_date = F.lit(None).cast("string"), F.lit(None).cast("date")
-    cells = (
-        {"field": field, "text": no_text, "date": known(field)}
-        if field == "birth_date"
-        else {"field": field, "text": known(field), "date": no_date}
-        for field in RECORD_FIELDS
-    )
     cluster = ["cluster_id", "cluster_size"]
-    values = skew_join(passengers, clusters, ["id"]).select(*cluster, "id", rows_of(cells))
-    votes = values.groupBy(*cluster, "field", "text", "date").agg((-F.count_distinct("id")).alias("rarity"))
-
-    def winner(field: str):
-        value = "date" if field == "birth_date" else "text"
-        standing = F.when((F.col("field") == field) & F.col(value).isNotNull(), F.struct("rarity", value))
-        return F.min(standing)[value].alias(field)
-
-    records = votes.groupBy(cluster).agg(*map(winner, RECORD_FIELDS))
-    return records.select("cluster_id", *RECORD_FIELDS, F.col("cluster_size").alias("passengers_count"))
+    records = skew_join(passengers, clusters, ["id"]).withColumns({field: known(field) for field in RECORD_FIELDS})
+    # Each grouping set counts the values of one field and leaves the other fields null.
+    per_value = records.groupingSets([[*cluster, field] for field in RECORD_FIELDS], *cluster, *RECORD_FIELDS)
+    winners = (commonest([it], by="votes", among=F.col(it).isNotNull())[it].alias(it) for it in RECORD_FIELDS)
+    return (
+        per_value.agg(F.count_distinct("id").alias("votes"))
+        .groupBy(cluster)
+        .agg(*winners)
+        .selectExpr("cluster_id", *RECORD_FIELDS, "cluster_size AS passengers_count")
+    )
 
 
 def documents_by_cluster(documents: DataFrame, clusters: DataFrame) -> Sifted:
     """Each cluster's documents once. Rows with a null, or of an id without a cluster, are set aside."""
-    owners = clusters.select(F.col("id").alias("passenger_id"), "cluster_id")
+    owners = clusters.selectExpr("id AS passenger_id", "cluster_id")
     assigned = materialize(skew_join(documents, owners, ["passenger_id"], "left"))
     key = ["cluster_id", "doc_type", "doc_number"]
-    merged = assigned.where(present(key)).groupBy(key).agg(
-        F.count_distinct("passenger_id").alias("holders_count"), F.count("*").alias("rows_count")
+    counts = [F.count_distinct("passenger_id").alias("holders_count"), F.count("*").alias("rows_count")]
+    return Sifted(
+        kept=assigned.where(present(key)).groupBy(key).agg(*counts),
+        set_aside=assigned.where(~present(key)).select(documents.columns),
     )
-    return Sifted(merged, assigned.where(~present(key)).select(documents.columns))
-
-
-def merge_until_stable(passengers: DataFrame, documents: DataFrame) -> DataFrame:
-    """Merge matching persons, pool their values and match again, until nothing more merges.
-
-    Every id starts as a person. Two persons match if some name of each is within one edit in every
-    field and they share a real document or birth date. After a merge the name may come from one
-    record and the document from another, which links people whom no two single records link
-    (Benjelloun et al., 2009). Pooling only adds matches, so the result does not depend on the order.
-
-    Returns every ``id`` with its ``person_id`` (the smallest id), ``person_size`` and
-    ``merge_passes``, the pass that completed the person, 0 for a lone id.
-    """
-    clue = ["is_document", "doc_type", "value"]
-    papers = documents.where(is_real_number("doc_number")).select("passenger_id", "doc_type", "doc_number")
-    by_document = holders(passengers, papers, fields=()).select("id", F.lit(True), "doc_type", "doc_number")
-    by_birth_date = passengers.select("id", F.lit(False), F.lit(""), known("birth_date").cast("string"))
-    clues = by_document.union(by_birth_date).toDF("id", *clue).where(present(clue)).withColumn("has_grown", F.lit(True))
-    names = passengers.where(present(NAME_FIELDS)).select("id", *NAME_FIELDS)
-
-    graph, merges = None, []
-    while True:
-        clues = spool(_contested(clues, clue))
-        open_clues = clues.where("is_open")
-        their_names = skew_join(names, open_clues.select("id").distinct(), ["id"], "left_semi").distinct()
-        graph = MatchGraph.of(skew_join(open_clues, their_names, ["id"]), clue, earlier=graph)
-        merged = spool(graph.clusters().select("id", "cluster_id"))
-        if merged.isEmpty():
-            break
-        merges.append(merged)
-        clues = _renamed(clues, merged, "id").select("id", *clue, F.isnotnull("cluster_id").alias("has_grown"))
-        names = spool(_renamed(names, merged, "id").drop("cluster_id"))
-
-    persons = passengers.select("id", F.col("id").alias("person_id"), F.lit(0).cast("bigint").alias("merge_passes")).distinct()
-    for number, merged in enumerate(merges, start=1):
-        passes = F.when(F.col("cluster_id").isNotNull(), number).otherwise(F.col("merge_passes"))
-        persons = _renamed(persons, merged, "person_id").withColumn("merge_passes", passes).drop("cluster_id")
-    persons = materialize(persons)
-    sizes = persons.groupBy("person_id").agg(F.count("*").alias("person_size"))
-    return skew_join(persons, sizes, ["person_id"]).select("id", "person_id", "person_size", "merge_passes")
-
-
-def _contested(clues: DataFrame, clue: list[str]) -> DataFrame:
-    """The clues of several persons; the others can never link again. One ``is_open`` if a holder has just grown."""
-    holdings = clues.groupBy(clue).agg((F.min("id") < F.max("id")).alias("shared"), F.max("has_grown").alias("is_open"))
-    return skew_join(clues, holdings.where("shared"), clue).select("id", *clue, "is_open").distinct()
-
-
-def _renamed(rows: DataFrame, merged: DataFrame, column: str) -> DataFrame:
-    """Replace the persons in ``column`` by those that they were merged into."""
-    joined = skew_join(rows, merged.withColumnRenamed("id", column), [column], "left")
-    return joined.withColumn(column, F.coalesce("cluster_id", column))

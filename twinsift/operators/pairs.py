@@ -57,13 +57,16 @@ def variant_names(fields: Sequence[str] = NAME_FIELDS) -> list[str]:
 
 def variant_columns(fields: Sequence[str] = NAME_FIELDS) -> list[Column]:
     """The two spellings of a pair, under their report names."""
-    return [F.col(f"{field}_{side}").alias(f"{field}_variant_{side}") for side in (1, 2) for field in fields]
+    return [F.expr(f"{field}_{side} AS {field}_variant_{side}") for side in (1, 2) for field in fields]
 
 
 def count_columns() -> list[Column]:
     """How many records carry each spelling of a pair, and both together."""
-    first, second = F.col("records_count_1"), F.col("records_count_2")
-    return [first.alias("variant_1_count"), second.alias("variant_2_count"), (first + second).alias("total_possible_duplicates")]
+    return [
+        F.expr("records_count_1 AS variant_1_count"),
+        F.expr("records_count_2 AS variant_2_count"),
+        F.expr("records_count_1 + records_count_2 AS total_possible_duplicates"),
+    ]
 
 
 def pair_rows(pairs: DataFrame, block: Sequence[str], fields: Sequence[str], details: Sequence[str]) -> DataFrame:
@@ -73,10 +76,9 @@ def pair_rows(pairs: DataFrame, block: Sequence[str], fields: Sequence[str], det
 
 def repeat_rows(names: DataFrame, block: Sequence[str], fields: Sequence[str], distances: Sequence[str]) -> DataFrame:
     """Report rows like :func:`pair_rows` for spellings that several records carry, each counted once."""
-    counts = ("variant_1_count", "variant_2_count", "total_possible_duplicates")
-    return names.where(F.col("records_count") > 1).select(
+    return names.where("records_count > 1").selectExpr(
         *block,
-        *(F.col(field).alias(name) for field, name in zip([*fields, *fields], variant_names(fields), strict=True)),
-        *(F.lit(0).cast("bigint").alias(distance) for distance in distances),
-        *(F.col("records_count").alias(name) for name in counts),
+        *(f"{field} AS {field}_variant_{side}" for side in (1, 2) for field in fields),
+        *(f"0L AS {distance}" for distance in distances),
+        *(f"records_count AS {count}" for count in ("variant_1_count", "variant_2_count", "total_possible_duplicates")),
     )

@@ -4,46 +4,55 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.fields import NAME_FIELDS, RECORD_FIELDS, is_usable_passport
-from twinsift.functions.measures import rows_of, total
-from twinsift.operators.variants import name_counts
-from twinsift.plans.skew import skew_join, union_all
+from twinsift.functions.fields import RECORD_FIELDS, is_usable_passport
+from twinsift.functions.measures import bigint, commonest, rows_of, total
+from twinsift.plans.skew import union_all
+from twinsift.sources.literal import with_every
+
+# For each fault of a passenger id: when it applies, and what it counts.
+KEY_FAULTS = {
+    "orphan_documents": ("records = 0", "papers"),
+    "repeated_passenger": ("records > distinct_records", "records - distinct_records"),
+    "conflicting_passenger": ("distinct_records > 1", "distinct_records"),
+    "repeated_document": ("records > 0 AND papers > distinct_papers", "papers - distinct_papers"),
+    "no_passport": ("records > 0 AND passports = 0", "papers"),
+    "several_passports": ("records > 0 AND passports > 1", "passports"),
+}
 
 
 def counts_and_samples(tables: Mapping[str, DataFrame], sample_rows: int = 5) -> DataFrame:
     """Each table's row count beside a few of its rows as JSON, to verify a load by eye."""
+    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
     parts = []
     for name, rows in tables.items():
         label = F.lit(name).alias("table_name")
-        as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
         parts.append(rows.limit(sample_rows).select(label, as_json.alias("row_json")))
         parts.append(rows.select(label, F.count("*").alias("row_count")))
-    per_table = union_all(parts).groupBy("table_name").agg(
-        F.max("row_count").alias("row_count"), F.sort_array(F.collect_list("row_json")).alias("sample")
+    return (
+        union_all(parts)
+        .groupBy("table_name")
+        .agg(F.max("row_count").alias("row_count"), F.sort_array(F.collect_list("row_json")).alias("sample"))
+        .selectExpr("table_name", "row_count", "posexplode(sample) AS (position, row_json)")
+        .selectExpr("table_name", "position + 1L AS sample_no", "row_count", "row_json")
     )
-    numbered = per_table.select("table_name", "row_count", F.posexplode("sample").alias("position", "row_json"))
-    return numbered.select("table_name", (F.col("position") + 1).cast("bigint").alias("sample_no"), "row_count", "row_json")
 
 
 def column_profile(rows: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
     """Nulls, blanks, distinct values and the most frequent value of each column, from one scan."""
     cells = rows.select(rows_of({"column_name": column, "value": F.col(column).cast("string")} for column in columns))
-    # One blank row per column keeps the columns of an empty table in the profile.
-    listed = rows.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
+    frequencies = with_every(cells.groupBy("column_name", "value").count(), "column_name", columns)
     value, count = F.col("value"), F.col("count")
-    top = F.min(F.when(value.isNotNull(), F.struct((-count).alias("rarity"), value)))
-    frequencies = union_all([cells.groupBy("column_name", "value").count(), listed])
     return frequencies.groupBy(F.lit(table_name).alias("table_name"), "column_name").agg(
         total(count).alias("rows_count"),
         total(F.when(value.isNull(), count)).alias("null_count"),
         total(F.when(value == "", count)).alias("empty_count"),
         F.count(value).alias("distinct_count"),
-        F.max(F.length(value)).cast("bigint").alias("max_length"),
-        top["value"].alias("top_value"),
-        F.coalesce(-top["rarity"], F.lit(0)).alias("top_count"),
+        bigint(F.max(F.length(value))).alias("max_length"),
+        commonest(["value"], by="count", among=value.isNotNull())["value"].alias("top_value"),
+        F.max(F.when(value.isNotNull(), count).otherwise(0)).alias("top_count"),
     )
 
 
@@ -55,40 +64,22 @@ def registry_profile(passengers: DataFrame, documents: DataFrame) -> DataFrame:
 
 def key_faults(passengers: DataFrame, documents: DataFrame) -> DataFrame:
     """One row per passenger id and fault that hides it from the passport checks or inflates their counts."""
-    records = passengers.groupBy(F.col("id").alias("passenger_id"), *RECORD_FIELDS).agg(F.count("*").alias("record_copies"))
+    records = passengers.groupBy("id", *RECORD_FIELDS).agg(F.count("*").alias("record_copies"))
     papers = documents.groupBy("passenger_id", "doc_type", "doc_number").agg(F.count("*").alias("paper_copies"))
-    per_id = union_all([records.select("passenger_id", "record_copies"), papers]).groupBy("passenger_id").agg(
-        total("record_copies").alias("records"),
-        F.count("record_copies").alias("distinct_records"),
-        total("paper_copies").alias("papers"),
-        F.count("paper_copies").alias("distinct_papers"),
-        F.count_if(is_usable_passport()).alias("passports"),
+    faults = (
+        {"issue": issue, "issue_count": F.when(F.expr(applies), F.expr(count))}
+        for issue, (applies, count) in KEY_FAULTS.items()
+    )
+    return (
+        union_all([records.withColumnRenamed("id", "passenger_id"), papers])
+        .groupBy("passenger_id")
+        .agg(
+            total("record_copies").alias("records"),
+            F.count("record_copies").alias("distinct_records"),
+            total("paper_copies").alias("papers"),
+            F.count("paper_copies").alias("distinct_papers"),
+            F.count_if(is_usable_passport()).alias("passports"),
+        )
+        .select("passenger_id", rows_of(faults))
+        .where("issue_count IS NOT NULL")
     )
-
-    def over(count: Column, bound: int) -> Column:
-        return F.when((F.col("records") > 0) & (count > bound), count)
-
-    faults = {
-        "orphan_documents": F.when(F.col("records") == 0, F.col("papers")),
-        "repeated_passenger": over(F.col("records") - F.col("distinct_records"), 0),
-        "conflicting_passenger": over(F.col("distinct_records"), 1),
-        "repeated_document": over(F.col("papers") - F.col("distinct_papers"), 0),
-        "no_passport": F.when((F.col("records") > 0) & (F.col("passports") == 0), F.col("papers")),
-        "several_passports": over(F.col("passports"), 1),
-    }
-    found = per_id.select("passenger_id", rows_of({"issue": issue, "issue_count": count} for issue, count in faults.items()))
-    return found.where(F.col("issue_count").isNotNull())
-
-
-def mixed_gender_names(passengers: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Full names of which the dictionary lists one field as male and another as female.
-
-    A lost or added ending does that, and leaves the record one edit from a relative's.
-    """
-    names = name_counts(passengers)
-    for field in NAME_FIELDS:
-        entries = dictionary.where(F.col("name_kind") == field).select("spelling", "gender")
-        names = skew_join(names, entries.toDF(field, f"{field}_gender"), [field], "left")
-    genders = [f"{field}_gender" for field in NAME_FIELDS]
-    is_mixed = F.array_contains(F.array(*genders), "male") & F.array_contains(F.array(*genders), "female")
-    return names.where(is_mixed).select(*NAME_FIELDS, *genders, "records_count")

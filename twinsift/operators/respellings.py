@@ -1,4 +1,4 @@
-"""Checks for duplicates that counting typos misses: other scripts, swapped fields, new surnames."""
+"""Checks for duplicates that counting typos misses: other scripts, swapped fields, initials, new surnames."""
 
 from __future__ import annotations
 
@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.edits import exchange_at, first_difference, letters
-from twinsift.functions.fields import NAME_FIELDS, digits, is_real_number, known, present
-from twinsift.functions.measures import rows_of
-from twinsift.functions.text import latin_form, normalized
+from twinsift.functions.fields import NAME_FIELDS, digits, is_known, is_real_number, present
+from twinsift.functions.measures import bigint, commonest
+from twinsift.functions.text import is_initial, latin_form, normalized
 from twinsift.operators.pairs import name_key, pair_rows, variant_columns
 from twinsift.operators.variants import name_counts
-from twinsift.plans.edit_join import near_join, near_pairs, reassembled, singled_out
+from twinsift.plans.edit_join import near_pairs, reassembled, singled_out
 from twinsift.plans.lineage import materialize
 from twinsift.plans.skew import suffixed, tiled_pairs, union_all
 
@@ -21,33 +21,35 @@ MAX_MAPPED_LETTERS = 1_000
 
 def normalized_duplicates(passengers: DataFrame) -> DataFrame:
     """Full names that repeat once case, spacing, Unicode form and look-alike letters are levelled."""
-    levelled = name_counts(passengers).select(*(normalized(field).alias(field) for field in NAME_FIELDS), "records_count")
-    groups = levelled.groupBy(*NAME_FIELDS).agg(
-        F.sum("records_count").alias("duplicates_count"), F.count("*").alias("spellings_count")
+    return (
+        name_counts(passengers)
+        .withColumns({field: normalized(field) for field in NAME_FIELDS})
+        .groupBy(*NAME_FIELDS)
+        .agg(F.sum("records_count").alias("duplicates_count"), F.count("*").alias("spellings_count"))
+        .where("duplicates_count > 1")
     )
-    return groups.where(F.col("duplicates_count") > 1)
 
 
 def transliterated_duplicates(passengers: DataFrame, letter_map: DataFrame) -> DataFrame:
     """People with one birth date who are recorded both in Cyrillic and in Latin letters."""
-    entries = letter_map.where(F.length("letter") == 1).select("letter", "latin").take(MAX_MAPPED_LETTERS + 1)
+    entries = letter_map.where("length(letter) = 1").select("letter", "latin").take(MAX_MAPPED_LETTERS + 1)
     if len(entries) > MAX_MAPPED_LETTERS:
         raise ValueError(f"a letter map may have at most {MAX_MAPPED_LETTERS} letters")
     mapping = dict(entries)
 
     whole_name = F.concat(*NAME_FIELDS)
-    forms = passengers.where(present(NAME_FIELDS) & known("birth_date").isNotNull()).select(
-        *(latin_form(field, mapping).alias(f"{field}_latin") for field in NAME_FIELDS),
-        "birth_date",
-        "id",
-        (F.translate(whole_name, "".join(mapping), "") != whole_name).alias("is_cyrillic"),
+    latin_forms = {f"{field}_latin": latin_form(field, mapping) for field in NAME_FIELDS}
+    return (
+        passengers.where(present(NAME_FIELDS) & is_known("birth_date"))
+        .withColumns({**latin_forms, "is_cyrillic": F.translate(whole_name, "".join(mapping), "") != whole_name})
+        .groupBy(*latin_forms, "birth_date")
+        .agg(
+            F.count_distinct("id").alias("passengers_count"),
+            F.count_if("is_cyrillic").alias("cyrillic_rows"),
+            F.count_if(~F.col("is_cyrillic")).alias("latin_rows"),
+        )
+        .where("passengers_count > 1 AND cyrillic_rows > 0 AND latin_rows > 0")
     )
-    groups = forms.groupBy(*(f"{field}_latin" for field in NAME_FIELDS), "birth_date").agg(
-        F.count_distinct("id").alias("passengers_count"),
-        F.count_if("is_cyrillic").alias("cyrillic_rows"),
-        F.count_if(~F.col("is_cyrillic")).alias("latin_rows"),
-    )
-    return groups.where("passengers_count > 1 AND cyrillic_rows > 0 AND latin_rows > 0")
 
 
 def swapped_fields(passengers: DataFrame) -> DataFrame:
@@ -55,9 +57,9 @@ def swapped_fields(passengers: DataFrame) -> DataFrame:
 
     Three values have at most six arrangements, so no group of the join can be larger.
     """
-    names = name_counts(passengers).withColumn("values", F.sort_array(F.array(*NAME_FIELDS)))
-    names = names.withColumn("code", F.xxhash64("values"))
-    key = ["code", "values"]
+    contents = F.sort_array(F.array(*NAME_FIELDS))
+    names = name_counts(passengers).withColumns({"code": F.xxhash64(contents), "contents": contents})
+    key = ["code", "contents"]
     pairs = suffixed(names, 1, key).join(suffixed(names, 2, key).hint("merge"), key)
     return pair_rows(pairs.where(name_key(1) < name_key(2)), (), NAME_FIELDS, ())
 
@@ -78,83 +80,63 @@ def transposed_letters(passengers: DataFrame) -> DataFrame:
 def changed_lastnames(passengers: DataFrame, typo_distance: int = 3) -> DataFrame:
     """Surnames more than ``typo_distance`` apart under one first name, patronymic, birth date and phone."""
     person = ["firstname", "patronymic", "birth_date", "phone_digits"]
-    usable = passengers.where(present(NAME_FIELDS) & known("birth_date").isNotNull() & is_real_number("phone_number"))
-    lastnames = usable.withColumn("phone_digits", digits("phone_number")).groupBy(*person, "lastname")
-    pairs = tiled_pairs(materialize(lastnames.agg(F.count_distinct("id").alias("passengers"))), person, "lastname")
-    return pairs.select(
+    lastnames = (
+        passengers.where(present(NAME_FIELDS) & is_known("birth_date") & is_real_number("phone_number"))
+        .withColumn("phone_digits", digits("phone_number"))
+        .groupBy(*person, "lastname")
+        .agg(F.count_distinct("id").alias("passengers"))
+    )
+    pairs = tiled_pairs(materialize(lastnames), person, "lastname").select(
         *person,
         *variant_columns(["lastname"]),
-        F.levenshtein("lastname_1", "lastname_2").cast("bigint").alias("lastname_distance"),
+        bigint(F.levenshtein("lastname_1", "lastname_2")).alias("lastname_distance"),
         F.col("passengers_1").alias("passengers_1_count"),
         F.col("passengers_2").alias("passengers_2_count"),
-    ).where(F.col("lastname_distance") > typo_distance)
+    )
+    return pairs.where(F.col("lastname_distance") > typo_distance)
 
 
 def expanded_initials(passengers: DataFrame) -> DataFrame:
     """For names with an initial as first name or patronymic, the full name that they most likely stand for.
 
     A candidate has the same surname and real birth date, no initials, and fits letter by letter. The
-    one with the most records is suggested; ``candidates_count`` above 1 means that it is a guess.
+    one with the most records is suggested; a ``candidates_count`` above 1 means that it is a guess.
     """
     given = ("firstname", "patronymic")
-    names = materialize(name_counts(passengers.where(known("birth_date").isNotNull()), also=["birth_date"]))
-    is_initial = {field: F.col(field).rlike(r"\A\p{L}\.?\z") for field in given}
-    has_initial = is_initial["firstname"] | is_initial["patronymic"]
-
-    def short_form(field: str, shortened: Column) -> Column:
-        return F.when(shortened, F.left(field, F.lit(1))).otherwise(F.col(field))
-
-    ways = (["firstname"], ["patronymic"], given)
-    forms = (F.struct(*(short_form(it, F.lit(it in way)).alias(f"short_{it}") for it in given)) for way in ways)
-    key = ["lastname", "birth_date", *(f"short_{field}" for field in given)]
-    rank = F.struct((-F.col("records_count")).alias("rarity"), *given)
-    full_names = names.where(~has_initial).select("*", F.inline(F.array_distinct(F.array(*forms))))
-    candidates = full_names.groupBy(key).agg(F.min(rank).alias("best"), F.count("*").alias("candidates_count"))
-
-    shortened = names.where(has_initial).withColumns({f"short_{it}": short_form(it, is_initial[it]) for it in given})
+    names = materialize(name_counts(passengers.where(is_known("birth_date")), also=["birth_date"]))
+    has_initial = is_initial("firstname") | is_initial("patronymic")
+
+    def short_form(*shortened: bool | Column) -> Column:
+        parts = zip(given, shortened, strict=True)
+        return F.array(*(F.when(F.lit(short), F.left(it, F.lit(1))).otherwise(F.col(it)) for it, short in parts))
+
+    key = ["lastname", "birth_date", "short_form"]
+    short_forms = F.array_distinct(F.array(short_form(True, False), short_form(False, True), short_form(True, True)))
+    candidates = (
+        names.where(~has_initial)
+        .withColumn("short_form", F.explode(short_forms))
+        .groupBy(key)
+        .agg(commonest(given, by="records_count").alias("best"), F.count("*").alias("candidates_count"))
+    )
     suggestion = (F.col("best")[field].alias(f"full_{field}") for field in given)
-    matched = shortened.join(candidates, key)
-    return matched.select(*NAME_FIELDS, "birth_date", "records_count", *suggestion, "candidates_count")
+    return (
+        names.where(has_initial)
+        .withColumn("short_form", short_form(*map(is_initial, given)))
+        .join(candidates, key)
+        .select(*NAME_FIELDS, "birth_date", "records_count", *suggestion, "candidates_count")
+    )
 
 
 def slipped_birth_dates(passengers: DataFrame) -> DataFrame:
     """Two real birth dates under one full name that differ in ``one_digit`` or by ``day_and_month`` exchanged."""
-    counts = name_counts(passengers.where(known("birth_date").isNotNull()), also=["birth_date"])
-    dates = materialize(counts.withColumn("text", F.col("birth_date").cast("string")))
-    mistyped = near_pairs(dates, NAME_FIELDS, ["text"]).withColumn("slip", F.lit("one_digit"))
+    dates = materialize(name_counts(passengers.where(is_known("birth_date")), also=["birth_date"]))
+    mistyped = near_pairs(dates.withColumn("text", F.col("birth_date").cast("string")), NAME_FIELDS, ["text"])
 
-    month, day, key = F.month("birth_date"), F.day("birth_date"), [*NAME_FIELDS, "birth_date_2"]
-    earlier = dates.where((month < day) & (day <= 12))
-    earlier = earlier.withColumn("birth_date_2", F.when(day <= 12, F.make_date(F.year("birth_date"), day, month)))
+    year, month, day = F.year("birth_date"), F.month("birth_date"), F.day("birth_date")
+    key = [*NAME_FIELDS, "birth_date_2"]
+    earlier = dates.withColumn("birth_date_2", F.when((month < day) & (day <= 12), F.make_date(year, day, month)))
     exchanged = suffixed(earlier, 1, key).join(suffixed(dates, 2, NAME_FIELDS), key)
-    slips = union_all([mistyped, exchanged.withColumn("slip", F.lit("day_and_month"))])
-    return slips.select(*NAME_FIELDS, "birth_date_1", "birth_date_2", "slip", "records_count_1", "records_count_2")
-
-
-def field_values(passengers: DataFrame) -> DataFrame:
-    """Each non-empty ``spelling`` of each name field (``name_kind``), with its ``records_count``."""
-    values = passengers.select(rows_of({"name_kind": field, "spelling": F.col(field)} for field in NAME_FIELDS))
-    return values.where(F.col("spelling") != "").groupBy("name_kind", "spelling").agg(F.count("*").alias("records_count"))
-
 
-def dictionary_corrections(passengers: DataFrame, dictionary: DataFrame, max_distance: int = 2) -> DataFrame:
-    """The nearest dictionary spelling for each value that the dictionary lacks; null if none is close.
-
-    Among equally near spellings the one that most passengers have wins, then the smallest.
-    """
-    key = ["name_kind", "spelling"]
-    entries = dictionary.select(*key, F.lit(0).cast("bigint").alias("records_count"), F.lit(True).alias("listed"))
-    values = field_values(passengers).withColumn("listed", F.lit(False)).union(entries).groupBy(key)
-    values = materialize(values.agg(F.sum("records_count").alias("records_count"), F.max("listed").alias("listed")))
-    unknown, listed = values.where("NOT listed").drop("listed"), values.where("listed").drop("listed")
-
-    pairs = near_join(unknown.select(key), listed, ["name_kind"], ["spelling"], max_distance)
-    merit = F.struct("spelling_distance", (-F.col("records_count_2")).alias("rarity"), "spelling_2")
-    best = pairs.groupBy("name_kind", F.col("spelling_1").alias("spelling")).agg(F.min(merit).alias("best"))
-    return unknown.join(best, key, "left").select(
-        "name_kind",
-        F.col("spelling").alias("observed"),
-        "records_count",
-        F.col("best.spelling_2").alias("suggestion"),
-        F.col("best.spelling_distance").alias("name_distance"),
-    )
+    slips = {"one_digit": mistyped, "day_and_month": exchanged}
+    found = union_all(pairs.withColumn("slip", F.lit(slip)) for slip, pairs in slips.items())
+    return found.select(*NAME_FIELDS, "birth_date_1", "birth_date_2", "slip", "records_count_1", "records_count_2")

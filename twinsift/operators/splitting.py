@@ -3,7 +3,7 @@
 Two ids contradict each other if they have different real birth dates, or if a clerk has judged
 them different people. An id whose own rows disagree on the birth date counts as having none.
 Separating all such ids by cutting the fewest links is the multicut problem, which is NP-hard. The
-parts found here are always free of contradictions and connected; the cut is small, not proven least.
+parts found here are always connected and free of contradictions; the cut is small, not proven least.
 """
 
 from __future__ import annotations
@@ -15,15 +15,16 @@ from twinsift.functions.fields import known
 from twinsift.functions.measures import total
 from twinsift.operators.clusters import MatchGraph, clusters_of, with_lone_ids
 from twinsift.operators.verdicts import PAIR, pairs_judged
-from twinsift.plans.kernels import cut_clusters
+from twinsift.plans import kernels
 from twinsift.plans.lineage import materialize, spool
-from twinsift.plans.skew import skew_join, suffixed, union_all
-from twinsift.session import task_count
+from twinsift.plans.skew import dealt_out, skew_join, suffixed, union_all
 
 # Clusters with up to this many memberships are cut link by link, in a task; larger ones by joins.
 MAX_TASK_CLUSTER = 500
 MEMBERSHIPS_PER_TASK = 20_000
 
+_NO_DAY = 2**31 - 1
+
 
 def split_clusters(passengers: DataFrame, documents: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every ``id`` with its passport cluster (``cluster_before``) and the part that it ends in.
@@ -32,62 +33,75 @@ def split_clusters(passengers: DataFrame, documents: DataFrame, reviews: DataFra
     """
     graph = MatchGraph.by_passport(passengers, documents).materialized()
     day = F.unix_date(known("birth_date"))
-    dates = passengers.groupBy("id").agg(F.when(F.min(day) == F.max(day), F.min(day)).alias("day"))
-    ids = materialize(graph.clusters().select("id", "cluster_id").join(dates, "id"))
+    days = passengers.groupBy("id").agg(F.when(F.min(day) == F.max(day), F.min(day)).alias("day"))
+    ids = materialize(graph.clusters().select("id", "cluster_id").join(days, "id"))
     members = materialize(skew_join(graph.members.select("id", "group"), ids, ["id"]))
-    denied = materialize(_within(pairs_judged(reviews, same_person=False), ids, ["cluster_id"]))
+    denied = materialize(_agreeing(pairs_judged(reviews, same_person=False), ids, "cluster_id"))
 
-    contradicts = (F.min("day") < F.max("day")) | (F.count("id_1") > 0)
-    clusters = union_all([members, denied]).groupBy("cluster_id").agg(F.count("group").alias("size"), contradicts.alias("torn"))
-    torn = spool(clusters.where("torn").select("cluster_id", "size", (F.col("size") > MAX_TASK_CLUSTER).alias("large")))
-    memberships, large_clusters = torn.agg(total("size"), F.count_if("large")).first()
+    torn = spool(_torn_clusters(members, denied))
+    memberships, large_clusters = torn.agg(total("size"), F.count_if("is_large")).first()
 
-    def of_size(large: bool) -> list[DataFrame]:
-        chosen = torn.where(F.col("large") == large)
-        return [skew_join(rows, chosen, ["cluster_id"], "left_semi") for rows in (members, denied)]
+    def of_torn(condition: str) -> list[DataFrame]:
+        return [skew_join(rows, torn.where(condition), ["cluster_id"], "left_semi") for rows in (members, denied)]
 
-    parts = _cut_in_tasks(*of_size(False), graph.adjacent, memberships)
+    parts = _cut_in_tasks(*of_torn("NOT is_large"), graph.adjacent, memberships)
     if large_clusters:
-        parts = parts.union(_cut_by_birth_date(*of_size(True), graph.adjacent))
+        parts = parts.unionByName(_cut_by_birth_date(*of_torn("is_large"), graph.adjacent))
     placed = passengers.select("id").distinct().join(ids, "id", "left").join(parts, "id", "left")
-    before = F.coalesce("cluster_id", "id")
-    return placed.select("id", before.alias("cluster_before"), F.coalesce("part", before).alias("cluster_id"))
+    return placed.selectExpr(
+        "id",
+        "coalesce(cluster_id, id) AS cluster_before",
+        "coalesce(part, cluster_id, id) AS cluster_id",
+        "part IS NOT NULL AS was_split",
+    )
+
+
+def _agreeing(pairs: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """The pairs whose two ids have the same value in ``column``, with that value."""
+    first, second = (ids.select("id", column).toDF(side, column) for side in PAIR)
+    return skew_join(skew_join(pairs.select(PAIR), first, ["id_1"]), second, ["id_2", column])
 
 
-def _within(pairs: DataFrame, ids: DataFrame, columns: list[str]) -> DataFrame:
-    """The pairs whose two ids agree in ``columns``, with those columns."""
-    first, second = (suffixed(ids.select("id", *columns), side, columns) for side in (1, 2))
-    return skew_join(skew_join(pairs, first, ["id_1"]), second, ["id_2", *columns]).select(*columns, *PAIR)
+def _torn_clusters(members: DataFrame, denied: DataFrame) -> DataFrame:
+    """The clusters that hold a contradiction, with their ``size`` in memberships."""
+    return (
+        union_all([members, denied])
+        .groupBy("cluster_id")
+        .agg(F.count("group").alias("size"), F.expr("min(day) < max(day) OR count(id_1) > 0 AS is_torn"))
+        .where("is_torn")
+        .selectExpr("cluster_id", "size", f"size > {MAX_TASK_CLUSTER} AS is_large")
+    )
 
 
 def _cut_in_tasks(members: DataFrame, denied: DataFrame, adjacent: DataFrame, memberships: int) -> DataFrame:
     groups = members.select(F.col("group").alias("group_1"), "cluster_id").distinct()
-    kinds = [
-        members.select("cluster_id", "id", "group"),
-        skew_join(adjacent, groups, ["group_1"]).select("cluster_id", "group_1", "group_2"),
-        members.where(F.col("day").isNotNull()).select("cluster_id", "id", "day"),
-        denied.select("cluster_id", *PAIR),
-    ]
-    facts = union_all(rows.toDF("cluster_id", "subject", "object").withColumn("fact", F.lit(fact)) for fact, rows in enumerate(kinds))
-    hands = max(task_count(members.sparkSession), memberships // MEMBERSHIPS_PER_TASK + 1)
-    dealt = facts.groupBy(F.pmod(F.xxhash64("cluster_id"), F.lit(hands)).alias("hand"))
-    return dealt.applyInPandas(cut_clusters, "node bigint, leader bigint").toDF("id", "part")
+    by_fact = {
+        kernels.MEMBER_OF: members.select("cluster_id", "id", "group"),
+        kernels.ADJACENT_TO: skew_join(adjacent, groups, ["group_1"]).select("cluster_id", "group_1", "group_2"),
+        kernels.BORN_ON: members.where("day IS NOT NULL").select("cluster_id", "id", "day"),
+        kernels.APART_FROM: denied.select("cluster_id", *PAIR),
+    }
+    facts = union_all(
+        rows.toDF("cluster_id", "subject", "object").withColumn("fact", F.lit(fact)) for fact, rows in by_fact.items()
+    )
+    hands = dealt_out(facts, "cluster_id", memberships // MEMBERSHIPS_PER_TASK + 1)
+    return hands.applyInPandas(kernels.cut_clusters, "node bigint, leader bigint").toDF("id", "part")
 
 
 def _cut_by_birth_date(members: DataFrame, denied: DataFrame, adjacent: DataFrame) -> DataFrame:
-    """Keep the links between ids of one birth date; an undated id takes the date that it has most links to.
+    """Keep the links between ids of one birth date; an undated id takes the commonest date of its groups.
 
     Of two ids that a clerk told apart and that are still together, the later one is cut loose.
     """
-    dated = members.where(F.col("day").isNotNull()).groupBy("group", "day").count()
+    dated = members.where("day IS NOT NULL").groupBy("group", "day").count()
     leading = dated.groupBy("group").agg(F.max(F.struct("count", "day")).alias("leading"))
-    ids = skew_join(members, leading, ["group"], "left").groupBy("id")
-    ids = materialize(ids.agg(F.coalesce(F.max("day"), F.max("leading")["day"], F.lit(2**31 - 1)).alias("day")))
-    loose = _within(denied.select(PAIR), ids, ["day"]).select(F.col("id_2").alias("id")).distinct()
+    day = F.coalesce(F.max("day"), F.max("leading")["day"], F.lit(_NO_DAY))
+    ids = materialize(skew_join(members, leading, ["group"], "left").groupBy("id").agg(day.alias("day")))
+    loose = _agreeing(denied, ids, "day").selectExpr("id_2 AS id").distinct()
     staying = materialize(skew_join(members.select("id", "group"), ids.join(loose, "id", "left_anti"), ["id"]))
 
     firsts = materialize(staying.groupBy("group", "day").agg(F.min("id").alias("first")))
-    bridges = skew_join(adjacent.select("group_1", "group_2"), suffixed(firsts, 1, ["day"]), ["group_1"])
+    bridges = skew_join(adjacent, suffixed(firsts, 1, ["day"]), ["group_1"])
     bridges = skew_join(bridges, suffixed(firsts, 2, ["day"]), ["group_2", "day"]).select("first_1", "first_2")
     links = skew_join(staying, firsts, ["group", "day"]).select("id", "first").union(bridges)
-    return with_lone_ids(clusters_of(links), ids).select("id", "cluster_id")
+    return with_lone_ids(clusters_of(links), ids).selectExpr("id", "cluster_id AS part")

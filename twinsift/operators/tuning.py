@@ -1,4 +1,4 @@
-"""Reports for choosing a matching strategy: what each rule finds, costs and gets wrong."""
+"""Reports for choosing a matching strategy: what each check finds and what it costs."""
 
 from __future__ import annotations
 
@@ -10,31 +10,26 @@ from pyspark.sql import functions as F
 from twinsift.arguments import whole_number
 from twinsift.functions.draws import Draws
 from twinsift.functions.fields import NAME_FIELDS, PASSPORT, present
-from twinsift.functions.measures import pairs_among, rows_of, total
-from twinsift.operators.pairs import FAMILY, both_sides, firstname_pairs, variant_columns
+from twinsift.functions.measures import bigint, pairs_among, rows_of, total
+from twinsift.operators.pairs import FAMILY, both_sides, firstname_pairs, variant_columns, variant_names
 from twinsift.operators.variants import holders, name_counts, passports
-from twinsift.operators.verdicts import PAIR, known_reviews, rows_of_each_side
-from twinsift.plans.edit_join import near_join
 from twinsift.plans.lineage import materialize
-from twinsift.plans.skew import common_members, skew_join, union_all
+from twinsift.plans.skew import union_all
+from twinsift.sources.literal import with_every
 
+FULL_NAME_CASE = 1
 # The name fields of each exact check that also needs an equal passport, by case number.
 PASSPORT_CASES = {2: NAME_FIELDS, 8: ("firstname",), 9: ("firstname", "lastname")}
-FULL_NAME_CASE = 1
 
 # Pairs of name fields that can serve as a block. The other scheme is the passport number.
-NAME_SCHEMES = {
-    "lastname_patronymic": ("lastname", "patronymic"),
-    "firstname_patronymic": ("firstname", "patronymic"),
-    "firstname_lastname": ("firstname", "lastname"),
-}
+NAME_SCHEMES = (("lastname", "patronymic"), ("firstname", "patronymic"), ("firstname", "lastname"))
 
 
 def passport_case_keys(passengers: DataFrame, documents: DataFrame) -> DataFrame:
     """Each passport holder once per exact passport check (``case_no``), with unused name fields blank."""
     held = holders(passengers, passports(documents), required=["firstname"])
     cases = (
-        {"case_no": F.lit(case).cast("bigint")} | {field: F.col(field) if field in used else "" for field in NAME_FIELDS}
+        {"case_no": bigint(case), **{field: F.col(field) if field in used else "" for field in NAME_FIELDS}}
         for case, used in PASSPORT_CASES.items()
     )
     return held.select("id", "doc_number", "matches_count", rows_of(cases)).where(present(NAME_FIELDS))
@@ -42,27 +37,33 @@ def passport_case_keys(passengers: DataFrame, documents: DataFrame) -> DataFrame
 
 def group_size_histogram(passengers: DataFrame, documents: DataFrame) -> DataFrame:
     """For each exact check, how many groups there are of each size and how many records are surplus."""
-    by_name = name_counts(passengers).select(F.lit(FULL_NAME_CASE).cast("bigint"), "records_count")
-    by_passport = passport_case_keys(passengers, documents).groupBy("case_no", "doc_number", *NAME_FIELDS)
-    sizes = by_passport.agg(F.count_distinct("id").alias("group_size")).select("case_no", "group_size").union(by_name)
-    histogram = sizes.groupBy("case_no", "group_size").agg(F.count("*").alias("groups_count"))
-    return histogram.withColumn("surplus_count", F.col("groups_count") * (F.col("group_size") - 1))
+    by_name = name_counts(passengers).selectExpr(f"{FULL_NAME_CASE}L AS case_no", "records_count AS group_size")
+    by_passport = (
+        passport_case_keys(passengers, documents)
+        .groupBy("case_no", "doc_number", *NAME_FIELDS)
+        .agg(F.count_distinct("id").alias("group_size"))
+    )
+    return (
+        union_all([by_name, by_passport])
+        .groupBy("case_no", "group_size")
+        .agg(F.count("*").alias("groups_count"), F.sum(F.col("group_size") - 1).alias("surplus_count"))
+    )
 
 
-def block_sizes(passengers: DataFrame, documents: DataFrame, name_schemes: Sequence[str]) -> DataFrame:
+def block_sizes(passengers: DataFrame, documents: DataFrame, name_schemes: Sequence[tuple[str, str]]) -> DataFrame:
     """One row per block of the given name schemes and of the passport scheme: ``scheme`` and ``size``."""
-    blocks = ({"scheme": scheme, "a": F.col(NAME_SCHEMES[scheme][0]), "b": F.col(NAME_SCHEMES[scheme][1])} for scheme in name_schemes)
-    by_name = name_counts(passengers).select(rows_of(blocks)).groupBy("scheme", "a", "b").count()
+    blocks = ({"scheme": f"{a}_{b}", "first": F.col(a), "second": F.col(b)} for a, b in name_schemes)
+    by_name = name_counts(passengers).select(rows_of(blocks)).groupBy("scheme", "first", "second").count()
     on_passports = holders(passengers, passports(documents)).select("doc_number", *NAME_FIELDS).distinct()
-    by_passport = on_passports.groupBy("doc_number").count().select(F.lit(PASSPORT), "count")
-    return by_name.select("scheme", F.col("count").alias("size")).union(by_passport)
+    by_passport = on_passports.groupBy("doc_number").count().withColumn("scheme", F.lit(PASSPORT))
+    return union_all([by_name, by_passport]).selectExpr("scheme", "count AS size")
 
 
 def blocking_costs(passengers: DataFrame, documents: DataFrame) -> DataFrame:
     """How many name comparisons each blocking scheme would leave, from block sizes alone."""
-    # One blank row per scheme keeps a scheme without blocks in the report.
-    schemes = passengers.sparkSession.range(1).select(F.explode(F.lit([*NAME_SCHEMES, PASSPORT])).alias("scheme"))
-    return union_all([block_sizes(passengers, documents, list(NAME_SCHEMES)), schemes]).groupBy("scheme").agg(
+    schemes = [*map("_".join, NAME_SCHEMES), PASSPORT]
+    sizes = with_every(block_sizes(passengers, documents, NAME_SCHEMES), "scheme", schemes)
+    return sizes.groupBy("scheme").agg(
         F.count("size").alias("blocks_count"),
         total("size").alias("members_count"),
         F.coalesce(F.max("size"), F.lit(0)).alias("largest_block"),
@@ -77,21 +78,25 @@ def threshold_sweep(passengers: DataFrame, limits: Sequence[int] = (1, 2, 3)) ->
     """
     limits = sorted({whole_number(limit, "max_distance", least=1) for limit in limits})
     names = materialize(name_counts(passengers).select(*NAME_FIELDS))
-    lengths = names.groupBy(*FAMILY, F.length("firstname").alias("length")).count()
 
     def pairs_with_shorter(reach: int) -> Column:
         shorter = F.sum("count").over(Window.partitionBy(*FAMILY).orderBy("length").rangeBetween(reach, -1))
         return pairs_among(F.col("count")) + F.col("count") * F.coalesce(shorter, F.lit(0))
 
-    reaches = {"candidates": Window.unboundedPreceding} | {f"bounded_{limit}": -limit for limit in limits}
-    costs = lengths.select(*(pairs_with_shorter(reach).alias(name) for name, reach in reaches.items()))
-    ends = firstname_pairs(names, max(limits)).select(*FAMILY, "firstname_distance", both_sides(["firstname"]))
-    partners = ends.groupBy(*FAMILY, "firstname").agg(
-        *(F.count_if(F.col("firstname_distance") <= limit).alias(f"partners_{limit}") for limit in limits)
+    lengths = names.groupBy(*FAMILY, F.length("firstname").alias("length")).count()
+    costs = lengths.select(
+        pairs_with_shorter(Window.unboundedPreceding).alias("candidates"),
+        *(pairs_with_shorter(-limit).alias(f"bounded_{limit}") for limit in limits),
+    )
+    partners = (
+        firstname_pairs(names, max(limits))
+        .select(*FAMILY, "firstname_distance", both_sides(["firstname"]))
+        .groupBy(*FAMILY, "firstname")
+        .agg(*(F.count_if(F.col("firstname_distance") <= limit).alias(f"partners_{limit}") for limit in limits))
     )
     figures = (
         {
-            "max_distance": F.lit(limit).cast("bigint"),
+            "max_distance": bigint(limit),
             "candidate_pairs": total("candidates"),
             "length_bound_pairs": total(f"bounded_{limit}"),
             "matched_pairs": F.shiftright(total(f"partners_{limit}"), 1),
@@ -102,62 +107,24 @@ def threshold_sweep(passengers: DataFrame, limits: Sequence[int] = (1, 2, 3)) ->
     return union_all([costs, partners]).select(rows_of(figures))
 
 
-def rule_scores(reviews: DataFrame, passengers: DataFrame, documents: DataFrame) -> DataFrame:
-    """Precision and recall of each name rule, with and without a shared passport, against verdicts."""
-    decided = known_reviews(reviews.where(F.col("same_person").isNotNull()), passengers).groupBy(PAIR)
-    verdicts = materialize(decided.agg(F.count_if("same_person").alias("confirmed"), F.count_if(~F.col("same_person")).alias("denied")))
-    pairs = verdicts.select(PAIR)
-    first, second = rows_of_each_side(pairs, passengers.where(present(NAME_FIELDS)).select("id", *NAME_FIELDS))
-    numbers = passports(documents).where(present(["passenger_id", "doc_number"])).toDF("id", "doc_number")
-    findings = union_all(
-        [
-            near_join(first, second, [*PAIR, *FAMILY], ["firstname"], 3).select(*PAIR, "firstname_distance"),
-            near_join(first, second, PAIR, NAME_FIELDS).select(*PAIR, "total_distance"),
-            common_members(pairs, numbers, "id"),
-            verdicts,
-        ]
-    )
-    per_pair = findings.groupBy(PAIR).agg(
-        F.min("firstname_distance").alias("firstname_only"),
-        F.min("total_distance").alias("each_within_1"),
-        (F.count("doc_number") > 0).alias("shares_passport"),
-        F.max("confirmed").alias("confirmed"),
-        F.max("denied").alias("denied"),
-    )
-    rules = {
-        "exact": F.col("firstname_only") == 0,
-        **{f"firstname_{limit}": F.col("firstname_only") <= limit for limit in (1, 2, 3)},
-        "total_1": F.col("each_within_1") <= 1,
-        "each_1": F.col("each_within_1").isNotNull(),
-    }
-
-    def score(rule: str, needs_passport: bool) -> dict[str, object]:
-        fires = rules[rule] & F.col("shares_passport") if needs_passport else rules[rule]
-        right, wrong = (total(F.when(fires, F.col(verdict))) for verdict in ("confirmed", "denied"))
-        return {
-            "name_rule": rule,
-            "needs_passport": needs_passport,
-            "true_positives": right,
-            "false_positives": wrong,
-            "false_negatives": total("confirmed") - right,
-            "precision_share": F.try_divide(right, right + wrong),
-            "recall_share": F.try_divide(right, total("confirmed")),
-        }
-
-    return per_pair.select(rows_of(score(rule, needed) for rule in rules for needed in (False, True)))
-
-
-def sample_for_clerks(passengers: DataFrame, per_distance: int = 100, max_distance: int = 3, seed: int = 0) -> DataFrame:
+def sample_for_clerks(
+    passengers: DataFrame, per_distance: int = 100, max_distance: int = 3, seed: int = 0
+) -> DataFrame:
     """A uniform, repeatable sample of the first-name pairs at each distance, with the size of its stratum.
 
-    The pairs with the smallest seeded hash are drawn. Spark applies the rank limit within every
-    partition first, so only a few rows of each reach the final ranking.
+    The pairs with the smallest seeded hash are drawn. For up to a thousand per distance, Spark applies
+    the rank limit within every partition first, so only a few rows of each reach the final ranking.
     """
     whole_number(per_distance, "per_distance", least=1)
     pairs = firstname_pairs(materialize(name_counts(passengers).select(*NAME_FIELDS)), max_distance)
-    pairs = pairs.select(F.col("firstname_distance").alias("name_distance"), *FAMILY, *variant_columns(["firstname"]))
-    pairs, pair = materialize(pairs), pairs.columns[1:]
+    distance = F.col("firstname_distance").alias("name_distance")
+    pairs = materialize(pairs.select(distance, *FAMILY, *variant_columns(["firstname"])))
+
+    pair = [*FAMILY, *variant_names(["firstname"])]
     draw_order = Window.partitionBy("name_distance").orderBy(Draws(seed, pair).bits("sample"), *pair)
-    drawn = pairs.withColumn("sample_no", F.row_number().over(draw_order)).where(F.col("sample_no") <= per_distance)
-    strata = pairs.groupBy("name_distance").agg(F.count("*").alias("stratum_pairs"))
-    return drawn.join(strata, "name_distance").select("name_distance", F.col("sample_no").cast("bigint"), *pair, "stratum_pairs")
+    return (
+        pairs.withColumn("sample_no", F.row_number().over(draw_order))
+        .where(F.col("sample_no") <= per_distance)
+        .join(pairs.groupBy("name_distance").count(), "name_distance")
+        .selectExpr("name_distance", "bigint(sample_no) AS sample_no", *pair, "count AS stratum_pairs")
+    )

@@ -11,14 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.fields import NAME_FIELDS, PASSPORT, is_usable_passport, present
+from twinsift.functions.fields import NAME_FIELDS, PASSPORT, is_real_number, is_usable_passport, present
 from twinsift.plans.skew import skew_join
 
 
 def name_counts(passengers: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """One row per full name and value of the ``also`` columns, with its ``records_count``."""
     keys = [*also, *NAME_FIELDS]
-    return passengers.where(present(keys)).groupBy(keys).agg(F.count("*").alias("records_count"))
+    return passengers.where(present(keys)).groupBy(keys).count().withColumnRenamed("count", "records_count")
 
 
 def passports(documents: DataFrame) -> DataFrame:
@@ -32,7 +32,10 @@ def usable_passports(documents: DataFrame) -> DataFrame:
 
 
 def holders(
-    passengers: DataFrame, documents: DataFrame, fields: Sequence[str] = NAME_FIELDS, required: Sequence[str] | None = None
+    passengers: DataFrame,
+    documents: DataFrame,
+    fields: Sequence[str] = NAME_FIELDS,
+    required: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per ``id``, spelling of ``fields`` and document that the id holds.
 
@@ -42,11 +45,10 @@ def holders(
     """
     document = [column for column in documents.columns if column != "passenger_id"]
     people = passengers.where(present(fields if required is None else required))
-    people = people.groupBy("id", *fields).agg(F.count("*").alias("_records"))
-    papers = documents.where(present(documents.columns)).withColumnRenamed("passenger_id", "id")
-    papers = papers.groupBy("id", *document).agg(F.count("*").alias("_papers"))
-    matches = (F.col("_records") * F.col("_papers")).alias("matches_count")
-    return skew_join(people, papers, ["id"]).select("id", *fields, *document, matches)
+    people = people.groupBy("id", *fields).count().toDF("id", *fields, "_records")
+    papers = documents.where(present(documents.columns))
+    papers = papers.groupBy("passenger_id", *document).count().toDF("id", *document, "_papers")
+    return skew_join(people, papers, ["id"]).selectExpr("id", *fields, *document, "_records * _papers AS matches_count")
 
 
 def narrowed(held: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -63,5 +65,14 @@ def document_groups(held: DataFrame) -> DataFrame:
     ``passengers_count`` is its distinct ids, ``records_count`` its matches and ``first_id`` its least id.
     """
     return held.groupBy([column for column in held.columns if column not in ("id", "matches_count")]).agg(
-        F.count("*").alias("passengers_count"), F.sum("matches_count").alias("records_count"), F.min("id").alias("first_id")
+        F.count("*").alias("passengers_count"),
+        F.sum("matches_count").alias("records_count"),
+        F.min("id").alias("first_id"),
     )
+
+
+def document_identifiers(passengers: DataFrame, documents: DataFrame) -> DataFrame:
+    """The real documents of stored passengers as ``id``, ``kind`` and ``value``, to go with other identifiers."""
+    real = documents.where(present(["passenger_id", "doc_type"]) & is_real_number("doc_number"))
+    identifiers = real.selectExpr("passenger_id AS id", "'document ' || doc_type AS kind", "doc_number AS value")
+    return skew_join(identifiers, passengers.select("id").distinct(), ["id"], "left_semi")

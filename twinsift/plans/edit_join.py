@@ -50,9 +50,10 @@ def pairs_with_new(new: DataFrame, known: DataFrame, block: Sequence[str], field
     Only the blocks that gain a row are shuffled, and known rows are not compared with each other again.
     """
     neighbours = known.join(new.select(*block), list(block), "left_semi")
-    rows = materialize(union_all([new.selectExpr("*", "true AS is_new"), neighbours.selectExpr("*", "false AS is_new")]))
+    rows = new.selectExpr("*", "true AS is_new").unionByName(neighbours.selectExpr("*", "false AS is_new"))
+    rows = materialize(rows)
     pairs = near_join(rows.where("is_new"), rows, block, [field]).where(f"{field}_1 < {field}_2 OR NOT is_new_2")
-    return _smaller_first(pairs, [field])
+    return smaller_first(pairs, [field])
 
 
 def pairs_within_total(rows: DataFrame, block: Sequence[str], fields: Sequence[str], max_total: int = 1) -> DataFrame:
@@ -73,7 +74,9 @@ def pairs_within_total(rows: DataFrame, block: Sequence[str], fields: Sequence[s
     return union_all(parts).where(f"total_distance <= {max_total}")
 
 
-def pairs_in_one_field(rows: DataFrame, block: Sequence[str], fields: Sequence[str], max_distance: int = 1) -> DataFrame:
+def pairs_in_one_field(
+    rows: DataFrame, block: Sequence[str], fields: Sequence[str], max_distance: int = 1
+) -> DataFrame:
     """The :func:`near_pairs` that differ only in the ``differing_field``, from ``value_1`` to ``value_2``."""
     pairs = near_pairs(singled_out(rows, fields), [*block, "differing_field", *fields], ["value"], max_distance)
     return reassembled(pairs, fields)
@@ -81,10 +84,10 @@ def pairs_in_one_field(rows: DataFrame, block: Sequence[str], fields: Sequence[s
 
 def singled_out(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per row and field. In each, the ``differing_field`` is blank and its text has moved to ``value``."""
-    choices = (
-        ", ".join([f"'{chosen}'", chosen, *("''" if field == chosen else field for field in fields)]) for chosen in fields
-    )
-    stacked = f"stack({len(fields)}, {', '.join(choices)}) AS (differing_field, value, {', '.join(fields)})"
+    cells = []
+    for chosen in fields:
+        cells += [f"'{chosen}'", chosen, *("''" if field == chosen else field for field in fields)]
+    stacked = f"stack({len(fields)}, {', '.join(cells)}) AS (differing_field, value, {', '.join(fields)})"
     return rows.selectExpr(*(column for column in rows.columns if column not in fields), stacked)
 
 
@@ -95,7 +98,17 @@ def reassembled(pairs: DataFrame, fields: Sequence[str]) -> DataFrame:
         for field in fields
         for suffix, otherwise in ((1, field), (2, field), ("distance", 0))
     )
-    return pairs.selectExpr(*(column for column in pairs.columns if column not in (*fields, "value_distance")), *restored)
+    return pairs.selectExpr("*", *restored).drop(*fields, "value_distance")
+
+
+def smaller_first(pairs: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Exchange the ``_1`` and ``_2`` columns of the pairs whose side 1 is the greater in ``fields``."""
+
+    def ordered(column: str) -> str:
+        stem, _, side = column.rpartition("_")
+        return f"if(_in_order, {column}, {stem}_{3 - int(side)}) AS {column}" if side in ("1", "2") else column
+
+    return pairs.selectExpr("*", f"{_is_in_order(fields)} AS _in_order").selectExpr(*map(ordered, pairs.columns))
 
 
 class _Sides(NamedTuple):
@@ -149,34 +162,30 @@ class _EditJoin:
 
         if longest_text > longest:
             left, right = sides.map(lambda rows: rows.where(f"length({field}) > {longest - self.limit}"))
-            signed = _Sides(signatures.segment_probes(left, field, self.limit), signatures.segments(right, field, self.limit))
-            pairs = self._meet(signed, self.one_table)
+            probes = signatures.segment_probes(left, field, self.limit)
+            pairs = self._meet(_Sides(probes, signatures.segments(right, field, self.limit)), self.one_table)
             yield pairs.where(f"greatest(length({field}_1), length({field}_2)) > {longest}").distinct()
 
     def _by_anchors(self, sides: _Sides) -> DataFrame:
         """Index several fields. Between two tables, a row goes at once if one of its values has no partner."""
-        anchors, how = self._anchors(sides), "left" if self.one_table else "inner"
+        anchors = spool(signatures.anchor_table(self._close_values(sides)))
+        how = "left" if self.one_table else "inner"
         left, right = sides.map(lambda rows: signatures.with_anchors(rows, self.fields, anchors, how))
         guests = signatures.anchor_guests(left, self.fields, one_way=self.one_table)
         hosts = signatures.anchor_hosts(right, self.fields, one_way=self.one_table)
         pairs = self._meet(_Sides(guests, hosts), in_order=False)
-        return _smaller_first(pairs, self.fields) if self.one_table else pairs
+        return smaller_first(pairs, self.fields) if self.one_table else pairs
 
-    def _anchors(self, sides: _Sides) -> DataFrame:
-        """Each value's anchors, from a one-field join over the distinct values, which are far fewer than the rows."""
-        stacked = f"stack({len(self.fields)}, {', '.join(f'{it!r}, {it}' for it in self.fields)}) AS (field, value)"
+    def _close_values(self, sides: _Sides) -> DataFrame:
+        """The close pairs among the distinct values of each field, which are far fewer than the rows."""
+        left, right = sides.map(lambda rows: rows.unpivot([], list(self.fields), "field", "value"))
         if self.one_table:
-            values = materialize(sides.left.selectExpr(stacked).groupBy("field", "value").count())
-            close = near_pairs(values, ["field"], ["value"], self.limit)
-        else:
-            both = sides.left.selectExpr(stacked, "1 AS side").union(sides.right.selectExpr(stacked, "2"))
-            values = materialize(both.groupBy("field", "value").agg(F.expr("count(*) AS count"), F.expr("bit_or(side) AS sides")))
-            close = near_join(values.where("sides <> 2"), values.where("sides <> 1"), ["field"], ["value"], self.limit)
-        ends = close.selectExpr(
-            "field", "stack(2, value_1, value_2, count_2 - count_1, value_2, value_1, count_1 - count_2) AS (value, other, lead)"
-        )
-        commoner = "collect_set(xxhash64(field, other)) FILTER (WHERE lead > 0 OR (lead = 0 AND other > value))"
-        return spool(ends.groupBy(F.expr("xxhash64(field, value) AS _code")).agg(F.expr(f"{commoner} AS _anchors")))
+            return near_pairs(materialize(left.groupBy("field", "value").count()), ["field"], ["value"], self.limit)
+        both = left.selectExpr("*", "true AS is_left").union(right.selectExpr("*", "false"))
+        tallies = map(F.expr, ["count(*) AS count", "any(is_left) AS on_left", "any(NOT is_left) AS on_right"])
+        values = materialize(both.groupBy("field", "value").agg(*tallies))
+        left, right = (values.where(side).select("field", "value", "count") for side in ("on_left", "on_right"))
+        return near_join(left, right, ["field"], ["value"], self.limit)
 
     def _meet(self, signed: _Sides, in_order: bool) -> DataFrame:
         """The close rows of one block and signature. Size estimates miss the signatures, so never broadcast."""
@@ -199,13 +208,3 @@ class _EditJoin:
 def _is_in_order(fields: Sequence[str]) -> str:
     first_difference = " ".join(f"WHEN {field}_1 <> {field}_2 THEN {field}_1 < {field}_2" for field in fields)
     return f"CASE {first_difference} ELSE false END"
-
-
-def _smaller_first(pairs: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Exchange the two sides of the pairs in which side 1 is the greater in ``fields``."""
-    opposite = {"_1": "_2", "_2": "_1"}
-    columns = (
-        f"if(_in_order, {column}, {column[:-2]}{opposite[column[-2:]]}) AS {column}" if column[-2:] in opposite else column
-        for column in pairs.columns
-    )
-    return pairs.selectExpr("*", f"{_is_in_order(fields)} AS _in_order").selectExpr(*columns)

@@ -12,6 +12,9 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
+# What a row given to cut_clusters can say about its subject and its object.
+MEMBER_OF, ADJACENT_TO, BORN_ON, APART_FROM = _FACTS = range(4)
+
 
 def label_components(edges: pd.DataFrame) -> pd.DataFrame:
     """Label the nodes of the edges ``node_1``-``node_2`` with the smallest node that they reach."""
@@ -56,7 +59,7 @@ def cut_clusters(facts: pd.DataFrame) -> pd.DataFrame:
     table = facts.sort_values("cluster_id")[["cluster_id", "fact", "subject", "object"]].to_numpy()
     kept_links = []
     for cluster in np.split(table, np.flatnonzero(table[1:, 0] != table[:-1, 0]) + 1):
-        member, adjacent, born, denied = (cluster[cluster[:, 1] == fact, 2:] for fact in range(4))
+        member, adjacent, born, denied = (cluster[cluster[:, 1] == fact, 2:] for fact in _FACTS)
         nodes, groups = np.unique(member[:, 0]), np.unique(member[:, 1])
         in_group, dated = _matrix(member, nodes, groups), _matrix(born, nodes, np.unique(born[:, 1]))
         touching, opposed = _matrix(adjacent, groups, groups), _matrix(denied, nodes, nodes)
@@ -98,8 +101,10 @@ def cut_cluster(links: np.ndarray, apart: np.ndarray) -> np.ndarray:
         bound = apart[np.ix_(nodes, nodes)].any(axis=1)
         if not bound.all():
             # The nodes that must stay in either part act as one source and one sink.
-            roles = np.vstack([bound & (part[nodes] == first), bound & (part[nodes] == second), np.eye(len(nodes))[~bound]])
-            part[nodes[~bound]] = np.where(_source_side(roles @ links[np.ix_(nodes, nodes)] @ roles.T)[2:], first, second)
+            source, sink = bound & (part[nodes] == first), bound & (part[nodes] == second)
+            roles = np.vstack([source, sink, np.eye(len(nodes))[~bound]])
+            stays_with_first = _source_side(roles @ links[np.ix_(nodes, nodes)] @ roles.T)[2:]
+            part[nodes[~bound]] = np.where(stays_with_first, first, second)
     return part
 
 

@@ -24,8 +24,12 @@ class SortedRows:
     """
 
     def __init__(self, rows: DataFrame, order: Sequence[Column | str]):
-        ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
-        self._placed = spool(ranged.sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id()))
+        self._placed = spool(
+            rows.withColumn("_origin", F.spark_partition_id())
+            .repartitionByRange(*order, "_origin")
+            .sortWithinPartitions(*order)
+            .select(*rows.columns, F.monotonically_increasing_id().alias("_place"))
+        )
         sizes = dict(self._placed.groupBy(F.shiftright("_place", _ROW_BITS)).count().collect())
         self._offsets = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=0))
 
@@ -40,8 +44,8 @@ class SortedRows:
 
     def stretch(self, skip: int, length: int) -> DataFrame:
         """``length`` rows after the first ``skip``. Parquet statistics spare reading the other rows."""
-        place = F.col("_place")
-        return self._placed.where((place >= self._place_after(skip)) & (place < self._place_after(skip + length))).drop("_place")
+        first, after_last = self._place_after(skip), self._place_after(skip + length)
+        return self._placed.where(F.col("_place").between(first, after_last - 1)).drop("_place")
 
     def _place_after(self, rows: int) -> int:
         index = bisect_right(self._offsets, rows) - 1

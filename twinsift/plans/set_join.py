@@ -55,8 +55,9 @@ def similar_sets(sets: DataFrame, threshold: float, recall: float = 0.97) -> Dat
     pairs = plausible.select("set_id_1", "set_id_2").distinct()
 
     for side in (1, 2):
-        pairs = skew_join(pairs, suffixed(sets, side), [f"set_id_{side}"])
-    return pairs.withColumn("similarity", jaccard(F.col("tokens_1"), F.col("tokens_2"))).where(F.col("similarity") >= threshold)
+        pairs = skew_join(pairs, suffixed(sets, side).hint("merge"), [f"set_id_{side}"])
+    measured = pairs.withColumn("similarity", jaccard(F.col("tokens_1"), F.col("tokens_2")))
+    return measured.where(F.col("similarity") >= threshold)
 
 
 def jaccard(first: Column, second: Column) -> Column:

@@ -11,6 +11,7 @@ from itertools import count
 from math import comb
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from twinsift.plans.skew import hash_of, skew_join
 
@@ -76,14 +77,25 @@ def segment_probes(rows: DataFrame, field: str, max_distance: int) -> DataFrame:
     )
 
 
-def with_anchors(rows: DataFrame, fields: Sequence[str], anchors: DataFrame, how: str) -> DataFrame:
-    """Look up each field's anchors, for :func:`anchor_hosts` and :func:`anchor_guests`.
+def anchor_table(close_values: DataFrame) -> DataFrame:
+    """List each value's anchors: the close values that more rows have, or as many and that are greater.
 
-    A value's anchors are the close values that are more frequent, and two close values meet at the
-    more frequent of them. So a common value, which most rows have, needs hardly any signatures, and
-    each of its many rare misspellings needs few. ``anchors`` lists them (``_anchors``) by the hash
-    of a field's name and value (``_code``).
+    Anchors index several fields at once. Two close values meet at the more frequent of them, so a
+    common value, which most rows have, needs hardly any signatures, and each of its many rare
+    misspellings needs few. Values are coded by a hash of the field's name and the text. No list can
+    be longer than the edits that a value allows.
     """
+    both_ways = "stack(2, value_1, count_1, value_2, count_2, value_2, count_2, value_1, count_1)"
+    is_anchor = "other_count > count OR (other_count = count AND other > value)"
+    return (
+        close_values.selectExpr("field", f"{both_ways} AS (value, count, other, other_count)")
+        .groupBy(F.expr("xxhash64(field, value) AS code"))
+        .agg(F.expr(f"collect_set(xxhash64(field, other)) FILTER (WHERE {is_anchor}) AS anchors"))
+    )
+
+
+def with_anchors(rows: DataFrame, fields: Sequence[str], anchors: DataFrame, how: str) -> DataFrame:
+    """Look up each field in an :func:`anchor_table`, for :func:`anchor_hosts` and :func:`anchor_guests`."""
     for field in fields:
         coded = rows.selectExpr("*", f"xxhash64('{field}', {field}) AS _own_{field}")
         rows = skew_join(coded, anchors.toDF(f"_own_{field}", f"_anchors_{field}"), [f"_own_{field}"], how)
@@ -96,7 +108,7 @@ def anchor_hosts(rows: DataFrame, fields: Sequence[str], one_way: bool) -> DataF
     In each field a host stays at its own value or leaves for an anchor, which is marked by inverting
     the anchor's code. So two misspellings that merely have an anchor in common do not meet.
     """
-    places = [f"CASE _way_{field} WHEN 0 THEN _own_{field} ELSE ~_anchors_{field}[_way_{field} - 1] END" for field in fields]
+    places = [f"if(_way_{it} = 0, _own_{it}, ~_anchors_{it}[_way_{it} - 1])" for it in fields]
     signed = _each_way(rows, fields, first_way=0)
     return _signed_by(signed.where(f"_way_{fields[0]} = 0") if one_way else signed, fields, places)
 
@@ -108,8 +120,8 @@ def anchor_guests(rows: DataFrame, fields: Sequence[str], one_way: bool) -> Data
     the opposite roles: the guest is the row that is rarer in the first field in which they differ.
     """
     places = [
-        f"CASE _way_{field} WHEN -1 THEN ~_own_{field} WHEN 0 THEN _own_{field} ELSE _anchors_{field}[_way_{field} - 1] END"
-        for field in fields
+        f"CASE _way_{it} WHEN -1 THEN ~_own_{it} WHEN 0 THEN _own_{it} ELSE _anchors_{it}[_way_{it} - 1] END"
+        for it in fields
     ]
     signed = _each_way(rows, fields, first_way=-1)
     moves_first = f"coalesce({', '.join(f'nullif(_way_{field}, 0)' for field in fields)}) > 0"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from twinsift.functions.fields import all_of
@@ -40,6 +40,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def dealt_out(rows: DataFrame, key: str, at_least: int) -> GroupedData:
+    """Group rows into hands of many whole keys, so that one call of a pandas function serves them all."""
+    hand = F.pmod(F.xxhash64(key), F.lit(max(at_least, task_count(rows.sparkSession))))
+    # Renaming keeps two inputs that derive from the same rows apart in a cogroup.
+    return spread(rows.toDF(*rows.columns).withColumn("_hand", hand), "_hand").groupBy("_hand")
+
+
 def in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Sort a report across the cluster.
 

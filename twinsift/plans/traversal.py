@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from twinsift.functions.measures import rows_of, total
 from twinsift.plans.kernels import walk_groups
 from twinsift.plans.lineage import materialize, spool
-from twinsift.plans.skew import skew_join, union_all
-from twinsift.session import task_count
+from twinsift.plans.skew import dealt_out, skew_join, union_all
 
 # Components with up to this many memberships and adjacencies are walked inside a task.
 TASK_ROWS = 500_000
@@ -45,23 +44,20 @@ def hops_from_roots(members: DataFrame, adjacent: DataFrame) -> DataFrame:
 
 
 def _walk_in_tasks(members: DataFrame, steps: DataFrame, rows: int) -> DataFrame:
-    hands = max(task_count(members.sparkSession), rows // TASK_ROWS + 1)
-    hand = F.pmod(F.xxhash64("root"), F.lit(hands))
-    # Renaming gives the two sides columns of their own, although they derive from the same rows.
-    first, second = (frame.toDF(*frame.columns).withColumn("hand", hand).groupBy("hand") for frame in (members, steps))
+    first, second = (dealt_out(frame, "root", rows // TASK_ROWS + 1) for frame in (members, steps))
     return first.cogroup(second).applyInPandas(walk_groups, "node bigint, root bigint, hops bigint, via bigint")
 
 
 def _walk_by_levels(members: DataFrame, steps: DataFrame) -> DataFrame:
-    roots = members.select(F.col("root").alias("node"), "root").distinct()
-    levels = [spool(roots.withColumn("hops", F.lit(0).cast("bigint")))]
+    levels = [spool(members.select("root").distinct().selectExpr("root AS node", "root", "0L AS hops"))]
+    smallest_via = F.min("via").alias("via")
     for hops in count(1):
-        left_by = skew_join(members, levels[-1].select("node"), ["node"]).groupBy("group").agg(F.min("node").alias("via"))
-        entered = skew_join(steps, left_by, ["group"]).groupBy(F.col("other").alias("group")).agg(F.min("via").alias("via"))
-        touched = skew_join(members, entered, ["group"]).groupBy("node", "root").agg(F.min("via").alias("via"))
+        frontier = levels[-1].selectExpr("node", "node AS via")
+        groups_left = skew_join(members, frontier, ["node"]).groupBy("group").agg(smallest_via)
+        entered = skew_join(steps, groups_left, ["group"]).groupBy(F.col("other").alias("group")).agg(smallest_via)
+        touched = skew_join(members, entered, ["group"]).groupBy("node", "root").agg(smallest_via)
         # Links go both ways, so a neighbour that is not new lies in one of the last two levels.
         new = touched.join(union_all(levels[-2:]), "node", "left_anti")
-        level = spool(new.withColumn("hops", F.lit(hops).cast("bigint")))
-        levels.append(level)
-        if level.isEmpty():
+        levels.append(spool(new.selectExpr("*", f"{hops}L AS hops")))
+        if levels[-1].isEmpty():
             return union_all(levels)

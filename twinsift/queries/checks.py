@@ -7,14 +7,11 @@ from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinsift.jobs.check_suite import run_checks
+from twinsift.jobs.check_suite import run_checks, summary
 from twinsift.operators import exact, fuzzy
 from twinsift.plans.lineage import new_workspace
-from twinsift.sources.literal import literal_rows
 from twinsift.sources.tables import read_passengers, read_registry
 
-_OUTCOMES = "case_no bigint, check_name string, rows_out bigint, count_sum bigint, completed_in_run bigint, seconds double"
-
 
 def exact_fio_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case 1: full names that several records carry."""
@@ -94,7 +91,7 @@ def fuzzy_firstname_by_max_distance(spark: SparkSession, data_dir: str, limits:
 def duplicate_check_suite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the twelve checks of the suite, write their results and summarize them."""
     outcomes = run_checks(*read_registry(spark, data_dir), output or new_workspace(spark, "suite"))
-    return literal_rows(spark, outcomes, _OUTCOMES).select("case_no", "check_name", "rows_out", "count_sum")
+    return summary(spark, outcomes).select("case_no", "check_name", "rows_out", "count_sum")
 
 
 def selected_checks_with_restart(
@@ -104,4 +101,4 @@ def selected_checks_with_restart(
     output = output or new_workspace(spark, "selected-checks")
     list(islice(run_checks(*read_registry(spark, data_dir), output, selection), 1))
     outcomes = run_checks(*read_registry(spark, data_dir), output, selection)
-    return literal_rows(spark, outcomes, _OUTCOMES).select("case_no", "check_name", "rows_out", "completed_in_run")
+    return summary(spark, outcomes).select("case_no", "check_name", "rows_out", "completed_in_run")

@@ -31,7 +31,8 @@ def _firstnames_within(limit: int) -> str:
     UNION ALL SELECT lastname, patronymic, firstname, firstname, 0, n, n, n FROM {NAMES} WHERE n > 1"""
 
 
-_PASSPORT_NAMES = f"(SELECT doc_type, doc_number, {NAME}, count(*) AS n FROM {PASSPORT_ROWS} WHERE {NAMED} GROUP BY ALL)"
+_PASSPORT_NAMES = f"""(SELECT doc_type, doc_number, {NAME}, count(*) AS n FROM {PASSPORT_ROWS} WHERE {NAMED}
+    GROUP BY ALL)"""
 
 EXACT_FIO_DUPLICATES = f"SELECT {NAME}, n AS duplicates_count FROM {NAMES} WHERE n > 1"
 

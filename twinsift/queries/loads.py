@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,8 @@ from twinsift.operators.fuzzy import firstname_matches
 from twinsift.operators.quality import counts_and_samples
 from twinsift.plans.lineage import materialize, new_workspace
 from twinsift.plans.skew import union_all
-from twinsift.sources.json_lines import DOCUMENT_LINE, PASSENGER_LINE, REJECTED_LINES, parse_lines, rejected, write_json_lines
+from twinsift.sources import json_lines
+from twinsift.sources.json_lines import DOCUMENT_LINE, PASSENGER_LINE, REJECTED_LINES
 from twinsift.sources.stored_table import store
 from twinsift.sources.synthetic import with_typos
 from twinsift.sources.tables import read_passengers, read_table
@@ -29,10 +31,17 @@ def generate_and_load_tables(spark: SparkSession, data_dir: str, output: str | N
         mode=LoadMode.DROP,
         seed=seed,
     )
+    passengers, documents = (table.read() for table in tables.values())
     # Documents are dealt out uniformly, two per passenger on average, so the lists stay short.
-    papers = tables["passenger_documents"].read().select(F.col("passenger_id").alias("id"), F.struct("doc_type", "doc_number").alias("paper"))
-    lists = papers.groupBy("id").agg(F.collect_list("paper").alias("documents"))
-    return tables["passengers"].read().join(lists, "id", "left").withColumn("documents", F.coalesce("documents", F.array()))
+    lists = documents.groupBy(F.col("passenger_id").alias("id")).agg(
+        F.collect_list(F.struct("doc_type", "doc_number")).alias("documents")
+    )
+    return passengers.join(lists, "id", "left").withColumn("documents", F.coalesce("documents", F.array()))
+
+
+def inject_name_typos(spark: SparkSession, data_dir: str, rate: float = 0.05, seed: int = 0) -> DataFrame:
+    """Each passenger's names beside copies with occasional typos, to measure what the checks recover."""
+    return with_typos(read_passengers(spark, data_dir).select("id", *NAME_FIELDS), rate, seed)
 
 
 def load_tables_by_mode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -42,28 +51,31 @@ def load_tables_by_mode(spark: SparkSession, data_dir: str, output: str | None =
     for run_no, mode in enumerate([LoadMode.APPEND, LoadMode.APPEND, LoadMode.TRUNCATE, LoadMode.DROP], start=1):
         for name, table in tables.items():
             written = loading.load(table, read_table(spark, data_dir, name), mode)
-            run = [F.lit(run_no).cast("bigint").alias("run_no"), F.lit(name).alias("table_name"), F.lit(mode.value).alias("load_mode")]
-            stored = [F.count("*").alias("rows_stored"), F.count_distinct(ID_COLUMNS[name]).alias("distinct_ids")]
-            tallies += [written.select(*run, F.count("*").alias("rows_written")), table.read().select(*run, *stored)]
+            run = [f"{run_no}L AS run_no", f"'{name}' AS table_name", f"'{mode}' AS load_mode"]
+            stored = ["count(*) AS rows_stored", f"count(DISTINCT {ID_COLUMNS[name]}) AS distinct_ids"]
+            tallies += [written.selectExpr(*run, "count(*) AS rows_written"), table.read().selectExpr(*run, *stored)]
     counts = (F.max(count).alias(count) for count in ("rows_written", "rows_stored", "distinct_ids"))
     return union_all(tallies).groupBy("run_no", "table_name", "load_mode").agg(*counts)
 
 
-def load_in_batches_with_restart(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 4) -> DataFrame:
+def load_in_batches_with_restart(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 4
+) -> DataFrame:
     """Load both tables in batches, stop after the second, resume, and describe the stored batches."""
     tables = loading.registry_tables(spark, output or new_workspace(spark, "batch-load"))
-    sources = {name: read_table(spark, data_dir, name) for name in tables}
-    sizes = {name: max(1, -(-rows.count() // batches)) for name, rows in sources.items()}
 
-    def run():
+    def run() -> Iterator[int]:
         for name, table in tables.items():
-            yield from loading.load_in_batches(table, sources[name], ID_COLUMNS[name], sizes[name])
+            rows = read_table(spark, data_dir, name)
+            batch_size = max(1, (rows.count() + batches - 1) // batches)
+            yield from loading.load_in_batches(table, rows, ID_COLUMNS[name], batch_size)
 
     list(islice(run(), 2))
     list(run())
     loading.log_contents(tables)
     return union_all(
-        loading.batch_summary(table, ID_COLUMNS[name]).select(F.lit(name).alias("table_name"), "*") for name, table in tables.items()
+        loading.batch_summary(table, ID_COLUMNS[name]).select(F.lit(name).alias("table_name"), "*")
+        for name, table in tables.items()
     )
 
 
@@ -72,13 +84,17 @@ def table_counts_and_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts_and_samples({name: read_table(spark, data_dir, name) for name in ID_COLUMNS})
 
 
-def ingest_passenger_lines(spark: SparkSession, data_dir: str, output: str | None = None, table: str = "passengers") -> DataFrame:
+def ingest_passenger_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None, table: str = "passengers"
+) -> DataFrame:
     """Store the valid passenger lines with defaults filled in, and quarantine the rest."""
     path = f"{output or new_workspace(spark, 'ingest')}/{table}"
     return loading.ingest(read_table(spark, data_dir, "passenger_lines"), PASSENGER_LINE, path).table.read()
 
 
-def ingest_document_lines(spark: SparkSession, data_dir: str, output: str | None = None, table: str = "passenger_documents") -> DataFrame:
+def ingest_document_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None, table: str = "passenger_documents"
+) -> DataFrame:
     """Store the valid document lines, and quarantine the rest."""
     path = f"{output or new_workspace(spark, 'ingest')}/{table}"
     return loading.ingest(read_table(spark, data_dir, "document_lines"), DOCUMENT_LINE, path).table.read()
@@ -86,11 +102,12 @@ def ingest_document_lines(spark: SparkSession, data_dir: str, output: str | None
 
 def ingest_reject_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every line of both feeds that a load refuses, with the reason."""
-    parsed = union_all(
-        parse_lines(read_table(spark, data_dir, name), fields).select(F.lit(name).alias("source_table"), *REJECTED_LINES.names)
+    judged = union_all(
+        json_lines.parse_lines(read_table(spark, data_dir, name), fields).withColumn("source_table", F.lit(name))
         for name, fields in (("passenger_lines", PASSENGER_LINE), ("document_lines", DOCUMENT_LINE))
     )
-    return store(rejected(materialize(parsed)), f"{output or new_workspace(spark, 'rejects')}/quarantine")
+    refused = json_lines.rejected(materialize(judged.select("source_table", *REJECTED_LINES.names)))
+    return store(refused, f"{output or new_workspace(spark, 'rejects')}/quarantine")
 
 
 def ingest_and_check_names(
@@ -99,9 +116,4 @@ def ingest_and_check_names(
     """Load passenger lines into a table, run the first-name check on it and export the result as JSON lines."""
     output = output or new_workspace(spark, "ingest-and-check")
     report = firstname_matches(ingest_passenger_lines(spark, data_dir, output, table), max_distance)
-    return write_json_lines(report, f"{output}/{table}_firstname_matches")
-
-
-def inject_name_typos(spark: SparkSession, data_dir: str, rate: float = 0.05, seed: int = 0) -> DataFrame:
-    """Each passenger's names beside copies with occasional typos, to measure what the checks recover."""
-    return with_typos(read_passengers(spark, data_dir).select("id", *NAME_FIELDS), rate, seed)
+    return json_lines.write_json_lines(report, f"{output}/{table}_firstname_matches")

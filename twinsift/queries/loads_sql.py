@@ -11,7 +11,8 @@ from twinsift.queries.shared_sql import (
     name_counts,
 )
 
-_IDS = "(SELECT 'passengers' AS table_name, id FROM passengers UNION ALL SELECT 'passenger_documents', passenger_id FROM passenger_documents)"
+_IDS = """(SELECT 'passengers' AS table_name, id FROM passengers UNION ALL SELECT 'passenger_documents', passenger_id
+    FROM passenger_documents)"""
 
 LOAD_TABLES_BY_MODE = """
 SELECT run_no::BIGINT AS run_no, table_name, load_mode, n AS rows_written, copies * n AS rows_stored, distinct_ids
@@ -21,7 +22,8 @@ FROM (VALUES (1, 'append', 1), (2, 'append', 2), (3, 'truncate', 1), (4, 'drop',
 
 LOAD_IN_BATCHES_WITH_RESTART = f"""
 SELECT table_name, batch_no, count(*) AS rows_stored, min(id) AS min_id, max(id) AS max_id
-FROM (SELECT *, (row_number() OVER (whole ORDER BY id NULLS LAST) - 1) // ((count(*) OVER whole + 3) // 4) + 1 AS batch_no
+FROM (SELECT *, (row_number() OVER (whole ORDER BY id NULLS LAST) - 1) // ((count(*) OVER whole + 3) // 4) + 1
+    AS batch_no
     FROM {_IDS} WINDOW whole AS (PARTITION BY table_name))
 GROUP BY ALL"""
 
@@ -30,7 +32,8 @@ INGEST_PASSENGER_LINES = f"SELECT * EXCLUDE (received_at) FROM {ACCEPTED_PASSENG
 INGEST_DOCUMENT_LINES = f"SELECT * FROM {ACCEPTED_DOCUMENTS}"
 
 INGEST_REJECT_REPORT = f"""
-SELECT 'passenger_lines' AS source_table, line_id, json_line, reason FROM {JUDGED_PASSENGER_LINES} WHERE reason IS NOT NULL
+SELECT 'passenger_lines' AS source_table, line_id, json_line, reason FROM {JUDGED_PASSENGER_LINES}
+WHERE reason IS NOT NULL
 UNION ALL SELECT 'document_lines', line_id, json_line, reason FROM {JUDGED_DOCUMENT_LINES} WHERE reason IS NOT NULL"""
 
 INGEST_AND_CHECK_NAMES = f"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinsift.operators import exact, fuzzy, linkage, respellings
+from twinsift.operators import dictionary, exact, fuzzy, linkage, respellings
 from twinsift.sources.tables import read_passengers, read_registry, read_table
 
 
@@ -25,7 +25,8 @@ def normalized_fio_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transliterated_fio_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """People with one birth date recorded in both Cyrillic and Latin letters."""
-    return respellings.transliterated_duplicates(read_passengers(spark, data_dir), read_table(spark, data_dir, "letter_map"))
+    letter_map = read_table(spark, data_dir, "letter_map")
+    return respellings.transliterated_duplicates(read_passengers(spark, data_dir), letter_map)
 
 
 def swapped_name_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def changed_lastname_candidates(spark: SparkSession, data_dir: str) -> DataFrame
 
 def dictionary_name_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest dictionary spelling for each name that the dictionary lacks."""
-    return respellings.dictionary_corrections(read_passengers(spark, data_dir), read_table(spark, data_dir, "name_dictionary"))
+    return dictionary.corrections(read_passengers(spark, data_dir), read_table(spark, data_dir, "name_dictionary"))
 
 
 def link_registrations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,8 @@ FROM {_DATED_NAMES} a JOIN {_DATED_NAMES} b USING (birth_date) WHERE {IN_ORDER}
 
 FUZZY_PASSPORT_NUMBER_SAME_FIO = f"""
 WITH numbers AS (
-    SELECT {NAME}, doc_number, count(DISTINCT id) AS n FROM {PASSPORT_ROWS} WHERE {NAMED} AND {REAL_NUMBER} GROUP BY ALL)
+    SELECT {NAME}, doc_number, count(DISTINCT id) AS n FROM {PASSPORT_ROWS} WHERE {NAMED} AND {REAL_NUMBER}
+    GROUP BY ALL)
 SELECT {NAME}, a.doc_number AS passport_number_1, b.doc_number AS passport_number_2,
     a.n AS passengers_1_count, b.n AS passengers_2_count
 FROM numbers a JOIN numbers b USING ({NAME})
@@ -87,14 +88,16 @@ CHANGED_LASTNAME_CANDIDATES = f"""
 WITH people AS (
     SELECT {NAME}, birth_date, regexp_replace(phone_number, '[^0-9]', '', 'g') AS phone_digits, count(DISTINCT id) AS n
     FROM passengers WHERE {NAMED} AND {REAL_BIRTH_DATE} AND regexp_matches(phone_number, '[1-9]') GROUP BY ALL)
-SELECT firstname, patronymic, birth_date, phone_digits, a.lastname AS lastname_variant_1, b.lastname AS lastname_variant_2,
+SELECT firstname, patronymic, birth_date, phone_digits, a.lastname AS lastname_variant_1,
+    b.lastname AS lastname_variant_2,
     {distance("a.lastname", "b.lastname")} AS lastname_distance, a.n AS passengers_1_count, b.n AS passengers_2_count
 FROM people a JOIN people b USING (firstname, patronymic, birth_date, phone_digits)
 WHERE a.lastname < b.lastname AND lastname_distance > 3"""
 
 DICTIONARY_NAME_CORRECTIONS = f"""
 WITH seen AS (
-    SELECT name_kind, spelling, count(*) AS n FROM (SELECT {NAME} FROM passengers) UNPIVOT (spelling FOR name_kind IN ({NAME}))
+    SELECT name_kind, spelling, count(*) AS n FROM (SELECT {NAME} FROM passengers)
+        UNPIVOT (spelling FOR name_kind IN ({NAME}))
     GROUP BY ALL),
 unlisted AS (SELECT * FROM seen ANTI JOIN name_dictionary USING (name_kind, spelling) WHERE spelling <> ''),
 -- Two edits leave the start, the middle or the end of a longer value as it is, and bring two new letters at most.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinsift.operators import clusters, merging, splitting
+from twinsift.operators import clusters, merging, pooling, splitting
 from twinsift.plans.lineage import new_workspace
 from twinsift.sources.stored_table import store
 from twinsift.sources.tables import read_passengers, read_registry, read_table
@@ -37,7 +37,7 @@ def split_overmerged_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_and_merge_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person of every id after merging and matching again until nothing more merges."""
-    return merging.merge_until_stable(*read_registry(spark, data_dir))
+    return pooling.merge_until_stable(*read_registry(spark, data_dir))
 
 
 def golden_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

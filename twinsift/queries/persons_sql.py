@@ -19,7 +19,8 @@ from twinsift.queries.shared_sql import (
 def _commonest(field: str, blanks: str) -> str:
     return f"""LEFT JOIN (
         SELECT cluster_id, {field} FROM records WHERE {field} NOT IN ({blanks}) GROUP BY cluster_id, {field}
-        QUALIFY row_number() OVER (PARTITION BY cluster_id ORDER BY count(DISTINCT id) DESC, {field}) = 1) USING (cluster_id)"""
+        QUALIFY row_number() OVER (PARTITION BY cluster_id ORDER BY count(DISTINCT id) DESC, {field}) = 1)
+            USING (cluster_id)"""
 
 
 PERSON_CLUSTERS = f"SELECT id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM {CLUSTERS}"
@@ -28,7 +29,8 @@ CLUSTER_CHAIN_DEPTH = f"""
 WITH RECURSIVE links AS MATERIALIZED (FROM {passport_links("passengers")}),
 walks(id, cluster_id, cluster_size, steps) AS (
     SELECT id, cluster_id, cluster_size, 0::BIGINT FROM ({PERSON_CLUSTERS}) WHERE id = cluster_id AND cluster_size > 1
-    UNION SELECT other, cluster_id, cluster_size, steps + 1 FROM walks JOIN links USING (id) WHERE steps < cluster_size),
+    UNION SELECT other, cluster_id, cluster_size, steps + 1 FROM walks JOIN links USING (id)
+    WHERE steps < cluster_size),
 depths AS (SELECT id, cluster_id, min(steps) AS hops FROM walks GROUP BY ALL)
 SELECT d.id, d.cluster_id, d.hops, min(nearer.id) AS via_id
 FROM depths d JOIN links USING (id) LEFT JOIN depths nearer ON nearer.id = links.other AND nearer.hops = d.hops - 1
@@ -38,17 +40,21 @@ SHARED_IDENTIFIER_GROUPS = f"""
 WITH identifiers AS (
     SELECT id, [doc_type, doc_number] AS identifier FROM passengers JOIN passenger_documents ON passenger_id = id
     WHERE doc_type IS NOT NULL AND {REAL_NUMBER}
-    UNION SELECT id, [regexp_replace(phone_number, '[^0-9]', '', 'g')] FROM passengers WHERE regexp_matches(phone_number, '[1-9]')),
+    UNION SELECT id, [regexp_replace(phone_number, '[^0-9]', '', 'g')] FROM passengers
+    WHERE regexp_matches(phone_number, '[1-9]')),
 links AS (SELECT a.id, b.id AS other FROM identifiers a JOIN identifiers b USING (identifier))
-SELECT id, cluster_id AS group_id, count(*) OVER (PARTITION BY cluster_id) AS group_size FROM {components("passengers", "links")}"""
+SELECT id, cluster_id AS group_id, count(*) OVER (PARTITION BY cluster_id) AS group_size
+FROM {components("passengers", "links")}"""
 
 NAME_VARIANT_FAMILIES = f"""
-WITH ranked AS MATERIALIZED (SELECT *, row_number() OVER (ORDER BY n DESC, lastname, firstname, patronymic) AS id FROM {NAMES}),
+WITH ranked AS MATERIALIZED (
+    SELECT *, row_number() OVER (ORDER BY n DESC, lastname, firstname, patronymic) AS id FROM {NAMES}),
 pairs AS MATERIALIZED (SELECT a.id, b.id AS other, {TOTAL_DISTANCE} AS edits FROM {near_names("ranked")}),
 links AS (SELECT id, other FROM pairs WHERE edits = 1 UNION ALL SELECT other, id FROM pairs WHERE edits = 1)
 SELECT own.firstname, own.lastname, own.patronymic, own.n AS records_count,
     main.firstname AS main_firstname, main.lastname AS main_lastname, main.patronymic AS main_patronymic,
-    count(*) OVER (PARTITION BY cluster_id) AS family_names, (sum(own.n) OVER (PARTITION BY cluster_id))::BIGINT AS family_records
+    count(*) OVER (PARTITION BY cluster_id) AS family_names,
+        (sum(own.n) OVER (PARTITION BY cluster_id))::BIGINT AS family_records
 FROM {components("links", "links")} JOIN ranked own USING (id) JOIN ranked main ON main.id = cluster_id"""
 
 GOLDEN_RECORDS = f"""
@@ -65,5 +71,6 @@ WHERE doc_type IS NOT NULL AND doc_number IS NOT NULL GROUP BY ALL"""
 
 REMOVE_EXACT_DUPLICATES = f"""
 SELECT *, count(*) OVER same - 1 AS removed_count FROM passengers
-WINDOW same AS (PARTITION BY {NAME}, birth_date, CASE WHEN {NAMED} AND {REAL_BIRTH_DATE} THEN NULL ELSE (id, phone_number) END)
+WINDOW same AS (PARTITION BY {NAME}, birth_date, CASE WHEN {NAMED} AND {REAL_BIRTH_DATE} THEN NULL
+    ELSE (id, phone_number) END)
 QUALIFY row_number() OVER (same ORDER BY id, phone_number NULLS LAST) = 1"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinsift.operators import evidence, flags, quality, tuning, verdicts
+from twinsift.operators import dictionary, evidence, flags, quality, tuning, verdicts
 from twinsift.sources.tables import read_passengers, read_registry, read_table
 
 
@@ -35,7 +35,7 @@ def blocking_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each matching rule measured against clerks' verdicts."""
-    return tuning.rule_scores(read_table(spark, data_dir, "reviewed_pairs"), *read_registry(spark, data_dir))
+    return verdicts.rule_scores(read_table(spark, data_dir, "reviewed_pairs"), *read_registry(spark, data_dir))
 
 
 def review_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -70,7 +70,8 @@ def document_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gender_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full names that mix male and female forms."""
-    return quality.mixed_gender_names(read_passengers(spark, data_dir), read_table(spark, data_dir, "name_dictionary"))
+    known_names = read_table(spark, data_dir, "name_dictionary")
+    return dictionary.mixed_gender_names(read_passengers(spark, data_dir), known_names)
 
 
 def verdict_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

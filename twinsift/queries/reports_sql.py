@@ -56,9 +56,11 @@ FROM (SELECT DISTINCT id FROM passengers)"""
 
 CHECK_OVERLAP = f"""
 WITH flagged AS MATERIALIZED (UNPIVOT ({PASSENGER_CHECK_FLAGS}) ON COLUMNS(* EXCLUDE (id)) INTO NAME flag VALUE raised),
-checks(flag) AS (VALUES ('exact_name'), ('exact_name_passport'), ('near_firstname'), ('near_name'), ('near_name_passport'))
+checks(flag) AS (
+    VALUES ('exact_name'), ('exact_name_passport'), ('near_firstname'), ('near_name'), ('near_name_passport'))
 SELECT x.flag AS check_1, y.flag AS check_2, count(*) FILTER (a.raised AND b.raised) AS both_count,
-    count(*) FILTER (a.raised AND NOT b.raised) AS only_1_count, count(*) FILTER (b.raised AND NOT a.raised) AS only_2_count,
+    count(*) FILTER (a.raised AND NOT b.raised) AS only_1_count, count(*) FILTER (b.raised
+        AND NOT a.raised) AS only_2_count,
     both_count / nullif(both_count + only_1_count + only_2_count, 0) AS overlap_share
 FROM checks x JOIN checks y ON x.flag < y.flag
 LEFT JOIN flagged a ON a.flag = x.flag LEFT JOIN flagged b ON b.flag = y.flag AND b.id = a.id
@@ -74,7 +76,9 @@ GROUP BY case_no, group_size"""
 
 FIRSTNAME_THRESHOLD_SWEEP = f"""
 WITH pairs AS MATERIALIZED (FROM {FIRSTNAME_CANDIDATES}),
-ends AS (SELECT lastname, patronymic, unnest([firstname_variant_1, firstname_variant_2]) AS firstname, name_distance FROM pairs)
+ends AS (
+    SELECT lastname, patronymic, unnest([firstname_variant_1, firstname_variant_2]) AS firstname, name_distance
+    FROM pairs)
 SELECT max_distance, (SELECT count(*) FROM pairs) AS candidate_pairs,
     (SELECT count(*) FROM pairs WHERE abs(length(firstname_variant_1) - length(firstname_variant_2)) <= max_distance)
         AS length_bound_pairs,
@@ -87,7 +91,9 @@ BLOCKING_COST_REPORT = "\nUNION ALL ".join(
         _block_costs("lastname_patronymic", NAMES, "lastname, patronymic"),
         _block_costs("firstname_patronymic", NAMES, "firstname, patronymic"),
         _block_costs("firstname_lastname", NAMES, "firstname, lastname"),
-        _block_costs("passport", f"(SELECT DISTINCT doc_number, {NAME} FROM {PASSPORT_ROWS} WHERE {NAMED})", "doc_number"),
+        _block_costs(
+            "passport", f"(SELECT DISTINCT doc_number, {NAME} FROM {PASSPORT_ROWS} WHERE {NAMED})", "doc_number"
+        ),
     ]
 )
 
@@ -98,7 +104,9 @@ WITH decided AS (
 named AS (SELECT DISTINCT id, {NAME} FROM passengers WHERE {NAMED}),
 compared AS (SELECT review_id, {FIELD_DISTANCES} FROM decided JOIN named a ON a.id = id_1 JOIN named b ON b.id = id_2),
 numbers AS (SELECT DISTINCT id, doc_number FROM {PASSPORT_ROWS}),
-sharing AS (SELECT review_id FROM decided JOIN numbers a ON a.id = id_1 JOIN numbers b ON b.id = id_2 AND a.doc_number = b.doc_number),
+sharing AS (
+    SELECT review_id FROM decided JOIN numbers a ON a.id = id_1 JOIN numbers b ON b.id = id_2
+        AND a.doc_number = b.doc_number),
 rules(name_rule, first_limit, other_limit, total_limit) AS (VALUES
     ('exact', 0, 0, 0), ('firstname_1', 1, 0, 1), ('firstname_2', 2, 0, 2), ('firstname_3', 3, 0, 3),
     ('total_1', 1, 1, 1), ('each_1', 1, 1, 3)),
@@ -112,7 +120,8 @@ trials AS (
     FROM rules CROSS JOIN (VALUES (false), (true)) needs(needs_passport) LEFT JOIN decided ON true
     LEFT JOIN satisfied USING (name_rule, review_id))
 SELECT name_rule, needs_passport, count(*) FILTER (fires AND same_person) AS true_positives,
-    count(*) FILTER (fires AND NOT same_person) AS false_positives, count(*) FILTER (NOT fires AND same_person) AS false_negatives,
+    count(*) FILTER (fires AND NOT same_person) AS false_positives, count(*) FILTER (NOT fires
+        AND same_person) AS false_negatives,
     true_positives / nullif(true_positives + false_positives, 0) AS precision_share,
     true_positives / nullif(true_positives + false_negatives, 0) AS recall_share
 FROM trials GROUP BY name_rule, needs_passport"""
@@ -121,7 +130,8 @@ NAMESAKE_EVIDENCE = f"""
 WITH shared AS (SELECT {NAME}, count(DISTINCT id) AS passengers_count FROM passengers WHERE {NAMED} GROUP BY ALL),
 per_date AS (SELECT {NAME}, birth_date, count(DISTINCT id) AS ids FROM passengers WHERE {REAL_BIRTH_DATE} GROUP BY ALL),
 dates AS (SELECT {NAME}, count(*) AS found_dates, max(ids) AS largest FROM per_date GROUP BY ALL),
-numbers AS (SELECT {NAME}, count(DISTINCT doc_number) AS found_numbers FROM {PASSPORT_ROWS} WHERE {REAL_NUMBER} GROUP BY ALL)
+numbers AS (
+    SELECT {NAME}, count(DISTINCT doc_number) AS found_numbers FROM {PASSPORT_ROWS} WHERE {REAL_NUMBER} GROUP BY ALL)
 SELECT {NAME}, passengers_count, coalesce(found_dates, 0) AS birth_dates_count,
     coalesce(largest, 0) AS largest_birth_date_group, coalesce(found_numbers, 0) AS passports_count
 FROM shared LEFT JOIN dates USING ({NAME}) LEFT JOIN numbers USING ({NAME}) WHERE passengers_count > 1"""
@@ -130,7 +140,8 @@ SHARED_PASSPORT_CONFLICTS = f"""
 WITH held AS (SELECT DISTINCT doc_number, {NAME}, id FROM {PASSPORT_ROWS} WHERE {NAMED} AND {REAL_NUMBER}),
 spellings AS (SELECT doc_number, {NAME}, count(*) AS ids FROM held GROUP BY ALL),
 leaders AS (
-    FROM spellings QUALIFY row_number() OVER (PARTITION BY doc_number ORDER BY ids DESC, lastname, firstname, patronymic) = 1),
+    FROM spellings QUALIFY row_number() OVER (PARTITION BY doc_number
+        ORDER BY ids DESC, lastname, firstname, patronymic) = 1),
 numbers AS (SELECT doc_number, count(DISTINCT id) AS passengers_count FROM held GROUP BY ALL)
 SELECT doc_number AS passport_number, a.firstname, a.lastname, a.patronymic, passengers_count, count(*) AS names_count,
     count(*) FILTER ({TOTAL_DISTANCE} > 3) AS conflicting_names_count
@@ -147,13 +158,17 @@ differing AS (
 placed AS (SELECT *, list_min([i FOR i IN range(1, length(x) + 2) IF x[i] <> y[i]]) AS p FROM differing WHERE x <> y)
 SELECT differing_field, if(length(x) = length(y), 'substitution', 'insert_or_delete') AS edit_kind,
     if(length(x) = length(y), least(x[p], y[p]), '') AS character_1,
-    CASE WHEN length(x) > length(y) THEN x[p] WHEN length(x) < length(y) THEN y[p] ELSE greatest(x[p], y[p]) END AS character_2,
+    CASE WHEN length(x) > length(y) THEN x[p] WHEN length(x) < length(y) THEN y[p]
+        ELSE greatest(x[p], y[p]) END AS character_2,
     count(*) AS pairs_count
 FROM placed GROUP BY ALL"""
 
 COLUMN_QUALITY_PROFILE = "\nUNION ALL ".join(
     [
-        *(_profile("passengers", column) for column in ("firstname", "lastname", "patronymic", "birth_date", "phone_number")),
+        *(
+            _profile("passengers", column)
+            for column in ("firstname", "lastname", "patronymic", "birth_date", "phone_number")
+        ),
         *(_profile("passenger_documents", column) for column in ("doc_type", "doc_number")),
     ]
 )
@@ -168,7 +183,8 @@ SELECT id AS passenger_id, 'orphan_documents' AS issue, n AS issue_count FROM pa
 UNION ALL SELECT id, 'repeated_passenger', n - kinds FROM people WHERE n > kinds
 UNION ALL SELECT id, 'conflicting_passenger', kinds FROM people WHERE kinds > 1
 UNION ALL SELECT id, 'repeated_document', n - kinds FROM papers SEMI JOIN people USING (id) WHERE n > kinds
-UNION ALL SELECT id, 'no_passport', coalesce(papers.n, 0) FROM people LEFT JOIN papers USING (id) WHERE coalesce(passports, 0) = 0
+UNION ALL SELECT id, 'no_passport', coalesce(papers.n, 0) FROM people LEFT JOIN papers USING (id)
+WHERE coalesce(passports, 0) = 0
 UNION ALL SELECT id, 'several_passports', passports FROM papers SEMI JOIN people USING (id) WHERE passports > 1"""
 
 GENDER_MISMATCHES = f"""

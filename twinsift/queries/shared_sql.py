@@ -13,7 +13,8 @@ NAMED = "firstname IS NOT NULL AND lastname IS NOT NULL AND patronymic IS NOT NU
 REAL_NUMBER = "regexp_matches(doc_number, '[1-9]')"
 REAL_BIRTH_DATE = "birth_date <> DATE '1990-01-01'"
 IN_ORDER = "(a.lastname, a.firstname, a.patronymic) < (b.lastname, b.firstname, b.patronymic)"
-VARIANTS = """a.firstname AS firstname_variant_1, a.lastname AS lastname_variant_1, a.patronymic AS patronymic_variant_1,
+VARIANTS = """
+    a.firstname AS firstname_variant_1, a.lastname AS lastname_variant_1, a.patronymic AS patronymic_variant_1,
     b.firstname AS firstname_variant_2, b.lastname AS lastname_variant_2, b.patronymic AS patronymic_variant_2"""
 COUNTS = "a.n AS variant_1_count, b.n AS variant_2_count, a.n + b.n AS total_possible_duplicates"
 
@@ -29,7 +30,8 @@ def within_one(first: str, second: str) -> str:
     """At most one edit apart. One edit cannot change both ends of a longer text, which saves most of the work."""
     ends_differ = " AND ".join(f"{end}({first}, 3) <> {end}({second}, 3)" for end in ("left", "right"))
     hopeless = f"abs(length({first}) - length({second})) > 1 OR (length({first}) > 6 AND {ends_differ})"
-    return f"(CASE WHEN {hopeless} THEN false WHEN levenshtein({first}, {second}) > 4 THEN false ELSE {distance(first, second)} <= 1 END)"
+    return f"""(CASE WHEN {hopeless} THEN false WHEN levenshtein({first}, {second}) > 4 THEN false
+        ELSE {distance(first, second)} <= 1 END)"""
 
 
 def name_counts(table: str) -> str:
@@ -69,12 +71,14 @@ def near_names(names: str) -> str:
 
 def passport_links(table: str) -> str:
     held = f"(SELECT DISTINCT id, {NAME}, doc_number FROM {passport_rows(table)} WHERE {NAMED} AND {REAL_NUMBER})"
-    return f"(SELECT DISTINCT a.id, b.id AS other FROM {held} a JOIN {held} b USING (doc_number) WHERE a.id <> b.id AND {NEAR})"
+    return f"""(SELECT DISTINCT a.id, b.id AS other FROM {held} a JOIN {held} b USING (doc_number)
+        WHERE a.id <> b.id AND {NEAR})"""
 
 
 CLUSTERS = components("passengers", passport_links("passengers"))
 
-FIRSTNAME_CANDIDATES = f"""(SELECT lastname, patronymic, a.firstname AS firstname_variant_1, b.firstname AS firstname_variant_2,
+FIRSTNAME_CANDIDATES = f"""(SELECT lastname, patronymic, a.firstname AS firstname_variant_1,
+    b.firstname AS firstname_variant_2,
         {distance("a.firstname", "b.firstname")} AS name_distance, {COUNTS}
     FROM {NAMES} a JOIN {NAMES} b USING (lastname, patronymic) WHERE a.firstname < b.firstname)"""
 
@@ -82,11 +86,13 @@ CHANGED_PASSENGERS = f"""(
     SELECT *, NULL::BIGINT AS change_id FROM passengers WHERE id NOT IN (SELECT passenger_id FROM passenger_changes)
     UNION ALL
     SELECT passenger_id, {NAME}, birth_date, phone_number, change_id FROM passenger_changes
-    QUALIFY row_number() OVER (PARTITION BY passenger_id ORDER BY changed_at DESC, change_id DESC) = 1 AND NOT is_deleted)"""
+    QUALIFY row_number() OVER (PARTITION BY passenger_id ORDER BY changed_at DESC, change_id DESC) = 1
+        AND NOT is_deleted)"""
 
 
 def _integer(key: str) -> str:
-    return f"WHEN (json_type(o, '{key}') IN ('BIGINT', 'UBIGINT') AND try_cast(o->>'{key}' AS BIGINT) IS NOT NULL) IS NOT TRUE THEN '{key}'"
+    return f"""WHEN (json_type(o, '{key}') IN ('BIGINT', 'UBIGINT')
+        AND try_cast(o->>'{key}' AS BIGINT) IS NOT NULL) IS NOT TRUE THEN '{key}'"""
 
 
 def _string(key: str) -> str:
@@ -94,7 +100,8 @@ def _string(key: str) -> str:
 
 
 def _judged_lines(table: str, failures: str) -> str:
-    return f"""(SELECT *, CASE WHEN json_type(o) IS DISTINCT FROM 'OBJECT' OR list_unique(json_keys(o)) < len(json_keys(o))
+    return f"""(SELECT *, CASE
+            WHEN json_type(o) IS DISTINCT FROM 'OBJECT' OR list_unique(json_keys(o)) < len(json_keys(o))
             THEN 'malformed' {failures} END AS reason
         FROM (SELECT *, try_cast(json_line AS JSON) AS o FROM {table}))"""
 
@@ -105,7 +112,9 @@ JUDGED_PASSENGER_LINES = _judged_lines(
     WHEN (o->>'birthDate') IS DISTINCT FROM try_cast(o->>'birthDate' AS DATE)::VARCHAR THEN 'birthDate'
     WHEN json_type(o, 'phoneNumber') NOT IN ('NULL', 'VARCHAR') THEN 'phoneNumber'""",
 )
-JUDGED_DOCUMENT_LINES = _judged_lines("document_lines", f"{_integer('passengerId')} {_string('docType')} {_string('docNumber')}")
+JUDGED_DOCUMENT_LINES = _judged_lines(
+    "document_lines", f"{_integer('passengerId')} {_string('docType')} {_string('docNumber')}"
+)
 
 ACCEPTED_PASSENGERS = f"""(SELECT line_id, received_at, try_cast(o->>'id' AS BIGINT) AS id,
         o->>'firstname' AS firstname, o->>'lastname' AS lastname, o->>'patronymic' AS patronymic,

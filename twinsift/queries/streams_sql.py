@@ -24,7 +24,8 @@ SELECT line_id, make_timestamp(epoch_us(received_at))::DATE AS received_date, id
 FROM {ACCEPTED_PASSENGERS}"""
 
 STREAM_PASSPORT_DUPLICATES_TWO_FEEDS = f"""
-SELECT {NAME}, doc_number AS passport_number, count(DISTINCT id) AS duplicate_passengers_count, count(*) AS matched_rows_count
+SELECT {NAME}, doc_number AS passport_number, count(DISTINCT id) AS duplicate_passengers_count,
+    count(*) AS matched_rows_count
 FROM {ACCEPTED_PASSENGERS} JOIN {ACCEPTED_DOCUMENTS} ON passenger_id = id
 WHERE doc_type = 'passport' GROUP BY ALL HAVING duplicate_passengers_count > 1"""
 
@@ -36,7 +37,8 @@ STREAM_FUZZY_FIRSTNAME_PAIRS = f"""
 WITH seen AS (SELECT {NAME}, min(received_at) AS first_seen FROM {_FORMS} GROUP BY ALL)
 SELECT lastname, patronymic, a.firstname AS firstname_variant_1, b.firstname AS firstname_variant_2,
     greatest(a.first_seen, b.first_seen) AS found_at
-FROM seen a JOIN seen b USING (lastname, patronymic) WHERE a.firstname < b.firstname AND {within_one("a.firstname", "b.firstname")}"""
+FROM seen a JOIN seen b USING (lastname, patronymic)
+WHERE a.firstname < b.firstname AND {within_one("a.firstname", "b.firstname")}"""
 
 STREAM_SCREEN_REGISTRATIONS = f"""
 SELECT registration_id, b.id AS passenger_id, doc_number AS passport_number, min({TOTAL_DISTANCE}) AS total_distance
@@ -44,7 +46,9 @@ FROM {_FORMS} a JOIN (FROM {PASSPORT_ROWS} WHERE {NAMED} AND {REAL_NUMBER}) b US
 WHERE {NEAR} GROUP BY ALL"""
 
 STREAM_REPEAT_REGISTRATIONS = f"""
-WITH forms AS (SELECT *, epoch_us(registered_at) AS micros FROM {_FORMS} WHERE {_ON_TIME} AND doc_type = 'passport' AND {REAL_NUMBER})
+WITH forms AS (
+    SELECT *, epoch_us(registered_at) AS micros FROM {_FORMS}
+    WHERE {_ON_TIME} AND doc_type = 'passport' AND {REAL_NUMBER})
 SELECT a.registration_id, doc_number AS passport_number,
     last(b.registration_id ORDER BY b.micros, b.registration_id) AS previous_id, count(*) AS repeated_count
 FROM forms a JOIN forms b USING (doc_number)
@@ -62,4 +66,5 @@ SELECT registration_id, received_at, {NAME}, doc_type, doc_number FROM (SELECT D
 QUALIFY ({NAMED} AND doc_type IS NOT NULL AND {REAL_NUMBER}) IS NOT TRUE
     OR row_number() OVER (PARTITION BY {NAME}, doc_type, doc_number ORDER BY received_at, registration_id) = 1"""
 
-STREAM_DUPLICATES_UNDER_CHANGES = f"SELECT {NAME}, n AS duplicates_count FROM {name_counts(CHANGED_PASSENGERS)} WHERE n > 1"
+STREAM_DUPLICATES_UNDER_CHANGES = f"""SELECT {NAME}, n AS duplicates_count FROM {name_counts(CHANGED_PASSENGERS)}
+    WHERE n > 1"""

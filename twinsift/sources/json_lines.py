@@ -15,6 +15,8 @@ from twinsift.sources.schemas import BIGINT, DATE, STRING, schema_of
 MALFORMED = "malformed"
 REJECTED_LINES = schema_of(line_id=BIGINT, json_line=STRING, reason=STRING)
 
+_EXACT_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 @dataclass(frozen=True)
 class JsonField:
@@ -49,7 +51,7 @@ def typed_schema(fields: Sequence[JsonField]) -> StructType:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of text files as ``json_line``, each with a unique ``line_id``."""
-    return spark.read.text(str(path)).select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("json_line"))
+    return spark.read.text(str(path)).selectExpr("monotonically_increasing_id() AS line_id", "value AS json_line")
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[JsonField]) -> DataFrame:
@@ -63,11 +65,11 @@ def parse_lines(lines: DataFrame, fields: Sequence[JsonField]) -> DataFrame:
     line = F.col("json_line")
     # The parser stops after one value. The line's own hash can follow as the second element of an
     # array only if nothing trails that value.
-    seal = F.xxhash64(line)
-    parsed = lines.withColumn("_json", F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal.cast("string"), F.lit("]"))))
-    is_object = (F.try_variant_get("_json", "$[1]", "bigint") == seal) & line.rlike(r"^\s*\{")
+    parsed = lines.selectExpr("*", "try_parse_json(concat('[', json_line, ',', xxhash64(json_line), ']')) AS _json")
+    is_object = (F.try_variant_get("_json", "$[1]", "bigint") == F.xxhash64(line)) & line.rlike(r"^\s*\{")
     found = {f"_{field.key}": F.try_variant_get("_json", f"$[0].{field.key}", "variant") for field in fields}
-    typed = parsed.withColumns(found).withColumns({field.column: _typed(field, F.col(f"_{field.key}")) for field in fields})
+    columns = {field.column: _typed(field, F.col(f"_{field.key}")) for field in fields}
+    typed = parsed.withColumns(found).withColumns(columns)
 
     failures = (F.when(F.col(field.column).isNull(), field.key) for field in fields)
     reason = F.when(is_object, F.coalesce(*failures)).otherwise(MALFORMED)
@@ -88,7 +90,7 @@ def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
 
     The files of a sorted result are in order by name.
     """
-    rows.write.json(str(path), encoding="UTF-8", ignoreNullFields=False, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    rows.write.json(str(path), encoding="UTF-8", ignoreNullFields=False, timestampFormat=_EXACT_TIMESTAMP)
     return rows.sparkSession.read.schema(rows.schema).json(str(path))
 
 
@@ -101,4 +103,6 @@ def _typed(field: JsonField, value: Column) -> Column:
         typed = F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
     else:
         typed = F.when(json_type == "STRING", text)
-    return typed if field.default is None else typed.when(value.isNull() | F.is_variant_null(value), F.lit(field.default))
+    if field.default is None:
+        return typed
+    return typed.when(value.isNull() | F.is_variant_null(value), F.lit(field.default))

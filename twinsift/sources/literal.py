@@ -15,3 +15,9 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def with_every(rows: DataFrame, column: str, values: Iterable) -> DataFrame:
+    """Add a row of nulls for each of the values, so that grouping by ``column`` reports even those without rows."""
+    blanks = literal_rows(rows.sparkSession, [(value,) for value in values], rows.select(column).schema)
+    return rows.unionByName(blanks, allowMissingColumns=True)

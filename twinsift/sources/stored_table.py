@@ -168,7 +168,8 @@ class StoredTable:
         patches = wanted(self._scan_patches(version.patches))
         rows = (self._newest(patches) if len(version.patches) > 1 else patches).where("NOT _removed")
         if version.parts:
-            rows = union_all([wanted(self._scan(version.parts, self.schema)).join(patches, self.key, "left_anti"), rows])
+            untouched = skew_join(wanted(self._scan(version.parts, self.schema)), patches, self.key, "left_anti")
+            rows = union_all([untouched, rows])
         return rows.selectExpr(self.schema.names)
 
     def _newest(self, patches: DataFrame) -> DataFrame:

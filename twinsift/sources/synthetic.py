@@ -33,8 +33,8 @@ class SyntheticRegistry:
     def __init__(self, dictionary: DataFrame, rows: int, seed: int = 0):
         self.passenger_rows, self.document_rows = rows, DOCUMENTS_PER_PASSENGER * rows
         self._spark, self._draws = dictionary.sparkSession, Draws(seed, ["id"])
-        entry = ["name_kind", "spelling"]
-        self._entries = spool(SortedRows(dictionary.where(F.col("name_kind").isin(*NAME_FIELDS)).select(entry), entry).numbered("entry"))
+        entries = dictionary.where(F.col("name_kind").isin(*NAME_FIELDS)).select("name_kind", "spelling")
+        self._entries = spool(SortedRows(entries, entries.columns).numbered("entry"))
         bounds = self._entries.groupBy("name_kind").agg(F.min("entry"), F.max("entry")).take(len(NAME_FIELDS))
         self._bounds = {kind: (low, high) for kind, low, high in bounds}
         if missing := [field for field in NAME_FIELDS if field not in self._bounds]:
@@ -45,7 +45,8 @@ class SyntheticRegistry:
         people = self._numbers(self.passenger_rows, skip, length)
         for field in NAME_FIELDS:
             spellings = self._entries.select("entry", F.col("spelling").alias(field))
-            people = people.withColumn("entry", self._draws.integer(field, *self._bounds[field])).join(spellings, "entry", "left")
+            drawn = self._draws.integer(field, *self._bounds[field])
+            people = people.withColumn("entry", drawn).join(spellings, "entry", "left")
         earliest, latest = BIRTH_DATES
         days = self._draws.integer("birth_date", 0, (latest - earliest).days).cast("int")
         return people.select(
@@ -85,4 +86,5 @@ def _mistyped(field: str, draws: Draws, rate: float) -> Column:
     # The last letter is kept in reserve for when the drawn one is the letter to be replaced.
     drawn = letter_at(alphabet, draws.integer(f"{field} letter", 1, len(TYPO_LETTERS) - 1).cast("int"))
     letter = F.when(kind == "delete", "").when(drawn == letter_at(text, position), TYPO_LETTERS[-1]).otherwise(drawn)
-    return F.when((text != "") & draws.chance(f"{field} typo", rate), F.overlay(text, letter, position, 1 - inserts)).otherwise(text)
+    is_hit = (text != "") & draws.chance(f"{field} typo", rate)
+    return F.when(is_hit, F.overlay(text, letter, position, 1 - inserts)).otherwise(text)

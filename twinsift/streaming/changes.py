@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from twinsift.functions.fields import NAME_FIELDS
 from twinsift.jobs.tallies import publish
@@ -13,14 +14,22 @@ from twinsift.streaming.job import Flow, StreamJob
 
 
 class DuplicatesUnderChanges(StreamJob):
-    """Keeps the passengers table and its report of repeated full names current, in whatever order changes come."""
+    """Keeps the passengers table and its report of repeated full names current, in whatever order changes come.
+
+    The first start stores ``passengers`` as the rows that the changes apply to.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, passengers: DataFrame):
         super().__init__(spark, folder)
         self.store = PassengerStore(spark, self.folder)
         self.report = self._table("report", NAME_COUNTS, key=NAME_FIELDS)
-        self.store.start_from(passengers)
-        self._refresh_report()
+        self._passengers = passengers
+
+    def start(self, *feeds: DataFrame, **trigger: object) -> list[StreamingQuery]:
+        if not self.report.exists():
+            self.store.start_from(self._passengers)
+            self._refresh_report()
+        return super().start(*feeds, **trigger)
 
     def flows(self, changes: DataFrame) -> list[Flow]:
         return [Flow("changes", changes, self._apply)]

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.functions.fields import NAME_FIELDS, PASSPORT
-from twinsift.functions.measures import total, utc_date
+from twinsift.functions.fields import NAME_FIELDS, PASSPORT, present
+from twinsift.functions.measures import utc_date
 from twinsift.jobs.tallies import add_to, publish
 from twinsift.plans.skew import skew_join, union_all
 from twinsift.sources.json_lines import DOCUMENT_LINE, PASSENGER_LINE, REJECTED_LINES, accepted, parse_lines, rejected
 from twinsift.sources.schemas import BIGINT, DATE, FULL_NAME, PASSENGERS, STRING, schema_of
-from twinsift.sources.stored_table import Step, StoredTable
+from twinsift.sources.stored_table import Step
 from twinsift.streaming.job import Flow, StreamJob
 
 
@@ -22,7 +20,8 @@ class PassengerLineIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.passengers = self._table("passengers", schema_of(schema_of(line_id=BIGINT, received_date=DATE), PASSENGERS))
+        arrival = schema_of(line_id=BIGINT, received_date=DATE)
+        self.passengers = self._table("passengers", schema_of(arrival, PASSENGERS))
         self.quarantine = self._table("quarantine", REJECTED_LINES)
 
     def flows(self, lines: DataFrame) -> list[Flow]:
@@ -39,51 +38,55 @@ class PassengerLineIngest(StreamJob):
 class TwoFeedPassportDuplicates(StreamJob):
     """Finds full names and passports of several passengers while names and documents arrive separately.
 
-    A line may wait for its partner for ever, so both feeds are kept as tables of counts per id. Each
-    batch joins only the ids that it touches and adds what they gain to the counts of their groups.
+    A line may wait for its partner for ever, so the lines of both feeds are kept in a table, each with
+    either a name or a passport number. Each batch joins only the ids that it touches, after counting
+    copies, and adds what those ids gain to the counts of their groups.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         group = schema_of(FULL_NAME, passport_number=STRING)
         counted = schema_of(group, duplicate_passengers_count=BIGINT, matched_rows_count=BIGINT)
-        self.names = self._table("names", schema_of(FULL_NAME, id=BIGINT, lines=BIGINT))
-        self.passports = self._table("passports", schema_of(passport_number=STRING, id=BIGINT, lines=BIGINT))
+        self.lines = self._table("lines", schema_of(group, id=BIGINT))
         self.groups = self._table("groups", counted, key=group.names)
         self.report = self._table("report", counted, key=group.names)
         self.quarantine = self._table("quarantine", schema_of(REJECTED_LINES, source_table=STRING))
 
     def flows(self, passenger_lines: DataFrame, document_lines: DataFrame) -> list[Flow]:
-        people = parse_lines(passenger_lines, PASSENGER_LINE).withColumn("source_table", F.lit("passenger_lines"))
-        papers = parse_lines(document_lines, DOCUMENT_LINE).withColumn("source_table", F.lit("document_lines"))
-        papers = papers.withColumnsRenamed({"passenger_id": "id", "doc_number": "passport_number"})
-        return [Flow("lines", union_all([people, papers]).drop("received_at", "birth_date", "phone_number"), self._match)]
+        people = parse_lines(passenger_lines, PASSENGER_LINE).selectExpr(
+            "'passenger_lines' AS source_table", *REJECTED_LINES.names, "id", *NAME_FIELDS
+        )
+        papers = parse_lines(document_lines, DOCUMENT_LINE).selectExpr(
+            "'document_lines' AS source_table",
+            *REJECTED_LINES.names,
+            "passenger_id AS id",
+            f"if(doc_type = '{PASSPORT}', doc_number, NULL) AS passport_number",
+        )
+        return [Flow("lines", union_all([people, papers]), self._match)]
 
     def result(self) -> DataFrame:
         return self.report.read()
 
     def _match(self, parsed: DataFrame, step: Step) -> None:
         self.quarantine.append(rejected(parsed), step)
-        lines, counted = accepted(parsed), F.count("*").alias("lines")
-        names = lines.where(F.col("source_table") == "passenger_lines").groupBy("id", *NAME_FIELDS).agg(counted)
-        passports = lines.where(F.col("doc_type") == PASSPORT).groupBy("id", "passport_number").agg(counted)
-
-        ids = lines.select("id").distinct()
-        matches = skew_join(
-            _old_and_new(self.names, names, ids, NAME_FIELDS, "names"),
-            _old_and_new(self.passports, passports, ids, ["passport_number"], "passports"),
-            ["id"],
-        )
-        before, after = F.col("old_names") * F.col("old_passports"), F.col("names") * F.col("passports")
-        gains = {"duplicate_passengers_count": (before == 0).cast("bigint"), "matched_rows_count": after - before}
-        # The groups go first: their gains are worked out from the feeds as they were before this batch.
-        add_to(self.groups, matches.withColumns(gains), step)
-        self.names.append(names, step)
-        self.passports.append(passports, step)
+        arrived = accepted(parsed).where(present(NAME_FIELDS) | present(["passport_number"]))
+        # The groups go first: their gains are worked out from the lines as they were before this batch.
+        add_to(self.groups, self._gains(arrived), step)
+        self.lines.append(arrived, step)
         publish(self.groups, self.report, F.col("duplicate_passengers_count") > 1)
 
+    def _gains(self, arrived: DataFrame) -> DataFrame:
+        """For each id, name and passport that the batch touches: whether the id is new there, and its new matches."""
+        stored = self.lines.read(only=arrived.select("id").distinct())
+        lines = union_all([stored.withColumn("is_old", F.lit(True)), arrived])
+
+        def counted(columns: list[str], label: str) -> DataFrame:
+            counts = [F.count("*").alias(label), F.count("is_old").alias(f"old_{label}")]
+            return lines.where(present(columns)).groupBy("id", *columns).agg(*counts)
 
-def _old_and_new(table: StoredTable, arrived: DataFrame, ids: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-    """Per id and value of ``columns``: its lines before this batch (``old_<label>``) and with it (``<label>``)."""
-    stored = table.read(only=ids).withColumn("old", F.col("lines"))
-    return union_all([stored, arrived]).groupBy("id", *columns).agg(total("old").alias(f"old_{label}"), total("lines").alias(label))
+        matches = skew_join(counted([*NAME_FIELDS], "names"), counted(["passport_number"], "passports"), ["id"])
+        return matches.selectExpr(
+            *self.groups.key,
+            "bigint(old_names * old_passports = 0) AS duplicate_passengers_count",
+            "names * passports - old_names * old_passports AS matched_rows_count",
+        )

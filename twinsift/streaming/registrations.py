@@ -45,7 +45,8 @@ class FirstRegistrations(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.passed = self._table("passed", schema_of(schema_of(registration_id=BIGINT, received_at=TIMESTAMP), FULL_NAME, DOCUMENT))
+        arrival = schema_of(registration_id=BIGINT, received_at=TIMESTAMP)
+        self.passed = self._table("passed", schema_of(arrival, FULL_NAME, DOCUMENT))
 
     def flows(self, registrations: DataFrame) -> list[Flow]:
         person = [*NAME_FIELDS, *DOCUMENT.names]

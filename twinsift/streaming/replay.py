@@ -16,7 +16,9 @@ from twinsift.streaming.job import StreamJob
 def read_feed(spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in or below a folder, as a stream with a declared schema."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    return (reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader).parquet(str(path))
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader.parquet(str(path))
 
 
 def replay(job: StreamJob, *feeds: DataFrame, order_by: str = "received_at", batches: int = 3) -> DataFrame:
@@ -29,7 +31,8 @@ def replay(job: StreamJob, *feeds: DataFrame, order_by: str = "received_at", bat
     folders = [Location(job.spark, new_workspace(job.spark, "replay")) for _ in feeds]
     streams = []
     for feed, folder in zip(feeds, folders, strict=True):
-        feed.withColumn("slice", _slice(feed, order_by, batches)).write.partitionBy("slice").parquet(f"{folder}/waiting")
+        sliced = feed.withColumn("slice", _slice(feed, order_by, batches))
+        sliced.write.partitionBy("slice").parquet(f"{folder}/waiting")
         (folder / "landed").make_folder()
         streams.append(read_feed(job.spark, f"{folder}/landed", feed.schema))
 

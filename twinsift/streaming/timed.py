@@ -10,22 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.functions.fields import NAME_FIELDS, NAME_ORDER, is_usable_passport, present
-from twinsift.functions.measures import MICROS_PER_DAY, MICROS_PER_HOUR, floor_divide, rows_of, utc_date
+from twinsift.functions.fields import NAME_FIELDS, is_usable_passport, present
+from twinsift.functions.measures import MICROS_PER_DAY, bigint, floor_divide, utc_date
 from twinsift.jobs.tallies import add_to
-from twinsift.plans.edit_join import near_join
-from twinsift.plans.lineage import materialize
-from twinsift.plans.running import with_running
-from twinsift.plans.skew import skew_join, union_all
+from twinsift.operators.repeats import WINDOW_MICROS, repeats_around
 from twinsift.sources.schemas import BIGINT, DATE, FULL_NAME, REGISTRATIONS, STRING, schema_of
 from twinsift.sources.stored_table import Step
 from twinsift.streaming.job import Flow, StreamJob, first_arrivals
 
 UNKNOWN_AGENCY = "unknown"
-REPEAT_WINDOW_MICROS = MICROS_PER_HOUR
 
 
 def is_on_time() -> Column:
+    """Whether a registration has a time by the agency's clock that is at most a day from its arrival."""
     gap = F.abs(F.unix_micros("registered_at") - F.unix_micros("received_at"))
     return F.col("registered_at").isNotNull() & (gap <= MICROS_PER_DAY)
 
@@ -38,7 +35,8 @@ class TimedJob(StreamJob):
         self.set_aside = self._table("set_aside", REGISTRATIONS)
 
     def _setting_aside(self, registrations: DataFrame) -> Flow:
-        return Flow("set_aside", first_arrivals(registrations.where(~is_on_time()), ["registration_id"]), self.set_aside.append)
+        off_time = first_arrivals(registrations.where(~is_on_time()), ["registration_id"])
+        return Flow("set_aside", off_time, self.set_aside.append)
 
 
 class DailyDuplicateRate(TimedJob):
@@ -52,24 +50,29 @@ class DailyDuplicateRate(TimedJob):
     def flows(self, registrations: DataFrame) -> list[Flow]:
         day = F.timestamp_micros(floor_divide(F.unix_micros("registered_at"), MICROS_PER_DAY) * MICROS_PER_DAY)
         # Every row is sighted once by its id and once by its name; first sightings are what is counted.
-        sightings = registrations.where(is_on_time() & present(NAME_FIELDS)).withColumn("by_name", F.explode(F.lit([False, True])))
-        sightings = sightings.select(
-            day.alias("day"),
-            F.coalesce("agency", F.lit(UNKNOWN_AGENCY)).alias("agency"),
-            F.when(~F.col("by_name"), F.col("registration_id")).alias("registration_id"),
-            F.when(F.col("by_name"), F.struct(*NAME_FIELDS)).alias("name"),
-        ).withWatermark("day", "3 days")
-        return [Flow("sightings", first_arrivals(sightings, sightings.columns), self._count), self._setting_aside(registrations)]
+        sightings = (
+            registrations.where(is_on_time() & present(NAME_FIELDS))
+            .withColumn("by_name", F.explode(F.lit([False, True])))
+            .select(
+                day.alias("day"),
+                F.coalesce("agency", F.lit(UNKNOWN_AGENCY)).alias("agency"),
+                F.when(~F.col("by_name"), F.col("registration_id")).alias("registration_id"),
+                F.when(F.col("by_name"), F.struct(*NAME_FIELDS)).alias("name"),
+            )
+            .withWatermark("day", "3 days")
+        )
+        first_sightings = first_arrivals(sightings, sightings.columns)
+        return [Flow("sightings", first_sightings, self._count), self._setting_aside(registrations)]
 
     def result(self) -> DataFrame:
-        registrations = F.col("registrations_count")
-        return self.figures.read().withColumn("duplicate_rate", (registrations - F.col("names_count")) / registrations)
+        rate = "(registrations_count - names_count) / registrations_count AS duplicate_rate"
+        return self.figures.read().selectExpr("*", rate)
 
     def _count(self, sightings: DataFrame, step: Step) -> None:
         counts = {
             "registered_date": utc_date("day"),
-            "registrations_count": F.col("name").isNull().cast("bigint"),
-            "names_count": F.col("name").isNotNull().cast("bigint"),
+            "registrations_count": bigint(F.col("name").isNull()),
+            "names_count": bigint(F.col("name").isNotNull()),
         }
         add_to(self.figures, sightings.withColumns(counts), step)
 
@@ -83,15 +86,20 @@ class RepeatRegistrations(TimedJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        flag = schema_of(registration_id=BIGINT, passport_number=STRING, previous_id=BIGINT, repeated_count=BIGINT)
-        self.forms = self._table("forms", schema_of(FULL_NAME, passport_number=STRING, registration_id=BIGINT, micros=BIGINT))
+        form = schema_of(registration_id=BIGINT, passport_number=STRING)
+        flag = schema_of(form, previous_id=BIGINT, repeated_count=BIGINT)
+        self.forms = self._table("forms", schema_of(form, FULL_NAME, micros=BIGINT))
         self.flags = self._table("repeats", flag, key=["registration_id"])
 
     def flows(self, registrations: DataFrame) -> list[Flow]:
-        usable = registrations.where(is_on_time() & is_usable_passport() & present(NAME_FIELDS))
-        forms = usable.select("registration_id", "registered_at", F.col("doc_number").alias("passport_number"), *NAME_FIELDS)
-        forms = first_arrivals(forms.withWatermark("registered_at", "49 hours"), ["registration_id", "registered_at"])
-        return [Flow("forms", forms.withColumn("micros", F.unix_micros("registered_at")), self._flag), self._setting_aside(registrations)]
+        usable = (
+            registrations.where(is_on_time() & is_usable_passport() & present(NAME_FIELDS))
+            .selectExpr("registration_id", "registered_at", "doc_number AS passport_number", *NAME_FIELDS)
+            .withWatermark("registered_at", "49 hours")
+        )
+        forms = first_arrivals(usable, ["registration_id", "registered_at"])
+        forms = forms.withColumn("micros", F.unix_micros("registered_at"))
+        return [Flow("forms", forms, self._flag), self._setting_aside(registrations)]
 
     def result(self) -> DataFrame:
         return self.flags.read()
@@ -100,42 +108,6 @@ class RepeatRegistrations(TimedJob):
         self.forms.append(arrived, step)
         (earliest,) = arrived.agg(F.min("micros")).first()
         if earliest is not None:
-            recent = self.forms.read().where(F.col("micros") >= earliest - 2 * REPEAT_WINDOW_MICROS)
-            touched = _by_period(arrived).select(_BLOCK).distinct()
-            self.flags.merge(_repeats(materialize(skew_join(_by_period(recent), touched, _BLOCK, "left_semi"))), step)
-
-
-_BLOCK = ["passport_number", "period"]
-
-
-def _by_period(forms: DataFrame) -> DataFrame:
-    """Each form in its own period of the window's length, and in the next, where it may be repeated too."""
-    period = floor_divide(F.col("micros"), REPEAT_WINDOW_MICROS)
-    return forms.select("*", rows_of([{"period": period, "is_own": True}, {"period": period + 1, "is_own": False}]))
-
-
-def _repeats(forms: DataFrame) -> DataFrame:
-    """Count the forms that each form repeats, without pairing forms.
-
-    All forms stand in one line by spelling and time. For each near spelling, a form puts a mark in that
-    line at either end of its window; the running count of forms differs between the two by its repeats.
-    """
-    spelling = [*_BLOCK, *NAME_FIELDS]
-    spellings = materialize(forms.select(spelling).distinct().withColumn("spelling", F.monotonically_increasing_id()))
-    near = near_join(spellings, spellings, _BLOCK, NAME_ORDER).select(F.col("spelling_1").alias("spelling"), "spelling_2")
-    forms = skew_join(forms, spellings, spelling)
-
-    form, time = F.col("registration_id"), F.col("micros")
-    ends = [{"micros": time - REPEAT_WINDOW_MICROS, "tie": F.lit(None).cast("bigint"), "sign": -1}, {"micros": time, "tie": form, "sign": 1}]
-    marks = skew_join(forms.where("is_own"), near, ["spelling"]).select(
-        F.col("spelling_2").alias("spelling"), rows_of(ends), F.lit(0).alias("is_form"), form, "passport_number"
-    )
-    latest = F.struct("spelling", time, form).alias("latest")
-    line = forms.select("spelling", time, form.alias("tie"), F.lit(1).alias("is_form"), F.lit(1).alias("so_far"), latest)
-    counted = with_running(union_all([line, marks]), ["spelling", "micros", "tie", "is_form", "registration_id"], {"so_far": F.sum, "latest": F.max})
-
-    previous = F.when(F.col("latest.spelling") == F.col("spelling"), F.struct("latest.micros", "latest.registration_id"))
-    flags = counted.where(F.col("is_form") == 0).groupBy("registration_id", "passport_number").agg(
-        F.max(previous)["registration_id"].alias("previous_id"), F.sum(F.col("sign") * F.col("so_far")).alias("repeated_count")
-    )
-    return flags.where(F.col("repeated_count") > 0)
+            # This filter reaches the Parquet statistics, so older forms are not read again.
+            recent = self.forms.read().where(F.col("micros") >= earliest - 2 * WINDOW_MICROS)
+            self.flags.merge(repeats_around(arrived, recent), step)
