@@ -58,10 +58,10 @@ def test_a_crash_neither_loses_nor_doubles_lines(spark, messy_dir, tmp_path, mon
     assert_matches_sql(job.quarantine.read(), messy_dir, rejects, at_least=1)
 
 
-def test_a_crash_between_the_two_feeds_tables_counts_nothing_twice(spark, messy_dir, tmp_path, monkeypatch):
+def test_a_crash_after_two_feeds_are_matched_counts_nothing_twice(spark, messy_dir, tmp_path, monkeypatch):
     job = TwoFeedPassportDuplicates(spark, tmp_path)
     feeds = (read_table(spark, messy_dir, name) for name in ("passenger_lines", "document_lines"))
-    report = replay(crashing(job, job.passports, monkeypatch), *feeds, batches=2)
+    report = replay(crashing(job, job.lines, monkeypatch), *feeds, batches=2)
     assert_matches_sql(report, messy_dir, streams_sql.STREAM_PASSPORT_DUPLICATES_TWO_FEEDS)
     quarantined = job.quarantine.read().select("source_table", "line_id", "json_line", "reason")
     assert_matches_sql(quarantined, messy_dir, loads_sql.INGEST_REJECT_REPORT)
