@@ -74,8 +74,9 @@ def names(seed: int) -> list[tuple]:
     )
 
 
-@pytest.mark.parametrize("one_table", [True, False])
-def test_pairs_in_three_fields(spark, one_table):
+@pytest.mark.parametrize(("one_table", "selective_rows"), [(True, 0), (True, 1_000), (False, 0)])
+def test_pairs_in_three_fields(spark, monkeypatch, one_table, selective_rows):
+    monkeypatch.setattr(edit_join, "SELECTIVE_VALUE_ROWS", selective_rows)
     left, right = names(4), names(4 if one_table else 5)
     frames = [literal_rows(spark, rows, "block int, x string, y string, z string") for rows in (left, right)]
     found = near_pairs(frames[0], ["block"], "xyz") if one_table else near_join(*frames, ["block"], "xyz")

@@ -5,7 +5,8 @@ Two rows pair up if they are equal in the ``block`` columns and each of ``fields
 
 * a small block is compared directly, which costs each row a bounded number of comparisons;
 * a crowded block is indexed by signatures, which scatter it over the cluster and bring only close
-  rows together. A placeholder passport with a third of all rows is such a block.
+  rows together. A placeholder passport with a third of all rows is such a block. The first field
+  is indexed if it tells the rows apart well enough, and otherwise all fields are.
 
 Both ways are exact and nothing is capped. Inputs are read several times, so callers pass
 materialized rows or cheap projections of them. Rows must be distinct in the block and the fields,
@@ -30,6 +31,8 @@ from twinsift.plans.skew import hash_of, spread, suffixed, union_all
 # The largest block that is compared directly at one, two, and three or more edits. At about these
 # sizes a row's comparisons cost as much as shuffling its signatures.
 DIRECT_BLOCK_SIZES = (100, 400, 1_000)
+# A field is selective if a row shares its value, within its block, with no more rows than this on average.
+SELECTIVE_VALUE_ROWS = 10
 
 
 def near_pairs(rows: DataFrame, block: Sequence[str], fields: Sequence[str], max_distance: int = 1) -> DataFrame:
@@ -132,10 +135,12 @@ class _EditJoin:
     def pairs(self, sides: _Sides) -> DataFrame:
         crowded = self.crowded_blocks(sides)
         parts = [self.direct(sides.map(crowded.outside))] if self.block or not crowded else []
-        if crowded and len(self.fields) == 1:
-            parts += self._by_deletions(sides.map(crowded.inside), longest_text=crowded.peak)
-        elif crowded:
-            parts.append(self._by_anchors(sides.map(crowded.inside)))
+        if crowded:
+            inside = sides.map(crowded.inside)
+            if len(self.fields) == 1 or self._first_field_is_selective(inside):
+                parts += self._by_deletions(inside, longest_text=crowded.peak)
+            else:
+                parts.append(self._by_anchors(inside))
         return self.measured(union_all(parts))
 
     def crowded_blocks(self, sides: _Sides) -> CrowdedBlocks:
@@ -153,12 +158,22 @@ class _EditJoin:
     def direct(self, sides: _Sides) -> DataFrame:
         return self._meet(sides.map(lambda rows: rows.selectExpr("*", "0 AS _signature")), in_order=self.one_table)
 
+    def _first_field_is_selective(self, sides: _Sides) -> bool:
+        """Whether so few rows of a block share a value of the first field that an index on it alone will do."""
+        if not self.one_table:
+            return False
+        sizes = sides.left.groupBy(F.expr(hash_of([*self.block, self.fields[0]]))).count()
+        typical, largest = sizes.selectExpr("sum(power(count, 2)) / sum(count)", "max(count)").first()
+        return typical <= SELECTIVE_VALUE_ROWS and largest <= max(DIRECT_BLOCK_SIZES)
+
     def _by_deletions(self, sides: _Sides, longest_text: int) -> Iterator[DataFrame]:
-        """Index one field by deletions, and by segments the texts that would have too many of those."""
-        (field,), longest = self.fields, signatures.longest_for_deletions(self.limit)
+        """Index the first field by deletions, and by segments the texts that would have too many of those."""
+        field, longest = self.fields[0], signatures.longest_for_deletions(self.limit)
         short = sides.map(lambda rows: spread(rows.where(f"length({field}) <= {longest}"), field, *self.block))
-        pairs = self._meet(short.map(lambda rows: signatures.deletions(rows, field, self.limit)), self.one_table)
-        yield pairs if self.one_table and self.limit <= 1 else pairs.distinct()
+        signed = short.map(lambda rows: signatures.deletions(rows, field, self.limit))
+        # Equal texts share all their signatures, so they count only where nothing is deleted.
+        pairs = self._meet(signed, self.one_table, also=f"(_is_whole_1 OR {field}_1 <> {field}_2)")
+        yield pairs if self.limit <= 1 else pairs.distinct()
 
         if longest_text > longest:
             left, right = sides.map(lambda rows: rows.where(f"length({field}) > {longest - self.limit}"))
@@ -187,7 +202,7 @@ class _EditJoin:
         left, right = (values.where(side).select("field", "value", "count") for side in ("on_left", "on_right"))
         return near_join(left, right, ["field"], ["value"], self.limit)
 
-    def _meet(self, signed: _Sides, in_order: bool) -> DataFrame:
+    def _meet(self, signed: _Sides, in_order: bool, also: str = "true") -> DataFrame:
         """The close rows of one block and signature. Size estimates miss the signatures, so never broadcast."""
         key = F.expr(hash_of(["_signature", *self.block]))
         left, right = signed.map(lambda rows: rows.withColumn("_signature", key))
@@ -195,12 +210,13 @@ class _EditJoin:
         # As a range, the test of the block stays out of the join keys, so that rows sort by one number.
         tests = [
             "_signature_1 = _signature_2",
+            also,
             _is_in_order(self.fields) if in_order else "true",
             *(f"({it}_1 = {it}_2 OR levenshtein({it}_1, {it}_2, {self.limit}) >= 0)" for it in self.fields),
             *(f"{it}_1 <= {it}_2 AND {it}_1 >= {it}_2" for it in self.block),
         ]
         pairs = suffixed(left, 1).join(suffixed(right, 2).hint("merge"), F.expr(" AND ".join(tests)))
-        shared = {f"{column}_{side}" for column in ("_signature", *self.block) for side in (1, 2)}
+        shared = {f"{column}_{side}" for column in ("_signature", "_is_whole", *self.block) for side in (1, 2)}
         own = (column for column in pairs.columns if column not in shared)
         return pairs.selectExpr(*(f"{column}_1 AS {column}" for column in self.block), *own)
 

@@ -36,6 +36,7 @@ def deletions(rows: DataFrame, field: str, max_distance: int) -> DataFrame:
     Texts within that distance have such a remainder in common (Bocek, Hunt and Stiller, 2007), and
     texts that have one in common are within twice the distance, so there are few false candidates.
     Texts one edit apart have exactly one remainder of up to one deletion in common.
+    ``_is_whole`` marks the signature of the text itself.
     """
     own = rows.columns
     signed = rows.selectExpr("*", f"{field} AS _rest", "1 AS _start")
@@ -46,7 +47,7 @@ def deletions(rows: DataFrame, field: str, max_distance: int) -> DataFrame:
             .where("_at = _start OR substr(_rest, _at, 1) <> substr(_rest, _at - 1, 1)")
             .selectExpr(*own, "overlay(_rest PLACING '' FROM _at FOR 1) AS _rest", "_at AS _start")
         )
-    return signed.selectExpr(*own, "xxhash64(_rest) AS _signature")
+    return signed.selectExpr(*own, "xxhash64(_rest) AS _signature", f"_rest = {field} AS _is_whole")
 
 
 def segments(rows: DataFrame, field: str, max_distance: int) -> DataFrame:

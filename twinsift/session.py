@@ -37,6 +37,7 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
     """A session on this machine, with one shuffle partition per core."""
     sizing = {
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
     }
