@@ -14,7 +14,8 @@ from twinsift.arguments import positive_count
 from twinsift.functions.fields import DOCUMENT_TYPES, NAME_FIELDS
 from twinsift.jobs import loading
 from twinsift.queries import loads
-from twinsift.sources.synthetic import SyntheticRegistry, with_typos
+from twinsift.sources.json_lines import DOCUMENT_LINE
+from twinsift.sources.synthetic import SyntheticRegistry, invented_dictionary, with_typos
 from twinsift.sources.tables import read_passengers, read_table
 
 
@@ -59,6 +60,25 @@ def test_the_seed_decides_the_tables_and_the_batch_size_does_not(spark, messy_di
     assert generated(seed=1, batch_size=70) == generated(seed=1) != generated(seed=2)
 
 
+def test_invented_names_are_drawn_with_occasional_typos(spark, tmp_path):
+    dictionary = invented_dictionary(spark)
+    entries = bag(dictionary.select("spelling", "name_kind"))
+    people = loading.generate(dictionary, tmp_path, 2_000, typo_rate=0.1)["passengers"].read().collect()
+    assert set(entries.values()) == {1}
+    assert near_expectation(sum((row.patronymic, "patronymic") not in entries for row in people), 2_000, 0.1)
+
+
+def test_ingesting_again_after_a_crash_stores_or_quarantines_each_line_once(spark, messy_dir, tmp_path, monkeypatch):
+    lines = read_table(spark, messy_dir, "document_lines")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(loading, "accepted", lambda _: 1 / 0)
+        loading.ingest(lines, DOCUMENT_LINE, tmp_path / "documents")
+    stored, quarantine = loading.ingest(lines, DOCUMENT_LINE, tmp_path / "documents")
+    placed = stored.read().select("line_id").union(quarantine.read().select("line_id"))
+    assert bag(placed) == bag(lines.select("line_id"))
+    assert bag(quarantine.read().drop("reason")) <= bag(lines.drop("received_at"))
+
+
 def test_a_dictionary_without_surnames_is_refused(spark):
     with pytest.raises(ValueError, match="lastname"):
         SyntheticRegistry(table(spark, "name_dictionary", [("Ян", "firstname"), ("Янович", "patronymic")]), 10)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import data_dir, tuples
 from twinsift.plans import skew
-from twinsift.plans.lineage import shared_folder, spool, temporary_spools
+from twinsift.plans.lineage import materialize, shared_folder, spool, temporary_spools
 from twinsift.plans.running import SortedRows, with_running
 from twinsift.queries import checks
 from twinsift.sources.literal import literal_rows
@@ -111,6 +111,15 @@ def test_intermediate_tables_lie_in_the_shared_folder_and_only_temporary_ones_ar
     assert all(file.exists() for file in lasting) and not any(file.exists() for file in temporary)
 
 
+def test_materialized_rows_do_not_live_on_the_executors(spark):
+    shared_folder(spark)
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.iterdir())
+    rows = materialize(spark.range(3))
+    assert set(folder.iterdir()) - before and rows.count() == 3
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

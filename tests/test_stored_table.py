@@ -12,6 +12,7 @@ from twinsift.sources import stored_table
 from twinsift.sources.literal import literal_rows
 from twinsift.sources.schemas import BIGINT, STRING, schema_of
 from twinsift.sources.stored_table import Step, StoredTable
+from twinsift.sources.tables import read_path
 
 SCHEMA = schema_of(key=BIGINT, value=STRING)
 
@@ -55,10 +56,18 @@ def test_truncating_keeps_the_schema_and_dropping_does_not(spark, stored, rows,
     assert tuples(other.read()) == [(2,)] and files <= set(tmp_path.rglob("*.parquet"))
 
 
-def test_a_merge_replaces_all_rows_of_a_key_and_leaves_other_copies(stored, rows):
+def test_a_merge_replaces_all_rows_of_a_key_and_leaves_other_copies(spark, stored, rows):
     stored.append(rows((1, "a"), (1, "b"), (2, "c"), (2, "c"), (3, "d")))
     stored.merge(rows((1, None), (3, "gone"), (4, "e"), (5, "gone")), remove=F.col("value") == "gone")
     assert sorted(tuples(stored.read())) == [(1, None), (2, "c"), (2, "c"), (4, "e")]
+    assert sorted(tuples(read_path(spark, stored.path, SCHEMA))) == sorted(tuples(stored.read()))
+
+
+def test_a_table_without_a_declared_column_is_refused(spark, stored, rows):
+    stored.append(rows((1, "a")))
+    for path in (stored.path, *stored.folders()):
+        with pytest.raises(ValueError, match="no column name"):
+            read_path(spark, path, schema_of(key=BIGINT, name=STRING))
 
 
 def test_a_follower_stays_right_through_folding_and_compaction(stored, rows, monkeypatch):

@@ -17,9 +17,10 @@ from twinsift.jobs.check_suite import run_checks
 from twinsift.jobs.loading import ID_COLUMNS, LoadMode
 from twinsift.operators.fuzzy import firstname_matches
 from twinsift.queries import checks, estimates, learned, loads, matching, persons, reports, streams, upkeep
-from twinsift.session import build_session
+from twinsift.session import build_session, local_session
 from twinsift.sources.json_lines import DOCUMENT_LINE, PASSENGER_LINE, read_lines, write_json_lines
 from twinsift.sources.schemas import PASSENGER_DOCUMENTS, PASSENGERS, TABLE_SCHEMAS
+from twinsift.sources.synthetic import invented_dictionary
 from twinsift.sources.tables import read_path, read_table
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -52,6 +53,8 @@ def named_queries() -> dict[str, Query]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="twinsift", description="Find duplicate people in a passenger registry.")
+    parser.add_argument("--local", type=positive_count, metavar="CORES", help="run on this machine with so many cores")
+    parser.add_argument("--memory", default="8g", help="memory for --local")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, action: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
@@ -60,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     generate = command("generate", _generate)
-    generate.add_argument("--dictionary", required=True, help="table of known names")
+    generate.add_argument("--dictionary", help="table of known names; without it, names are invented")
     generate.add_argument("-r", "--rows", type=positive_count, default=loading.DEFAULT_ROWS, help="passengers")
     generate.add_argument("--seed", type=int, default=0)
     generate.add_argument("--typo-rate", type=float, default=0.0, help="share of name values that get a typo")
@@ -100,7 +103,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def _generate(options: argparse.Namespace) -> None:
     """Fill the passengers and documents tables with synthetic people."""
-    dictionary = read_path(build_session(), options.dictionary, TABLE_SCHEMAS["name_dictionary"])
+    if options.dictionary:
+        dictionary = read_path(_session(options), options.dictionary, TABLE_SCHEMAS["name_dictionary"])
+    else:
+        dictionary = invented_dictionary(_session(options))
     loading.generate(
         dictionary, options.output, options.rows, options.batch, options.mode, options.seed, options.typo_rate
     )
@@ -108,7 +114,7 @@ def _generate(options: argparse.Namespace) -> None:
 
 def _load(options: argparse.Namespace) -> None:
     """Load the passengers and documents tables. Repeating a load in batches, without a mode, resumes it."""
-    spark = build_session()
+    spark = _session(options)
     tables = loading.registry_tables(spark, options.output)
     sources = {name: read_table(spark, options.data, name) for name in tables}
     for table in tables.values():
@@ -124,14 +130,14 @@ def _load(options: argparse.Namespace) -> None:
 
 def _ingest(options: argparse.Namespace) -> None:
     """Append the valid JSON lines to a table and quarantine the others."""
-    lines = read_lines(build_session(), options.lines)
+    lines = read_lines(_session(options), options.lines)
     table, quarantine = loading.ingest(lines, _LINE_FORMATS[options.kind], options.table)
     loading.log_contents({table.path: table, quarantine.path: quarantine})
 
 
 def _check(options: argparse.Namespace) -> None:
     """Run the numbered duplicate checks and write each result as JSON lines."""
-    spark = build_session()
+    spark = _session(options)
     tables = read_path(spark, options.passengers, PASSENGERS), read_path(spark, options.documents, PASSENGER_DOCUMENTS)
     outcomes = list(run_checks(*tables, options.output, options.cases))
     layout = "{:>4}  {:38}{:>14}{:>14}{:>5}{:>10}"
@@ -142,13 +148,13 @@ def _check(options: argparse.Namespace) -> None:
 
 def _firstnames(options: argparse.Namespace) -> None:
     """Run the first-name check on any passengers table with any distance limit."""
-    passengers = read_path(build_session(), options.passengers, PASSENGERS)
+    passengers = read_path(_session(options), options.passengers, PASSENGERS)
     _deliver(firstname_matches(passengers, options.max_distance), options.output)
 
 
 def _query(options: argparse.Namespace) -> None:
     """Run one of the ready-made queries."""
-    _deliver(named_queries()[options.name](build_session(), options.data), options.output)
+    _deliver(named_queries()[options.name](_session(options), options.data), options.output)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -157,6 +163,10 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:38}{inspect.getdoc(function).splitlines()[0]}")
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    return local_session(options.local, options.memory) if options.local else build_session()
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         write_json_lines(result, output)

@@ -6,6 +6,7 @@ depend on partitioning or row order, so a retried task or another cluster draws
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -40,6 +41,10 @@ class Draws:
         """One of a short list of values."""
         return F.lit(list(values))[self.integer(label, 0, len(values) - 1)]
 
+    def date(self, label: str, earliest: datetime.date, latest: datetime.date) -> Column:
+        """A uniform date from ``earliest`` to ``latest``, both included."""
+        return F.date_add(F.lit(earliest), self.integer(label, 0, (latest - earliest).days).cast("int"))
+
     def text(self, label: str, length: int, alphabet: str) -> Column:
         """A text of ``length`` code points from the alphabet."""
         places = (self.integer(f"{label} {place}", 1, len(alphabet)).cast("int") for place in range(length))

@@ -55,7 +55,7 @@ class SharedWork:
         return materialize(each_field_pairs(self.passport_names, fuzzy.SAME_PASSPORT))
 
     def exact_names(self) -> DataFrame:
-        return exact.exact_duplicates(self.passengers)
+        return exact.repeated(self.names, NAME_FIELDS)
 
     def exact_on_passport(self, case_no: int) -> DataFrame:
         fields = PASSPORT_CASES[case_no]

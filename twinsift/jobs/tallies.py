@@ -15,7 +15,8 @@ def add_to(tally: StoredTable, differences: DataFrame, step: Step) -> None:
     if tally.has_taken(step):
         return
     counts = [column for column in tally.schema.names if column not in tally.key]
-    sums, all_zero = [F.sum(column).alias(column) for column in counts], all_of(F.col(column) == 0 for column in counts)
+    sums = [F.sum(column).alias(column) for column in counts]
+    all_zero = all_of(F.col(column) == 0 for column in counts)
     net = differences.groupBy(tally.key).agg(*sums).where(~all_zero)
     if tally.exists():
         net = spool(net)

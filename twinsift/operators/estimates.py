@@ -27,7 +27,7 @@ HLL_BUCKET_BITS = 16
 SKETCH_GROUPS = 512
 
 # How many names are asked for their partners at first, and when their answers are enough.
-FIRST_PROBES = 50_000
+FIRST_PROBES = 20_000
 MIN_PROBES_WITH_PARTNERS = 1_000
 MAX_RELATIVE_ERROR = 0.04
 

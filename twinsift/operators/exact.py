@@ -15,8 +15,13 @@ from twinsift.plans.skew import in_order, skew_join
 
 def exact_duplicates(passengers: DataFrame, fields: Sequence[str] = NAME_FIELDS) -> DataFrame:
     """Values of ``fields`` that more than one record carries, the most repeated first."""
-    groups = passengers.where(present(fields)).groupBy(*fields).agg(F.count("*").alias("duplicates_count"))
-    return in_order(groups.where("duplicates_count > 1"), F.desc("duplicates_count"), *fields)
+    return repeated(passengers.where(present(fields)).groupBy(*fields).count(), fields)
+
+
+def repeated(counts: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The report of :func:`exact_duplicates`, from rows of the ``fields`` and their number of records."""
+    groups = counts.toDF(*fields, "duplicates_count").where("duplicates_count > 1")
+    return in_order(groups, F.desc("duplicates_count"), *fields)
 
 
 def shared_documents(held: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from twinsift.plans import signatures
 from twinsift.plans.blocks import CrowdedBlocks
 from twinsift.plans.lineage import materialize, spool
-from twinsift.plans.skew import hash_of, spread, suffixed, union_all
+from twinsift.plans.skew import hash_of, skew_join, spread, suffixed, union_all
 
 # The largest block that is compared directly at one, two, and three or more edits. At about these
 # sizes a row's comparisons cost as much as shuffling its signatures.
@@ -52,7 +52,7 @@ def pairs_with_new(new: DataFrame, known: DataFrame, block: Sequence[str], field
 
     Only the blocks that gain a row are shuffled, and known rows are not compared with each other again.
     """
-    neighbours = known.join(new.select(*block), list(block), "left_semi")
+    neighbours = skew_join(known, new.select(*block).distinct(), block, "left_semi")
     rows = new.selectExpr("*", "true AS is_new").unionByName(neighbours.selectExpr("*", "false AS is_new"))
     rows = materialize(rows)
     pairs = near_join(rows.where("is_new"), rows, block, [field]).where(f"{field}_1 < {field}_2 OR NOT is_new_2")
@@ -127,6 +127,8 @@ class _Sides(NamedTuple):
 
 @dataclass(frozen=True)
 class _EditJoin:
+    """What to join on. With ``one_table``, each pair is wanted once and no row with itself."""
+
     block: Sequence[str]
     fields: Sequence[str]
     limit: int
@@ -202,17 +204,23 @@ class _EditJoin:
         left, right = (values.where(side).select("field", "value", "count") for side in ("on_left", "on_right"))
         return near_join(left, right, ["field"], ["value"], self.limit)
 
+    def _is_close(self, field: str) -> str:
+        """Lengths bound the distance from below. Given a limit, levenshtein takes linear time and is -1 past it."""
+        first, second = f"{field}_1", f"{field}_2"
+        lengths_fit = f"abs(length({first}) - length({second})) <= {self.limit}"
+        return f"({first} = {second} OR ({lengths_fit} AND levenshtein({first}, {second}, {self.limit}) >= 0))"
+
     def _meet(self, signed: _Sides, in_order: bool, also: str = "true") -> DataFrame:
         """The close rows of one block and signature. Size estimates miss the signatures, so never broadcast."""
         key = F.expr(hash_of(["_signature", *self.block]))
         left, right = signed.map(lambda rows: rows.withColumn("_signature", key))
-        # Given a limit, levenshtein first rules out too different lengths and then takes linear time.
-        # As a range, the test of the block stays out of the join keys, so that rows sort by one number.
+        # One condition keeps its order, cheap tests first. Written as a range, the test of the block
+        # stays out of the join keys, so that the rows are sorted by a single number.
         tests = [
             "_signature_1 = _signature_2",
             also,
             _is_in_order(self.fields) if in_order else "true",
-            *(f"({it}_1 = {it}_2 OR levenshtein({it}_1, {it}_2, {self.limit}) >= 0)" for it in self.fields),
+            *map(self._is_close, self.fields),
             *(f"{it}_1 <= {it}_2 AND {it}_1 >= {it}_2" for it in self.block),
         ]
         pairs = suffixed(left, 1).join(suffixed(right, 2).hint("merge"), F.expr(" AND ".join(tests)))

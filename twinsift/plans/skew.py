@@ -79,15 +79,16 @@ def tiled_pairs(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame
     A large group is cut into tiles of about ``TILE_ROWS`` by ``TILE_ROWS`` members, each a join key
     of its own. Other columns come back as ``_1`` and ``_2``, with ``member_1 < member_2``.
     """
-    sizes = rows.groupBy(*group).count().where(F.col("count") > 1)
-    sized = skew_join(rows, sizes.select(*group, F.ceil(F.col("count") / TILE_ROWS).alias("_strips")), group)
-    own = F.pmod(F.xxhash64(member), F.col("_strips"))
-    first = sized.withColumn("_row", own).withColumn("_column", F.explode(F.sequence(F.lit(0), F.col("_strips") - 1)))
-    first = first.drop("_strips")
-    second = first.withColumns({"_row": F.col("_column"), "_column": F.col("_row")})
-    tile = [*group, "_row", "_column"]
+    sizes = rows.groupBy(*group).count().where("count > 1")
+    tile = [*group, "_across", "_down"]
+    first = (
+        skew_join(rows, sizes.selectExpr(*group, f"ceil(count / {TILE_ROWS}) AS _strips"), group)
+        .selectExpr("*", f"pmod(xxhash64({member}), _strips) AS _across", "explode(sequence(0, _strips - 1)) AS _down")
+        .drop("_strips")
+    )
+    second = first.withColumns({"_across": F.col("_down"), "_down": F.col("_across")})
     pairs = suffixed(spread(first, *tile), 1, tile).join(suffixed(spread(second, *tile), 2, tile).hint("merge"), tile)
-    return pairs.where(F.col(f"{member}_1") < F.col(f"{member}_2")).drop("_row", "_column")
+    return pairs.where(f"{member}_1 < {member}_2").drop("_across", "_down")
 
 
 def of_paired(rows: DataFrame, pairs: DataFrame, owner: str) -> DataFrame:

@@ -26,7 +26,9 @@ _LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:Reserv
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or return the running one. Without a master, spark-submit's is used."""
+    """Start a session, or return the running one as it is. Without a master, spark-submit's is used."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("twinsift").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from twinsift.plans.skew import skew_join, union_all
+from twinsift.plans.skew import skew_join
 from twinsift.sources.files import Journal, Location
 from twinsift.sources.schemas import BIGINT, BOOLEAN, schema_of
 
@@ -43,8 +43,11 @@ class Changes(NamedTuple):
 
 @dataclass(frozen=True)
 class _Version:
+    """One journal entry. ``parts`` hold the base rows, and ``patches`` replace or remove those of some keys."""
+
     number: int = 0
     columns: str | None = None
+    key: Sequence[str] = ()
     parts: Sequence[str] = ()
     patches: Sequence[str] = ()
     progress: dict[str, int] = field(default_factory=dict)
@@ -64,6 +67,11 @@ class StoredTable:
     def exists(self) -> bool:
         return self._load().columns is not None
 
+    def stored_columns(self) -> list[str]:
+        """The columns that the table was created with; none if it does not exist."""
+        columns = self._load().columns
+        return StructType.fromDDL(columns).names if columns else []
+
     def progress(self) -> dict[str, int]:
         """The last step taken from each writer."""
         return self._load().progress
@@ -90,9 +98,10 @@ class StoredTable:
         if not old.patches and not new.patches and list(new.parts[: len(old.parts)]) == list(old.parts):
             before, after = self._scan([], self.schema), self._scan(new.parts[len(old.parts) :], self.schema)
         elif list(old.parts) == list(new.parts):
-            added = [patch for patch in new.patches if patch not in old.patches]
-            before = self._rows(old, only=self._scan_patches(added).select(self.key))
-            after = self._rows(_Version(patches=added))
+            folders = [patch for patch in new.patches if patch not in old.patches]
+            added = self._scan_patches(folders).where(f"_version > {version}")
+            before = self._rows(old, only=added.select(*new.key))
+            after = self._standing(added if len(folders) == 1 else _newest(added, new.key))
         else:
             before, after = self._rows(old), self._rows(new)
         return Changes(before, after, version, Step(_SOURCE, new.number))
@@ -152,8 +161,8 @@ class StoredTable:
         patch = self._conformed(rows.withColumn("_removed", removed), "_removed", f"{current.number + 1}L AS _version")
         kept = current.patches
         if len(kept) >= MAX_PATCHES:
-            patch, kept = self._newest(patch.unionByName(self._scan_patches(kept))), []
-        self._commit(replace(current, patches=[*kept, self._write(patch)]), step)
+            patch, kept = _newest(patch.unionByName(self._scan_patches(kept)), self.key), []
+        self._commit(replace(current, key=self.key, patches=[*kept, self._write(patch)]), step)
 
     def compact(self) -> None:
         """Rewrite the table as one folder, which makes reads cheaper after many small writes."""
@@ -163,18 +172,15 @@ class StoredTable:
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if only is None else skew_join(rows, only, only.columns, "left_semi")
 
+        base = wanted(self._scan(version.parts, self.schema))
         if not version.patches:
-            return wanted(self._scan(version.parts, self.schema)).selectExpr(self.schema.names)
+            return base.selectExpr(self.schema.names)
         patches = wanted(self._scan_patches(version.patches))
-        rows = (self._newest(patches) if len(version.patches) > 1 else patches).where("NOT _removed")
-        if version.parts:
-            untouched = skew_join(wanted(self._scan(version.parts, self.schema)), patches, self.key, "left_anti")
-            rows = union_all([untouched, rows])
-        return rows.selectExpr(self.schema.names)
+        patched = self._standing(patches if len(version.patches) == 1 else _newest(patches, version.key))
+        return patched.unionByName(skew_join(base, patches, version.key, "left_anti"))
 
-    def _newest(self, patches: DataFrame) -> DataFrame:
-        values = F.struct(*(column for column in patches.columns if column not in self.key))
-        return patches.groupBy(self.key).agg(F.max_by(values, "_version").alias("_row")).select(*self.key, "_row.*")
+    def _standing(self, patch: DataFrame) -> DataFrame:
+        return patch.where("NOT _removed").selectExpr(self.schema.names)
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
@@ -217,3 +223,9 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     table = StoredTable(rows.sparkSession, path, schema_of(rows.schema))
     table.overwrite(rows)
     return table.read()
+
+
+def _newest(patches: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The last patch row of each key."""
+    values = F.struct(*(column for column in patches.columns if column not in key))
+    return patches.groupBy(*key).agg(F.max_by(values, "_version").alias("_row")).select(*key, "_row.*")

@@ -7,9 +7,11 @@ are split into batches, partitions or executors.
 from __future__ import annotations
 
 import datetime
+import random
 import string
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.functions.draws import Draws
@@ -17,6 +19,8 @@ from twinsift.functions.edits import letter_at
 from twinsift.functions.fields import DOCUMENT_TYPES, NAME_FIELDS
 from twinsift.plans.lineage import spool
 from twinsift.plans.running import SortedRows
+from twinsift.sources.literal import literal_rows
+from twinsift.sources.schemas import TABLE_SCHEMAS
 
 DOCUMENTS_PER_PASSENGER = 2
 DOC_NUMBER_DIGITS = 5
@@ -26,13 +30,37 @@ TYPO_LETTERS = "абвгдеёжзийклмнопрстуфхцчшщъыьэю
 
 _ROWS_PER_TASK = 5_000_000
 
+# Invented names are a stem of alternating consonants and vowels with a male or a female ending.
+_CONSONANTS, _VOWELS = "бвгдзклмнпрст", "аеиоу"
+_STEMS = {"firstname": 2_400, "lastname": 17_000, "patronymic": 3_300}
+_ENDINGS = {"firstname": ("", "а"), "lastname": ("ов", "ова"), "patronymic": ("ович", "овна")}
+
+
+def invented_dictionary(spark: SparkSession) -> DataFrame:
+    """A dictionary of some 45,000 made-up names, for generating people when no real one is at hand."""
+    stems = ["".join(letters).capitalize() for letters in product(*[_CONSONANTS, _VOWELS] * 2, _CONSONANTS)]
+    random.Random(0).shuffle(stems)
+    entries = (
+        (stem + ending, kind, gender)
+        for kind in NAME_FIELDS
+        for stem in stems[: _STEMS[kind]]
+        for ending, gender in zip(_ENDINGS[kind], ("male", "female"), strict=True)
+    )
+    return literal_rows(spark, entries, TABLE_SCHEMAS["name_dictionary"])
+
 
 class SyntheticRegistry:
     """``rows`` passengers with names from a dictionary, and twice as many documents of random passengers."""
 
-    def __init__(self, dictionary: DataFrame, rows: int, seed: int = 0):
+    def __init__(
+        self,
+        dictionary: DataFrame,
+        rows: int,
+        seed: int = 0,
+        birth_dates: tuple[datetime.date, datetime.date] = BIRTH_DATES,
+    ):
         self.passenger_rows, self.document_rows = rows, DOCUMENTS_PER_PASSENGER * rows
-        self._spark, self._draws = dictionary.sparkSession, Draws(seed, ["id"])
+        self._spark, self._draws, self._birth_dates = dictionary.sparkSession, Draws(seed, ["id"]), birth_dates
         entries = dictionary.where(F.col("name_kind").isin(*NAME_FIELDS)).select("name_kind", "spelling")
         self._entries = spool(SortedRows(entries, entries.columns).numbered("entry"))
         bounds = self._entries.groupBy("name_kind").agg(F.min("entry"), F.max("entry")).take(len(NAME_FIELDS))
@@ -47,12 +75,10 @@ class SyntheticRegistry:
             spellings = self._entries.select("entry", F.col("spelling").alias(field))
             drawn = self._draws.integer(field, *self._bounds[field])
             people = people.withColumn("entry", drawn).join(spellings, "entry", "left")
-        earliest, latest = BIRTH_DATES
-        days = self._draws.integer("birth_date", 0, (latest - earliest).days).cast("int")
         return people.select(
             "id",
             *NAME_FIELDS,
-            F.date_add(F.lit(earliest), days).alias("birth_date"),
+            self._draws.date("birth_date", *self._birth_dates).alias("birth_date"),
             self._draws.text("phone_number", PHONE_DIGITS, string.digits).alias("phone_number"),
         )
 

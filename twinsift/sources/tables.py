@@ -11,8 +11,14 @@ from twinsift.sources.stored_table import StoredTable
 
 
 def read_path(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table that one of the jobs stored, or else plain Parquet, with a declared schema."""
+    """Read a table that one of the jobs stored, or else plain Parquet, with a declared schema.
+
+    A table that lacks a declared column is refused: the column would read as null and hide every duplicate.
+    """
     table = StoredTable(spark, path, schema)
+    columns = table.stored_columns() if table.version() else spark.read.parquet(str(path)).columns
+    if missing := [column for column in schema.names if column not in columns]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
     return table.read() if table.version() else spark.read.schema(schema).parquet(str(path))
 
 
