@@ -96,8 +96,8 @@ def test_typos_are_single_edits_at_the_given_rate(spark, messy_dir, rate):
 
 
 def test_typos_do_not_depend_on_how_rows_are_split(spark, messy_dir):
-    shuffled = read_passengers(spark, messy_dir).select("id", *NAME_FIELDS).repartition(7)
-    assert bag(loads.inject_name_typos(spark, messy_dir)) == bag(with_typos(shuffled, 0.05))
+    shuffled, injected = read_passengers(spark, messy_dir).repartition(7), loads.inject_name_typos(spark, messy_dir)
+    assert bag(injected) == bag(with_typos(shuffled, 0.05).select(injected.columns))
     assert bag(with_typos(shuffled, 0.05, seed=1)) != bag(with_typos(shuffled, 0.05))
 
 

@@ -36,7 +36,8 @@ def learn_name_kinds(dictionary: DataFrame) -> DataFrame:
 def misplaced_values(passengers: DataFrame, model: DataFrame) -> DataFrame:
     """The kind that each value of each name field looks like, whatever its case, script or field."""
     value = ["name_kind", "spelling", "records_count"]
-    evidence = skew_join(_features(spread(field_values(passengers), "spelling")), model, ["feature"], "left")
+    values = spread(field_values(passengers).where("spelling <> ''"), "spelling")
+    evidence = skew_join(_features(values), model, ["feature"], "left")
     # Decimal sums do not depend on the order of the terms, so equal values always get equal scores.
     scores = (F.expr(f"struct(sum(CAST({kind} AS decimal(8,4))) AS score, '{kind}' AS kind)") for kind in NAME_FIELDS)
     predicted = evidence.groupBy(value).agg(F.greatest(*scores)["kind"].alias("predicted_kind"))

@@ -16,13 +16,13 @@ ENTRY = ["name_kind", "spelling"]
 
 
 def field_values(passengers: DataFrame) -> DataFrame:
-    """Each non-empty ``spelling`` of each name field (``name_kind``), with its ``records_count``."""
-    values = passengers.unpivot([], list(NAME_FIELDS), *ENTRY).where("spelling <> ''")
+    """Each non-null ``spelling`` of each name field (``name_kind``), with its ``records_count``."""
+    values = passengers.unpivot([], list(NAME_FIELDS), *ENTRY).where("spelling IS NOT NULL")
     return values.groupBy(ENTRY).agg(F.count("*").alias("records_count"))
 
 
 def corrections(passengers: DataFrame, dictionary: DataFrame, max_distance: int = 2) -> DataFrame:
-    """The nearest dictionary spelling for each value that the dictionary lacks; null if none is close.
+    """The nearest dictionary spelling for each non-empty value that the dictionary lacks; null if none is close.
 
     Among equally near spellings the one that most passengers have wins, then the smallest.
     """
@@ -31,7 +31,8 @@ def corrections(passengers: DataFrame, dictionary: DataFrame, max_distance: int
         .groupBy(ENTRY)
         .agg(total("records_count").alias("records_count"), (F.count("is_listed") > 0).alias("is_listed"))
     )
-    unlisted, listed = values.where("NOT is_listed"), values.where("is_listed").drop("is_listed")
+    unlisted = values.where("NOT is_listed AND spelling <> ''")
+    listed = values.where("is_listed").drop("is_listed")
     best = (
         near_join(unlisted.select(ENTRY), listed, ["name_kind"], ["spelling"], max_distance)
         .groupBy("name_kind", F.col("spelling_1").alias("spelling"))

@@ -8,7 +8,6 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.functions.fields import NAME_FIELDS
 from twinsift.jobs import loading
 from twinsift.jobs.loading import ID_COLUMNS, LoadMode
 from twinsift.operators.fuzzy import firstname_matches
@@ -41,7 +40,7 @@ def generate_and_load_tables(spark: SparkSession, data_dir: str, output: str | N
 
 def inject_name_typos(spark: SparkSession, data_dir: str, rate: float = 0.05, seed: int = 0) -> DataFrame:
     """Each passenger's names beside copies with occasional typos, to measure what the checks recover."""
-    return with_typos(read_passengers(spark, data_dir).select("id", *NAME_FIELDS), rate, seed)
+    return with_typos(read_passengers(spark, data_dir), rate, seed).drop("birth_date", "phone_number")
 
 
 def load_tables_by_mode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

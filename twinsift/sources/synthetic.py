@@ -100,7 +100,7 @@ def with_typos(passengers: DataFrame, rate: float, seed: int = 0) -> DataFrame:
     """Add a ``noisy_`` copy of each name field, in which a non-empty value is one edit off with chance ``rate``."""
     if not 0 <= rate <= 1:
         raise ValueError(f"rate must lie between 0 and 1, not {rate!r}")
-    draws = Draws(seed, ["id", *NAME_FIELDS])
+    draws = Draws(seed, passengers.columns)
     return passengers.withColumns({f"noisy_{field}": _mistyped(field, draws, rate) for field in NAME_FIELDS})
 
 
