@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+import shutil
+from collections import Counter
 
 import pytest
 
 from tests.support import bag
 from twinsift.cli import main, named_queries
-from twinsift.sources.tables import read_registry
+from twinsift.sources.schemas import PASSENGERS
+from twinsift.sources.tables import read_path, read_registry
 
 
 def run(*arguments) -> int:
@@ -48,6 +51,20 @@ def test_ingest_then_check_first_names(spark, tmp_path):
     assert [list(row.values()) for row in exported(pairs)] == [["Ли", "", "Ян", "Яна", 1, 2]]
 
 
+def test_a_query_keeps_its_tables_where_it_is_told_to(spark, messy_dir, messy_rows, tmp_path):
+    assert run("query", "remove_exact_duplicates", "--data", messy_dir, "--store", tmp_path) == 0
+    kept, removed = (read_path(spark, tmp_path / f"{name}_passengers", PASSENGERS) for name in ("kept", "removed"))
+    assert bag(kept) + bag(removed) == Counter(messy_rows["passengers"])
+
+
+def test_a_streaming_job_takes_in_each_landed_file_once(spark, messy_dir, tmp_path):
+    (tmp_path / "passenger_lines").mkdir()
+    shutil.copy(f"{messy_dir}/passenger_lines.parquet", tmp_path / "passenger_lines")
+    for output in (tmp_path / "first", tmp_path / "second"):
+        assert run("stream", "ingest", "--data", tmp_path, "--store", tmp_path / "job", "--output", output) == 0
+    assert exported(tmp_path / "first") == exported(tmp_path / "second") != []
+
+
 def test_mistakes_end_in_a_message(spark, messy_dir, tmp_path, capsys):
     assert run("firstnames", "--passengers", f"{messy_dir}/passengers.parquet", "--max-distance", -1) == 1
     assert run("query", "exact_fio_duplicates", "--data", tmp_path) == 1

@@ -98,6 +98,7 @@ def test_derived_tables_follow_changes_that_come_in_parts_and_again(spark, messy
 def test_stored_name_pairs_are_complete_and_a_repeated_batch_adds_nothing(spark, messy_dir, tmp_path):
     store, registrations = NamePairStore(spark, tmp_path), read_table(spark, messy_dir, "registrations")
     store.add(read_passengers(spark, messy_dir))
+    store.names.compact()
     store.add(registrations)
     assert store.add(registrations).isEmpty()
     old, new = (

@@ -1,4 +1,4 @@
-"""The command line: generate, load and ingest tables, run the check suite or any single query."""
+"""The command line: fill and load tables, run the check suite, a single query or a streaming job."""
 
 from __future__ import annotations
 
@@ -22,10 +22,21 @@ from twinsift.sources.json_lines import DOCUMENT_LINE, PASSENGER_LINE, read_line
 from twinsift.sources.schemas import PASSENGER_DOCUMENTS, PASSENGERS, TABLE_SCHEMAS
 from twinsift.sources.synthetic import invented_dictionary
 from twinsift.sources.tables import read_path, read_table
-
-Query = Callable[[SparkSession, str], DataFrame]
+from twinsift.streaming import changes, lines, registrations, timed
+from twinsift.streaming.replay import read_feed
 
 _LINE_FORMATS = {"passengers": PASSENGER_LINE, "documents": DOCUMENT_LINE}
+_STREAM_JOBS = {
+    "ingest": lines.PassengerLineIngest,
+    "two-feeds": lines.TwoFeedPassportDuplicates,
+    "name-duplicates": registrations.NameDuplicates,
+    "firstname-pairs": registrations.FirstnamePairs,
+    "first-registrations": registrations.FirstRegistrations,
+    "screen": registrations.RegistrationScreen,
+    "repeats": timed.RepeatRegistrations,
+    "daily-rate": timed.DailyDuplicateRate,
+    "changes": changes.DuplicatesUnderChanges,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -41,7 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def named_queries() -> dict[str, Query]:
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the query modules, by name."""
     return {
         name: function
@@ -57,17 +68,24 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--memory", default="8g", help="memory for --local")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, action: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+    def command(action: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__, description=action.__doc__)
         subparser.set_defaults(action=action)
         return subparser
 
-    generate = command("generate", _generate)
-    generate.add_argument("--dictionary", help="table of known names; without it, names are invented")
+    _describe_loads(command(_generate), command(_load), command(_ingest))
+    _describe_checks(command(_check), command(_firstnames), command(_query), command(_stream))
+    command(_list)
+    return parser
+
+
+def _describe_loads(
+    generate: argparse.ArgumentParser, load: argparse.ArgumentParser, ingest: argparse.ArgumentParser
+) -> None:
     generate.add_argument("-r", "--rows", type=positive_count, default=loading.DEFAULT_ROWS, help="passengers")
+    generate.add_argument("--dictionary", help="table of known names; without it, names are invented")
     generate.add_argument("--seed", type=int, default=0)
     generate.add_argument("--typo-rate", type=float, default=0.0, help="share of name values that get a typo")
-    load = command("load", _load)
     load.add_argument("--data", required=True, help="folder of the two input tables")
     for writer in (generate, load):
         writer.add_argument("--output", required=True, help="folder of the two stored tables")
@@ -77,28 +95,36 @@ def _parser() -> argparse.ArgumentParser:
             modes.add_argument(f"--{mode}", dest="mode", action="store_const", const=mode, help=f"{mode} tables first")
         writer.set_defaults(mode=LoadMode.APPEND)
 
-    ingest = command("ingest", _ingest)
     ingest.add_argument("kind", choices=_LINE_FORMATS)
     ingest.add_argument("--lines", required=True, help="file or folder of JSON lines")
     ingest.add_argument("--table", required=True, help="stored table to append to")
 
-    check = command("check", _check)
+
+def _describe_checks(
+    check: argparse.ArgumentParser,
+    firstnames: argparse.ArgumentParser,
+    query: argparse.ArgumentParser,
+    stream: argparse.ArgumentParser,
+) -> None:
     check.add_argument("--passengers", required=True, help="stored table or Parquet path")
     check.add_argument("--documents", required=True, help="stored table or Parquet path")
     check.add_argument("--output", required=True, help="folder for the results; the same folder resumes a stopped run")
     check.add_argument("-c", "--cases", help="comma-separated case numbers; all by default")
 
-    firstnames = command("firstnames", _firstnames)
     firstnames.add_argument("--passengers", required=True, help="stored table or Parquet path")
     firstnames.add_argument("--max-distance", type=int, required=True)
-    query = command("query", _query)
+
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     query.add_argument("--data", required=True, help="folder of the registry's tables")
-    for reporter in (firstnames, query):
-        reporter.add_argument("--output", help="new folder for JSON lines; without it, the first rows are shown")
+    query.add_argument("--store", help="folder in which to keep the tables that the query writes")
 
-    command("list", _list)
-    return parser
+    stream.add_argument("job", choices=_STREAM_JOBS)
+    stream.add_argument("--data", required=True, help="folder of the tables and of one landing folder per feed")
+    stream.add_argument("--store", required=True, help="folder of the job's tables and checkpoints")
+    stream.add_argument("--every", help="keep running, with this time between batches, such as '1 minute'")
+
+    for reporter in (firstnames, query, stream):
+        reporter.add_argument("--output", help="new folder for JSON lines; without it, the first rows are shown")
 
 
 def _generate(options: argparse.Namespace) -> None:
@@ -130,8 +156,8 @@ def _load(options: argparse.Namespace) -> None:
 
 def _ingest(options: argparse.Namespace) -> None:
     """Append the valid JSON lines to a table and quarantine the others."""
-    lines = read_lines(_session(options), options.lines)
-    table, quarantine = loading.ingest(lines, _LINE_FORMATS[options.kind], options.table)
+    raw = read_lines(_session(options), options.lines)
+    table, quarantine = loading.ingest(raw, _LINE_FORMATS[options.kind], options.table)
     loading.log_contents({table.path: table, quarantine.path: quarantine})
 
 
@@ -154,7 +180,24 @@ def _firstnames(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run one of the ready-made queries."""
-    _deliver(named_queries()[options.name](_session(options), options.data), options.output)
+    query = named_queries()[options.name]
+    if options.store and "output" not in inspect.signature(query).parameters:
+        raise ValueError(f"{options.name} has nothing to store")
+    storing = {"output": options.store} if options.store else {}
+    _deliver(query(_session(options), options.data, **storing), options.output)
+
+
+def _stream(options: argparse.Namespace) -> None:
+    """Start or resume a streaming job. Without --every, it takes in what has landed and stops."""
+    spark, kind = _session(options), _STREAM_JOBS[options.job]
+    job = kind(spark, options.store, *(read_table(spark, options.data, name) for name in kind.tables))
+    feeds = [read_feed(spark, f"{options.data}/{name}", TABLE_SCHEMAS[name]) for name in kind.feeds]
+    if options.every:
+        job.start(*feeds, processingTime=options.every)
+        spark.streams.awaitAnyTermination()
+    else:
+        job.catch_up(*feeds)
+    _deliver(job.result(), options.output)
 
 
 def _list(_: argparse.Namespace) -> None:

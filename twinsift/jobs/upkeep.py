@@ -114,7 +114,8 @@ class NamePairStore:
 
         new, version = self.names.changes_unseen_by(self.pairs), self.pairs.version()
         if new.since:
-            sides = (singled_out(rows, NAME_FIELDS) for rows in (new.after, self.names.read(version=new.since)))
+            added = new.after.join(new.before, list(NAME_FIELDS), "left_anti")
+            sides = (singled_out(rows, NAME_FIELDS) for rows in (added, self.names.read(version=new.since)))
             pairs = reassembled(pairs_with_new(*sides, ["differing_field", *NAME_FIELDS], "value"), NAME_FIELDS)
         else:
             pairs = one_field_pairs(new.after.withColumn("is_new", F.lit(True)))

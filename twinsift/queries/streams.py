@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from twinsift.plans.lineage import new_workspace
-from twinsift.sources.tables import read_passengers, read_registry, read_table
+from twinsift.sources.tables import read_table
 from twinsift.streaming.changes import DuplicatesUnderChanges
+from twinsift.streaming.job import StreamJob
 from twinsift.streaming.lines import PassengerLineIngest, TwoFeedPassportDuplicates
 from twinsift.streaming.registrations import FirstnamePairs, FirstRegistrations, NameDuplicates, RegistrationScreen
 from twinsift.streaming.replay import replay
@@ -15,53 +16,49 @@ from twinsift.streaming.timed import DailyDuplicateRate, RepeatRegistrations
 
 def stream_ingest_passenger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passenger lines loaded continuously into a typed table, each exactly once."""
-    job = PassengerLineIngest(spark, new_workspace(spark, "line-ingest"))
-    return replay(job, read_table(spark, data_dir, "passenger_lines"))
+    return _replayed(PassengerLineIngest, spark, data_dir)
 
 
 def stream_passport_duplicates_two_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name-and-passport duplicates found while passengers and documents arrive on separate feeds."""
-    job = TwoFeedPassportDuplicates(spark, new_workspace(spark, "two-feeds"))
-    return replay(job, read_table(spark, data_dir, "passenger_lines"), read_table(spark, data_dir, "document_lines"))
+    return _replayed(TwoFeedPassportDuplicates, spark, data_dir)
 
 
 def stream_exact_fio_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of repeated full names, kept current as registrations arrive."""
-    job = NameDuplicates(spark, new_workspace(spark, "name-duplicates"))
-    return replay(job, read_table(spark, data_dir, "registrations"))
+    return _replayed(NameDuplicates, spark, data_dir)
 
 
 def stream_fuzzy_firstname_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair of first names one typo apart, reported when its second spelling arrives."""
-    job = FirstnamePairs(spark, new_workspace(spark, "firstname-pairs"))
-    return replay(job, read_table(spark, data_dir, "registrations"))
+    return _replayed(FirstnamePairs, spark, data_dir)
 
 
 def stream_screen_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for registrations whose passport and name point to a stored passenger."""
-    job = RegistrationScreen(spark, new_workspace(spark, "screen"), *read_registry(spark, data_dir))
-    return replay(job, read_table(spark, data_dir, "registrations"))
+    return _replayed(RegistrationScreen, spark, data_dir)
 
 
 def stream_repeat_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forms sent again within an hour with the same passport and a near name."""
-    job = RepeatRegistrations(spark, new_workspace(spark, "repeats"))
-    return replay(job, read_table(spark, data_dir, "registrations"))
+    return _replayed(RepeatRegistrations, spark, data_dir)
 
 
 def stream_daily_duplicate_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and agency, the share of registrations that repeat a full name."""
-    job = DailyDuplicateRate(spark, new_workspace(spark, "daily-rate"))
-    return replay(job, read_table(spark, data_dir, "registrations"))
+    return _replayed(DailyDuplicateRate, spark, data_dir)
 
 
 def stream_first_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the first registration of each full name and document."""
-    job = FirstRegistrations(spark, new_workspace(spark, "first-registrations"))
-    return replay(job, read_table(spark, data_dir, "registrations"))
+    return _replayed(FirstRegistrations, spark, data_dir)
 
 
 def stream_duplicates_under_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of repeated full names, kept current under out-of-order changes."""
-    job = DuplicatesUnderChanges(spark, new_workspace(spark, "under-changes"), read_passengers(spark, data_dir))
-    return replay(job, read_table(spark, data_dir, "passenger_changes"), order_by="change_id")
+    return _replayed(DuplicatesUnderChanges, spark, data_dir, order_by="change_id")
+
+
+def _replayed(kind: type[StreamJob], spark: SparkSession, data_dir: str, order_by: str = "received_at") -> DataFrame:
+    job = kind(spark, new_workspace(spark, "stream"), *(read_table(spark, data_dir, name) for name in kind.tables))
+    return replay(job, *(read_table(spark, data_dir, name) for name in kind.feeds), order_by=order_by)

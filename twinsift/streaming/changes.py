@@ -19,6 +19,9 @@ class DuplicatesUnderChanges(StreamJob):
     The first start stores ``passengers`` as the rows that the changes apply to.
     """
 
+    feeds = ("passenger_changes",)
+    tables = ("passengers",)
+
     def __init__(self, spark: SparkSession, folder: str, passengers: DataFrame):
         super().__init__(spark, folder)
         self.store = PassengerStore(spark, self.folder)

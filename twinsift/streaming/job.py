@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +35,14 @@ class Flow(NamedTuple):
 
 
 class StreamJob(ABC):
-    """A job that keeps its tables and its checkpoints together in one folder."""
+    """A job that keeps the tables that it writes and its checkpoints together in one folder.
+
+    ``feeds`` names the streams that it is started with, and ``tables`` the inputs that stand still,
+    which its constructor takes after the folder.
+    """
+
+    feeds: ClassVar[tuple[str, ...]]
+    tables: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, str(folder)

@@ -18,6 +18,8 @@ from twinsift.streaming.job import Flow, StreamJob
 class PassengerLineIngest(StreamJob):
     """Loads passenger lines into a typed table; each line is stored or quarantined exactly once."""
 
+    feeds = ("passenger_lines",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         arrival = schema_of(line_id=BIGINT, received_date=DATE)
@@ -43,6 +45,8 @@ class TwoFeedPassportDuplicates(StreamJob):
     copies, and adds what those ids gain to the counts of their groups.
     """
 
+    feeds = ("passenger_lines", "document_lines")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         group = schema_of(FULL_NAME, passport_number=STRING)

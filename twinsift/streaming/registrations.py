@@ -22,6 +22,8 @@ from twinsift.streaming.job import Flow, StreamJob, first_arrivals
 class NameDuplicates(StreamJob):
     """Keeps a report of the full names that several registrations carry."""
 
+    feeds = ("registrations",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         columns = schema_of(FULL_NAME, duplicates_count=BIGINT, first_received_at=TIMESTAMP, last_received_at=TIMESTAMP)
@@ -43,6 +45,8 @@ class NameDuplicates(StreamJob):
 class FirstRegistrations(StreamJob):
     """Passes on only the first registration of each full name and real document."""
 
+    feeds = ("registrations",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         arrival = schema_of(registration_id=BIGINT, received_at=TIMESTAMP)
@@ -62,6 +66,8 @@ class FirstRegistrations(StreamJob):
 class FirstnamePairs(StreamJob):
     """Reports two first names one typo apart, under one surname and patronymic, once both have arrived."""
 
+    feeds = ("registrations",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         pair = dict.fromkeys([*FAMILY, *variant_names(["firstname"])], STRING)
@@ -87,6 +93,9 @@ class FirstnamePairs(StreamJob):
 class RegistrationScreen(StreamJob):
     """Raises an alert for each stored passenger who holds a registration's passport under a near name."""
 
+    feeds = ("registrations",)
+    tables = ("passengers", "passenger_documents")
+
     def __init__(self, spark: SparkSession, folder: str, passengers: DataFrame, documents: DataFrame):
         super().__init__(spark, folder)
         alert = schema_of(registration_id=BIGINT, passenger_id=BIGINT, passport_number=STRING, total_distance=BIGINT)

@@ -30,6 +30,8 @@ def is_on_time() -> Column:
 class TimedJob(StreamJob):
     """A job that stores each registration that is not on time, once, in ``set_aside``."""
 
+    feeds = ("registrations",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.set_aside = self._table("set_aside", REGISTRATIONS)
