@@ -37,3 +37,12 @@ def test_a_name_that_drifts_letter_by_letter_is_one_long_chain(spark):
     passengers = table(spark, "passengers", [(id_, "я" * id_, "Орлов", "Ильич") for id_ in ids])
     documents = table(spark, "passenger_documents", [(id_, "passport", "42") for id_ in ids])
     assert sorted(tuples(chain_depths(passengers, documents))) == [(id_, 1, id_ - 1, id_ - 1 or None) for id_ in ids]
+
+
+def test_the_long_tail_of_a_large_cluster_is_walked_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(traversal, "TASK_ROWS", 1_000)
+    lengths = dict.fromkeys(range(1, 2_001), 1) | {2_000 + hops: 1 + hops for hops in range(1, 91)}
+    passengers = table(spark, "passengers", [(id_, "я" * length, "Орлов", "Ильич") for id_, length in lengths.items()])
+    documents = table(spark, "passenger_documents", [(id_, "passport", "42") for id_ in lengths])
+    tail = chain_depths(passengers, documents).where("hops > 1")
+    assert sorted(tuples(tail)) == [(2_000 + hops, 1, hops, 1_999 + hops) for hops in range(2, 91)]

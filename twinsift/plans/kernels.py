@@ -31,7 +31,7 @@ def label_components(edges: pd.DataFrame) -> pd.DataFrame:
 
 
 def walk_groups(members: pd.DataFrame, adjacent: pd.DataFrame) -> pd.DataFrame:
-    """Breadth-first search from each ``root``; see :func:`twinsift.plans.traversal.hops_from_roots`."""
+    """Breadth-first search beyond the frontier; see :func:`twinsift.plans.traversal.hops_from_roots`."""
     groups_of, nodes_of, next_to = defaultdict(list), defaultdict(list), defaultdict(list)
     for node, group in zip(members["node"].tolist(), members["group"].tolist(), strict=True):
         groups_of[node].append(group)
@@ -39,19 +39,20 @@ def walk_groups(members: pd.DataFrame, adjacent: pd.DataFrame) -> pd.DataFrame:
     for group, other in zip(adjacent["group"].tolist(), adjacent["other"].tolist(), strict=True):
         next_to[group].append(other)
 
-    frontier = sorted(set(members["root"].tolist()))
-    reached = {root: (root, root, 0, None) for root in frontier}
+    starts = members[members["is_frontier"]]
+    root_of = dict(zip(starts["node"].tolist(), starts["root"].tolist(), strict=True))
+    frontier, hops, paths = list(root_of), 0, []
     while frontier:
-        level = []
+        level, hops = [], hops + 1
         # The smallest node goes first and takes each group away, so it is the one that others come by.
-        for via in frontier:
-            _, root, hops, _ = reached[via]
+        for via in sorted(frontier):
             nearby = (other for group in groups_of[via] for other in next_to.pop(group, ()))
-            for node in (node for other in nearby for node in nodes_of.pop(other, ()) if node not in reached):
-                reached[node] = (node, root, hops + 1, via)
+            for node in (node for other in nearby for node in nodes_of.pop(other, ()) if node not in root_of):
+                root_of[node] = root_of[via]
+                paths.append((node, root_of[via], hops, via))
                 level.append(node)
-        frontier = sorted(level)
-    return pd.DataFrame(list(reached.values()), columns=["node", "root", "hops", "via"], dtype=object)
+        frontier = level
+    return pd.DataFrame(paths, columns=["node", "root", "hops", "via"], dtype="int64")
 
 
 def cut_clusters(facts: pd.DataFrame) -> pd.DataFrame:

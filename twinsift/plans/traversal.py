@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.measures import rows_of, total
+from twinsift.functions.measures import total
 from twinsift.plans.kernels import walk_groups
 from twinsift.plans.lineage import materialize, spool
 from twinsift.plans.skew import dealt_out, skew_join, union_all
 
-# Components with up to this many memberships and adjacencies are walked inside a task.
+# A component with up to this many unvisited memberships and adjacencies is walked inside a task.
 TASK_ROWS = 500_000
 
 
@@ -23,41 +24,57 @@ def hops_from_roots(members: DataFrame, adjacent: DataFrame) -> DataFrame:
     has pairs ``group_1``, ``group_2``. Two nodes are linked if they are in the same or in adjacent
     groups. Those links are never listed, so a group of a million nodes costs a million rows.
 
-    Small components, which may be long chains, are dealt out to tasks and walked there. Components
-    too large for that are searched level by level with joins.
+    Small components, which may be long chains, are dealt out to tasks and walked there. A large one
+    is searched level by level with joins until what is left of it is small.
     """
-    groups = members.select(F.col("group").alias("group_1"), "root").distinct()
-    pairs = skew_join(adjacent, groups, ["group_1"])
-    directions = ({"group": F.col(f"group_{a}"), "other": F.col(f"group_{b}")} for a, b in ((1, 2), (2, 1)))
-    loops = groups.select("root", F.col("group_1").alias("group"), F.col("group_1").alias("other"))
-    steps = materialize(pairs.select("root", rows_of(directions)).union(loops))
-
-    sizes = members.select("root").union(steps.select("root")).groupBy("root").count()
-    is_large = F.col("count") > TASK_ROWS
-    small_rows, large_components = sizes.agg(total(F.when(~is_large, F.col("count"))), F.count_if(is_large)).first()
-    if not large_components:
-        return _walk_in_tasks(members, steps, small_rows)
-    large = spool(sizes.where(is_large).select("root"))
-    small_part = (skew_join(rows, large, ["root"], "left_anti") for rows in (members, steps))
-    large_part = (spool(skew_join(rows, large, ["root"], "left_semi")) for rows in (members, steps))
-    return _walk_in_tasks(*small_part, small_rows).unionByName(_walk_by_levels(*large_part))
-
-
-def _walk_in_tasks(members: DataFrame, steps: DataFrame, rows: int) -> DataFrame:
-    first, second = (dealt_out(frame, "root", rows // TASK_ROWS + 1) for frame in (members, steps))
-    return first.cogroup(second).applyInPandas(walk_groups, "node bigint, root bigint, hops bigint, via bigint")
-
-
-def _walk_by_levels(members: DataFrame, steps: DataFrame) -> DataFrame:
-    levels = [spool(members.select("root").distinct().selectExpr("root AS node", "root", "0L AS hops"))]
-    smallest_via = F.min("via").alias("via")
-    for hops in count(1):
-        frontier = levels[-1].selectExpr("node", "node AS via")
-        groups_left = skew_join(members, frontier, ["node"]).groupBy("group").agg(smallest_via)
-        entered = skew_join(steps, groups_left, ["group"]).groupBy(F.col("other").alias("group")).agg(smallest_via)
-        touched = skew_join(members, entered, ["group"]).groupBy("node", "root").agg(smallest_via)
-        # Links go both ways, so a neighbour that is not new lies in one of the last two levels.
-        new = touched.join(union_all(levels[-2:]), "node", "left_anti")
-        levels.append(spool(new.selectExpr("*", f"{hops}L AS hops")))
-        if levels[-1].isEmpty():
-            return union_all(levels)
+    found = [members.select("root").distinct().selectExpr("root AS node", "root", "0L AS hops")]
+    rest = _Unvisited.of(members, adjacent)
+    for depth in count():
+        sizes = rest.members.select("root").union(rest.steps.select("root")).groupBy("root").count()
+        is_large = F.col("count") > TASK_ROWS
+        small_rows, large_count = sizes.agg(total(F.when(~is_large, F.col("count"))), F.count_if(is_large)).first()
+        if not large_count:
+            return union_all([*found, rest.walked_in_tasks(small_rows, depth)])
+
+        large = spool(sizes.where(is_large).select("root"))
+        if small_rows:
+            found.append(rest.with_roots(large, "left_anti").walked_in_tasks(small_rows, depth))
+        level, rest = rest.with_roots(large, "left_semi").one_level_on()
+        found.append(level.selectExpr("*", f"{depth + 1}L AS hops"))
+
+
+class _Unvisited(NamedTuple):
+    """The memberships of the frontier and of the nodes beyond it, and the ``steps`` from a group to an ``other``."""
+
+    members: DataFrame
+    steps: DataFrame
+
+    @classmethod
+    def of(cls, members: DataFrame, adjacent: DataFrame) -> _Unvisited:
+        groups = members.selectExpr("group AS group_1", "root").distinct()
+        within = groups.selectExpr("root", "group_1 AS group", "group_1 AS other")
+        across = skew_join(adjacent, groups, ["group_1"]).selectExpr(
+            "root", "stack(2, group_1, group_2, group_2, group_1) AS (group, other)"
+        )
+        return cls(members.selectExpr("*", "node = root AS is_frontier"), materialize(within.unionByName(across)))
+
+    def with_roots(self, roots: DataFrame, how: str) -> _Unvisited:
+        return _Unvisited(*(skew_join(rows, roots, ["root"], how) for rows in self))
+
+    def walked_in_tasks(self, rows: int, depth: int) -> DataFrame:
+        """The paths of all nodes beyond the frontier, which lies ``depth`` hops from the roots."""
+        members, steps = (dealt_out(frame, "root", rows // TASK_ROWS + 1) for frame in self)
+        paths = members.cogroup(steps).applyInPandas(walk_groups, "node bigint, root bigint, hops bigint, via bigint")
+        return paths.withColumn("hops", F.col("hops") + depth)
+
+    def one_level_on(self) -> tuple[DataFrame, _Unvisited]:
+        """The nodes next to the frontier, and what is left to visit once they are the frontier."""
+        frontier, beyond = self.members.where("is_frontier"), self.members.where("NOT is_frontier")
+        exits = frontier.groupBy("group").agg(F.min("node").alias("via"))
+        smallest_via = F.min("via").alias("via")
+        entered = skew_join(self.steps, exits, ["group"]).groupBy(F.col("other").alias("group")).agg(smallest_via)
+        level = spool(skew_join(beyond, entered, ["group"]).groupBy("node", "root").agg(smallest_via))
+
+        marked = skew_join(beyond, level.drop("root"), ["node"], "left")
+        members = marked.selectExpr("node", "group", "root", "via IS NOT NULL AS is_frontier")
+        return level, _Unvisited(spool(members), spool(skew_join(self.steps, exits, ["group"], "left_anti")))
