@@ -10,6 +10,7 @@ from twinsift.operators import exact, fuzzy
 from twinsift.operators.clusters import chain_depths
 from twinsift.operators.linkage import best_matches
 from twinsift.operators.repeats import repeats_around
+from twinsift.sources.literal import literal_rows
 
 ROWS = 60_000
 ONE_NAME = ["'Ян' AS firstname", "'Ли' AS lastname", "'' AS patronymic"]
@@ -52,6 +53,16 @@ def test_every_registration_matches_every_passenger(ids, documents):
     assert tuples(links.groupBy(links.columns[1:]).count()) == [(0, "passport", 0, ROWS, ROWS)]
 
 
+def test_many_misspellings_of_one_mass_of_copies(spark, ids, documents):
+    letters = literal_rows(spark, [(code, chr(0x4E00 + code)) for code in range(2_000)], "code long, letter string")
+    born = "DATE '1980-01-01' AS birth_date"
+    registrations = letters.selectExpr(
+        "code AS registration_id", "'Ян' || letter AS firstname", *ONE_NAME[1:], born, *ONE_PASSPORT
+    )
+    links = best_matches(registrations, ids.selectExpr("id", *ONE_NAME, born), documents)
+    assert tuples(links.groupBy(links.columns[1:]).count()) == [(0, "passport", 1, ROWS, 2_000)]
+
+
 def test_a_flood_of_one_form_at_one_instant(ids):
     forms = ids.selectExpr("id AS registration_id", "'42' AS passport_number", *ONE_NAME, "0L AS micros")
     flags = repeats_around(forms, forms)

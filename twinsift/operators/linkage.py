@@ -18,22 +18,6 @@ _EVIDENCE = ["evidence", "value"]
 _QUESTION = [*_EVIDENCE, *NAME_FIELDS]
 
 
-def near_holders(wanted: DataFrame, held: DataFrame, block: list[str]) -> DataFrame:
-    """For each row of ``wanted``, the ids in ``held`` with the same block and a near name.
-
-    Names are near if each field is within one edit. ``wanted`` is materialized and distinct in the
-    block and the name. The result has its columns, ``id``, and the id's least ``total_distance``.
-    Only spellings are compared, however many ids carry each.
-    """
-    spelling = [*block, *NAME_FIELDS]
-    relevant = skew_join(held.select(*spelling, "id"), wanted.select(block).distinct(), block, "left_semi")
-    relevant = materialize(relevant.distinct())
-    pairs = near_join(wanted, materialize(relevant.select(spelling).distinct()), block, NAME_ORDER)
-    hits = skew_join(relevant, pairs.withColumnsRenamed({f"{field}_2": field for field in NAME_FIELDS}), spelling)
-    wanted_row = (F.col(column if column in block else f"{column}_1").alias(column) for column in wanted.columns)
-    return hits.groupBy(*wanted_row, "id").agg(F.min("total_distance").alias("total_distance"))
-
-
 def passport_hits(registrations: DataFrame, passport_holders: DataFrame) -> DataFrame:
     """Each stored passenger who holds a registration's passport under a near name.
 
@@ -41,7 +25,8 @@ def passport_hits(registrations: DataFrame, passport_holders: DataFrame) -> Data
     """
     spelling = ["doc_number", *NAME_FIELDS]
     usable = registrations.where(is_usable_passport() & present(NAME_FIELDS)).select("registration_id", *spelling)
-    hits = near_holders(materialize(usable.select(spelling).distinct()), passport_holders, ["doc_number"])
+    wanted = materialize(usable.select(spelling).distinct())
+    hits = _near_holders(wanted, _in_blocks_of(wanted, passport_holders, ["doc_number"]), ["doc_number"])
     return skew_join(usable, hits, spelling).selectExpr(
         "registration_id", "id AS passenger_id", "doc_number AS passport_number", "total_distance"
     )
@@ -64,20 +49,55 @@ def best_matches(registrations: DataFrame, passengers: DataFrame, documents: Dat
     asked = registrations.select("registration_id", *NAME_FIELDS, rows_of(evidence))
     questions = asked.where(present(_QUESTION)).select(_QUESTION).distinct()
     questions = materialize(questions.withColumn("question", F.monotonically_increasing_id()))
-    answers = near_holders(questions, _stored_evidence(passengers, documents), _EVIDENCE)
-    answers = materialize(answers.select("question", "evidence", "total_distance", "id"))
+    held = _one_id_for_equals(_in_blocks_of(questions, _stored_evidence(passengers, documents), _EVIDENCE))
+    answers = materialize(_near_holders(questions, held, _EVIDENCE).drop("value", *NAME_FIELDS))
     linked = materialize(_per_registration(asked, questions, answers))
 
     both = ["question_1", "question_2"]
     asked_together = linked.where(present(both)).select(both).distinct()
-    overlaps = common_members(asked_together, answers.select("question", "id"), "question").groupBy(both).count()
+    in_both = common_members(asked_together, answers.select("question", "id", "ids"), "question")
+    overlaps = in_both.groupBy(both).agg(F.sum("ids").alias("overlap"))
     return skew_join(linked, overlaps, both, "left").selectExpr(
         "registration_id",
         "best.id AS passenger_id",
         f"decode(best.evidence, {_BY_PASSPORT}, 'passport', {_BY_BIRTH_DATE}, 'birth_date') AS matched_by",
         "best.total_distance",
-        "nvl(answers_1, 0) + nvl(answers_2, 0) - nvl(count, 0) AS candidates_count",
+        "nvl(answers_1, 0) + nvl(answers_2, 0) - nvl(overlap, 0) AS candidates_count",
+    )
+
+
+def _in_blocks_of(wanted: DataFrame, held: DataFrame, block: list[str]) -> DataFrame:
+    """The distinct blocks, names and ids of ``held`` whose block is wanted."""
+    relevant = skew_join(held.select(*block, *NAME_FIELDS, "id"), wanted.select(block).distinct(), block, "left_semi")
+    return materialize(relevant.distinct())
+
+
+def _near_holders(wanted: DataFrame, held: DataFrame, block: list[str]) -> DataFrame:
+    """Each row of ``wanted`` with each holder of its block and a near name, at their least ``total_distance``.
+
+    Names are near if each field is within one edit. Only spellings are compared, however many ids carry each.
+    """
+    spelling = [*block, *NAME_FIELDS]
+    pairs = near_join(wanted, materialize(held.select(spelling).distinct()), block, NAME_ORDER)
+    hits = skew_join(held, pairs.withColumnsRenamed({f"{field}_2": field for field in NAME_FIELDS}), spelling)
+    wanted_row = (F.col(column if column in block else f"{column}_1").alias(column) for column in wanted.columns)
+    holder = held.drop(*spelling).columns
+    return hits.groupBy(*wanted_row, *holder).agg(F.min("total_distance").alias("total_distance"))
+
+
+def _one_id_for_equals(held: DataFrame) -> DataFrame:
+    """Ids with the same set of rows answer the same questions; keep the smallest, with the number of ``ids``.
+
+    A set is known by a 128-bit fingerprint, so that no id's rows need to be gathered in one place.
+    """
+    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), *_QUESTION)) for half in (0, 1)))
+    smallest = (
+        held.groupBy("id")
+        .agg(fingerprint.alias("fingerprint"))
+        .groupBy("fingerprint")
+        .agg(F.min("id").alias("id"), F.count("*").alias("ids"))
     )
+    return materialize(skew_join(held, smallest.drop("fingerprint"), ["id"]))
 
 
 def _stored_evidence(passengers: DataFrame, documents: DataFrame) -> DataFrame:
@@ -94,7 +114,7 @@ def _stored_evidence(passengers: DataFrame, documents: DataFrame) -> DataFrame:
 def _per_registration(asked: DataFrame, questions: DataFrame, answers: DataFrame) -> DataFrame:
     """Each registration's ``best`` answer and, for each evidence with any, its question and number of answers."""
     per_question = answers.groupBy("question").agg(
-        F.min(F.struct("evidence", "total_distance", "id")).alias("best"), F.count("*").alias("answers")
+        F.min(F.struct("evidence", "total_distance", "id")).alias("best"), F.sum("ids").alias("answers")
     )
     per_evidence = (
         F.expr(f"max({column}) FILTER (WHERE evidence = {evidence}) AS {column}_{evidence}")
