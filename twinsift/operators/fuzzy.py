@@ -7,7 +7,7 @@ join and reports every pair once, the pairs with the most records behind them fi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -110,21 +110,25 @@ def passport_spellings(held: DataFrame) -> DataFrame:
 
 
 def firstname_report(names: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The report of :func:`fuzzy_firstnames`, from the counted names and their first-name pairs."""
     return in_order(_firstname_rows(names, pairs), F.desc(_TOTAL), *FAMILY, *variant_names(_FIRSTNAME))
 
 
 def passport_firstname_report(held: DataFrame) -> DataFrame:
+    """The report of :func:`fuzzy_firstnames_on_passport`, from the first names of the passport holders."""
     pairs = near_pairs(passport_spellings(held), SAME_PASSPORT, _FIRSTNAME)
     rows = _on_passport(pair_rows(pairs, SAME_PASSPORT, _FIRSTNAME, ["firstname_distance"]))
     return in_order(rows, F.desc(_TOTAL), "doc_number", *variant_names(_FIRSTNAME))
 
 
 def passport_name_report(pairs: DataFrame) -> DataFrame:
+    """The report of :func:`fuzzy_names_on_passport`, from pairs of :func:`passport_spellings`."""
     rows = _on_passport(pair_rows(pairs, SAME_PASSPORT, NAME_FIELDS, [*FIELD_DISTANCES, "total_distance"]))
     return in_order(rows, F.desc(_TOTAL), "total_distance", "doc_number", *variant_names(NAME_ORDER))
 
 
 def passport_repeat_report(names: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The report of :func:`repeated_and_fuzzy_names_on_passport`, from the spellings and their pairs."""
     layout = (SAME_PASSPORT, NAME_FIELDS, FIELD_DISTANCES)
     rows = _on_passport(repeat_rows(names, *layout).union(pair_rows(pairs, *layout)))
     return in_order(rows, F.desc(_TOTAL), "doc_number", *variant_names(NAME_ORDER))
@@ -140,7 +144,7 @@ def _on_passport(rows: DataFrame) -> DataFrame:
     return rows.select(F.lit(PASSPORT).alias("doc_type"), "*")
 
 
-def _rule(rule: str):
+def _rule(rule: str) -> Callable[..., DataFrame]:
     if rule not in _RULES:
         raise ValueError(f"rule must be one of {sorted(_RULES)}, not {rule!r}")
     return _RULES[rule]

@@ -19,7 +19,8 @@ class CrowdedBlocks:
 
     Blocks are counted by a hash of their columns, which keeps the shuffle narrow. A collision can
     only make a block count as crowded, and both ways of comparing find the same pairs. The same pass
-    finds the ``peak`` of the SQL expression ``measure`` within the crowded blocks.
+    finds, within the crowded blocks, the ``peak`` of the SQL expression ``measure`` and the number
+    of ``rows``.
     """
 
     def __init__(self, left: DataFrame, right: DataFrame, block: Sequence[str], size: int, measure: str = "0"):
@@ -29,13 +30,15 @@ class CrowdedBlocks:
         if right is not left:
             rows = rows.union(right.selectExpr(*columns, "false"))
             work = "double(count_if(is_left)) * count_if(NOT is_left)"
-        blocks = rows.groupBy("_block").agg(F.expr(f"{work} AS work"), F.expr("max(measure) AS peak"))
-        crowded = blocks.where(f"work > {size * size}")
+        figures = map(F.expr, [f"{work} AS work", "max(measure) AS peak", "count(*) AS rows"])
+        crowded = rows.groupBy("_block").agg(*figures).where(f"work > {size * size}")
 
         listed = crowded.orderBy(F.desc("peak")).take(MAX_LISTED_BLOCKS + 1)
-        self.peak = listed[0]["peak"] if listed else None
-        self._listed = ", ".join(f"{row['_block']}L" for row in listed)
-        self._table = spool(crowded.select("_block")) if len(listed) > MAX_LISTED_BLOCKS else None
+        self._listed, self._table = ", ".join(f"{row['_block']}L" for row in listed), None
+        self.peak, self.rows = listed[0]["peak"] if listed else None, sum(row["rows"] for row in listed)
+        if len(listed) > MAX_LISTED_BLOCKS:
+            table = spool(crowded.select("_block", "rows"))
+            self._table, self.rows = table.select("_block"), table.agg(F.sum("rows")).first()[0]
 
     def __bool__(self) -> bool:
         return bool(self._listed)

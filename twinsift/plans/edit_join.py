@@ -33,6 +33,8 @@ from twinsift.plans.skew import hash_of, skew_join, spread, suffixed, union_all
 DIRECT_BLOCK_SIZES = (100, 400, 1_000)
 # A field is selective if a row shares its value, within its block, with no more rows than this on average.
 SELECTIVE_VALUE_ROWS = 10
+# Signing fewer rows than this takes less time than starting a task.
+ROWS_WORTH_A_TASK = 500
 
 
 def near_pairs(rows: DataFrame, block: Sequence[str], fields: Sequence[str], max_distance: int = 1) -> DataFrame:
@@ -66,7 +68,7 @@ def pairs_within_total(rows: DataFrame, block: Sequence[str], fields: Sequence[s
     or stays below the limit in every field.
     """
     join = _EditJoin(block, fields, max_total, one_table=True)
-    crowded = join.crowded_blocks(_Sides(rows, rows))
+    crowded = CrowdedBlocks(rows, rows, block, min(DIRECT_BLOCK_SIZES))
     parts = [join.measured(join.direct(_Sides(rows, rows).map(crowded.outside)))]
     if crowded:
         inside = crowded.inside(rows)
@@ -135,21 +137,20 @@ class _EditJoin:
     one_table: bool
 
     def pairs(self, sides: _Sides) -> DataFrame:
-        crowded = self.crowded_blocks(sides)
+        """All close pairs with their distances, each block by the way that suits it."""
+        size = DIRECT_BLOCK_SIZES[min(max(self.limit, 1), len(DIRECT_BLOCK_SIZES)) - 1]
+        crowded = CrowdedBlocks(*sides, self.block, size, measure=f"length({self.fields[0]})")
         parts = [self.direct(sides.map(crowded.outside))] if self.block or not crowded else []
         if crowded:
             inside = sides.map(crowded.inside)
             if len(self.fields) == 1 or self._first_field_is_selective(inside):
-                parts += self._by_deletions(inside, longest_text=crowded.peak)
+                parts += self._by_deletions(inside, crowded)
             else:
                 parts.append(self._by_anchors(inside))
         return self.measured(union_all(parts))
 
-    def crowded_blocks(self, sides: _Sides) -> CrowdedBlocks:
-        size = DIRECT_BLOCK_SIZES[min(max(self.limit, 1), len(DIRECT_BLOCK_SIZES)) - 1]
-        return CrowdedBlocks(*sides, self.block, size, measure=f"length({self.fields[0]})")
-
     def measured(self, pairs: DataFrame) -> DataFrame:
+        """Add the distance of each field and their sum."""
         distances = (
             f"bigint(if({field}_1 = {field}_2, 0, levenshtein({field}_1, {field}_2, {self.limit}))) AS {field}_distance"
             for field in self.fields
@@ -158,6 +159,7 @@ class _EditJoin:
         return pairs.selectExpr("*", *distances).selectExpr("*", f"{total} AS total_distance")
 
     def direct(self, sides: _Sides) -> DataFrame:
+        """The close pairs of blocks that are known to be small."""
         return self._meet(sides.map(lambda rows: rows.selectExpr("*", "0 AS _signature")), in_order=self.one_table)
 
     def _first_field_is_selective(self, sides: _Sides) -> bool:
@@ -168,16 +170,17 @@ class _EditJoin:
         typical, largest = sizes.selectExpr("sum(power(count, 2)) / sum(count)", "max(count)").first()
         return typical <= SELECTIVE_VALUE_ROWS and largest <= max(DIRECT_BLOCK_SIZES)
 
-    def _by_deletions(self, sides: _Sides, longest_text: int) -> Iterator[DataFrame]:
+    def _by_deletions(self, sides: _Sides, crowded: CrowdedBlocks) -> Iterator[DataFrame]:
         """Index the first field by deletions, and by segments the texts that would have too many of those."""
         field, longest = self.fields[0], signatures.longest_for_deletions(self.limit)
-        short = sides.map(lambda rows: spread(rows.where(f"length({field}) <= {longest}"), field, *self.block))
+        short = sides.map(lambda rows: rows.where(f"length({field}) <= {longest}"))
+        short = short.map(lambda rows: spread(rows, field, *self.block, at_most=crowded.rows // ROWS_WORTH_A_TASK))
         signed = short.map(lambda rows: signatures.deletions(rows, field, self.limit))
         # Equal texts share all their signatures, so they count only where nothing is deleted.
         pairs = self._meet(signed, self.one_table, also=f"(_is_whole_1 OR {field}_1 <> {field}_2)")
         yield pairs if self.limit <= 1 else pairs.distinct()
 
-        if longest_text > longest:
+        if crowded.peak > longest:
             left, right = sides.map(lambda rows: rows.where(f"length({field}) > {longest - self.limit}"))
             probes = signatures.segment_probes(left, field, self.limit)
             pairs = self._meet(_Sides(probes, signatures.segments(right, field, self.limit)), self.one_table)

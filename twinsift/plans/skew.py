@@ -31,13 +31,14 @@ def suffixed(rows: DataFrame, side: int, keep: Sequence[str] = ()) -> DataFrame:
     return rows.toDF(*(column if column in keep else f"{column}_{side}" for column in rows.columns))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows over enough partitions for every core.
+def spread(rows: DataFrame, *keys: str, at_most: int = 2**31 - 1) -> DataFrame:
+    """Hash rows over enough partitions for every core, but not over more than they are worth (``at_most``).
 
     Adaptive execution sizes partitions by their bytes. Ahead of a step that turns each row into
     many, that would leave a few tasks with all of the work.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    tasks = min(task_count(rows.sparkSession), at_most)
+    return rows.repartition(tasks, *keys) if tasks > 1 else rows
 
 
 def dealt_out(rows: DataFrame, key: str, at_least: int) -> GroupedData:

@@ -35,6 +35,7 @@ def within_one(first: str, second: str) -> str:
 
 
 def name_counts(table: str) -> str:
+    """Each full name of a passengers table with its number of rows, ``n``."""
     return f"(SELECT {NAME}, count(*) AS n FROM {table} WHERE {NAMED} GROUP BY ALL)"
 
 
@@ -70,6 +71,7 @@ def near_names(names: str) -> str:
 
 
 def passport_links(table: str) -> str:
+    """Every ``id`` with every ``other`` that holds one of its real passports under a near name."""
     held = f"(SELECT DISTINCT id, {NAME}, doc_number FROM {passport_rows(table)} WHERE {NAMED} AND {REAL_NUMBER})"
     return f"""(SELECT DISTINCT a.id, b.id AS other FROM {held} a JOIN {held} b USING (doc_number)
         WHERE a.id <> b.id AND {NEAR})"""

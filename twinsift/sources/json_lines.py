@@ -78,10 +78,12 @@ def parse_lines(lines: DataFrame, fields: Sequence[JsonField]) -> DataFrame:
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
+    """The valid lines. Filter stored rows, or Spark parses each line again for the filter."""
     return parsed.where(F.col("reason").isNull())
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
+    """The lines that have a ``reason`` against them."""
     return parsed.where(F.col("reason").isNotNull())
 
 

@@ -31,6 +31,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passengers of the registry in a folder."""
     return read_table(spark, data_dir, "passengers")
 
 
