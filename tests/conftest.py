@@ -10,8 +10,13 @@ from twinsift.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    # A time zone far from UTC shows up any result that depends on the session's.
-    settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.session.timeZone": "Asia/Kamchatka"}
+    settings = {
+        "spark.sql.shuffle.partitions": "3",
+        # A time zone far from UTC shows up any result that depends on the session's.
+        "spark.sql.session.timeZone": "Asia/Kamchatka",
+        # Some tests lose shuffle output far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "100",
+    }
     session = local_session(cores=4, memory="4g", settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
