@@ -7,12 +7,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from twinsift.session import is_local
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _spooled: ContextVar[list[str] | None] = ContextVar("spooled", default=None)
+_spool_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,13 +47,24 @@ def spool(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
 
     This costs a little more than :func:`materialize`, but Spark then knows the true size of the
     rows. It can check a broadcast against that size, and its estimates do not compound in loops.
+    The shuffle files that led to the table are freed as soon as it is written.
     """
     spark = reader or rows.sparkSession
     path = new_workspace(spark, "spool")
-    rows.write.parquet(path)
+    with _freeing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
     if (made := _spooled.get()) is not None:
         made.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _spool_folders[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`spool` returned and nothing will read again. Other DataFrames are left alone."""
+    for table in tables:
+        if folder := _spool_folders.pop(table, None):
+            _remove_spool(table.sparkSession, folder)
 
 
 @contextmanager
@@ -62,5 +76,21 @@ def temporary_spools(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _spooled.reset(token)
-        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, made):
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        for folder in made:
+            _remove_spool(spark, folder)
+
+
+def _remove_spool(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
