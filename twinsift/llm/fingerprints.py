@@ -53,18 +53,19 @@ class MinHashScheme:
         """The Jaccard similarity, from 0 to 1, that two fingerprints estimate; null if either is null."""
         lowest_bits = sum(1 << bit for bit in range(0, _GROUP_BITS, self.bits))
 
-        def differing(group: Column) -> Column:
-            digits = (F.substring(side, group * _GROUP_DIGITS + 1, _GROUP_DIGITS) for side in (first, second))
-            ours, theirs = (F.conv(part, 16, 10).cast("long") for part in digits)
-            return let(ours.bitwiseXOR(theirs), count_bins)
-
-        def count_bins(difference: Column) -> Column:
+        def differing_bins(difference: Column) -> Column:
             folded = reduce(lambda a, b: a.bitwiseOR(b), (F.shiftright(difference, bit) for bit in range(self.bits)))
             return F.bit_count(folded.bitwiseAND(lowest_bits))
 
-        unequal = F.aggregate(self._groups(), F.lit(0), lambda total, group: total + differing(group))
-        estimate = 1 - unequal / (self.bins * (1 - 2.0**-self.bits))
-        return let(estimate, lambda value: F.when(value < 0, 0.0).otherwise(value))
+        def estimate(pair: Column) -> Column:
+            def tally(total: Column, group: Column) -> Column:
+                digits = (F.substring(pair[side], group * _GROUP_DIGITS + 1, _GROUP_DIGITS) for side in (0, 1))
+                ours, theirs = (F.conv(part, 16, 10).cast("long") for part in digits)
+                return total + let(ours.bitwiseXOR(theirs), differing_bins)
+
+            return 1 - F.aggregate(self._groups(), F.lit(0), tally) / (self.bins * (1 - 2.0**-self.bits))
+
+        return let(let(F.array(first, second), estimate), lambda value: F.when(value < 0, 0.0).otherwise(value))
 
     def _shingles(self, words: Column) -> Column:
         return F.when(F.size(words) < self.width, F.array(F.xxhash64(words))).otherwise(window_hashes(words, self.width))
