@@ -16,6 +16,8 @@ from twinsift.arguments import whole_number
 from twinsift.llm.corpus import WORD, document_key, let, repeat_rows, whole_text, window_hashes, words_of
 from twinsift.plans.lineage import spool
 
+# Ordinary text scores about 0. Below this, the average n-gram is a seventh rarer in trusted text than in the corpus.
+MIN_SCORE = -0.15
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
@@ -57,7 +59,7 @@ def fit_quality_model(
     return QualityModel(counts.select("bucket", weight.alias("weight")), buckets)
 
 
-def judge_quality(docs: DataFrame, model: QualityModel, min_score: float = -0.05) -> DataFrame:
+def judge_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
     """One verdict per document, keyed by ``doc_id`` and ``text_hash``.
 
     - ``n_words``, ``word_chars`` (code points in words) and ``n_symbols``;
@@ -82,7 +84,7 @@ def judge_quality(docs: DataFrame, model: QualityModel, min_score: float = -0.05
     return scored.withColumns({"base_failed": failed, "kept": ~failed & (F.col("score") >= min_score)})
 
 
-def keep_good_quality(docs: DataFrame, model: QualityModel, min_score: float = -0.05) -> DataFrame:
+def keep_good_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows, unchanged, that :func:`judge_quality` keeps."""
     verdicts = judge_quality(docs, model, min_score)
     return repeat_rows(docs, verdicts.withColumn("copies", F.col("kept").cast("int")), document_key())
