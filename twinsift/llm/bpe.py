@@ -14,14 +14,14 @@ import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 from tokenizers import decoders
 
 from twinsift.llm.arrays import binary_array, flat_bytes, offsets_of, pack_arrays, unpack_arrays
-from twinsift.llm.corpus import whole_text
+from twinsift.llm.corpus import columns_except, whole_text
 from twinsift.llm.distinct_keys import Block, Items, join_distinct_keys, shard_count, shards_of
 from twinsift.llm.vocabulary import encode_words, load_tokenizer, share_tokenizer
 from twinsift.sources.literal import literal_rows
+from twinsift.sources.schemas import STRING, schema_of
 
 # A word with the white space before it, or the white space that ends a text.
 _SPACED_WORD = r"(?U)\s*+\S++|\s++"
@@ -58,16 +58,15 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     Each id is joined to its piece. Special tokens are spelled out; null and unknown ids are skipped; a null list
     gives the empty text; bytes that are not UTF-8 become U+FFFD. Other columns stay, except one named ``text``.
     """
-    others = encoded.drop("ids", "text")
-    carried = F.struct(F.lit(True), *(others[number] for number in range(len(others.columns))))
-    tokens = encoded.select(carried.alias("row"), "ids").select("row", F.posexplode_outer("ids").alias("position", "id"))
+    carried = F.struct(F.lit(True), *columns_except(encoded, "ids", "text")).alias("row")
+    tokens = encoded.select(carried, "ids").select("row", F.posexplode_outer("ids").alias("position", "id"))
     # The join streams past the broadcast pieces, so a document's tokens stay together and in order, with no shuffle.
     joined = tokens.join(F.broadcast(piece_table(encoded.sparkSession, tokenizer_path)), "id", "left")
     pieces = joined.select(
         F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row"),
         F.coalesce("piece", F.lit(b"")).alias("piece"),
     )
-    return pieces.mapInArrow(_joined_pieces, StructType(list(others.schema)).add("text", StringType()))
+    return pieces.mapInArrow(_joined_pieces, schema_of(encoded.drop("ids", "text").schema, text=STRING))
 
 
 def piece_table(spark: SparkSession, tokenizer_path: str) -> DataFrame:

@@ -54,16 +54,25 @@ def document_key() -> dict[str, Column]:
     return {"doc_id": F.col("doc_id").cast("long"), "text_hash": F.xxhash64("text")}
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns, each under its name."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def columns_except(rows: DataFrame, *names: str) -> list[Column]:
+    """The other columns of a caller's table, whatever characters their names have."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in rows.drop(*names).columns]
+
+
 def with_results(docs: DataFrame, results: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
     """Add the other columns of ``results``, which has one row per key at most, replacing any of the same name."""
     added = [name for name in results.columns if name not in keys]
-    own = [docs[f"`{name.replace('`', '``')}`"] for name in docs.drop(*added).columns]
-    wrapped = docs.select(F.struct(*own).alias("_row"), *(key.alias(name) for name, key in keys.items()))
+    wrapped = docs.select(F.struct(*columns_except(docs, *added)).alias("_row"), *named(keys))
     return skew_join(wrapped, results, list(keys), "left", null_safe=True).select("_row.*", *added)
 
 
 def repeat_rows(docs: DataFrame, counts: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
     """Each row, unchanged, as often as the ``copies`` that ``counts`` has for its key; once if the key is not there."""
-    wrapped = docs.select(F.struct("*").alias("_row"), *(key.alias(name) for name, key in keys.items()))
+    wrapped = docs.select(F.struct("*").alias("_row"), *named(keys))
     counted = skew_join(wrapped, counts.where("copies != 1").select(*keys, "copies"), list(keys), "left", null_safe=True)
     return counted.select(F.inline(F.array_repeat("_row", F.coalesce(F.col("copies").cast("int"), F.lit(1)))))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.arguments import whole_number
-from twinsift.llm.corpus import document_key, let, whole_text, words_of
+from twinsift.llm.corpus import document_key, let, named, whole_text, words_of
 from twinsift.plans.lineage import spool
 
 # The weights are broadcast, one number per bucket and domain: 128 MB at the very most.
@@ -59,7 +59,7 @@ def domain_posteriors(docs: DataFrame, model: DomainModel, temperature: float =
     the priors. A ``temperature`` above 1 weakens the evidence of the words and so softens the memberships.
     """
     keys = document_key()
-    words = _word_buckets(docs.select(*(key.alias(name) for name, key in keys.items()), "text"))
+    words = _word_buckets(docs.select(*named(keys), "text"))
     # Whole millionths add up to the same evidence in any order.
     millionths = F.transform("weights", lambda weight: F.round(weight * 1e6).cast("long"))
     weighted = words.join(F.broadcast(model.weights.withColumn("weights", millionths)), "bucket", "left")

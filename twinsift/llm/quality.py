@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.arguments import whole_number
-from twinsift.llm.corpus import WORD, document_key, let, repeat_rows, whole_text, window_hashes, words_of
+from twinsift.llm.corpus import WORD, document_key, let, named, repeat_rows, whole_text, window_hashes, words_of
 from twinsift.plans.lineage import spool
 
 # Ordinary text scores about 0. Below this, the average n-gram is a seventh rarer in trusted text than in the corpus.
@@ -72,7 +72,7 @@ def judge_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_S
     A null text has no words. Ids may be null or reused; repeated rows share one verdict. Other columns are ignored.
     """
     keys = document_key()
-    texts = docs.select(*(key.alias(name) for name, key in keys.items()), whole_text().alias("text"))
+    texts = docs.select(*named(keys), whole_text().alias("text"))
     worded = texts.withColumn("words", words_of(F.col("text")))
     measured = worded.select(*keys, *_statistics(F.col("text"), F.col("words")), "words")
     # Whole millionths add up to the same score in any order.

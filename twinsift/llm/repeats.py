@@ -37,7 +37,7 @@ from twinsift.llm.arrays import (
     true_runs,
     unpack_arrays,
 )
-from twinsift.llm.corpus import document_key, whole_text, with_results
+from twinsift.llm.corpus import document_key, named, whole_text, with_results
 from twinsift.llm.distinct_keys import Block, counted_block, join_distinct_keys, rank_shared, shard_count
 from twinsift.llm.run_index import RunIndex
 from twinsift.plans.lineage import release, spool
@@ -66,7 +66,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     whole_number(length, "length", least=8)
     keys = document_key()
-    texts = docs.select(*(key.alias(name) for name, key in keys.items()), whole_text().cast("binary").alias("text"))
+    texts = docs.select(*named(keys), whole_text().cast("binary").alias("text"))
     split = partial(_blocks, length=length, shards=shard_count(docs, _SHARD_BYTES))
     cut = partial(_segments, length=length)
     segments = spool(join_distinct_keys(texts.sortWithinPartitions(*keys), split, rank_shared, cut, _SEGMENTS))

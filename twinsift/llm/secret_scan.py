@@ -6,8 +6,9 @@ positions does a forward automaton read on to the end of the match.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -105,10 +106,10 @@ class _Scanner:
 
     def __init__(self, rules: Sequence[Rule]):
         wholes = [f"(?:{rule.lead})(?:{rule.value})" for rule in rules]
-        self._starts = compile_patterns(wholes, backwards=True, anywhere=True)
-        if self._starts.accepts[0]:
+        if any(re.fullmatch(whole, "") for whole in wholes):
             raise ValueError("a rule must not match the empty text")
-        forward = compile_patterns([part for whole, rule in zip(wholes, rules, strict=True) for part in (whole, rule.lead)])
+        self._starts = compile_patterns(wholes, backwards=True, anywhere=True)
+        forward = compile_patterns(list(chain(*zip(wholes, (rule.lead for rule in rules), strict=True))))
         hopes = forward.accepts
         while not np.array_equal(wider := hopes | np.bitwise_or.reduce(hopes[forward.transitions[:, :-1]], 1), hopes):
             hopes = wider
