@@ -11,6 +11,7 @@ from twinsift.plans.skew import skew_join
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,6 +29,16 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand Python 8 MB of text at a time, unless the session has a limit of its own.
+
+    A batch is held several times over, outside the JVM's heap and in the worker. Results are read after an
+    operator has returned, so the setting stays.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row. Used directly inside a lambda, it would be evaluated once per element."""
     return F.transform(F.array(value), body)[0]
@@ -43,6 +54,11 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def hashed(words: Column) -> Column:
+    """A 64-bit hash of each word."""
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
 def window_hashes(words: Column, width: int) -> Column:
     """A 64-bit hash of every run of ``width`` words, in order. Bind ``words`` with :func:`let` first."""
     starts = positions(F.size(words) - (width - 1))

@@ -7,13 +7,24 @@ two, per n-gram (after Xie, Santurkar, Ma and Liang, 2023). Only DataFrame funct
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.arguments import whole_number
-from twinsift.llm.corpus import WORD, document_key, let, named, repeat_rows, whole_text, window_hashes, words_of
+from twinsift.llm.corpus import (
+    WORD,
+    document_key,
+    hashed,
+    let,
+    named,
+    repeat_rows,
+    whole_text,
+    window_hashes,
+    words_of,
+)
 from twinsift.plans.lineage import spool
 
 # Ordinary text scores about 0. Below this, the average n-gram is a seventh rarer in trusted text than in the corpus.
@@ -25,6 +36,7 @@ SYMBOL = r"[#*$%&|<>]"
 # The weights are broadcast, one number per bucket.
 MAX_BUCKETS = 1 << 22
 
+_GRAMS = ("word", "pair")
 _STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -49,7 +61,8 @@ def fit_quality_model(
     ids = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
     ids = ids.limit(whole_number(max_trusted, "max_trusted", least=1)).withColumn("is_trusted", F.lit(True))
     marked = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left")
-    grams = _ngrams(marked.select("is_trusted", words_of(whole_text()).alias("words")), buckets)
+    starts = _ngrams(marked.select("is_trusted", hashed(words_of(whole_text())).alias("hashes")), buckets)
+    grams = starts.select("is_trusted", F.explode_outer(F.array(*_GRAMS)).alias("bucket"))
     totals = F.count("*").alias("raw"), F.count("is_trusted").alias("target")
     counts = spool(grams.where("bucket IS NOT NULL").groupBy("bucket").agg(*totals))
 
@@ -71,15 +84,13 @@ def judge_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_S
 
     A null text has no words. Ids may be null or reused; repeated rows share one verdict. Other columns are ignored.
     """
-    keys = document_key()
-    texts = docs.select(*named(keys), whole_text().alias("text"))
-    worded = texts.withColumn("words", words_of(F.col("text")))
-    measured = worded.select(*keys, *_statistics(F.col("text"), F.col("words")), "words")
     # Whole millionths add up to the same score in any order.
-    weights = model.weights.select("bucket", F.round(F.col("weight") * 1e6).cast("long").alias("millionths"))
-    weighted = _ngrams(measured, model.buckets).join(F.broadcast(weights), "bucket", "left")
-    score = F.coalesce(F.try_divide(F.sum("millionths"), F.count("bucket")) / 1e6, F.lit(0.0))
-    scored = weighted.groupBy(*keys, *_STATISTICS).agg(score.alias("score"))
+    weights = F.broadcast(model.weights.select("bucket", F.round(F.col("weight") * 1e6).cast("long").alias("weight")))
+    weighted = _ngrams(_measured(docs), model.buckets)
+    for gram in _GRAMS:
+        weighted = weighted.join(weights.toDF(gram, f"{gram}_weight"), gram, "left")
+    mean = F.try_divide(F.expr("sum(nvl(word_weight, 0) + nvl(pair_weight, 0))"), F.count("word") + F.count("pair"))
+    scored = weighted.groupBy(*document_key(), *_STATISTICS).agg(F.coalesce(mean / 1e6, F.lit(0.0)).alias("score"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return scored.withColumns({"base_failed": failed, "kept": ~failed & (F.col("score") >= min_score)})
 
@@ -91,40 +102,47 @@ def keep_good_quality(docs: DataFrame, model: QualityModel, min_score: float = M
 
 
 def _ngrams(rows: DataFrame, buckets: int) -> DataFrame:
-    """Replace ``words`` by a row for the ``bucket`` of each word and pair. Some rows, one at least, have none."""
-    others = [name for name in rows.columns if name != "words"]
-    following = F.slice("words", 2, F.size("words")).alias("following")
-    pairs = rows.select(*others, F.inline_outer(F.arrays_zip("words", following)).alias("word", "next"))
-    single = F.when(F.col("word").isNotNull(), F.pmod(F.xxhash64("word"), buckets))
-    double = F.when(F.col("next").isNotNull(), F.pmod(F.xxhash64("word", "next"), buckets))
-    return pairs.select(*others, F.explode_outer(F.array(single, double)).alias("bucket"))
-
-
-def _statistics(text: Column, words: Column) -> list[Column]:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    values = (
-        F.size(words),
-        F.length(F.concat_ws("", words)),
-        F.regexp_count(text, F.lit(SYMBOL)),
-        let(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded))),
-        let(let(words, lambda bound: window_hashes(bound, REPEAT_WINDOW)), _repeated_words),
+    """Replace ``hashes`` by a row per word, with its bucket and that of the pair that it starts, or a row of nulls."""
+    others = rows.drop("hashes").columns
+    following = F.slice("hashes", 2, F.size("hashes")).alias("following")
+    pairs = rows.select(*others, F.inline_outer(F.arrays_zip("hashes", following)).alias("own", "next"))
+    pair = F.when(F.col("next").isNotNull(), F.pmod(F.xxhash64("own", "next"), buckets))
+    return pairs.select(*others, F.pmod("own", buckets).alias("word"), pair.alias("pair"))
+
+
+def _measured(docs: DataFrame) -> DataFrame:
+    """Each row's key, its statistics and the ``hashes`` of its words."""
+    keys, lines = document_key(), F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD))
+    split = docs.select(
+        *named(keys),
+        words_of(whole_text()).alias("words"),
+        F.regexp_count(whole_text(), F.lit(SYMBOL)).alias("n_symbols"),
+        let(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded))).alias("n_dup_lines"),
     )
-    return [value.cast("long").alias(name) for name, value in zip(_STATISTICS, values, strict=True)]
+    by_words = {"n_words": F.size("words"), "word_chars": F.length(F.concat_ws("", "words")), "hashes": hashed("words")}
+    windowed = split.withColumns(by_words).withColumn("windows", window_hashes(F.col("hashes"), REPEAT_WINDOW))
+    measured = windowed.withColumn("n_repeat_words", _repeated_words(F.col("windows")))
+    return measured.select(*keys, *(F.col(name).cast("long") for name in _STATISTICS), "hashes")
 
 
 def _repeated_words(windows: Column) -> Column:
-    """The number of words under windows whose hash occurs twice. Sorting keeps a long text from costing its square."""
+    """The number of words under windows whose hash occurs twice. Sorting keeps a long text from costing its square.
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            return (window["hash"] == F.get(ordered, at - 1)["hash"]) | (window["hash"] == F.get(ordered, at + 1)["hash"])
+    Plain numbers sort fastest, so half of each hash, with the window's start in the other half, picks the suspects.
+    """
+
+    def twins(items: Column, key: Callable[[Column], Column]) -> Column:
+        def with_equal_neighbour(ordered: Column) -> Column:
+            return F.filter(ordered, lambda item, at: key(item).isin(*(key(F.get(ordered, at + by)) for by in (-1, 1))))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+        return let(F.sort_array(items), with_equal_neighbour)
 
     def covered(starts: Column) -> Column:
         added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(added, F.lit(0), lambda total, count: total + count)
 
-    placed = F.transform(windows, lambda window, at: F.struct(window.alias("hash"), at.alias("start")))
-    counted = let(let(F.sort_array(placed), repeated_starts), covered)
+    halves = F.transform(windows, lambda window, at: F.shiftleft(window, 32) + at)
+    suspects = F.transform(twins(halves, lambda half: F.shiftright(half, 32)), lambda half: half.bitwiseAND(2**31 - 1))
+    placed = F.transform(suspects.cast("array<int>"), lambda at: F.struct(windows[at].alias("hash"), at.alias("start")))
+    counted = let(F.sort_array(twins(placed, lambda window: window["hash"])["start"]), covered)
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), counted).otherwise(0)
