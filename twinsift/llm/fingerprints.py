@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.arguments import whole_number
-from twinsift.llm.corpus import let, positions, window_hashes, words_of
+from twinsift.llm.corpus import hashed, let, positions, window_hashes, words_of
 
 # An empty bin's order starts with so many independent draws; all bins follow, ranked by a hash.
 _DRAWS = 24
@@ -44,10 +44,9 @@ class MinHashScheme:
         White space between words does not matter. A text with fewer words than a shingle is one shingle, so null,
         empty and blank texts share a fingerprint that is unlike all others.
         """
-        shingles = let(words_of(F.coalesce(text, F.lit(""))), self._shingles)
-        minima = let(F.sort_array(shingles), self._least_per_bin)
-        filled = let(minima, lambda hashes: F.map_from_arrays(F.transform(hashes, self._bin), hashes))
-        return let(let(filled, self._densified), self._packed)
+        shingles = let(hashed(words_of(F.coalesce(text, F.lit("")))), self._shingles)
+        minima = let(F.sort_array(F.concat(shingles, self._bin_ends())), self._least_per_bin)
+        return let(let(minima, self._densified), self._packed)
 
     def likeness(self, first: Column, second: Column) -> Column:
         """The Jaccard similarity, from 0 to 1, that two fingerprints estimate; null if either is null."""
@@ -70,26 +69,33 @@ class MinHashScheme:
     def _shingles(self, words: Column) -> Column:
         return F.when(F.size(words) < self.width, F.array(F.xxhash64(words))).otherwise(window_hashes(words, self.width))
 
-    def _bin(self, value: Column) -> Column:
-        return F.shiftrightunsigned(value, 65 - self.bins.bit_length()).cast("int")
+    def _bin_ends(self) -> Column:
+        """The greatest hash of every bin. Sorted in with the shingles, they close each bin and stand for an empty one."""
+        size = 2**64 // self.bins
+        return F.lit(list(range(-(2**63) + size - 1, 2**63, size)))
+
+    def _is_bin_end(self, value: Column) -> Column:
+        return value.bitwiseOR(-(2**64 // self.bins)) == -1
 
     def _groups(self) -> Column:
         return positions(F.lit(self.bins * self.bits // _GROUP_BITS))
 
     def _least_per_bin(self, ordered: Column) -> Column:
-        return F.filter(ordered, lambda value, at: ~self._bin(value).eqNullSafe(self._bin(F.get(ordered, at - 1))))
+        firsts = F.filter(ordered, lambda _, at: self._is_bin_end(F.get(ordered, at - 1)) | (at == 0))
+        return F.transform(firsts, lambda value: F.when(~self._is_bin_end(value), value))
 
-    def _densified(self, filled: Column) -> Column:
-        def borrowed(sparse: Column, empty: Column) -> Column:
-            draws = (sparse[self._bin(F.xxhash64(empty, F.lit(-1 - draw)))] for draw in range(_DRAWS))
-            ranked = F.transform(F.map_keys(filled), lambda lender: F.array(F.xxhash64(empty, lender), sparse[lender]))
-            return F.coalesce(*draws, F.array_min(ranked)[1])
+    def _densified(self, sparse: Column) -> Column:
+        def borrowed(filled: Column, empty: Column) -> Column:
+            draws = (sparse[F.hash(empty, F.lit(draw)).bitwiseAND(self.bins - 1)] for draw in range(_DRAWS))
+            # The low bits of a rank name its bin.
+            ranks = F.transform(filled, lambda lender: F.xxhash64(empty, lender).bitwiseAND(-self.bins) + lender)
+            return F.coalesce(*draws, sparse[F.array_min(ranks).bitwiseAND(self.bins - 1)])
 
         # Hashing with the bin makes chance agreements independent among bins that borrow one value.
-        def dense(sparse: Column) -> Column:
-            return F.transform(sparse, lambda value, at: F.coalesce(value, F.xxhash64(at, borrowed(sparse, at))))
+        def dense(filled: Column) -> Column:
+            return F.transform(sparse, lambda value, at: F.coalesce(value, F.xxhash64(at, borrowed(filled, at))))
 
-        return let(F.transform(positions(F.lit(self.bins)), lambda at: F.try_element_at(filled, at)), dense)
+        return let(F.filter(positions(F.lit(self.bins)), lambda at: sparse[at].isNotNull()), dense)
 
     def _packed(self, values: Column) -> Column:
         per_group = _GROUP_BITS // self.bits
