@@ -9,16 +9,17 @@ Only DataFrame functions are used.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.llm.corpus import document_key, let, repeat_rows
+from twinsift.llm.corpus import document_key, repeat_rows
 from twinsift.llm.domains import DomainModel, domain_posteriors
-from twinsift.plans.lineage import spool
+from twinsift.plans.lineage import release, spool
+
+_STEPS_PER_WRITE = 6
 
 
 class Mixture(NamedTuple):
@@ -62,18 +63,10 @@ def fit_mixture(
         most = max_rate * min(tokens / weight for tokens, weight in zip(supply, weights, strict=True) if weight)
         wanted = [weight * (most if total_tokens is None else total_tokens / sum(weights)) for weight in weights]
 
-    gradients: list[list[float]] = []
-    for _ in range(max_steps):
-        ahead = _expected_tokens(documents, _descended(gradients, max_rate)["ahead"], len(supply))
-        gaps = [tokens - goal for tokens, goal in zip(ahead, wanted, strict=True)]
-        gradients.append([gap / tokens if tokens else 0.0 for gap, tokens in zip(gaps, supply, strict=True)])
-        if all(abs(gap) <= tolerance * sum(wanted) for gap in gaps):
-            break
-
-    rate = _descended(gradients, max_rate)["rate"]
+    rates = _descend(documents, supply, wanted, max_rate, tolerance * sum(wanted), max_steps)
     draw = F.pmod(F.xxhash64(F.lit(seed), *document_key()), 2**40) / 2**40
-    rates = documents.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + draw))
-    expected = _expected_tokens(documents, rate, len(supply))
+    rates = rates.withColumn("copies", F.floor(F.col("rate") + draw))
+    expected = _expected_tokens(rates, F.col("rate"), len(supply))
     return Mixture(rates, *(dict(zip(model.domains, tokens, strict=True)) for tokens in (wanted, expected)))
 
 
@@ -89,22 +82,22 @@ def _expected_tokens(documents: DataFrame, rate: Column, domains: int) -> list[f
     return [float(f"{total or 0:.9g}") for total in drawn.agg(*sums).first()] if domains else []
 
 
-def _descended(gradients: Sequence[Sequence[float]], max_rate: float) -> Column:
-    """A document's ``rate`` after these steps, and the point ``ahead`` of it at which the next gradient is taken.
-
-    Replaying the few steps from the domains' gradients is cheaper than writing all rates after each. Looking ahead
-    is Nesterov's acceleration.
-    """
-
-    def step(state: Column, gradient: Column) -> Column:
-        slope = F.aggregate(F.zip_with("posterior", gradient, lambda p, g: p * g), F.lit(0.0), lambda a, b: a + b)
-        rate = F.least(F.greatest(state["ahead"] - slope, F.lit(0.0)), F.lit(max_rate))
-        momentum = state["steps"] / (state["steps"] + 3)
-        return let(rate, lambda new: point(new, new + momentum * (new - state["rate"]), state["steps"] + 1))
-
-    def point(rate: Column, ahead: Column, steps: Column) -> Column:
-        return F.struct(rate.alias("rate"), ahead.alias("ahead"), steps.alias("steps"))
-
-    start = F.lit(min(1.0, max_rate))
-    history = F.from_json(F.lit(json.dumps(gradients)), "array<array<double>>")
-    return F.aggregate(history, point(start, start, F.lit(0)), step)
+def _descend(
+    documents: DataFrame, supply: Sequence[float], wanted: Sequence[float], max_rate: float, slack: float, steps: int
+) -> DataFrame:
+    """Add each document's ``rate``. Gradients are taken at a point ``ahead`` of the rates, which is Nesterov's acceleration."""
+    state, written = documents.withColumns(dict.fromkeys(("rate", "ahead"), F.lit(min(1.0, max_rate)))), ()
+    for step in range(steps):
+        reached = _expected_tokens(state, F.col("ahead"), len(supply))
+        gaps = [tokens - goal for tokens, goal in zip(reached, wanted, strict=True)]
+        slopes = (F.col("posterior")[domain] * (gap / supply[domain]) for domain, gap in enumerate(gaps) if supply[domain])
+        moved = state.withColumn("moved", F.least(F.greatest(F.col("ahead") - sum(slopes), F.lit(0.0)), F.lit(max_rate)))
+        ahead = F.col("moved") + step / (step + 3) * (F.col("moved") - F.col("rate"))
+        state = moved.select(*documents.columns, F.col("moved").alias("rate"), ahead.alias("ahead"))
+        if all(abs(gap) <= slack for gap in gaps):
+            break
+        if (step + 1) % _STEPS_PER_WRITE == 0:
+            state = spool(state)
+            release(*written)
+            written = (state,)
+    return state.drop("ahead")
