@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -60,6 +60,11 @@ def stretches(offsets: np.ndarray, size: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(cuts.tolist()))
 
 
+def text_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches into :func:`stretches` by the bytes of their column ``text``."""
+    return (batch[rows] for batch in batches for rows in stretches(flat_bytes(batch["text"])[1], size))
+
+
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """For every position, the next eight bytes as one little-endian integer, with zeros past the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
@@ -76,6 +81,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system. A Python worker outlives its task and would hold on to it while idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def pack_arrays(*arrays: np.ndarray) -> bytes:
     """Compress flat arrays for a shuffle. Bytes of equal significance are put together, so high zeros cost nothing."""
     planes = (np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T for array in arrays)

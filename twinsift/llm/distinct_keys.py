@@ -19,8 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from twinsift.llm.arrays import binary_array, flat_bytes, run_starts
-from twinsift.llm.corpus import text_bytes
+from twinsift.llm.arrays import binary_array, flat_bytes, return_memory, run_starts
+from twinsift.llm.corpus import text_bytes, use_small_batches
 
 # Blocks are addressed by their number, shard s by -1 - s.
 _MESSAGE = pa.schema({"address": pa.int64(), "sender": pa.int64(), "numbers": pa.binary(), "data": pa.binary()})
@@ -55,7 +55,7 @@ def shards_of(hashes: np.ndarray, shards: int) -> np.ndarray:
 
 def join_distinct_keys(
     rows: DataFrame,
-    split: Callable[[pa.RecordBatch], Iterable[Block]],
+    split: Callable[[Iterator[pa.RecordBatch]], Iterable[Block]],
     look_up: Callable[[np.ndarray, np.ndarray], Items],
     assemble: Callable[[bytes, np.ndarray, np.ndarray], pa.Table],
     schema: pa.Schema,
@@ -69,24 +69,29 @@ def join_distinct_keys(
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (block for batch in batches for block in split(batch))
-        for number, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
+        for number, block in enumerate(split(batches), TaskContext.get().partitionId() << 32):
             firsts = run_starts(block.shards)
             yield _messages(-1 - block.shards[firsts], number, block.keys, firsts)
             yield pa.record_batch([[number], [number], [b""], [block.layout]], _MESSAGE)
+        return_memory()
 
     def answer(address: tuple, requests: pa.Table) -> pa.Table:
         if address[0].as_py() >= 0:
             return _MESSAGE.empty_table()
         numbers, data, firsts = _contents(requests)
-        return pa.table(_messages(requests["sender"].to_numpy(), address[0].as_py(), look_up(numbers, data), firsts))
+        answers = _messages(requests["sender"].to_numpy(), address[0].as_py(), look_up(numbers, data), firsts)
+        return_memory()
+        return pa.table(answers)
 
     def finish(address: tuple, waiting: pa.Table, answers: pa.Table) -> pa.Table:
         if address[0].as_py() < 0:
             return schema.empty_table()
         numbers, data, _ = _contents(answers.sort_by([("sender", "descending")]))
-        return assemble(waiting["data"][0].as_py(), numbers, data)
+        result = assemble(waiting["data"][0].as_py(), numbers, data)
+        return_memory()
+        return result
 
+    use_small_batches(rows.sparkSession)
     # Layouts and requests share one shuffle, which both steps below read, so the documents are split only once.
     sent = rows.mapInArrow(ask, from_arrow_schema(_MESSAGE)).repartition("address")
     answered = sent.groupBy("address").applyInArrow(answer, sent.schema)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from twinsift.arguments import whole_number
 from twinsift.llm.arrays import flat_bytes
 from twinsift.llm.byte_network import STRIDE, WINDOW_BYTES, ByteNetwork, byte_windows, covering_windows, train_network
+from twinsift.llm.corpus import use_small_batches
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
@@ -78,12 +79,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A tie goes to the language that sorts first. Rows are judged one by one, with no shuffle. Other columns stay,
     unless they have the name of a new one.
     """
+    use_small_batches(docs.sparkSession)
     verdict = _verdict(model)
     return docs.withColumns({"lang_pred": verdict["lang_pred"], "score": verdict["score"]})
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
     """The rows, unchanged, whose text is in a learned language with at least this score."""
+    use_small_batches(docs.sparkSession)
     verdict = _verdict(model)
     return docs.where((verdict["lang_pred"] != UNDETERMINED) & (verdict["score"] >= min_score))
 

@@ -34,6 +34,7 @@ from twinsift.llm.arrays import (
     run_starts,
     scramble,
     stretches,
+    text_blocks,
     true_runs,
     unpack_arrays,
 )
@@ -45,7 +46,7 @@ from twinsift.plans.skew import skew_join
 
 # These bound the work of one step and never change a result.
 PIECE_BYTES = 256 << 10
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 3 << 20
 _SHARD_BYTES = 32 << 20
 _HASHED_WINDOWS = 1 << 15
 _PLACE_MASK = np.uint64((1 << 24) - 1)
@@ -108,9 +109,9 @@ def _long_minimizers(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndar
     return _minimizers(data, max(8, length - length // 6), length)
 
 
-def _blocks(batch: pa.RecordBatch, length: int, shards: int) -> Iterator[Block]:
-    for rows in stretches(flat_bytes(batch["text"])[1], _BLOCK_BYTES):
-        ids, text_hashes, texts = batch[rows].columns
+def _blocks(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterator[Block]:
+    for docs in text_blocks(batches, _BLOCK_BYTES):
+        ids, text_hashes, texts = docs.columns
         data, offsets = flat_bytes(texts)
         columns = (column.to_numpy(zero_copy_only=False) for column in (ids.fill_null(0), ids.is_null(), text_hashes))
         hashes, counts = np.unique(_long_minimizers(data, length)[1], return_counts=True)

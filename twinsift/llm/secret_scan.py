@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from twinsift.llm.arrays import flat_bytes, run_starts, stretches
 from twinsift.llm.automaton import compile_patterns
-from twinsift.llm.corpus import whole_text
+from twinsift.llm.corpus import use_small_batches, whole_text
 
 
 class Rule(NamedTuple):
@@ -59,6 +59,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Data
     A null or empty text has none. Rows are scanned one by one, with no shuffle. Other columns stay, except one
     named ``secrets``.
     """
+    use_small_batches(docs.sparkSession)
     scanner = _Scanner(rules)
 
     def spans(texts: pa.Array) -> pa.Array:
@@ -77,6 +78,7 @@ def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, mask:
 
     Texts without secrets, null ones included, and all other columns stay as they are.
     """
+    use_small_batches(docs.sparkSession)
     scanner = _Scanner(rules)
 
     def redacted(texts: pa.Array) -> pa.Array:

@@ -21,13 +21,13 @@ from twinsift.llm.arrays import (
     offsets_of,
     pack_arrays,
     scramble,
-    stretches,
+    text_blocks,
     unpack_arrays,
 )
 from twinsift.llm.corpus import whole_text
 from twinsift.llm.distinct_keys import Block, counted_block, join_distinct_keys, rank_shared, shard_count, shards_of
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 5 << 20
 _SHARD_BYTES = 8 << 20
 _SETS = pa.schema(
     {"doc_id": pa.int64(), "n_shingles": pa.int64(), "digest": pa.binary(), "family": pa.int64(), "tokens": pa.binary()}
@@ -77,9 +77,9 @@ def _hashed_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return np.split(shingles[is_new], np.searchsorted(text[is_new], np.arange(1, len(counts))))
 
 
-def _blocks(batch: pa.RecordBatch, width: int, shards: int) -> Iterator[Block]:
-    for rows in stretches(flat_bytes(batch["text"])[1], _BLOCK_BYTES):
-        sets, ids = _hashed_sets(batch["text"][rows], width), batch["doc_id"][rows]
+def _blocks(batches: Iterator[pa.RecordBatch], width: int, shards: int) -> Iterator[Block]:
+    for docs in text_blocks(batches, _BLOCK_BYTES):
+        sets, ids = _hashed_sets(docs["text"], width), docs["doc_id"]
         sizes, has_id = np.array([len(hashes) for hashes in sets]), ids.is_valid().to_numpy(zero_copy_only=False)
         digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), "V16")
         # Copies within a block count once, under their smallest id.

@@ -22,15 +22,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from twinsift.arguments import whole_number
-from twinsift.llm.arrays import ASCII_SPACE, binary_array, flat_bytes, offsets_of, stretches
-from twinsift.llm.corpus import text_bytes, whole_text
+from twinsift.llm.arrays import ASCII_SPACE, binary_array, flat_bytes, offsets_of, return_memory, stretches, text_blocks
+from twinsift.llm.corpus import text_bytes, use_small_batches, whole_text
 from twinsift.llm.patched_blocks import pack_blocks, unpack_blocks
 from twinsift.llm.vocabulary import encode_words, load_tokenizer, share_tokenizer
 from twinsift.sources.files import Location
 from twinsift.sources.literal import literal_rows
 
 _CHUNK_IDS = 1 << 17
-_ENCODED_BYTES = 8 << 20
+_ENCODED_BYTES = 10 << 20
 _REMEMBERED_WORDS = 1_500_000
 _FILE_OPTIONS = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.block.size": str(16 << 20)}
 _ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
@@ -60,6 +60,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     their text, and repeated rows are written repeatedly. Other columns are ignored.
     """
     spark, folder = docs.sparkSession, Location(docs.sparkSession, path)
+    use_small_batches(spark)
     pack = partial(_chunks, definition=share_tokenizer(spark, tokenizer_path), end_id=whole_number(end_id, "end_id", 0))
     parts = max(spark.sparkContext.defaultParallelism, -(-text_bytes(docs) // part_bytes))
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
@@ -79,6 +80,7 @@ def read_token_files(spark: SparkSession, path: str, start: int = 0, stop: int |
 
     With ``start`` and ``stop``, only the documents that begin in that stretch are decoded.
     """
+    use_small_batches(spark)
     manifest = (Location(spark, path) / "manifest.json").read_json()
     stop = manifest["n_tokens"] if stop is None else stop
     part_starts = literal_rows(spark, manifest["part_starts"], "part int, part_start long")
@@ -134,7 +136,7 @@ def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _chunks(batches: Iterator[pa.RecordBatch], definition: Broadcast[str], end_id: int) -> Iterator[pa.RecordBatch]:
     encoder, part, written = _Encoder(load_tokenizer(definition.value)), TaskContext.get().partitionId(), 0
-    for docs in (batch[rows] for batch in batches for rows in stretches(flat_bytes(batch["text"])[1], _ENCODED_BYTES)):
+    for docs in text_blocks(batches, _ENCODED_BYTES):
         ids, offsets = encoder.encode(docs["text"])
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         for rows in stretches(offsets, _CHUNK_IDS):
@@ -143,6 +145,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], definition: Broadcast[str], end_i
             contents = docs["doc_id"][rows].to_pylist(), np.diff(bounds), index.astype("<u4").tobytes(), blocks.tobytes()
             yield pa.record_batch([[value] for value in (part, written, bounds[-1] - bounds[0], *contents)], _CHUNKS)
             written += bounds[-1] - bounds[0]
+        return_memory()
 
 
 def _documents(batches: Iterator[pa.RecordBatch], start: int, stop: int) -> Iterator[pa.RecordBatch]:
