@@ -17,15 +17,21 @@ from pyspark.sql import functions as F
 from tokenizers import decoders
 
 from twinsift.llm.arrays import binary_array, flat_bytes, offsets_of, pack_arrays, unpack_arrays
-from twinsift.llm.corpus import columns_except, whole_text
+from twinsift.llm.corpus import columns_except, use_small_batches, whole_text
 from twinsift.llm.distinct_keys import Block, Items, join_distinct_keys, shard_count, shards_of
 from twinsift.llm.vocabulary import encode_words, load_tokenizer, share_tokenizer
+from twinsift.plans.lineage import spool
 from twinsift.sources.literal import literal_rows
 from twinsift.sources.schemas import STRING, schema_of
 
 # A word with the white space before it, or the white space that ends a text.
-_SPACED_WORD = r"(?U)\s*+\S++|\s++"
+_SPACED_WORD = r"(?U)\s*\S+|\s+"
+# These bound the work of one step and never change a result.
+BLOCK_WORDS = 4_500_000
 _SHARD_BYTES = 16 << 20
+_WORDS_PER_BATCH = 250_000
+# A row costs far more than a lookup does, so each row of the decoding join has several ids.
+_IDS_PER_ROW = 8
 # The pieces of a vocabulary are broadcast, so a larger one is refused.
 _MAX_VOCABULARY_BYTES = 256 << 20
 _ENCODED = pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int32())})
@@ -45,7 +51,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).sortWithinPartitions("doc_id", "text")
     return join_distinct_keys(
         texts.select("doc_id", F.regexp_extract_all("text", F.lit(_SPACED_WORD), 0).alias("words")),
-        partial(_distinct_words, shards=shard_count(docs, _SHARD_BYTES)),
+        partial(_blocks, shards=shard_count(docs, _SHARD_BYTES)),
         partial(_encode_shard, definition=definition, id_type=id_type),
         partial(_ids_by_position, id_type=id_type),
         _ENCODED,
@@ -58,14 +64,19 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     Each id is joined to its piece. Special tokens are spelled out; null and unknown ids are skipped; a null list
     gives the empty text; bytes that are not UTF-8 become U+FFFD. Other columns stay, except one named ``text``.
     """
+    use_small_batches(encoded.sparkSession)
     carried = F.struct(F.lit(True), *columns_except(encoded, "ids", "text")).alias("row")
-    tokens = encoded.select(carried, "ids").select("row", F.posexplode_outer("ids").alias("position", "id"))
-    # The join streams past the broadcast pieces, so a document's tokens stay together and in order, with no shuffle.
-    joined = tokens.join(F.broadcast(piece_table(encoded.sparkSession, tokenizer_path)), "id", "left")
-    pieces = joined.select(
-        F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row"),
-        F.coalesce("piece", F.lit(b"")).alias("piece"),
+    starts = F.sequence(F.lit(0), F.greatest(F.size("ids") - 1, F.lit(0)), F.lit(_IDS_PER_ROW))
+    slots = range(_IDS_PER_ROW)
+    tokens = encoded.select(carried, "ids").select("*", F.explode_outer(starts).alias("start")).select(
+        F.when(F.col("start") == 0, F.col("row")).alias("row"),
+        *(F.get("ids", F.col("start") + slot).alias(f"id_{slot}") for slot in slots),
     )
+    # Rows stream past the broadcast pieces, so a document's tokens stay together and in order, with no shuffle.
+    vocabulary = F.broadcast(spool(piece_table(encoded.sparkSession, tokenizer_path)))
+    for slot in slots:
+        tokens = tokens.join(vocabulary.toDF(f"id_{slot}", f"piece_{slot}"), f"id_{slot}", "left")
+    pieces = tokens.select("row", F.concat(*(F.coalesce(f"piece_{slot}", F.lit(b"")) for slot in slots)).alias("piece"))
     return pieces.mapInArrow(_joined_pieces, schema_of(encoded.drop("ids", "text").schema, text=STRING))
 
 
@@ -86,16 +97,28 @@ def piece_table(spark: SparkSession, tokenizer_path: str) -> DataFrame:
     return literal_rows(spark, pieces, "id int, piece binary")
 
 
-def _distinct_words(batch: pa.RecordBatch, shards: int) -> Iterator[Block]:
-    occurrences = batch["words"].flatten().cast(pa.binary()).dictionary_encode()
+def _blocks(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[Block]:
+    """The larger a block, the fewer of its words are distinct, so several batches make one."""
+    held = []
+    for batch in batches:
+        words = batch["words"].flatten().cast(pa.binary()).dictionary_encode()
+        held.append((pa.array(batch["doc_id"].to_pylist(), pa.int64()), batch["words"].value_lengths(), words))
+        if sum(len(ids) + len(words) for ids, _, words in held) >= BLOCK_WORDS:
+            yield _block(*map(pa.chunked_array, zip(*held, strict=True)), shards)
+            held = []
+    if held:
+        yield _block(*map(pa.chunked_array, zip(*held, strict=True)), shards)
+
+
+def _block(ids: pa.ChunkedArray, counts: pa.ChunkedArray, occurrences: pa.ChunkedArray, shards: int) -> Block:
+    occurrences = occurrences.unify_dictionaries().combine_chunks()
     words = occurrences.dictionary
     homes = shards_of(np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_pylist()), np.uint64, len(words)), shards)
     order = pc.sort_indices(pa.table({"home": homes, "word": words}), [("home", "ascending"), ("word", "ascending")])
-    ids, counts = batch["doc_id"], batch["words"].value_lengths()
     columns = ids.fill_null(0), ids.is_null(), counts, occurrences.indices, order.cast(pa.int32())
     layout = pack_arrays(*(column.to_numpy(zero_copy_only=False) for column in columns))
     data, offsets = flat_bytes(words.take(order))
-    yield Block(layout, Items(np.diff(offsets), data, offsets), homes[order])
+    return Block(layout, Items(np.diff(offsets), data, offsets), homes[order])
 
 
 def _encode_shard(lengths: np.ndarray, data: np.ndarray, definition: Broadcast[str], id_type: type) -> Items:
@@ -107,10 +130,15 @@ def _encode_shard(lengths: np.ndarray, data: np.ndarray, definition: Broadcast[s
 
 def _ids_by_position(layout: bytes, lengths: np.ndarray, data: np.ndarray, id_type: type) -> pa.Table:
     doc_ids, lacks_id, counts, words, order = unpack_arrays(layout)
-    ids, offsets = flat_bytes(binary_array(data, offsets_of(lengths)).take(np.argsort(order)).take(words))
-    bounds = offsets[offsets_of(counts)] // np.dtype(id_type).itemsize
-    lists = pa.ListArray.from_arrays(bounds, ids.view(id_type).astype(np.int32))
-    return pa.table([pa.array(doc_ids, mask=lacks_id), lists], schema=_ENCODED)
+    table, starts = binary_array(data, offsets_of(lengths)).take(np.argsort(order)), offsets_of(counts)
+
+    def encoded(rows: slice) -> pa.RecordBatch:
+        ids, offsets = flat_bytes(table.take(words[starts[rows.start] : starts[rows.stop]]))
+        bounds = offsets[offsets_of(counts[rows])] // np.dtype(id_type).itemsize
+        lists = pa.ListArray.from_arrays(bounds, ids.view(id_type).astype(np.int32))
+        return pa.record_batch([pa.array(doc_ids[rows], mask=lacks_id[rows]), lists], _ENCODED)
+
+    return pa.Table.from_batches(map(encoded, stretches(starts, _WORDS_PER_BATCH)), _ENCODED)
 
 
 def _joined_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

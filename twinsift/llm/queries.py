@@ -70,7 +70,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), tokenizer).withColumns(
         {
             "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
+            "ids_sha256": F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256),
         }
     )
     return bpe.decode(encoded, tokenizer).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
