@@ -10,6 +10,7 @@ from twinsift.operators import exact, fuzzy
 from twinsift.operators.clusters import chain_depths
 from twinsift.operators.linkage import best_matches
 from twinsift.operators.repeats import repeats_around
+from twinsift.operators.variants import holders
 from twinsift.sources.literal import literal_rows
 
 ROWS = 60_000
@@ -67,3 +68,14 @@ def test_a_flood_of_one_form_at_one_instant(ids):
     forms = ids.selectExpr("id AS registration_id", "'42' AS passport_number", *ONE_NAME, "0L AS micros")
     flags = repeats_around(forms, forms)
     assert sorted(tuples(flags)) == [(id_, "42", id_ - 1, id_) for id_ in range(1, ROWS)]
+
+
+def test_an_id_with_many_names_and_many_passports_is_spread_over_all_tasks(spark):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plain.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    passengers = plain.range(1_500).selectExpr("1L AS id", "string(id) AS firstname")
+    documents = plain.range(1_500).selectExpr("1L AS passenger_id", "string(id) AS doc_number")
+    held = holders(passengers, documents, ["firstname"]).selectExpr("spark_partition_id() AS task")
+    per_task = [count for _, count in held.groupBy("task").count().collect()]
+    assert sum(per_task) == 1_500**2 and max(per_task) < 0.4 * sum(per_task)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from twinsift.functions.fields import NAME_FIELDS, NAME_ORDER, is_usable_passport, known, present
 from twinsift.functions.measures import rows_of
 from twinsift.operators.variants import holders, usable_passports
+from twinsift.plans.blocks import product_join
 from twinsift.plans.edit_join import near_join
 from twinsift.plans.lineage import materialize
 from twinsift.plans.skew import common_members, skew_join, union_all
@@ -27,7 +28,7 @@ def passport_hits(registrations: DataFrame, passport_holders: DataFrame) -> Data
     usable = registrations.where(is_usable_passport() & present(NAME_FIELDS)).select("registration_id", *spelling)
     wanted = materialize(usable.select(spelling).distinct())
     hits = _near_holders(wanted, _in_blocks_of(wanted, passport_holders, ["doc_number"]), ["doc_number"])
-    return skew_join(usable, hits, spelling).selectExpr(
+    return product_join(usable, hits, spelling).selectExpr(
         "registration_id", "id AS passenger_id", "doc_number AS passport_number", "total_distance"
     )
 
@@ -79,7 +80,7 @@ def _near_holders(wanted: DataFrame, held: DataFrame, block: list[str]) -> DataF
     """
     spelling = [*block, *NAME_FIELDS]
     pairs = near_join(wanted, materialize(held.select(spelling).distinct()), block, NAME_ORDER)
-    hits = skew_join(held, pairs.withColumnsRenamed({f"{field}_2": field for field in NAME_FIELDS}), spelling)
+    hits = product_join(held, pairs.withColumnsRenamed({f"{field}_2": field for field in NAME_FIELDS}), spelling)
     wanted_row = (F.col(column if column in block else f"{column}_1").alias(column) for column in wanted.columns)
     holder = held.drop(*spelling).columns
     return hits.groupBy(*wanted_row, *holder).agg(F.min("total_distance").alias("total_distance"))

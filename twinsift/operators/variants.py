@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.fields import NAME_FIELDS, PASSPORT, is_real_number, is_usable_passport, present
+from twinsift.plans.blocks import product_join
 from twinsift.plans.skew import skew_join
 
 
@@ -48,7 +49,8 @@ def holders(
     people = people.groupBy("id", *fields).count().toDF("id", *fields, "_records")
     papers = documents.where(present(documents.columns))
     papers = papers.groupBy("passenger_id", *document).count().toDF("id", *document, "_papers")
-    return skew_join(people, papers, ["id"]).selectExpr("id", *fields, *document, "_records * _papers AS matches_count")
+    held = product_join(people, papers, ["id"], counted=passengers)
+    return held.selectExpr("id", *fields, *document, "_records * _papers AS matches_count")
 
 
 def narrowed(held: DataFrame, fields: Sequence[str]) -> DataFrame:

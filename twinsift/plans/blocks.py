@@ -1,4 +1,4 @@
-"""Telling blocks that are cheap to compare directly from blocks that need an index."""
+"""Telling blocks that are cheap to join directly from blocks that need an index or tiles."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.plans.lineage import spool
-from twinsift.plans.skew import hash_of, skew_join
+from twinsift.plans.skew import hash_of, skew_join, spread
 
 # Up to this many crowded blocks are named in a filter, by 8-byte hash. More are joined as a table.
 MAX_LISTED_BLOCKS = 2_000
+# Rows on each side of one tile of a many-to-many key.
+TILE_SIDE = 100
 
 
 class CrowdedBlocks:
@@ -19,18 +21,18 @@ class CrowdedBlocks:
 
     Blocks are counted by a hash of their columns, which keeps the shuffle narrow. A collision can
     only make a block count as crowded, and both ways of comparing find the same pairs. The same pass
-    finds, within the crowded blocks, the ``peak`` of the SQL expression ``measure`` and the number
-    of ``rows``.
+    finds the number of ``rows`` in crowded blocks, and the ``peak``: the most rows in one of them
+    for which the SQL condition ``counting`` holds.
     """
 
-    def __init__(self, left: DataFrame, right: DataFrame, block: Sequence[str], size: int, measure: str = "0"):
+    def __init__(self, left: DataFrame, right: DataFrame, block: Sequence[str], size: int, counting: str = "false"):
         self._hash = hash_of(block)
-        columns = [f"{self._hash} AS _block", f"{measure} AS measure"]
+        columns = [f"{self._hash} AS _block", f"{counting} AS counts"]
         rows, work = left.selectExpr(*columns, "true AS is_left"), "power(count(*), 2)"
         if right is not left:
             rows = rows.union(right.selectExpr(*columns, "false"))
             work = "double(count_if(is_left)) * count_if(NOT is_left)"
-        figures = map(F.expr, [f"{work} AS work", "max(measure) AS peak", "count(*) AS rows"])
+        figures = map(F.expr, [f"{work} AS work", "count_if(counts) AS peak", "count(*) AS rows"])
         crowded = rows.groupBy("_block").agg(*figures).where(f"work > {size * size}")
 
         listed = crowded.orderBy(F.desc("peak")).take(MAX_LISTED_BLOCKS + 1)
@@ -55,3 +57,36 @@ class CrowdedBlocks:
         if self._table is None:
             return rows.where(f"{self._hash} {test} ({self._listed})")
         return skew_join(rows.selectExpr("*", f"{self._hash} AS _block"), self._table, ["_block"], join).drop("_block")
+
+
+def in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Copy rows into tiles, sized by the counts of their key, so that two rows of one key share exactly one ``_tile``."""
+
+    def strips(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.ceil(F.count("*") / TILE_SIDE).alias(name))
+
+    grid = spool(strips(left, "_across").join(strips(right, "_down"), list(keys)))
+
+    def placed(rows: DataFrame, own: str, other: str, tile: str) -> DataFrame:
+        strip = f"pmod({hash_of(rows.columns)}, {own}) AS _own", f"explode(sequence(0, {other} - 1)) AS _other"
+        return skew_join(rows, grid, keys).selectExpr("*", *strip).selectExpr(*rows.columns, f"{tile} AS _tile")
+
+    across, down = "_own * _down + _other", "_other * _down + _own"
+    return placed(left, "_across", "_down", across), placed(right, "_down", "_across", down)
+
+
+def product_join(left: DataFrame, right: DataFrame, keys: Sequence[str], counted: DataFrame | None = None) -> DataFrame:
+    """An inner join that stays parallel when a key has many rows on both sides.
+
+    Adaptive execution sees the bytes that go into a join, not the rows that come out. So keys with many
+    rows on the left are cut into tiles. They are found in ``counted``, if that is cheaper to read than
+    ``left`` and has at least as many rows of each key.
+    """
+    counted = left if counted is None else counted
+    crowded = CrowdedBlocks(counted, counted, keys, TILE_SIDE)
+    joined = skew_join(crowded.outside(left), crowded.outside(right), keys)
+    if not crowded:
+        return joined
+    tile = [*keys, "_tile"]
+    first, second = (spread(rows, *tile) for rows in in_tiles(crowded.inside(left), crowded.inside(right), keys))
+    return joined.unionByName(first.join(second.hint("merge"), tile).drop("_tile"))
