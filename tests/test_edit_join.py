@@ -114,3 +114,44 @@ def test_signatures_break_a_huge_block_into_small_groups(spark):
     values = spark.range(20_000).select(F.concat(F.lit("Неизвестно "), F.col("id").cast("string")).alias("text"))
     (largest,) = signatures.deletions(values, "text", 1).groupBy("_signature").count().agg(F.max("count")).first()
     assert largest < 50
+
+
+@pytest.mark.parametrize("one_table", [True, False])
+def test_long_texts_with_common_beginnings_endings_and_middles(spark, one_table):
+    draw, frames = random.Random(8), ("Пассажир не указан № {}", "{} фамилия не указана", "{0} имя не указано {0}")
+    numbers = ("".join(draw.choices("01", k=draw.randint(4, 7))) for _ in range(150))
+    rows = sorted({(mistype(draw, draw.choice(frames).format(it), draw.random() < 0.15),) for it in numbers})
+    left, right = (rows, rows) if one_table else (rows[::2], rows[::3])
+    tables = [literal_rows(spark, side, "text string") for side in (left, right)]
+    found = near_pairs(tables[0], [], ["text"], 3) if one_table else near_join(*tables, [], ["text"], 3)
+    expected = [(a, b) for (a,), (b,) in product(left, right) if (a < b or not one_table) and close(a, b, 3)]
+    assert sorted(tuples(found.select("text_1", "text_2"))) == expected
+
+
+@pytest.fixture
+def meetings(monkeypatch):
+    """For each join at the usual block sizes: the rows that go into it, and the candidates that meet in it."""
+    figures, meet = [], edit_join._EditJoin._meet
+
+    def counted(join, signed, *arguments, **options):
+        left, right = (rows.groupBy("_signature", *join.block).count() for rows in signed)
+        both = left.join(right.withColumnRenamed("count", "theirs"), ["_signature", *join.block], "full").fillna(0)
+        figures.append(both.selectExpr("nvl(sum(count + theirs), 0)", "nvl(sum(count * theirs), 0)").first())
+        return meet(join, signed, *arguments, **options)
+
+    monkeypatch.undo()
+    monkeypatch.setattr(edit_join._EditJoin, "_meet", counted)
+    return figures
+
+
+def test_pasted_placeholders_do_not_all_meet(spark, meetings):
+    numbers = spark.range(4_000).selectExpr("left(md5(string(id DIV 2)), 12 - int(id % 2)) AS number")
+    pairs = near_pairs(numbers.selectExpr("'Пассажир не указан № ' || number AS text"), [], ["text"], 3)
+    assert pairs.where("text_distance = 1").count() == 2_000
+    assert sum(candidates for _, candidates in meetings) < 500 * 4_000
+
+
+def test_fields_with_many_close_values_do_not_multiply(spark, meetings):
+    fields = (f"'{stem}' || lpad(pmod(xxhash64(id, '{stem}'), 1000), 3, '0') AS {stem}" for stem in "xyz")
+    near_pairs(spark.range(20_000).selectExpr(*fields).distinct(), [], "xyz")
+    assert sum(rows for rows, _ in meetings) < 50 * 20_000

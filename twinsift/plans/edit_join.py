@@ -6,7 +6,7 @@ Two rows pair up if they are equal in the ``block`` columns and each of ``fields
 * a small block is compared directly, which costs each row a bounded number of comparisons;
 * a crowded block is indexed by signatures, which scatter it over the cluster and bring only close
   rows together. A placeholder passport with a third of all rows is such a block. The first field
-  is indexed if it tells the rows apart well enough, and otherwise all fields are.
+  is indexed if it tells the rows apart well enough; otherwise the fields are joined one at a time.
 
 Both ways are exact and nothing is capped. Inputs are read several times, so callers pass
 materialized rows or cheap projections of them. Rows must be distinct in the block and the fields,
@@ -17,14 +17,15 @@ with no null there. Results hold the block columns, every other column as ``_1``
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.plans import signatures
-from twinsift.plans.blocks import CrowdedBlocks
+from twinsift.plans.affixes import common_affixes, with_affixes
+from twinsift.plans.blocks import CrowdedBlocks, in_tiles
 from twinsift.plans.lineage import materialize, spool
 from twinsift.plans.skew import hash_of, skew_join, spread, suffixed, union_all
 
@@ -137,17 +138,8 @@ class _EditJoin:
     one_table: bool
 
     def pairs(self, sides: _Sides) -> DataFrame:
-        """All close pairs with their distances, each block by the way that suits it."""
-        size = DIRECT_BLOCK_SIZES[min(max(self.limit, 1), len(DIRECT_BLOCK_SIZES)) - 1]
-        crowded = CrowdedBlocks(*sides, self.block, size, measure=f"length({self.fields[0]})")
-        parts = [self.direct(sides.map(crowded.outside))] if self.block or not crowded else []
-        if crowded:
-            inside = sides.map(crowded.inside)
-            if len(self.fields) == 1 or self._first_field_is_selective(inside):
-                parts += self._by_deletions(inside, crowded)
-            else:
-                parts.append(self._by_anchors(inside))
-        return self.measured(union_all(parts))
+        """All close pairs with their distances."""
+        return self.measured(self._close_pairs(sides))
 
     def measured(self, pairs: DataFrame) -> DataFrame:
         """Add the distance of each field and their sum."""
@@ -162,6 +154,23 @@ class _EditJoin:
         """The close pairs of blocks that are known to be small."""
         return self._meet(sides.map(lambda rows: rows.selectExpr("*", "0 AS _signature")), in_order=self.one_table)
 
+    def _close_pairs(self, sides: _Sides) -> DataFrame:
+        """All close pairs, each block by the way that suits it."""
+        size = DIRECT_BLOCK_SIZES[min(max(self.limit, 1), len(DIRECT_BLOCK_SIZES)) - 1]
+        crowded = CrowdedBlocks(*sides, self.block, size, counting=self._is_long())
+        parts = [self.direct(sides.map(crowded.outside))] if self.block or not crowded else []
+        if crowded:
+            inside = sides.map(crowded.inside)
+            if len(self.fields) == 1 or self._first_field_is_selective(inside):
+                parts += self._by_signatures(inside, crowded)
+            else:
+                parts.append(self._field_by_field(inside))
+        return union_all(parts)
+
+    def _is_long(self) -> str:
+        """Whether the first field, or a text close to it, would have too many deletions."""
+        return f"length({self.fields[0]}) > {signatures.longest_for_deletions(self.limit) - self.limit}"
+
     def _first_field_is_selective(self, sides: _Sides) -> bool:
         """Whether so few rows of a block share a value of the first field that an index on it alone will do."""
         if not self.one_table:
@@ -170,7 +179,7 @@ class _EditJoin:
         typical, largest = sizes.selectExpr("sum(power(count, 2)) / sum(count)", "max(count)").first()
         return typical <= SELECTIVE_VALUE_ROWS and largest <= max(DIRECT_BLOCK_SIZES)
 
-    def _by_deletions(self, sides: _Sides, crowded: CrowdedBlocks) -> Iterator[DataFrame]:
+    def _by_signatures(self, sides: _Sides, crowded: CrowdedBlocks) -> Iterator[DataFrame]:
         """Index the first field by deletions, and by segments the texts that would have too many of those."""
         field, longest = self.fields[0], signatures.longest_for_deletions(self.limit)
         short = sides.map(lambda rows: rows.where(f"length({field}) <= {longest}"))
@@ -180,32 +189,70 @@ class _EditJoin:
         pairs = self._meet(signed, self.one_table, also=f"(_is_whole_1 OR {field}_1 <> {field}_2)")
         yield pairs if self.limit <= 1 else pairs.distinct()
 
-        if crowded.peak > longest:
-            left, right = sides.map(lambda rows: rows.where(f"length({field}) > {longest - self.limit}"))
-            probes = signatures.segment_probes(left, field, self.limit)
-            pairs = self._meet(_Sides(probes, signatures.segments(right, field, self.limit)), self.one_table)
+        if crowded.peak:
+            long = sides.map(lambda rows: rows.where(self._is_long()))
+            are_few = crowded.peak <= max(DIRECT_BLOCK_SIZES)
+            pairs = self._meet(self._segments(long), self.one_table) if are_few else self._among_many_long_texts(long)
             yield pairs.where(f"greatest(length({field}_1), length({field}_2)) > {longest}").distinct()
 
-    def _by_anchors(self, sides: _Sides) -> DataFrame:
-        """Index several fields. Between two tables, a row goes at once if one of its values has no partner."""
-        anchors = spool(signatures.anchor_table(self._close_values(sides)))
-        how = "left" if self.one_table else "inner"
-        left, right = sides.map(lambda rows: signatures.with_anchors(rows, self.fields, anchors, how))
-        guests = signatures.anchor_guests(left, self.fields, one_way=self.one_table)
-        hosts = signatures.anchor_hosts(right, self.fields, one_way=self.one_table)
-        pairs = self._meet(_Sides(guests, hosts), in_order=False)
-        return smaller_first(pairs, self.fields) if self.one_table else pairs
-
-    def _close_values(self, sides: _Sides) -> DataFrame:
-        """The close pairs among the distinct values of each field, which are far fewer than the rows."""
-        left, right = sides.map(lambda rows: rows.unpivot([], list(self.fields), "field", "value"))
+    def _segments(self, sides: _Sides) -> _Sides:
+        field, limit = self.fields[0], self.limit
+        return _Sides(signatures.segment_probes(sides.left, field, limit), signatures.segments(sides.right, field, limit))
+
+    def _among_many_long_texts(self, sides: _Sides) -> DataFrame:
+        """Texts with a common affix would all share its segments. They are compared without it, and only so."""
+        field = self.fields[0]
+        texts = sides.left if sides.left is sides.right else union_all(rows.select(*self.block, field) for rows in sides)
+        affixes = spool(common_affixes(texts, self.block, field, max(DIRECT_BLOCK_SIZES)))
+        sides = sides.map(lambda rows: materialize(with_affixes(rows, self.block, field, affixes)))
+
+        keys = {
+            "_signature": F.expr(hash_of(["_signature", *self.block])),
+            "_kind": F.expr("if(_head = '' AND _tail = '', 0, xxhash64(_head, _tail))"),
+        }
+        probes, indexed = self._segments(sides).map(lambda rows: rows.withColumns(keys).drop("_head", "_tail"))
+        kinds = indexed.select(*keys).distinct()
+        probes = skew_join(probes.withColumnRenamed("_kind", "_own_kind"), kinds, ["_signature"])
+        tiles = in_tiles(probes.where("_kind = 0 OR _kind <> _own_kind").drop("_own_kind"), indexed, list(keys))
+        signed = (rows.withColumn("_signature", F.xxhash64(*keys, "_tile")).drop("_kind", "_tile") for rows in tiles)
+        pairs = self._meet(_Sides(*signed), self.one_table, is_dense=True)
+        return pairs if affixes.isEmpty() else pairs.unionByName(self._without_affixes(sides))
+
+    def _without_affixes(self, sides: _Sides) -> DataFrame:
+        field, head, tail = self.fields[0], f"_head{len(self.block)}", f"_tail{len(self.block)}"
+        rest = F.expr(f"substr({field}, length(_head) + 1, length({field}) - length(_head) - length(_tail))")
+        bare = sides.map(lambda rows: rows.where("_head <> '' OR _tail <> ''").withColumn(field, rest))
+        bare = bare.map(lambda rows: rows.withColumnsRenamed({"_head": head, "_tail": tail}))
+        pairs = replace(self, block=[*self.block, head, tail])._close_pairs(bare)
+        whole = pairs.withColumns({f"{field}_{side}": F.concat(head, f"{field}_{side}", tail) for side in (1, 2)})
+        return self._oriented(whole.drop(head, tail))
+
+    def _field_by_field(self, sides: _Sides) -> DataFrame:
+        """Pair the values that the first field has in each block, then join the rows of each pair on the other fields.
+
+        The rows of two close values meet at the ``place`` of the value that more rows have. So a common value's
+        rows stay where they are, and those of each of its many rare misspellings go to few places.
+        """
+        field, place = self.fields[0], f"_place{len(self.block)}"
+        key = [*self.block, field]
+        values = sides.map(lambda rows: materialize(rows.groupBy(key).count()))
+        close = replace(self, fields=[field])._close_pairs(values)
+        others = _EditJoin([*self.block, place], self.fields[1:], self.limit, one_table=False)
         if self.one_table:
-            return near_pairs(materialize(left.groupBy("field", "value").count()), ["field"], ["value"], self.limit)
-        both = left.selectExpr("*", "true AS is_left").union(right.selectExpr("*", "false"))
-        tallies = map(F.expr, ["count(*) AS count", "any(is_left) AS on_left", "any(NOT is_left) AS on_right"])
-        values = materialize(both.groupBy("field", "value").agg(*tallies))
-        left, right = (values.where(side).select("field", "value", "count") for side in ("on_left", "on_right"))
-        return near_join(left, right, ["field"], ["value"], self.limit)
+            rarer, commoner = (f"if(count_1 <= count_2, {field}_{side}, {field}_{3 - side})" for side in (1, 2))
+            visits = close.selectExpr(*self.block, f"{rarer} AS {field}", f"{commoner} AS {place}")
+            hosts = sides.left.withColumn(place, F.col(field))
+            pairs = others._close_pairs(_Sides(hosts.unionByName(materialize(skew_join(sides.left, visits, key))), hosts))
+            return self._oriented(pairs.where(f"{field}_1 <> {field}_2 OR {_is_in_order(self.fields)}").drop(place))
+
+        meeting = F.expr(f"if(count_1 <= count_2, '2' || {field}_2, '1' || {field}_1)")
+        close = materialize(close.withColumn(place, meeting))
+        visits = (close.select(*self.block, F.col(f"{field}_{side}").alias(field), place).distinct() for side in (1, 2))
+        placed = (materialize(skew_join(rows, places, key)) for rows, places in zip(sides, visits, strict=True))
+        return others._close_pairs(_Sides(*placed)).drop(place)
+
+    def _oriented(self, pairs: DataFrame) -> DataFrame:
+        return smaller_first(pairs, self.fields) if self.one_table else pairs
 
     def _is_close(self, field: str) -> str:
         """Lengths bound the distance from below. Given a limit, levenshtein takes linear time and is -1 past it."""
@@ -213,10 +260,11 @@ class _EditJoin:
         lengths_fit = f"abs(length({first}) - length({second})) <= {self.limit}"
         return f"({first} = {second} OR ({lengths_fit} AND levenshtein({first}, {second}, {self.limit}) >= 0))"
 
-    def _meet(self, signed: _Sides, in_order: bool, also: str = "true") -> DataFrame:
+    def _meet(self, signed: _Sides, in_order: bool, also: str = "true", is_dense: bool = False) -> DataFrame:
         """The close rows of one block and signature. Size estimates miss the signatures, so never broadcast."""
         key = F.expr(hash_of(["_signature", *self.block]))
-        left, right = signed.map(lambda rows: rows.withColumn("_signature", key))
+        signed = signed.map(lambda rows: rows.withColumn("_signature", key))
+        left, right = signed.map(lambda rows: spread(rows, "_signature")) if is_dense else signed
         # One condition keeps its order, cheap tests first. Written as a range, the test of the block
         # stays out of the join keys, so that the rows are sorted by a single number.
         tests = [

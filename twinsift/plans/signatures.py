@@ -6,19 +6,13 @@ candidates; the caller measures their distance.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from itertools import count
 from math import comb
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from twinsift.plans.skew import hash_of, skew_join
 
 # Deletion signatures are used while those of one text hold no more code points than this in all.
 DELETION_BUDGET = 60_000
-# Long texts that share a segment are compared in this many tasks.
-SEGMENT_SALTS = 16
 
 
 def longest_for_deletions(max_distance: int) -> int:
@@ -58,7 +52,7 @@ def segments(rows: DataFrame, field: str, max_distance: int) -> DataFrame:
     """
     return (
         rows.selectExpr("*", f"length({field}) AS _length", f"explode(sequence(0, {max_distance})) AS _segment")
-        .selectExpr("*", "0 AS _shift", f"explode(sequence(0, {SEGMENT_SALTS - 1})) AS _salt")
+        .selectExpr("*", "0 AS _shift")
         .selectExpr(*rows.columns, _segment_signature(field, max_distance))
     )
 
@@ -70,7 +64,7 @@ def segment_probes(rows: DataFrame, field: str, max_distance: int) -> DataFrame:
     """
     lengths = f"sequence(greatest(length({field}) - {max_distance}, 0), length({field}) + {max_distance})"
     return (
-        rows.selectExpr("*", f"pmod(hash({field}), {SEGMENT_SALTS}) AS _salt", f"explode({lengths}) AS _length")
+        rows.selectExpr("*", f"explode({lengths}) AS _length")
         .selectExpr("*", f"explode(sequence(0, {max_distance})) AS _segment")
         .selectExpr("*", "explode(sequence(-_segment, _segment)) AS _shift")
         .where(f"abs(length({field}) - _length - _shift) <= {max_distance} - _segment")
@@ -78,70 +72,7 @@ def segment_probes(rows: DataFrame, field: str, max_distance: int) -> DataFrame:
     )
 
 
-def anchor_table(close_values: DataFrame) -> DataFrame:
-    """List each value's anchors: the close values that more rows have, or as many and that are greater.
-
-    Anchors index several fields at once. Two close values meet at the more frequent of them, so a
-    common value, which most rows have, needs hardly any signatures, and each of its many rare
-    misspellings needs few. Values are coded by a hash of the field's name and the text. No list can
-    be longer than the edits that a value allows.
-    """
-    both_ways = "stack(2, value_1, count_1, value_2, count_2, value_2, count_2, value_1, count_1)"
-    is_anchor = "other_count > count OR (other_count = count AND other > value)"
-    return (
-        close_values.selectExpr("field", f"{both_ways} AS (value, count, other, other_count)")
-        .groupBy(F.expr("xxhash64(field, value) AS code"))
-        .agg(F.expr(f"collect_set(xxhash64(field, other)) FILTER (WHERE {is_anchor}) AS anchors"))
-    )
-
-
-def with_anchors(rows: DataFrame, fields: Sequence[str], anchors: DataFrame, how: str) -> DataFrame:
-    """Look up each field in an :func:`anchor_table`, for :func:`anchor_hosts` and :func:`anchor_guests`."""
-    for field in fields:
-        coded = rows.selectExpr("*", f"xxhash64('{field}', {field}) AS _own_{field}")
-        rows = skew_join(coded, anchors.toDF(f"_own_{field}", f"_anchors_{field}"), [f"_own_{field}"], how)
-    return rows
-
-
-def anchor_hosts(rows: DataFrame, fields: Sequence[str], one_way: bool) -> DataFrame:
-    """Sign one side of a join with every way in which it can meet a row of :func:`anchor_guests`.
-
-    In each field a host stays at its own value or leaves for an anchor, which is marked by inverting
-    the anchor's code. So two misspellings that merely have an anchor in common do not meet.
-    """
-    places = [f"if(_way_{it} = 0, _own_{it}, ~_anchors_{it}[_way_{it} - 1])" for it in fields]
-    signed = _each_way(rows, fields, first_way=0)
-    return _signed_by(signed.where(f"_way_{fields[0]} = 0") if one_way else signed, fields, places)
-
-
-def anchor_guests(rows: DataFrame, fields: Sequence[str], one_way: bool) -> DataFrame:
-    """Sign the other side: in each field a guest stays, goes to an anchor, or awaits a host that has left.
-
-    Two close rows meet exactly once as host and guest. With ``one_way`` they do not meet again in
-    the opposite roles: the guest is the row that is rarer in the first field in which they differ.
-    """
-    places = [
-        f"CASE _way_{it} WHEN -1 THEN ~_own_{it} WHEN 0 THEN _own_{it} ELSE _anchors_{it}[_way_{it} - 1] END"
-        for it in fields
-    ]
-    signed = _each_way(rows, fields, first_way=-1)
-    moves_first = f"coalesce({', '.join(f'nullif(_way_{field}, 0)' for field in fields)}) > 0"
-    return _signed_by(signed.where(moves_first) if one_way else signed, fields, places)
-
-
-def _each_way(rows: DataFrame, fields: Sequence[str], first_way: int) -> DataFrame:
-    for field in fields:
-        ways = f"sequence({first_way}, coalesce(array_size(_anchors_{field}), 0))"
-        rows = rows.selectExpr("*", f"explode({ways}) AS _way_{field}")
-    return rows
-
-
-def _signed_by(rows: DataFrame, fields: Sequence[str], places: Sequence[str]) -> DataFrame:
-    helpers = (f"{prefix}_{field}" for prefix in ("_own", "_anchors", "_way") for field in fields)
-    return rows.selectExpr("*", f"{hash_of(places)} AS _signature").drop(*helpers)
-
-
 def _segment_signature(field: str, max_distance: int) -> str:
     start, end = (f"(bigint({cut}) * _length DIV {max_distance + 1})" for cut in ("_segment", "_segment + 1"))
     text = f"substr({field}, int({start} + _shift + 1), int({end} - {start}))"
-    return f"xxhash64(_length, _segment, _salt, {text}) AS _signature"
+    return f"xxhash64(_length, _segment, {text}) AS _signature"
