@@ -4,24 +4,30 @@ Two ids contradict each other if they have different real birth dates, or if a c
 them different people. An id whose own rows disagree on the birth date counts as having none.
 Separating all such ids by cutting the fewest links is the multicut problem, which is NP-hard. The
 parts found here are always connected and free of contradictions; the cut is small, not proven least.
+
+Every cluster is cut by the same multilevel method. Interchangeable ids are contracted into one node,
+and two nodes weigh on each other with the number of links between their ids. Nodes are merged along
+their heaviest links, by joins, until at most ``CORE_NODES`` are left. That core is cut in a task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import count
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.fields import known
-from twinsift.functions.measures import total
-from twinsift.operators.clusters import MatchGraph, clusters_of, with_lone_ids
+from twinsift.operators.clusters import MatchGraph
 from twinsift.operators.verdicts import PAIR, pairs_judged
 from twinsift.plans import kernels
-from twinsift.plans.lineage import materialize, spool
+from twinsift.plans.lineage import materialize, release, spool
 from twinsift.plans.skew import dealt_out, skew_join, suffixed, union_all
 
-# Clusters with up to this many memberships are cut link by link, in a task; larger ones by joins.
-MAX_TASK_CLUSTER = 500
-MEMBERSHIPS_PER_TASK = 20_000
+CORE_NODES = 500
+# This sizes tasks and never changes a result.
+NODES_PER_TASK = 5_000
 
 _NO_DAY = 2**31 - 1
 
@@ -35,18 +41,12 @@ def split_clusters(passengers: DataFrame, documents: DataFrame, reviews: DataFra
     day = F.unix_date(known("birth_date"))
     days = passengers.groupBy("id").agg(F.when(F.min(day) == F.max(day), F.min(day)).alias("day"))
     ids = materialize(graph.clusters().select("id", "cluster_id").join(days, "id"))
-    members = materialize(skew_join(graph.members.select("id", "group"), ids, ["id"]))
     denied = materialize(_agreeing(pairs_judged(reviews, same_person=False), ids, "cluster_id"))
+    is_torn = F.expr("min(day) < max(day) OR count(id_1) > 0 AS is_torn")
+    torn = union_all([ids, denied]).groupBy("cluster_id").agg(is_torn).where("is_torn")
+    members = skew_join(graph.members.select("id", "group"), skew_join(ids, torn, ["cluster_id"], "left_semi"), ["id"])
 
-    torn = spool(_torn_clusters(members, denied))
-    memberships, large_clusters = torn.agg(total("size"), F.count_if("is_large")).first()
-
-    def of_torn(condition: str) -> list[DataFrame]:
-        return [skew_join(rows, torn.where(condition), ["cluster_id"], "left_semi") for rows in (members, denied)]
-
-    parts = _cut_in_tasks(*of_torn("NOT is_large"), graph.adjacent, memberships)
-    if large_clusters:
-        parts = parts.unionByName(_cut_by_birth_date(*of_torn("is_large"), graph.adjacent))
+    parts = _parts(materialize(members.fillna({"day": _NO_DAY})), denied, graph.adjacent)
     placed = passengers.select("id").distinct().join(ids, "id", "left").join(parts, "id", "left")
     return placed.selectExpr(
         "id",
@@ -56,52 +56,121 @@ def split_clusters(passengers: DataFrame, documents: DataFrame, reviews: DataFra
     )
 
 
-def _agreeing(pairs: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    """The pairs whose two ids have the same value in ``column``, with that value."""
-    first, second = (ids.select("id", column).toDF(side, column) for side in PAIR)
-    return skew_join(skew_join(pairs.select(PAIR), first, ["id_1"]), second, ["id_2", column])
+def _parts(members: DataFrame, denied: DataFrame, adjacent: DataFrame) -> DataFrame:
+    """The ``part`` of each ``id`` in rows of ``id``, ``group``, ``day`` and ``cluster_id``."""
+    groups = members.select("group").distinct()
+    across = adjacent.selectExpr("stack(2, group_1, group_2, group_2, group_1) AS (group, other)")
+    steps = materialize(groups.selectExpr("group", "group AS other").unionByName(skew_join(across, groups, ["group"])))
+    nodes = spool(_interchangeable(members, denied, steps))
+    for number in count():
+        level = _Level.of(members, denied, nodes)
+        large = level.within(F.col("nodes") > CORE_NODES)
+        if large.members.isEmpty() or (moves := spool(large.moves(steps, number))).isEmpty():
+            break
+        earlier, nodes = nodes, spool(_moved(nodes, moves))
+        release(earlier, moves)
 
+    nodes = materialize(_moved(nodes, level.within(F.col("nodes") <= CORE_NODES).cut(steps)))
+    return skew_join(nodes, nodes.groupBy("node").agg(F.min("id").alias("part")), ["node"]).select("id", "part")
 
-def _torn_clusters(members: DataFrame, denied: DataFrame) -> DataFrame:
-    """The clusters that hold a contradiction, with their ``size`` in memberships."""
-    return (
-        union_all([members, denied])
-        .groupBy("cluster_id")
-        .agg(F.count("group").alias("size"), F.expr("min(day) < max(day) OR count(id_1) > 0 AS is_torn"))
-        .where("is_torn")
-        .selectExpr("cluster_id", "size", f"size > {MAX_TASK_CLUSTER} AS is_large")
-    )
 
+def _interchangeable(members: DataFrame, denied: DataFrame, steps: DataFrame) -> DataFrame:
+    """Give one ``node`` to ids without a denial that have the same birth date and the same groups.
 
-def _cut_in_tasks(members: DataFrame, denied: DataFrame, adjacent: DataFrame, memberships: int) -> DataFrame:
-    groups = members.select(F.col("group").alias("group_1"), "cluster_id").distinct()
-    by_fact = {
-        kernels.MEMBER_OF: members.select("cluster_id", "id", "group"),
-        kernels.ADJACENT_TO: skew_join(adjacent, groups, ["group_1"]).select("cluster_id", "group_1", "group_2"),
-        kernels.BORN_ON: members.where("day IS NOT NULL").select("cluster_id", "id", "day"),
-        kernels.APART_FROM: denied.select("cluster_id", *PAIR),
-    }
-    facts = union_all(
-        rows.toDF("cluster_id", "subject", "object").withColumn("fact", F.lit(fact)) for fact, rows in by_fact.items()
-    )
-    hands = dealt_out(facts, "cluster_id", memberships // MEMBERSHIPS_PER_TASK + 1)
-    return hands.applyInPandas(kernels.cut_clusters, "node bigint, leader bigint").toDF("id", "part")
+    Groups that link nobody do not count. A set of groups is known by a 128-bit fingerprint.
+    """
+    uses = union_all([members, steps.where("group <> other")]).groupBy("group").count()
+    linking = skew_join(members, uses.where("count > 1"), ["group"], "left_semi")
+    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "group")) for half in (0, 1))).alias("groups")
+    accused = denied.selectExpr("stack(2, id_1, id_2) AS id").distinct().withColumn("own", F.col("id"))
+    traits = linking.groupBy("id", "day").agg(fingerprint).join(accused, "id", "left")
+    kinds = traits.select("id", F.struct("day", "groups", "own").alias("kind"))
+    return skew_join(kinds, kinds.groupBy("kind").agg(F.min("id").alias("node")), ["kind"]).select("id", "node")
 
 
-def _cut_by_birth_date(members: DataFrame, denied: DataFrame, adjacent: DataFrame) -> DataFrame:
-    """Keep the links between ids of one birth date; an undated id takes the commonest date of its groups.
+class _Level(NamedTuple):
+    """Nodes as ``members`` of groups, with how many ``ids`` they have there, and the pairs of ``denied`` nodes.
 
-    Of two ids that a clerk told apart and that are still together, the later one is cut loose.
+    Rows of both have their ``cluster_id`` and its number of ``nodes``; members also have their node's ``day``
+    and its ``size`` in ids.
     """
-    dated = members.where("day IS NOT NULL").groupBy("group", "day").count()
-    leading = dated.groupBy("group").agg(F.max(F.struct("count", "day")).alias("leading"))
-    day = F.coalesce(F.max("day"), F.max("leading")["day"], F.lit(_NO_DAY))
-    ids = materialize(skew_join(members, leading, ["group"], "left").groupBy("id").agg(day.alias("day")))
-    loose = _agreeing(denied, ids, "day").selectExpr("id_2 AS id").distinct()
-    staying = materialize(skew_join(members.select("id", "group"), ids.join(loose, "id", "left_anti"), ["id"]))
-
-    firsts = materialize(staying.groupBy("group", "day").agg(F.min("id").alias("first")))
-    bridges = skew_join(adjacent, suffixed(firsts, 1, ["day"]), ["group_1"])
-    bridges = skew_join(bridges, suffixed(firsts, 2, ["day"]), ["group_2", "day"]).select("first_1", "first_2")
-    links = skew_join(staying, firsts, ["group", "day"]).select("id", "first").union(bridges)
-    return with_lone_ids(clusters_of(links), ids).selectExpr("id", "cluster_id AS part")
+
+    members: DataFrame
+    denied: DataFrame
+
+    @classmethod
+    def of(cls, members: DataFrame, denied: DataFrame, nodes: DataFrame) -> _Level:
+        placed = skew_join(members, nodes, ["id"])
+        traits = placed.groupBy("node", "cluster_id").agg(F.min("day").alias("day"), F.count_distinct("id").alias("size"))
+        sizes = traits.groupBy("cluster_id").agg(F.count("*").alias("nodes"))
+        traits = materialize(skew_join(traits, sizes, ["cluster_id"]))
+        for side in (1, 2):
+            denied = skew_join(denied, suffixed(nodes, side), [f"id_{side}"])
+        opposed = denied.selectExpr("stack(2, node_1, node_2, node_2, node_1) AS (node, target)").distinct()
+        counted = placed.groupBy("node", "group").agg(F.count("*").alias("ids"))
+        return cls(materialize(skew_join(counted, traits, ["node"])), skew_join(opposed, traits, ["node"]))
+
+    def within(self, clusters: Column) -> _Level:
+        return _Level(self.members.where(clusters), self.denied.where(clusters))
+
+    def moves(self, steps: DataFrame, number: int) -> DataFrame:
+        """One round of merges, as ``node`` and ``target``. No target moves, and no merge makes a contradiction.
+
+        Only the heavier wishes of a cluster are heard, so that thin places last until the end. A node stays
+        where it is if it is wished for more strongly than it wishes to move.
+        """
+        wishes = materialize(self._wishes(steps, number).withColumn("magnitude", F.floor(F.log2("strength.weight"))))
+        usual = wishes.groupBy("cluster_id").agg(F.floor(F.avg("magnitude")).alias("usual"))
+        heard = skew_join(wishes, usual, ["cluster_id"]).where("magnitude >= usual")
+        roles = heard.selectExpr("strength", "stack(2, node, false, target, true) AS (node, stays)")
+        staying = roles.groupBy("node").agg(F.max_by("stays", "strength").alias("stays")).where("stays").select("node")
+        free = skew_join(heard, staying, ["node"], "left_anti")
+        moves = materialize(skew_join(free, staying.toDF("target"), ["target"]).selectExpr("node AS id", "target"))
+        clashes = _agreeing(self.denied.selectExpr("node AS id_1", "target AS id_2").where("id_1 < id_2"), moves, "target")
+        return skew_join(moves, clashes.selectExpr("id_2 AS id"), ["id"], "left_anti").toDF("node", "target")
+
+    def cut(self, steps: DataFrame) -> DataFrame:
+        """Cut each cluster in a task: every ``node`` with the smallest node of its part as its ``target``."""
+        theirs = self.members.selectExpr("group AS other", "node AS target", "ids AS their_ids", "size AS their_size")
+        # Two ids that meet in several groups still have one link.
+        weight = F.expr("least(sum(ids * their_ids), max(size * their_size))")
+        reached = skew_join(skew_join(self.members, steps, ["group"]), theirs, ["other"])
+        by_fact = {
+            kernels.LINKED_TO: reached.groupBy("cluster_id", "node", "target").agg(weight),
+            kernels.BORN_ON: self.members.where(F.col("day") != _NO_DAY).select("cluster_id", "node", "day", F.lit(1)),
+            kernels.APART_FROM: self.denied.select("cluster_id", "node", "target", F.lit(1)),
+        }
+        facts = union_all(
+            rows.toDF("cluster_id", "subject", "object", "weight").withColumn("fact", F.lit(fact))
+            for fact, rows in by_fact.items()
+        )
+        hands = dealt_out(facts.distinct(), "cluster_id", self.members.count() // NODES_PER_TASK + 1)
+        return hands.applyInPandas(kernels.cut_clusters, "node bigint, leader bigint").toDF("node", "target")
+
+    def _wishes(self, steps: DataFrame, number: int) -> DataFrame:
+        """Each node's wish to join the group that it has most links to, among the ids that its birth date allows.
+
+        Pairs of nodes are never listed: a group offers two of its nodes as ``target``, others in every round.
+        """
+        lot = F.xxhash64("node", F.lit(number))
+        open_to = F.explode(F.array_distinct(F.array("day", F.lit(_NO_DAY))))
+        offers = self.members.withColumn("day", open_to).groupBy(F.col("group").alias("other"), "day").agg(
+            F.sum("ids").alias("their_ids"), F.array(F.max_by("node", lot), F.min_by("node", lot)).alias("targets")
+        )
+        offers = offers.withColumn("target", F.explode(F.array_distinct("targets")))
+        reached = skew_join(skew_join(self.members, steps, ["group"]), offers, ["other", "day"]).where("node <> target")
+        links = F.expr("sum(ids * (their_ids - if(group = other, ids, 0))) AS weight")
+        weights = reached.groupBy("cluster_id", "node", "target").agg(links)
+        allowed = skew_join(weights, self.denied, ["node", "target"], "left_anti")
+        best = F.max_by("target", F.struct("weight", F.xxhash64("target", F.lit(number)))).alias("target")
+        return allowed.groupBy("cluster_id", "node").agg(best, F.max(F.struct("weight", lot)).alias("strength"))
+
+
+def _moved(nodes: DataFrame, moves: DataFrame) -> DataFrame:
+    return skew_join(nodes, moves, ["node"], "left").selectExpr("id", "nvl(target, node) AS node")
+
+
+def _agreeing(pairs: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """The pairs whose two ids have the same value in ``column``, with that value."""
+    first, second = (ids.select("id", column).toDF(side, column) for side in PAIR)
+    return skew_join(skew_join(pairs.select(PAIR), first, ["id_1"]), second, ["id_2", column])

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark import cloudpickle
 
 # What a row given to cut_clusters can say about its subject and its object.
-MEMBER_OF, ADJACENT_TO, BORN_ON, APART_FROM = _FACTS = range(4)
+LINKED_TO, BORN_ON, APART_FROM = _FACTS = range(3)
 
 
 def label_components(edges: pd.DataFrame) -> pd.DataFrame:
@@ -57,18 +57,17 @@ def walk_groups(members: pd.DataFrame, adjacent: pd.DataFrame) -> pd.DataFrame:
 
 def cut_clusters(facts: pd.DataFrame) -> pd.DataFrame:
     """Label each node with the smallest node of its part; see :mod:`twinsift.operators.splitting`."""
-    table = facts.sort_values("cluster_id")[["cluster_id", "fact", "subject", "object"]].to_numpy()
+    table = facts.sort_values("cluster_id")[["cluster_id", "fact", "subject", "object", "weight"]].to_numpy()
     kept_links = []
     for cluster in np.split(table, np.flatnonzero(table[1:, 0] != table[:-1, 0]) + 1):
-        member, adjacent, born, denied = (cluster[cluster[:, 1] == fact, 2:] for fact in _FACTS)
-        nodes, groups = np.unique(member[:, 0]), np.unique(member[:, 1])
-        in_group, dated = _matrix(member, nodes, groups), _matrix(born, nodes, np.unique(born[:, 1]))
-        touching, opposed = _matrix(adjacent, groups, groups), _matrix(denied, nodes, nodes)
-        linked = in_group @ (touching + touching.T + np.eye(len(groups))) @ in_group.T > 0
+        between, born, denied = (cluster[cluster[:, 1] == fact, 2:] for fact in _FACTS)
+        nodes = np.unique(between[:, :2])
+        links, opposed = _matrix(between, nodes, nodes), _matrix(denied, nodes, nodes)
+        linked, dated = links > 0, _matrix(born, nodes, np.unique(born[:, 1]))
         same_date = dated @ dated.T > 0
         apart = (np.outer(dated.any(1), dated.any(1)) & ~same_date) | (opposed + opposed.T > 0)
         # Among cuts of as many links, the slight extra weight keeps equal birth dates together.
-        weights = linked * (1 + same_date / linked.size) * (1 - np.eye(len(nodes)))
+        weights = links * (1 + same_date / links.sum()) * (1 - np.eye(len(nodes)))
         part = cut_cluster(weights, apart)
         kept_links.append(nodes[np.argwhere(np.triu(linked & (part[:, None] == part)))])
     return label_components(pd.DataFrame(np.concatenate(kept_links), columns=["node_1", "node_2"]))
@@ -76,7 +75,7 @@ def cut_clusters(facts: pd.DataFrame) -> pd.DataFrame:
 
 def _matrix(pairs: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     matrix = np.zeros((len(rows), len(columns)))
-    matrix[np.searchsorted(rows, pairs[:, 0]), np.searchsorted(columns, pairs[:, 1])] = 1
+    matrix[np.searchsorted(rows, pairs[:, 0]), np.searchsorted(columns, pairs[:, 1])] = pairs[:, 2]
     return matrix
 
 
