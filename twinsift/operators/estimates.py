@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
@@ -31,13 +32,10 @@ FIRST_PROBES = 20_000
 MIN_PROBES_WITH_PARTNERS = 1_000
 MAX_RELATIVE_ERROR = 0.04
 
-# Which partners of a name count for each fuzzy check, by case number.
-_FUZZY_CASES = {
-    3: "firstname_only = 1",
-    4: "firstname_only BETWEEN 1 AND 2",
-    5: "firstname_only BETWEEN 1 AND 3",
-    6: "all_fields = 1",
-    7: "all_fields > 0",
+# The fuzzy checks by the join that finds their pairs: its block, fields and limit, and which pairs count per case.
+_FUZZY_JOINS = {
+    (FAMILY, ("firstname",), 3): {3: "total_distance = 1", 4: "total_distance IN (1, 2)", 5: "total_distance > 0"},
+    ((), NAME_ORDER, 1): {6: "total_distance = 1", 7: "total_distance > 0"},
 }
 
 
@@ -107,17 +105,17 @@ def fuzzy_pair_counts(passengers: DataFrame, seed: int = 0) -> DataFrame:
     """Estimate how many pairs each of the fuzzy name checks 3 to 7 would return.
 
     A random share of the names is matched against all names, and their numbers of partners are
-    scaled up. The share grows until each estimate's own standard error is small, up to an exact count.
+    scaled up. Names are added to the sample of a check until its own standard error is small, up to
+    an exact count. No name is matched twice.
     """
     names = materialize(name_counts(passengers).select(*NAME_FIELDS))
     names_count = names.count()
-    share = min(1.0, FIRST_PROBES / max(names_count, 1))
-    while True:
-        tallies = _partner_tallies(names.where(Draws(seed, NAME_FIELDS).chance("probe", share)), names)
-        if share == 1 or all(_is_precise(tally, share) for tally in tallies):
-            break
-        share = min(1.0, share * 8)
-    estimates = [(tally.case_no, names_count, round(tally.partners / share / 2)) for tally in tallies]
+    first_share = min(1.0, FIRST_PROBES / max(names_count, 1))
+    estimates = [
+        (case_no, names_count, pairs)
+        for join, cases in _FUZZY_JOINS.items()
+        for case_no, pairs in _sampled_pair_counts(names, join, cases, first_share, seed).items()
+    ]
     return literal_rows(passengers.sparkSession, estimates, "case_no bigint, names_count bigint, pairs_estimate bigint")
 
 
@@ -128,29 +126,36 @@ def similar_names(passengers: DataFrame, threshold: float = 0.8) -> DataFrame:
     return smaller_first(similar_sets(sets, threshold), NAME_ORDER).select(*variant_columns(), "similarity")
 
 
-def _partner_tallies(probes: DataFrame, names: DataFrame) -> list[Row]:
+def _sampled_pair_counts(names: DataFrame, join: tuple, cases: dict[int, str], share: float, seed: int) -> dict[int, int]:
+    draws, taken = Draws(seed, NAME_FIELDS), 0.0
+    tallies = {case_no: Counter() for case_no in cases}
+    while taken < 1 and not all(_is_precise(tally, taken) for tally in tallies.values()):
+        added = names.where(draws.chance("probe", share) & ~draws.chance("probe", taken))
+        for case_no, figures in _partner_tallies(near_join(added, names, *join), cases):
+            tallies[case_no].update(figures.asDict())
+        taken, share = share, min(1.0, share * 8)
+    return {case_no: round(tally["partners"] / taken / 2) for case_no, tally in tallies.items()}
+
+
+def _partner_tallies(pairs: DataFrame, cases: dict[int, str]) -> list[Row]:
     """One row per check: the probes' partners, the sum of squares of their numbers, and probes with any."""
-    by_firstname = near_join(probes, names, FAMILY, ["firstname"], max_distance=3).selectExpr(
-        "firstname_1 AS firstname", *FAMILY, "total_distance AS firstname_only"
-    )
-    by_all_fields = near_join(probes, names, (), NAME_ORDER).selectExpr(
-        *(f"{field}_1 AS {field}" for field in NAME_FIELDS), "total_distance AS all_fields"
-    )
-    partners = (F.expr(f"count_if({counts}) AS case_{case}") for case, counts in _FUZZY_CASES.items())
-    per_probe = union_all([by_firstname, by_all_fields]).groupBy(*NAME_FIELDS).agg(*partners)
+    probe = [field if field in pairs.columns else f"{field}_1" for field in NAME_FIELDS]
+    partners = (F.expr(f"count_if({counts}) AS case_{case}") for case, counts in cases.items())
     tallies = (
         {
             "case_no": case,
-            "partners": total(f"case_{case}"),
-            "squares": F.sum(F.pow(f"case_{case}", 2)),
-            "probes": F.count_if(F.col(f"case_{case}") > 0),
+            "figures": F.struct(
+                total(f"case_{case}").alias("partners"),
+                F.coalesce(F.sum(F.pow(f"case_{case}", 2)), F.lit(0.0)).alias("squares"),
+                F.count_if(F.col(f"case_{case}") > 0).alias("probes"),
+            ),
         }
-        for case in _FUZZY_CASES
+        for case in cases
     )
-    return per_probe.select(rows_of(tallies)).take(len(_FUZZY_CASES))
+    return pairs.groupBy(probe).agg(*partners).select(rows_of(tallies)).take(len(cases))
 
 
-def _is_precise(tally: Row, share: float) -> bool:
-    if tally.probes < MIN_PROBES_WITH_PARTNERS:
+def _is_precise(tally: Counter, share: float) -> bool:
+    if tally["probes"] < MIN_PROBES_WITH_PARTNERS:
         return False
-    return math.sqrt((1 - share) * tally.squares) <= MAX_RELATIVE_ERROR * tally.partners
+    return math.sqrt((1 - share) * tally["squares"]) <= MAX_RELATIVE_ERROR * tally["partners"]

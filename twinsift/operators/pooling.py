@@ -13,12 +13,12 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.fields import NAME_FIELDS, NAME_ORDER, is_known, present
-from twinsift.operators.clusters import MatchGraph, clusters_of
+from twinsift.functions.fields import NAME_FIELDS, is_known, present
+from twinsift.operators.clusters import clusters_of
+from twinsift.operators.pairs import each_field_pairs
 from twinsift.operators.variants import document_identifiers
-from twinsift.plans.blocks import CrowdedBlocks
-from twinsift.plans.edit_join import near_join
-from twinsift.plans.lineage import materialize, spool
+from twinsift.plans.blocks import CrowdedBlocks, product_join
+from twinsift.plans.lineage import materialize, release, spool
 from twinsift.plans.skew import common_members, skew_join, suffixed
 
 # Each clue of a person is tried with each of its names, unless it has more names than this.
@@ -45,37 +45,55 @@ def merge_until_stable(passengers: DataFrame, documents: DataFrame) -> DataFrame
 def _merges(passengers: DataFrame, documents: DataFrame) -> Iterator[DataFrame]:
     """For each pass that merges anyone: the persons (``id``) that it merges and what into (``cluster_id``).
 
-    A pass merges whole chains of matches. Later passes compare only what pooling has brought together.
+    A pass merges whole chains of matches. Names are compared once, before the first; the passes work
+    on their numbers, and only on the clues that pooling has brought to new names.
     """
     dates = passengers.where(is_known("birth_date")).selectExpr("id", "'born' AS kind", "string(birth_date) AS value")
     clues = materialize(document_identifiers(passengers, documents).unionByName(dates))
     clues = clues.withColumn("has_grown", F.lit(True))
-    names = passengers.where(present(NAME_FIELDS)).select("id", *NAME_FIELDS)
-    graph = None
+    names, near = _numbered_names(passengers)
+    spent = ()
     while True:
         clues = spool(_contested(clues))
-        open_clues = clues.where("is_open").drop("is_open")
         names = spool(skew_join(names, clues.select("id").distinct(), ["id"], "left_semi").distinct())
+        release(*spent)
+        spent, open_clues = (clues, names), clues.where("is_open").drop("is_open")
         many_named = CrowdedBlocks(names, names, ["id"], MAX_NAMES_PER_CLUE)
-        graph = MatchGraph.of(skew_join(open_clues, many_named.outside(names), ["id"]), _CLUE, earlier=graph)
-        links = graph.links()
+        links = _links_by_clue_first(many_named.outside(names), open_clues, near)
         if many_named:
-            links = links.union(_links_by_name_first(many_named.inside(names), names, open_clues))
+            links = links.union(_links_by_name_first(many_named.inside(names), names, open_clues, near))
         merged = spool(clusters_of(links).select("id", "cluster_id"))
         if merged.isEmpty():
+            release(*spent, merged)
             return
         yield merged
         clues = _renamed(clues.drop("is_open"), merged, "id")
         names = _renamed(names, merged, "id").drop("has_grown")
 
 
-def _links_by_name_first(chosen: DataFrame, names: DataFrame, clues: DataFrame) -> DataFrame:
+def _numbered_names(passengers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``name`` numbers of each ``id``, and the pairs of near names with the rarer one as ``name_1``."""
+    held = passengers.where(present(NAME_FIELDS)).select("id", *NAME_FIELDS)
+    spellings = materialize(held.groupBy(*NAME_FIELDS).count().withColumn("name", F.monotonically_increasing_id()))
+    ends = (f"if(count_1 <= count_2, name_{side}, name_{3 - side})" for side in (1, 2))
+    near = each_field_pairs(spellings).selectExpr(*ends).toDF("name_1", "name_2")
+    return skew_join(held, spellings, NAME_FIELDS).select("id", "name"), materialize(near)
+
+
+def _links_by_clue_first(names: DataFrame, clues: DataFrame, near: DataFrame) -> DataFrame:
+    """Link each person to the first one with the same clue and name, and those to each other where names are near."""
+    held = product_join(names, clues, ["id"])
+    firsts = held.groupBy(*_CLUE, "name").agg(F.min("id").alias("first"))
+    across = skew_join(suffixed(firsts, 1, _CLUE), near, ["name_1"])
+    across = skew_join(across, suffixed(firsts, 2, _CLUE), [*_CLUE, "name_2"]).select("first_1", "first_2")
+    return skew_join(held, firsts, [*_CLUE, "name"]).select("id", "first").union(across)
+
+
+def _links_by_name_first(chosen: DataFrame, names: DataFrame, clues: DataFrame, near: DataFrame) -> DataFrame:
     """The matches of the ``chosen`` persons: find who has a near name, then look for a clue in common."""
-    ours, theirs = (materialize(rows.select(*NAME_FIELDS).distinct()) for rows in (chosen, names))
-    pairs = near_join(ours, theirs, (), NAME_ORDER)
-    for side, owners in ((1, chosen), (2, names)):
-        name = [f"{field}_{side}" for field in NAME_FIELDS]
-        pairs = skew_join(pairs, suffixed(owners, side), name).drop(*name).distinct()
+    both_ways = near.selectExpr("stack(2, name_1, name_2, name_2, name_1) AS (name, other)")
+    reached = skew_join(chosen, both_ways, ["name"]).select("id", "other").union(chosen.select("id", "name"))
+    pairs = product_join(materialize(reached.distinct().toDF("id_1", "name")), suffixed(names, 2, ["name"]), ["name"])
     candidates = materialize(pairs.where("id_1 <> id_2").select("id_1", "id_2").distinct())
     return common_members(candidates, clues, "id").select("id_1", "id_2")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.measures import rows_of
 from twinsift.plans.kernels import label_components
-from twinsift.plans.lineage import materialize, spool
+from twinsift.plans.lineage import materialize, release, spool
 from twinsift.plans.skew import skew_join, suffixed
 
 # What is left of a graph is finished in one task once it is counted at no more edges than this (16 MB).
@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     for number in count():
         passes.append(materialize(_leaders(edges, number)))
-        edges = spool(_contracted(edges, passes[-1]))
+        earlier, edges = edges, spool(_contracted(edges, passes[-1]))
+        release(earlier)
         if (remaining := edges.count()) <= TASK_EDGES:
             break
     if remaining:
@@ -43,6 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         later = labels.select(F.col("node").alias("leader"), F.col("leader").alias("_final"))
         followed = skew_join(passes.pop(), later, ["leader"], "left")
         labels = materialize(followed.select("node", F.coalesce("_final", "leader").alias("leader")))
+    release(edges)
     summary = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     return skew_join(labels, summary, ["leader"]).select("node", "component", "component_size")
 

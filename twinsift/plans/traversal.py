@@ -25,41 +25,57 @@ def hops_from_roots(members: DataFrame, adjacent: DataFrame) -> DataFrame:
     groups. Those links are never listed, so a group of a million nodes costs a million rows.
 
     Small components, which may be long chains, are dealt out to tasks and walked there. A large one
-    is searched level by level with joins until what is left of it is small.
+    is searched level by level with joins, writing only each level, until what is left of it is small.
+    That is measured whenever the depth has doubled.
     """
-    found = [members.select("root").distinct().selectExpr("root AS node", "root", "0L AS hops")]
-    rest = _Unvisited.of(members, adjacent)
+    graph = _Graph.of(members, adjacent)
+    frontier = members.select("root").distinct().selectExpr("root AS node", "root", "0L AS hops")
+    levels, walked = [frontier], []
     for depth in count():
-        sizes = rest.members.select("root").union(rest.steps.select("root")).groupBy("root").count()
-        is_large = F.col("count") > TASK_ROWS
-        small_rows, large_count = sizes.agg(total(F.when(~is_large, F.col("count"))), F.count_if(is_large)).first()
-        if not large_count:
-            return union_all([*found, rest.walked_in_tasks(small_rows, depth)])
-
-        large = spool(sizes.where(is_large).select("root"))
-        if small_rows:
-            found.append(rest.with_roots(large, "left_anti").walked_in_tasks(small_rows, depth))
-        level, rest = rest.with_roots(large, "left_semi").one_level_on()
-        found.append(level.selectExpr("*", f"{depth + 1}L AS hops"))
-
-
-class _Unvisited(NamedTuple):
-    """The memberships of the frontier and of the nodes beyond it, and the ``steps`` from a group to an ``other``."""
+        if depth.bit_count() <= 1:
+            rest = graph.from_frontier_on(frontier, levels[:-1])
+            sizes = rest.members.select("root").union(rest.steps.select("root")).groupBy("root").count()
+            is_large = F.col("count") > TASK_ROWS
+            small_rows, large_count = sizes.agg(total(F.when(~is_large, F.col("count"))), F.count_if(is_large)).first()
+            if not large_count:
+                return union_all([*levels, *walked, rest.walked_in_tasks(small_rows, depth)])
+            large = spool(sizes.where(is_large).select("root"))
+            if small_rows:
+                walked.append(rest.with_roots(large, "left_anti").walked_in_tasks(small_rows, depth))
+            frontier = skew_join(frontier, large, ["root"], "left_semi")
+        # Links go both ways, so a neighbour of this level is new unless it is in this level or the one before.
+        level = skew_join(graph.neighbours(frontier), union_all(levels[-2:]), ["node"], "left_anti")
+        frontier = spool(level.selectExpr("node", "root", f"{depth + 1}L AS hops", "via"))
+        levels.append(frontier)
+
+
+class _Graph(NamedTuple):
+    """The memberships of nodes in groups, and the ``steps`` from a group to itself or an adjacent ``other``."""
 
     members: DataFrame
     steps: DataFrame
 
     @classmethod
-    def of(cls, members: DataFrame, adjacent: DataFrame) -> _Unvisited:
+    def of(cls, members: DataFrame, adjacent: DataFrame) -> _Graph:
         groups = members.selectExpr("group AS group_1", "root").distinct()
         within = groups.selectExpr("root", "group_1 AS group", "group_1 AS other")
         across = skew_join(adjacent, groups, ["group_1"]).selectExpr(
             "root", "stack(2, group_1, group_2, group_2, group_1) AS (group, other)"
         )
-        return cls(members.selectExpr("*", "node = root AS is_frontier"), materialize(within.unionByName(across)))
+        return cls(members, materialize(within.unionByName(across)))
 
-    def with_roots(self, roots: DataFrame, how: str) -> _Unvisited:
-        return _Unvisited(*(skew_join(rows, roots, ["root"], how) for rows in self))
+    def with_roots(self, roots: DataFrame, how: str) -> _Graph:
+        return _Graph(*(skew_join(rows, roots, ["root"], how) for rows in self))
+
+    def from_frontier_on(self, frontier: DataFrame, behind: list[DataFrame]) -> _Graph:
+        """What is left to search of the components that have a frontier, with ``is_frontier`` for each member."""
+        if not behind:
+            return _Graph(self.members.selectExpr("*", "node = root AS is_frontier"), self.steps)
+        members = skew_join(self.members, frontier.select("root").distinct(), ["root"], "left_semi")
+        members = skew_join(members, union_all(behind), ["node"], "left_anti")
+        marked = skew_join(members, frontier.select("node", "hops"), ["node"], "left")
+        steps = skew_join(self.steps, members.select("group").distinct(), ["group"], "left_semi")
+        return _Graph(marked.selectExpr("node", "group", "root", "hops IS NOT NULL AS is_frontier"), steps)
 
     def walked_in_tasks(self, rows: int, depth: int) -> DataFrame:
         """The paths of all nodes beyond the frontier, which lies ``depth`` hops from the roots."""
@@ -67,14 +83,9 @@ class _Unvisited(NamedTuple):
         paths = members.cogroup(steps).applyInPandas(walk_groups, "node bigint, root bigint, hops bigint, via bigint")
         return paths.withColumn("hops", F.col("hops") + depth)
 
-    def one_level_on(self) -> tuple[DataFrame, _Unvisited]:
-        """The nodes next to the frontier, and what is left to visit once they are the frontier."""
-        frontier, beyond = self.members.where("is_frontier"), self.members.where("NOT is_frontier")
-        exits = frontier.groupBy("group").agg(F.min("node").alias("via"))
+    def neighbours(self, nodes: DataFrame) -> DataFrame:
+        """The nodes that are linked to any of these, each ``via`` the smallest."""
         smallest_via = F.min("via").alias("via")
+        exits = skew_join(self.members, nodes, ["node"], "left_semi").groupBy("group").agg(F.min("node").alias("via"))
         entered = skew_join(self.steps, exits, ["group"]).groupBy(F.col("other").alias("group")).agg(smallest_via)
-        level = spool(skew_join(beyond, entered, ["group"]).groupBy("node", "root").agg(smallest_via))
-
-        marked = skew_join(beyond, level.drop("root"), ["node"], "left")
-        members = marked.selectExpr("node", "group", "root", "via IS NOT NULL AS is_frontier")
-        return level, _Unvisited(spool(members), spool(skew_join(self.steps, exits, ["group"], "left_anti")))
+        return skew_join(self.members, entered, ["group"]).groupBy("node", "root").agg(smallest_via)
