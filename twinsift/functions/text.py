@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import string
 from collections.abc import Mapping
 
@@ -22,6 +23,7 @@ STANDARD_LETTER_MAP = dict(
         strict=True,
     )
 )
+_NESTED_REPLACEMENTS = 64
 
 
 def lower_case(text: Column | str) -> Column:
@@ -47,11 +49,12 @@ def normalized(text: Column | str) -> Column:
 def latin_form(text: Column | str, letter_map: Mapping[str, str]) -> Column:
     """The text with each mapped letter replaced and a-z in capitals; everything else stays."""
     mapping = {**dict(zip(string.ascii_lowercase, string.ascii_uppercase, strict=True)), **letter_map}
-    if any(letter in mapping for latin in mapping.values() for letter in latin):
-        # Successive replacements would rewrite each other's output, so look up letter by letter.
-        table = F.create_map(*(F.lit(item) for pair in mapping.items() for item in pair))
-        return F.array_join(F.transform(letters(text), lambda it: F.coalesce(F.try_element_at(table, it), it)), "")
     single = {letter: latin for letter, latin in mapping.items() if len(latin) == 1}
+    rewrites_itself = any(letter in mapping for latin in mapping.values() for letter in latin)
+    if rewrites_itself or len(mapping) - len(single) > _NESTED_REPLACEMENTS:
+        # Successive replacements would rewrite each other's output or nest too deeply, so look up letter by letter.
+        table = F.from_json(F.lit(json.dumps(mapping)), "map<string, string>")
+        return F.array_join(F.transform(letters(text), lambda it: F.coalesce(F.try_element_at(table, it), it)), "")
     result = F.translate(text, "".join(single), "".join(single.values()))
     for letter, latin in mapping.items():
         if letter not in single:

@@ -15,9 +15,6 @@ from twinsift.plans.edit_join import near_pairs, reassembled, singled_out
 from twinsift.plans.lineage import materialize
 from twinsift.plans.skew import suffixed, tiled_pairs, union_all
 
-# A letter map becomes part of the query plan, so it must be no longer than an alphabet.
-MAX_MAPPED_LETTERS = 1_000
-
 
 def normalized_duplicates(passengers: DataFrame) -> DataFrame:
     """Full names that repeat once case, spacing, Unicode form and look-alike letters are levelled."""
@@ -32,10 +29,8 @@ def normalized_duplicates(passengers: DataFrame) -> DataFrame:
 
 def transliterated_duplicates(passengers: DataFrame, letter_map: DataFrame) -> DataFrame:
     """People with one birth date who are recorded both in Cyrillic and in Latin letters."""
-    entries = letter_map.where("length(letter) = 1").select("letter", "latin").take(MAX_MAPPED_LETTERS + 1)
-    if len(entries) > MAX_MAPPED_LETTERS:
-        raise ValueError(f"a letter map may have at most {MAX_MAPPED_LETTERS} letters")
-    mapping = dict(entries)
+    # One entry per code point, so Unicode bounds the map.
+    mapping = dict(letter_map.where("length(letter) = 1").groupBy("letter").agg(F.min("latin")).collect())
 
     whole_name = F.concat(*NAME_FIELDS)
     latin_forms = {f"{field}_latin": latin_form(field, mapping) for field in NAME_FIELDS}
