@@ -84,3 +84,27 @@ def test_a_follower_stays_right_through_folding_and_compaction(stored, rows, mon
             followed, seen = followed - set(tuples(changes.before)) | set(tuples(changes.after)), changes.step.number
             assert followed == set(expected.items())
     assert sorted(tuples(stored.read())) == sorted(expected.items()) and len(stored.folders()) <= 3
+
+
+def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "FOLDED_APPENDS", 3)
+    stored, folders = StoredTable(spark, tmp_path, schema_of(id=BIGINT), folds_appends=True), []
+    for number in range(28):
+        stored.append(spark.range(number, number + 1))
+        folders.append(len(stored.folders()))
+    assert (max(folders), folders[-2:]) == (6, [1, 2])
+    assert sorted(tuples(stored.read())) == [(number,) for number in range(28)]
+
+
+def test_a_few_keys_are_read_without_scanning_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "LOOKUP_WORTH_BYTES", 0)
+    stored = StoredTable(spark, tmp_path, schema_of(id=BIGINT), lookup=["id"])
+    stored.append(spark.range(0, 1_000_000, numPartitions=2))
+    wanted = spark.range(0, 1_000_000, 40_000).selectExpr("int(id) AS id")
+    assert sorted(tuples(stored.read(only=wanted))) == tuples(wanted)
+
+    monkeypatch.setattr(stored_table, "skew_join", lambda rows, *_: rows)
+    scanned = stored.read(only=wanted)
+    scanned.collect()
+    scan = scanned._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 80_000

@@ -9,19 +9,25 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_sql, table, tuples
 from twinsift.queries import loads_sql, streams_sql
+from twinsift.sources import stored_table
 from twinsift.sources.schemas import REGISTRATIONS
 from twinsift.sources.stored_table import StoredTable
 from twinsift.sources.tables import read_passengers, read_table
 from twinsift.streaming.changes import DuplicatesUnderChanges
 from twinsift.streaming.job import StreamJob
 from twinsift.streaming.lines import PassengerLineIngest, TwoFeedPassportDuplicates
-from twinsift.streaming.registrations import FirstnamePairs, FirstRegistrations
+from twinsift.streaming.registrations import FirstnamePairs, FirstRegistrations, NameDuplicates, RegistrationScreen
 from twinsift.streaming.replay import read_feed, replay
 from twinsift.streaming.timed import DailyDuplicateRate, RepeatRegistrations
 
 NOON = datetime.datetime(2025, 3, 3, 12, tzinfo=datetime.UTC)
 
 
+@pytest.fixture(autouse=True)
+def small_tables_are_looked_up_too(monkeypatch):
+    monkeypatch.setattr(stored_table, "LOOKUP_WORTH_BYTES", 0)
+
+
 def form(id_: int, registered: int, received: int, firstname: str = "Глеб") -> tuple:
     """A made-up registration; its times are minutes after noon."""
     times = (NOON + datetime.timedelta(minutes=minutes) for minutes in (registered, received))
@@ -80,6 +86,23 @@ def test_the_report_catches_up_after_a_crash_behind_the_passengers_table(spark,
     assert_matches_sql(report, messy_dir, streams_sql.STREAM_DUPLICATES_UNDER_CHANGES)
 
 
+@pytest.mark.parametrize(
+    ("kind", "victim", "statement"),
+    [
+        (NameDuplicates, "report", "STREAM_EXACT_FIO_DUPLICATES"),
+        (FirstRegistrations, "passed", "STREAM_FIRST_REGISTRATIONS"),
+        (RegistrationScreen, "alerts", "STREAM_SCREEN_REGISTRATIONS"),
+        (DailyDuplicateRate, "figures", "STREAM_DAILY_DUPLICATE_RATE"),
+        (RepeatRegistrations, "flags", "STREAM_REPEAT_REGISTRATIONS"),
+    ],
+)
+def test_a_crash_in_the_middle_of_a_batch_changes_nothing(spark, messy_dir, tmp_path, monkeypatch, kind, victim, statement):
+    job = kind(spark, tmp_path, *(read_table(spark, messy_dir, name) for name in kind.tables))
+    registrations = read_table(spark, messy_dir, "registrations")
+    result = replay(crashing(job, getattr(job, victim), monkeypatch), registrations, batches=2)
+    assert_matches_sql(result, messy_dir, getattr(streams_sql, statement), at_least=1)
+
+
 def test_the_watermark_loses_nothing_in_many_batches(spark, messy_dir, tmp_path):
     job = DailyDuplicateRate(spark, tmp_path)
     figures = replay(job, read_table(spark, messy_dir, "registrations"), batches=6)

@@ -14,14 +14,19 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from twinsift.plans.skew import skew_join
 from twinsift.sources.files import Journal, Location
+from twinsift.sources.key_lookup import KEY_HASH, lookup_filter, write_for_lookup
 from twinsift.sources.schemas import BIGINT, BOOLEAN, schema_of
 
 # Past this many patches, a merge folds them into one. The base rows are not rewritten for that.
 MAX_PATCHES = 16
+# A table that folds its appends rewrites every so many of one generation as one of the next.
+FOLDED_APPENDS = 8
+# Smaller tables are scanned, which is quicker than working out what to skip.
+LOOKUP_WORTH_BYTES = 16 << 20
 _SOURCE = "source table"
 
 
@@ -51,15 +56,35 @@ class _Version:
     parts: Sequence[str] = ()
     patches: Sequence[str] = ()
     progress: dict[str, int] = field(default_factory=dict)
+    appends: int = 0
 
 
 class StoredTable:
-    """A table in a folder. Give it a ``key`` to merge rows into it."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = ()):
+    """A table in a folder. Give it a ``key`` to merge rows into it.
+
+    Reading only a few values of the ``lookup`` columns, by default the key, skips most other rows. A table
+    that ``folds_appends`` keeps few folders however many batches it takes. Give all three alike every time.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str] = (),
+        lookup: Sequence[str] = (),
+        folds_appends: bool = False,
+    ):
         self.spark, self.path, self.schema, self.key = spark, str(path), schema, list(key)
+        self._lookup, self._folds_appends = list(lookup or key), folds_appends
         self._journal = Journal(Location(spark, path) / "_versions")
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> StoredTable | None:
+        """The table in a folder, with the columns that it was created with; None if there is none."""
+        columns = cls(spark, path, StructType())._load().columns
+        return cls(spark, path, StructType.fromDDL(columns)) if columns else None
+
     def version(self) -> int:
         """A number that rises with every change; 0 before the table is first created."""
         return self._journal.last_number()
@@ -67,11 +92,6 @@ class StoredTable:
     def exists(self) -> bool:
         return self._load().columns is not None
 
-    def stored_columns(self) -> list[str]:
-        """The columns that the table was created with; none if it does not exist."""
-        columns = self._load().columns
-        return StructType.fromDDL(columns).names if columns else []
-
     def progress(self) -> dict[str, int]:
         """The last step taken from each writer."""
         return self._load().progress
@@ -92,7 +112,7 @@ class StoredTable:
         """The rows of each append since the table was last emptied or rewritten, oldest first."""
         return [self._scan([part], self.schema) for part in self._load().parts]
 
-    def changes_since(self, version: int) -> Changes:
+    def changes_since(self, version: int, source: str = _SOURCE) -> Changes:
         """Rows to take away from an older version, and rows to add to it, to arrive at the present one."""
         old, new = self._load(version), self._load()
         if not old.patches and not new.patches and list(new.parts[: len(old.parts)]) == list(old.parts):
@@ -104,14 +124,15 @@ class StoredTable:
             after = self._standing(added if len(folders) == 1 else _newest(added, new.key))
         else:
             before, after = self._rows(old), self._rows(new)
-        return Changes(before, after, version, Step(_SOURCE, new.number))
+        return Changes(before, after, version, Step(source, new.number))
 
-    def changes_unseen_by(self, follower: StoredTable) -> Changes:
+    def changes_unseen_by(self, follower: StoredTable, source: str = _SOURCE) -> Changes:
         """What a table derived from this one has yet to take in. It does so by writing with ``step``.
 
         However a job is stopped between the two tables, the follower catches up on the next call.
+        A follower of several tables gives each a ``source`` name.
         """
-        return self.changes_since(follower.progress().get(_SOURCE, 0))
+        return self.changes_since(follower.progress().get(source, 0), source)
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
@@ -135,13 +156,18 @@ class StoredTable:
         current = self._for_writing()
         if current.patches:
             raise ValueError(f"{self.path} holds merged rows; merge into it, or compact it before appending")
-        self._commit(replace(current, parts=[*current.parts, self._write(self._conformed(rows))]), step)
+        kept, appends = len(current.parts), current.appends + self._folds_appends
+        generation = FOLDED_APPENDS
+        while self._folds_appends and appends % generation == 0:
+            kept, generation = kept - (FOLDED_APPENDS - 1), generation * FOLDED_APPENDS
+        folder = self._write(self._conformed(rows).union(self._scan(current.parts[kept:], self.schema)))
+        self._commit(replace(current, parts=[*current.parts[:kept], folder], appends=appends), step)
 
     def overwrite(self, rows: DataFrame, step: Step | None = None) -> None:
         """Put these rows in place of all stored ones. They may be derived from the table itself."""
         if not self.has_taken(step):
             current = self._for_writing()
-            self._commit(replace(current, parts=[self._write(self._conformed(rows))], patches=[]), step)
+            self._commit(replace(current, parts=[self._write(self._conformed(rows))], patches=[], appends=0), step)
 
     def merge(self, rows: DataFrame, step: Step | None = None, remove: Column | None = None) -> None:
         """Let each row replace all stored rows of its key, or take them out where ``remove`` holds.
@@ -169,16 +195,30 @@ class StoredTable:
         self.overwrite(self.read())
 
     def _rows(self, version: _Version, only: DataFrame | None = None) -> DataFrame:
-        def wanted(rows: DataFrame) -> DataFrame:
+        if only is not None:
+            only = only.select(*(F.col(name).cast(self.schema[name].dataType) for name in only.columns))
+        hashes = self._hashes_of(only, version)
+
+        def wanted(folders: Sequence[str], schema: StructType) -> DataFrame:
+            rows = self._scan(folders, schema_of(schema, **{KEY_HASH: IntegerType()})).where(hashes).drop(KEY_HASH)
             return rows if only is None else skew_join(rows, only, only.columns, "left_semi")
 
-        base = wanted(self._scan(version.parts, self.schema))
+        base = wanted(version.parts, self.schema)
         if not version.patches:
             return base.selectExpr(self.schema.names)
-        patches = wanted(self._scan_patches(version.patches))
+        patches = wanted(version.patches, self._patch_schema())
         patched = self._standing(patches if len(version.patches) == 1 else _newest(patches, version.key))
         return patched.unionByName(skew_join(base, patches, version.key, "left_anti"))
 
+    def _hashes_of(self, only: DataFrame | None, version: _Version) -> Column:
+        """A filter that Parquet can skip pages by, where that is possible and worth it."""
+        if only is None or not self._lookup or not set(self._lookup) <= set(only.columns):
+            return F.lit(True)
+        folders = (Location(self.spark, path) for path in self._paths([*version.parts, *version.patches]))
+        if sum(folder.size() for folder in folders) < LOOKUP_WORTH_BYTES:
+            return F.lit(True)
+        return lookup_filter(only, self._lookup)
+
     def _standing(self, patch: DataFrame) -> DataFrame:
         return patch.where("NOT _removed").selectExpr(self.schema.names)
 
@@ -189,7 +229,10 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*self._paths(folders))
 
     def _scan_patches(self, folders: Sequence[str]) -> DataFrame:
-        return self._scan(folders, schema_of(self.schema, _removed=BOOLEAN, _version=BIGINT))
+        return self._scan(folders, self._patch_schema())
+
+    def _patch_schema(self) -> StructType:
+        return schema_of(self.schema, _removed=BOOLEAN, _version=BIGINT)
 
     def _paths(self, folders: Sequence[str]) -> list[str]:
         return [f"{self.path}/data/{folder}" for folder in folders]
@@ -200,7 +243,10 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex
-        rows.write.parquet(*self._paths([folder]))
+        if self._lookup:
+            write_for_lookup(rows, self._lookup, *self._paths([folder]))
+        else:
+            rows.write.parquet(*self._paths([folder]))
         return folder
 
     def _load(self, number: int | None = None) -> _Version:

@@ -2,24 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from twinsift.sources.files import Location
 from twinsift.sources.schemas import TABLE_SCHEMAS
 from twinsift.sources.stored_table import StoredTable
 
+CATALOG = "catalog:"
+
 
-def read_path(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table that one of the jobs stored, or else plain Parquet, with a declared schema.
+def read_path(spark: SparkSession, path: str, schema: StructType, columns: Mapping[str, str] | None = None) -> DataFrame:
+    """Read a table with a declared schema; see :func:`read_available` for ``path`` and ``columns``.
 
     A table that lacks a declared column is refused: the column would read as null and hide every duplicate.
     """
-    table = StoredTable(spark, path, schema)
-    columns = table.stored_columns() if table.version() else spark.read.parquet(str(path)).columns
-    if missing := [column for column in schema.names if column not in columns]:
+    rows = read_available(spark, path, schema, columns)
+    if missing := [column for column in schema.names if column not in rows.columns]:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
-    return table.read() if table.version() else spark.read.schema(schema).parquet(str(path))
+    return rows
+
+
+def read_available(
+    spark: SparkSession, source: str, schema: StructType, columns: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Those of the declared columns that a table has, under their declared names and types.
+
+    ``source`` is the path of a stored table or of Parquet files, or ``catalog:`` and a table's name. ``columns``
+    gives the table's own name for each declared column that it calls otherwise.
+    """
+    source = str(source)
+    if source.startswith(CATALOG):
+        rows = spark.table(source.removeprefix(CATALOG))
+    elif table := StoredTable.at(spark, source):
+        rows = table.read()
+    elif StoredTable(spark, source, schema).version():
+        raise ValueError(f"{source} was dropped and has no columns")
+    else:
+        rows = spark.read.parquet(source)
+    own_names = {column: (columns or {}).get(column.name, column.name) for column in schema}
+    found = {column: own.replace("`", "``") for column, own in own_names.items() if own in rows.columns}
+    return rows.select(*(F.col(f"`{own}`").cast(column.dataType).alias(column.name) for column, own in found.items()))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -71,8 +71,8 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
-    def _table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key)
+    def _table(self, name: str, schema: StructType, key: Sequence[str] = (), lookup: Sequence[str] = ()) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key, lookup, folds_appends=True)
 
     def _start_flow(self, flow: Flow, trigger: dict[str, object]) -> StreamingQuery:
         def run_batch(batch: DataFrame, number: int) -> None:

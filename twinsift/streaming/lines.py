@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from twinsift.functions.fields import NAME_FIELDS, PASSPORT, present
 from twinsift.functions.measures import utc_date
 from twinsift.jobs.tallies import add_to, publish
-from twinsift.plans.skew import skew_join, union_all
+from twinsift.plans.blocks import product_join
+from twinsift.plans.lineage import spool
+from twinsift.plans.skew import union_all
 from twinsift.sources.json_lines import DOCUMENT_LINE, PASSENGER_LINE, REJECTED_LINES, accepted, parse_lines, rejected
 from twinsift.sources.schemas import BIGINT, DATE, FULL_NAME, PASSENGERS, STRING, schema_of
 from twinsift.sources.stored_table import Step
@@ -51,7 +53,7 @@ class TwoFeedPassportDuplicates(StreamJob):
         super().__init__(spark, folder)
         group = schema_of(FULL_NAME, passport_number=STRING)
         counted = schema_of(group, duplicate_passengers_count=BIGINT, matched_rows_count=BIGINT)
-        self.lines = self._table("lines", schema_of(group, id=BIGINT))
+        self.lines = self._table("lines", schema_of(group, id=BIGINT), lookup=["id"])
         self.groups = self._table("groups", counted, key=group.names)
         self.report = self._table("report", counted, key=group.names)
         self.quarantine = self._table("quarantine", schema_of(REJECTED_LINES, source_table=STRING))
@@ -82,14 +84,14 @@ class TwoFeedPassportDuplicates(StreamJob):
     def _gains(self, arrived: DataFrame) -> DataFrame:
         """For each id, name and passport that the batch touches: whether the id is new there, and its new matches."""
         stored = self.lines.read(only=arrived.select("id").distinct())
-        lines = union_all([stored.withColumn("is_old", F.lit(True)), arrived])
+        lines = spool(union_all([stored.withColumn("is_old", F.lit(True)), arrived]))
 
         def counted(columns: list[str], label: str) -> DataFrame:
             counts = [F.count("*").alias(label), F.count("is_old").alias(f"old_{label}")]
             return lines.where(present(columns)).groupBy("id", *columns).agg(*counts)
 
-        matches = skew_join(counted([*NAME_FIELDS], "names"), counted(["passport_number"], "passports"), ["id"])
-        return matches.selectExpr(
+        names, passports = counted([*NAME_FIELDS], "names"), counted(["passport_number"], "passports")
+        return product_join(names, passports, ["id"], counted=lines).selectExpr(
             *self.groups.key,
             "bigint(old_names * old_passports = 0) AS duplicate_passengers_count",
             "names * passports - old_names * old_passports AS matched_rows_count",

@@ -13,7 +13,6 @@ from twinsift.operators.linkage import passport_hits
 from twinsift.operators.pairs import FAMILY, variant_columns, variant_names
 from twinsift.operators.variants import holders, usable_passports
 from twinsift.plans.edit_join import pairs_with_new
-from twinsift.plans.lineage import spool
 from twinsift.sources.schemas import BIGINT, DOCUMENT, FULL_NAME, STRING, TIMESTAMP, schema_of
 from twinsift.sources.stored_table import Step
 from twinsift.streaming.job import Flow, StreamJob, first_arrivals
@@ -71,7 +70,7 @@ class FirstnamePairs(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         pair = dict.fromkeys([*FAMILY, *variant_names(["firstname"])], STRING)
-        self.names = self._table("names", schema_of(FULL_NAME, received_at=TIMESTAMP))
+        self.names = self._table("names", schema_of(FULL_NAME, received_at=TIMESTAMP), lookup=FAMILY)
         self.pairs = self._table("pairs", schema_of(**pair, found_at=TIMESTAMP))
 
     def flows(self, registrations: DataFrame) -> list[Flow]:
@@ -84,7 +83,7 @@ class FirstnamePairs(StreamJob):
     def _pair(self, new: DataFrame, step: Step) -> None:
         # The pairs go first: they are worked out from the names as they were before this batch.
         if not self.pairs.has_taken(step):
-            pairs = pairs_with_new(new, self.names.read(), FAMILY, "firstname")
+            pairs = pairs_with_new(new, self.names.read(only=new.select(*FAMILY).distinct()), FAMILY, "firstname")
             found_at = F.greatest("received_at_1", "received_at_2").alias("found_at")
             self.pairs.append(pairs.select(*FAMILY, *variant_columns(["firstname"]), found_at), step)
         self.names.append(new, step)
@@ -100,7 +99,8 @@ class RegistrationScreen(StreamJob):
         super().__init__(spark, folder)
         alert = schema_of(registration_id=BIGINT, passenger_id=BIGINT, passport_number=STRING, total_distance=BIGINT)
         self.alerts = self._table("alerts", alert)
-        self._holders = spool(holders(passengers, usable_passports(documents)))
+        self._holders = self._table("holders", schema_of(FULL_NAME, id=BIGINT, doc_number=STRING), lookup=["doc_number"])
+        self._holders.overwrite(holders(passengers, usable_passports(documents)))
 
     def flows(self, registrations: DataFrame) -> list[Flow]:
         forms = registrations.where(is_usable_passport()).select("registration_id", *NAME_FIELDS, *DOCUMENT.names)
@@ -110,4 +110,5 @@ class RegistrationScreen(StreamJob):
         return self.alerts.read()
 
     def _screen(self, forms: DataFrame, step: Step) -> None:
-        self.alerts.append(passport_hits(forms, self._holders), step)
+        relevant = self._holders.read(only=forms.select("doc_number").distinct())
+        self.alerts.append(passport_hits(forms, relevant), step)

@@ -37,8 +37,8 @@ class TimedJob(StreamJob):
         self.set_aside = self._table("set_aside", REGISTRATIONS)
 
     def _setting_aside(self, registrations: DataFrame) -> Flow:
-        off_time = first_arrivals(registrations.where(~is_on_time()), ["registration_id"])
-        return Flow("set_aside", off_time, self.set_aside.append)
+        off_time = registrations.where(~is_on_time()).withWatermark("received_at", "49 hours")
+        return Flow("set_aside", first_arrivals(off_time, ["registration_id", "received_at"]), self.set_aside.append)
 
 
 class DailyDuplicateRate(TimedJob):
