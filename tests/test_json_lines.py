@@ -21,6 +21,16 @@ REASONS = {
     passenger(id_=str(-(2**63))): None,
     passenger(more=',"birthDate":null,"phoneNumber":null'): None,
     passenger(more=',"birthDate":"2024-02-29","ID":"x","meta":{"id":[1e999]}'): None,
+    passenger(more=f',"x":{"9" * 1_200}'): None,
+    passenger(more=f',"x":{"[" * 20_000}{"]" * 20_000}'): None,
+    passenger(more=f',"{"x" * 60_000}":1'): None,
+    passenger(more=',"meta":{"k":1,"k":2}'): None,
+    passenger(more=',"meta":{"k":1,"k":2,}'): "malformed",
+    passenger(more=',"x":1,"x":2'): "malformed",
+    passenger(more=',"x":[1 2]'): "malformed",
+    passenger(more=',"x":[{]}'): "malformed",
+    passenger(id_="9" * 1_200): "id",
+    passenger(firstname='{"k":1,"k":2}'): "firstname",
     None: "malformed",
     "": "malformed",
     "null": "malformed",

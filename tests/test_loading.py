@@ -79,6 +79,43 @@ def test_ingesting_again_after_a_crash_stores_or_quarantines_each_line_once(spar
     assert bag(quarantine.read().drop("reason")) <= bag(lines.drop("received_at"))
 
 
+def log(spark, length: int, number: str = "1"):
+    """Made-up document lines, of which every second is broken on purpose."""
+    good = f'{{"passengerId":1,"docType":"passport","docNumber":"{number}"}}'
+    return table(spark, "document_lines", [(at, None, good if at % 2 else "{") for at in range(1, length + 1)])
+
+
+def line_ids(stored) -> list[int]:
+    return sorted(row.line_id for row in stored.read().collect())
+
+
+@pytest.mark.parametrize("victim", ["accepted", "rejected"])
+def test_a_log_that_grew_after_a_crash_loses_no_line(spark, tmp_path, monkeypatch, victim):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(loading, victim, lambda _: 1 / 0)
+        loading.ingest(log(spark, 2), DOCUMENT_LINE, tmp_path / "documents")
+    assert list(map(line_ids, loading.ingest(log(spark, 4), DOCUMENT_LINE, tmp_path / "documents"))) == [[1, 3], [2, 4]]
+    with pytest.raises(ValueError, match="another line"):
+        loading.ingest(log(spark, 4, number="2"), DOCUMENT_LINE, tmp_path / "documents")
+
+
+def test_files_get_new_line_ids_and_a_stopped_run_is_finished(spark, tmp_path, monkeypatch):
+    (tmp_path / "lines").write_text("\n".join(row.json_line for row in log(spark, 3).collect()))
+    arguments = spark, tmp_path / "lines", DOCUMENT_LINE, tmp_path / "documents"
+    loading.ingest_files(*arguments)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(loading, "accepted", lambda _: 1 / 0)
+        loading.ingest_files(*arguments)
+    assert list(map(line_ids, loading.ingest_files(*arguments))) == [[0, 2, 3, 5], [1, 4]]
+
+
+def test_other_rows_of_the_same_number_are_not_taken_for_a_finished_load(spark, tmp_path):
+    stored = loading.registry_tables(spark, tmp_path)["passengers"]
+    assert list(loading.load_in_batches(stored, table(spark, "passengers", [(1, "Ян", None)]), "id", 5)) == [1]
+    with pytest.raises(ValueError, match="truncate"):
+        loading.load_in_batches(stored, table(spark, "passengers", [(1, None, "Ян")]), "id", 5)
+
+
 def test_a_dictionary_without_surnames_is_refused(spark):
     with pytest.raises(ValueError, match="lastname"):
         SyntheticRegistry(table(spark, "name_dictionary", [("Ян", "firstname"), ("Янович", "patronymic")]), 10)

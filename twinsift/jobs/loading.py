@@ -15,11 +15,18 @@ from pyspark.sql import functions as F
 from twinsift.arguments import positive_count
 from twinsift.functions.fields import NAME_FIELDS
 from twinsift.operators.quality import counts_and_samples
-from twinsift.plans.lineage import materialize
 from twinsift.plans.running import SortedRows
 from twinsift.plans.skew import union_all
-from twinsift.sources.json_lines import REJECTED_LINES, JsonField, accepted, parse_lines, rejected, typed_schema
-from twinsift.sources.schemas import TABLE_SCHEMAS
+from twinsift.sources.json_lines import (
+    REJECTED_LINES,
+    JsonField,
+    accepted,
+    parse_lines,
+    read_lines,
+    rejected,
+    typed_schema,
+)
+from twinsift.sources.schemas import BIGINT, STRING, TABLE_SCHEMAS, schema_of
 from twinsift.sources.stored_table import Step, StoredTable
 from twinsift.sources.synthetic import SyntheticRegistry, with_typos
 
@@ -47,7 +54,8 @@ class Ingested(NamedTuple):
 
 def registry_tables(spark: SparkSession, folder: str) -> dict[str, StoredTable]:
     """The stored passengers and documents tables in a folder, by name."""
-    return {name: StoredTable(spark, f"{folder}/{name}", TABLE_SCHEMAS[name]) for name in ID_COLUMNS}
+    keys = {"passengers": ["id"], "passenger_documents": []}
+    return {name: StoredTable(spark, f"{folder}/{name}", TABLE_SCHEMAS[name], keys[name]) for name in ID_COLUMNS}
 
 
 def prepare(table: StoredTable, mode: LoadMode | str) -> None:
@@ -70,11 +78,12 @@ def load_in_batches(table: StoredTable, rows: DataFrame, order_by: str, batch_si
     """Load rows in ascending order, nulls last, and yield each batch's number once it is stored.
 
     Called again after a stop, it goes on with the first batch that is not complete. Ties are ordered
-    by all other columns, so every run cuts the input at the same rows.
+    by all other columns, so every run cuts the input at the same rows. A table that holds batches of
+    other rows, or of another size, is refused.
     """
     size = positive_count(batch_size, "batch size")
-    count = rows.count()
-    writer = f"{count} rows in batches of {size}"
+    count, content = _fingerprint(rows)
+    writer = f"{count} rows ({content}) in batches of {size}"
     if others := set(table.progress()) - {writer}:
         raise ValueError(f"{table.path} holds a load of {others.pop()}; truncate it to load {writer}")
 
@@ -97,14 +106,27 @@ def batch_summary(table: StoredTable, id_column: str) -> DataFrame:
 def ingest(lines: DataFrame, fields: Sequence[JsonField], path: str) -> Ingested:
     """Append the valid JSON lines to the table at ``path``, and the others to its quarantine.
 
-    A run that stops between the two writes can be repeated without quarantining a line twice.
+    A line is known by its ``line_id``, so a log can be ingested again after a stop, or as it grows,
+    and only its new lines are added. Another text under a known ``line_id`` is refused.
     """
-    table = StoredTable(lines.sparkSession, path, typed_schema(fields))
-    quarantine = StoredTable(lines.sparkSession, f"{path}_quarantine", REJECTED_LINES)
-    parsed = materialize(parse_lines(lines.select("line_id", "json_line"), fields))
-    quarantine.append(rejected(parsed), Step("ingest", table.version()))
-    table.append(accepted(parsed))
-    return Ingested(table, quarantine)
+    judged = _judged_lines(lines.sparkSession, fields, path)
+    if judged.exists():
+        known = lines.select("line_id", "json_line").join(judged.read().select("line_id", "line_hash"), "line_id", "left")
+        if clash := known.where("line_hash <> xxhash64(json_line)").first():
+            raise ValueError(f"{path} has taken another line under the line_id {clash.line_id}")
+        lines = known.where("line_hash IS NULL")
+    return _take_lines(lines, fields, path)
+
+
+def ingest_files(spark: SparkSession, source: str, fields: Sequence[JsonField], path: str) -> Ingested:
+    """Like :func:`ingest`, for text files, whose lines are numbered after those taken before.
+
+    Running again on the same lines finishes a run that was stopped; after a finished run it adds them again.
+    """
+    (last_id,) = _judged_lines(spark, fields, path).read().agg(F.max("line_id")).first()
+    lines = read_lines(spark, source, first_id=0 if last_id is None else last_id + 1)
+    step = Step(_fingerprint(lines.select("json_line"))[1], StoredTable(spark, path, typed_schema(fields)).version())
+    return _take_lines(lines, fields, path, step)
 
 
 def generate(
@@ -145,6 +167,31 @@ def log_contents(tables: dict[str, StoredTable], sample_rows: int = 5) -> None:
         log.info("%s (%d rows stored): %s", row.table_name, row.row_count, row.row_json)
 
 
+def _fingerprint(rows: DataFrame) -> tuple[int, str]:
+    """The number of rows, and a hash of their content that does not depend on their order."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"), {"timeZone": "UTC"})).cast("decimal(28,0)")
+    count, content = rows.agg(F.count("*"), F.sum(row_hash)).first()
+    return count, f"{int(content or 0) % 2**64:016x}"
+
+
+def _judged_lines(spark: SparkSession, fields: Sequence[JsonField], path: str) -> StoredTable:
+    columns = schema_of(typed_schema(fields), json_line=STRING, reason=STRING, line_hash=BIGINT)
+    return StoredTable(spark, f"{path}_lines", columns)
+
+
+def _take_lines(lines: DataFrame, fields: Sequence[JsonField], path: str, step: Step | None = None) -> Ingested:
+    """Commit the judged lines once. Both tables follow that commit, so a stop between them loses nothing."""
+    spark = lines.sparkSession
+    judged = _judged_lines(spark, fields, path)
+    judged.append(parse_lines(lines.selectExpr("line_id", "json_line", "xxhash64(json_line) AS line_hash"), fields), step)
+    table = StoredTable(spark, path, typed_schema(fields))
+    quarantine = StoredTable(spark, f"{path}_quarantine", REJECTED_LINES)
+    for follower, share in ((quarantine, rejected), (table, accepted)):
+        unseen = judged.changes_unseen_by(follower)
+        follower.append(share(unseen.after), unseen.step)
+    return Ingested(table, quarantine)
+
+
 def _append_batches(
     table: StoredTable, stretch: Callable[[int, int], DataFrame], rows: int, size: int, writer: str | None
 ) -> Iterator[int]:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from twinsift.functions.fields import DEFAULT_BIRTH_DATE, DEFAULT_PHONE
+from twinsift.sources.json_syntax import own_members
 from twinsift.sources.schemas import BIGINT, DATE, STRING, schema_of
 
 MALFORMED = "malformed"
@@ -49,23 +51,34 @@ def typed_schema(fields: Sequence[JsonField]) -> StructType:
     return schema_of(line_id=BIGINT, **{field.column: field.kind for field in fields})
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of text files as ``json_line``, each with a unique ``line_id``."""
-    return spark.read.text(str(path)).selectExpr("monotonically_increasing_id() AS line_id", "value AS json_line")
+def read_lines(spark: SparkSession, path: str, first_id: int = 0) -> DataFrame:
+    """The lines of text files as ``json_line``, each with a unique ``line_id`` of at least ``first_id``."""
+    line_id = (F.monotonically_increasing_id() + first_id).alias("line_id")
+    return spark.read.text(str(path)).select(line_id, F.col("value").alias("json_line"))
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[JsonField]) -> DataFrame:
     """Add one typed column per field, and the ``reason`` why a line is rejected, null if it is not.
 
     The reason is ``malformed`` unless ``json_line`` is exactly one JSON object without repeated keys,
-    and otherwise the first key that fails. Keys are case-sensitive, other keys are ignored, and a
-    value of the wrong JSON type is never converted. Only rejected lines keep their raw text.
-    Works on batches and on streams.
+    and otherwise the first key that fails. Keys are case-sensitive, other keys are ignored whatever
+    they hold, and a value of the wrong JSON type is never converted. Only rejected lines keep their
+    raw text. Works on batches and on streams.
     """
-    line = F.col("json_line")
+    line, keys = F.col("json_line"), {field.key for field in fields}
+
+    def trimmed(refused: pa.Array) -> pa.Array:
+        return pa.array([text and own_members(text, keys) or None for text in refused.to_pylist()], pa.string())
+
     # The parser stops after one value. The line's own hash can follow as the second element of an
     # array only if nothing trails that value.
-    parsed = lines.selectExpr("*", "try_parse_json(concat('[', json_line, ',', xxhash64(json_line), ']')) AS _json")
+    def variant(text: Column) -> Column:
+        return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(line), F.lit("]")))
+
+    # Spark's parser also refuses what is very long or deep, or repeats a nested key. Those few lines get a second look.
+    refused = F.when(F.col("_json").isNull(), F.make_valid_utf8(line))
+    second_look = variant(F.arrow_udf(trimmed, STRING)(refused))
+    parsed = lines.withColumn("_json", variant(line)).withColumn("_json", F.coalesce("_json", second_look))
     is_object = (F.try_variant_get("_json", "$[1]", "bigint") == F.xxhash64(line)) & line.rlike(r"^\s*\{")
     found = {f"_{field.key}": F.try_variant_get("_json", f"$[0].{field.key}", "variant") for field in fields}
     columns = {field.column: _typed(field, F.col(f"_{field.key}")) for field in fields}
