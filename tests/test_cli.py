@@ -51,6 +51,26 @@ def test_ingest_then_check_first_names(spark, tmp_path):
     assert [list(row.values()) for row in exported(pairs)] == [["Ли", "", "Ян", "Яна", 1, 2]]
 
 
+def test_a_table_with_its_own_column_names_is_checked_by_catalog_name(spark, tmp_path, capsys):
+    spark.range(2).selectExpr("'Ян' AS `given.name`", "'Ли' AS lastname", "'' AS patronymic").createTempView("guests")
+    arguments = ["check", "--passengers", "catalog:guests", "--cases", "1,8", "--output", tmp_path]
+    assert run(*arguments) == 1
+    assert run(*arguments, "--columns", "firstname=given.name") == 0
+    assert "needs id, passenger_id, doc_type, doc_number" in capsys.readouterr().out
+    assert [list(row.values()) for row in exported(tmp_path / "case_01_exact_fio_duplicates")] == [["Ян", "Ли", "", 2]]
+
+
+def test_a_stored_table_is_published_with_only_its_current_rows(spark, messy_dir, messy_rows, tmp_path):
+    for _ in range(2):
+        assert run("load", "--data", messy_dir, "--output", tmp_path, "--drop") == 0
+        assert run("publish", "--table", tmp_path / "passengers", "--name", "published_passengers") == 0
+    assert run("publish", "--table", tmp_path / "passengers", "--output", tmp_path / "plain") == 0
+    plain = spark.read.parquet(str(tmp_path / "plain"), recursiveFileLookup=True)
+    assert bag(plain) == bag(spark.table("published_passengers")) == Counter(messy_rows["passengers"])
+    spark.range(1).createTempView("precious")
+    assert run("publish", "--table", tmp_path / "passengers", "--name", "precious") == 1
+
+
 def test_a_query_keeps_its_tables_where_it_is_told_to(spark, messy_dir, messy_rows, tmp_path):
     assert run("query", "remove_exact_duplicates", "--data", messy_dir, "--store", tmp_path) == 0
     kept, removed = (read_path(spark, tmp_path / f"{name}_passengers", PASSENGERS) for name in ("kept", "removed"))

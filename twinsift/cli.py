@@ -12,14 +12,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from twinsift.arguments import positive_count
-from twinsift.jobs import loading
-from twinsift.jobs.check_suite import run_checks
+from twinsift.jobs import loading, publishing
+from twinsift.jobs.check_suite import check_tables
 from twinsift.jobs.loading import ID_COLUMNS, LoadMode
 from twinsift.operators.fuzzy import firstname_matches
 from twinsift.queries import checks, estimates, learned, loads, matching, persons, reports, streams, upkeep
 from twinsift.session import build_session, local_session
-from twinsift.sources.json_lines import DOCUMENT_LINE, PASSENGER_LINE, read_lines, write_json_lines
-from twinsift.sources.schemas import PASSENGER_DOCUMENTS, PASSENGERS, TABLE_SCHEMAS
+from twinsift.sources.json_lines import DOCUMENT_LINE, PASSENGER_LINE, write_json_lines
+from twinsift.sources.schemas import FULL_NAME, PASSENGER_DOCUMENTS, PASSENGERS, TABLE_SCHEMAS
+from twinsift.sources.stored_table import StoredTable
 from twinsift.sources.synthetic import invented_dictionary
 from twinsift.sources.tables import read_path, read_table
 from twinsift.streaming import changes, lines, registrations, timed
@@ -74,6 +75,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     _describe_loads(command(_generate), command(_load), command(_ingest))
+    _describe_publishing(command(_publish))
     _describe_checks(command(_check), command(_firstnames), command(_query), command(_stream))
     command(_list)
     return parser
@@ -100,18 +102,33 @@ def _describe_loads(
     ingest.add_argument("--table", required=True, help="stored table to append to")
 
 
+def _describe_publishing(publish: argparse.ArgumentParser) -> None:
+    publish.add_argument("--table", required=True, help="stored table")
+    targets = publish.add_mutually_exclusive_group(required=True)
+    targets.add_argument("--name", help="name to give it in the catalog")
+    targets.add_argument("--output", help="new folder for plain Parquet")
+
+
+def _column_names(text: str) -> dict[str, str]:
+    names = dict(pair.strip().split("=", 1) for pair in text.split(","))
+    if unknown := names.keys() - {*PASSENGERS.names, *PASSENGER_DOCUMENTS.names}:
+        raise argparse.ArgumentTypeError(f"no check reads {', '.join(sorted(unknown))}")
+    return names
+
+
 def _describe_checks(
     check: argparse.ArgumentParser,
     firstnames: argparse.ArgumentParser,
     query: argparse.ArgumentParser,
     stream: argparse.ArgumentParser,
 ) -> None:
-    check.add_argument("--passengers", required=True, help="stored table or Parquet path")
-    check.add_argument("--documents", required=True, help="stored table or Parquet path")
+    for reader in (check, firstnames):
+        reader.add_argument("--passengers", required=True, help="stored table, Parquet path or catalog:NAME")
+        reader.add_argument("--columns", type=_column_names, help="your names for columns: firstname=given_name,...")
+    check.add_argument("--documents", help="likewise; without it, only the checks on names run")
     check.add_argument("--output", required=True, help="folder for the results; the same folder resumes a stopped run")
     check.add_argument("-c", "--cases", help="comma-separated case numbers; all by default")
 
-    firstnames.add_argument("--passengers", required=True, help="stored table or Parquet path")
     firstnames.add_argument("--max-distance", type=int, required=True)
 
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
@@ -156,25 +173,39 @@ def _load(options: argparse.Namespace) -> None:
 
 def _ingest(options: argparse.Namespace) -> None:
     """Append the valid JSON lines to a table and quarantine the others."""
-    raw = read_lines(_session(options), options.lines)
-    table, quarantine = loading.ingest(raw, _LINE_FORMATS[options.kind], options.table)
+    table, quarantine = loading.ingest_files(_session(options), options.lines, _LINE_FORMATS[options.kind], options.table)
     loading.log_contents({table.path: table, quarantine.path: quarantine})
 
 
+def _publish(options: argparse.Namespace) -> None:
+    """Write a stored table's current rows as plain Parquet, under a catalog name or into a folder."""
+    table = StoredTable.at(_session(options), options.table)
+    if table is None:
+        raise ValueError(f"{options.table} is not a stored table")
+    if options.name:
+        print(publishing.publish(table, options.name))
+    else:
+        publishing.export(table, options.output)
+
+
 def _check(options: argparse.Namespace) -> None:
     """Run the numbered duplicate checks and write each result as JSON lines."""
-    spark = _session(options)
-    tables = read_path(spark, options.passengers, PASSENGERS), read_path(spark, options.documents, PASSENGER_DOCUMENTS)
-    outcomes = list(run_checks(*tables, options.output, options.cases))
+    tables = options.passengers, options.documents
+    outcomes = check_tables(_session(options), *tables, options.output, options.columns, options.cases)
     layout = "{:>4}  {:38}{:>14}{:>14}{:>5}{:>10}"
     print(layout.format("case", "check", "rows", "records", "run", "seconds"))
-    for *figures, seconds in outcomes:
-        print(layout.format(*figures, f"{seconds:.1f}"))
+    for *figures, seconds, missing in outcomes:
+        if missing:
+            print(f"{figures[0]:>4}  {figures[1]:38}needs {missing}")
+        else:
+            print(layout.format(*figures, f"{seconds:.1f}"))
+    if outcomes and all(outcome.missing_columns for outcome in outcomes):
+        raise ValueError("the tables lack columns for every selected check; name yours with --columns")
 
 
 def _firstnames(options: argparse.Namespace) -> None:
     """Run the first-name check on any passengers table with any distance limit."""
-    passengers = read_path(_session(options), options.passengers, PASSENGERS)
+    passengers = read_path(_session(options), options.passengers, FULL_NAME, options.columns)
     _deliver(firstname_matches(passengers, options.max_distance), options.output)
 
 

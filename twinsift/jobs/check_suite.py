@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -22,7 +22,8 @@ from twinsift.plans.lineage import materialize
 from twinsift.sources.files import Journal, Location
 from twinsift.sources.json_lines import write_json_lines
 from twinsift.sources.literal import literal_rows
-from twinsift.sources.schemas import BIGINT, DOUBLE, STRING, schema_of
+from twinsift.sources.schemas import BIGINT, DOUBLE, PASSENGER_DOCUMENTS, PASSENGERS, STRING, schema_of
+from twinsift.sources.tables import read_available
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +33,7 @@ class SharedWork:
     """What several checks have in common. Each part is computed once, when a check first needs it."""
 
     passengers: DataFrame
-    documents: DataFrame
+    documents: DataFrame | None
 
     @cached_property
     def names(self) -> DataFrame:
@@ -84,14 +85,15 @@ class Check(NamedTuple):
 
 
 class Outcome(NamedTuple):
-    """What a finished check wrote."""
+    """What a finished check wrote, or which ``missing_columns`` kept it from running."""
 
     case_no: int
     check_name: str
-    rows_out: int
-    count_sum: int
-    completed_in_run: int
-    seconds: float
+    rows_out: int | None = None
+    count_sum: int | None = None
+    completed_in_run: int | None = None
+    seconds: float | None = None
+    missing_columns: str | None = None
 
 
 _PASSENGERS = "duplicate_passengers_count"
@@ -111,6 +113,17 @@ CHECKS = {
     13: Check("fio_one_edit_same_passport", lambda work: work.names_on_passport(1)),
     14: Check("fio_one_edit_each_same_passport", lambda work: work.names_on_passport(3)),
 }
+_CASES_WITHOUT_DOCUMENTS = {1, 3, 4, 5, 12}
+_NAMES_READ = {**PASSPORT_CASES, 10: ("firstname",)}
+
+
+def missing_columns(case_no: int, passengers: DataFrame, documents: DataFrame | None) -> list[str]:
+    """The columns that a case reads and the tables lack."""
+    needed = _NAMES_READ.get(case_no, NAME_FIELDS)
+    if case_no not in _CASES_WITHOUT_DOCUMENTS:
+        needed = ["id", *needed, *PASSENGER_DOCUMENTS.names]
+    given = passengers.columns + ([] if documents is None else documents.columns)
+    return [column for column in needed if column not in given]
 
 
 def selected_cases(selection: str | None) -> list[int]:
@@ -127,13 +140,15 @@ def result_folder(output: str, case_no: int) -> str:
 
 
 def run_checks(
-    passengers: DataFrame, documents: DataFrame, output: str, selection: str | None = None
+    passengers: DataFrame, documents: DataFrame | None, output: str, selection: str | None = None
 ) -> Iterator[Outcome]:
     """Run the selected checks in ascending order, yielding each one's outcome once it is written.
 
     A case is complete when its folder has an ``_outcome.json``. A later run into the same ``output``
     keeps complete cases and writes the others anew, after moving any half-written folder to
     ``_unfinished``. So use a new ``output`` whenever the tables have changed.
+
+    The tables need only the columns that the cases read; a case that lacks some is reported and skipped.
     """
     spark = passengers.sparkSession
     cases, work = selected_cases(selection), SharedWork(passengers, documents)
@@ -142,6 +157,10 @@ def run_checks(
     runs.write(run, {"cases": cases})
 
     for case_no in cases:
+        if missing := ", ".join(missing_columns(case_no, passengers, documents)):
+            log.warning("case %d, %s: the tables have no %s", case_no, CHECKS[case_no].name, missing)
+            yield Outcome(case_no, CHECKS[case_no].name, missing_columns=missing)
+            continue
         folder = Location(spark, result_folder(output, case_no))
         record = folder / "_outcome.json"
         if not record.exists():
@@ -156,7 +175,23 @@ def run_checks(
         yield outcome
 
 
+def check_tables(
+    spark: SparkSession,
+    passengers: str,
+    documents: str | None,
+    output: str,
+    columns: Mapping[str, str] | None = None,
+    selection: str | None = None,
+) -> list[Outcome]:
+    """Run the checks on a caller's own tables, each given by its path or as ``catalog:NAME``.
+
+    ``columns`` gives the caller's name for each column that is called otherwise, such as ``{"firstname": "given"}``.
+    """
+    papers = read_available(spark, documents, PASSENGER_DOCUMENTS, columns) if documents else None
+    return list(run_checks(read_available(spark, passengers, PASSENGERS, columns), papers, output, selection))
+
+
 def summary(spark: SparkSession, outcomes: Iterable[Outcome]) -> DataFrame:
     """The outcomes as a table."""
-    kinds = (BIGINT, STRING, BIGINT, BIGINT, BIGINT, DOUBLE)
+    kinds = (BIGINT, STRING, BIGINT, BIGINT, BIGINT, DOUBLE, STRING)
     return literal_rows(spark, outcomes, schema_of(**dict(zip(Outcome._fields, kinds, strict=True))))
