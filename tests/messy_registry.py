@@ -55,6 +55,7 @@ def messy_tables(seed: int = 7, people: int = 130) -> dict[str, list[tuple]]:
             draw, _changes(draw, persons, [*draw.sample(ids, people // 2), 1, 10**12, 10**13])
         ),
         "reviewed_pairs": _reviews(draw, owners),
+        "document_changes": _with_copies(draw, _document_changes(draw, documents, people)),
         "name_dictionary": [
             (spelling, kind, "female" if spelling.endswith("а") else draw.choice(["male", "male", "unisex"]))
             for kind, spellings in zip(NAME_FIELDS, (FIRSTNAMES, LASTNAMES, PATRONYMICS), strict=True)
@@ -168,6 +169,15 @@ def _changes(draw: random.Random, persons: list[tuple], ids: list[int]) -> list[
     return rows
 
 
+def _document_changes(draw: random.Random, documents: list[tuple], count: int) -> list[tuple]:
+    touched = draw.sample([row for row in documents if row[0] is not None], count)
+    rows = []
+    for number, (id_, kind, held) in enumerate(draw.choices(touched, k=2 * count)):
+        old, new = (draw.choice([None, held, held, draw.choice(documents)[2], HOT_PASSPORT]) for _ in range(2))
+        rows.append((number, id_, _START + draw.randrange(3) * _DAY, kind, old, new))
+    return rows
+
+
 def _reviews(draw: random.Random, owners: dict[int, tuple]) -> list[tuple]:
     by_person = sorted(owners, key=owners.get)
     pairs = [draw.sample(by_person[at : at + 4], 2) for at in range(len(by_person) - 4)] + [[1, 1], [2, 10**12]]

@@ -15,6 +15,7 @@ import pytest
 from tests.support import levenshtein, run_sql, smallest_connected, table, tuples
 from twinsift.functions.fields import DEFAULT_BIRTH_DATE
 from twinsift.operators import pooling, splitting
+from twinsift.operators.households import households
 from twinsift.plans.kernels import cut_cluster
 from twinsift.queries import persons
 from twinsift.queries.shared_sql import passport_links
@@ -22,9 +23,9 @@ from twinsift.queries.shared_sql import passport_links
 OLD, YOUNG = datetime.date(1950, 5, 5), datetime.date(1985, 8, 8)
 
 
-@pytest.mark.parametrize("task_limit", [splitting.MAX_TASK_CLUSTER, 5])
-def test_parts_are_connected_and_free_of_contradictions(spark, messy_dir, messy_rows, monkeypatch, task_limit):
-    monkeypatch.setattr(splitting, "MAX_TASK_CLUSTER", task_limit)
+@pytest.mark.parametrize("core_nodes", [splitting.CORE_NODES, 5])
+def test_parts_are_connected_and_free_of_contradictions(spark, messy_dir, messy_rows, monkeypatch, core_nodes):
+    monkeypatch.setattr(splitting, "CORE_NODES", core_nodes)
     rows = tuples(persons.split_overmerged_clusters(spark, messy_dir))
     before, after = ({row[0]: row[column] for row in rows} for column in (1, 2))
     ids = {row[0] for row in messy_rows["passengers"]}
@@ -56,6 +57,29 @@ def test_the_cut_goes_through_the_thinnest_place(spark):
     assert [row.cluster_id for row in parts.orderBy("id").collect()] == [1, 1, 1, 1, 1, 1, 7, 7, 7]
 
 
+def chain_parts(spark, ids: int, denials: list[tuple[int, int]]) -> list[tuple]:
+    """The parts of two masses of copies that a thin chain of names joins, as first id and size."""
+    middle = ids // 2
+    length = f"CASE WHEN id < {middle} - 1 THEN 0 WHEN id > {middle} + 1 THEN 4 ELSE id - {middle} + 2 END"
+    names = [f"'Ян' || repeat('а', int({length})) AS firstname", "'Ли' AS lastname", "'' AS patronymic"]
+    passengers = spark.range(ids).selectExpr("id", *names, "date(NULL) AS birth_date")
+    documents = spark.range(ids).selectExpr("id AS passenger_id", "'passport' AS doc_type", "'42' AS doc_number")
+    reviews = table(spark, "reviewed_pairs", [(0, *pair, False) for pair in denials])
+    return sorted(tuples(splitting.split_clusters(passengers, documents, reviews).groupBy("cluster_id").count()))
+
+
+@pytest.mark.parametrize(("ids", "nodes_per_task"), [(501, 1), (50_000, splitting.NODES_PER_TASK)])
+def test_one_link_is_cut_whatever_the_size(spark, monkeypatch, ids, nodes_per_task):
+    monkeypatch.setattr(splitting, "NODES_PER_TASK", nodes_per_task)
+    border = ids // 2
+    assert chain_parts(spark, ids, [(0, ids - 1)]) == [(0, border), (border, ids - border)]
+
+
+def test_merging_by_joins_keeps_the_thin_place(spark):
+    parts = chain_parts(spark, 1_400, [(id_, 1_399 - id_) for id_ in range(600)])
+    assert parts in ([(0, 700), (700, 700)], [(0, 701), (701, 699)])
+
+
 def test_cuts_of_small_graphs_are_close_to_the_least():
     draw, size, found, least = random.Random(5), 6, 0, 0
     labellings = np.array(list(product(*(range(node + 1) for node in range(size)))))
@@ -109,3 +133,18 @@ def test_merging_until_stable_equals_one_merge_at_a_time(spark, messy_dir, messy
                 links.append((a, b))
     found = persons.match_and_merge_until_stable(spark, messy_dir).select("id", "person_id")
     assert sorted(tuples(found)) == sorted(smallest_connected(links).items())
+
+
+def test_households_by_phone_and_by_a_parent_s_passport(spark):
+    child, teenager = datetime.date(1966, 1, 1), datetime.date(1965, 12, 31)
+    people = [
+        (1, "Ян", "Орлов", "", OLD, "+7 (1)"),
+        (2, "Яна", "Орлов", "", None, "000"),
+        (3, "Зоя", "Орлова", "", child, "000"),
+        (4, "Лев", "Ким", "", OLD, "71"),
+        (5, "Глеб", "Орлов", "", teenager),
+        (6, "Ия", "Соколова", "", YOUNG),
+    ]
+    documents = table(spark, "passenger_documents", [(id_, "passport", "42") for id_ in (1, 2, 3, 5, 6)])
+    found = sorted(tuples(households(table(spark, "passengers", people), documents)))
+    assert found == [(1, 1, 1, 3), (2, 1, 1, 3), (3, 3, 1, 3), (4, 4, 1, 3), (5, 5, 5, 1), (6, 6, 6, 1)]

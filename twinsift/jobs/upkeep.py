@@ -18,13 +18,44 @@ from twinsift.operators.variants import usable_passports
 from twinsift.plans.edit_join import pairs_with_new, reassembled, singled_out
 from twinsift.plans.lineage import materialize, spool
 from twinsift.plans.skew import skew_join
-from twinsift.sources.schemas import BIGINT, BOOLEAN, FULL_NAME, PASSENGERS, STRING, TIMESTAMP, schema_of
-from twinsift.sources.stored_table import Step, StoredTable
-
-_TRACKED_PASSENGERS = schema_of(PASSENGERS, change_id=BIGINT, changed_at=TIMESTAMP, is_deleted=BOOLEAN)
+from twinsift.sources.schemas import (
+    BIGINT,
+    BOOLEAN,
+    FULL_NAME,
+    PASSENGER_DOCUMENTS,
+    PASSENGERS,
+    STRING,
+    TIMESTAMP,
+    schema_of,
+)
+from twinsift.sources.stored_table import Changes, Step, StoredTable
+
+_LAST_CHANGE = schema_of(change_id=BIGINT, changed_at=TIMESTAMP, is_deleted=BOOLEAN)
+_TRACKED_PASSENGERS = schema_of(PASSENGERS, _LAST_CHANGE)
 NAME_COUNTS = schema_of(FULL_NAME, duplicates_count=BIGINT)
 
 
+class DocumentStore:
+    """A stored documents table that takes additions, corrections and withdrawals, in any order and any number of times."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        tracked = schema_of(PASSENGER_DOCUMENTS, _LAST_CHANGE)
+        self.documents = StoredTable(spark, f"{folder}/tracked_documents", tracked, key=PASSENGER_DOCUMENTS.names)
+
+    def start_from(self, documents: DataFrame) -> None:
+        """Store the rows that the changes apply to, unless an earlier run has."""
+        _start_tracking(self.documents, documents)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The documents that are held now, or were at an older version."""
+        return self.documents.read(version=version).where(~F.col("is_deleted")).select(PASSENGER_DOCUMENTS.names)
+
+    def apply(self, changes: DataFrame, step: Step | None = None) -> None:
+        """Take each change's old number away and hold its new one, once. Per document the latest change wins."""
+        numbers = "stack(2, nullif(old_number, new_number), true, new_number, false) AS (doc_number, is_deleted)"
+        _merge_latest(self.documents, changes.selectExpr("*", numbers).where(present(self.documents.key)), step)
+
+
 class PassengerStore:
     """A stored passengers table that takes changes, with its counts per full name and its clusters.
 
@@ -39,8 +70,7 @@ class PassengerStore:
 
     def start_from(self, passengers: DataFrame) -> None:
         """Store the rows that the changes apply to, unless an earlier run has."""
-        untouched = {"change_id": F.lit(None), "changed_at": F.lit(None), "is_deleted": F.lit(False)}
-        self.passengers.overwrite(passengers.withColumns(untouched), Step("first load", 1))
+        _start_tracking(self.passengers, passengers)
 
     def read(self, ids: DataFrame | None = None) -> DataFrame:
         """The present passengers, each with the ``change_id`` that made it, null for untouched rows."""
@@ -48,13 +78,7 @@ class PassengerStore:
 
     def apply(self, changes: DataFrame, step: Step | None = None) -> None:
         """Merge corrections, inserts and deletions. Per id the latest ``changed_at``, then ``change_id``, wins."""
-        change = F.struct("changed_at", "change_id", "is_deleted", *RECORD_FIELDS)
-        latest = changes.groupBy(F.col("passenger_id").alias("id")).agg(F.max(change).alias("it")).select("id", "it.*")
-        stored = self.passengers.read(only=changes.select(F.col("passenger_id").alias("id")).distinct())
-        moment = F.struct("changed_at", "change_id")
-        applied = stored.where(F.col("change_id").isNotNull()).select("id", moment.alias("applied"))
-        newer = latest.join(applied, "id", "left").where(F.col("applied").isNull() | (F.col("applied") < moment))
-        self.passengers.merge(newer, step)
+        _merge_latest(self.passengers, changes.withColumnRenamed("passenger_id", "id"), step)
 
     def refresh_name_counts(self) -> None:
         """Bring the counts per full name up to date; a name that no record carries any more goes."""
@@ -72,23 +96,41 @@ class PassengerStore:
         return moved.where(F.greatest(before, after) > 1).withColumn("outcome", outcome.otherwise("shrunk"))
 
     def refresh_clusters(self, documents: DataFrame) -> None:
-        """Bring the cluster of every id up to date. ``documents`` must be the same in every call."""
+        """Bring the cluster of every id up to date with the passengers, given the documents that the clusters know."""
         changes = self.passengers.changes_unseen_by(self.clusters)
         if not changes.since:
             self.clusters.overwrite(passport_clusters(self.read(), documents), changes.step)
-        elif not self.clusters.has_taken(changes.step):
-            ids = self._reach_of(spool(changes.before.union(changes.after).select("id").distinct()), documents)
-            their_documents = skew_join(documents, ids.toDF("passenger_id"), ["passenger_id"], "left_semi")
-            fresh = passport_clusters(materialize(self.read(ids)), their_documents).select("id", "cluster_id")
-            moved = _side_by_side(self.clusters.read(only=ids), fresh, ["id"], "cluster")
-            moved = moved.select("id", F.col("cluster_after").alias("cluster_id"))
-            self.clusters.merge(moved, changes.step, remove=F.col("cluster_id").isNull())
+        else:
+            self._recluster(changes, "id", documents)
+
+    def follow_documents(self, store: DocumentStore) -> None:
+        """Bring the cluster of every id up to date with stored documents and with the passengers."""
+        changes = store.documents.changes_unseen_by(self.clusters, "documents")
+        if changes.since:
+            self.refresh_clusters(store.read(version=changes.since))
+            self._recluster(changes, "passenger_id", store.read())
+        else:
+            self.clusters.truncate()
+            self.refresh_clusters(store.read())
+            self.clusters.merge(self.clusters.read().limit(0), changes.step)
 
     def ids_moved_since(self, version: int) -> DataFrame:
         """The ids that have come, gone or changed cluster since a version of the clusters."""
         clusters = self.clusters.changes_since(version)
         return _side_by_side(clusters.before, clusters.after, ["id"], "cluster")
 
+    def _recluster(self, changes: Changes, id_column: str, documents: DataFrame) -> None:
+        """Cluster anew all ids that the changed rows can affect, and merge in those that have moved."""
+        if self.clusters.has_taken(changes.step):
+            return
+        changed = changes.before.union(changes.after).select(F.col(id_column).alias("id")).dropna().distinct()
+        ids = self._reach_of(spool(changed), documents)
+        their_documents = skew_join(documents, ids.toDF("passenger_id"), ["passenger_id"], "left_semi")
+        fresh = passport_clusters(materialize(self.read(ids)), their_documents).select("id", "cluster_id")
+        moved = _side_by_side(self.clusters.read(only=ids), fresh, ["id"], "cluster")
+        moved = moved.select("id", F.col("cluster_after").alias("cluster_id"))
+        self.clusters.merge(moved, changes.step, remove=F.col("cluster_id").isNull())
+
     def _reach_of(self, changed: DataFrame, documents: DataFrame) -> DataFrame:
         """The changed ids, and all ids in a cluster with one of them or with a holder of their passports."""
         held = usable_passports(documents).toDF("id", "doc_number")
@@ -124,6 +166,26 @@ class NamePairStore:
         return self.pairs.changes_since(version).after
 
 
+def latest_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key, the change with the latest ``changed_at``, then ``change_id``."""
+    change = F.struct("changed_at", "change_id", *changes.drop("changed_at", "change_id", *key).columns)
+    return changes.groupBy(*key).agg(F.max(change).alias("it")).select(*key, "it.*")
+
+
+def _start_tracking(table: StoredTable, rows: DataFrame) -> None:
+    untouched = {"change_id": F.lit(None), "changed_at": F.lit(None), "is_deleted": F.lit(False)}
+    table.overwrite(rows.withColumns(untouched), Step("first load", 1))
+
+
+def _merge_latest(table: StoredTable, changes: DataFrame, step: Step | None) -> None:
+    """Merge each key's latest change into a table, unless the table has taken that one or a later one."""
+    stored = table.read(only=changes.select(table.key).distinct())
+    moment = F.struct("changed_at", "change_id")
+    applied = stored.where(F.col("change_id").isNotNull()).select(*table.key, moment.alias("applied"))
+    latest = latest_changes(changes.select(table.schema.names), table.key).join(applied, table.key, "left")
+    table.merge(latest.where(F.col("applied").isNull() | (F.col("applied") < moment)), step)
+
+
 def _side_by_side(before: DataFrame, after: DataFrame, key: Sequence[str], label: str) -> DataFrame:
     """The keys whose one value differs between two tables, with ``<label>_before`` and ``<label>_after``."""
     both = before.toDF(*key, f"{label}_before").join(after.toDF(*key, f"{label}_after"), list(key), "full")

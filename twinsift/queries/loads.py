@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterator, Mapping
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from twinsift.jobs import loading
 from twinsift.jobs.loading import ID_COLUMNS, LoadMode
+from twinsift.jobs.publishing import publish, published_folder
+from twinsift.jobs.upkeep import latest_changes
 from twinsift.operators.fuzzy import firstname_matches
 from twinsift.operators.quality import counts_and_samples
 from twinsift.plans.lineage import materialize, new_workspace
@@ -78,6 +81,32 @@ def load_in_batches_with_restart(
     )
 
 
+def publish_loaded_tables(
+    spark: SparkSession, data_dir: str, output: str | None = None, names: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Publish both tables under catalog names, before and after changes, and count what other tools then see."""
+    tables = loading.registry_tables(spark, output or new_workspace(spark, "published"))
+    names = names or {name: f"{name}_{uuid.uuid4().hex}" for name in tables}
+
+    def release(number: int) -> Iterator[DataFrame]:
+        for name, table in tables.items():
+            publish(table, names[name])
+            files = spark.read.parquet(published_folder(spark, names[name]), recursiveFileLookup=True)
+            for way, rows in (("name", spark.table(names[name])), ("path", files)):
+                labels = [f"{number}L AS release_no", f"'{name}' AS table_name", f"'{way}' AS read_by"]
+                counts = ["nvl(sum(count), 0) AS rows_count", "count(*) AS distinct_rows"]
+                ids = f"count(DISTINCT {ID_COLUMNS[name]}) AS distinct_ids"
+                yield rows.groupBy(rows.columns).count().selectExpr(*labels, *counts, ids)
+
+    for name, table in tables.items():
+        loading.load(table, read_table(spark, data_dir, name), LoadMode.DROP)
+    first = materialize(union_all(release(1)))
+    changes = read_table(spark, data_dir, "passenger_changes").withColumnRenamed("passenger_id", "id")
+    tables["passengers"].merge(latest_changes(changes, ["id"]), remove=F.col("is_deleted"))
+    loading.load(tables["passenger_documents"], read_table(spark, data_dir, "passenger_documents"), LoadMode.DROP)
+    return union_all([first, *release(2)])
+
+
 def table_counts_and_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's row count and five of its rows."""
     return counts_and_samples({name: read_table(spark, data_dir, name) for name in ID_COLUMNS})

@@ -5,6 +5,7 @@ from __future__ import annotations
 from twinsift.queries.shared_sql import (
     ACCEPTED_DOCUMENTS,
     ACCEPTED_PASSENGERS,
+    CHANGED_PASSENGERS,
     JUDGED_DOCUMENT_LINES,
     JUDGED_PASSENGER_LINES,
     distance,
@@ -42,3 +43,16 @@ SELECT lastname, patronymic, a.firstname AS firstname_variant_1, b.firstname AS
     {distance("a.firstname", "b.firstname")} AS name_distance, a.n + b.n AS total_possible_duplicates
 FROM loaded a JOIN loaded b USING (lastname, patronymic) WHERE a.firstname < b.firstname AND name_distance <= 2
 UNION ALL SELECT lastname, patronymic, firstname, firstname, 0, n FROM loaded WHERE n > 1"""
+
+
+def _release(number: int, name: str, rows: str, id_column: str) -> str:
+    return f"""SELECT {number}::BIGINT AS release_no, '{name}' AS table_name, unnest(['name', 'path']) AS read_by,
+    count(*) AS rows_count, count(DISTINCT t) AS distinct_rows, count(DISTINCT {id_column}) AS distinct_ids
+    FROM {rows} t"""
+
+
+PUBLISH_LOADED_TABLES = f"""
+{_release(1, "passengers", "passengers", "id")}
+UNION ALL {_release(1, "passenger_documents", "passenger_documents", "passenger_id")}
+UNION ALL {_release(2, "passengers", f"(SELECT * EXCLUDE (change_id) FROM {CHANGED_PASSENGERS})", "id")}
+UNION ALL {_release(2, "passenger_documents", "passenger_documents", "passenger_id")}"""

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinsift.operators import clusters, merging, pooling, splitting
+from twinsift.jobs.person_registry import RegistryInputs, build_registry
+from twinsift.operators import clusters, households, merging, pooling, splitting, strategies
 from twinsift.plans.lineage import new_workspace
 from twinsift.sources.stored_table import store
 from twinsift.sources.tables import read_passengers, read_registry, read_table
@@ -62,3 +63,20 @@ def remove_exact_duplicates(spark: SparkSession, data_dir: str, output: str | No
     kept, removed = merging.without_exact_duplicates(read_passengers(spark, data_dir))
     store(removed, f"{output}/removed_passengers")
     return store(kept, f"{output}/kept_passengers")
+
+
+def household_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different persons who share a phone or a parent's passport, so that relatives are not merged."""
+    return households.households(*read_registry(spark, data_dir))
+
+
+def merge_strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging by each kind of check would do to the table, and how often clerks would agree."""
+    reviews = read_table(spark, data_dir, "reviewed_pairs")
+    return strategies.compare_merge_strategies(*read_registry(spark, data_dir), reviews)
+
+
+def build_person_registry(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Take in the new lines and all changes, then store and describe the merged persons."""
+    inputs = RegistryInputs(*(read_table(spark, data_dir, name) for name in RegistryInputs._fields))
+    return build_registry(inputs, output or new_workspace(spark, "person-registry")).overview(inputs.passengers)

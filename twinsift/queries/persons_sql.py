@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 from twinsift.queries.shared_sql import (
+    ACCEPTED_DOCUMENTS,
+    ACCEPTED_PASSENGERS,
     CLUSTERS,
     NAME,
     NAMED,
     NAMES,
+    NEAR,
+    PASSPORT_ROWS,
     REAL_BIRTH_DATE,
     REAL_NUMBER,
     TOTAL_DISTANCE,
+    changed_documents,
+    changed_passengers,
     components,
+    distance,
     near_names,
     passport_links,
 )
@@ -57,13 +64,14 @@ SELECT own.firstname, own.lastname, own.patronymic, own.n AS records_count,
         (sum(own.n) OVER (PARTITION BY cluster_id))::BIGINT AS family_records
 FROM {components("links", "links")} JOIN ranked own USING (id) JOIN ranked main ON main.id = cluster_id"""
 
-GOLDEN_RECORDS = f"""
-WITH records AS MATERIALIZED (FROM passengers JOIN {CLUSTERS} USING (id))
+_MERGED_RECORDS = f"""
 SELECT cluster_id, {NAME}, birth_date, phone_number, passengers_count
 FROM (SELECT cluster_id, count(DISTINCT id) AS passengers_count FROM records GROUP BY ALL)
 {_commonest("firstname", "''")} {_commonest("lastname", "''")} {_commonest("patronymic", "''")}
 {_commonest("birth_date", "DATE '1990-01-01'")} {_commonest("phone_number", "'', '00000000000'")}"""
 
+GOLDEN_RECORDS = f"WITH records AS MATERIALIZED (FROM passengers JOIN {CLUSTERS} USING (id)) {_MERGED_RECORDS}"
+
 MERGED_PERSON_DOCUMENTS = f"""
 SELECT cluster_id, doc_type, doc_number, count(DISTINCT id) AS holders_count, count(*) AS rows_count
 FROM passenger_documents JOIN {CLUSTERS} ON id = passenger_id
@@ -74,3 +82,56 @@ SELECT *, count(*) OVER same - 1 AS removed_count FROM passengers
 WINDOW same AS (PARTITION BY {NAME}, birth_date, CASE WHEN {NAMED} AND {REAL_BIRTH_DATE} THEN NULL
     ELSE (id, phone_number) END)
 QUALIFY row_number() OVER (same ORDER BY id, phone_number NULLS LAST) = 1"""
+
+HOUSEHOLD_GROUPS = f"""
+WITH persons AS MATERIALIZED (SELECT id, cluster_id AS person_id FROM {CLUSTERS}),
+phones AS (SELECT id, regexp_replace(phone_number, '[^0-9]', '', 'g') AS phone FROM passengers
+    WHERE regexp_matches(phone_number, '[1-9]')),
+held AS MATERIALIZED (FROM {PASSPORT_ROWS} WHERE {REAL_NUMBER} AND {REAL_BIRTH_DATE} AND lastname IS NOT NULL),
+ties AS MATERIALIZED (
+    SELECT a.id, b.id AS other FROM persons a JOIN persons b USING (person_id)
+    UNION SELECT a.id, b.id FROM phones a JOIN phones b USING (phone)
+    UNION SELECT a.id, b.id FROM held a JOIN held b USING (doc_number)
+    WHERE abs(year(a.birth_date) - year(b.birth_date)) >= 16 AND {distance("a.lastname", "b.lastname")} <= 2)
+SELECT id, person_id, cluster_id AS household_id,
+    count(DISTINCT person_id) OVER (PARTITION BY cluster_id) AS persons_count
+FROM persons JOIN {components("passengers", "ties")} USING (id)"""
+
+
+def _merging_by(case: int, rows: str, rule: str) -> str:
+    links = f"(SELECT a.id, b.id AS other FROM {rows} a, {rows} b WHERE {rule})"
+    verdicts = """SELECT count(*) FROM reviewed_pairs JOIN placed a ON a.id = id_1 JOIN placed b ON b.id = id_2
+        WHERE a.cluster_id = b.cluster_id"""
+    return f"""(WITH placed AS MATERIALIZED (FROM {components("passengers", links)})
+    SELECT {case}::BIGINT AS case_no, count(*) AS persons_count, coalesce(max(ids), 0) AS largest_person,
+        count(*) FILTER (dates > 1) AS mixed_birth_persons,
+        ({verdicts} AND same_person) AS confirmed_joined, ({verdicts} AND NOT same_person) AS denied_joined
+    FROM (SELECT count(DISTINCT id) AS ids, count(DISTINCT birth_date) FILTER ({REAL_BIRTH_DATE}) AS dates
+        FROM placed JOIN passengers USING (id) GROUP BY cluster_id))"""
+
+
+def _equal(*columns: str) -> str:
+    return " AND ".join(f"a.{column} = b.{column}" for column in columns)
+
+
+MERGE_STRATEGY_COMPARISON = f"""
+{_merging_by(1, "passengers", _equal("firstname", "lastname", "patronymic"))}
+UNION ALL {_merging_by(2, PASSPORT_ROWS, _equal("firstname", "lastname", "patronymic", "doc_number"))}
+UNION ALL {_merging_by(3, "passengers", f"{_equal('lastname', 'patronymic')} AND {NEAR}")}
+UNION ALL {_merging_by(7, "passengers", NEAR)}
+UNION ALL {_merging_by(8, PASSPORT_ROWS, _equal("firstname", "doc_number"))}
+UNION ALL {_merging_by(11, PASSPORT_ROWS, f"{_equal('doc_number')} AND {NEAR}")}"""
+
+BUILD_PERSON_REGISTRY = f"""
+WITH all_passengers AS (FROM passengers UNION ALL SELECT * EXCLUDE (line_id, received_at) FROM {ACCEPTED_PASSENGERS}),
+all_documents AS (FROM passenger_documents UNION ALL SELECT * EXCLUDE (line_id) FROM {ACCEPTED_DOCUMENTS}),
+people AS MATERIALIZED (FROM {changed_passengers("all_passengers")}),
+papers AS MATERIALIZED (FROM {changed_documents("all_documents")}),
+placed AS MATERIALIZED (FROM {components("people", passport_links("people", "papers"))}),
+records AS MATERIALIZED (FROM people JOIN placed USING (id))
+SELECT *,
+    (SELECT count(*) FROM placed ANTI JOIN passengers USING (id) WHERE cluster_id = merged.cluster_id)
+        AS new_passengers_count,
+    (SELECT count(DISTINCT (doc_type, doc_number)) FROM papers JOIN placed ON id = passenger_id
+        WHERE cluster_id = merged.cluster_id AND doc_type IS NOT NULL AND doc_number IS NOT NULL) AS documents_count
+FROM ({_MERGED_RECORDS}) merged"""

@@ -39,9 +39,9 @@ def name_counts(table: str) -> str:
     return f"(SELECT {NAME}, count(*) AS n FROM {table} WHERE {NAMED} GROUP BY ALL)"
 
 
-def passport_rows(table: str) -> str:
+def passport_rows(table: str, documents: str = "passenger_documents") -> str:
     """Each row of a passengers table with each of its id's passport rows."""
-    return f"""(SELECT p.*, doc_type, doc_number FROM {table} p JOIN passenger_documents d ON d.passenger_id = p.id
+    return f"""(SELECT p.*, doc_type, doc_number FROM {table} p JOIN {documents} d ON d.passenger_id = p.id
         WHERE doc_type = 'passport' AND doc_number IS NOT NULL)"""
 
 
@@ -70,9 +70,10 @@ def near_names(names: str) -> str:
         WHERE {IN_ORDER} AND {NEAR}"""
 
 
-def passport_links(table: str) -> str:
+def passport_links(table: str, documents: str = "passenger_documents") -> str:
     """Every ``id`` with every ``other`` that holds one of its real passports under a near name."""
-    held = f"(SELECT DISTINCT id, {NAME}, doc_number FROM {passport_rows(table)} WHERE {NAMED} AND {REAL_NUMBER})"
+    rows = passport_rows(table, documents)
+    held = f"(SELECT DISTINCT id, {NAME}, doc_number FROM {rows} WHERE {NAMED} AND {REAL_NUMBER})"
     return f"""(SELECT DISTINCT a.id, b.id AS other FROM {held} a JOIN {held} b USING (doc_number)
         WHERE a.id <> b.id AND {NEAR})"""
 
@@ -84,14 +85,31 @@ FIRSTNAME_CANDIDATES = f"""(SELECT lastname, patronymic, a.firstname AS firstnam
         {distance("a.firstname", "b.firstname")} AS name_distance, {COUNTS}
     FROM {NAMES} a JOIN {NAMES} b USING (lastname, patronymic) WHERE a.firstname < b.firstname)"""
 
-CHANGED_PASSENGERS = f"""(
-    SELECT *, NULL::BIGINT AS change_id FROM passengers WHERE id NOT IN (SELECT passenger_id FROM passenger_changes)
+
+def changed_passengers(table: str) -> str:
+    """A passengers table after the latest change of each id."""
+    return f"""(
+    SELECT *, NULL::BIGINT AS change_id FROM {table} WHERE id NOT IN (SELECT passenger_id FROM passenger_changes)
     UNION ALL
     SELECT passenger_id, {NAME}, birth_date, phone_number, change_id FROM passenger_changes
     QUALIFY row_number() OVER (PARTITION BY passenger_id ORDER BY changed_at DESC, change_id DESC) = 1
         AND NOT is_deleted)"""
 
 
+def changed_documents(table: str) -> str:
+    """A documents table after the latest change that names each document."""
+    return f"""(WITH winners AS (
+        SELECT * FROM (SELECT *, unnest([old_number, new_number]) AS doc_number FROM document_changes)
+        WHERE doc_type IS NOT NULL AND doc_number IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY passenger_id, doc_type, doc_number ORDER BY changed_at DESC, change_id DESC) = 1)
+    SELECT * FROM {table} ANTI JOIN winners USING (passenger_id, doc_type, doc_number)
+    UNION ALL SELECT passenger_id, doc_type, doc_number FROM winners WHERE doc_number = new_number)"""
+
+
+CHANGED_PASSENGERS = changed_passengers("passengers")
+
+
 def _integer(key: str) -> str:
     return f"""WHEN (json_type(o, '{key}') IN ('BIGINT', 'UBIGINT')
         AND try_cast(o->>'{key}' AS BIGINT) IS NOT NULL) IS NOT TRUE THEN '{key}'"""

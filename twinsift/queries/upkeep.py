@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinsift.jobs.upkeep import NamePairStore, PassengerStore
+from twinsift.jobs.upkeep import DocumentStore, NamePairStore, PassengerStore
 from twinsift.plans.lineage import new_workspace
 from twinsift.sources.tables import read_passengers, read_table
 
@@ -37,6 +37,18 @@ def update_person_clusters(spark: SparkSession, data_dir: str, output: str | Non
     return passengers.ids_moved_since(version)
 
 
+def update_clusters_after_document_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The ids whose stored cluster changes when passports are added, corrected or withdrawn."""
+    output = output or new_workspace(spark, "document-store")
+    passengers, documents = _stored_passengers(spark, data_dir, output), DocumentStore(spark, output)
+    documents.start_from(read_table(spark, data_dir, "passenger_documents"))
+    passengers.follow_documents(documents)
+    version = passengers.clusters.version()
+    documents.apply(read_table(spark, data_dir, "document_changes"))
+    passengers.follow_documents(documents)
+    return passengers.ids_moved_since(version)
+
+
 def new_fuzzy_pairs_after_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The pairs of names one typo apart that the registrations add to those of the stored passengers."""
     pairs = NamePairStore(spark, output or new_workspace(spark, "name-pairs"))

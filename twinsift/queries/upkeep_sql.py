@@ -10,6 +10,7 @@ from twinsift.queries.shared_sql import (
     NAMES,
     TOTAL_DISTANCE,
     VARIANTS,
+    changed_documents,
     components,
     name_counts,
     near_names,
@@ -30,6 +31,12 @@ SELECT id, a.cluster_id AS cluster_before, b.cluster_id AS cluster_after
 FROM {CLUSTERS} a FULL JOIN {components(CHANGED_PASSENGERS, passport_links(CHANGED_PASSENGERS))} b USING (id)
 WHERE cluster_before IS DISTINCT FROM cluster_after"""
 
+UPDATE_CLUSTERS_AFTER_DOCUMENT_CHANGES = f"""
+WITH papers AS MATERIALIZED (FROM {changed_documents("passenger_documents")})
+SELECT id, a.cluster_id AS cluster_before, b.cluster_id AS cluster_after
+FROM {CLUSTERS} a JOIN {components("passengers", passport_links("passengers", "papers"))} b USING (id)
+WHERE cluster_before <> cluster_after"""
+
 NEW_FUZZY_PAIRS_AFTER_LOAD = f"""
 WITH everyone AS MATERIALIZED (
     SELECT {NAME}, bool_and(arrived) AS is_new

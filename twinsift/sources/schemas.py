@@ -37,6 +37,9 @@ REGISTRATIONS = schema_of(
 PASSENGER_CHANGES = schema_of(
     schema_of(change_id=BIGINT, passenger_id=BIGINT, changed_at=TIMESTAMP, is_deleted=BOOLEAN), RECORD
 )
+DOCUMENT_CHANGES = schema_of(
+    change_id=BIGINT, passenger_id=BIGINT, changed_at=TIMESTAMP, doc_type=STRING, old_number=STRING, new_number=STRING
+)
 
 TABLE_SCHEMAS = {
     "passengers": PASSENGERS,
@@ -45,6 +48,7 @@ TABLE_SCHEMAS = {
     "document_lines": JSON_LINES,
     "registrations": REGISTRATIONS,
     "passenger_changes": PASSENGER_CHANGES,
+    "document_changes": DOCUMENT_CHANGES,
     "reviewed_pairs": schema_of(review_id=BIGINT, id_1=BIGINT, id_2=BIGINT, same_person=BOOLEAN),
     "name_dictionary": schema_of(spelling=STRING, name_kind=STRING, gender=STRING),
     "letter_map": schema_of(letter=STRING, latin=STRING),
