@@ -17,8 +17,9 @@ from twinsift.llm.repeats import remove_repeats
 from twinsift.llm.run_index import RunIndex
 
 
-def index_of(strings):
-    return RunIndex(np.frombuffer(b"".join(strings), np.uint8), offsets_of([len(string) for string in strings]))
+def index_of(strings, copies):
+    offsets = offsets_of([len(string) for string in strings])
+    return RunIndex(np.frombuffer(b"".join(strings), np.uint8), offsets, np.array(copies))
 
 
 @pytest.mark.parametrize("seed", range(8))
@@ -26,17 +27,19 @@ def test_matching_statistics_are_the_longest_matches_elsewhere(seed):
     draw = random.Random(seed)
     strings = [bytes(draw.choices(b"\x00a\xff"[: 1 + seed % 3], k=draw.randint(1, 40))) for _ in range(1 + seed)]
     strings += strings[: seed % 2]
-    suffixes = [string[at:] for string in strings for at in range(len(string))]
+    copies = [1 + (number % 4 == 3) for number in range(len(strings))]
+    seconds = [string for string, count in zip(strings, copies, strict=True) if count > 1]
+    suffixes = [string[at:] for string in strings + seconds for at in range(len(string))]
     expected = [
         max((len(commonprefix([own, other])) for there, other in enumerate(suffixes) if there != here), default=0)
         for here, own in enumerate(suffixes)
     ]
-    assert np.maximum(*index_of(strings).matching_statistics()).tolist() == expected
+    assert np.maximum(*index_of(strings, copies).matching_statistics()).tolist() == expected[: sum(map(len, strings))]
 
 
 def test_copies_add_hardly_any_runs():
     text = prose(random.Random(0), 300).encode()
-    assert index_of([text] * 20).runs <= index_of([text]).runs + 20
+    assert index_of([text] * 20, [1] * 20).runs <= index_of([text], [20]).runs + 20
 
 
 def by_counting_windows(rows, length):

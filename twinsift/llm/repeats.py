@@ -146,9 +146,7 @@ def _segments(layout: bytes, ranks: np.ndarray, _: np.ndarray, length: int) -> p
 def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         anchors, kinds = batch["anchor"].to_numpy(), batch["bytes"].dictionary_encode().indices.to_numpy()
-        # Two copies of a segment tell the index all that any number would.
-        is_further_copy = np.append([False, False], kinds[2:] == kinds[:-2])[: len(kinds)]
-        sizes = np.diff(flat_bytes(batch["bytes"])[1]) * ~is_further_copy
+        sizes = np.diff(flat_bytes(batch["bytes"])[1]) * (np.diff(kinds, prepend=-1) != 0)
         for rows in stretches(offsets_of(sizes), PIECE_BYTES):
             neighbours = anchors[[max(rows.start - 1, 0), min(rows.stop, len(anchors) - 1)]]
             yield from _search_piece(batch[rows], np.isin(anchors[rows], neighbours), length)
@@ -156,13 +154,11 @@ def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
 
 def _search_piece(segments: pa.RecordBatch, goes_on: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
     """The spans that repeat within a piece, and the distinct windows of segments whose anchor ``goes_on`` elsewhere."""
-    encoded = segments["bytes"].dictionary_encode()
-    kinds = encoded.indices.to_numpy()
-    _, examples, copies = np.unique(kinds, return_index=True, return_counts=True)
-    copies = np.minimum(copies, 2)
-    indexed = np.repeat(examples, copies)
+    kinds = segments["bytes"].dictionary_encode().indices.to_numpy()
+    _, indexed, copies = np.unique(kinds, return_index=True, return_counts=True)
     data, offsets = flat_bytes(segments["bytes"].take(indexed))
-    above, below = RunIndex(data, offsets).matching_statistics()
+    # Two copies of a segment tell the index all that any number would.
+    above, below = RunIndex(data, offsets, np.minimum(copies, 2)).matching_statistics()
     is_repeated = np.maximum(above, below) >= length
 
     def findings(rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray, digests: pa.Array) -> pa.RecordBatch:
@@ -171,10 +167,9 @@ def _search_piece(segments: pa.RecordBatch, goes_on: np.ndarray, length: int) ->
         return pa.record_batch([ids, text_hashes, starts, starts + sizes, digests], _FINDINGS)
 
     starts, stops = true_runs(is_repeated)
-    string = offsets_of(copies)[kinds]
-    row, run = expand_ranges(np.searchsorted(starts, offsets[string]), np.searchsorted(starts, offsets[string + 1]))
+    row, run = expand_ranges(np.searchsorted(starts, offsets[kinds]), np.searchsorted(starts, offsets[kinds + 1]))
     sizes = (stops - starts + length - 1)[run]
-    yield findings(row, starts[run] - offsets[string[row]], sizes, pa.nulls(len(row), pa.binary()))
+    yield findings(row, starts[run] - offsets[kinds[row]], sizes, pa.nulls(len(row), pa.binary()))
 
     string, window = expand_ranges(offsets[:-1], np.where(goes_on[indexed], offsets[1:] - length + 1, offsets[:-1]))
     string, window = string[above[window] < length], window[above[window] < length]

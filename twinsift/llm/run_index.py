@@ -18,63 +18,77 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The positions in the order of their suffixes, by prefix doubling. The last symbol must be unique."""
     if max(len(symbols), symbols.max()) >> _POSITION_BITS:
         raise ValueError(f"cannot index {len(symbols)} symbols at once")
-    places, ranks, span = np.arange(len(symbols)), symbols.astype(np.int64), 1
-    while True:
-        keys = ranks << 2 * _POSITION_BITS | places
-        keys[:-span] |= ranks[span:] << _POSITION_BITS
+    order = np.argsort(symbols.astype(np.min_scalar_type(symbols.max())), kind="stable")
+    # A suffix's rank is the first row of those that it is still tied with. Only tied rows are sorted again.
+    ranks = offsets_of(np.bincount(symbols)).astype(np.int32)[symbols]
+    rows, places, span = np.arange(len(order), dtype=np.int32), order.copy(), 1
+    heads = ranks[places]
+    while len(rows):
+        keys = heads.astype(np.int64)
+        for part in (ranks[span:].take(places, mode="clip"), places):
+            keys <<= _POSITION_BITS
+            keys |= part
         keys.sort()
-        order = keys & (1 << _POSITION_BITS) - 1
+        np.bitwise_and(keys, (1 << _POSITION_BITS) - 1, out=places)
         keys >>= _POSITION_BITS
-        differs = keys[1:] != keys[:-1]
-        if differs.all():
-            return order
-        ranks[order], span = offsets_of(differs), 2 * span
+        borders = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
+        ranks[places] = heads = np.maximum.accumulate(rows * borders[:-1])
+        is_settled = borders[:-1] & borders[1:]
+        settled, tied = np.flatnonzero(is_settled), np.flatnonzero(~is_settled)
+        order[rows[settled]] = places[settled]
+        rows, places, heads, span = rows[tied], places[tied], heads[tied], 2 * span
+    return order
 
 
 class RunIndex:
-    """The index of the strings between neighbouring ``offsets`` of ``data``. No match crosses a string's end."""
+    """The index of the strings between neighbouring ``offsets`` of ``data``, each in so many ``copies``.
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    The suffixes of copies lie next to each other in sorted order, so copies only make runs longer. No match crosses
+    a string's end.
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, copies: np.ndarray):
         self._offsets, count = offsets, len(offsets) - 1
-        # String s ends in a terminator of its own, the symbol s, so its empty suffix is row s.
+        # String s ends in a terminator of its own, the symbol s, so the empty suffixes are the first rows.
         symbols = np.insert(data.astype(np.int32) + count, offsets[1:], np.arange(count))
+        self._end_rows = offsets_of(copies)[:-1].astype(np.int32)
         suffixes = suffix_array(symbols)
-        transform = symbols[suffixes - 1]
-        self._first_rows = run_starts(transform)
-        self._last_rows = np.append(self._first_rows[1:], len(symbols)) - 1
+        bounds = np.append(run_starts(symbols[suffixes - 1]), len(symbols))
+        rows = offsets_of(np.repeat(copies, np.diff(offsets) + 1)[suffixes])[bounds]
+        first_samples, last_samples = suffixes[bounds[:-1]], suffixes[bounds[1:] - 1]
 
         # One step back in the text takes the runs, ordered by symbol, to consecutive rows.
-        order = np.argsort(transform[self._first_rows], kind="stable")
-        self._targets, self._above, self._below = np.zeros((3, len(order)), np.int64)
-        self._targets[order] = offsets_of((self._last_rows - self._first_rows + 1)[order])[:-1]
-        last_samples, first_samples = suffixes[self._last_rows[order[:-1]]], suffixes[self._first_rows[order[1:]]]
+        order = np.argsort(symbols[first_samples - 1].astype(np.min_scalar_type(count + 255)), kind="stable")
+        targets, above, below = np.zeros((3, len(order)), np.int32)
+        targets[order] = offsets_of(np.diff(rows)[order])[:-1]
         room = np.repeat(offsets[1:] + np.arange(count), np.diff(offsets) + 1) - np.arange(len(symbols))
-        common = _common_lengths(np.insert(data, offsets[1:], 0), room, last_samples - 1, first_samples - 1)
-        self._below[order[:-1]] = self._above[order[1:]] = common
+        neighbours = last_samples[order[:-1]] - 1, first_samples[order[1:]] - 1
+        below[order[:-1]] = above[order[1:]] = _common_lengths(np.insert(data, offsets[1:], 0), room, *neighbours)
+        self._runs = np.stack([rows[:-1], rows[1:] - 1, targets - rows[:-1], above, below], axis=1, dtype=np.int32)
 
     @property
     def runs(self) -> int:
-        return len(self._first_rows)
+        return len(self._runs)
 
     def matching_statistics(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each byte, how far the text from there matches the suffixes just above and below it in sorted order.
+        """For each byte of a first copy, how far its suffix matches those just above and below it in sorted order.
 
         The larger of the two is its longest match anywhere else. All strings stream backwards through the index
         side by side. Inside a run, a row's neighbours step back with it and both matches grow by one; at a run's
         end the match is with another run's sampled end.
         """
         lengths = np.diff(self._offsets)
-        rows = np.argsort(-lengths)
-        ends, streaming = self._offsets[1:][rows], np.searchsorted(-lengths[rows], -np.arange(lengths.max()))
-        up = down = np.zeros(len(rows), np.int64)
+        strings = np.argsort(-lengths)
+        rows, ends = self._end_rows[strings], self._offsets[1:][strings]
+        streaming = np.searchsorted(-lengths[strings], -np.arange(lengths.max()))
+        run_of_row = np.repeat(np.arange(self.runs, dtype=np.int32), self._runs[:, 1] - self._runs[:, 0] + 1)
+        up = down = np.zeros(len(rows), np.int32)
         above, below = np.zeros((2, self._offsets[-1]), np.int32)
         for step, count in enumerate(streaming.tolist(), 1):
             rows = rows[:count]
-            run = np.searchsorted(self._last_rows, rows)
-            inside = rows - self._first_rows[run]
-            up = np.where(inside == 0, self._above[run], up[:count] + 1)
-            down = np.where(rows == self._last_rows[run], self._below[run], down[:count] + 1)
-            rows, places = self._targets[run] + inside, ends[:count] - step
+            first, last, shift, over, under = self._runs.take(run_of_row.take(rows), axis=0).T
+            up, down = np.where(rows == first, over, up[:count] + 1), np.where(rows == last, under, down[:count] + 1)
+            rows, places = rows + shift, ends[:count] - step
             above[places], below[places] = up, down
         return above, below
 
