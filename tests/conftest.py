@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 
 from tests.messy_registry import messy_tables, write_tables
@@ -36,3 +38,21 @@ def messy_dir(messy_rows, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables({}, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def losing_executors(spark):
+    """Have Spark forget all shuffle output again and again, at growing intervals so that any job can end."""
+    environment, done = spark._jsc.sc().env(), threading.Event()
+
+    def lose():
+        pause = 0.3
+        while not done.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.3
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    yield
+    done.set()
+    thread.join()

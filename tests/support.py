@@ -11,6 +11,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from twinsift.sources.literal import literal_rows
@@ -18,6 +19,8 @@ from twinsift.sources.schemas import TABLE_SCHEMAS
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -2,32 +2,12 @@
 
 from __future__ import annotations
 
-import threading
-
 import pytest
 
 from tests.support import assert_matches_sql
 from tests.test_results_match_sql import QUERIES, STATEMENTS
 
 
-@pytest.fixture
-def losing_executors(spark):
-    """Have Spark forget all shuffle output again and again, at growing intervals so that any job can end."""
-    environment, done = spark._jsc.sc().env(), threading.Event()
-
-    def lose():
-        pause = 0.3
-        while not done.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            pause *= 1.3
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    yield
-    done.set()
-    thread.join()
-
-
 # These number their rows or cut them into ranges, which a careless retry would do differently.
 @pytest.mark.parametrize("name", ["load_in_batches_with_restart", "name_variant_families", "remove_exact_duplicates"])
 def test_results_survive(spark, messy_dir, losing_executors, name):

@@ -23,6 +23,7 @@ def test_a_build_that_is_stopped_midway_ends_like_an_unbroken_one(spark, messy_d
 def test_the_stored_map_equals_a_fresh_one_and_a_rerun_changes_nothing(spark, messy_dir, tmp_path):
     assert upkeep.update_clusters_after_document_changes(spark, messy_dir, str(tmp_path)).count() > 0
     passengers, documents = PassengerStore(spark, str(tmp_path)), DocumentStore(spark, str(tmp_path))
-    held, fresh = bag(documents.read()), bag(passport_clusters(passengers.read(), documents.read()).drop("cluster_size"))
+    held = bag(documents.read())
+    fresh = bag(passport_clusters(passengers.read(), documents.read()).drop("cluster_size"))
     assert upkeep.update_clusters_after_document_changes(spark, messy_dir, str(tmp_path)).count() == 0
     assert (bag(documents.read()), bag(passengers.clusters.read())) == (held, fresh)

@@ -96,7 +96,7 @@ def test_the_report_catches_up_after_a_crash_behind_the_passengers_table(spark,
         (RepeatRegistrations, "flags", "STREAM_REPEAT_REGISTRATIONS"),
     ],
 )
-def test_a_crash_in_the_middle_of_a_batch_changes_nothing(spark, messy_dir, tmp_path, monkeypatch, kind, victim, statement):
+def test_a_crash_within_a_batch_changes_nothing(spark, messy_dir, tmp_path, monkeypatch, kind, victim, statement):
     job = kind(spark, tmp_path, *(read_table(spark, messy_dir, name) for name in kind.tables))
     registrations = read_table(spark, messy_dir, "registrations")
     result = replay(crashing(job, getattr(job, victim), monkeypatch), registrations, batches=2)

@@ -173,7 +173,8 @@ def _load(options: argparse.Namespace) -> None:
 
 def _ingest(options: argparse.Namespace) -> None:
     """Append the valid JSON lines to a table and quarantine the others."""
-    table, quarantine = loading.ingest_files(_session(options), options.lines, _LINE_FORMATS[options.kind], options.table)
+    fields = _LINE_FORMATS[options.kind]
+    table, quarantine = loading.ingest_files(_session(options), options.lines, fields, options.table)
     loading.log_contents({table.path: table, quarantine.path: quarantine})
 
 

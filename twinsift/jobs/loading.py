@@ -111,7 +111,8 @@ def ingest(lines: DataFrame, fields: Sequence[JsonField], path: str) -> Ingested
     """
     judged = _judged_lines(lines.sparkSession, fields, path)
     if judged.exists():
-        known = lines.select("line_id", "json_line").join(judged.read().select("line_id", "line_hash"), "line_id", "left")
+        taken = judged.read().select("line_id", "line_hash")
+        known = lines.select("line_id", "json_line").join(taken, "line_id", "left")
         if clash := known.where("line_hash <> xxhash64(json_line)").first():
             raise ValueError(f"{path} has taken another line under the line_id {clash.line_id}")
         lines = known.where("line_hash IS NULL")
@@ -183,7 +184,8 @@ def _take_lines(lines: DataFrame, fields: Sequence[JsonField], path: str, step:
     """Commit the judged lines once. Both tables follow that commit, so a stop between them loses nothing."""
     spark = lines.sparkSession
     judged = _judged_lines(spark, fields, path)
-    judged.append(parse_lines(lines.selectExpr("line_id", "json_line", "xxhash64(json_line) AS line_hash"), fields), step)
+    hashed = lines.selectExpr("line_id", "json_line", "xxhash64(json_line) AS line_hash")
+    judged.append(parse_lines(hashed, fields), step)
     table = StoredTable(spark, path, typed_schema(fields))
     quarantine = StoredTable(spark, f"{path}_quarantine", REJECTED_LINES)
     for follower, share in ((quarantine, rejected), (table, accepted)):

@@ -36,7 +36,7 @@ NAME_COUNTS = schema_of(FULL_NAME, duplicates_count=BIGINT)
 
 
 class DocumentStore:
-    """A stored documents table that takes additions, corrections and withdrawals, in any order and any number of times."""
+    """A stored documents table that takes additions, corrections and withdrawals, in any order, even twice."""
 
     def __init__(self, spark: SparkSession, folder: str):
         tracked = schema_of(PASSENGER_DOCUMENTS, _LAST_CHANGE)

@@ -114,7 +114,7 @@ def fuzzy_pair_counts(passengers: DataFrame, seed: int = 0) -> DataFrame:
     estimates = [
         (case_no, names_count, pairs)
         for join, cases in _FUZZY_JOINS.items()
-        for case_no, pairs in _sampled_pair_counts(names, join, cases, first_share, seed).items()
+        for case_no, pairs in _sampled_counts(names, join, cases, first_share, seed).items()
     ]
     return literal_rows(passengers.sparkSession, estimates, "case_no bigint, names_count bigint, pairs_estimate bigint")
 
@@ -126,7 +126,7 @@ def similar_names(passengers: DataFrame, threshold: float = 0.8) -> DataFrame:
     return smaller_first(similar_sets(sets, threshold), NAME_ORDER).select(*variant_columns(), "similarity")
 
 
-def _sampled_pair_counts(names: DataFrame, join: tuple, cases: dict[int, str], share: float, seed: int) -> dict[int, int]:
+def _sampled_counts(names: DataFrame, join: tuple, cases: dict[int, str], share: float, seed: int) -> dict[int, int]:
     draws, taken = Draws(seed, NAME_FIELDS), 0.0
     tallies = {case_no: Counter() for case_no in cases}
     while taken < 1 and not all(_is_precise(tally, taken) for tally in tallies.values()):

@@ -101,7 +101,8 @@ class _Level(NamedTuple):
     @classmethod
     def of(cls, members: DataFrame, denied: DataFrame, nodes: DataFrame) -> _Level:
         placed = skew_join(members, nodes, ["id"])
-        traits = placed.groupBy("node", "cluster_id").agg(F.min("day").alias("day"), F.count_distinct("id").alias("size"))
+        figures = F.min("day").alias("day"), F.count_distinct("id").alias("size")
+        traits = placed.groupBy("node", "cluster_id").agg(*figures)
         sizes = traits.groupBy("cluster_id").agg(F.count("*").alias("nodes"))
         traits = materialize(skew_join(traits, sizes, ["cluster_id"]))
         for side in (1, 2):
@@ -126,7 +127,8 @@ class _Level(NamedTuple):
         staying = roles.groupBy("node").agg(F.max_by("stays", "strength").alias("stays")).where("stays").select("node")
         free = skew_join(heard, staying, ["node"], "left_anti")
         moves = materialize(skew_join(free, staying.toDF("target"), ["target"]).selectExpr("node AS id", "target"))
-        clashes = _agreeing(self.denied.selectExpr("node AS id_1", "target AS id_2").where("id_1 < id_2"), moves, "target")
+        opposed = self.denied.selectExpr("node AS id_1", "target AS id_2").where("id_1 < id_2")
+        clashes = _agreeing(opposed, moves, "target")
         return skew_join(moves, clashes.selectExpr("id_2 AS id"), ["id"], "left_anti").toDF("node", "target")
 
     def cut(self, steps: DataFrame) -> DataFrame:

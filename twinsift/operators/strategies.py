@@ -37,7 +37,8 @@ def compare_merge_strategies(passengers: DataFrame, documents: DataFrame, review
     nodes = ids.withColumn("case_no", F.explode(F.lit(list(links)).cast("array<bigint>")))
     placed = nodes.withColumn("node", F.expr("slots + case_no")).join(components, "node", "left")
     placed = materialize(placed.selectExpr("case_no", "id", "nvl(component, node) AS person", "earliest", "latest"))
-    persons = placed.groupBy("case_no", "person").agg(F.expr("count(*) AS ids"), F.expr("min(earliest) < max(latest) AS mixed"))
+    figures = F.expr("count(*) AS ids"), F.expr("min(earliest) < max(latest) AS mixed")
+    persons = placed.groupBy("case_no", "person").agg(*figures)
     first, second = (placed.select("case_no", "person", F.col("id").alias(side)) for side in PAIR)
     joined = skew_join(skew_join(reviews, first, ["id_1"]), second, ["id_2", "case_no", "person"])
     return (
@@ -58,14 +59,15 @@ def _links_by_case(passengers: DataFrame, documents: DataFrame) -> dict[int, Dat
     named = passengers.where(present(NAME_FIELDS))
     names = materialize(named.groupBy(*NAME_FIELDS).agg(F.min("id").alias("first_id")))
     namesakes = materialize(skew_join(named, names, NAME_FIELDS).where("id <> first_id").select("id", "first_id"))
-    near = materialize(each_field_pairs(names).select("first_id_1", "first_id_2", "firstname_distance", "total_distance"))
+    ends = ["first_id_1", "first_id_2"]
+    near = materialize(each_field_pairs(names).select(*ends, "firstname_distance", "total_distance"))
     held = materialize(holders(passengers, passports(documents), required=["firstname"]))
     on_passport = MatchGraph.of(held.where(present(NAME_FIELDS)), ["doc_number"]).materialized()
     return {
         1: namesakes,
         2: on_passport.members.select("id", "first_id"),
-        3: namesakes.union(near.where("firstname_distance = total_distance").select("first_id_1", "first_id_2")),
-        7: namesakes.union(near.select("first_id_1", "first_id_2")),
+        3: namesakes.union(near.where("firstname_distance = total_distance").select(ends)),
+        7: namesakes.union(near.select(ends)),
         8: links_to_first_holder(held, ["firstname", "doc_number"]),
         11: on_passport.links(),
     }

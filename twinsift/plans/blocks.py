@@ -60,7 +60,7 @@ class CrowdedBlocks:
 
 
 def in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Copy rows into tiles, sized by the counts of their key, so that two rows of one key share exactly one ``_tile``."""
+    """Copy rows into tiles, by the counts of their key, so that two rows of a key share exactly one ``_tile``."""
 
     def strips(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy(*keys).agg(F.ceil(F.count("*") / TILE_SIDE).alias(name))

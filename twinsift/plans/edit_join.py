@@ -196,13 +196,13 @@ class _EditJoin:
             yield pairs.where(f"greatest(length({field}_1), length({field}_2)) > {longest}").distinct()
 
     def _segments(self, sides: _Sides) -> _Sides:
-        field, limit = self.fields[0], self.limit
-        return _Sides(signatures.segment_probes(sides.left, field, limit), signatures.segments(sides.right, field, limit))
+        probes = signatures.segment_probes(sides.left, self.fields[0], self.limit)
+        return _Sides(probes, signatures.segments(sides.right, self.fields[0], self.limit))
 
     def _among_many_long_texts(self, sides: _Sides) -> DataFrame:
         """Texts with a common affix would all share its segments. They are compared without it, and only so."""
         field = self.fields[0]
-        texts = sides.left if sides.left is sides.right else union_all(rows.select(*self.block, field) for rows in sides)
+        texts = sides.left if sides.left is sides.right else union_all(it.select(*self.block, field) for it in sides)
         affixes = spool(common_affixes(texts, self.block, field, max(DIRECT_BLOCK_SIZES)))
         sides = sides.map(lambda rows: materialize(with_affixes(rows, self.block, field, affixes)))
 
@@ -242,7 +242,8 @@ class _EditJoin:
             rarer, commoner = (f"if(count_1 <= count_2, {field}_{side}, {field}_{3 - side})" for side in (1, 2))
             visits = close.selectExpr(*self.block, f"{rarer} AS {field}", f"{commoner} AS {place}")
             hosts = sides.left.withColumn(place, F.col(field))
-            pairs = others._close_pairs(_Sides(hosts.unionByName(materialize(skew_join(sides.left, visits, key))), hosts))
+            guests = materialize(skew_join(sides.left, visits, key))
+            pairs = others._close_pairs(_Sides(hosts.unionByName(guests), hosts))
             return self._oriented(pairs.where(f"{field}_1 <> {field}_2 OR {_is_in_order(self.fields)}").drop(place))
 
         meeting = F.expr(f"if(count_1 <= count_2, '2' || {field}_2, '1' || {field}_1)")

@@ -11,9 +11,9 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinsift.session import is_local
+from twinsift.session import by_default, is_local
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _spooled: ContextVar[list[str] | None] = ContextVar("spooled", default=None)
 _spool_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -51,7 +51,7 @@ def spool(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """
     spark = reader or rows.sparkSession
     path = new_workspace(spark, "spool")
-    with _freeing_shuffles(rows.sparkSession):
+    with by_default(rows.sparkSession, _SHUFFLE_CLEANUP):
         rows.write.parquet(path)
     if (made := _spooled.get()) is not None:
         made.append(path)
@@ -83,14 +83,3 @@ def temporary_spools(spark: SparkSession) -> Iterator[None]:
 def _remove_spool(spark: SparkSession, folder: str) -> None:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-
-
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        if before != "true":
-            spark.conf.set(_SHUFFLE_CLEANUP, before)

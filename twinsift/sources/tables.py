@@ -15,7 +15,9 @@ from twinsift.sources.stored_table import StoredTable
 CATALOG = "catalog:"
 
 
-def read_path(spark: SparkSession, path: str, schema: StructType, columns: Mapping[str, str] | None = None) -> DataFrame:
+def read_path(
+    spark: SparkSession, path: str, schema: StructType, columns: Mapping[str, str] | None = None
+) -> DataFrame:
     """Read a table with a declared schema; see :func:`read_available` for ``path`` and ``columns``.
 
     A table that lacks a declared column is refused: the column would read as null and hide every duplicate.

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from twinsift.plans.lineage import spool, temporary_spools
-from twinsift.session import task_count
+from twinsift.session import by_default, task_count
 from twinsift.sources.stored_table import Step, StoredTable
 
 # Used where the session has no setting of its own. State that no watermark bounds belongs on disk.
@@ -58,7 +57,7 @@ class StreamJob(ABC):
     def start(self, *feeds: DataFrame, **trigger: object) -> list[StreamingQuery]:
         """Start or resume the job. Keyword arguments are those of ``DataStreamWriter.trigger``."""
         state_partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
-        with _defaults(self.spark, STREAM_SETTINGS | state_partitions):
+        with by_default(self.spark, STREAM_SETTINGS | state_partitions):
             return [self._start_flow(flow, trigger) for flow in self.flows(*feeds)]
 
     def catch_up(self, *feeds: DataFrame) -> None:
@@ -97,16 +96,3 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     keys = stream.withColumn("_batch", F.current_timestamp()).groupBy(*key)
     seen = keys.agg(F.min(others).alias("_row"), F.min("_batch").alias("_first"), F.max("_batch").alias("_last"))
     return seen.where(F.col("_first") == F.col("_last")).select(*key, "_row.*").select(stream.columns)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that are unset for as long as it takes a starting query to copy them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

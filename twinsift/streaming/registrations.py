@@ -99,7 +99,8 @@ class RegistrationScreen(StreamJob):
         super().__init__(spark, folder)
         alert = schema_of(registration_id=BIGINT, passenger_id=BIGINT, passport_number=STRING, total_distance=BIGINT)
         self.alerts = self._table("alerts", alert)
-        self._holders = self._table("holders", schema_of(FULL_NAME, id=BIGINT, doc_number=STRING), lookup=["doc_number"])
+        holder = schema_of(FULL_NAME, id=BIGINT, doc_number=STRING)
+        self._holders = self._table("holders", holder, lookup=["doc_number"])
         self._holders.overwrite(holders(passengers, usable_passports(documents)))
 
     def flows(self, registrations: DataFrame) -> list[Flow]:
