@@ -36,8 +36,8 @@ AWKWARD_TEXTS = (
 )
 # Names that operators use for their own columns, and one that needs quoting.
 CLASHING_NAMES = (
-    "_route _row bucket copies count digest domain ids is_trusted key kept lang_pred n_shingles part position posterior "
-    "rank removed row score secrets slices text_hash tie tokens words fingerprint odd.name"
+    "_route _row bucket copies count digest domain ids is_trusted key kept lang_pred n_shingles part position "
+    "posterior rank removed row score secrets slices text_hash tie tokens words fingerprint odd.name"
 ).split()
 
 
@@ -69,5 +69,5 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 def awkward_rows() -> list[tuple]:
     """The awkward texts, and rows with null, reused, negative and huge ids, one of them twice."""
-    odd_ids = [(None, "no id here"), (None, None), (3, "an id used again"), (-(2**63), "least"), (2**63 - 1, "greatest")]
+    odd_ids = [(None, "no id here"), (None, None), (3, "used again"), (-(2**63), "least"), (2**63 - 1, "greatest")]
     return [*enumerate(AWKWARD_TEXTS), *odd_ids, (5, AWKWARD_TEXTS[5])]

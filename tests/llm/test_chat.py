@@ -25,11 +25,16 @@ def least_cost(roles, costs):
     """Try every way of putting the turns, in order, into the places of every legal conversation."""
 
     def cost(legal, places):
-        naming = sum(costs.label if role is None else costs.relabel * (role != legal[at]) for role, at in zip(roles, places))
+        written = zip(roles, (legal[at] for at in places), strict=True)
+        naming = sum(costs.label if role is None else costs.relabel * (role != new) for role, new in written)
         return naming + costs.merge * (len(places) - len(set(places))) + costs.insert * (len(legal) - len(set(places)))
 
     legals = [[SYSTEM] * system + [USER, ASSISTANT] * pairs for system in (0, 1) for pairs in range(1, len(roles) + 1)]
-    return min(cost(legal, places) for legal in legals for places in combinations_with_replacement(range(len(legal)), len(roles)))
+    return min(
+        cost(legal, places)
+        for legal in legals
+        for places in combinations_with_replacement(range(len(legal)), len(roles))
+    )
 
 
 @pytest.mark.parametrize("costs", [RepairCosts(), RepairCosts(merge=9, insert=1, relabel=5, label=2)])
@@ -40,18 +45,20 @@ def test_repairs_cost_the_least(costs):
 
 
 def test_rendering(spark):
+    tied = [(1, "assistant", "b"), (1, "user", "a"), (1, "user", "a"), (None, "system", "s")]
     cases = {
         1: ([(0, "system", "s"), (1, "user", "é"), (2, "assistant", "a")], "[system:s][user:é][assistant:a]", 0),
         2: ([(0, "user", "a"), (5, " Human ", "b"), (9, "GPT", None)], "[user:a+b][assistant:]", 2),
         3: ([(0, "assistant", "[user:x")], "[user:][assistant:(user:x]", 3),
         4: ([(0, "user", "a"), (1, None, "b"), (2, "tool", "c")], "[user:a][assistant:b+c]", 4),
-        5: ([(1, "assistant", "b"), (1, "user", "a"), (1, "user", "a"), (None, "system", "s")], "[system:s][user:a][assistant:b]", 0),
+        5: (tied, "[system:s][user:a][assistant:b]", 0),
         6: ([(0, "user", "a"), (1, "user", "b")], "[user:a][assistant:b]", 4),
         None: ([(None, None, None)], "[user:][assistant:]", 4),
     }
     rows = [(conv_id, *turn) for conv_id, (own, _, _) in cases.items() for turn in own]
     found = {row.conv_id: row for row in format_chats(turns(spark, rows), BRACKETS).collect()}
-    assert {key: (row.text, row.repair_cost) for key, row in found.items()} == {key: case[1:] for key, case in cases.items()}
+    rendered = {key: (row.text, row.repair_cost) for key, row in found.items()}
+    assert rendered == {key: case[1:] for key, case in cases.items()}
     assert [found[4].text[start:end] for start, end in found[4].assistant_spans] == ["b+c]"]
     assert (found[4].n_turns, found[4].n_merged, found[4].n_relabelled, found[3].n_inserted) == (3, 1, 1, 1)
 

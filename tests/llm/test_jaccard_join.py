@@ -74,15 +74,20 @@ def test_every_link_between_distinct_sets(spark, texts, tiny_tasks):
 def test_skipping_loses_no_link(percent):
     draw = random.Random(percent)
     sets = dict(enumerate(frozenset(draw.sample(range(14), draw.randint(1, 13))) for _ in range(90)))
-    bundle = Bundle.of(np.arange(90), np.array([len(own) for own in sets.values()]), [sorted(own) for own in sets.values()])
+    bundle = Bundle.of(np.arange(90), np.array([len(own) for own in sets.values()]), [*map(sorted, sets.values())])
     found = set(zip(*linked_sets(bundle, bundle, percent), strict=True))
     assert found == {link[:3] for link in all_links(sets, percent)}
 
 
 def test_a_mass_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     compared, with_bodies = [], joining._with_bodies
+
+    def counting(pairs, bundles):
+        compared.append(pairs.count())
+        return with_bodies(pairs, bundles)
+
     monkeypatch.setattr(joining, "BUNDLE_SETS", 10)
-    monkeypatch.setattr(joining, "_with_bodies", lambda pairs, rest: compared.append(pairs.count()) or with_bodies(pairs, rest))
+    monkeypatch.setattr(joining, "_with_bodies", counting)
     draw = random.Random(2)
     original = prose(draw, 200)
     docs = documents(spark, ((number, edited(draw, original, 2)) for number in range(3_000)))

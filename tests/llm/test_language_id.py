@@ -65,5 +65,6 @@ def test_texts_without_letters_are_undetermined_and_dropped(spark, model):
 
 def test_without_training_rows_nothing_is_identified(spark):
     untrained = fit_languages(documents(spark, []))
-    assert tuples(identify_languages(documents(spark, [(1, "kato")]), untrained).select("lang_pred", "score")) == [("und", 0)]
+    judged = identify_languages(documents(spark, [(1, "kato")]), untrained)
+    assert tuples(judged.select("lang_pred", "score")) == [("und", 0)]
     assert identify_languages(documents(spark, []), untrained).collect() == []

@@ -52,8 +52,8 @@ def test_unusable_rules_are_refused(spark):
 
 def test_spans_equal_those_of_regular_expressions(spark):
     draw = random.Random(6)
-    parts = ["token", "PassWord", "api_key", "apikey", "ſecret", "=", ":", " ", '"', "'", "AKIA", "ABCD1234", "é😀", "\n"]
-    parts += ["0123456789ab", "abc", "Bearer ", "ghp_", "eyJa.", "-----BEGIN RSA PRIVATE KEY-----"]
+    parts = ["token", "PassWord", "api_key", "apikey", "ſecret", "=", ":", " ", '"', "'", "AKIA", "ABCD1234"]
+    parts += ["é😀", "\n", "0123456789ab", "abc", "Bearer ", "ghp_", "eyJa.", "-----BEGIN RSA PRIVATE KEY-----"]
     texts = ["".join(draw.choices(parts, k=60)) for _ in range(1_500)]
     texts += ["token=token: abcdefg", "token" + " " * 9_000 + "= abcdef", "f" * 200_000, "a" * 12, "b" * 12]
     rows = [*awkward_rows(), *enumerate(texts, 100)]

@@ -33,12 +33,13 @@ def rows():
 
 
 def whole_text_ids(path, rows, end=()):
-    tokenizer = Tokenizer.from_file(path)
-    return Counter((doc_id, (*tokenizer.encode(text or "", add_special_tokens=False).ids, *end)) for doc_id, text in rows)
+    encode = Tokenizer.from_file(path).encode
+    return Counter((doc_id, (*encode(text or "", add_special_tokens=False).ids, *end)) for doc_id, text in rows)
 
 
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
-def test_encoding_word_by_word_equals_encoding_whole_texts(spark, rows, name):
+def test_encoding_word_by_word_equals_encoding_whole_texts(spark, rows, monkeypatch, name):
+    monkeypatch.setattr(bpe, "BLOCK_WORDS", 700)
     encoded = bpe.encode(documents(spark, rows), tokenizer_file(name)).collect()
     assert Counter((doc_id, tuple(ids)) for doc_id, ids in encoded) == whole_text_ids(tokenizer_file(name), rows)
 

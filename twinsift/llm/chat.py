@@ -130,11 +130,12 @@ def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
 
 
 def _routes(turns: DataFrame, repair: RoleRepair) -> DataFrame:
-    """For each part of a long conversation: its number, its ``entry`` and ``exit`` states, and whether it ``closes``."""
+    """For each part of a long conversation: its number, ``entry`` and ``exit`` states, and whether it ``closes``."""
 
     def crossings(roles: pa.Array) -> pa.Array:
         def ways(own: list) -> list[tuple]:
-            return [(entry, *move[:2]) for entry in STATES for move in repair.repairs(own, entry, closes=False).values()]
+            moves = ((entry, move) for entry in STATES for move in repair.repairs(own, entry, closes=False).values())
+            return [(entry, move.state, move.cost) for entry, move in moves]
 
         return pa.array([ways(own.as_py()) for own in roles], _CROSSINGS)
 
@@ -146,15 +147,17 @@ def _routes(turns: DataFrame, repair: RoleRepair) -> DataFrame:
     chains = priced.groupBy("key.conv_id").agg(F.sort_array(F.collect_list(F.struct("key", "ways"))).alias("parts"))
     states = F.arrow_udf(route, from_arrow_type(_ROUTE))("parts.ways")
     routed = chains.select(F.col("parts.key").alias("key"), states.alias("states"))
-    steps = routed.select(F.size("key").alias("parts"), F.posexplode(F.arrays_zip("key", "states")).alias("part", "step"))
+    numbered = F.posexplode(F.arrays_zip("key", "states")).alias("part", "step")
+    steps = routed.select(F.size("key").alias("parts"), numbered)
     return steps.select("step.key", "part", "step.states.*", (F.col("part") == F.col("parts") - 1).alias("closes"))
 
 
 def _cheapest_route(parts: pa.Array, repair: RoleRepair) -> list[tuple[str, str]]:
     def moves(ways: list[dict]) -> dict[str, list[Move]]:
-        return {
-            entry: [Move(way["exit"], way["cost"], (entry,)) for way in ways if way["entry"] == entry] for entry in STATES
-        }
+        by_entry: dict[str, list[Move]] = {}
+        for way in ways:
+            by_entry.setdefault(way["entry"], []).append(Move(way["exit"], way["cost"], (way["entry"],)))
+        return by_entry
 
     paths = cheapest_paths(START, (moves(ways.as_py()) for ways in parts))
     entries = min(paths.values(), key=lambda path: path.cost + repair.repairs([], path.state)[ASSISTANT].cost).choices

@@ -90,5 +90,6 @@ def with_results(docs: DataFrame, results: DataFrame, keys: Mapping[str, Column]
 def repeat_rows(docs: DataFrame, counts: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
     """Each row, unchanged, as often as the ``copies`` that ``counts`` has for its key; once if the key is not there."""
     wrapped = docs.select(F.struct("*").alias("_row"), *named(keys))
-    counted = skew_join(wrapped, counts.where("copies != 1").select(*keys, "copies"), list(keys), "left", null_safe=True)
+    exceptions = counts.where("copies != 1").select(*keys, "copies")
+    counted = skew_join(wrapped, exceptions, list(keys), "left", null_safe=True)
     return counted.select(F.inline(F.array_repeat("_row", F.coalesce(F.col("copies").cast("int"), F.lit(1)))))

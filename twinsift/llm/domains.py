@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+from operator import add
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.arguments import whole_number
@@ -18,22 +19,25 @@ BUCKETS = 1 << 18
 
 
 class DomainModel(NamedTuple):
-    """The learned domains, their log priors, and for each ``bucket`` of words an array of log-likelihood ``weights``."""
+    """The learned domains, their log priors, and their log-likelihood ``weights`` for each ``bucket`` of words."""
 
     domains: list[str]
     log_priors: list[float]
     weights: DataFrame
 
 
-def fit_domains(docs: DataFrame, labelled: DataFrame, max_labelled: int = 50_000, smoothing: float = 5.0) -> DomainModel:
+def fit_domains(
+    docs: DataFrame, labelled: DataFrame, max_labelled: int = 50_000, smoothing: float = 5.0
+) -> DomainModel:
     """Learn from the documents that ``labelled`` gives a ``domain`` by ``doc_id``.
 
     At most ``max_labelled`` labels are used, chosen by hash, so that they can be broadcast and no text is shuffled.
     Labels with a null, or without a document that has words, are ignored; a document may have several. Each domain's
     word counts are smoothed towards those of all domains together, so a rare word is little evidence for any.
     """
+    whole_number(max_labelled, "max_labelled", least=1)
     labels = labelled.select("doc_id", "domain").dropna().distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
-    sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(whole_number(max_labelled, "max_labelled", 1))
+    sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(max_labelled)
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     words = _word_buckets(examples.select("domain", "text")).where("bucket IS NOT NULL")
     tallies = F.count("*").alias("words"), F.count_if(F.col("position") == 0).alias("documents")
@@ -71,11 +75,17 @@ def domain_posteriors(docs: DataFrame, model: DomainModel, temperature: float =
     )
     scale = F.col("n_rows") * 1e6 * temperature
     logits = F.array(*(F.col("evidence")[number] / scale + prior for number, prior in enumerate(model.log_priors)))
-    odds = let(logits.cast("array<double>"), lambda own: F.transform(own, lambda logit: F.exp(logit - F.array_max(own))))
-    posterior = let(odds, lambda own: F.transform(own, lambda odd: odd / F.aggregate(own, F.lit(0.0), lambda a, b: a + b)))
+    posterior = let(logits.cast("array<double>"), _softmax)
     return summed.select(*keys, "n_rows", F.expr("words DIV n_rows").alias("n_tokens"), posterior.alias("posterior"))
 
 
+def _softmax(logits: Column) -> Column:
+    def normalised(odds: Column) -> Column:
+        return let(F.aggregate(odds, F.lit(0.0), add), lambda total: F.transform(odds, lambda odd: odd / total))
+
+    return let(F.transform(logits, lambda logit: F.exp(logit - F.array_max(logits))), normalised)
+
+
 def _word_buckets(rows: DataFrame) -> DataFrame:
     """Replace ``text`` by a row for each word's ``position`` and ``bucket``, or one row of nulls if it has no words."""
     others = [name for name in rows.columns if name != "text"]

@@ -27,7 +27,7 @@ _GROUP_DIGITS = 8
 
 @dataclass(frozen=True)
 class MinHashScheme:
-    """Fingerprints of ``bins`` values of ``bits`` bits, over shingles of ``width`` words. Compare only like with like."""
+    """Fingerprints of ``bins`` values of ``bits`` bits, over shingles of ``width`` words."""
 
     bins: int = 256
     bits: int = 4
@@ -67,10 +67,11 @@ class MinHashScheme:
         return let(let(F.array(first, second), estimate), lambda value: F.when(value < 0, 0.0).otherwise(value))
 
     def _shingles(self, words: Column) -> Column:
-        return F.when(F.size(words) < self.width, F.array(F.xxhash64(words))).otherwise(window_hashes(words, self.width))
+        whole = F.array(F.xxhash64(words))
+        return F.when(F.size(words) < self.width, whole).otherwise(window_hashes(words, self.width))
 
     def _bin_ends(self) -> Column:
-        """The greatest hash of every bin. Sorted in with the shingles, they close each bin and stand for an empty one."""
+        """The greatest hash of every bin. Sorted in with the shingles, it closes its bin or shows it empty."""
         size = 2**64 // self.bins
         return F.lit(list(range(-(2**63) + size - 1, 2**63, size)))
 

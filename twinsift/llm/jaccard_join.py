@@ -164,8 +164,8 @@ def _bundle_row(bundle: Bundle, percent: int) -> pa.RecordBatch:
 
 def _shared_lists(bundles: DataFrame) -> DataFrame:
     """The entries of index lists with more than one, each with the ``weight`` of its bundle and the list's ``lead``."""
-    weight = F.struct(F.size("members").alias("sets"), "bundle")
-    entries = bundles.select("bundle", weight.alias("weight"), "entries").select("bundle", "weight", F.inline("entries"))
+    weight = F.struct(F.size("members").alias("sets"), "bundle").alias("weight")
+    entries = bundles.select("bundle", weight, "entries").select("bundle", "weight", F.inline("entries"))
     lists = entries.groupBy("token").agg(F.max("weight").alias("lead"), F.count("*").alias("length"))
     return spool(skew_join(entries, lists.where("length > 1").drop("length"), ["token"]))
 
@@ -176,7 +176,8 @@ def _candidate_pairs(entries: DataFrame, percent: int) -> DataFrame:
     Of two linked sets, the smaller has enough tokens left for a partner of its own size; only such entries are
     indexed. Those with the list's main label form a list apart, which entries with that label do not probe.
     """
-    mains = entries.groupBy("token", "label").count().groupBy("token").agg(F.max(F.struct("count", "label")).alias("main"))
+    labels = entries.groupBy("token", "label").count()
+    mains = labels.groupBy("token").agg(F.max(F.struct("count", "label")).alias("main"))
     entries = skew_join(entries, mains, ["token"]).withColumn("is_main", F.col("label") == F.col("main.label"))
     is_indexed = (100 + percent) * F.col("left") >= 2 * percent * F.col("size")
     roles = F.array(

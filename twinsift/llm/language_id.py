@@ -69,7 +69,8 @@ def fit_languages(docs: DataFrame, max_documents: int = 8_000, steps: int = 800)
 
     languages, classes = np.unique([row.lang for row in sample for _ in row.windows], return_inverse=True)
     data, offsets = flat_bytes(pa.array([bytes(window) for row in sample for window in row.windows]))
-    return LanguageModel(languages.tolist(), train_network(byte_windows(data, offsets[:-1], offsets[1:]), classes, steps))
+    network = train_network(byte_windows(data, offsets[:-1], offsets[1:]), classes, steps)
+    return LanguageModel(languages.tolist(), network)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -85,13 +85,13 @@ def _expected_tokens(documents: DataFrame, rate: Column, domains: int) -> list[f
 def _descend(
     documents: DataFrame, supply: Sequence[float], wanted: Sequence[float], max_rate: float, slack: float, steps: int
 ) -> DataFrame:
-    """Add each document's ``rate``. Gradients are taken at a point ``ahead`` of the rates, which is Nesterov's acceleration."""
+    """Add each document's ``rate``. Gradients are taken at a point ``ahead`` of the rates (Nesterov, 1983)."""
     state, written = documents.withColumns(dict.fromkeys(("rate", "ahead"), F.lit(min(1.0, max_rate)))), ()
     for step in range(steps):
         reached = _expected_tokens(state, F.col("ahead"), len(supply))
         gaps = [tokens - goal for tokens, goal in zip(reached, wanted, strict=True)]
-        slopes = (F.col("posterior")[domain] * (gap / supply[domain]) for domain, gap in enumerate(gaps) if supply[domain])
-        moved = state.withColumn("moved", F.least(F.greatest(F.col("ahead") - sum(slopes), F.lit(0.0)), F.lit(max_rate)))
+        slope = sum(F.col("posterior")[at] * (gap / supply[at]) for at, gap in enumerate(gaps) if supply[at])
+        moved = state.withColumn("moved", F.least(F.greatest(F.col("ahead") - slope, F.lit(0.0)), F.lit(max_rate)))
         ahead = F.col("moved") + step / (step + 3) * (F.col("moved") - F.col("rate"))
         state = moved.select(*documents.columns, F.col("moved").alias("rate"), ahead.alias("ahead"))
         if all(abs(gap) <= slack for gap in gaps):

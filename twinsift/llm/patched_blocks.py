@@ -87,6 +87,7 @@ def _choose_widths(values: np.ndarray) -> np.ndarray:
 def _used_bytes(headers: np.ndarray) -> np.ndarray:
     """With blocks laid out at the largest size that any of them needs, which bytes each really has."""
     widths, counts, high_bytes = (headers[:, [field]].astype(np.int16) for field in (4, 5, 6))
-    fixed = np.arange(_HEADER_BYTES + _PLANE_BYTES * widths.max(), dtype=np.int16) < _HEADER_BYTES + _PLANE_BYTES * widths
+    planes_end = _HEADER_BYTES + _PLANE_BYTES * widths
+    fixed = np.arange(planes_end.max(), dtype=np.int16) < planes_end
     exceptions = (np.arange(5) <= high_bytes)[:, :, None] & (np.arange(_MOST_EXCEPTIONS) < counts)[:, None, :]
     return np.hstack([fixed, exceptions.reshape(len(headers), -1)])

@@ -99,8 +99,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document the sampling rate that brings clean, poor and toxic text to their target shares."""
     mixture = training_mixture(read_corpus_table(spark, data_dir, "documents"), data_dir)
-    place = {domain: number for number, domain in enumerate(mixture.wanted)}
-    shares = (F.coalesce(F.get("posterior", place.get(name, -1)), F.lit(0.0)).alias(f"p_{name}") for name in DOMAIN_TARGETS)
+    learned = {domain: F.col("posterior")[number] for number, domain in enumerate(mixture.wanted)}
+    shares = (learned.get(domain, F.lit(0.0)).alias(f"p_{domain}") for domain in DOMAIN_TARGETS)
     return mixture.rates.select("doc_id", "n_tokens", *shares, "rate", "copies")
 
 

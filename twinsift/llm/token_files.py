@@ -142,8 +142,9 @@ def _chunks(batches: Iterator[pa.RecordBatch], definition: Broadcast[str], end_i
         for rows in stretches(offsets, _CHUNK_IDS):
             bounds = offsets[rows.start : rows.stop + 1]
             blocks, index = pack_blocks(ids[bounds[0] : bounds[-1]])
-            contents = docs["doc_id"][rows].to_pylist(), np.diff(bounds), index.astype("<u4").tobytes(), blocks.tobytes()
-            yield pa.record_batch([[value] for value in (part, written, bounds[-1] - bounds[0], *contents)], _CHUNKS)
+            place = part, written, bounds[-1] - bounds[0], docs["doc_id"][rows].to_pylist(), np.diff(bounds)
+            contents = index.astype("<u4").tobytes(), blocks.tobytes()
+            yield pa.record_batch([[value] for value in (*place, *contents)], _CHUNKS)
             written += bounds[-1] - bounds[0]
         return_memory()
 
