@@ -25,7 +25,7 @@ def all_links(sets, percent):
     return {
         (first, second, len(ours & theirs), len(ours | theirs))
         for (first, ours), (second, theirs) in combinations(sorted(sets.items()), 2)
-        if ours and 100 * len(ours & theirs) >= percent * len(ours | theirs)
+        if not ours.isdisjoint(theirs) and 100 * len(ours & theirs) >= percent * len(ours | theirs)
     }
 
 

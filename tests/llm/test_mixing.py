@@ -66,6 +66,13 @@ def test_unreachable_targets_get_the_closest_mixture(docs, model):
         assert abs(slope) < 0.02 or row.rate == (0 if slope > 0 else 2)
 
 
+def test_a_scarce_domain_does_not_cost_the_main_one_its_documents(docs, model):
+    mixture = fit_mixture(docs, model, {"aa": 5, "bb": 1, "cc": 4})
+    assert mixture.expected["aa"] == pytest.approx(mixture.wanted["aa"], rel=0.02)
+    assert mixture.expected["bb"] == pytest.approx(mixture.wanted["bb"], rel=0.1)
+    assert mixture.expected["cc"] < 0.5 * mixture.wanted["cc"]
+
+
 def test_odd_rows(spark, model):
     rows = awkward_rows()
     rates = fit_mixture(documents(spark, rows), model, {"aa": 1, "bb": 1}, max_steps=3).rates.collect()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from hashlib import sha256
 from itertools import accumulate
 
@@ -26,7 +27,7 @@ from twinsift.plans.lineage import spool
 
 @pytest.fixture(scope="module")
 def folder():
-    return data_dir("sf0.001")
+    return data_dir("sf0.01")
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +47,9 @@ def token_ids(name, texts):
 
 def components(texts):
     sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
-    smallest = smallest_connected(link[:2] for link in all_links(sets, 80))
+    holders = Counter(shingle for own in sets.values() for shingle in own)
+    mostly_shared = {doc_id: own for doc_id, own in sets.items() if 2 * sum(holders[it] > 1 for it in own) > len(own)}
+    smallest = smallest_connected(link[:2] for link in all_links(mostly_shared, 80))
     return [(doc_id, len(own), smallest.get(doc_id, doc_id)) for doc_id, own in sets.items()]
 
 

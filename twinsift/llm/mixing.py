@@ -9,6 +9,7 @@ Only DataFrame functions are used.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -47,9 +48,10 @@ def fit_mixture(
     """Fit a rate from 0 to ``max_rate`` to every document, so that the domains get their ``targets`` of the tokens.
 
     Targets are relative weights. A domain without one is unwanted, and one that the model has not learned is left
-    out. ``total_tokens`` is by default the most that the scarcest domain allows at ``max_rate``. Fitting starts from
-    equal rates and ends when no gap exceeds ``tolerance`` of the total, or after ``max_steps``. Targets that no rates
-    can meet get the closest mixture. If no wanted domain has tokens, every document keeps the rate 1.
+    out. ``total_tokens`` is by default so many that the domain with the largest target is used once in full. Fitting
+    starts from equal rates and ends when no gap exceeds ``tolerance`` of the total, when the totals have come to
+    rest, or after ``max_steps``. Targets that no rates can meet get the closest mixture, so a scarce domain gives
+    what it has. If no wanted domain has tokens, every document keeps the rate 1.
 
     So does a document without words. Ids may be null or reused; repeated rows share a rate and all count.
     """
@@ -57,11 +59,12 @@ def fit_mixture(
         raise ValueError("max_rate must be positive and no target negative")
     documents = spool(domain_posteriors(docs, model))
     supply = _expected_tokens(documents, F.lit(1.0), len(model.domains))
-    weights = [targets.get(domain, 0) * (tokens > 0) for domain, tokens in zip(model.domains, supply, strict=True)]
+    weights = [targets.get(domain, 0) * (tokens >= 1) for domain, tokens in zip(model.domains, supply, strict=True)]
     wanted = supply
     if any(weights):
-        most = max_rate * min(tokens / weight for tokens, weight in zip(supply, weights, strict=True) if weight)
-        wanted = [weight * (most if total_tokens is None else total_tokens / sum(weights)) for weight in weights]
+        leading_weight, leading_supply = max(zip(weights, supply, strict=True))
+        scale = leading_supply / leading_weight if total_tokens is None else total_tokens / sum(weights)
+        wanted = [weight * scale for weight in weights]
 
     rates = _descend(documents, supply, wanted, max_rate, tolerance * sum(wanted), max_steps)
     draw = F.pmod(F.xxhash64(F.lit(seed), *document_key()), 2**40) / 2**40
@@ -87,14 +90,15 @@ def _descend(
 ) -> DataFrame:
     """Add each document's ``rate``. Gradients are taken at a point ``ahead`` of the rates (Nesterov, 1983)."""
     state, written = documents.withColumns(dict.fromkeys(("rate", "ahead"), F.lit(min(1.0, max_rate)))), ()
+    reached = [math.inf] * len(supply)
     for step in range(steps):
-        reached = _expected_tokens(state, F.col("ahead"), len(supply))
+        before, reached = reached, _expected_tokens(state, F.col("ahead"), len(supply))
         gaps = [tokens - goal for tokens, goal in zip(reached, wanted, strict=True)]
         slope = sum(F.col("posterior")[at] * (gap / supply[at]) for at, gap in enumerate(gaps) if supply[at])
         moved = state.withColumn("moved", F.least(F.greatest(F.col("ahead") - slope, F.lit(0.0)), F.lit(max_rate)))
         ahead = F.col("moved") + step / (step + 3) * (F.col("moved") - F.col("rate"))
         state = moved.select(*documents.columns, F.col("moved").alias("rate"), ahead.alias("ahead"))
-        if all(abs(gap) <= slack for gap in gaps):
+        if all(abs(gap) <= slack for gap in gaps) or math.dist(before, reached) <= slack / 20:
             break
         if (step + 1) % _STEPS_PER_WRITE == 0:
             state = spool(state)

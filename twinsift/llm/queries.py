@@ -119,5 +119,5 @@ def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_mixture(docs: DataFrame, data_dir: str) -> Mixture:
-    """The largest mixture of these documents, without repeats, that has the target shares of the labelled domains."""
+    """The mixture, without repeats, that keeps the clean text and thins out the other domains to their targets."""
     return fit_mixture(docs, fit_domains(docs, labelled_domains(docs.sparkSession, data_dir)), DOMAIN_TARGETS)
