@@ -43,8 +43,8 @@ def test_held_out_accuracy(docs, rows, model):
 
 
 @pytest.mark.parametrize("targets", [{"aa": 1, "bb": 1, "cc": 2}, {"aa": 0.02, "bb": 0.9, "cc": 0.08}])
-def test_expected_and_drawn_totals_match_the_targets(docs, model, targets):
-    mixture = fit_mixture(docs, model, targets, total_tokens=20_000, max_rate=8)
+def test_expected_and_drawn_totals_match_the_targets(docs, rows, model, targets):
+    mixture = fit_mixture(docs, model, targets, 20_000 / sum(len(words_in(row[1])) for row in rows), max_rate=8)
     rates, wanted = mixture.rates.collect(), 20_000 * np.array(list(targets.values())) / sum(targets.values())
     assert all(0 <= row.rate <= 8 and abs(row.copies - row.rate) < 1 for row in rates)
     assert totals(rates) == pytest.approx(wanted, abs=60)
@@ -56,7 +56,7 @@ def test_expected_and_drawn_totals_match_the_targets(docs, model, targets):
 
 
 def test_unreachable_targets_get_the_closest_mixture(docs, model):
-    mixture = fit_mixture(docs, model, {"cc": 1, "unlearned": 5}, total_tokens=1e6, max_rate=2)
+    mixture = fit_mixture(docs, model, {"cc": 1, "unlearned": 5}, size=30, max_rate=2)
     rates = mixture.rates.collect()
     supply = sum(row.n_tokens * np.array(row.posterior) for row in rates)
     gradient = (totals(rates) - list(mixture.wanted.values())) / supply
@@ -67,7 +67,7 @@ def test_unreachable_targets_get_the_closest_mixture(docs, model):
 
 
 def test_a_scarce_domain_does_not_cost_the_main_one_its_documents(docs, model):
-    mixture = fit_mixture(docs, model, {"aa": 5, "bb": 1, "cc": 4})
+    mixture = fit_mixture(docs, model, {"aa": 5, "bb": 1, "cc": 4}, size=0.9)
     assert mixture.expected["aa"] == pytest.approx(mixture.wanted["aa"], rel=0.02)
     assert mixture.expected["bb"] == pytest.approx(mixture.wanted["bb"], rel=0.1)
     assert mixture.expected["cc"] < 0.5 * mixture.wanted["cc"]

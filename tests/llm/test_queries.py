@@ -96,16 +96,28 @@ def test_held_out_languages(spark, folder):
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) >= 0.95
 
 
-@pytest.mark.parametrize(("query", "kept"), [(queries.quality_verdicts, "kept"), (queries.mixing_rates, "rate")])
-def test_clean_text_is_preferred_without_any_python(spark, folder, query, kept):
-    result = query(spark, folder)
-    shares = result.join(queries.labelled_domains(spark, folder), "doc_id").groupBy("domain")
-    shares = dict(shares.agg(F.avg(F.col(kept).cast("double"))).collect())
-    assert shares["clean"] > 0.9 and shares["low_quality"] < 0.6
+def assert_no_python(result):
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not any(step in plan for step in ("Python", "Arrow", "Pandas", "CartesianProduct", "NestedLoopJoin"))
 
 
+def test_quality_verdicts_agree_with_the_labels(spark, folder):
+    verdicts = queries.quality_verdicts(spark, folder)
+    labelled = verdicts.join(read_corpus_table(spark, folder, "labels"), "doc_id")
+    shares = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("double"))).collect())
+    assert shares[1] > 0.95 and shares[0] < 0.3
+    assert_no_python(verdicts)
+
+
+def test_mixing_rates_bring_the_true_languages_near_their_targets(spark, folder):
+    rates = queries.mixing_rates(spark, folder)
+    drawn = rates.join(read_corpus_table(spark, folder, "documents"), "doc_id").groupBy("lang")
+    tokens = dict(drawn.agg(F.sum(F.col("rate") * F.col("n_tokens"))).collect())
+    for language, own in tokens.items():
+        assert own / sum(tokens.values()) == pytest.approx(queries.DOMAIN_TARGETS[language], abs=0.02)
+    assert_no_python(rates)
+
+
 def test_every_turn_is_rendered(spark, folder):
     rendered = dict(queries.formatted_chats(spark, folder).select("conv_id", "text").collect())
     for turn in read_corpus_table(spark, folder, "conversations").collect():
@@ -115,7 +127,8 @@ def test_every_turn_is_rendered(spark, folder):
 def test_the_pipeline_leaves_distinct_documents_without_secrets(spark, folder, texts):
     rows = corpus_pipeline.run(spark, folder).collect()
     left, firsts = {row.doc_id: row.text for row in rows}, {row[2] for row in components(texts)}
-    assert left.keys() <= firsts and 0.7 * len(firsts) < len(rows) == len(left) < len(firsts)
+    assert left.keys() <= firsts
+    assert 0.9 * queries.MIXTURE_SIZE * len(firsts) < len(rows) == len(left) < len(firsts)
     assert not any(map(by_regular_expressions, left.values()))
     assert all(text == texts[doc_id] or by_regular_expressions(texts[doc_id]) for doc_id, text in left.items())
     assert {row.doc_id: row.ids for row in rows} == token_ids(queries.BYTE_TOKENIZER, left)

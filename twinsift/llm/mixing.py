@@ -39,7 +39,7 @@ def fit_mixture(
     docs: DataFrame,
     model: DomainModel,
     targets: Mapping[str, float],
-    total_tokens: float | None = None,
+    size: float = 1.0,
     max_rate: float = 1.0,
     tolerance: float = 1e-3,
     max_steps: int = 40,
@@ -48,23 +48,19 @@ def fit_mixture(
     """Fit a rate from 0 to ``max_rate`` to every document, so that the domains get their ``targets`` of the tokens.
 
     Targets are relative weights. A domain without one is unwanted, and one that the model has not learned is left
-    out. ``total_tokens`` is by default so many that the domain with the largest target is used once in full. Fitting
-    starts from equal rates and ends when no gap exceeds ``tolerance`` of the total, when the totals have come to
-    rest, or after ``max_steps``. Targets that no rates can meet get the closest mixture, so a scarce domain gives
-    what it has. If no wanted domain has tokens, every document keeps the rate 1.
+    out. The mixture has ``size`` times the tokens of the corpus. Fitting starts from equal rates and ends when no gap
+    exceeds ``tolerance`` of the total, when the totals have come to rest, or after ``max_steps``. Targets that no
+    rates can meet get the closest mixture, so a scarce domain gives what it has. If no wanted domain has tokens,
+    every document keeps the rate 1.
 
     So does a document without words. Ids may be null or reused; repeated rows share a rate and all count.
     """
-    if max_rate <= 0 or any(weight < 0 for weight in targets.values()):
-        raise ValueError("max_rate must be positive and no target negative")
+    if min(size, max_rate) <= 0 or any(weight < 0 for weight in targets.values()):
+        raise ValueError("size and max_rate must be positive and no target negative")
     documents = spool(domain_posteriors(docs, model))
     supply = _expected_tokens(documents, F.lit(1.0), len(model.domains))
     weights = [targets.get(domain, 0) * (tokens >= 1) for domain, tokens in zip(model.domains, supply, strict=True)]
-    wanted = supply
-    if any(weights):
-        leading_weight, leading_supply = max(zip(weights, supply, strict=True))
-        scale = leading_supply / leading_weight if total_tokens is None else total_tokens / sum(weights)
-        wanted = [weight * scale for weight in weights]
+    wanted = [size * sum(supply) * weight / sum(weights) for weight in weights] if any(weights) else supply
 
     rates = _descend(documents, supply, wanted, max_rate, tolerance * sum(wanted), max_steps)
     draw = F.pmod(F.xxhash64(F.lit(seed), *document_key()), 2**40) / 2**40

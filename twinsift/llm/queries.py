@@ -22,8 +22,9 @@ from twinsift.plans.lineage import new_workspace
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
-# The share of tokens that a training mix should take from each kind of text.
-DOMAIN_TARGETS = {"clean": 0.96, "low_quality": 0.03, "toxic": 0.01}
+# The share of tokens that a training mix takes from each kind of text, and its size as a share of the corpus.
+DOMAIN_TARGETS = {"en": 0.56, "de": 0.17, "fr": 0.17, "es": 0.10, "low_quality": 0.0}
+MIXTURE_SIZE = 0.7
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,13 +92,13 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by the base rules and by its likeness to the documents labelled as good."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    model = fit_quality_model(docs, labelled_domains(spark, data_dir).where("domain = 'clean'"))
+    model = fit_quality_model(docs, read_corpus_table(spark, data_dir, "labels").where("quality = 1"))
     verdicts = judge_quality(docs, model)
     return verdicts.select(*verdicts.drop("text_hash", "score").columns, "score")
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document the sampling rate that brings clean, poor and toxic text to their target shares."""
+    """Give every document the sampling rate that brings the languages to their target shares and poor text to none."""
     mixture = training_mixture(read_corpus_table(spark, data_dir, "documents"), data_dir)
     learned = {domain: F.col("posterior")[number] for number, domain in enumerate(mixture.wanted)}
     shares = (learned.get(domain, F.lit(0.0)).alias(f"p_{domain}") for domain in DOMAIN_TARGETS)
@@ -109,15 +110,11 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_chats(read_corpus_table(spark, data_dir, "conversations"))
 
 
-def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``domain`` of each labelled document: toxic, else low_quality or clean; null where a label is missing."""
-    domain = F.expr(
-        "CASE WHEN toxic = 1 THEN 'toxic' WHEN quality = 0 THEN 'low_quality' "
-        "WHEN quality = 1 AND toxic = 0 THEN 'clean' END"
-    )
-    return read_corpus_table(spark, data_dir, "labels").select("doc_id", domain.alias("domain"))
-
-
 def training_mixture(docs: DataFrame, data_dir: str) -> Mixture:
-    """The mixture, without repeats, that keeps the clean text and thins out the other domains to their targets."""
-    return fit_mixture(docs, fit_domains(docs, labelled_domains(docs.sparkSession, data_dir)), DOMAIN_TARGETS)
+    """The mixture of these documents, without repeats, that is closest to the domains' targets.
+
+    Domains are learned from the labelled documents: a good one stands for its language, a poor one for low quality.
+    """
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels").join(docs.select("doc_id", "lang"), "doc_id")
+    labelled = labels.selectExpr("doc_id", "CASE quality WHEN 1 THEN lang WHEN 0 THEN 'low_quality' END AS domain")
+    return fit_mixture(docs, fit_domains(docs, labelled), DOMAIN_TARGETS, MIXTURE_SIZE)
