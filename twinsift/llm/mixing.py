@@ -10,7 +10,7 @@ Only DataFrame functions are used.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -62,7 +62,7 @@ def fit_mixture(
     weights = [targets.get(domain, 0) * (tokens >= 1) for domain, tokens in zip(model.domains, supply, strict=True)]
     wanted = [size * sum(supply) * weight / sum(weights) for weight in weights] if any(weights) else supply
 
-    rates = _descend(documents, supply, wanted, max_rate, tolerance * sum(wanted), max_steps)
+    rates = _descend(documents, supply, wanted, max_rate, tolerance, max_steps)
     draw = F.pmod(F.xxhash64(F.lit(seed), *document_key()), 2**40) / 2**40
     rates = rates.withColumn("copies", F.floor(F.col("rate") + draw))
     expected = _expected_tokens(rates, F.col("rate"), len(supply))
@@ -82,7 +82,7 @@ def _expected_tokens(documents: DataFrame, rate: Column, domains: int) -> list[f
 
 
 def _descend(
-    documents: DataFrame, supply: Sequence[float], wanted: Sequence[float], max_rate: float, slack: float, steps: int
+    documents: DataFrame, supply: list[float], wanted: list[float], max_rate: float, tolerance: float, steps: int
 ) -> DataFrame:
     """Add each document's ``rate``. Gradients are taken at a point ``ahead`` of the rates (Nesterov, 1983)."""
     state, written = documents.withColumns(dict.fromkeys(("rate", "ahead"), F.lit(min(1.0, max_rate)))), ()
@@ -94,7 +94,8 @@ def _descend(
         moved = state.withColumn("moved", F.least(F.greatest(F.col("ahead") - slope, F.lit(0.0)), F.lit(max_rate)))
         ahead = F.col("moved") + step / (step + 3) * (F.col("moved") - F.col("rate"))
         state = moved.select(*documents.columns, F.col("moved").alias("rate"), ahead.alias("ahead"))
-        if all(abs(gap) <= slack for gap in gaps) or math.dist(before, reached) <= slack / 20:
+        is_at_rest = math.dist(before, reached) <= tolerance * sum(reached) / 20
+        if is_at_rest or all(abs(gap) <= tolerance * sum(wanted) for gap in gaps):
             break
         if (step + 1) % _STEPS_PER_WRITE == 0:
             state = spool(state)
