@@ -235,7 +235,7 @@ def _stream(options: argparse.Namespace) -> None:
 def _list(_: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, function in named_queries().items():
-        print(f"{name:38}{inspect.getdoc(function).splitlines()[0]}")
+        print(f"{name:40}{inspect.getdoc(function).splitlines()[0]}")
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
