@@ -115,7 +115,7 @@ class _Level(NamedTuple):
         return _Level(self.members.where(clusters), self.denied.where(clusters))
 
     def moves(self, steps: DataFrame, number: int) -> DataFrame:
-        """One round of merges, as ``node`` and ``target``. No target moves, and no merge makes a contradiction.
+        """One pass of merges, as ``node`` and ``target``. No target moves, and no merge makes a contradiction.
 
         Only the heavier wishes of a cluster are heard, so that thin places last until the end. A node stays
         where it is if it is wished for more strongly than it wishes to move.
@@ -152,7 +152,7 @@ class _Level(NamedTuple):
     def _wishes(self, steps: DataFrame, number: int) -> DataFrame:
         """Each node's wish to join the group that it has most links to, among the ids that its birth date allows.
 
-        Pairs of nodes are never listed: a group offers two of its nodes as ``target``, others in every round.
+        Pairs of nodes are never listed: a group offers two of its nodes as ``target``, others in every pass.
         """
         lot = F.xxhash64("node", F.lit(number))
         open_to = F.explode(F.array_distinct(F.array("day", F.lit(_NO_DAY))))

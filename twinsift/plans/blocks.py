@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.plans.lineage import spool
+from twinsift.plans.lineage import materialize, spool
 from twinsift.plans.skew import hash_of, skew_join, spread
 
 # Up to this many crowded blocks are named in a filter, by 8-byte hash. More are joined as a table.
@@ -87,6 +87,6 @@ def product_join(left: DataFrame, right: DataFrame, keys: Sequence[str], counted
     joined = skew_join(crowded.outside(left), crowded.outside(right), keys)
     if not crowded:
         return joined
-    tile = [*keys, "_tile"]
-    first, second = (spread(rows, *tile) for rows in in_tiles(crowded.inside(left), crowded.inside(right), keys))
+    tile, sides = [*keys, "_tile"], (materialize(crowded.inside(rows)) for rows in (left, right))
+    first, second = (spread(rows, *tile) for rows in in_tiles(*sides, keys))
     return joined.unionByName(first.join(second.hint("merge"), tile).drop("_tile"))
