@@ -8,8 +8,9 @@ between the parts, and each part is then repaired and rendered on its own. The t
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -34,6 +35,7 @@ from twinsift.llm.role_repair import (
     cheapest_paths,
 )
 from twinsift.plans.lineage import spool
+from twinsift.plans.running import SortedRows
 from twinsift.plans.skew import skew_join
 
 # The usual names of the three roles in chat data sets.
@@ -44,7 +46,7 @@ _ROUTE = pa.list_(pa.struct({"entry": pa.string(), "exit": pa.string()}))
 _RENDERED = pa.schema(
     {
         "conv_id": pa.int64(),
-        "part": pa.int32(),
+        "part": pa.int64(),
         "text": pa.string(),
         "roles": pa.list_(pa.string()),
         "assistant_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
@@ -81,8 +83,8 @@ def format_chats(
     columns are ignored.
     """
     repair = RoleRepair(costs)
-    placed = _in_parts(_cleaned(turns), whole_number(part_turns, "part_turns", least=1))
-    routes = spool(_routes(placed.where("is_long"), repair))
+    placed = _in_parts(_cleaned(turns), whole_number(part_turns, "part_turns", least=2))
+    routes = spool(_routes(placed.where("is_long"), repair, part_turns))
     parts = placed.repartition("key").groupBy("key").agg(_ordered("text").alias("turns"))
     rows = parts.join(routes, "key", "left").select(
         F.col("key.conv_id"),
@@ -129,39 +131,62 @@ def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     return sliced.withColumn("key", F.struct(*group, F.when(F.col("slices") > 1, within).alias("within")))
 
 
-def _routes(turns: DataFrame, repair: RoleRepair) -> DataFrame:
+def _routes(turns: DataFrame, repair: RoleRepair, chain_length: int) -> DataFrame:
     """For each part of a long conversation: its number, ``entry`` and ``exit`` states, and whether it ``closes``."""
 
-    def crossings(roles: pa.Array) -> pa.Array:
-        def ways(own: list) -> list[tuple]:
-            moves = ((entry, move) for entry in STATES for move in repair.repairs(own, entry, closes=False).values())
-            return [(entry, move.state, move.cost) for entry, move in moves]
+    def crossings(roles: pa.Array, closes: pa.Array) -> pa.Array:
+        parts = zip(roles.to_pylist(), closes.to_pylist(), strict=True)
+        return pa.array([_ways(partial(repair.repairs, own, closes=is_last)) for own, is_last in parts], _CROSSINGS)
 
-        return pa.array([ways(own.as_py()) for own in roles], _CROSSINGS)
+    parts = turns.groupBy("key").agg(_ordered()["role"].alias("roles"))
+    placed = SortedRows(parts, ["key"]).numbered("place").withColumn("chat", F.struct("key.conv_id"))
+    spans = placed.groupBy("chat").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    numbered = skew_join(placed, spans, ["chat"]).selectExpr("*", "place - first AS part", "place = last AS closes")
+    priced = spool(numbered.withColumn("ways", F.arrow_udf(crossings, from_arrow_type(_CROSSINGS))("roles", "closes")))
+    return priced.join(_states(priced, chain_length), ["chat", "part"]).select("key", "part", "entry", "exit", "closes")
 
-    def route(conversations: pa.Array) -> pa.Array:
-        return pa.array([_cheapest_route(parts.values, repair) for parts in conversations], _ROUTE)
 
-    parts = turns.groupBy("key").agg(_ordered()["role"].alias("roles"))
-    priced = parts.select("key", F.arrow_udf(crossings, from_arrow_type(_CROSSINGS))("roles").alias("ways"))
-    chains = priced.groupBy("key.conv_id").agg(F.sort_array(F.collect_list(F.struct("key", "ways"))).alias("parts"))
-    states = F.arrow_udf(route, from_arrow_type(_ROUTE))("parts.ways")
-    routed = chains.select(F.col("parts.key").alias("key"), states.alias("states"))
-    numbered = F.posexplode(F.arrays_zip("key", "states")).alias("part", "step")
-    steps = routed.select(F.size("key").alias("parts"), numbered)
-    return steps.select("step.key", "part", "step.states.*", (F.col("part") == F.col("parts") - 1).alias("closes"))
+def _states(parts: DataFrame, chain_length: int) -> DataFrame:
+    """The ``entry`` and ``exit`` of each part on its conversation's cheapest route.
+
+    Parts are gathered into chains of bounded length. Where there are several, each is a part of the next level.
+    """
+
+    def crossings(chains: pa.Array) -> pa.Array:
+        return pa.array([_ways(partial(_through, chain.as_py())) for chain in chains], _CROSSINGS)
+
+    def route(chains: pa.Array, entries: pa.Array, exits: pa.Array) -> pa.Array:
+        ends = zip(chains, entries.to_pylist(), exits.to_pylist(), strict=True)
+        stops = ([*_through(chain.as_py(), first)[last].choices, last] for chain, first, last in ends)
+        return pa.array([list(pairwise(states)) for states in stops], _ROUTE)
+
+    in_order = F.sort_array(F.collect_list(F.struct("part", "ways")))["ways"].alias("chain")
+    chains = parts.groupBy("chat", F.expr(f"part DIV {chain_length}")).agg(in_order).toDF("chat", "part", "chain")
+    if parts.where(F.col("part") >= chain_length).isEmpty():
+        chains = chains.withColumns({"entry": F.lit(START), "exit": F.lit(ASSISTANT)})
+    else:
+        chains = spool(chains.withColumn("ways", F.arrow_udf(crossings, from_arrow_type(_CROSSINGS))("chain")))
+        chains = chains.join(_states(chains, chain_length), ["chat", "part"])
+    routed = chains.withColumn("route", F.arrow_udf(route, from_arrow_type(_ROUTE))("chain", "entry", "exit"))
+    steps = routed.select("chat", "part", F.posexplode("route").alias("link", "states"))
+    return steps.selectExpr("chat", f"part * {chain_length} + link AS part", "states.*")
+
+
+def _ways(paths_from: Callable[[str], dict[str, Move]]) -> list[tuple[str, str, int]]:
+    """The least cost from every state to every state that can be reached from it."""
+    return [(entry, path.state, path.cost) for entry in STATES for path in paths_from(entry).values()]
+
 
+def _through(chain: list[list[dict]], entry: str) -> dict[str, Move]:
+    """The cheapest paths through parts with these ways. A path's choices are the states in which it enters them."""
 
-def _cheapest_route(parts: pa.Array, repair: RoleRepair) -> list[tuple[str, str]]:
     def moves(ways: list[dict]) -> dict[str, list[Move]]:
         by_entry: dict[str, list[Move]] = {}
         for way in ways:
             by_entry.setdefault(way["entry"], []).append(Move(way["exit"], way["cost"], (way["entry"],)))
         return by_entry
 
-    paths = cheapest_paths(START, (moves(ways.as_py()) for ways in parts))
-    entries = min(paths.values(), key=lambda path: path.cost + repair.repairs([], path.state)[ASSISTANT].cost).choices
-    return list(zip(entries, [*entries[1:], ASSISTANT], strict=True))
+    return cheapest_paths(entry, map(moves, chain))
 
 
 def _render_parts(
