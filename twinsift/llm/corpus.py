@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinsift.plans.lineage import spool
 from twinsift.plans.skew import skew_join
 
 # A word is a run of anything but ASCII white space.
@@ -70,6 +71,13 @@ def document_key() -> dict[str, Column]:
     return {"doc_id": F.col("doc_id").cast("long"), "text_hash": F.xxhash64("text")}
 
 
+def hashed_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` distinct rows, chosen by hash. Only about twice as many are ranked, however many there are."""
+    rows, lot = spool(rows.distinct()), F.xxhash64(*rows.columns)
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot, *rows.columns).limit(size)
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The columns, each under its name."""
     return [column.alias(name) for name, column in columns.items()]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.arguments import whole_number
-from twinsift.llm.corpus import document_key, let, named, whole_text, words_of
+from twinsift.llm.corpus import document_key, hashed_sample, let, named, whole_text, words_of
 from twinsift.plans.lineage import spool
 
 # The weights are broadcast, one number per bucket and domain: 128 MB at the very most.
@@ -35,9 +35,8 @@ def fit_domains(
     Labels with a null, or without a document that has words, are ignored; a document may have several. Each domain's
     word counts are smoothed towards those of all domains together, so a rare word is little evidence for any.
     """
-    whole_number(max_labelled, "max_labelled", least=1)
-    labels = labelled.select("doc_id", "domain").dropna().distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
-    sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(max_labelled)
+    labels = labelled.select("doc_id", "domain").dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
+    sample = hashed_sample(labels, whole_number(max_labelled, "max_labelled", least=1))
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     words = _word_buckets(examples.select("domain", "text")).where("bucket IS NOT NULL")
     tallies = F.count("*").alias("words"), F.count_if(F.col("position") == 0).alias("documents")

@@ -18,6 +18,7 @@ from twinsift.llm.corpus import (
     WORD,
     document_key,
     hashed,
+    hashed_sample,
     let,
     named,
     repeat_rows,
@@ -58,9 +59,8 @@ def fit_quality_model(
     """
     if whole_number(buckets, "buckets", least=1) > MAX_BUCKETS or smoothing <= 0:
         raise ValueError(f"buckets must be at most {MAX_BUCKETS}, and smoothing positive")
-    ids = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = ids.limit(whole_number(max_trusted, "max_trusted", least=1)).withColumn("is_trusted", F.lit(True))
-    marked = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left")
+    ids = hashed_sample(trusted.select("doc_id"), whole_number(max_trusted, "max_trusted", least=1))
+    marked = docs.select("doc_id", "text").join(F.broadcast(ids.withColumn("is_trusted", F.lit(1))), "doc_id", "left")
     starts = _ngrams(marked.select("is_trusted", hashed(words_of(whole_text())).alias("hashes")), buckets)
     grams = starts.select("is_trusted", F.explode_outer(F.array(*_GRAMS)).alias("bucket"))
     totals = F.count("*").alias("raw"), F.count("is_trusted").alias("target")
