@@ -35,7 +35,7 @@ from twinsift.llm.set_skipping import Bundle, Entries, linked_sets, probe_lists
 from twinsift.llm.shingles import shingle_sets
 from twinsift.plans.components import connected_components
 from twinsift.plans.kernels import label_components
-from twinsift.plans.lineage import spool
+from twinsift.plans.lineage import release, spool
 from twinsift.plans.skew import skew_join, suffixed, union_all
 
 # These bound the work of one task and never change a result.
@@ -90,11 +90,13 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     leads = entries.groupBy(F.col("bundle").alias("bundle_1")).agg(F.max("lead")["bundle"].alias("bundle_2"))
     to_leads = edges_between(leads.where("bundle_1 != bundle_2"))
     adopted = to_leads.groupBy(F.col("node_1").alias("label")).agg(F.max(F.struct("links", "node_2")).alias("best"))
-    entries = skew_join(entries, adopted, ["label"], "left").withColumn("label", F.coalesce("best.node_2", "label"))
-    others = edges_between(_candidate_pairs(spool(entries.drop("best")), percent))
+    joined = skew_join(entries, adopted, ["label"], "left")
+    relabelled = spool(joined.withColumn("label", F.coalesce("best.node_2", "label")).drop("best"))
+    others = edges_between(_candidate_pairs(relabelled, percent))
 
     copies, bundled = members.toDF("node_1", "node_2"), bundles.select(F.inline("members"))
     components = connected_components(union_all([copies, bundled, to_leads, others]))
+    release(bundles, entries, to_leads, relabelled, others)
     sizes = sets.select("doc_id", "n_shingles")
     found = skew_join(sizes, components.selectExpr("node AS doc_id", "component"), ["doc_id"], "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
