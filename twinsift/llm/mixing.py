@@ -53,7 +53,8 @@ def fit_mixture(
     rates can meet get the closest mixture, so a scarce domain gives what it has. If no wanted domain has tokens,
     every document keeps the rate 1.
 
-    So does a document without words. Ids may be null or reused; repeated rows share a rate and all count.
+    A null or blank text has no tokens and gets the rate that goes with the priors. Ids may be null or reused;
+    repeated rows share a rate and all count. Other columns are ignored.
     """
     if min(size, max_rate) <= 0 or any(weight < 0 for weight in targets.values()):
         raise ValueError("size and max_rate must be positive and no target negative")
