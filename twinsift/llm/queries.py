@@ -115,6 +115,7 @@ def training_mixture(docs: DataFrame, data_dir: str) -> Mixture:
 
     Domains are learned from the labelled documents: a good one stands for its language, a poor one for low quality.
     """
-    labels = read_corpus_table(docs.sparkSession, data_dir, "labels").join(docs.select("doc_id", "lang"), "doc_id")
-    labelled = labels.selectExpr("doc_id", "CASE quality WHEN 1 THEN lang WHEN 0 THEN 'low_quality' END AS domain")
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels").select("doc_id", "quality")
+    domain = F.expr("CASE quality WHEN 1 THEN lang WHEN 0 THEN 'low_quality' END")
+    labelled = labels.join(docs.select("doc_id", "lang").distinct(), "doc_id").withColumn("domain", domain)
     return fit_mixture(docs, fit_domains(docs, labelled), DOMAIN_TARGETS, MIXTURE_SIZE)
