@@ -14,7 +14,7 @@ from twinsift.functions.measures import bigint, pairs_among, rows_of, total
 from twinsift.operators.pairs import FAMILY, both_sides, firstname_pairs, variant_columns, variant_names
 from twinsift.operators.variants import holders, name_counts, passports
 from twinsift.plans.lineage import materialize
-from twinsift.plans.skew import union_all
+from twinsift.plans.skew import skew_join, union_all
 from twinsift.sources.literal import with_every
 
 FULL_NAME_CASE = 1
@@ -112,8 +112,8 @@ def sample_for_clerks(
 ) -> DataFrame:
     """A uniform, repeatable sample of the first-name pairs at each distance, with the size of its stratum.
 
-    The pairs with the smallest seeded hash are drawn. For up to a thousand per distance, Spark applies
-    the rank limit within every partition first, so only a few rows of each reach the final ranking.
+    The pairs with the smallest seeded hash are drawn. Only the low end of the hashes is ranked, wide
+    enough for twice the sample and a hundred more, so a huge stratum never gathers in one task.
     """
     whole_number(per_distance, "per_distance", least=1)
     pairs = firstname_pairs(materialize(name_counts(passengers).select(*NAME_FIELDS)), max_distance)
@@ -121,10 +121,11 @@ def sample_for_clerks(
     pairs = materialize(pairs.select(distance, *FAMILY, *variant_columns(["firstname"])))
 
     pair = [*FAMILY, *variant_names(["firstname"])]
-    draw_order = Window.partitionBy("name_distance").orderBy(Draws(seed, pair).bits("sample"), *pair)
+    lot = Draws(seed, pair).bits("sample")
     return (
-        pairs.withColumn("sample_no", F.row_number().over(draw_order))
+        skew_join(pairs, pairs.groupBy("name_distance").count(), ["name_distance"])
+        .where((lot / 2.0**64 + 0.5) * F.col("count") <= 2 * per_distance + 100)
+        .withColumn("sample_no", F.row_number().over(Window.partitionBy("name_distance").orderBy(lot, *pair)))
         .where(F.col("sample_no") <= per_distance)
-        .join(pairs.groupBy("name_distance").count(), "name_distance")
         .selectExpr("name_distance", "bigint(sample_no) AS sample_no", *pair, "count AS stratum_pairs")
     )
