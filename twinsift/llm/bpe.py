@@ -49,8 +49,9 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
     id_type = np.min_scalar_type(max(load_tokenizer(definition.value).get_vocab().values())).type
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).sortWithinPartitions("doc_id", "text")
+    words = F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(_SPACED_WORD), 0)
     return join_distinct_keys(
-        texts.select("doc_id", F.regexp_extract_all("text", F.lit(_SPACED_WORD), 0).alias("words")),
+        texts.select("doc_id", words.alias("words")),
         partial(_blocks, shards=shard_count(docs, _SHARD_BYTES)),
         partial(_encode_shard, definition=definition, id_type=id_type),
         partial(_ids_by_position, id_type=id_type),

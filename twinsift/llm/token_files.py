@@ -51,19 +51,20 @@ _CHUNKS = pa.schema(
 _DOCUMENTS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()})
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, part_bytes: int = 96 << 20) -> int:
+def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, part_bytes: int = 256 << 20) -> int:
     """Write the ids of all texts, each followed by ``end_id``, in order of ``doc_id``; return their number.
 
     ``path`` must be new. A part holds about ``part_bytes`` of text, or less if that keeps more cores busy.
 
     A null or empty text has only the end id. Null ids come first, rows with equal ids are ordered by a hash of
-    their text, and repeated rows are written repeatedly. Other columns are ignored.
+    their text, and repeated rows are written repeatedly. Bytes that are not UTF-8 become U+FFFD. Other columns
+    are ignored.
     """
     spark, folder = docs.sparkSession, Location(docs.sparkSession, path)
     use_small_batches(spark)
     pack = partial(_chunks, definition=share_tokenizer(spark, tokenizer_path), end_id=whole_number(end_id, "end_id", 0))
     parts = max(spark.sparkContext.defaultParallelism, -(-text_bytes(docs) // part_bytes))
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).cast("binary").alias("text"))
     ranged = texts.withColumn("tie", F.xxhash64("text")).repartitionByRange(parts, "doc_id", "tie")
     chunks = ranged.sortWithinPartitions("doc_id", "tie").mapInArrow(pack, from_arrow_schema(_CHUNKS))
     chunks.write.options(**_FILE_OPTIONS).parquet(str(folder / "parts"))

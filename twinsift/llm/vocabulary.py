@@ -7,16 +7,18 @@ or comma, as byte-level and word-end BPE do. A text's ids are then the ids of it
 from __future__ import annotations
 
 import os
-from itertools import batched, chain
+from itertools import chain
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from twinsift.llm.arrays import binary_array, offsets_of
+from twinsift.llm.arrays import binary_array, flat_bytes, offsets_of
 
 _TRIAL_WORDS = ("It's", "  two", ",", "\n\nwords", ".", " é1", "\t(x) ")
 _WORDS_PER_CALL = 256
@@ -53,22 +55,21 @@ def encode_words(tokenizer: Tokenizer, words: pa.Array, id_type: type = np.uint3
     A call of the tokenizer costs more than a word does. Words that begin but do not end with white space keep
     their ids when strung together, so those go through it many at a time.
     """
-    parts = [pa.array([], pa.binary())]
-    for first in range(0, len(words), 64 * _WORDS_PER_CALL):
-        texts = [word.decode(errors="replace") for word in words[first : first + 64 * _WORDS_PER_CALL].to_pylist()]
-        parts.extend(_encode_some(tokenizer, some, id_type) for some in batched(texts, _WORDS_PER_CALL))
-    return pa.concat_arrays(parts)
-
-
-def _encode_some(tokenizer: Tokenizer, words: tuple[str, ...], id_type: type) -> pa.Array:
-    strung = [word if word[0] in " \t\n" and not word[-1].isspace() else "" for word in words]
-    encoding = tokenizer.encode("".join(strung), add_special_tokens=False)
-    ends = np.cumsum([len(word) for word in strung])
-    ids, owners = encoding.ids, np.searchsorted(ends, [start for start, _ in encoding.offsets], "right").tolist()
-    for number in np.flatnonzero(np.diff(ends, prepend=0) == 0).tolist():
-        own = tokenizer.encode(words[number], add_special_tokens=False).ids
-        ids += own
-        owners += [number] * len(own)
-    owners = np.array(owners, np.int64)
-    counts = np.bincount(owners, minlength=len(words))
-    return binary_array(np.array(ids, id_type)[np.argsort(owners, kind="stable")], offsets_of(counts))
+    words = words.cast(pa.string())
+    can_be_strung = pc.match_substring_regex(words, r"(?s)^[ \t\n].*[^\pZ\pC]$").to_numpy(zero_copy_only=False)
+    strung, single = words.filter(can_be_strung), words.filter(~can_be_strung)
+    calls = range(0, len(strung), _WORDS_PER_CALL)
+    encoded = [_encode_strung(tokenizer, strung[first : first + _WORDS_PER_CALL]) for first in calls]
+    lists = [tokenizer.encode(word, add_special_tokens=False).ids for word in single.to_pylist()]
+    encoded.append((np.fromiter(chain(*lists), np.uint32), np.fromiter(map(len, lists), np.int64)))
+    ids, counts = map(np.concatenate, zip(*encoded, strict=True))
+    places = np.where(can_be_strung, np.cumsum(can_be_strung), len(strung) + np.cumsum(~can_be_strung)) - 1
+    return binary_array(ids.astype(id_type), offsets_of(counts)).take(places)
+
+
+def _encode_strung(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the words end to end, and how many each word has."""
+    encoding = tokenizer.encode(flat_bytes(words)[0].tobytes().decode(), add_special_tokens=False)
+    starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+    bounds = np.searchsorted(starts, offsets_of(pc.utf8_length(words).to_numpy()))
+    return np.array(encoding.ids, np.uint32), np.diff(bounds)
