@@ -8,6 +8,7 @@ from itertools import groupby
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import awkward_rows, documents, edited, prose
@@ -42,6 +43,12 @@ def test_copies_add_hardly_any_runs():
     assert index_of([text] * 20, [1] * 20).runs <= index_of([text], [20]).runs + 20
 
 
+def test_minimizers_spread_evenly_over_the_shards():
+    docs = pa.record_batch({"doc_id": [1], "text_hash": [1], "text": [prose(random.Random(0), 50_000).encode()]})
+    (block,) = repeats._blocks(iter([docs]), length=400, shards=20)
+    assert np.bincount(block.shards).max() < 0.07 * len(block.shards)
+
+
 def by_counting_windows(rows, length):
     texts = [(text or "").encode() for _, text in rows]
     counts = Counter(text[at : at + length] for text in texts for at in range(len(text) - length + 1))

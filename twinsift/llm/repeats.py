@@ -102,7 +102,8 @@ def _minimizers(data: np.ndarray, gram: int, length: int) -> tuple[np.ndarray, n
         found.append((base + starts, base + places, hashes[places]))
     starts, places, hashes = map(np.concatenate, zip(*found, strict=True))
     distinct = run_starts(places)
-    return starts[distinct], hashes[distinct]
+    # Least hashes are all small; hashed once more, they spread over all shards.
+    return starts[distinct], scramble(hashes[distinct])
 
 
 def _long_minimizers(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
