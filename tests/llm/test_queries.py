@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 from collections import Counter
 from hashlib import sha256
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpora import awkward_rows, documents
+from tests.llm.corpora import awkward_rows, documents, prose
 from tests.llm.test_jaccard_join import all_links, shingles
 from tests.llm.test_repeats import by_counting_windows
 from tests.llm.test_secret_scan import by_regular_expressions
@@ -118,6 +119,24 @@ def test_mixing_rates_bring_the_true_languages_near_their_targets(spark, folder)
     assert_no_python(rates)
 
 
+@pytest.mark.parametrize(
+    ("supply", "kept"),
+    [
+        ({"en": 60}, {"en": 60}),
+        ({"en": 56, "de": 17, "fr": 17}, {"en": 56, "de": 17, "fr": 17}),
+        ({"en": 56, "de": 120}, {"en": 56, "de": 17}),
+    ],
+)
+def test_clean_text_goes_only_where_a_target_requires_it(spark, tmp_path, supply, kept):
+    draw, invented = random.Random(1), {"en": "aa", "de": "bb", "fr": "cc"}
+    rows = [(number, prose(draw, 40, invented[lang]), lang) for number, lang in enumerate(Counter(supply).elements())]
+    docs = documents(spark, rows)
+    docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    rates = queries.training_mixture(docs, str(tmp_path)).rates.collect()
+    drawn = {lang: sum(row.rate for row in rates if rows[row.doc_id][2] == lang) for lang in supply}
+    assert drawn == pytest.approx(kept, abs=0.1)
+
+
 def test_every_turn_is_rendered(spark, folder):
     rendered = dict(queries.formatted_chats(spark, folder).select("conv_id", "text").collect())
     for turn in read_corpus_table(spark, folder, "conversations").collect():
@@ -128,7 +147,7 @@ def test_the_pipeline_leaves_distinct_documents_without_secrets(spark, folder, t
     rows = corpus_pipeline.run(spark, folder).collect()
     left, firsts = {row.doc_id: row.text for row in rows}, {row[2] for row in components(texts)}
     assert left.keys() <= firsts
-    assert 0.9 * queries.MIXTURE_SIZE * len(firsts) < len(rows) == len(left) < len(firsts)
+    assert 0.63 * len(firsts) < len(rows) == len(left) < len(firsts)
     assert not any(map(by_regular_expressions, left.values()))
     assert all(text == texts[doc_id] or by_regular_expressions(texts[doc_id]) for doc_id, text in left.items())
     assert {row.doc_id: row.ids for row in rows} == token_ids(queries.BYTE_TOKENIZER, left)

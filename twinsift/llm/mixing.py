@@ -39,7 +39,7 @@ def fit_mixture(
     docs: DataFrame,
     model: DomainModel,
     targets: Mapping[str, float],
-    size: float = 1.0,
+    size: float | None = None,
     max_rate: float = 1.0,
     tolerance: float = 1e-3,
     max_steps: int = 40,
@@ -48,20 +48,21 @@ def fit_mixture(
     """Fit a rate from 0 to ``max_rate`` to every document, so that the domains get their ``targets`` of the tokens.
 
     Targets are relative weights. A domain without one is unwanted, and one that the model has not learned is left
-    out. The mixture has ``size`` times the tokens of the corpus. Fitting starts from equal rates and ends when no gap
-    exceeds ``tolerance`` of the total, when the totals have come to rest, or after ``max_steps``. Targets that no
-    rates can meet get the closest mixture, so a scarce domain gives what it has. If no wanted domain has tokens,
-    every document keeps the rate 1.
+    out. The mixture has ``size`` times the tokens of the corpus. By default it is as large as the supply allows: the
+    domain that is scarcest for its target is wanted in full, at ``max_rate``, and the others in proportion. Fitting
+    starts from equal rates and ends when no gap exceeds ``tolerance`` of the total, when the totals have come to
+    rest, or after ``max_steps``. Targets that no rates can meet get the closest mixture, so a scarce domain gives
+    what it has. If no wanted domain has tokens, every document keeps the rate 1.
 
     A null or blank text has no tokens and gets the rate that goes with the priors. Ids may be null or reused;
     repeated rows share a rate and all count. Other columns are ignored.
     """
-    if min(size, max_rate) <= 0 or any(weight < 0 for weight in targets.values()):
+    if (size is not None and size <= 0) or max_rate <= 0 or any(weight < 0 for weight in targets.values()):
         raise ValueError("size and max_rate must be positive and no target negative")
     documents = spool(domain_posteriors(docs, model))
     supply = _expected_tokens(documents, F.lit(1.0), len(model.domains))
     weights = [targets.get(domain, 0) * (tokens >= 1) for domain, tokens in zip(model.domains, supply, strict=True)]
-    wanted = [size * sum(supply) * weight / sum(weights) for weight in weights] if any(weights) else supply
+    wanted = _wanted_tokens(supply, weights, size, max_rate) if any(weights) else supply
 
     rates = _descend(documents, supply, wanted, max_rate, tolerance, max_steps)
     draw = F.pmod(F.xxhash64(F.lit(seed), *document_key()), 2**40) / 2**40
@@ -75,6 +76,14 @@ def resample(docs: DataFrame, mixture: Mixture) -> DataFrame:
     return repeat_rows(docs, mixture.rates, document_key())
 
 
+def _wanted_tokens(supply: list[float], weights: list[float], size: float | None, max_rate: float) -> list[float]:
+    if size is None:
+        scale = max_rate * min(tokens / weight for tokens, weight in zip(supply, weights, strict=True) if weight)
+    else:
+        scale = size * sum(supply) / sum(weights)
+    return [scale * weight for weight in weights]
+
+
 def _expected_tokens(documents: DataFrame, rate: Column, domains: int) -> list[float]:
     drawn = documents.select((rate * F.col("n_rows") * F.col("n_tokens")).alias("tokens"), "posterior")
     sums = (F.sum(F.col("tokens") * F.col("posterior")[domain]) for domain in range(domains))

@@ -22,9 +22,8 @@ from twinsift.plans.lineage import new_workspace
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
-# The share of tokens that a training mix takes from each kind of text, and its size as a share of the corpus.
+# The share of tokens that a training mix takes from each kind of text.
 DOMAIN_TARGETS = {"en": 0.56, "de": 0.17, "fr": 0.17, "es": 0.10, "low_quality": 0.0}
-MIXTURE_SIZE = 0.7
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,11 +110,11 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_mixture(docs: DataFrame, data_dir: str) -> Mixture:
-    """The mixture of these documents, without repeats, that is closest to the domains' targets.
+    """The mixture of these documents, without repeats, that is as large as the domains' targets allow.
 
     Domains are learned from the labelled documents: a good one stands for its language, a poor one for low quality.
     """
     labels = read_corpus_table(docs.sparkSession, data_dir, "labels").select("doc_id", "quality")
     domain = F.expr("CASE quality WHEN 1 THEN lang WHEN 0 THEN 'low_quality' END")
     labelled = labels.join(docs.select("doc_id", "lang").distinct(), "doc_id").withColumn("domain", domain)
-    return fit_mixture(docs, fit_domains(docs, labelled), DOMAIN_TARGETS, MIXTURE_SIZE)
+    return fit_mixture(docs, fit_domains(docs, labelled), DOMAIN_TARGETS)
