@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 
 import numpy as np
 import pytest
@@ -63,6 +64,25 @@ def test_texts_without_letters_are_undetermined_and_dropped(spark, model):
     assert kept.columns == docs.columns and kept.count() == sum(row.lang_pred != "und" for row in rows)
 
 
+@pytest.mark.parametrize("learned", [["aa"], ["cc"], ["aa", "cc"], list(SYLLABLES)])
+def test_unlearned_languages_and_junk_go_while_clean_text_stays(spark, learned):
+    draw = random.Random(5)
+    training = [(number, prose(draw, 60, language), language) for number, language in enumerate(learned * 40)]
+    texts = [(prose(draw, draw.randint(5, 80), language), language) for language in list(SYLLABLES) * 50]
+    texts += [(text.upper(), language) for text, language in texts[:9]]
+    # Junk made up for the test: letters at random.
+    texts += [("".join(draw.choices(string.ascii_lowercase + "    ", k=200)), "junk") for _ in range(50)]
+    docs = documents(spark, [(number, *row) for number, row in enumerate(texts)])
+    kept = keep_identified(docs, fit_languages(documents(spark, training)))
+    assert sorted(row.doc_id for row in kept.collect()) == [at for at, row in enumerate(texts) if row[1] in learned]
+
+
+def test_single_words_and_short_texts_with_a_key_stay(spark, model):
+    # The key is made up for the test.
+    texts = ["ka", "Ein.", "что", "7fed1cc4ba9ef0d3b282c6ad51937740e615fa0c kato miru senno"]
+    assert keep_identified(documents(spark, list(enumerate(texts))), model).count() == len(texts)
+
+
 def test_without_training_rows_nothing_is_identified(spark):
     untrained = fit_languages(documents(spark, []))
     judged = identify_languages(documents(spark, [(1, "kato")]), untrained)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -10,9 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.arguments import whole_number
+from twinsift.functions.text import lower_case
 from twinsift.llm.arrays import flat_bytes
 from twinsift.llm.byte_network import STRIDE, WINDOW_BYTES, ByteNetwork, byte_windows, covering_windows, train_network
 from twinsift.llm.corpus import use_small_batches
+from twinsift.llm.spelling import Spelling, fit_spelling, letter_bytes
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
@@ -21,26 +24,42 @@ _WINDOWS_AT_ONCE = 8192
 
 
 class LanguageModel(NamedTuple):
-    """The learned languages in the order of the network's classes. Without any there is no network."""
+    """The learned languages in the order of the network's classes. Without any there is no network or spelling."""
 
     languages: list[str]
     network: ByteNetwork | None
+    spelling: Spelling | None = None
 
     def identify(self, texts: pa.Array) -> pa.Array:
         """Each text's likeliest language and its probability, averaged over all windows by their bytes."""
-        data, offsets = flat_bytes(texts)
         # Class 0 wins only where no window was seen.
         votes = np.zeros((len(texts), 1 + len(self.languages)))
+        for text, windows, sizes in self._windows(texts):
+            np.add.at(votes[:, 1:], text, self.network.probabilities(windows) * sizes[:, None])
+        languages = pa.array([UNDETERMINED, *self.languages]).take(votes.argmax(axis=1))
+        scores = votes.max(axis=1) / np.maximum(votes.sum(axis=1), 1e-9)
+        return pa.StructArray.from_arrays([languages, scores], ["lang_pred", "score"])
+
+    def known_shares(self, texts: pa.Array) -> pa.Array:
+        """The share of each text's letters in windows spelled like a learned language; null without a window."""
+        known, letters, unseen = np.zeros(len(texts)), np.zeros(len(texts)), np.ones(len(texts), bool)
+        for text, windows, _ in self._windows(texts):
+            own = letter_bytes(windows[:, :STRIDE])
+            likeliest = self.network.probabilities(windows).argmax(axis=1)
+            np.add.at(known, text, own * self.spelling.accepts(windows, likeliest))
+            np.add.at(letters, text, own)
+            unseen[text] = False
+        return pa.array(known / np.maximum(letters, 1), mask=unseen)
+
+    def _windows(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Batches of the windows that cover the texts: each one's text, its bytes, and how many it stands for."""
+        data, offsets = flat_bytes(texts)
         owners, all_starts = covering_windows(offsets)
         for first in range(0, len(owners) if self.network else 0, _WINDOWS_AT_ONCE):
             text, starts = owners[first : first + _WINDOWS_AT_ONCE], all_starts[first : first + _WINDOWS_AT_ONCE]
             base, ends = starts[0], offsets[text + 1]
             windows = byte_windows(data[base : starts[-1] + WINDOW_BYTES], starts - base, ends - base)
-            weights = np.minimum(ends - starts, STRIDE)[:, None]
-            np.add.at(votes[:, 1:], text, self.network.probabilities(windows) * weights)
-        languages = pa.array([UNDETERMINED, *self.languages]).take(votes.argmax(axis=1))
-        scores = votes.max(axis=1) / np.maximum(votes.sum(axis=1), 1e-9)
-        return pa.StructArray.from_arrays([languages, scores], ["lang_pred", "score"])
+            yield text, windows, np.minimum(ends - starts, STRIDE)
 
 
 def fit_languages(docs: DataFrame, max_documents: int = 8_000, steps: int = 800) -> LanguageModel:
@@ -69,8 +88,9 @@ def fit_languages(docs: DataFrame, max_documents: int = 8_000, steps: int = 800)
 
     languages, classes = np.unique([row.lang for row in sample for _ in row.windows], return_inverse=True)
     data, offsets = flat_bytes(pa.array([bytes(window) for row in sample for window in row.windows]))
-    network = train_network(byte_windows(data, offsets[:-1], offsets[1:]), classes, steps)
-    return LanguageModel(languages.tolist(), network)
+    examples = byte_windows(data, offsets[:-1], offsets[1:])
+    spelling = fit_spelling(examples, classes, np.arange(len(classes)) // _WINDOWS_PER_DOCUMENT)
+    return LanguageModel(languages.tolist(), train_network(examples, classes, steps), spelling)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -86,19 +106,29 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The rows, unchanged, whose text is in a learned language with at least this score."""
+    """The rows, unchanged, that have at least the share ``min_score`` of their letters in learned languages.
+
+    Every window is held against a background of no language, so foreign text and lettered junk go however few
+    languages were learned. Case is ignored. A text that :func:`identify_languages` calls ``und`` never stays.
+    """
+
+    def known_shares(texts: pa.Array) -> pa.Array:
+        return model.known_shares(texts)
+
     use_small_batches(docs.sparkSession)
-    verdict = _verdict(model)
-    return docs.where((verdict["lang_pred"] != UNDETERMINED) & (verdict["score"] >= min_score))
+    return docs.where(F.arrow_udf(known_shares, "double")(lower_case(_lettered()).cast("binary")) >= min_score)
 
 
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
+def _lettered() -> Column:
+    return F.when(_has_letter(), F.col("text")).otherwise("")
+
+
 def _verdict(model: LanguageModel) -> Column:
     def identify(texts: pa.Array) -> pa.Array:
         return model.identify(texts)
 
-    lettered = F.when(_has_letter(), F.col("text")).otherwise("").cast("binary")
-    return F.arrow_udf(identify, "lang_pred string, score double")(lettered)
+    return F.arrow_udf(identify, "lang_pred string, score double")(_lettered().cast("binary"))
