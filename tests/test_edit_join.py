@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import levenshtein, mistype, tuples
-from twinsift.plans import blocks, edit_join, signatures
+from twinsift.plans import blocks, edit_join, signatures, sketches
 from twinsift.plans.edit_join import near_join, near_pairs, pairs_with_new
 from twinsift.sources.literal import literal_rows
 
@@ -17,6 +17,7 @@ from twinsift.sources.literal import literal_rows
 @pytest.fixture(autouse=True)
 def small_blocks_count_as_crowded(monkeypatch):
     monkeypatch.setattr(edit_join, "DIRECT_BLOCK_SIZES", (8, 8, 8))
+    monkeypatch.setattr(edit_join, "SKETCHED_BLOCK_ROWS", 8)
 
 
 def texts(seed: int, max_distance: int) -> list[tuple[int, str]]:
@@ -110,6 +111,21 @@ def test_new_rows_add_exactly_the_missing_pairs(spark):
     assert sorted(tuples(found)) == expected
 
 
+@pytest.mark.parametrize(("max_distance", "listed_blocks"), [(1, 2_000), (2, 1), (3, 2_000)])
+def test_sketches_lose_no_pair_in_one_field(spark, monkeypatch, max_distance, listed_blocks):
+    monkeypatch.setattr(edit_join, "SKETCHED_BLOCK_ROWS", 10_000)
+    monkeypatch.setattr(blocks, "MAX_LISTED_BLOCKS", listed_blocks)
+    monkeypatch.setattr(sketches, "_BATCH", 7)
+    test_pairs_in_one_field(spark, max_distance)
+    test_two_tables_in_one_field(spark, max_distance)
+
+
+@pytest.mark.parametrize("one_table", [True, False])
+def test_sketches_lose_no_pair_in_three_fields(spark, monkeypatch, one_table):
+    monkeypatch.setattr(edit_join, "SKETCHED_BLOCK_ROWS", 10_000)
+    test_pairs_in_three_fields(spark, monkeypatch, one_table, selective_rows=0)
+
+
 def test_signatures_break_a_huge_block_into_small_groups(spark):
     values = spark.range(20_000).select(F.concat(F.lit("Неизвестно "), F.col("id").cast("string")).alias("text"))
     (largest,) = signatures.deletions(values, "text", 1).groupBy("_signature").count().agg(F.max("count")).first()

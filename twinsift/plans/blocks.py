@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from twinsift.plans.lineage import materialize, spool
@@ -12,6 +13,8 @@ from twinsift.plans.skew import hash_of, skew_join, spread
 
 # Up to this many crowded blocks are named in a filter, by 8-byte hash. More are joined as a table.
 MAX_LISTED_BLOCKS = 2_000
+# That table is broadcast if it is counted at no more hashes than this (4 MB).
+MAX_BROADCAST_BLOCKS = 500_000
 # Rows on each side of one tile of a many-to-many key.
 TILE_SIDE = 100
 
@@ -22,10 +25,19 @@ class CrowdedBlocks:
     Blocks are counted by a hash of their columns, which keeps the shuffle narrow. A collision can
     only make a block count as crowded, and both ways of comparing find the same pairs. The same pass
     finds the number of ``rows`` in crowded blocks, and the ``peak``: the most rows in one of them
-    for which the SQL condition ``counting`` holds.
+    for which the SQL condition ``counting`` holds. A block of over ``most_rows`` rows is crowded even if one
+    side has none of them.
     """
 
-    def __init__(self, left: DataFrame, right: DataFrame, block: Sequence[str], size: int, counting: str = "false"):
+    def __init__(
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        block: Sequence[str],
+        size: int,
+        counting: str = "false",
+        most_rows: int = 2**63 - 1,
+    ):
         self._hash = hash_of(block)
         columns = [f"{self._hash} AS _block", f"{counting} AS counts"]
         rows, work = left.selectExpr(*columns, "true AS is_left"), "power(count(*), 2)"
@@ -33,18 +45,25 @@ class CrowdedBlocks:
             rows = rows.union(right.selectExpr(*columns, "false"))
             work = "double(count_if(is_left)) * count_if(NOT is_left)"
         figures = map(F.expr, [f"{work} AS work", "count_if(counts) AS peak", "count(*) AS rows"])
-        crowded = rows.groupBy("_block").agg(*figures).where(f"work > {size * size}")
-
-        listed = crowded.orderBy(F.desc("peak")).take(MAX_LISTED_BLOCKS + 1)
-        self._listed, self._table = ", ".join(f"{row['_block']}L" for row in listed), None
-        self.peak, self.rows = listed[0]["peak"] if listed else None, sum(row["rows"] for row in listed)
-        if len(listed) > MAX_LISTED_BLOCKS:
-            table = spool(crowded.select("_block", "rows"))
-            self._table, self.rows = table.select("_block"), table.agg(F.sum("rows")).first()[0]
+        self._find(rows.groupBy("_block").agg(*figures).where(f"work > {size * size} OR rows > {most_rows}"))
 
     def __bool__(self) -> bool:
         return bool(self._listed)
 
+    @property
+    def are_many(self) -> bool:
+        """Whether it takes a join to tell the rows inside from those outside."""
+        return self._table is not None
+
+    def larger_than(self, rows: int) -> CrowdedBlocks:
+        """Those of the blocks that have more rows than this, without counting again."""
+        larger = copy(self)
+        if self.are_many:
+            larger._find(self._table.where(f"rows > {rows}"))
+        else:
+            larger._list([block for block in self._listed if block["rows"] > rows])
+        return larger
+
     def inside(self, rows: DataFrame) -> DataFrame:
         """The rows that lie in crowded blocks."""
         return self._select(rows, "left_semi", "IN") if self else rows.limit(0)
@@ -53,10 +72,24 @@ class CrowdedBlocks:
         """The rows of all other blocks."""
         return self._select(rows, "left_anti", "NOT IN") if self else rows
 
+    def _find(self, crowded: DataFrame) -> None:
+        self._list(crowded.orderBy(F.desc("peak")).take(MAX_LISTED_BLOCKS + 1))
+        if len(self._listed) > MAX_LISTED_BLOCKS:
+            self._table = spool(crowded.select("_block", "rows", "peak"))
+            self._blocks, self.rows = self._table.agg(F.count("*"), F.sum("rows")).first()
+
+    def _list(self, blocks: list[Row]) -> None:
+        self._listed, self._blocks, self._table = blocks, len(blocks), None
+        self.peak, self.rows = blocks[0]["peak"] if blocks else None, sum(block["rows"] for block in blocks)
+
     def _select(self, rows: DataFrame, join: str, test: str) -> DataFrame:
-        if self._table is None:
-            return rows.where(f"{self._hash} {test} ({self._listed})")
-        return skew_join(rows.selectExpr("*", f"{self._hash} AS _block"), self._table, ["_block"], join).drop("_block")
+        if not self.are_many:
+            listed = ", ".join(f"{block['_block']}L" for block in self._listed)
+            return rows.where(f"{self._hash} {test} ({listed})")
+        rows, hashes = rows.selectExpr("*", f"{self._hash} AS _block"), self._table.select("_block")
+        if self._blocks <= MAX_BROADCAST_BLOCKS:
+            return rows.join(F.broadcast(hashes), "_block", join).drop("_block")
+        return skew_join(rows, hashes, ["_block"], join).drop("_block")
 
 
 def in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -4,11 +4,12 @@ Two rows pair up if they are equal in the ``block`` columns and each of ``fields
 ``max_distance`` edits. How candidates are found depends on the size of the block:
 
 * a small block is compared directly, which costs each row a bounded number of comparisons;
-* a crowded block is indexed by signatures, which scatter it over the cluster and bring only close
-  rows together. A placeholder passport with a third of all rows is such a block. The first field
+* a crowded block is shuffled once, to one task, where bit sketches rule out nearly all of its pairs;
+* a block too large for that is indexed by signatures, which scatter it over the cluster and bring only
+  close rows together. A placeholder passport with a third of all rows is such a block. The first field
   is indexed if it tells the rows apart well enough; otherwise the fields are joined one at a time.
 
-Both ways are exact and nothing is capped. Inputs are read several times, so callers pass
+All ways are exact and nothing is capped. Inputs are read several times, so callers pass
 materialized rows or cheap projections of them. Rows must be distinct in the block and the fields,
 with no null there. Results hold the block columns, every other column as ``_1`` and ``_2``, one
 ``<field>_distance`` per field and their sum, ``total_distance``.
@@ -18,20 +19,24 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.plans import signatures
+from twinsift.plans import signatures, sketches
 from twinsift.plans.affixes import common_affixes, with_affixes
 from twinsift.plans.blocks import CrowdedBlocks, in_tiles
 from twinsift.plans.lineage import materialize, spool
 from twinsift.plans.skew import hash_of, skew_join, spread, suffixed, union_all
+from twinsift.session import task_count
 
 # The largest block that is compared directly at one, two, and three or more edits. At about these
 # sizes a row's comparisons cost as much as shuffling its signatures.
 DIRECT_BLOCK_SIZES = (100, 400, 1_000)
+# The most rows of a block whose sketches one task compares, at one edit a field. More edits allow fewer rows.
+SKETCHED_BLOCK_ROWS = 30_000
 # A field is selective if a row shares its value, within its block, with no more rows than this on average.
 SELECTIVE_VALUE_ROWS = 10
 # Signing fewer rows than this takes less time than starting a task.
@@ -65,14 +70,14 @@ def pairs_with_new(new: DataFrame, known: DataFrame, block: Sequence[str], field
 def pairs_within_total(rows: DataFrame, block: Sequence[str], fields: Sequence[str], max_total: int = 1) -> DataFrame:
     """The :func:`near_pairs` whose distances add up to at most ``max_total``.
 
-    In a crowded block, such a pair either differs in one field, so that the others narrow the block,
+    In a huge block, such a pair either differs in one field, so that the others narrow the block,
     or stays below the limit in every field.
     """
-    join = _EditJoin(block, fields, max_total, one_table=True)
-    crowded = CrowdedBlocks(rows, rows, block, min(DIRECT_BLOCK_SIZES))
-    parts = [join.measured(join.direct(_Sides(rows, rows).map(crowded.outside)))]
-    if crowded:
-        inside = crowded.inside(rows)
+    join = _EditJoin(block, fields, max_total, one_table=True, total=max_total)
+    parts, huge = join.in_bounded_blocks(_Sides(rows, rows), min(DIRECT_BLOCK_SIZES))
+    parts = [join.measured(pairs) for pairs in parts]
+    if huge:
+        inside = huge.inside(rows)
         parts.append(pairs_in_one_field(inside, block, fields, max_total).drop("differing_field", "value_1", "value_2"))
         if max_total > 1:
             in_several = f"total_distance > greatest(0, {', '.join(f'{field}_distance' for field in fields)})"
@@ -130,12 +135,16 @@ class _Sides(NamedTuple):
 
 @dataclass(frozen=True)
 class _EditJoin:
-    """What to join on. With ``one_table``, each pair is wanted once and no row with itself."""
+    """What to join on. With ``one_table``, each pair is wanted once and no row with itself.
+
+    Pairs whose distances add up to more than a given ``total`` may be left out.
+    """
 
     block: Sequence[str]
     fields: Sequence[str]
     limit: int
     one_table: bool
+    total: int | None = None
 
     def pairs(self, sides: _Sides) -> DataFrame:
         """All close pairs with their distances."""
@@ -154,18 +163,62 @@ class _EditJoin:
         """The close pairs of blocks that are known to be small."""
         return self._meet(sides.map(lambda rows: rows.selectExpr("*", "0 AS _signature")), in_order=self.one_table)
 
+    def in_bounded_blocks(self, sides: _Sides, direct_size: int) -> tuple[list[DataFrame], CrowdedBlocks]:
+        """The close pairs of the blocks that one task can take, and the huge blocks that are left to do."""
+        crowded = CrowdedBlocks(*sides, self.block, direct_size, self._is_long(), SKETCHED_BLOCK_ROWS)
+        if not crowded:
+            return [self.direct(sides)], crowded
+        if not self.block:
+            return [], crowded
+        huge = crowded.larger_than(self._most_sketched_rows())
+        if crowded.are_many:
+            return [self._sketched(sides.map(huge.outside))], huge
+        parts = [self.direct(sides.map(crowded.outside))]
+        if huge.rows < crowded.rows:
+            parts.append(self._sketched(sides.map(crowded.inside).map(huge.outside), crowded.rows - huge.rows))
+        return parts, huge
+
     def _close_pairs(self, sides: _Sides) -> DataFrame:
         """All close pairs, each block by the way that suits it."""
         size = DIRECT_BLOCK_SIZES[min(max(self.limit, 1), len(DIRECT_BLOCK_SIZES)) - 1]
-        crowded = CrowdedBlocks(*sides, self.block, size, counting=self._is_long())
-        parts = [self.direct(sides.map(crowded.outside))] if self.block or not crowded else []
-        if crowded:
-            inside = sides.map(crowded.inside)
+        parts, huge = self.in_bounded_blocks(sides, size)
+        return union_all([*parts, *self._scattered(sides, huge)])
+
+    def _scattered(self, sides: _Sides, huge: CrowdedBlocks) -> Iterator[DataFrame]:
+        """The close pairs of blocks that are too large for one task."""
+        if huge:
+            inside = sides.map(huge.inside)
             if len(self.fields) == 1 or self._first_field_is_selective(inside):
-                parts += self._by_signatures(inside, crowded)
+                yield from self._by_signatures(inside, huge)
             else:
-                parts.append(self._field_by_field(inside))
-        return union_all(parts)
+                yield self._field_by_field(inside)
+
+    def _most_edits(self) -> int:
+        return self.limit * len(self.fields) if self.total is None else self.total
+
+    def _most_sketched_rows(self) -> int:
+        return SKETCHED_BLOCK_ROWS // max(self._most_edits() // len(self.fields), 1) ** 2
+
+    def _sketched(self, sides: _Sides, row_count: int = 2**31 - 1) -> DataFrame:
+        """The close pairs of blocks that are known to fit a task."""
+        rows = sides.left.selectExpr("*", "true AS _is_left", f"{self.one_table} AS _is_right")
+        if not self.one_table:
+            rows = union_all([rows, sides.right.selectExpr("*", "false AS _is_left", "true AS _is_right")])
+        own = (f"{it}_{side}" for side, table in enumerate(sides, 1) for it in table.columns if it not in self.block)
+        return self._meet_by_sketch(rows, row_count).select(*self.block, *own)
+
+    def _meet_by_sketch(self, rows: DataFrame, row_count: int = 2**31 - 1) -> DataFrame:
+        """Pair each row that ``_is_left`` with each other close row that ``_is_right``, in one shuffle."""
+        own = rows.drop("_is_left", "_is_right")
+        schema = ", ".join(f"{column}_{side} {kind}" for side in (1, 2) for column, kind in own.dtypes)
+        limits = {"fields": list(self.fields), "limit": self.limit, "total": self._most_edits()}
+        hashed = rows.selectExpr("*", f"{hash_of(self.block)} AS _block")
+        pairs = (
+            hashed.repartition(min(task_count(rows.sparkSession), row_count // ROWS_WORTH_A_TASK + 1), "_block")
+            .sortWithinPartitions("_block")
+            .mapInArrow(partial(sketches.plausible_pairs, columns=own.columns, **limits), schema)
+        )
+        return self._with_one_block(pairs.where(self._is_wanted(self.one_table)))
 
     def _is_long(self) -> str:
         """Whether the first field, or a text close to it, would have too many deletions."""
@@ -266,16 +319,20 @@ class _EditJoin:
         key = F.expr(hash_of(["_signature", *self.block]))
         signed = signed.map(lambda rows: rows.withColumn("_signature", key))
         left, right = signed.map(lambda rows: spread(rows, "_signature")) if is_dense else signed
+        condition = f"_signature_1 = _signature_2 AND {also} AND {self._is_wanted(in_order)}"
+        return self._with_one_block(suffixed(left, 1).join(suffixed(right, 2).hint("merge"), F.expr(condition)))
+
+    def _is_wanted(self, in_order: bool) -> str:
         # One condition keeps its order, cheap tests first. Written as a range, the test of the block
         # stays out of the join keys, so that the rows are sorted by a single number.
         tests = [
-            "_signature_1 = _signature_2",
-            also,
             _is_in_order(self.fields) if in_order else "true",
             *map(self._is_close, self.fields),
             *(f"{it}_1 <= {it}_2 AND {it}_1 >= {it}_2" for it in self.block),
         ]
-        pairs = suffixed(left, 1).join(suffixed(right, 2).hint("merge"), F.expr(" AND ".join(tests)))
+        return " AND ".join(tests)
+
+    def _with_one_block(self, pairs: DataFrame) -> DataFrame:
         shared = {f"{column}_{side}" for column in ("_signature", "_is_whole", *self.block) for side in (1, 2)}
         own = (column for column in pairs.columns if column not in shared)
         return pairs.selectExpr(*(f"{column}_1 AS {column}" for column in self.block), *own)
