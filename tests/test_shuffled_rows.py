@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from tests.support import table
+from twinsift.learning import profiles
 from twinsift.operators import fuzzy
 from twinsift.plans import signatures
 
@@ -56,3 +58,17 @@ def signed(rows_into):
 def test_names_on_a_crowded_birth_date_are_not_copied(family, signed):
     assert fuzzy.fuzzy_names_on_birth_date(family).count() == PAIRS
     assert sum(signed) == 0
+
+
+def test_only_pairs_with_many_documents_join_them(spark, family, signed, monkeypatch):
+    papers = [(0, "passport", str(70_000 + 11 * number)) for number in range(profiles.LISTED_DOCUMENTS + 1)]
+    papers += [(1, "passport", "70000"), (2, "passport", "70001"), (3, "passport", "70001"), (4, "passport", "5")]
+    papers += [(2, "id_card", "8"), (3, "id_card", "8")]
+    pairs = spark.createDataFrame([(0, 1), (1, 2), (2, 3), (3, 4), (4, 5)], "id_1 long, id_2 long")
+    registry = family, table(spark, "passenger_documents", papers)
+    listed = sorted(profiles.Profiles.of(*registry).compare(pairs).collect())
+    assert sum(signed) == profiles.LISTED_DOCUMENTS + 2
+    found = [(row.passport_equal, row.passport_mistyped, row.shares_documents) for row in listed]
+    assert found == [(1, 0, 0), (0, 1, 0), (1, 0, 1), (0, 0, 0), (0, 0, 0)]
+    monkeypatch.setattr(profiles, "LISTED_DOCUMENTS", 0)
+    assert sorted(profiles.Profiles.of(*registry).compare(pairs).collect()) == listed
