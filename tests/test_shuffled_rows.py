@@ -72,3 +72,8 @@ def test_only_pairs_with_many_documents_join_them(spark, family, signed, monkeyp
     assert found == [(1, 0, 0), (0, 1, 0), (1, 0, 1), (0, 0, 0), (0, 0, 0)]
     monkeypatch.setattr(profiles, "LISTED_DOCUMENTS", 0)
     assert sorted(profiles.Profiles.of(*registry).compare(pairs).collect()) == listed
+
+
+def test_no_key_only_repeats_the_pairs_of_a_wider_one(family, documents):
+    assert not any(set(wide) < set(narrow) for wide in profiles.RECORD_KEYS for narrow in profiles.RECORD_KEYS)
+    assert profiles.Profiles.of(family, documents).blocks().where("by_document").count() == ROWS
