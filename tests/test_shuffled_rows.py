@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import table
 from twinsift.learning import profiles
-from twinsift.operators import fuzzy
+from twinsift.operators import fuzzy, pooling
 from twinsift.plans import signatures
 
 ROWS = 1_200
@@ -77,3 +77,10 @@ def test_only_pairs_with_many_documents_join_them(spark, family, signed, monkeyp
 def test_no_key_only_repeats_the_pairs_of_a_wider_one(family, documents):
     assert not any(set(wide) < set(narrow) for wide in profiles.RECORD_KEYS for narrow in profiles.RECORD_KEYS)
     assert profiles.Profiles.of(family, documents).blocks().where("by_document").count() == ROWS
+
+
+def test_names_that_can_link_nobody_stay_out_of_the_merging_passes(spark):
+    names = ["Анна", "Анна", "Олег", "Олек", "Тимур"]
+    passengers = table(spark, "passengers", [(id_, name, "Ли", "") for id_, name in enumerate(names)])
+    numbered, _ = pooling._numbered_names(passengers)
+    assert sorted(row.id for row in numbered.collect()) == [0, 1, 2, 3]

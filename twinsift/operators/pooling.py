@@ -19,7 +19,7 @@ from twinsift.operators.pairs import each_field_pairs
 from twinsift.operators.variants import document_identifiers
 from twinsift.plans.blocks import CrowdedBlocks, product_join
 from twinsift.plans.lineage import materialize, release, spool
-from twinsift.plans.skew import common_members, skew_join, suffixed
+from twinsift.plans.skew import common_members, of_paired, skew_join, suffixed
 
 # Each clue of a person is tried with each of its names, unless it has more names than this.
 MAX_NAMES_PER_CLUE = 500
@@ -72,21 +72,28 @@ def _merges(passengers: DataFrame, documents: DataFrame) -> Iterator[DataFrame]:
 
 
 def _numbered_names(passengers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``name`` numbers of each ``id``, and the pairs of near names with the rarer one as ``name_1``."""
+    """The ``name`` numbers of each ``id``, and the pairs of near names with the rarer one as ``name_1``.
+
+    A name that is on one record and near no other name can link nobody, and is left out.
+    """
     held = passengers.where(present(NAME_FIELDS)).select("id", *NAME_FIELDS)
-    spellings = materialize(held.groupBy(*NAME_FIELDS).count().withColumn("name", F.monotonically_increasing_id()))
+    spellings = held.groupBy(*NAME_FIELDS).agg(F.count("*").alias("count"), F.min("id").alias("id"))
+    spellings = materialize(spellings.withColumn("name", F.monotonically_increasing_id()))
     ends = (f"if(count_1 <= count_2, name_{side}, name_{3 - side})" for side in (1, 2))
-    near = each_field_pairs(spellings).selectExpr(*ends).toDF("name_1", "name_2")
-    return skew_join(held, spellings, NAME_FIELDS).select("id", "name"), materialize(near)
+    near = materialize(each_field_pairs(spellings.drop("id")).selectExpr(*ends).toDF("name_1", "name_2"))
+    repeated = skew_join(held, spellings.where("count > 1").drop("id"), NAME_FIELDS)
+    single = of_paired(spellings.where("count = 1").select("id", "name"), near, "name")
+    return repeated.select("id", "name").unionByName(single), near
 
 
 def _links_by_clue_first(names: DataFrame, clues: DataFrame, near: DataFrame) -> DataFrame:
     """Link each person to the first one with the same clue and name, and those to each other where names are near."""
-    held = product_join(names, clues, ["id"])
-    firsts = held.groupBy(*_CLUE, "name").agg(F.min("id").alias("first"))
-    across = skew_join(suffixed(firsts, 1, _CLUE), near, ["name_1"])
-    across = skew_join(across, suffixed(firsts, 2, _CLUE), [*_CLUE, "name_2"]).select("first_1", "first_2")
-    return skew_join(held, firsts, [*_CLUE, "name"]).select("id", "first").union(across)
+    held = materialize(product_join(names, clues, ["id"]))
+    spans = materialize(held.groupBy(*_CLUE, "name").agg(F.min("id").alias("first"), F.max("id").alias("last")))
+    across = skew_join(suffixed(spans, 1, _CLUE), near, ["name_1"])
+    across = skew_join(across, suffixed(spans, 2, _CLUE), [*_CLUE, "name_2"]).select("first_1", "first_2")
+    shared = spans.where(F.col("first") < F.col("last"))
+    return skew_join(held, shared, [*_CLUE, "name"]).select("id", "first").union(across)
 
 
 def _links_by_name_first(chosen: DataFrame, names: DataFrame, clues: DataFrame, near: DataFrame) -> DataFrame:
