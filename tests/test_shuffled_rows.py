@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import table
+from tests.support import table, tuples
 from twinsift.learning import profiles
-from twinsift.operators import fuzzy, pooling
+from twinsift.operators import fuzzy, pooling, strategies
 from twinsift.plans import signatures
 
 ROWS = 1_200
@@ -84,3 +84,14 @@ def test_names_that_can_link_nobody_stay_out_of_the_merging_passes(spark):
     passengers = table(spark, "passengers", [(id_, name, "Ли", "") for id_, name in enumerate(names)])
     numbered, _ = pooling._numbered_names(passengers)
     assert sorted(row.id for row in numbered.collect()) == [0, 1, 2, 3]
+
+
+def test_merge_strategies_follow_only_linked_ids(spark, family, documents, rows_into):
+    held = rows_into(strategies, "links_to_first_holder")
+    reviews = table(spark, "reviewed_pairs", [(1, 1, 0, True), (2, 5, 5, True), (3, 2, 3, False), (4, -1, -1, True)])
+    passengers = family.union(family.where("id = 7").withColumn("birth_date", family.birth_date + 1))
+    by_passport, by_name = (ROWS - 1, 2, 1, 2, 0), (PAIRS, 2, 1, 2, 1)
+    expected = {**dict.fromkeys((1, 2, 8), (ROWS, 1, 1, 1, 0)), 3: by_name, 7: by_name, 11: by_passport}
+    found = tuples(strategies.compare_merge_strategies(passengers, documents, reviews))
+    assert {row[0]: row[1:] for row in found} == expected
+    assert held == [2]

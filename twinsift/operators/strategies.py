@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from twinsift.functions.fields import NAME_FIELDS, known, present
 from twinsift.operators.clusters import MatchGraph, links_to_first_holder
 from twinsift.operators.pairs import each_field_pairs
-from twinsift.operators.variants import holders, passports
+from twinsift.operators.variants import holders, passports, shared_numbers
 from twinsift.operators.verdicts import PAIR
 from twinsift.plans.components import connected_components
 from twinsift.plans.lineage import materialize
 from twinsift.plans.skew import skew_join, suffixed, union_all
-from twinsift.sources.literal import with_every
 
 # A node stands for one id under one case: the id's number times this, plus the case's number.
 _CASE_SLOTS = 16
@@ -23,7 +22,8 @@ def compare_merge_strategies(passengers: DataFrame, documents: DataFrame, review
     """Per check: the persons that merging its matches leaves, the largest, and how many mix birth dates.
 
     ``confirmed_joined`` and ``denied_joined`` count the clerks' verdicts on pairs that end in one person. The graphs
-    of all checks are laid side by side, so that one search for components serves them all.
+    of all checks are laid side by side, so that one search for components serves them all. The figures start from
+    those of the unmerged table, and only the ids that a check links are followed further.
     """
     links = _links_by_case(passengers, documents)
     born = known("birth_date")
@@ -34,20 +34,28 @@ def compare_merge_strategies(passengers: DataFrame, documents: DataFrame, review
         edges = skew_join(edges.where("id_1 <> id_2"), suffixed(ids.select("id", "slots"), side), [f"id_{side}"])
     components = connected_components(edges.selectExpr("slots_1 + case_no AS node_1", "slots_2 + case_no AS node_2"))
 
-    nodes = ids.withColumn("case_no", F.explode(F.lit(list(links)).cast("array<bigint>")))
-    placed = nodes.withColumn("node", F.expr("slots + case_no")).join(components, "node", "left")
-    placed = materialize(placed.selectExpr("case_no", "id", "nvl(component, node) AS person", "earliest", "latest"))
-    figures = F.expr("count(*) AS ids"), F.expr("min(earliest) < max(latest) AS mixed")
-    persons = placed.groupBy("case_no", "person").agg(*figures)
+    case = f"node % {_CASE_SLOTS}"
+    linked = components.selectExpr(f"{case} AS case_no", f"node - {case} AS slots", "component AS person")
+    placed = materialize(linked.join(ids, "slots").drop("slots"))
+    merged = placed.groupBy("case_no", "person").agg(
+        F.expr("count(*) AS ids"),
+        F.expr("1 - count(*) AS persons"),
+        F.expr("if(min(earliest) < max(latest), 1, 0) - count_if(earliest < latest) AS mixed"),
+    )
     first, second = (placed.select("case_no", "person", F.col("id").alias(side)) for side in PAIR)
-    joined = skew_join(skew_join(reviews, first, ["id_1"]), second, ["id_2", "case_no", "person"])
+    joined = skew_join(skew_join(reviews.where("id_1 <> id_2"), first, ["id_1"]), second, ["id_2", "case_no", "person"])
+    unmerged = ids.selectExpr(
+        "least(count(*), 1) AS ids", "count(*) AS persons", "count_if(earliest < latest) AS mixed"
+    )
+    of_one_id = skew_join(reviews.where("id_1 = id_2"), ids.selectExpr("id AS id_1"), ["id_1"]).select("same_person")
+    always = union_all([unmerged, of_one_id]).withColumn("case_no", F.explode(F.lit(list(links)).cast("array<bigint>")))
     return (
-        with_every(union_all([persons, joined]), "case_no", links)
+        union_all([always, merged, joined.select("case_no", "same_person")])
         .groupBy("case_no")
         .agg(
-            F.expr("count(ids) AS persons_count"),
-            F.expr("nvl(max(ids), 0) AS largest_person"),
-            F.expr("count_if(mixed) AS mixed_birth_persons"),
+            F.expr("sum(persons) AS persons_count"),
+            F.expr("max(ids) AS largest_person"),
+            F.expr("sum(mixed) AS mixed_birth_persons"),
             F.expr("count_if(same_person) AS confirmed_joined"),
             F.expr("count_if(NOT same_person) AS denied_joined"),
         )
@@ -57,11 +65,12 @@ def compare_merge_strategies(passengers: DataFrame, documents: DataFrame, review
 def _links_by_case(passengers: DataFrame, documents: DataFrame) -> dict[int, DataFrame]:
     """For each check, enough pairs of ids to connect all its matches."""
     named = passengers.where(present(NAME_FIELDS))
-    names = materialize(named.groupBy(*NAME_FIELDS).agg(F.min("id").alias("first_id")))
-    namesakes = materialize(skew_join(named, names, NAME_FIELDS).where("id <> first_id").select("id", "first_id"))
+    names = materialize(named.groupBy(*NAME_FIELDS).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")))
+    namesakes = skew_join(named, names.where("first_id < last_id"), NAME_FIELDS)
+    namesakes = materialize(namesakes.where("id <> first_id").select("id", "first_id"))
     ends = ["first_id_1", "first_id_2"]
-    near = materialize(each_field_pairs(names).select(*ends, "firstname_distance", "total_distance"))
-    held = materialize(holders(passengers, passports(documents), required=["firstname"]))
+    near = materialize(each_field_pairs(names.drop("last_id")).select(*ends, "firstname_distance", "total_distance"))
+    held = materialize(holders(passengers, shared_numbers(passports(documents)), required=["firstname"]))
     on_passport = MatchGraph.of(held.where(present(NAME_FIELDS)), ["doc_number"]).materialized()
     return {
         1: namesakes,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.fields import NAME_FIELDS, PASSPORT, is_real_number, is_usable_passport, present
 from twinsift.plans.blocks import product_join
+from twinsift.plans.lineage import materialize
 from twinsift.plans.skew import skew_join
 
 
@@ -32,6 +33,13 @@ def usable_passports(documents: DataFrame) -> DataFrame:
     return documents.where(is_usable_passport()).select("passenger_id", "doc_number")
 
 
+def shared_numbers(held: DataFrame) -> DataFrame:
+    """Those rows of ``passenger_id`` and ``doc_number`` whose number several ids hold. No other can link two ids."""
+    held = materialize(held)
+    spans = held.groupBy("doc_number").agg((F.min("passenger_id") < F.max("passenger_id")).alias("is_shared"))
+    return materialize(skew_join(held, spans.where("is_shared"), ["doc_number"], "left_semi"))
+
+
 def holders(
     passengers: DataFrame,
     documents: DataFrame,
