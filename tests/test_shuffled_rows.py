@@ -7,6 +7,7 @@ import pytest
 from tests.support import table, tuples
 from twinsift.learning import profiles
 from twinsift.operators import fuzzy, pooling, strategies
+from twinsift.operators.variants import holders, passports
 from twinsift.plans import signatures
 
 ROWS = 1_200
@@ -95,3 +96,11 @@ def test_merge_strategies_follow_only_linked_ids(spark, family, documents, rows_
     found = tuples(strategies.compare_merge_strategies(passengers, documents, reviews))
     assert {row[0]: row[1:] for row in found} == expected
     assert held == [2]
+
+
+def test_holders_shuffle_each_table_once(family, documents):
+    held = holders(family.repartition(2), passports(documents).repartition(2))
+    plan = held._jdf.queryExecution().executedPlan().toString()
+    keys = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(keys) == 2 and not any("firstname" in key or "doc_number" in key for key in keys)
+    assert held.count() == ROWS

@@ -6,13 +6,13 @@ row with a null in a column that a check uses takes no part in that check.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.fields import NAME_FIELDS, PASSPORT, is_real_number, is_usable_passport, present
-from twinsift.plans.blocks import product_join
+from twinsift.plans.blocks import TILE_SIDE, CrowdedBlocks, product_join
 from twinsift.plans.lineage import materialize
 from twinsift.plans.skew import skew_join
 
@@ -50,14 +50,22 @@ def holders(
 
     ``matches_count`` is how many passenger and document rows pair up there. Copies are counted on
     each side before the join and multiplied after it, so they never blow the join up. The
-    ``required`` fields, by default all, must not be null.
+    ``required`` fields, by default all, must not be null. Unless an id has very many rows, one shuffle serves
+    both the counting and the join.
     """
     document = [column for column in documents.columns if column != "passenger_id"]
-    people = passengers.where(present(fields if required is None else required))
-    people = people.groupBy("id", *fields).count().toDF("id", *fields, "_records")
-    papers = documents.where(present(documents.columns))
-    papers = papers.groupBy("passenger_id", *document).count().toDF("id", *document, "_papers")
-    held = product_join(people, papers, ["id"], counted=passengers)
+    people = passengers.where(present(fields if required is None else required)).select("id", *fields)
+    papers = documents.where(present(documents.columns)).selectExpr("passenger_id AS id", *document)
+
+    def counted(chosen: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
+        for rows, name in ((people, "_records"), (papers, "_papers")):
+            yield chosen(rows).groupBy(rows.columns).agg(F.count("*").alias(name))
+
+    crowded = CrowdedBlocks(people, papers, ["id"], TILE_SIDE, most_rows=TILE_SIDE**2)
+    records, their_papers = counted(lambda rows: crowded.outside(rows).repartition("id"))
+    held = records.join(their_papers, "id")
+    if crowded:
+        held = held.unionByName(product_join(*map(materialize, counted(crowded.inside)), ["id"]))
     return held.selectExpr("id", *fields, *document, "_records * _papers AS matches_count")
 
 
