@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import table, tuples
 from twinsift.learning import profiles
-from twinsift.operators import fuzzy, pooling, strategies
+from twinsift.operators import fuzzy, merging, pooling, strategies
 from twinsift.operators.variants import holders, passports
 from twinsift.plans import signatures
 
@@ -104,3 +104,11 @@ def test_holders_shuffle_each_table_once(family, documents):
     keys = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(keys) == 2 and not any("firstname" in key or "doc_number" in key for key in keys)
     assert held.count() == ROWS
+
+
+def test_a_lone_record_is_its_own_golden_record_without_a_vote(family, rows_into):
+    voters = rows_into(type(family), "groupingSets")
+    placed = family.selectExpr("id", "if(id = 1, 0, id) AS cluster_id", "if(id < 2, 2L, 1L) AS cluster_size")
+    found = merging.golden(family.union(family.where("id = 7")), placed).select("cluster_id", "phone_number")
+    assert sorted(tuples(found)) == [(id_, str(id_ + 1)) for id_ in range(ROWS) if id_ != 1]
+    assert voters == [4]

@@ -13,6 +13,7 @@ from twinsift.jobs.loading import ingest
 from twinsift.jobs.upkeep import DocumentStore, PassengerStore
 from twinsift.operators.clusters import passport_clusters
 from twinsift.operators.merging import documents_by_cluster, golden
+from twinsift.plans.lineage import materialize
 from twinsift.sources.json_lines import DOCUMENT_LINE, PASSENGER_LINE
 from twinsift.sources.stored_table import StoredTable, store
 
@@ -66,11 +67,13 @@ def build_registry(inputs: RegistryInputs, output: str) -> PersonRegistry:
     documents.start_from(inputs.passenger_documents.unionByName(new_documents, allowMissingColumns=True))
     documents.apply(inputs.document_changes)
 
-    clusters = once("cluster_map", lambda: passport_clusters(passengers.read(), documents.read()))
-    sifted = cache(lambda: documents_by_cluster(documents.read(), clusters))
+    # Each read of a store joins its changes to its rows, so that is done once for all steps.
+    people, papers = cache(lambda: materialize(passengers.read())), cache(lambda: materialize(documents.read()))
+    clusters = once("cluster_map", lambda: passport_clusters(people(), papers()))
+    sifted = cache(lambda: documents_by_cluster(papers(), clusters))
     return PersonRegistry(
         clusters,
-        once("golden_records", lambda: golden(passengers.read(), clusters)),
+        once("golden_records", lambda: golden(people(), clusters)),
         once("merged_documents", lambda: sifted().kept),
         once("documents_set_aside", lambda: sifted().set_aside),
     )

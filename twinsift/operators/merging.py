@@ -46,10 +46,16 @@ def without_exact_duplicates(passengers: DataFrame) -> Sifted:
 def golden(passengers: DataFrame, clusters: DataFrame) -> DataFrame:
     """One record per cluster. Each field takes the real value that most of its ids have, then the least.
 
-    ``clusters`` gives every passenger ``id`` its ``cluster_id`` and ``cluster_size``.
+    ``clusters`` gives every passenger ``id`` its ``cluster_id`` and ``cluster_size``. A cluster of one
+    record needs no vote.
     """
     cluster = ["cluster_id", "cluster_size"]
-    records = skew_join(passengers, clusters, ["id"]).withColumns({field: known(field) for field in RECORD_FIELDS})
+    repeated = passengers.groupBy("id").count().where("count > 1")
+    placed = clusters.select("id", *cluster).join(repeated, "id", "left")
+    placed = placed.selectExpr("id", *cluster, "cluster_size = 1 AND count IS NULL AS is_alone")
+    values = (known(field).alias(field) for field in RECORD_FIELDS)
+    records = materialize(skew_join(passengers, placed, ["id"]).select(*placed.columns, *values))
+    alone, records = records.where("is_alone").select(*cluster, *RECORD_FIELDS), records.where("NOT is_alone")
     # Each grouping set counts the values of one field and leaves the other fields null.
     per_value = records.groupingSets([[*cluster, field] for field in RECORD_FIELDS], *cluster, *RECORD_FIELDS)
     winners = (commonest([it], by="votes", among=F.col(it).isNotNull())[it].alias(it) for it in RECORD_FIELDS)
@@ -57,6 +63,7 @@ def golden(passengers: DataFrame, clusters: DataFrame) -> DataFrame:
         per_value.agg(F.count_distinct("id").alias("votes"))
         .groupBy(cluster)
         .agg(*winners)
+        .unionByName(alone)
         .selectExpr("cluster_id", *RECORD_FIELDS, "cluster_size AS passengers_count")
     )
 
