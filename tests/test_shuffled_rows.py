@@ -7,6 +7,7 @@ import pytest
 from tests.support import table, tuples
 from twinsift.learning import profiles
 from twinsift.operators import fuzzy, merging, pooling, strategies
+from twinsift.operators.linkage import best_matches
 from twinsift.operators.variants import holders, passports
 from twinsift.plans import signatures
 
@@ -112,3 +113,10 @@ def test_a_lone_record_is_its_own_golden_record_without_a_vote(family, rows_into
     found = merging.golden(family.union(family.where("id = 7")), placed).select("cluster_id", "phone_number")
     assert sorted(tuples(found)) == [(id_, str(id_ + 1)) for id_ in range(ROWS) if id_ != 1]
     assert voters == [4]
+
+
+def test_registrations_on_a_crowded_birth_date_are_not_copied(family, documents, signed):
+    registrations = family.selectExpr("*", "id AS registration_id", "'id_card' AS doc_type", "'1' AS doc_number")
+    links = best_matches(registrations.drop("id"), family, documents)
+    assert sorted(tuples(links)) == [(id_, id_, "birth_date", 0, 2) for id_ in range(ROWS)]
+    assert sum(signed) == 0
