@@ -8,6 +8,7 @@ from tests.support import table, tuples
 from twinsift.learning import profiles
 from twinsift.operators import fuzzy, merging, pooling, strategies
 from twinsift.operators.linkage import best_matches
+from twinsift.operators.pairs import one_field_pairs
 from twinsift.operators.variants import holders, passports
 from twinsift.plans import signatures
 
@@ -120,3 +121,8 @@ def test_registrations_on_a_crowded_birth_date_are_not_copied(family, documents,
     links = best_matches(registrations.drop("id"), family, documents)
     assert sorted(tuples(links)) == [(id_, id_, "birth_date", 0, 2) for id_ in range(ROWS)]
     assert sum(signed) == 0
+
+
+def test_a_crowded_family_is_not_copied_for_two_edits(family, signed):
+    assert one_field_pairs(family, max_distance=2).count() == PAIRS
+    assert sum(signed) == 0
