@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import table, tuples
 from twinsift.learning import profiles
-from twinsift.operators import fuzzy, merging, pooling, strategies
+from twinsift.operators import clusters, fuzzy, merging, pooling, strategies
 from twinsift.operators.linkage import best_matches
 from twinsift.operators.pairs import one_field_pairs
 from twinsift.operators.variants import holders, passports
@@ -126,3 +126,10 @@ def test_registrations_on_a_crowded_birth_date_are_not_copied(family, documents,
 def test_a_crowded_family_is_not_copied_for_two_edits(family, signed):
     assert one_field_pairs(family, max_distance=2).count() == PAIRS
     assert sum(signed) == 0
+
+
+def test_passports_of_one_holder_stay_out_of_the_clustering(family, documents, rows_into):
+    compared = rows_into(clusters, "each_field_pairs")
+    found = clusters.passport_clusters(family, documents)
+    assert sorted(tuples(found)) == [(0, 0, 2), (1, 0, 2), *((id_, id_, 1) for id_ in range(2, ROWS))]
+    assert compared == [2]

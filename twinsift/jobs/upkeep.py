@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.functions.fields import NAME_FIELDS, RECORD_FIELDS, present
+from twinsift.functions.fields import NAME_FIELDS, RECORD_FIELDS, is_usable_passport, present
 from twinsift.jobs.tallies import add_to
 from twinsift.operators.clusters import passport_clusters
 from twinsift.operators.pairs import one_field_pairs, variant_columns, variant_names
@@ -124,6 +124,7 @@ class PassengerStore:
         if self.clusters.has_taken(changes.step):
             return
         changed = changes.before.union(changes.after).select(F.col(id_column).alias("id")).dropna().distinct()
+        documents = materialize(documents.where(is_usable_passport()))
         ids = self._reach_of(spool(changed), documents)
         their_documents = skew_join(documents, ids.toDF("passenger_id"), ["passenger_id"], "left_semi")
         fresh = passport_clusters(materialize(self.read(ids)), their_documents).select("id", "cluster_id")

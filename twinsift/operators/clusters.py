@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from twinsift.functions.fields import NAME_FIELDS, NAME_ORDER, digits, is_real_number
 from twinsift.functions.measures import commonest
 from twinsift.operators.pairs import each_field_pairs, one_field_pairs
-from twinsift.operators.variants import document_identifiers, holders, name_counts, usable_passports
+from twinsift.operators.variants import document_identifiers, holders, name_counts, shared_numbers, usable_passports
 from twinsift.plans.components import connected_components
 from twinsift.plans.lineage import materialize
 from twinsift.plans.skew import skew_join
@@ -80,7 +80,8 @@ def links_to_first_holder(held: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def passport_clusters(passengers: DataFrame, documents: DataFrame) -> DataFrame:
     """The cluster of every passenger id, through chains of near names on a shared passport."""
-    return with_lone_ids(MatchGraph.by_passport(passengers, documents).clusters(), passengers)
+    held = holders(passengers, shared_numbers(usable_passports(documents)))
+    return with_lone_ids(MatchGraph.of(held, ["doc_number"]).clusters(), passengers)
 
 
 def chain_depths(passengers: DataFrame, documents: DataFrame) -> DataFrame:
