@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.support import table, tuples
+from twinsift.jobs.upkeep import NamePairStore
 from twinsift.learning import profiles
 from twinsift.operators import clusters, fuzzy, merging, pooling, strategies
 from twinsift.operators.linkage import best_matches
@@ -133,3 +134,9 @@ def test_passports_of_one_holder_stay_out_of_the_clustering(family, documents, r
     found = clusters.passport_clusters(family, documents)
     assert sorted(tuples(found)) == [(0, 0, 2), (1, 0, 2), *((id_, id_, 1) for id_ in range(2, ROWS))]
     assert compared == [2]
+
+
+def test_new_names_in_a_crowded_family_are_not_copied(spark, family, signed, tmp_path):
+    store = NamePairStore(spark, str(tmp_path))
+    assert [store.add(family.where(f"id % 2 = {rest}")).count() for rest in (0, 1)] == [0, PAIRS]
+    assert sum(signed) == 0
