@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.support import table, tuples
+from twinsift.jobs.check_suite import check_tables
 from twinsift.jobs.upkeep import NamePairStore
 from twinsift.learning import profiles
 from twinsift.operators import clusters, fuzzy, merging, pooling, strategies
@@ -140,3 +141,10 @@ def test_new_names_in_a_crowded_family_are_not_copied(spark, family, signed, tmp
     store = NamePairStore(spark, str(tmp_path))
     assert [store.add(family.where(f"id % 2 = {rest}")).count() for rest in (0, 1)] == [0, PAIRS]
     assert sum(signed) == 0
+
+
+def test_the_suite_does_not_copy_a_crowded_family_for_three_edits(spark, family, signed, tmp_path):
+    family.write.parquet(f"{tmp_path}/people")
+    (outcome,) = check_tables(spark, f"{tmp_path}/people", None, f"{tmp_path}/results", selection="5")
+    assert outcome.rows_out == PAIRS
+    assert sum(signed) == 0
