@@ -12,7 +12,8 @@ from twinsift.operators import clusters, fuzzy, merging, pooling, strategies
 from twinsift.operators.linkage import best_matches
 from twinsift.operators.pairs import one_field_pairs
 from twinsift.operators.variants import holders, passports
-from twinsift.plans import signatures
+from twinsift.plans import set_join, signatures
+from twinsift.queries.estimates import approx_similar_full_names
 
 ROWS = 1_200
 PAIRS = ROWS // 2
@@ -148,3 +149,15 @@ def test_the_suite_does_not_copy_a_crowded_family_for_three_edits(spark, family,
     (outcome,) = check_tables(spark, f"{tmp_path}/people", None, f"{tmp_path}/results", selection="5")
     assert outcome.rows_out == PAIRS
     assert sum(signed) == 0
+
+
+def test_similar_names_are_joined_without_their_trigrams(spark, messy_dir, monkeypatch):
+    kinds, join = set(), set_join.skew_join
+
+    def watched(rows, lookup, keys):
+        kinds.update(kind for _, kind in lookup.dtypes)
+        return join(rows, lookup, keys)
+
+    monkeypatch.setattr(set_join, "skew_join", watched)
+    assert approx_similar_full_names(spark, messy_dir).count() > 0
+    assert kinds == {"string", "bigint"}

@@ -19,7 +19,7 @@ from twinsift.operators.variants import name_counts, passports
 from twinsift.plans.edit_join import near_join, smaller_first
 from twinsift.plans.lineage import materialize
 from twinsift.plans.set_join import similar_sets
-from twinsift.plans.skew import spread, union_all
+from twinsift.plans.skew import union_all
 from twinsift.sources.literal import literal_rows, with_every
 
 # A HyperLogLog sketch with 2**16 buckets has a standard error of 0.4%.
@@ -121,9 +121,9 @@ def fuzzy_pair_counts(passengers: DataFrame, seed: int = 0) -> DataFrame:
 
 def similar_names(passengers: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Nearly all pairs of full names that share most of their trigrams, whatever the case or field order."""
-    names = spread(name_counts(passengers).select(*NAME_FIELDS), *NAME_FIELDS)
-    sets = materialize(names.withColumns({"tokens": trigrams(*NAME_FIELDS), "set_id": F.monotonically_increasing_id()}))
-    return smaller_first(similar_sets(sets, threshold), NAME_ORDER).select(*variant_columns(), "similarity")
+    names = materialize(name_counts(passengers).select(*NAME_FIELDS, F.monotonically_increasing_id().alias("set_id")))
+    pairs = similar_sets(names, threshold, tokenize=trigrams, columns=NAME_FIELDS)
+    return smaller_first(pairs, NAME_ORDER).select(*variant_columns(), "similarity")
 
 
 def _sampled_counts(names: DataFrame, join: tuple, cases: dict[int, str], share: float, seed: int) -> dict[int, int]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,16 +29,24 @@ def band_layout(threshold: float, recall: float) -> tuple[int, int]:
     return math.ceil(math.log(1 - recall) / math.log(1 - threshold**hashes)), hashes
 
 
-def similar_sets(sets: DataFrame, threshold: float, recall: float = 0.97) -> DataFrame:
-    """Pairs of rows whose ``tokens``, non-empty arrays without repeats, have this Jaccard similarity or more.
+def similar_sets(
+    sets: DataFrame,
+    threshold: float,
+    recall: float = 0.97,
+    tokenize: Callable[..., Column] = F.col,
+    columns: Sequence[str] = ("tokens",),
+) -> DataFrame:
+    """Pairs of rows whose tokens, non-empty arrays without repeats, have this Jaccard similarity or more.
 
     ``sets`` is materialized and has a unique bigint ``set_id``. The result has its columns as ``_1``
     and ``_2``, and the exact ``similarity``. Candidates share a MinHash band (Broder, 1997). A crowded
     bucket is split by its rows' rarest tokens, of which similar sets must share one (Bayardo, Ma and
     Srikant, 2007), so the split loses no pair.
+
+    A row's tokens are ``tokenize(*columns)``. They are made where they are needed, so only the columns are shuffled.
     """
     bands, hashes = band_layout(threshold, recall)
-    tokens = spread(sets, "set_id").select("set_id", F.explode("tokens").alias("token"))
+    tokens = spread(sets, "set_id").select("set_id", F.explode(tokenize(*columns)).alias("token"))
     tokens = tokens.withColumn("token", F.xxhash64("token"))
     minima = [[f"min(xxhash64(token, {band * hashes + place}))" for place in range(hashes)] for band in range(bands)]
     band_keys = F.expr(f"array({', '.join('xxhash64(' + ', '.join(band) + ')' for band in minima)})")
@@ -47,7 +56,8 @@ def similar_sets(sets: DataFrame, threshold: float, recall: float = 0.97) -> Dat
 
     crowded = CrowdedBlocks(buckets, buckets, ["bucket"], DIRECT_BUCKET_SIZE)
     if crowded:
-        buckets = crowded.outside(buckets).unionByName(_by_rare_token(crowded.inside(buckets), sets, threshold))
+        split = _by_rare_token(crowded.inside(buckets), sets, tokenize(*columns), threshold)
+        buckets = crowded.outside(buckets).unionByName(split)
     met = suffixed(buckets, 1, ["bucket"]).join(suffixed(buckets, 2, ["bucket"]).hint("merge"), "bucket")
     # Each token flips one bit of the parity, so two sets differ in at least as many tokens as bits.
     may_differ = f"(size_1 + size_2) * {(1 - threshold) / (1 + threshold) + _SLACK}D"
@@ -56,7 +66,10 @@ def similar_sets(sets: DataFrame, threshold: float, recall: float = 0.97) -> Dat
 
     for side in (1, 2):
         pairs = skew_join(pairs, suffixed(sets, side).hint("merge"), [f"set_id_{side}"])
-    measured = pairs.withColumn("similarity", jaccard(F.col("tokens_1"), F.col("tokens_2")))
+    # As the output of a generator, the tokens are made once and not again for each use.
+    both = (tokenize(*(f"{column}_{side}" for column in columns)).alias(f"_tokens_{side}") for side in (1, 2))
+    measured = pairs.select("*", F.inline(F.array(F.struct(*both))))
+    measured = measured.select(*pairs.columns, jaccard(F.col("_tokens_1"), F.col("_tokens_2")).alias("similarity"))
     return measured.where(F.col("similarity") >= threshold)
 
 
@@ -66,8 +79,8 @@ def jaccard(first: Column, second: Column) -> Column:
     return shared / (F.size(first) + F.size(second) - shared)
 
 
-def _by_rare_token(buckets: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    tokens = sets.join(buckets, "set_id", "left_semi").select("set_id", F.explode("tokens").alias("token"))
+def _by_rare_token(buckets: DataFrame, sets: DataFrame, of_set: Column, threshold: float) -> DataFrame:
+    tokens = sets.join(buckets, "set_id", "left_semi").select("set_id", F.explode(of_set).alias("token"))
     ranked = skew_join(tokens, tokens.groupBy("token").count(), ["token"])
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
     may_differ = F.count("*") - F.ceil(F.count("*") * (threshold - _SLACK))
