@@ -8,7 +8,7 @@ from tests.support import table, tuples
 from twinsift.jobs.check_suite import check_tables
 from twinsift.jobs.upkeep import NamePairStore
 from twinsift.learning import profiles
-from twinsift.operators import clusters, fuzzy, merging, pooling, strategies
+from twinsift.operators import clusters, flags, fuzzy, merging, pooling, strategies
 from twinsift.operators.linkage import best_matches
 from twinsift.operators.pairs import one_field_pairs
 from twinsift.operators.variants import holders, passports
@@ -161,3 +161,9 @@ def test_similar_names_are_joined_without_their_trigrams(spark, messy_dir, monke
     monkeypatch.setattr(set_join, "skew_join", watched)
     assert approx_similar_full_names(spark, messy_dir).count() > 0
     assert kinds == {"string", "bigint"}
+
+
+def test_flags_do_not_copy_a_crowded_family(family, documents, signed):
+    expected = [(id_, False, False, True, True, id_ < 2) for id_ in range(ROWS)]
+    assert sorted(tuples(flags.check_flags(family, documents))) == expected
+    assert sum(signed) == 0

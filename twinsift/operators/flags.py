@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.fields import NAME_FIELDS
 from twinsift.functions.measures import rows_of
-from twinsift.operators.pairs import FAMILY, both_sides, each_field_pairs, firstname_pairs, one_field_pairs
+from twinsift.operators.pairs import FAMILY, both_sides, each_field_pairs, firstname_pairs
 from twinsift.operators.variants import document_groups, holders, name_counts, passports
+from twinsift.plans.edit_join import pairs_in_one_field
 from twinsift.plans.lineage import materialize
 from twinsift.plans.skew import skew_join, union_all
 
@@ -57,10 +58,12 @@ def flag_overlap(flags: DataFrame) -> DataFrame:
 def _name_flags(passengers: DataFrame) -> DataFrame:
     names = materialize(name_counts(passengers))
     spellings = names.select(*NAME_FIELDS)
+    # The pairs of first names include those that are one edit apart, so only the other fields are searched again.
+    by_firstname = _bit("near_firstname") + F.when(F.col("total_distance") == 1, _bit("near_name")).otherwise(0)
     flagged = [
         names.where(F.col("records_count") > 1).select(*NAME_FIELDS, _bit("exact_name")),
-        firstname_pairs(spellings, 3).select(*FAMILY, both_sides(["firstname"]), _bit("near_firstname")),
-        one_field_pairs(spellings).select(both_sides(), _bit("near_name")),
+        firstname_pairs(spellings, 3).select(*FAMILY, both_sides(["firstname"]), by_firstname.alias("flags")),
+        pairs_in_one_field(spellings, ["firstname"], FAMILY).select("firstname", both_sides(FAMILY), _bit("near_name")),
     ]
     return skew_join(passengers, _combined(union_all(flagged)), NAME_FIELDS).select("id", "flags")
 
