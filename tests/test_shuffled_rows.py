@@ -167,3 +167,12 @@ def test_flags_do_not_copy_a_crowded_family(family, documents, signed):
     expected = [(id_, False, False, True, True, id_ < 2) for id_ in range(ROWS)]
     assert sorted(tuples(flags.check_flags(family, documents))) == expected
     assert sum(signed) == 0
+
+
+def test_one_search_of_first_names_serves_both_of_their_flags(family, documents, signed):
+    # From id 100 on, the two first names of a pair are two edits apart.
+    firstname = "if(id < 100, firstname, replace(firstname, 'я', 'яя')) AS firstname"
+    flagged = flags.check_flags(family.selectExpr("id", firstname, "lastname", "patronymic"), documents)
+    overlap = {row[:2]: row[2:5] for row in tuples(flags.flag_overlap(flagged))}
+    assert overlap["near_firstname", "near_name"] == (100, ROWS - 100, 0)
+    assert sum(signed) == 0
