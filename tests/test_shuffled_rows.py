@@ -176,3 +176,8 @@ def test_one_search_of_first_names_serves_both_of_their_flags(family, documents,
     overlap = {row[:2]: row[2:5] for row in tuples(flags.flag_overlap(flagged))}
     assert overlap["near_firstname", "near_name"] == (100, ROWS - 100, 0)
     assert sum(signed) == 0
+
+
+def test_only_the_spelling_of_a_common_surname_is_signed_and_not_its_rows(family, signed):
+    assert fuzzy.fuzzy_names(family, "each").count() == PAIRS
+    assert sum(signed) <= 1

@@ -296,7 +296,7 @@ class _EditJoin:
             visits = close.selectExpr(*self.block, f"{rarer} AS {field}", f"{commoner} AS {place}")
             hosts = sides.left.withColumn(place, F.col(field))
             guests = materialize(skew_join(sides.left, visits, key))
-            pairs = others._close_pairs(_Sides(hosts.unionByName(guests), hosts))
+            pairs = others._with_hosts(guests, hosts)
             return self._oriented(pairs.where(f"{field}_1 <> {field}_2 OR {_is_in_order(self.fields)}").drop(place))
 
         meeting = F.expr(f"if(count_1 <= count_2, '2' || {field}_2, '1' || {field}_1)")
@@ -305,6 +305,14 @@ class _EditJoin:
         placed = (materialize(skew_join(rows, places, key)) for rows, places in zip(sides, visits, strict=True))
         return others._close_pairs(_Sides(*placed)).drop(place)
 
+    def _with_hosts(self, guests: DataFrame, hosts: DataFrame) -> DataFrame:
+        """Pair guests and hosts (side 1) with close hosts. Unless its block is huge, a host is shuffled only once."""
+        sides = _Sides(hosts.unionByName(guests), hosts)
+        huge = CrowdedBlocks(sides.left, sides.left, self.block, self._most_sketched_rows(), self._is_long())
+        rows = hosts.withColumn("_is_right", F.lit(True)).unionByName(guests.withColumn("_is_right", F.lit(False)))
+        pairs = self._meet_by_sketch(huge.outside(rows).withColumn("_is_left", F.lit(True)))
+        return union_all([pairs, *self._scattered(sides, huge)])
+
     def _oriented(self, pairs: DataFrame) -> DataFrame:
         return smaller_first(pairs, self.fields) if self.one_table else pairs
 
