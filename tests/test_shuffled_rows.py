@@ -7,7 +7,7 @@ import pytest
 from tests.support import table, tuples
 from twinsift.jobs.check_suite import check_tables
 from twinsift.jobs.upkeep import NamePairStore
-from twinsift.learning import profiles
+from twinsift.learning import field_weights, profiles
 from twinsift.operators import clusters, flags, fuzzy, merging, pooling, strategies
 from twinsift.operators.linkage import best_matches
 from twinsift.operators.pairs import one_field_pairs
@@ -181,3 +181,12 @@ def test_one_search_of_first_names_serves_both_of_their_flags(family, documents,
 def test_only_the_spelling_of_a_common_surname_is_signed_and_not_its_rows(family, signed):
     assert fuzzy.fuzzy_names(family, "each").count() == PAIRS
     assert sum(signed) <= 1
+
+
+def test_a_record_is_not_copied_for_a_field_that_it_shares_with_nobody(family, rows_into, monkeypatch):
+    grouped = rows_into(field_weights, "_group_sizes")
+    fields, expected = ["birth_date", "phone_number"], [0, ROWS * (ROWS - 1) // 2, 0, 0]
+    assert field_weights.agreement_patterns(family, "lastname", fields) == expected
+    assert sum(grouped) == ROWS
+    monkeypatch.setattr(field_weights, "TASK_GROUP_ROWS", 5)
+    assert field_weights.agreement_patterns(family, "lastname", fields) == expected

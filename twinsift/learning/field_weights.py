@@ -9,17 +9,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinsift.functions.fields import RECORD_FIELDS, all_of, known
 from twinsift.functions.measures import pairs_among
+from twinsift.plans.blocks import CrowdedBlocks
+from twinsift.plans.lineage import materialize
+from twinsift.plans.skew import union_all
 from twinsift.sources.literal import literal_rows
 
 COMPARED_FIELDS = ("firstname", "patronymic", "birth_date", "phone_number")
 ITERATIONS = 20
 # The fit starts from these: the share of matches, and agreement among matches and among non-matches.
 FIRST_GUESS = (0.1, 0.9, 0.1)
+# Up to this many records with one block and value are counted in one task. This never changes a result.
+TASK_GROUP_ROWS = 10_000
 
 _COLUMNS = (
     "field_name string, candidate_pairs bigint, agreeing_pairs bigint, "
@@ -45,14 +50,19 @@ def agreement_patterns(records: DataFrame, block: str, fields: Sequence[str]) ->
     """How many pairs within blocks agree on exactly each subset of the fields, indexed by its bit mask.
 
     Grouping by a subset counts the pairs that agree on at least that subset; inclusion and exclusion
-    then takes off those that agree on more.
+    then takes off those that agree on more. All subsets with the same last field share one shuffle by
+    that field, so the fields that most records differ in are best given last.
     """
     subsets = 2 ** len(fields)
-    chosen = {field: F.getbit("subset", F.lit(bit)) == 1 for bit, field in enumerate(fields)}
-    keyed = records.select(block, *(known(field).alias(field) for field in fields))
-    keyed = keyed.withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(subsets - 1))))
-    keyed = keyed.where(all_of(~chosen[field] | F.col(field).isNotNull() for field in fields))
-    groups = keyed.groupBy("subset", block, *(F.when(chosen[field], F.col(field)) for field in fields)).count()
+    keyed = materialize(records.select(block, *(known(field).alias(field) for field in fields)))
+    parts = [keyed.groupBy(block).count().selectExpr("0 AS subset", "count")]
+    for bit, field in enumerate(fields):
+        key, earlier = [block, field], fields[:bit]
+        rows = keyed.where(F.col(field).isNotNull()).select(*key, *earlier)
+        crowded = CrowdedBlocks(rows, rows, key, TASK_GROUP_ROWS)
+        together = crowded.outside(rows).withColumn("_records", F.count("*").over(Window.partitionBy(key)))
+        parts += [_group_sizes(part, key, earlier) for part in (together.where("_records > 1"), crowded.inside(rows))]
+    groups = union_all(parts)
     per_subset = groups.where("count > 1").groupBy("subset").agg(F.sum(pairs_among(F.col("count"))))
     at_least = dict(per_subset.take(subsets))
 
@@ -62,6 +72,16 @@ def agreement_patterns(records: DataFrame, block: str, fields: Sequence[str]) ->
     return pairs
 
 
+def _group_sizes(rows: DataFrame, key: Sequence[str], earlier: Sequence[str]) -> DataFrame:
+    """The ``count`` of each group of rows that agree on the key and on some ``subset`` of the earlier fields."""
+    first = 2 ** len(earlier)
+    chosen = {field: F.getbit("subset", F.lit(bit)) == 1 for bit, field in enumerate(earlier)}
+    rows = rows.withColumn("subset", F.explode(F.sequence(F.lit(first), F.lit(2 * first - 1))))
+    rows = rows.where(all_of([F.lit(True), *(~chosen[field] | F.col(field).isNotNull() for field in earlier)]))
+    groups = rows.groupBy("subset", *key, *(F.when(chosen[field], F.col(field)) for field in earlier))
+    return groups.count().select("subset", "count")
+
+
 def _fit(pairs: Sequence[int], fields: int) -> tuple[list[float], list[float], float]:
     counts = np.array(pairs, dtype=float)
     agrees = (np.arange(len(pairs))[:, None] >> np.arange(fields) & 1)[counts > 0]
