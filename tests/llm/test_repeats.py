@@ -43,6 +43,14 @@ def test_copies_add_hardly_any_runs():
     assert index_of([text] * 20, [1] * 20).runs <= index_of([text], [20]).runs + 20
 
 
+def test_a_shared_passage_is_judged_by_its_bytes_and_not_by_its_words(spark):
+    # Two made-up passages of 55 words each, of 329 and 439 bytes.
+    short, long = (" ".join(f"{stem}{number:02}" for number in range(55)) for stem in ("abc", "vwxyz"))
+    texts = [f"{mark}{passage}{mark}" for passage in (short, long) for mark in "+-"]
+    found = remove_repeats(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [bytes(row.kept).decode() for row in found] == [*texts[:2], "++", "--"]
+
+
 def test_minimizers_spread_evenly_over_the_shards():
     docs = pa.record_batch({"doc_id": [1], "text_hash": [1], "text": [prose(random.Random(0), 50_000).encode()]})
     (block,) = repeats._blocks(iter([docs]), length=400, shards=20)
