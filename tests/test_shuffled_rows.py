@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import table, tuples
 from twinsift.jobs.check_suite import check_tables
 from twinsift.jobs.upkeep import NamePairStore
-from twinsift.learning import field_weights, profiles
+from twinsift.learning import field_weights, matcher, profiles
 from twinsift.operators import clusters, flags, fuzzy, merging, pooling, strategies
 from twinsift.operators.linkage import best_matches
 from twinsift.operators.pairs import one_field_pairs
 from twinsift.operators.variants import holders, passports
-from twinsift.plans import set_join, signatures
+from twinsift.plans import set_join, signatures, skew
 from twinsift.queries.estimates import approx_similar_full_names
 
 ROWS = 1_200
@@ -190,3 +191,40 @@ def test_a_record_is_not_copied_for_a_field_that_it_shares_with_nobody(family, r
     assert sum(grouped) == ROWS
     monkeypatch.setattr(field_weights, "TASK_GROUP_ROWS", 5)
     assert field_weights.agreement_patterns(family, "lastname", fields) == expected
+
+
+def test_only_pairs_that_can_enter_the_queue_leave_a_large_block(family, monkeypatch):
+    # One passport has a hundred holders, one has thirty, and ids 200 to 209 share theirs in twos.
+    number = "string(CASE WHEN id < 100 THEN 1 WHEN id < 130 THEN 2 WHEN id >= 200 THEN id DIV 2 END)"
+    passengers = family.where("id < 210").withColumn("phone_number", F.expr(f"if(id >= 200, {number}, NULL)"))
+    passengers = passengers.withColumn("firstname", F.translate("firstname", "0123456789", "klmnoprstu"))
+    papers = passengers.selectExpr("id AS passenger_id", "'passport' AS doc_type", f"{number} AS doc_number")
+    model, compared = matcher.Matcher(0.4, {"phone_number_equal": -0.4}), []
+    monkeypatch.setattr(matcher, "_learn", lambda *_: (None, model))
+    compare = profiles.Profiles.compare
+
+    def counted(self, pairs):
+        compared.append(pairs.count())
+        return compare(self, pairs)
+
+    monkeypatch.setattr(profiles.Profiles, "compare", counted)
+    queue = matcher.most_doubtful_pairs(table(family.sparkSession, "reviewed_pairs", []), passengers, papers, 3)
+    assert tuples(queue) == [(id_, id_ + 1, 0.5) for id_ in (200, 202, 204)]
+    assert sum(compared) == 5
+
+
+def test_a_row_of_a_huge_group_is_copied_into_a_bounded_number_of_tiles(family, rows_into, monkeypatch):
+    monkeypatch.setattr(skew, "TILE_ROWS", 1)
+    copied = rows_into(skew, "spread")
+    pairs = skew.tiled_pairs(family.where("id < 100"), ["lastname"], "id").select("id_1", "id_2")
+    assert sorted(tuples(pairs)) == [(first, second) for first in range(100) for second in range(first + 1, 100)]
+    assert copied == [100 * 32] * 2
+
+
+@pytest.mark.parametrize(("words", "most"), [(1, ROWS), (1 << 20, ROWS // 10)])
+def test_a_bloom_filter_loses_no_row_however_full_it_is(family, monkeypatch, words, most):
+    monkeypatch.setattr(skew, "FILTER_WORDS", words)
+    kept = skew.maybe_among(family, family.where("id % 10 = 0"), ["firstname", "id"])
+    ids = [row.id for row in kept.collect()]
+    assert set(ids) >= set(range(0, ROWS, 10)) and len(ids) == len(set(ids)) <= most
+    assert kept.dtypes == family.dtypes
