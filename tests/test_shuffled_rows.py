@@ -9,7 +9,7 @@ from tests.support import table, tuples
 from twinsift.jobs.check_suite import check_tables
 from twinsift.jobs.upkeep import NamePairStore
 from twinsift.learning import field_weights, matcher, profiles
-from twinsift.operators import clusters, flags, fuzzy, merging, pooling, strategies
+from twinsift.operators import clusters, flags, fuzzy, linkage, merging, pooling, strategies
 from twinsift.operators.linkage import best_matches
 from twinsift.operators.pairs import one_field_pairs
 from twinsift.operators.variants import holders, passports
@@ -228,3 +228,10 @@ def test_a_bloom_filter_loses_no_row_however_full_it_is(family, monkeypatch, wor
     ids = [row.id for row in kept.collect()]
     assert set(ids) >= set(range(0, ROWS, 10)) and len(ids) == len(set(ids)) <= most
     assert kept.dtypes == family.dtypes
+
+
+def test_only_spellings_near_a_registration_are_followed_to_their_ids(family, documents, rows_into):
+    joined, followed = rows_into(linkage, "holders"), rows_into(linkage, "_one_id_for_equals")
+    forms = family.selectExpr("*", "id AS registration_id", "'passport' AS doc_type", "'7' AS doc_number")
+    assert tuples(best_matches(forms.where("id = 6").drop("id"), family, documents)) == [(6, 7, "passport", 1, 2)]
+    assert (joined, followed) == ([1], [3])

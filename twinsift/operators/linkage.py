@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.fields import NAME_FIELDS, NAME_ORDER, is_usable_passport, known, present
@@ -11,7 +11,7 @@ from twinsift.operators.variants import holders, usable_passports
 from twinsift.plans.blocks import product_join
 from twinsift.plans.edit_join import near_join
 from twinsift.plans.lineage import materialize
-from twinsift.plans.skew import common_members, skew_join, union_all
+from twinsift.plans.skew import common_members, maybe_among, skew_join, union_all
 
 # What a registration and a passenger with near names can have in common; the smaller number is the stronger.
 _BY_PASSPORT, _BY_BIRTH_DATE = 1, 2
@@ -27,7 +27,9 @@ def passport_hits(registrations: DataFrame, passport_holders: DataFrame) -> Data
     spelling = ["doc_number", *NAME_FIELDS]
     usable = registrations.where(is_usable_passport() & present(NAME_FIELDS)).select("registration_id", *spelling)
     wanted = materialize(usable.select(spelling).distinct())
-    hits = _near_holders(wanted, _in_blocks_of(wanted, passport_holders, ["doc_number"]), ["doc_number"])
+    held = _in_blocks_of(wanted, passport_holders, ["doc_number"])
+    wanted_row = ["doc_number", *(F.col(f"{field}_1").alias(field) for field in NAME_FIELDS)]
+    hits = _near_holders(_near_spellings(wanted, held, ["doc_number"]), held, spelling, wanted_row)
     return product_join(usable, hits, spelling).selectExpr(
         "registration_id", "id AS passenger_id", "doc_number AS passport_number", "total_distance"
     )
@@ -42,6 +44,7 @@ def best_matches(registrations: DataFrame, passengers: DataFrame, documents: Dat
     A registration asks two questions: who has this name and passport, and who has this name and
     birth date? Each distinct question is answered once, and candidates are counted as the two
     answers less their overlap, so many registrations are never multiplied by many passengers.
+    Spellings are matched first, and only those that answer a question are followed to their ids.
     """
     evidence = [
         {"evidence": _BY_PASSPORT, "value": F.when(is_usable_passport(), F.col("doc_number"))},
@@ -50,8 +53,10 @@ def best_matches(registrations: DataFrame, passengers: DataFrame, documents: Dat
     asked = registrations.select("registration_id", *NAME_FIELDS, rows_of(evidence))
     questions = asked.where(present(_QUESTION)).select(_QUESTION).distinct()
     questions = materialize(questions.withColumn("question", F.monotonically_increasing_id()))
-    held = _one_id_for_equals(_in_blocks_of(questions, _stored_evidence(passengers, documents), _EVIDENCE))
-    answers = materialize(_near_holders(questions, held, _EVIDENCE).drop("value", *NAME_FIELDS))
+    stored = _stored_evidence(passengers, documents, questions)
+    near = materialize(_near_spellings(questions, stored, _EVIDENCE).select(*_QUESTION, "question_1", "total_distance"))
+    held = _one_id_for_equals(materialize(maybe_among(stored, near, _QUESTION).distinct()))
+    answers = materialize(_near_holders(near, held, _QUESTION, ["evidence", F.col("question_1").alias("question")]))
     linked = materialize(_per_registration(asked, questions, answers))
 
     both = ["question_1", "question_2"]
@@ -73,16 +78,15 @@ def _in_blocks_of(wanted: DataFrame, held: DataFrame, block: list[str]) -> DataF
     return materialize(relevant.distinct())
 
 
-def _near_holders(wanted: DataFrame, held: DataFrame, block: list[str]) -> DataFrame:
-    """Each row of ``wanted`` with each holder of its block and a near name, at their least ``total_distance``.
+def _near_spellings(wanted: DataFrame, held: DataFrame, block: list[str]) -> DataFrame:
+    """Each row of ``wanted``, as side 1, with each name in its block of ``held`` that is within one edit a field."""
+    pairs = near_join(wanted, materialize(held.select(*block, *NAME_FIELDS).distinct()), block, NAME_ORDER)
+    return pairs.withColumnsRenamed({f"{field}_2": field for field in NAME_FIELDS})
 
-    Names are near if each field is within one edit. Only spellings are compared, however many ids carry each.
-    """
-    spelling = [*block, *NAME_FIELDS]
-    pairs = near_join(wanted, materialize(held.select(spelling).distinct()), block, NAME_ORDER)
-    hits = product_join(held, pairs.withColumnsRenamed({f"{field}_2": field for field in NAME_FIELDS}), spelling)
-    wanted_row = (F.col(column if column in block else f"{column}_1").alias(column) for column in wanted.columns)
-    holder = held.drop(*spelling).columns
+
+def _near_holders(near: DataFrame, held: DataFrame, spelling: list[str], wanted_row: list[Column | str]) -> DataFrame:
+    """Each ``wanted_row`` of :func:`_near_spellings` with each holder of those, at their least ``total_distance``."""
+    hits, holder = product_join(held, near, spelling), held.drop(*spelling).columns
     return hits.groupBy(*wanted_row, *holder).agg(F.min("total_distance").alias("total_distance"))
 
 
@@ -101,15 +105,15 @@ def _one_id_for_equals(held: DataFrame) -> DataFrame:
     return materialize(skew_join(held, smallest.drop("fingerprint"), ["id"]))
 
 
-def _stored_evidence(passengers: DataFrame, documents: DataFrame) -> DataFrame:
-    """Each full name of each id, once with each of its usable passports and once with its real birth date."""
-    by_passport = holders(passengers, usable_passports(documents)).withColumns(
-        {"evidence": F.lit(_BY_PASSPORT), "value": F.col("doc_number")}
-    )
-    by_birth_date = passengers.withColumns(
-        {"evidence": F.lit(_BY_BIRTH_DATE), "value": known("birth_date").cast("string")}
-    )
-    return union_all([by_passport, by_birth_date.where(present(_QUESTION))])
+def _stored_evidence(passengers: DataFrame, documents: DataFrame, questions: DataFrame) -> DataFrame:
+    """Each full name of each id with each usable passport and real birth date of its that may be asked for."""
+    papers = usable_passports(documents).toDF("passenger_id", "value").withColumn("evidence", F.lit(_BY_PASSPORT))
+    papers = materialize(maybe_among(papers, questions, _EVIDENCE))
+    by_passport = materialize(holders(maybe_among(passengers, papers.selectExpr("passenger_id AS id"), ["id"]), papers))
+    born = passengers.withColumns({"evidence": F.lit(_BY_BIRTH_DATE), "value": known("birth_date").cast("string")})
+    dates = questions.where(F.col("evidence") == _BY_BIRTH_DATE)
+    by_birth_date = maybe_among(born.where(present(_QUESTION)), dates, ["value"])
+    return union_all(rows.select(*_QUESTION, "id") for rows in (by_passport, by_birth_date))
 
 
 def _per_registration(asked: DataFrame, questions: DataFrame, answers: DataFrame) -> DataFrame:
@@ -122,5 +126,7 @@ def _per_registration(asked: DataFrame, questions: DataFrame, answers: DataFrame
         for column in ("question", "answers")
         for evidence in (_BY_PASSPORT, _BY_BIRTH_DATE)
     )
-    answered = skew_join(asked, questions.join(per_question, "question"), _QUESTION, "left")
-    return answered.groupBy("registration_id").agg(F.min("best").alias("best"), *per_evidence)
+    answered = materialize(maybe_among(questions, answers, ["question"]).join(per_question, "question"))
+    hits = skew_join(maybe_among(asked, answered, _QUESTION), answered, _QUESTION)
+    everyone = union_all([hits, asked.select("registration_id")])
+    return everyone.groupBy("registration_id").agg(F.min("best").alias("best"), *per_evidence)
