@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import table, tuples
 from twinsift.jobs.check_suite import check_tables
 from twinsift.jobs.upkeep import NamePairStore
-from twinsift.learning import field_weights, matcher, profiles
+from twinsift.learning import edit_costs, field_weights, matcher, profiles
 from twinsift.operators import clusters, flags, fuzzy, linkage, merging, pooling, strategies
 from twinsift.operators.linkage import best_matches
 from twinsift.operators.pairs import one_field_pairs
@@ -235,3 +235,10 @@ def test_only_spellings_near_a_registration_are_followed_to_their_ids(family, do
     forms = family.selectExpr("*", "id AS registration_id", "'passport' AS doc_type", "'7' AS doc_number")
     assert tuples(best_matches(forms.where("id = 6").drop("id"), family, documents)) == [(6, 7, "passport", 1, 2)]
     assert (joined, followed) == ([1], [3])
+
+
+def test_edit_costs_join_only_the_names_of_reviewed_ids(spark, family, rows_into):
+    joined = rows_into(skew, "skew_join")
+    costs = edit_costs.EditCosts.learn(table(spark, "reviewed_pairs", [(1, 0, 1, True)]), family)
+    assert tuples(costs.table.drop("cost")) == [("", "я", 1.0)]
+    assert joined == [4]

@@ -17,7 +17,7 @@ from twinsift.functions.measures import total
 from twinsift.operators.pairs import one_field_pairs, pair_rows, variant_names
 from twinsift.operators.variants import name_counts
 from twinsift.operators.verdicts import PAIR, pairs_judged, rows_of_each_side
-from twinsift.plans.edit_join import near_join
+from twinsift.plans.edit_join import near_join, reassembled
 from twinsift.plans.lineage import materialize, spool
 from twinsift.plans.running import SortedRows
 from twinsift.plans.skew import skew_join, spread, suffixed
@@ -90,8 +90,13 @@ class EditCosts:
 
 def rank_name_pairs(passengers: DataFrame, costs: EditCosts) -> DataFrame:
     """All pairs of full names that differ in one field by one or two edits, the likeliest slips first."""
-    pairs = materialize(one_field_pairs(materialize(name_counts(passengers)), max_distance=MAX_EDITS))
+    pairs = one_field_pairs(materialize(name_counts(passengers)), max_distance=MAX_EDITS)
+    # Until it is priced, a pair carries each of its texts once.
+    shared = (f"if(differing_field = '{field}', '', {field}_1) AS {field}" for field in NAME_FIELDS)
+    figures = ["total_distance", "records_count_1", "records_count_2"]
+    pairs = materialize(pairs.selectExpr("differing_field", *shared, *_VALUES, *figures))
     priced = skew_join(pairs, costs.distances(pairs.select(_VALUES).distinct()), _VALUES)
+    priced = reassembled(priced.withColumn("value_distance", F.col("total_distance")), NAME_FIELDS)
     rows = pair_rows(priced, (), NAME_FIELDS, ["differing_field", "total_distance", "edits", "learned_distance"])
     return SortedRows(rows, ["learned_distance", *variant_names(NAME_ORDER)]).numbered("pair_rank")
 

@@ -115,7 +115,7 @@ def tiled_pairs(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame
 def of_paired(rows: DataFrame, pairs: DataFrame, owner: str) -> DataFrame:
     """The rows whose ``owner`` is ``<owner>_1`` or ``<owner>_2`` of some pair."""
     owners = pairs.selectExpr(f"stack(2, {owner}_1, {owner}_2) AS {owner}").distinct()
-    return skew_join(rows, owners, [owner], "left_semi")
+    return skew_join(maybe_among(rows, owners, [owner]), owners, [owner], "left_semi")
 
 
 def common_members(pairs: DataFrame, members: DataFrame, owner: str) -> DataFrame:
