@@ -13,7 +13,7 @@ from twinsift.operators import clusters, flags, fuzzy, linkage, merging, pooling
 from twinsift.operators.linkage import best_matches
 from twinsift.operators.pairs import one_field_pairs
 from twinsift.operators.variants import holders, passports
-from twinsift.plans import set_join, signatures, skew
+from twinsift.plans import edit_join, set_join, signatures, skew
 from twinsift.queries.estimates import approx_similar_full_names
 
 ROWS = 1_200
@@ -242,3 +242,12 @@ def test_edit_costs_join_only_the_names_of_reviewed_ids(spark, family, rows_into
     costs = edit_costs.EditCosts.learn(table(spark, "reviewed_pairs", [(1, 0, 1, True)]), family)
     assert tuples(costs.table.drop("cost")) == [("", "я", 1.0)]
     assert joined == [4]
+
+
+def test_known_names_far_from_a_batch_are_not_joined(spark, family, rows_into, tmp_path):
+    people = family.withColumn("lastname", F.expr("string(id DIV 2)"))
+    store = NamePairStore(spark, str(tmp_path))
+    store.add(people.where("id > 0"))
+    joined, kept = rows_into(edit_join, "skew_join"), rows_into(edit_join, "materialize")
+    assert store.add(people.where("id < 2")).count() == 1
+    assert (joined, kept) == ([], [4])

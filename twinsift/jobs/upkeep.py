@@ -17,7 +17,7 @@ from twinsift.operators.pairs import one_field_pairs, variant_columns, variant_n
 from twinsift.operators.variants import usable_passports
 from twinsift.plans.edit_join import pairs_with_new, reassembled, singled_out
 from twinsift.plans.lineage import materialize, spool
-from twinsift.plans.skew import skew_join
+from twinsift.plans.skew import maybe_among, skew_join
 from twinsift.sources.schemas import (
     BIGINT,
     BOOLEAN,
@@ -152,8 +152,9 @@ class NamePairStore:
 
     def add(self, records: DataFrame) -> DataFrame:
         """Store the names that are new and the pairs that they bring; return those pairs."""
-        names = records.where(present(NAME_FIELDS)).select(*NAME_FIELDS).distinct()
-        self.names.append(names.join(self.names.read(), list(NAME_FIELDS), "left_anti"))
+        names = records.where(present(NAME_FIELDS)).select(*NAME_FIELDS)
+        known = maybe_among(self.names.read(), names, NAME_FIELDS)
+        self.names.append(names.distinct().join(known, list(NAME_FIELDS), "left_anti"))
 
         new, version = self.names.changes_unseen_by(self.pairs), self.pairs.version()
         if new.since:

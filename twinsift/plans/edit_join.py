@@ -29,7 +29,7 @@ from twinsift.plans import signatures, sketches
 from twinsift.plans.affixes import common_affixes, with_affixes
 from twinsift.plans.blocks import CrowdedBlocks, in_tiles
 from twinsift.plans.lineage import materialize, spool
-from twinsift.plans.skew import hash_of, skew_join, spread, suffixed, union_all
+from twinsift.plans.skew import hash_of, maybe_among, skew_join, spread, suffixed, union_all
 from twinsift.session import task_count
 
 # The largest block that is compared directly at one, two, and three or more edits. At about these
@@ -58,9 +58,9 @@ def near_join(
 def pairs_with_new(new: DataFrame, known: DataFrame, block: Sequence[str], field: str) -> DataFrame:
     """The :func:`near_pairs` at one edit that ``new`` rows add to ``known`` ones, with ``is_new`` for each side.
 
-    Only the blocks that gain a row are shuffled, and known rows are not compared with each other again.
+    Known rows are shuffled once at most, if their block may gain a row, and are not compared with each other again.
     """
-    neighbours = skew_join(known, new.select(*block).distinct(), block, "left_semi")
+    neighbours = maybe_among(known, new, block)
     rows = new.selectExpr("*", "true AS is_new").unionByName(neighbours.selectExpr("*", "false AS is_new"))
     rows = materialize(rows)
     pairs = near_join(rows.where("is_new"), rows, block, [field]).where(f"{field}_1 < {field}_2 OR NOT is_new_2")
