@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import table, tuples
+from twinsift.jobs import check_suite
 from twinsift.jobs.check_suite import check_tables
 from twinsift.jobs.upkeep import NamePairStore
 from twinsift.learning import edit_costs, field_weights, matcher, profiles
@@ -46,9 +47,9 @@ def rows_into(monkeypatch):
     def watch(owner, name):
         counts, function = [], getattr(owner, name)
 
-        def counted(rows, *arguments):
+        def counted(rows, *arguments, **options):
             counts.append(rows.count())
-            return function(rows, *arguments)
+            return function(rows, *arguments, **options)
 
         monkeypatch.setattr(owner, name, counted)
         return counts
@@ -251,3 +252,10 @@ def test_known_names_far_from_a_batch_are_not_joined(spark, family, rows_into, t
     joined, kept = rows_into(edit_join, "skew_join"), rows_into(edit_join, "materialize")
     assert store.add(people.where("id < 2")).count() == 1
     assert (joined, kept) == ([], [4])
+
+
+def test_the_suite_joins_only_passports_that_meet_something(family, documents, rows_into, tmp_path):
+    joined = rows_into(check_suite, "holders")
+    outcomes = check_suite.run_checks(family.union(family.where("id = 7")), documents, str(tmp_path), "2,10,11")
+    assert [(outcome.rows_out, outcome.count_sum) for outcome in outcomes] == [(0, 0), (1, 2), (2, 4)]
+    assert joined == [4]

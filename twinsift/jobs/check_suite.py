@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.functions.fields import NAME_FIELDS
@@ -17,7 +17,7 @@ from twinsift.functions.measures import total
 from twinsift.operators import exact, fuzzy
 from twinsift.operators.pairs import each_field_pairs, firstname_pairs
 from twinsift.operators.tuning import PASSPORT_CASES
-from twinsift.operators.variants import holders, name_counts, narrowed, passports
+from twinsift.operators.variants import holders, name_counts, passport_groups, without_lone_passports
 from twinsift.plans.lineage import materialize
 from twinsift.sources.files import Journal, Location
 from twinsift.sources.json_lines import write_json_lines
@@ -27,6 +27,9 @@ from twinsift.sources.tables import read_available
 
 log = logging.getLogger(__name__)
 
+# The exact checks whose groups are also the spellings that the fuzzy checks compare.
+_FULL_NAME_CASE, _FIRSTNAME_CASE = 2, 8
+
 
 @dataclass
 class SharedWork:
@@ -40,40 +43,49 @@ class SharedWork:
         return materialize(name_counts(self.passengers))
 
     @cached_property
-    def firstname_pairs(self) -> DataFrame:
-        return materialize(firstname_pairs(self.names, 3))
-
-    @cached_property
-    def passport_holders(self) -> DataFrame:
-        return materialize(holders(self.passengers, passports(self.documents), required=["firstname"]))
+    def firstname_report(self) -> DataFrame:
+        """The widest report on first names. The narrower ones filter it, which keeps its order."""
+        pairs = materialize(firstname_pairs(self.names, 3))
+        return materialize(fuzzy.firstname_report(self.names, pairs, _sorted))
 
     @cached_property
-    def passport_names(self) -> DataFrame:
-        return fuzzy.passport_spellings(narrowed(self.passport_holders, NAME_FIELDS))
+    def passport_groups(self) -> DataFrame:
+        held = materialize(holders(*without_lone_passports(self.passengers, self.documents), required=["firstname"]))
+        is_read = F.col("case_no").isin(_FULL_NAME_CASE, _FIRSTNAME_CASE) | (F.col("passengers_count") > 1)
+        return materialize(passport_groups(held, PASSPORT_CASES).where(is_read).drop("first_id"))
 
     @cached_property
     def passport_pairs(self) -> DataFrame:
-        return materialize(each_field_pairs(self.passport_names, fuzzy.SAME_PASSPORT))
+        return materialize(each_field_pairs(self.passport_names(_FULL_NAME_CASE), fuzzy.SAME_PASSPORT))
+
+    def passport_names(self, case_no: int) -> DataFrame:
+        groups = self.passport_groups.where(F.col("case_no") == case_no)
+        return groups.select(*PASSPORT_CASES[case_no], "doc_number", "records_count")
 
     def exact_names(self) -> DataFrame:
-        return exact.repeated(self.names, NAME_FIELDS)
+        return exact.repeated(self.names, NAME_FIELDS, _sorted)
 
     def exact_on_passport(self, case_no: int) -> DataFrame:
         fields = PASSPORT_CASES[case_no]
-        report = exact.shared_documents(narrowed(self.passport_holders, fields), fields)
+        report = exact.shared_document_report(self.passport_groups.where(F.col("case_no") == case_no), fields, _sorted)
         return exact.with_passport_number(report) if fields == NAME_FIELDS else report
 
     def firstnames_within(self, limit: int) -> DataFrame:
-        return fuzzy.firstname_report(self.names, self.firstname_pairs.where(F.col("total_distance") <= limit))
+        return self.firstname_report.where(F.col("name_distance") <= limit)
 
     def firstnames_on_passport(self) -> DataFrame:
-        return fuzzy.passport_firstname_report(narrowed(self.passport_holders, ["firstname"]))
+        return fuzzy.passport_firstname_report(self.passport_names(_FIRSTNAME_CASE))
 
     def repeats_on_passport(self) -> DataFrame:
-        return fuzzy.passport_repeat_report(self.passport_names, self.passport_pairs)
+        return fuzzy.passport_repeat_report(self.passport_names(_FULL_NAME_CASE), self.passport_pairs, _sorted)
 
     def names_on_passport(self, total_limit: int) -> DataFrame:
-        return fuzzy.passport_name_report(self.passport_pairs.where(F.col("total_distance") <= total_limit))
+        return fuzzy.passport_name_report(self.passport_pairs.where(F.col("total_distance") <= total_limit), _sorted)
+
+
+def _sorted(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort in one shuffle. Materialized rows are cheap to read twice."""
+    return rows.orderBy(*order)
 
 
 class Check(NamedTuple):

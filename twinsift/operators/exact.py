@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +18,10 @@ def exact_duplicates(passengers: DataFrame, fields: Sequence[str] = NAME_FIELDS)
     return repeated(passengers.where(present(fields)).groupBy(*fields).count(), fields)
 
 
-def repeated(counts: DataFrame, fields: Sequence[str]) -> DataFrame:
+def repeated(counts: DataFrame, fields: Sequence[str], sort: Callable[..., DataFrame] = in_order) -> DataFrame:
     """The report of :func:`exact_duplicates`, from rows of the ``fields`` and their number of records."""
     groups = counts.toDF(*fields, "duplicates_count").where("duplicates_count > 1")
-    return in_order(groups, F.desc("duplicates_count"), *fields)
+    return sort(groups, F.desc("duplicates_count"), *fields)
 
 
 def shared_documents(held: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -30,15 +30,21 @@ def shared_documents(held: DataFrame, fields: Sequence[str]) -> DataFrame:
     ``held`` comes from :func:`twinsift.operators.variants.holders`; without a ``doc_type`` it holds
     passports. One passenger who shows a document twice is no duplicate.
     """
-    groups = document_groups(held).where(F.col("passengers_count") > 1)
-    report = groups.select(
+    return shared_document_report(document_groups(held), fields)
+
+
+def shared_document_report(
+    groups: DataFrame, fields: Sequence[str], sort: Callable[..., DataFrame] = in_order
+) -> DataFrame:
+    """The report of :func:`shared_documents`, from the groups of the holders."""
+    report = groups.where(F.col("passengers_count") > 1).select(
         *fields,
-        "doc_type" if "doc_type" in held.columns else F.lit(PASSPORT).alias("doc_type"),
+        "doc_type" if "doc_type" in groups.columns else F.lit(PASSPORT).alias("doc_type"),
         "doc_number",
         F.col("passengers_count").alias("duplicate_passengers_count"),
         F.col("records_count").alias("matched_rows_count"),
     )
-    return in_order(report, F.desc("duplicate_passengers_count"), *fields, "doc_type", "doc_number")
+    return sort(report, F.desc("duplicate_passengers_count"), *fields, "doc_type", "doc_number")
 
 
 def with_passport_number(report: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each check collapses the records into distinct spellings, pairs those by an exact edit-distance
 join and reports every pair once, the pairs with the most records behind them first. The
-``*_report`` functions do the last step alone, so that several checks can share one join.
+``*_report`` functions do the last step alone, so that several checks can share one join. A caller
+whose inputs are materialized can give them a plainer ``sort``.
 """
 
 from __future__ import annotations
@@ -81,7 +82,7 @@ def repeated_and_fuzzy_names_on_passport(passengers: DataFrame, documents: DataF
 
 def fuzzy_firstnames_on_passport(passengers: DataFrame, documents: DataFrame) -> DataFrame:
     """First names exactly one typo apart that appear with one passport number, whatever the other fields."""
-    return passport_firstname_report(holders(passengers, passports(documents), _FIRSTNAME))
+    return passport_firstname_report(passport_spellings(holders(passengers, passports(documents), _FIRSTNAME)))
 
 
 def fuzzy_names_on_birth_date(passengers: DataFrame) -> DataFrame:
@@ -109,29 +110,29 @@ def passport_spellings(held: DataFrame) -> DataFrame:
     return materialize(document_groups(held).drop("passengers_count", "first_id"))
 
 
-def firstname_report(names: DataFrame, pairs: DataFrame) -> DataFrame:
+def firstname_report(names: DataFrame, pairs: DataFrame, sort: Callable[..., DataFrame] = in_order) -> DataFrame:
     """The report of :func:`fuzzy_firstnames`, from the counted names and their first-name pairs."""
-    return in_order(_firstname_rows(names, pairs), F.desc(_TOTAL), *FAMILY, *variant_names(_FIRSTNAME))
+    return sort(_firstname_rows(names, pairs), F.desc(_TOTAL), *FAMILY, *variant_names(_FIRSTNAME))
 
 
-def passport_firstname_report(held: DataFrame) -> DataFrame:
-    """The report of :func:`fuzzy_firstnames_on_passport`, from the first names of the passport holders."""
-    pairs = near_pairs(passport_spellings(held), SAME_PASSPORT, _FIRSTNAME)
+def passport_firstname_report(names: DataFrame) -> DataFrame:
+    """The report of :func:`fuzzy_firstnames_on_passport`, from the :func:`passport_spellings` of first names."""
+    pairs = near_pairs(names, SAME_PASSPORT, _FIRSTNAME)
     rows = _on_passport(pair_rows(pairs, SAME_PASSPORT, _FIRSTNAME, ["firstname_distance"]))
     return in_order(rows, F.desc(_TOTAL), "doc_number", *variant_names(_FIRSTNAME))
 
 
-def passport_name_report(pairs: DataFrame) -> DataFrame:
+def passport_name_report(pairs: DataFrame, sort: Callable[..., DataFrame] = in_order) -> DataFrame:
     """The report of :func:`fuzzy_names_on_passport`, from pairs of :func:`passport_spellings`."""
     rows = _on_passport(pair_rows(pairs, SAME_PASSPORT, NAME_FIELDS, [*FIELD_DISTANCES, "total_distance"]))
-    return in_order(rows, F.desc(_TOTAL), "total_distance", "doc_number", *variant_names(NAME_ORDER))
+    return sort(rows, F.desc(_TOTAL), "total_distance", "doc_number", *variant_names(NAME_ORDER))
 
 
-def passport_repeat_report(names: DataFrame, pairs: DataFrame) -> DataFrame:
+def passport_repeat_report(names: DataFrame, pairs: DataFrame, sort: Callable[..., DataFrame] = in_order) -> DataFrame:
     """The report of :func:`repeated_and_fuzzy_names_on_passport`, from the spellings and their pairs."""
     layout = (SAME_PASSPORT, NAME_FIELDS, FIELD_DISTANCES)
     rows = _on_passport(repeat_rows(names, *layout).union(pair_rows(pairs, *layout)))
-    return in_order(rows, F.desc(_TOTAL), "doc_number", *variant_names(NAME_ORDER))
+    return sort(rows, F.desc(_TOTAL), "doc_number", *variant_names(NAME_ORDER))
 
 
 def _firstname_rows(names: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -6,15 +6,16 @@ row with a null in a column that a check uses takes no part in that check.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.fields import NAME_FIELDS, PASSPORT, is_real_number, is_usable_passport, present
+from twinsift.functions.measures import rows_of
 from twinsift.plans.blocks import TILE_SIDE, CrowdedBlocks, product_join
 from twinsift.plans.lineage import materialize
-from twinsift.plans.skew import skew_join
+from twinsift.plans.skew import marked_among, maybe_among, skew_join
 
 
 def name_counts(passengers: DataFrame, also: Sequence[str] = ()) -> DataFrame:
@@ -40,6 +41,19 @@ def shared_numbers(held: DataFrame) -> DataFrame:
     return materialize(skew_join(held, spans.where("is_shared"), ["doc_number"], "left_semi"))
 
 
+def without_lone_passports(passengers: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The passengers and :func:`passports`, less most of those that no same-passport check can report.
+
+    A number on a single row, whose id has a single record, meets nothing. Every other number keeps all its holders.
+    """
+    papers = passports(documents)
+    for rows, key in ((papers, "doc_number"), (passengers.selectExpr("id AS passenger_id"), "passenger_id")):
+        papers = marked_among(papers, rows.groupBy(key).count().where("count > 1"), [key], f"{key}_repeats")
+    repeats = F.col("doc_number_repeats") | F.col("passenger_id_repeats")
+    papers = materialize(papers.where(repeats).select("passenger_id", "doc_number"))
+    return maybe_among(passengers, papers.selectExpr("passenger_id AS id"), ["id"]), papers
+
+
 def holders(
     passengers: DataFrame,
     documents: DataFrame,
@@ -69,14 +83,6 @@ def holders(
     return held.selectExpr("id", *fields, *document, "_records * _papers AS matches_count")
 
 
-def narrowed(held: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The :func:`holders` of passports for fewer or stricter ``fields``, without joining again."""
-    kept = held.where(present(fields))
-    if set(fields) == set(NAME_FIELDS):
-        return kept
-    return kept.groupBy("id", *fields, "doc_number").agg(F.sum("matches_count").alias("matches_count"))
-
-
 def document_groups(held: DataFrame) -> DataFrame:
     """One row per spelling and document of :func:`holders`.
 
@@ -89,6 +95,28 @@ def document_groups(held: DataFrame) -> DataFrame:
     )
 
 
+def passport_groups(held: DataFrame, cases: Mapping[int, Sequence[str]]) -> DataFrame:
+    """The :func:`document_groups` of passport holders for the fields of each ``case_no``; its other fields are blank.
+
+    One shuffle by the columns that all cases have serves them all, except where very many rows agree in those.
+    """
+    key = ["doc_number", *(field for field in NAME_FIELDS if all(field in fields for fields in cases.values()))]
+    others = [field for field in NAME_FIELDS if field not in key]
+    spellings = [
+        {"case_no": case_no, **{field: F.col(field) if field in fields else F.lit("") for field in others}}
+        for case_no, fields in cases.items()
+    ]
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        rows = rows.select("id", *key, "matches_count", rows_of(spellings)).where(present(NAME_FIELDS))
+        ids = rows.groupBy("id", "case_no", *NAME_FIELDS, "doc_number")
+        return document_groups(ids.agg(F.sum("matches_count").alias("matches_count")))
+
+    crowded = CrowdedBlocks(held, held, key, TILE_SIDE**2)
+    groups = grouped(crowded.outside(held).repartition(*key))
+    return groups.union(grouped(crowded.inside(held))) if crowded else groups
+
+
 def document_identifiers(passengers: DataFrame, documents: DataFrame) -> DataFrame:
     """The real documents of stored passengers as ``id``, ``kind`` and ``value``, to go with other identifiers."""
     real = documents.where(present(["passenger_id", "doc_type"]) & is_real_number("doc_number"))
