@@ -259,3 +259,10 @@ def test_the_suite_joins_only_passports_that_meet_something(family, documents, r
     outcomes = check_suite.run_checks(family.union(family.where("id = 7")), documents, str(tmp_path), "2,10,11")
     assert [(outcome.rows_out, outcome.count_sum) for outcome in outcomes] == [(0, 0), (1, 2), (2, 4)]
     assert joined == [4]
+
+
+def test_only_flagged_rows_are_joined_to_their_flags(family, documents, rows_into):
+    held, joined = rows_into(flags, "holders"), rows_into(flags, "skew_join")
+    flagged = flags.check_flags(family.where("id = 1 OR id % 2 = 0"), documents)
+    assert sorted(row for row in tuples(flagged) if any(row[1:])) == [(id_, 0, 0, 1, 1, 1) for id_ in (0, 1)]
+    assert (held, joined) == ([2], [2, 2])

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from twinsift.functions.fields import NAME_FIELDS
 from twinsift.functions.measures import rows_of
 from twinsift.operators.pairs import FAMILY, both_sides, each_field_pairs, firstname_pairs
-from twinsift.operators.variants import document_groups, holders, name_counts, passports
+from twinsift.operators.variants import document_groups, holders, name_counts, without_lone_passports
 from twinsift.plans.edit_join import pairs_in_one_field
 from twinsift.plans.lineage import materialize
-from twinsift.plans.skew import skew_join, union_all
+from twinsift.plans.skew import maybe_among, skew_join, union_all
 
 FLAGS = ("exact_name", "exact_name_passport", "near_firstname", "near_name", "near_name_passport")
 
@@ -65,19 +65,26 @@ def _name_flags(passengers: DataFrame) -> DataFrame:
         firstname_pairs(spellings, 3).select(*FAMILY, both_sides(["firstname"]), by_firstname.alias("flags")),
         pairs_in_one_field(spellings, ["firstname"], FAMILY).select("firstname", both_sides(FAMILY), _bit("near_name")),
     ]
-    return skew_join(passengers, _combined(union_all(flagged)), NAME_FIELDS).select("id", "flags")
+    return _flagged_ids(passengers, flagged)
 
 
 def _passport_flags(passengers: DataFrame, documents: DataFrame) -> DataFrame:
     key = ["doc_number", *NAME_FIELDS]
-    held = materialize(holders(passengers, passports(documents)))
+    held = materialize(holders(*without_lone_passports(passengers, documents)))
     groups = materialize(document_groups(held).select(*key, "passengers_count"))
     near = each_field_pairs(groups.select(key), ["doc_number"])
     flagged = [
         groups.where(F.col("passengers_count") > 1).select(*key, _bit("exact_name_passport")),
         near.select("doc_number", both_sides(), _bit("near_name_passport")),
     ]
-    return skew_join(held, _combined(union_all(flagged)), key).select("id", "flags")
+    return _flagged_ids(held, flagged)
+
+
+def _flagged_ids(rows: DataFrame, flagged: list[DataFrame]) -> DataFrame:
+    """Hand the flags of spellings to the ids that carry them. Most rows without a flag stay out of the join."""
+    spellings = materialize(_combined(union_all(flagged)))
+    key = spellings.drop("flags").columns
+    return skew_join(maybe_among(rows, spellings, key), spellings, key).select("id", "flags")
 
 
 def _bit(flag: str) -> Column:
