@@ -43,7 +43,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each row: ``doc_id``, ``n_tokens``, the token ``ids`` and the ``text`` that they decode to (null: empty)."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER)
-    encoded = bpe.encode(docs, tokenizer).withColumn("token_ids", F.col("ids"))
+    # Encoding and decoding in one task would take two Python workers a core, and both outlive the task.
+    encoded = spool(bpe.encode(docs, tokenizer)).withColumn("token_ids", F.col("ids"))
     decoded = bpe.decode(encoded, tokenizer).withColumnRenamed("token_ids", "ids")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "text")
 

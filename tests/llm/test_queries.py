@@ -153,6 +153,12 @@ def test_the_pipeline_leaves_distinct_documents_without_secrets(spark, folder, t
     assert {row.doc_id: row.ids for row in rows} == token_ids(queries.BYTE_TOKENIZER, left)
 
 
+def test_a_task_of_the_last_stage_needs_only_one_python_worker(spark, folder):
+    result = corpus_pipeline.encode_and_decode(spark, documents(spark, [(1, "two words", "aa")]), folder)
+    assert result._jdf.queryExecution().optimizedPlan().toString().count("InArrow") == 1
+    assert tuples(result.select("doc_id", "text")) == [(1, "two words")]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 @pytest.mark.parametrize("rows", [[], [(*row, "aa") for row in awkward_rows()]])
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, folder, name, stage, rows):

@@ -16,7 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import decoders
 
-from twinsift.llm.arrays import binary_array, flat_bytes, offsets_of, pack_arrays, stretches, unpack_arrays
+from twinsift.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    offsets_of,
+    pack_arrays,
+    return_memory,
+    stretches,
+    unpack_arrays,
+)
 from twinsift.llm.corpus import columns_except, use_small_batches, whole_text
 from twinsift.llm.distinct_keys import Block, Items, join_distinct_keys, shard_count, shards_of
 from twinsift.llm.vocabulary import encode_words, load_tokenizer, share_tokenizer
@@ -162,3 +170,4 @@ def _joined_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             open_row, texts = [rows[-1:]], texts[-1:]
     if open_row:
         yield documents(open_row[0], texts)
+    return_memory()
