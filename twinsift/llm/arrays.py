@@ -11,6 +11,8 @@ import pyarrow as pa
 
 ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 ASCII_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+# How much passes between the JVM and Python at a time, in either direction.
+BATCH_BYTES = 1 << 20
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,6 +62,29 @@ def stretches(offsets: np.ndarray, size: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(cuts.tolist()))
 
 
+def gathered(batches: Iterable[pa.RecordBatch], size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Join batches into ones of about ``size`` bytes. A light batch was cut for its number of rows, so it ends one."""
+
+    def joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        whole = pa.concat_batches(parts)
+        parts.clear()
+        return whole
+
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if batch.nbytes < BATCH_BYTES // 2 or sum(part.nbytes for part in held) > size - BATCH_BYTES // 2:
+            yield joined(held)
+    if held:
+        yield joined(held)
+
+
+def in_small_batches(rows: pa.Table | pa.RecordBatch) -> pa.Table:
+    """The same rows, not copied, in batches that have at most ``BATCH_BYTES`` on average, or one row."""
+    rows_per_batch = max(1, len(rows) * BATCH_BYTES // max(rows.nbytes, 1))
+    return pa.Table.from_batches(pa.table(rows).to_batches(rows_per_batch), rows.schema)
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into :func:`stretches` by the bytes of their column ``text``."""
     return (batch[rows] for batch in batches for rows in stretches(flat_bytes(batch["text"])[1], size))
@@ -82,8 +107,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def return_memory() -> None:
-    """Give freed memory back to the system. A Python worker outlives its task and would hold on to it while idle."""
+    """Give freed memory back to the system. A Python worker outlives its task and would hold on to it while idle.
+
+    Arrow's own allocator keeps tens of megabytes even so. From here on Arrow shares the system's with NumPy.
+    """
     pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
     pa.system_memory_pool().release_unused()
 
 

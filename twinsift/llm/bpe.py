@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
+from itertools import chain, count
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +22,7 @@ from twinsift.llm.arrays import (
     offsets_of,
     pack_arrays,
     return_memory,
+    run_starts,
     stretches,
     unpack_arrays,
 )
@@ -38,6 +39,8 @@ _SPACED_WORD = r"(?U)\s*\S+|\s+"
 BLOCK_WORDS = 4_500_000
 _SHARD_BYTES = 16 << 20
 _WORDS_PER_BATCH = 250_000
+_HASHED_WORDS = 10_000
+_LENGTH_CLASSES = 16
 # A row costs far more than a lookup does, so each row of the decoding join has several ids.
 _IDS_PER_ROW = 8
 # The pieces of a vocabulary are broadcast, so a larger one is refused.
@@ -108,23 +111,55 @@ def piece_table(spark: SparkSession, tokenizer_path: str) -> DataFrame:
 
 def _blocks(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[Block]:
     """The larger a block, the fewer of its words are distinct, so several batches make one."""
-    held = []
+    held, size = [], 0
     for batch in batches:
         words = batch["words"].flatten().cast(pa.binary()).dictionary_encode()
-        held.append((pa.array(batch["doc_id"].to_pylist(), pa.int64()), batch["words"].value_lengths(), words))
-        if sum(len(ids) + len(words) for ids, _, words in held) >= BLOCK_WORDS:
-            yield _block(*map(pa.chunked_array, zip(*held, strict=True)), shards)
-            held = []
+        ids, counts = pa.array(batch["doc_id"].to_pylist(), pa.int64()), batch["words"].value_lengths()
+        codes = words.indices.to_numpy().astype(np.min_scalar_type(len(words.dictionary)))
+        held.append((ids, counts, words.dictionary, codes))
+        if (size := size + len(ids) + len(words)) >= BLOCK_WORDS:
+            yield _block(*_drained(held), shards)
+            size = 0
     if held:
-        yield _block(*map(pa.chunked_array, zip(*held, strict=True)), shards)
+        yield _block(*_drained(held), shards)
 
 
-def _block(ids: pa.ChunkedArray, counts: pa.ChunkedArray, occurrences: pa.ChunkedArray, shards: int) -> Block:
-    occurrences = occurrences.unify_dictionaries().combine_chunks()
-    words = occurrences.dictionary
-    homes = shards_of(np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_pylist()), np.uint64, len(words)), shards)
+def _drained(held: list[tuple]) -> tuple[pa.Array, pa.Array, pa.Array, np.ndarray]:
+    """Empty a list of coded batches into their ids, their counts of words, one dictionary and the codes in it."""
+    ids, counts, words, codes = zip(*held, strict=True)
+    held.clear()
+    starts, words = offsets_of([len(part) for part in words]), pa.concat_arrays(words)
+    return_memory()
+    words, numbers = _distinct_words(words)
+    return_memory()
+    bounds = offsets_of([len(part) for part in codes])
+    occurrences = np.empty(bounds[-1], np.int32)
+    for part, own in enumerate(codes):
+        occurrences[bounds[part] : bounds[part + 1]] = numbers[starts[part] :][own]
+    return pa.concat_arrays(ids), pa.concat_arrays(counts), words, occurrences
+
+
+def _distinct_words(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words as they first occur, and each word's place among them.
+
+    One hash table for all would be several times the size of the words, so they are taken class by class of length.
+    """
+    classes, firsts = pc.binary_length(words).to_numpy() % _LENGTH_CLASSES, np.empty(len(words), np.int32)
+    for length in range(_LENGTH_CLASSES):
+        rows = np.flatnonzero(classes == length)
+        codes = words.take(rows).dictionary_encode().indices.to_numpy()
+        firsts[rows] = rows[run_starts(np.maximum.accumulate(codes))][codes]
+    is_first = firsts == np.arange(len(words), dtype=np.int32)
+    return words.filter(is_first), (np.cumsum(is_first, dtype=np.int32) - 1)[firsts]
+
+
+def _block(ids: pa.Array, counts: pa.Array, words: pa.Array, occurrences: np.ndarray, shards: int) -> Block:
+    lists = (words[first : first + _HASHED_WORDS].to_pylist() for first in range(0, len(words), _HASHED_WORDS))
+    hashes = map(xxhash.xxh3_64_intdigest, chain.from_iterable(lists))
+    homes = shards_of(np.fromiter(hashes, np.uint64, len(words)), shards)
     order = pc.sort_indices(pa.table({"home": homes, "word": words}), [("home", "ascending"), ("word", "ascending")])
-    columns = ids.fill_null(0), ids.is_null(), counts, occurrences.indices, order.cast(pa.int32())
+    columns = ids.fill_null(0), ids.is_null(), counts, pa.array(occurrences), order.cast(pa.int32())
+    return_memory()
     layout = pack_arrays(*(column.to_numpy(zero_copy_only=False) for column in columns))
     data, offsets = flat_bytes(words.take(order))
     return Block(layout, Items(np.diff(offsets), data, offsets), homes[order])

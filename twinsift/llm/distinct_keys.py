@@ -19,11 +19,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from twinsift.llm.arrays import binary_array, flat_bytes, return_memory, run_starts
-from twinsift.llm.corpus import text_bytes, use_small_batches
+from twinsift.llm.arrays import binary_array, flat_bytes, in_small_batches, return_memory, run_starts
+from twinsift.llm.corpus import map_batches, text_bytes
 
-# Blocks are addressed by their number, shard s by -1 - s.
+# Blocks are addressed by their number, shard s by -1 - s. The parts of a layout have their position as sender.
 _MESSAGE = pa.schema({"address": pa.int64(), "sender": pa.int64(), "numbers": pa.binary(), "data": pa.binary()})
+_LAYOUT_PART_BYTES = 256 << 10
 _RANK_BITS = 27
 
 
@@ -72,8 +73,9 @@ def join_distinct_keys(
         for number, block in enumerate(split(batches), TaskContext.get().partitionId() << 32):
             firsts = run_starts(block.shards)
             yield _messages(-1 - block.shards[firsts], number, block.keys, firsts)
-            yield pa.record_batch([[number], [number], [b""], [block.layout]], _MESSAGE)
-        return_memory()
+            for start in range(0, len(block.layout), _LAYOUT_PART_BYTES):
+                part = block.layout[start : start + _LAYOUT_PART_BYTES]
+                yield pa.record_batch([[number], [start], [b""], [part]], _MESSAGE)
 
     def answer(address: tuple, requests: pa.Table) -> pa.Table:
         if address[0].as_py() >= 0:
@@ -81,19 +83,19 @@ def join_distinct_keys(
         numbers, data, firsts = _contents(requests)
         answers = _messages(requests["sender"].to_numpy(), address[0].as_py(), look_up(numbers, data), firsts)
         return_memory()
-        return pa.table(answers)
+        return in_small_batches(answers)
 
     def finish(address: tuple, waiting: pa.Table, answers: pa.Table) -> pa.Table:
         if address[0].as_py() < 0:
             return schema.empty_table()
         numbers, data, _ = _contents(answers.sort_by([("sender", "descending")]))
-        result = assemble(waiting["data"][0].as_py(), numbers, data)
+        layout = b"".join(waiting["data"][row].as_buffer() for row in np.argsort(waiting["sender"].to_numpy()))
+        result = assemble(layout, numbers, data)
         return_memory()
-        return result
+        return in_small_batches(result)
 
-    use_small_batches(rows.sparkSession)
     # Layouts and requests share one shuffle, which both steps below read, so the documents are split only once.
-    sent = rows.mapInArrow(ask, from_arrow_schema(_MESSAGE)).repartition("address")
+    sent = map_batches(rows, ask, _MESSAGE).repartition("address")
     answered = sent.groupBy("address").applyInArrow(answer, sent.schema)
     by_block = sent.toDF(*sent.columns).groupBy("address").cogroup(answered.toDF(*sent.columns).groupBy("address"))
     return by_block.applyInArrow(finish, from_arrow_schema(schema))
@@ -101,18 +103,29 @@ def join_distinct_keys(
 
 def counted_block(layout: bytes, hashes: np.ndarray, counts: np.ndarray, shards: int) -> Block:
     """A block whose keys are sorted distinct hashes with their counts, to be looked up by :func:`rank_shared`."""
-    return Block(layout, Items(counts, hashes, np.arange(len(hashes) + 1)), shards_of(hashes, shards))
+    keys = Items(counts.astype(np.uint32), hashes, np.arange(len(hashes) + 1, dtype=np.int32))
+    return Block(layout, keys, shards_of(hashes, shards))
 
 
 def rank_shared(counts: np.ndarray, hashes: np.ndarray) -> Items:
     """0 for a hash that occurs once in the corpus; else a number of its own in the shard, low if the hash is rare."""
-    _, which = np.unique(hashes.view(np.uint64), return_inverse=True)
+    which = distinct_hashes(hashes.view(np.uint64))[1]
     totals = np.bincount(which, counts)
-    magnitudes = np.minimum(np.log2(totals), 31).astype(np.uint32)
-    ranks = (magnitudes << _RANK_BITS | np.cumsum(totals > 1, dtype=np.uint32)) * (totals > 1)
+    is_shared = totals > 1
+    magnitudes = np.minimum(np.log2(totals, out=totals).astype(np.uint32), 31)
+    ranks = (magnitudes << _RANK_BITS | np.cumsum(is_shared, dtype=np.uint32)) * is_shared
     return Items(ranks[which], np.empty(0, np.uint8), np.zeros(len(which) + 1, np.int8))
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct hashes and each hash's place among them, in half the memory that ``np.unique`` takes."""
+    order = np.argsort(hashes).astype(np.int32)
+    ordered, is_new, places = hashes[order], np.ones(len(order), bool), np.empty_like(order)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ordered[is_new], places
+
+
 def _messages(addresses: np.ndarray, sender: int, items: Items, firsts: np.ndarray) -> pa.RecordBatch:
     cuts = np.append(firsts, len(items.numbers))
     numbers, data = binary_array(items.numbers.astype(np.uint32), cuts), binary_array(items.data, items.offsets[cuts])

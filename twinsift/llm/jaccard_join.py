@@ -26,11 +26,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from twinsift.arguments import whole_number
-from twinsift.llm.arrays import flat_bytes, run_starts
-from twinsift.llm.corpus import repeat_rows
+from twinsift.llm.arrays import flat_bytes, gathered, run_starts
+from twinsift.llm.corpus import map_batches, repeat_rows
 from twinsift.llm.set_skipping import Bundle, Entries, linked_sets, probe_lists
 from twinsift.llm.shingles import shingle_sets
 from twinsift.plans.components import connected_components
@@ -70,7 +69,7 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> JaccardJ
     entries = _shared_lists(bundles).withColumn("label", F.col("bundle"))
     within = bundles.selectExpr("bundle AS bundle_1", "bundle AS bundle_2")
     pairs = _with_bodies(_candidate_pairs(entries, percent).unionByName(within), bundles)
-    links = pairs.mapInArrow(partial(_set_links, percent=percent), from_arrow_schema(_LINKS))
+    links = map_batches(pairs, partial(_set_links, percent=percent), _LINKS)
     return JaccardJoin(members, links.where("set_id_1 < set_id_2").distinct())
 
 
@@ -85,7 +84,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
 
     def edges_between(pairs: DataFrame) -> DataFrame:
         compare = partial(_label_links, percent=percent)
-        return spool(_with_bodies(pairs, bundles).mapInArrow(compare, from_arrow_schema(_EDGES)))
+        return spool(map_batches(_with_bodies(pairs, bundles), compare, _EDGES))
 
     leads = entries.groupBy(F.col("bundle").alias("bundle_1")).agg(F.max("lead")["bundle"].alias("bundle_2"))
     to_leads = edges_between(leads.where("bundle_1 != bundle_2"))
@@ -119,7 +118,7 @@ def _bundled_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame,
     hopeful = filled.where("tokens IS NOT NULL").withColumnRenamed("doc_id", "set_id")
     distinct = hopeful.join(firsts, ["digest", "set_id"], "left_semi").drop("digest")
     ordered = distinct.repartitionByRange("family", "set_id").sortWithinPartitions("family", "set_id")
-    return sets, members, spool(ordered.mapInArrow(partial(_bundle_rows, percent=percent), from_arrow_schema(_BUNDLES)))
+    return sets, members, spool(map_batches(ordered, partial(_bundle_rows, percent=percent), _BUNDLES))
 
 
 def _bundles(batch: pa.RecordBatch) -> Iterator[Bundle]:
@@ -136,7 +135,7 @@ def _bundles(batch: pa.RecordBatch) -> Iterator[Bundle]:
 
 
 def _bundle_rows(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in gathered(batches):
         bundles = (_labelled(bundle, percent) for bundle in _bundles(batch))
         yield pa.concat_batches([_bundle_row(bundle, percent) for bundle in bundles])
 
@@ -200,7 +199,7 @@ def _candidate_pairs(entries: DataFrame, percent: int) -> DataFrame:
     tile = "xxhash64(token, apart, if(probes, own, other), if(probes, other, own)) AS tile"
     tiles = placed.selectExpr(tile, "probes", "bundle", "label", "size", "left")
     ordered = tiles.repartition("tile").sortWithinPartitions("tile")
-    return ordered.mapInArrow(partial(_probe_tiles, percent=percent), from_arrow_schema(_PAIRS)).distinct()
+    return map_batches(ordered, partial(_probe_tiles, percent=percent), _PAIRS).distinct()
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

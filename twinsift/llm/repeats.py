@@ -29,6 +29,7 @@ from twinsift.llm.arrays import (
     eight_bytes,
     expand_ranges,
     flat_bytes,
+    gathered,
     offsets_of,
     pack_arrays,
     run_starts,
@@ -111,7 +112,7 @@ def _long_minimizers(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndar
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterator[Block]:
-    for docs in text_blocks(batches, _BLOCK_BYTES):
+    for docs in text_blocks(gathered(batches), _BLOCK_BYTES):
         ids, text_hashes, texts = docs.columns
         data, offsets = flat_bytes(texts)
         columns = (column.to_numpy(zero_copy_only=False) for column in (ids.fill_null(0), ids.is_null(), text_hashes))
@@ -145,7 +146,7 @@ def _segments(layout: bytes, ranks: np.ndarray, _: np.ndarray, length: int) -> p
 
 
 def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in gathered(batches):
         anchors, kinds = batch["anchor"].to_numpy(), batch["bytes"].dictionary_encode().indices.to_numpy()
         sizes = np.diff(flat_bytes(batch["bytes"])[1]) * (np.diff(kinds, prepend=-1) != 0)
         for rows in stretches(offsets_of(sizes), PIECE_BYTES):

@@ -15,19 +15,32 @@ from pyspark.sql import functions as F
 from twinsift.llm.arrays import (
     ASCII_LOWER,
     ASCII_SPACE,
+    BATCH_BYTES,
     eight_bytes,
     expand_ranges,
     flat_bytes,
+    gathered,
     offsets_of,
     pack_arrays,
     scramble,
+    stretches,
     text_blocks,
     unpack_arrays,
 )
 from twinsift.llm.corpus import whole_text
-from twinsift.llm.distinct_keys import Block, counted_block, join_distinct_keys, rank_shared, shard_count, shards_of
+from twinsift.llm.distinct_keys import (
+    Block,
+    counted_block,
+    distinct_hashes,
+    join_distinct_keys,
+    rank_shared,
+    shard_count,
+    shards_of,
+)
 
 _BLOCK_BYTES = 5 << 20
+# Hashing takes over twenty times the size of the text, so a block is hashed a stretch at a time.
+_HASHED_BYTES = 128 << 10
 _SHARD_BYTES = 8 << 20
 _SETS = pa.schema(
     {"doc_id": pa.int64(), "n_shingles": pa.int64(), "digest": pa.binary(), "family": pa.int64(), "tokens": pa.binary()}
@@ -78,17 +91,27 @@ def _hashed_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], width: int, shards: int) -> Iterator[Block]:
-    for docs in text_blocks(batches, _BLOCK_BYTES):
-        sets, ids = _hashed_sets(docs["text"], width), docs["doc_id"]
-        sizes, has_id = np.array([len(hashes) for hashes in sets]), ids.is_valid().to_numpy(zero_copy_only=False)
-        digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), "V16")
-        # Copies within a block count once, under their smallest id.
-        firsts = np.sort(np.flatnonzero(has_id)[np.unique(digests[has_id], return_index=True)[1]])
-        shingles = np.concatenate([np.empty(0, np.uint64), *(sets[first] for first in firsts)])
-        hashes, slots, counts = np.unique(shingles, return_inverse=True, return_counts=True)
-        steps, homes = np.diff(slots, prepend=0).astype(np.int32), shards_of(hashes, shards).astype(np.int32)
-        layout = pack_arrays(ids.fill_null(0).to_numpy(), has_id, sizes, digests, firsts, steps, homes)
-        yield counted_block(layout, hashes, counts, shards)
+    for docs in text_blocks(gathered(batches, _BLOCK_BYTES - BATCH_BYTES), _BLOCK_BYTES):
+        yield _block(docs["doc_id"], docs["text"], width, shards)
+
+
+def _block(ids: pa.Array, texts: pa.Array, width: int, shards: int) -> Block:
+    has_id = ids.is_valid().to_numpy(zero_copy_only=False)
+    sizes, digests, firsts, shingles = _distinct_sets(texts, has_id, width)
+    shingles, slots = distinct_hashes(shingles)
+    steps, homes = np.diff(slots, prepend=np.int32(0)), shards_of(shingles, shards).astype(np.int32)
+    layout = pack_arrays(ids.fill_null(0).to_numpy(), has_id, sizes, digests, firsts, steps, homes)
+    return counted_block(layout, shingles, np.bincount(slots), shards)
+
+
+def _distinct_sets(texts: pa.Array, has_id: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """The size and digest of each text's set, the first row with each set, and those rows' shingles end to end."""
+    sets = [own for rows in stretches(flat_bytes(texts)[1], _HASHED_BYTES) for own in _hashed_sets(texts[rows], width)]
+    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), "V16")
+    # Copies within a block count once, under their smallest id.
+    firsts = np.sort(np.flatnonzero(has_id)[np.unique(digests[has_id], return_index=True)[1]])
+    shingles = np.concatenate([np.empty(0, np.uint64), *(sets[first] for first in firsts)])
+    return np.array([len(own) for own in sets]), digests, firsts, shingles
 
 
 def _shared_parts(layout: bytes, ranks: np.ndarray, _: np.ndarray, percent: int) -> pa.Table:

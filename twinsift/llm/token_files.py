@@ -22,7 +22,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from twinsift.arguments import whole_number
-from twinsift.llm.arrays import ASCII_SPACE, binary_array, flat_bytes, offsets_of, return_memory, stretches, text_blocks
+from twinsift.llm.arrays import (
+    ASCII_SPACE,
+    binary_array,
+    flat_bytes,
+    gathered,
+    offsets_of,
+    return_memory,
+    stretches,
+    text_blocks,
+)
 from twinsift.llm.corpus import text_bytes, use_small_batches, whole_text
 from twinsift.llm.patched_blocks import pack_blocks, unpack_blocks
 from twinsift.llm.vocabulary import encode_words, load_tokenizer, share_tokenizer
@@ -137,7 +146,7 @@ def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _chunks(batches: Iterator[pa.RecordBatch], definition: Broadcast[str], end_id: int) -> Iterator[pa.RecordBatch]:
     encoder, part, written = _Encoder(load_tokenizer(definition.value)), TaskContext.get().partitionId(), 0
-    for docs in text_blocks(batches, _ENCODED_BYTES):
+    for docs in text_blocks(gathered(batches), _ENCODED_BYTES):
         ids, offsets = encoder.encode(docs["text"])
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         for rows in stretches(offsets, _CHUNK_IDS):

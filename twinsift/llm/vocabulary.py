@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from twinsift.llm.arrays import binary_array, flat_bytes, offsets_of
 
@@ -34,6 +34,9 @@ def load_tokenizer(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    if isinstance(tokenizer.model, models.BPE):
+        # The cache of words outlives its tokenizer, so each load would leave one behind. Callers ask for a word once.
+        tokenizer.model._resize_cache(0)
     return tokenizer
 
 
