@@ -19,6 +19,7 @@ from tests.llm.corpora import awkward_rows, documents, prose
 from tests.llm.test_jaccard_join import all_links, shingles
 from tests.llm.test_repeats import by_counting_windows
 from tests.llm.test_secret_scan import by_regular_expressions
+from tests.llm.test_shared_passages import by_comparing_words
 from tests.support import data_dir, smallest_connected, tuples
 from twinsift.llm import queries
 from twinsift.llm.corpus import read_corpus_table
@@ -69,9 +70,23 @@ def test_repeated_passages_survive_lost_shuffles(spark, folder, texts, losing_ex
         (doc_id, len(texts[doc_id].encode()), sum(end - start for start, end in spans), len(spans), digest(kept))
         for doc_id, spans, kept in by_counting_windows(texts.items(), 400)
     ]
+    shared = (sum(end - start for start, end in spans) for spans in by_comparing_words(texts.items(), 51))
+    expected = [(*row, words) for row, words in zip(expected, shared, strict=True)]
     assert sorted(tuples(queries.repeated_passage_report(spark, folder))) == expected
 
 
+def test_a_shared_passage_too_short_to_be_removed_is_reported(spark, tmp_path):
+    # A made-up passage of 55 words and 329 bytes.
+    passage = " ".join(f"abc{number:02}" for number in range(55))
+    rows = [(1, f"one {passage} two"), (2, f"three {passage}"), (2, "same id"), (None, passage), (3, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, len(text or ""), 0, 0, digest(text or ""), shared)
+        for (doc_id, text), shared in zip(rows, [55, 55, 0, 55, 0], strict=True)
+    ]
+    assert Counter(tuples(queries.repeated_passage_report(spark, str(tmp_path)))) == Counter(expected)
+
+
 def test_bpe_round_trip(spark, folder, texts):
     expected = [
         (doc_id, len(ids), digest(",".join(map(str, ids))), digest(texts[doc_id]))

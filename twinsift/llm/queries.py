@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from twinsift.llm import bpe
 from twinsift.llm.chat import format_chats
-from twinsift.llm.corpus import read_corpus_table
+from twinsift.llm.corpus import document_key, read_corpus_table, with_results
 from twinsift.llm.domains import fit_domains
 from twinsift.llm.jaccard_join import jaccard_components
 from twinsift.llm.language_id import fit_languages, identify_languages
@@ -15,6 +15,7 @@ from twinsift.llm.mixing import Mixture, fit_mixture
 from twinsift.llm.quality import fit_quality_model, judge_quality
 from twinsift.llm.repeats import remove_repeats
 from twinsift.llm.secret_scan import BASE_RULES, find_secrets
+from twinsift.llm.shared_passages import shared_passages
 from twinsift.llm.token_files import read_token_files, write_token_files
 from twinsift.llm.vocabulary import tokenizer_file
 from twinsift.plans.lineage import new_workspace
@@ -77,15 +78,24 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every passage of 400 bytes or more that occurs twice, and report what is left of each document."""
+    """Remove every passage of 400 bytes or more that occurs twice, and report what is left of each document.
+
+    ``n_shared_words`` counts the words in passages of over 50 words that another document has too. Such a passage
+    may have under 400 bytes, and is then reported but not removed.
+    """
+    docs, keys = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), document_key()
+    shared = shared_passages(docs).groupBy(*keys).agg(F.sum(F.col("end") - F.col("start")).alias("n_shared_words"))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return remove_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    report = remove_repeats(docs).select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        keys["text_hash"].alias("text_hash"),
     )
+    joined = with_results(report, shared, keys | {"text_hash": F.col("text_hash")})
+    return joined.drop("text_hash").fillna(0, "n_shared_words")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return join_distinct_keys(ordered, split, rank_shared, partial(_shared_parts, percent=percent), _SETS)
 
 
-def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words of the texts in lower case, and the offsets of each text's words."""
     data = ASCII_LOWER[np.insert(data, offsets, ord(" "))]
     edges = np.flatnonzero(np.diff(ASCII_SPACE[data])) + 1
@@ -76,7 +76,7 @@ def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 def _hashed_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text. Fewer words than ``width`` make one shingle."""
-    words, offsets = _word_hashes(*flat_bytes(texts))
+    words, offsets = word_hashes(*flat_bytes(texts))
     counts = np.diff(offsets)
     counts = np.where(counts > 0, np.maximum(counts - width + 1, 1), 0)
     text, first = expand_ranges(offsets[:-1], offsets[:-1] + counts)
