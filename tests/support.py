@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime
 import os
 import random
+import uuid
 from collections import Counter
-from collections.abc import Hashable, Iterable
+from collections.abc import Hashable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -57,6 +59,23 @@ def assert_matches_sql(rows: DataFrame, folder: str, statement: str, at_least: i
     assert not surplus and not missing, f"surplus {list(surplus)[:3]}, missing {list(missing)[:3]}"
 
 
+@contextmanager
+def stages_of(spark: SparkSession) -> Iterator[list]:
+    """A list that, on leaving the block, gets Spark's counters of each stage that ran within it."""
+    context, tag, stages = spark._jsc.sc(), uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    ids = {id_ for job in tracker.getJobIdsForTag(tag) for id_ in tracker.getJobInfo(job).get().stageIds()}
+    # A long session forgets skipped stages first.
+    known = (context.statusStore().lastStageAttempt(id_) for id_ in ids if tracker.getStageInfo(id_).isDefined())
+    stages.extend(stage for stage in known if stage.numCompleteTasks())
+
+
 def levenshtein(first: str, second: str) -> int:
     row = list(range(len(second) + 1))
     for i, ours in enumerate(first, 1):

check_caller_tables: count results while writing them

Symptom: Checking two layouts of 1 million passengers read 15,500,133 rows in 147 stages, 27 of them file scans.
Evidence: 17 of those scans, 2,500,133 rows, only parsed the JSON lines just written to count and sum them.
Fix: The tasks that write a report now count its rows and add up its counts, so no result is read back.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1605 -> 1422 s, shuffle 5.69 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 8.70 -> 1.31 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 1040 -> 1040 MB; at 6 GB of input CPU 5526 -> 6011 s, shuffle 35.70 -> 32.88 GB, spill 0.00 -> 0.00 GB, read 60.72 -> 8.98 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 1778 -> 1778 MB; with hot keys, at 1 GB of input CPU 1812 -> 2043 s, shuffle 5.56 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 9.04 -> 1.25 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 1040 -> 1040 MB.

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.functions.fields import NAME_FIELDS
@@ -179,14 +179,23 @@ def run_checks(
             if folder.exists():
                 folder.move_to(Location(spark, f"{output}/_unfinished/case_{case_no:02d}_before_run_{run}"))
             check, started = CHECKS[case_no], time.monotonic()
-            written = write_json_lines(check.result(work), str(folder))
-            rows, count_sum = written.agg(F.count("*"), total(check.counted)).first()
+            rows, count_sum = _write_counted(check.result(work), check.counted, str(folder))
             record.write_json(Outcome(case_no, check.name, rows, count_sum, run, time.monotonic() - started)._asdict())
         outcome = Outcome(**record.read_json())
         log.info("case %d, %s: %d rows in %.1f s", case_no, outcome.check_name, outcome.rows_out, outcome.seconds)
         yield outcome
 
 
+def _write_counted(report: DataFrame, counted: str, folder: str) -> tuple[int, int]:
+    """Write a report, and return its number of rows and the sum of its ``counted`` column.
+
+    The tasks that write do the counting. Ahead of the sort, its sampling pass would count the rows a second time.
+    """
+    written = Observation()
+    write_json_lines(report.observe(written, F.count("*").alias("rows"), total(counted).alias("sum")), folder)
+    return written.get["rows"], written.get["sum"]
+
+
 def check_tables(
     spark: SparkSession,
     passengers: str,
