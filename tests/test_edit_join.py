@@ -91,6 +91,13 @@ def test_pairs_in_three_fields(spark, monkeypatch, one_table, selective_rows):
     assert sorted(tuples(found.select("block", "x_1", "y_1", "z_1", "x_2", "y_2", "z_2"))) == expected
 
 
+def test_nulls_and_copies_in_a_small_block_do_not_pair(spark):
+    rows = [(None, "аб", 1), (None, "ав", 2), (1, None, 3), (1, "", None), (1, "а", 5), (1, "а", 6), (2, "а", 7)]
+    found = near_pairs(literal_rows(spark, rows, "block int, text string, id int"), ["block"], ["text"])
+    assert found.columns == ["block", "text_1", "id_1", "text_2", "id_2", "text_distance", "total_distance"]
+    assert sorted(tuples(found)) == [(1, "", None, "а", id_, 1, 1) for id_ in (5, 6)]
+
+
 def test_more_crowded_blocks_than_can_be_listed(spark, monkeypatch):
     rows = literal_rows(spark, texts(6, 2), "block int, text string")
     listed = sorted(tuples(near_pairs(rows, ["block"], ["text"], 2)))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import table, tuples
+from tests.support import stages_of, table, tuples
 from twinsift.jobs import check_suite
 from twinsift.jobs.check_suite import check_tables
 from twinsift.jobs.upkeep import NamePairStore
@@ -15,6 +17,7 @@ from twinsift.operators.linkage import best_matches
 from twinsift.operators.pairs import one_field_pairs
 from twinsift.operators.variants import holders, passports
 from twinsift.plans import edit_join, set_join, signatures, skew
+from twinsift.plans.lineage import materialize
 from twinsift.queries.estimates import approx_similar_full_names
 
 ROWS = 1_200
@@ -266,3 +269,29 @@ def test_only_flagged_rows_are_joined_to_their_flags(family, documents, rows_int
     flagged = flags.check_flags(family.where("id = 1 OR id % 2 = 0"), documents)
     assert sorted(row for row in tuples(flagged) if any(row[1:])) == [(id_, 0, 0, 1, 1, 1) for id_ in (0, 1)]
     assert (held, joined) == ([2], [2, 2])
+
+
+def test_flags_fetch_no_shuffled_row_twice(spark, family, documents):
+    people = family.withColumn("lastname", F.expr("md5(string(id DIV 4))"))
+    with stages_of(spark) as stages:
+        found = tuples(flags.check_flags(people, documents))
+    assert sorted(found) == [(id_, False, False, True, True, id_ < 2) for id_ in range(ROWS)]
+    assert sum(it.shuffleReadRecords() for it in stages) <= sum(it.shuffleWriteRecords() for it in stages)
+
+
+@pytest.mark.parametrize("family_size", [4, ROWS // 4])
+def test_a_search_in_one_field_shuffles_nothing_but_the_names(family, family_size, capsys):
+    names = materialize(family.selectExpr("firstname", f"string(id DIV {family_size}) AS lastname"))
+    pairs = edit_join.pairs_in_one_field(names, ["lastname"], ["firstname"])
+    pairs.explain("formatted")
+    assert set(re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out)) == {"2"}
+    assert pairs.count() == PAIRS
+
+
+def test_the_signatures_of_a_huge_block_are_shuffled_once(family, monkeypatch):
+    monkeypatch.setattr(edit_join, "SKETCHED_BLOCK_ROWS", ROWS // 2)
+    names = materialize(family.select("firstname", "lastname"))
+    with stages_of(family.sparkSession) as stages:
+        assert len(edit_join.near_pairs(names, ["lastname"], ["firstname"]).collect()) == PAIRS
+    signed = signatures.deletions(names, "firstname", 1).count()
+    assert signed <= sum(it.shuffleWriteRecords() for it in stages) < 2 * signed

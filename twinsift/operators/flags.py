@@ -63,8 +63,12 @@ def _name_flags(passengers: DataFrame) -> DataFrame:
     flagged = [
         names.where(F.col("records_count") > 1).select(*NAME_FIELDS, _bit("exact_name")),
         firstname_pairs(spellings, 3).select(*FAMILY, both_sides(["firstname"]), by_firstname.alias("flags")),
-        pairs_in_one_field(spellings, ["firstname"], FAMILY).select("firstname", both_sides(FAMILY), _bit("near_name")),
     ]
+    # Searched apart, the fields need no columns in the shuffle to say which of them differs.
+    for field in FAMILY:
+        equal = [other for other in NAME_FIELDS if other != field]
+        pairs = pairs_in_one_field(spellings, equal, [field])
+        flagged.append(pairs.select(*equal, both_sides([field]), _bit("near_name")))
     return _flagged_ids(passengers, flagged)
 
 

@@ -22,9 +22,10 @@ from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from twinsift.functions.fields import present
 from twinsift.plans import signatures, sketches
 from twinsift.plans.affixes import common_affixes, with_affixes
 from twinsift.plans.blocks import CrowdedBlocks, in_tiles
@@ -95,11 +96,16 @@ def pairs_in_one_field(
 
 def singled_out(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per row and field. In each, the ``differing_field`` is blank and its text has moved to ``value``."""
+    kept = [column for column in rows.columns if column not in fields]
+    if len(fields) == 1:
+        # Spark leaves plain constants out of a shuffle, but not those that come from a stack.
+        (field,) = fields
+        return rows.selectExpr(*kept, f"'{field}' AS differing_field", f"{field} AS value", f"'' AS {field}")
     cells = []
     for chosen in fields:
         cells += [f"'{chosen}'", chosen, *("''" if field == chosen else field for field in fields)]
     stacked = f"stack({len(fields)}, {', '.join(cells)}) AS (differing_field, value, {', '.join(fields)})"
-    return rows.selectExpr(*(column for column in rows.columns if column not in fields), stacked)
+    return rows.selectExpr(*kept, stacked)
 
 
 def reassembled(pairs: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -161,6 +167,8 @@ class _EditJoin:
 
     def direct(self, sides: _Sides) -> DataFrame:
         """The close pairs of blocks that are known to be small."""
+        if self.one_table and self.block:
+            return self._meet_earlier(sides.left)
         return self._meet(sides.map(lambda rows: rows.selectExpr("*", "0 AS _signature")), in_order=self.one_table)
 
     def in_bounded_blocks(self, sides: _Sides, direct_size: int) -> tuple[list[DataFrame], CrowdedBlocks]:
@@ -199,6 +207,18 @@ class _EditJoin:
     def _most_sketched_rows(self) -> int:
         return SKETCHED_BLOCK_ROWS // max(self._most_edits() // len(self.fields), 1) ** 2
 
+    def _meet_earlier(self, rows: DataFrame) -> DataFrame:
+        """Pair each row with the close rows before it in its small block. A self-join would fetch each row twice."""
+        own = rows.drop(*self.block).columns
+        first, second = ([F.col(column).alias(f"{column}_{side}") for column in own] for side in (1, 2))
+        # A hash sorts faster than texts. It does not compress, so it is taken only after the shuffle.
+        key = F.expr(hash_of(self.block))
+        in_block = Window.partitionBy(key, *self.block).orderBy(*self.fields)
+        earlier = F.collect_list(F.struct(*first)).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+        rows = rows.where(present(self.block)).repartition(key).withColumn("_earlier", earlier)
+        pairs = rows.select(*self.block, F.inline("_earlier"), *second)
+        return pairs.where(" AND ".join([_is_in_order(self.fields), *map(self._is_close, self.fields)]))
+
     def _sketched(self, sides: _Sides, row_count: int = 2**31 - 1) -> DataFrame:
         """The close pairs of blocks that are known to fit a task."""
         rows = sides.left.selectExpr("*", "true AS _is_left", f"{self.one_table} AS _is_right")
@@ -212,9 +232,10 @@ class _EditJoin:
         own = rows.drop("_is_left", "_is_right")
         schema = ", ".join(f"{column}_{side} {kind}" for side in (1, 2) for column, kind in own.dtypes)
         limits = {"fields": list(self.fields), "limit": self.limit, "total": self._most_edits()}
-        hashed = rows.selectExpr("*", f"{hash_of(self.block)} AS _block")
+        key = F.expr(hash_of(self.block))
         pairs = (
-            hashed.repartition(min(task_count(rows.sparkSession), row_count // ROWS_WORTH_A_TASK + 1), "_block")
+            rows.repartition(min(task_count(rows.sparkSession), row_count // ROWS_WORTH_A_TASK + 1), key)
+            .withColumn("_block", key)
             .sortWithinPartitions("_block")
             .mapInArrow(partial(sketches.plausible_pairs, columns=own.columns, **limits), schema)
         )
@@ -238,8 +259,11 @@ class _EditJoin:
         short = sides.map(lambda rows: rows.where(f"length({field}) <= {longest}"))
         short = short.map(lambda rows: spread(rows, field, *self.block, at_most=crowded.rows // ROWS_WORTH_A_TASK))
         signed = short.map(lambda rows: signatures.deletions(rows, field, self.limit))
-        # Equal texts share all their signatures, so they count only where nothing is deleted.
-        pairs = self._meet(signed, self.one_table, also=f"(_is_whole_1 OR {field}_1 <> {field}_2)")
+        # Equal texts share all their signatures, so they count only where nothing is deleted. Where they cannot pair
+        # at all, that test is left out: both sides then need the same columns and share one shuffle.
+        can_be_equal = not self.one_table or len(self.fields) > 1
+        counts_once = f"(_is_whole_1 OR {field}_1 <> {field}_2)" if can_be_equal else "true"
+        pairs = self._meet(signed, self.one_table, also=counts_once)
         yield pairs if self.limit <= 1 else pairs.distinct()
 
         if crowded.peak:
