@@ -48,6 +48,14 @@ def test_written_results_are_not_read_back(spark, folder, tmp_path):
     assert sum(stage.inputRecords() for stage in stages) == len(PASSENGERS)
 
 
+def test_the_passport_checks_scan_the_documents_once_and_the_passengers_twice(spark, folder, tmp_path):
+    expected = {2: (1, 2), 8: (1, 3), 9: (1, 2), 10: (1, 6), 11: (2, 9), 13: (1, 5), 14: (1, 5)}
+    with stages_of(spark) as stages:
+        outcomes = list(run_checks(*read_registry(spark, folder), str(tmp_path), "2,8,9,10,11,13,14"))
+    assert {outcome.case_no: (outcome.rows_out, outcome.count_sum) for outcome in outcomes} == expected
+    assert sum(stage.inputRecords() for stage in stages) == len(DOCUMENTS) + 2 * len(PASSENGERS)
+
+
 def test_rows_are_counted_once_when_stages_run_again(spark, folder, tmp_path, losing_executors):
     outcomes = list(run_checks(*read_registry(spark, folder), str(tmp_path)))
     assert all(outcome.rows_out for outcome in outcomes)

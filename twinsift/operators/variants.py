duplicate_check_suite: filter the passport join's inputs once

Symptom: On 1 million passengers and 2 million documents the suite read 8,000,000 rows in 6 file scans.
Evidence: The documents were scanned once to count numbers and once to filter them, and the passengers' scan and Bloom filter ran once to size the join and once for the join.
Fix: The passport rows and the filtered ids and names are checkpointed within the run, and the later steps read those.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 909 -> 1041 s, shuffle 4.35 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 0.45 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 1040 -> 1040 MB; at 6 GB of input CPU 3919 -> 4116 s, shuffle 27.69 -> 25.37 GB, spill 0.00 -> 0.00 GB, read 36.55 -> 2.72 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 1778 -> 1778 MB; with hot keys, at 1 GB of input CPU 1103 -> 1164 s, shuffle 4.19 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 0.44 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 1040 -> 1040 MB.

@@ -42,16 +42,18 @@ def shared_numbers(held: DataFrame) -> DataFrame:
 
 
 def without_lone_passports(passengers: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The passengers and :func:`passports`, less most of those that no same-passport check can report.
+    """The passengers' ids and names and the :func:`passports`, less most of those that no same-passport check reports.
 
     A number on a single row, whose id has a single record, meets nothing. Every other number keeps all its holders.
+    The documents are scanned once, and both results are materialized, since :func:`holders` reads each twice.
     """
-    papers = passports(documents)
+    papers = materialize(passports(documents))
     for rows, key in ((papers, "doc_number"), (passengers.selectExpr("id AS passenger_id"), "passenger_id")):
         papers = marked_among(papers, rows.groupBy(key).count().where("count > 1"), [key], f"{key}_repeats")
     repeats = F.col("doc_number_repeats") | F.col("passenger_id_repeats")
     papers = materialize(papers.where(repeats).select("passenger_id", "doc_number"))
-    return maybe_among(passengers, papers.selectExpr("passenger_id AS id"), ["id"]), papers
+    people = maybe_among(passengers.select("id", *NAME_FIELDS), papers.selectExpr("passenger_id AS id"), ["id"])
+    return materialize(people), papers
 
 
 def holders(
